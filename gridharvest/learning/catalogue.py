@@ -133,7 +133,7 @@ def _same_figures(uses: DataFrame, subjects: DataFrame) -> DataFrame:
         .agg(*named(low="min(xxhash64(form))", high="max(xxhash64(form))"))
         .where("low != high")
         .groupBy("low", "high")
-        .agg(*named(n_agreeing="count(DISTINCT source)"))
+        .agg(*named(n_agreeing="least(count(DISTINCT source), count(DISTINCT value_num))"))
         .where(f"n_agreeing >= {MIN_SOURCES}")
         .join(sources.selectExpr("form AS a", "xxhash64(form) AS low", "n_sources AS a_sources"), "low")
         .join(sources.selectExpr("form AS b", "xxhash64(form) AS high", "n_sources AS b_sources"), "high")

@@ -1,0 +1,155 @@
+"""Lines of text and tables, recognised from where a page's text runs and rulings lie.
+
+Lines, columns and frames are all stretches that marks cover without a gap, found with windows that
+never reach beyond one page. Lengths are in points.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gridharvest.functions.expressions import named, quoted
+from gridharvest.operators.manifest import explode_pages
+from gridharvest.sources.tables import BLOCK, LATTICE, PAGE, STREAM
+
+# Baselines this close are one line, and rulings this close touch or coincide.
+TOLERANCE = 3
+# In font sizes: the gap that parts words, columns, and blocks of lines.
+WORD_GAP, COLUMN_GAP, BLOCK_GAP = 0.15, 1.0, 2.5
+
+
+def _over(*keys: str, order: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join([*PAGE, *keys])}{order and f' ORDER BY {order}'})"
+
+
+def _with_stretch(marks: DataFrame, name: str, low: str, high: str, *within: str) -> DataFrame:
+    """Number from 0 the stretches that the intervals `low` to `high` cover; a null `high` opens none."""
+    reached = f"max({high}) {_over(*within, order=f'{low} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+    return marks.selectExpr("*", f"{high} IS NOT NULL AND {low} > {reached} AS opens").selectExpr(
+        "* EXCEPT (opens)", f"int(count_if(opens) {_over(*within, order=low)}) AS {name}"
+    )
+
+
+def _in_reading_order(piece: str) -> str:
+    return f"array_join(sort_array(collect_list(struct(line_no, x0, {piece} AS piece))).piece, '')"
+
+
+def text_runs(marks: DataFrame) -> DataFrame:
+    """The runs of text with their `line_no`, their `block_no`, and the `gap` before them in font sizes."""
+    runs = marks.where("text != ''").selectExpr("*", "greatest(bottom - top, 1) AS size")
+    runs = _with_stretch(runs, "line_no", "bottom", f"bottom + {TOLERANCE}")
+    runs = _with_stretch(runs, "block_no", "bottom", f"bottom + {BLOCK_GAP} * size")
+    return runs.selectExpr("*", f"(x0 - lag(x1) {_over('line_no', order='x0, x1')}) / size AS gap")
+
+
+def page_texts(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each page's `text` in reading order, with two spaces between columns; null for a page without any."""
+    glue = f"""CASE
+        WHEN gap IS NULL THEN IF(line_no = 0, '', '\\n')
+        WHEN gap > {COLUMN_GAP} THEN '  '
+        WHEN gap > {WORD_GAP} THEN ' '
+        ELSE '' END"""
+    texts = runs.groupBy(*PAGE).agg(*named(text=_in_reading_order(f"concat({glue}, text)")))
+    return pages.select(*PAGE).join(texts, PAGE, "left")
+
+
+def ruled_tables(marks: DataFrame, runs: DataFrame) -> DataFrame:
+    """The cells of tables framed by rulings. A run belongs to the cell in which it starts."""
+    rulings = marks.where("text IS NULL")
+    rulings = _with_stretch(rulings, "shelf_no", "top", f"bottom + {TOLERANCE}")
+    rulings = _with_stretch(rulings, "frame_no", "x0", f"x1 + {TOLERANCE}", "shelf_no")
+    frames = rulings.groupBy(*PAGE, "shelf_no", "frame_no").agg(
+        *named(
+            xs=f"sort_array(collect_set(IF(bottom - top > {TOLERANCE}, x0, NULL)))",
+            ys=f"sort_array(collect_set(IF(x1 - x0 > {TOLERANCE}, top, NULL)))",
+        )
+    )
+    distinct = [f"filter({e}, (edge, i) -> i = 0 OR edge - get({e}, i - 1) > {TOLERANCE}) AS {e}" for e in ("xs", "ys")]
+    frames = frames.selectExpr(*PAGE, "array(shelf_no, frame_no) AS table_place", *distinct)
+    placed = (
+        runs.selectExpr("*", "x0 + size / 4 AS x", "bottom - size / 4 AS y")
+        .join(frames.where("least(size(xs), size(ys)) >= 2 AND size(xs) + size(ys) > 4"), PAGE)
+        .where("x > get(xs, 0) AND x < try_element_at(xs, -1) AND y > get(ys, 0) AND y < try_element_at(ys, -1)")
+        .selectExpr(
+            "* EXCEPT (xs, ys)",
+            "size(filter(ys, edge -> edge < y)) - 1 AS row_idx",
+            "size(filter(xs, edge -> edge < x)) - 1 AS col_idx",
+        )
+    )
+    return _cells(placed, LATTICE)
+
+
+def unruled_tables(runs: DataFrame) -> DataFrame:
+    """The cells of tables that only white space holds together.
+
+    A table runs from the first to the last line of a block that has column gaps; row 0 is kept for a
+    title right above. Its columns are set by the lines with at least the usual number of gaps, so a
+    heading over two columns doesn't merge them.
+    """
+    line, along_line, block = _over("line_no"), _over("line_no", order="x0, x1"), _over("block_no")
+    inked = runs.where("trim(text) != ''").selectExpr("*", f"(x0 - lag(x1) {along_line}) / size AS clearing")
+    in_tables = (
+        inked.selectExpr(
+            "*",
+            f"count_if(clearing > {COLUMN_GAP}) {line} AS n_gaps",
+            f"max(IF(clearing <= {COLUMN_GAP}, NULL, x0)) {along_line} AS phrase_x0",
+        )
+        .selectExpr(
+            "*",
+            f"min(IF(n_gaps > 0, line_no, NULL)) {block} AS first_line",
+            f"max(IF(n_gaps > 0, line_no, NULL)) {block} AS last_line",
+            f"n_gaps >= floor(avg(nullif(n_gaps, 0)) {block}) AS sets_columns",
+        )
+        .where("first_line < last_line AND line_no BETWEEN first_line - 1 AND last_line")
+        .selectExpr(
+            "*",
+            "array(block_no) AS table_place",
+            "line_no - first_line + 1 AS row_idx",
+            "IF(sets_columns, x0, phrase_x0 + size) AS x",
+        )
+    )
+    return _cells(_with_stretch(in_tables, "col_idx", "x", f"IF(sets_columns, x1 + {COLUMN_GAP} * size, NULL)", "block_no"), STREAM)
+
+
+def _cells(placed: DataFrame, engine: str) -> DataFrame:
+    text = _in_reading_order(f"concat(IF(gap <= {WORD_GAP}, '', ' '), text)")
+    cells = placed.groupBy(*PAGE, "table_place", "row_idx", "col_idx").agg(*named(text=f"trim({text})"))
+    return cells.withColumn("engine", F.lit(engine))
+
+
+def block_pages(blocks: DataFrame) -> DataFrame:
+    """Each distinct block of a work list with each `page_no` that it names."""
+    return explode_pages(blocks.select(*BLOCK).distinct(), "page_block")
+
+
+def block_cells(cells: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Recognised cells as raw cells of each block that names their page, its tables numbered in page order."""
+    table = [*PAGE, "engine", "table_place"]
+    in_order = Window.partitionBy(*BLOCK, "engine").orderBy("page_no", "table_place")
+    numbered = (
+        cells.select(*table).distinct().join(block_pages(blocks), PAGE).withColumn("table_idx", F.row_number().over(in_order) - 1)
+    )
+    return cells.join(numbered, table).selectExpr(
+        *BLOCK, "engine", "table_idx", "string(page_no) AS source_page", "row_idx", "col_idx", "text"
+    )
+
+
+def attempt_log(raw_cells: DataFrame, blocks: DataFrame, pages: DataFrame) -> DataFrame:
+    """One attempt per block and parser: `ok`, `empty`, or `error` if the file is missing or unreadable."""
+    attempt = [*BLOCK, "engine"]
+    files = pages.where("error IS NOT NULL OR page_no = 1").selectExpr("doc", "error", "true AS is_there")
+    return (
+        blocks.select(*BLOCK)
+        .distinct()
+        .selectExpr("*", f"explode(array({quoted(LATTICE, STREAM)})) AS engine")
+        .join(raw_cells.selectExpr(*attempt, "true AS has_cells").distinct(), attempt, "left")
+        .join(files, "doc", "left")
+        .selectExpr("*", "IF(is_there, error, 'no such file, or no page in it') AS error_text")
+        .selectExpr(
+            f"xxhash64({', '.join(attempt)}, localtimestamp()) AS attempt_id",
+            *attempt,
+            "CASE WHEN error_text IS NOT NULL THEN 'error' WHEN has_cells THEN 'ok' ELSE 'empty' END AS status",
+            "error_text",
+            "bigint(NULL) AS duration_ms",
+            "localtimestamp() AS started_at",
+        )
+    )

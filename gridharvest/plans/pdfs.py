@@ -1,0 +1,87 @@
+"""Jobs that start from PDF files and land the tables which the other jobs read."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridharvest.operators import page_layout
+from gridharvest.operators.overviews import DEFAULT_YEAR
+from gridharvest.plans.extraction import extract_kpi_dataset
+from gridharvest.plans.run import Run
+from gridharvest.session import tune
+from gridharvest.sources.default_topics import default_topics
+from gridharvest.sources.manifest_csv import read_manifest_csv
+from gridharvest.sources.pdf_marks import page_marks
+from gridharvest.sources.pdf_pages import read_pdf_pages
+from gridharvest.sources.tables import PAGE, table_path
+from gridharvest.workspace import stored
+
+
+def cut_into_pages(spark: SparkSession, pdf_folder: str, landing: str) -> DataFrame:
+    """Store the pages of all PDF files for the steps below, and list the files that can't be read."""
+    pages = stored(read_pdf_pages(tune(spark), pdf_folder))
+    _land(pages.where("error IS NOT NULL").select("doc", "error"), landing, "unreadable_files")
+    return pages
+
+
+def land_page_text(pages: DataFrame, landing: str) -> DataFrame:
+    """Land the text of every page as `page_text`, and return that table."""
+    runs = page_layout.text_runs(page_marks(pages))
+    return _land(page_layout.page_texts(pages.where("error IS NULL"), runs), landing, "page_text")
+
+
+def land_tables(pages: DataFrame, blocks: DataFrame, landing: str) -> DataFrame:
+    """Land the ruled and unruled tables on a work list's pages as `raw_cells`, and return that table.
+
+    Each parser's outcome for each block is logged in `engine_attempts`.
+    """
+    marks = stored(page_marks(pages.join(page_layout.block_pages(blocks), PAGE, "left_semi")))
+    runs = page_layout.text_runs(marks)
+    cells = stored(page_layout.ruled_tables(marks, runs).unionByName(page_layout.unruled_tables(runs)))
+    raw_cells = _land(page_layout.block_cells(cells, blocks), landing, "raw_cells")
+    _land(page_layout.attempt_log(raw_cells, blocks, pages), landing, "engine_attempts")
+    return raw_cells
+
+
+def extract_from_pdfs(
+    spark: SparkSession,
+    pdf_folder: str,
+    manifest_csv: str,
+    output: str,
+    overviews: Mapping[str, str] | None = None,
+    year: str = DEFAULT_YEAR,
+    topic_spec: DataFrame | None = None,
+) -> DataFrame:
+    """Go all the way from one issuer's PDF files and a manifest CSV to the outputs of `extract_kpi_dataset`.
+
+    `overviews` maps each report of `year` whose manifest rows may be derived to its overview; both are
+    paths within `pdf_folder`. The landed tables stay in `landed/` of the output.
+    """
+    manifest = read_manifest_csv(spark, manifest_csv)
+    landing = f"{output}/landed"
+    pages = cut_into_pages(spark, pdf_folder, landing)
+    land_page_text(pages, landing)
+    stored(manifest, table_path(landing, "manifest"))
+    stored(default_topics(spark) if topic_spec is None else topic_spec, table_path(landing, "topic_spec"))
+    _land(_report_files(pages, overviews or {}, year), landing, "report_files")
+    land_tables(pages, Run(spark, landing, year=year).blocks, landing)
+    return extract_kpi_dataset(spark, landing, output, year=year)
+
+
+def _report_files(pages: DataFrame, overviews: Mapping[str, str], year: str) -> DataFrame:
+    linked = pages.sparkSession.createDataFrame(
+        [(report, year, overview) for report, overview in overviews.items()], "doc string, year string, overview_doc string"
+    )
+    kind = F.when(F.col("doc").isin(list(overviews.values())), "overview").otherwise("report")
+    return (
+        pages.select("doc")
+        .distinct()
+        .join(linked, "doc", "left")
+        .withColumn("kind", kind)
+        .selectExpr("doc", "0L AS issuer_id", "year", "kind", "overview_doc", "string(NULL) AS amends_doc")
+    )
+
+
+def _land(rows: DataFrame, landing: str, name: str) -> DataFrame:
+    return stored(rows.withColumn("landed_at", F.localtimestamp()), table_path(landing, name))

@@ -41,6 +41,11 @@ def qa_pages_processed(spark: SparkSession, folder: str) -> DataFrame:
     return quality.pages_processed(Run(spark, folder).blocks)
 
 
+def qa_tables_extracted(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table that a run takes, with its page, size and engine, even if it yields no dataset row."""
+    return table_inventory(Run(spark, folder).tables)
+
+
 def qa_sample_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Ten reproducible random rows of the dataset, for a person to check against the documents."""
     return quality.sample_rows(Run(spark, folder).dataset)

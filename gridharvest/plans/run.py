@@ -9,7 +9,7 @@ from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.manifest import work_list
 from gridharvest.operators.topics import Topics
-from gridharvest.plans.inputs import landed_tables
+from gridharvest.plans.inputs import landed, landed_tables
 from gridharvest.workspace import run_together, stored
 
 
@@ -29,14 +29,20 @@ class Run:
         candidates: DataFrame | None = None,
     ):
         self.spark = spark
-        manifest, topic_spec, self.report_files, self.page_text, self.raw_cells = landed_tables(
-            spark, folder, "manifest", "topic_spec", "report_files", "page_text", "raw_cells"
+        topic_spec, self.report_files, self.page_text = landed_tables(
+            spark, folder, "topic_spec", "report_files", "page_text"
         )
-        self.listed = manifest if listed is None else listed
+        self.listed = landed(spark, folder, "manifest") if listed is None else listed
         self.topics = Topics(topic_spec)
+        self._folder = folder
         self._year = year
         self._candidates = candidates
 
+    @cached_property
+    def raw_cells(self) -> DataFrame:
+        """The landed cells; the steps up to the work list can do without them."""
+        return landed(self.spark, self._folder, "raw_cells")
+
     @cached_property
     def _unlisted(self) -> DataFrame:
         return overviews.unlisted_reports(self.listed, self.report_files, self._year)

@@ -1,0 +1,8 @@
+WITH raw_cells AS (
+    SELECT doc, page_no::VARCHAR AS page_block, 'text' AS engine, 0 AS table_idx, page_no::VARCHAR AS source_page,
+        row_no AS row_idx, generate_subscripts(cells, 1) AS col_idx, unnest(cells) AS text
+    FROM (${split_text_columns})
+    WHERE n_pieces > 1
+)
+SELECT doc, page_block::BIGINT AS page_no, row_no, col_no, kpi, unit, value_num, value_text, scope_boundary, cell_note
+FROM (${unpivot_grids})

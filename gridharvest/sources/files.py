@@ -20,6 +20,12 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} does not exist: {path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, as Spark's file sources spell it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if need be, and return its full URI."""
     file_system, location = _locate(spark, path)

@@ -1,0 +1,147 @@
+"""Where a PDF page puts its text and its ruling lines. Making lines and tables of them is left to Spark."""
+
+import json
+import re
+import struct
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from gridharvest.sources.pdf_pages import pdf_values
+from gridharvest.sources.tables import PAGE
+from gridharvest.workspace import send_with_tasks
+
+send_with_tasks(__name__)
+
+# A line or box that is thinner than this many points is a ruling.
+RULING_WIDTH = 3
+
+_UNMOVED = (1, 0, 0, 1, 0, 0)
+_BOX = ["x0", "x1", "top", "bottom"]
+
+
+def page_marks(pages: DataFrame) -> DataFrame:
+    """One row per run of `text` or ruling (null text), with its box in points, `top` growing down the page."""
+    drawn = pages.where("error IS NULL").repartition(*PAGE)
+    return drawn.mapInArrow(_mark_pages, f"doc string, page_no bigint, {' double, '.join(_BOX)} double, text string")
+
+
+def _mark_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.string(), pa.int64(), *[pa.float64()] * len(_BOX), pa.string()]
+    described, fonts = None, {}
+    for batch in batches:
+        marks = []
+        for page in batch.to_pylist():
+            if page["fonts"] != described:
+                described = page["fonts"]
+                fonts = {name: _font_reader(**font) for name, font in json.loads(described).items()}
+            marks += [(page["doc"], page["page_no"], *mark) for mark in _Pen(fonts).draw(page["drawing"])]
+        if marks:
+            yield pa.record_batch(list(map(pa.array, zip(*marks), types)), names=[*PAGE, *_BOX, "text"])
+
+
+def _font_reader(is_wide: bool, to_unicode: str, widths: list, usual_width: float) -> Callable[[bytes], tuple[str, float]]:
+    """A function from a shown string to its text and its width at size 1."""
+    letters = {} if is_wide else dict(enumerate(bytes(range(256)).decode("cp1252", "replace")))
+    for kind, entries in re.findall(r"(?s)beginbf(char|range)(.*?)endbf", to_unicode):
+        values = pdf_values(entries.encode("latin-1"))
+        for *ends, target in zip(*[values] * (2 if kind == "char" else 3)):
+            codes = range(int.from_bytes(ends[0][-2:]), int.from_bytes(ends[-1][-2:]) + 1)
+            if not isinstance(target, list):
+                target = [target[:-2] + ((int.from_bytes(target[-2:]) + step) % 65536).to_bytes(2) for step in range(len(codes))]
+            letters.update(zip(codes, (text.decode("utf-16-be", "replace") for text in target)))
+    width_of, values = defaultdict(lambda: usual_width), iter(widths)
+    for first, given in zip(values, values):
+        width_of.update(enumerate(given if isinstance(given, list) else [next(values, 0)] * int(given - first + 1), int(first)))
+
+    def read(shown: bytes) -> tuple[str, float]:
+        codes = struct.unpack_from(f">{len(shown) // 2}H", shown) if is_wide else shown
+        return "".join([letters.get(code, "") for code in codes]), sum(map(width_of.__getitem__, codes)) / 1000
+
+    return read
+
+
+def _moved(x: float, y: float, by: tuple) -> tuple[float, float]:
+    return x * by[0] + y * by[2] + by[4], x * by[1] + y * by[3] + by[5]
+
+
+def _combined(first: tuple, then: tuple) -> tuple:
+    turn = (*then[:4], 0, 0)
+    return *_moved(*first[:2], turn), *_moved(*first[2:4], turn), *_moved(*first[4:], then)
+
+
+class _Pen:
+    """Follows a page's drawing instructions just far enough to know where text and straight lines go."""
+
+    def __init__(self, fonts: dict):
+        self.fonts, self.marks, self.saved, self.path = fonts, [], [], []
+        self.state = {"cm": _UNMOVED, "Tf": (None, 0), "TL": [0], "Tc": [0], "Tw": [0], "Tz": [100]}
+        self.line, self.advance = _UNMOVED, 0
+
+    def draw(self, drawing: bytes) -> list[tuple]:
+        operands = []
+        for value in pdf_values(re.sub(rb"(?s)\bBI\s*/.*?\sID\s.*?\sEI\b", b"", drawing)):
+            if type(value) is not str or value[0] == "/":
+                operands.append(value)
+                continue
+            # Like a viewer, pass over a malformed instruction rather than give up the page.
+            with suppress(ValueError, LookupError, TypeError):
+                self._follow(value, operands)
+            operands = []
+        return self.marks
+
+    def _follow(self, operator: str, operands: list) -> None:
+        match operator:
+            case "Tj" | "TJ":
+                self._show(operands[0] if operator == "TJ" else operands)
+            case "Td" | "TD":
+                self.line, self.advance = (*self.line[:4], *_moved(*operands, self.line)), 0
+                self.state["TL"] = [-operands[1]] if operator == "TD" else self.state["TL"]
+            case "T*" | "'" | '"':
+                self._follow("Td", [0, -self.state["TL"][0]])
+                self._show(operands[-1:])
+            case "BT" | "Tm":
+                self.line, self.advance = operands or _UNMOVED, 0
+            case "Tf" | "TL" | "Tc" | "Tw" | "Tz":
+                self.state[operator] = operands
+            case "cm":
+                self.state["cm"] = _combined(operands, self.state["cm"])
+            case "q":
+                self.saved.append(dict(self.state))
+            case "Q":
+                self.state = self.saved.pop()
+            case "m":
+                self.path.append([operands])
+            case "l":
+                self.path[-1].append(operands)
+            case "re":
+                x, y, width, height = operands
+                self.path.append([(x, y), (x + width, y), (x + width, y + height), (x, y + height), (x, y)])
+            case "S" | "s" | "B" | "B*" | "b" | "b*":
+                self._rule([side for points in self.path for side in pairwise(points)])
+            case "f" | "F" | "f*" | "n":
+                self._rule([] if operator == "n" else self.path)
+
+    def _show(self, pieces: list) -> None:
+        state = self.state
+        (font, size), stretch, to_page = state["Tf"], state["Tz"][0] / 100, _combined(self.line, state["cm"])
+        for piece in pieces:
+            if type(piece) is float:
+                self.advance -= piece / 1000 * size * stretch
+                continue
+            text, width = self.fonts[font](piece)
+            x0, baseline = _moved(self.advance, 0, to_page)
+            self.advance += (width * size + len(text) * state["Tc"][0] + text.count(" ") * state["Tw"][0]) * stretch
+            x1, ascent = _moved(self.advance, size, to_page)
+            self.marks.append((x0, x1, -baseline - abs(ascent - baseline), -baseline, text))
+
+    def _rule(self, shapes: list) -> None:
+        self.path = []
+        for points in shapes:
+            xs, ys = zip(*(_moved(x, y, self.state["cm"]) for x, y in points))
+            if min(max(xs) - min(xs), max(ys) - min(ys)) < RULING_WIDTH:
+                self.marks.append((min(xs), max(xs), -max(ys), -min(ys), None))
