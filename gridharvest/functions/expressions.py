@@ -14,6 +14,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def over(*keys: str, order: str = "") -> str:
+    """The `OVER` clause of a window function; `order` may end in a frame."""
+    return f"OVER (PARTITION BY {', '.join(keys)}{order and ' ORDER BY '}{order})"
+
+
 def let(name: str, value: str, body: str) -> str:
     """`body` with `name` standing for `value`, which is computed once even if a lambda uses it."""
     return f"transform(array({value}), {name} -> {body})[0]"

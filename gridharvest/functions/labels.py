@@ -22,6 +22,6 @@ def label_unit(label: str) -> str:
 def accounting_method(text: str) -> str:
     """`MARKET_BASED` or `LOCATION_BASED` if the text holds both halves of that term, else null."""
     return f"""CASE
-        WHEN NOT contains(lower({text}), 'based') THEN NULL
-        WHEN contains(lower({text}), 'market') THEN {quoted(MARKET_BASED)}
-        WHEN contains(lower({text}), 'location') THEN {quoted(LOCATION_BASED)} END"""
+        WHEN {text} NOT RLIKE '(?i)based' THEN NULL
+        WHEN {text} RLIKE '(?i)market' THEN {quoted(MARKET_BASED)}
+        WHEN {text} RLIKE '(?i)location' THEN {quoted(LOCATION_BASED)} END"""

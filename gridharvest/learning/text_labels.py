@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import named, once
+from gridharvest.functions.expressions import named
 from gridharvest.functions.text import clean_text, distinct_words
 from gridharvest.operators.facts import usable_rows
 from gridharvest.operators.pages import distinct_pages
@@ -57,9 +57,8 @@ def propose_page_topics(
         .join(documents, "doc")
         .selectExpr(*PAGE, "text", "held_out", "IF(size(topics) = 1, get(topics, 0), NULL) AS listed_topic")
         .where("held_out OR listed_topic IS NOT NULL")
-        .selectExpr("*", once(tokens=distinct_words("text")))
-        .where(f"text RLIKE '[0-9]|[a-hj-uwyz]{{2}}' OR {clean_text('text')} != ''")
-        .drop("text")
+        .where(f"{clean_text('text')} != ''")
+        .selectExpr("* EXCEPT (text)", f"{distinct_words('text')} AS tokens")
     )
     examples = pages.where("NOT held_out").selectExpr("tokens", "listed_topic AS label", "1 AS weight")
     return guess_labels(examples, pages.where("held_out")).selectExpr(

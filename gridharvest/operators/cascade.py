@@ -1,18 +1,18 @@
 """Choose each page block's tables: ruled ones if any, else unruled ones, else plain page text."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from gridharvest.functions.expressions import named, quoted
+from gridharvest.functions.expressions import named, over, quoted
 from gridharvest.operators.grids import layouts, with_body
 from gridharvest.operators.manifest import BLOCK_PLACE, explode_pages
 from gridharvest.operators.text_tables import one_column_tables
 from gridharvest.sources.tables import BLOCK, GRID, LATTICE, PAGE, STREAM, TEXT
+from gridharvest.workspace import checkpointed
 
 TABLE_PLACE = [*BLOCK_PLACE, "table_no"]
 TABLE_CONTENT = ["source_page", "labels", "kpi_col", "header_rows", "body_rows", "rows_before", "rows"]
-
-_PREFERENCE = f"array_position(array({quoted(LATTICE, STREAM)}), engine)"
+# A block's tables are ordered in stacks of this many, so that a block of any length is spread out.
+STACK_TABLES = 4096
 
 
 def candidate_tables(grids: DataFrame) -> DataFrame:
@@ -20,32 +20,40 @@ def candidate_tables(grids: DataFrame) -> DataFrame:
     return with_body(grids).where(f"engine IN ({quoted(LATTICE, STREAM)})").selectExpr(*GRID, *TABLE_CONTENT)
 
 
-def choose_tables(blocks: DataFrame, candidates: DataFrame, page_text: DataFrame) -> DataFrame:
+def fallback_tables(blocks: DataFrame, candidates: DataFrame, page_text: DataFrame) -> DataFrame:
+    """Candidates made of page text, for the blocks that have no others. No other page is split into lines."""
+    pages = explode_pages(blocks.selectExpr(*BLOCK).distinct().join(candidates, BLOCK, "left_anti"), "page_block")
+    texts = pages.join(page_text.selectExpr(*PAGE, "text").hint("merge"), PAGE).distinct()
+    return one_column_tables(texts).withColumnRenamed("page_no", "table_idx").selectExpr(*GRID, *TABLE_CONTENT)
+
+
+def choose_tables(
+    blocks: DataFrame, candidates: DataFrame, page_text: DataFrame, stack_tables: int = STACK_TABLES
+) -> DataFrame:
     """Each block of a work list with the bands of the tables it takes, numbered by `table_no`.
 
-    The choice is made on the grids' keys alone, and cells join in afterwards. `candidates` is thus
-    read more than once and should be a stored table. Only the pages of blocks without any candidate
-    are split into lines.
+    The choice is made on counts of tables, and the cells join in afterwards. `candidates` is thus read
+    more than once, and should be a stored table.
     """
-    keys = layouts(candidates).selectExpr(*GRID, f"{_PREFERENCE} AS preference")
-    best_first = Window.partitionBy(*BLOCK).orderBy("preference", "table_idx")
-    winners = (
-        keys.withColumns({"best": F.min("preference").over(best_first), "table_no": F.row_number().over(best_first)})
-        .where("preference = best")
-        .selectExpr(*GRID, "table_no")
+    offered = candidates.unionByName(checkpointed(fallback_tables(blocks, candidates, page_text))).selectExpr(
+        "*", f"table_idx div {stack_tables} AS stack"
     )
-    parsed = blocks.join(winners, BLOCK).join(candidates, GRID)
-
-    unparsed_pages = (
-        explode_pages(blocks.join(keys, BLOCK, "left_anti"), "page_block")
-        .join(page_text.select(*PAGE, "text"), PAGE)
-        .distinct()
+    stack = [*BLOCK, "engine", "stack"]
+    best_first = over(*BLOCK, order=f"array_position(array({quoted(LATTICE, STREAM, TEXT)}), engine), stack")
+    taken = (
+        layouts(offered)
+        .groupBy(*stack)
+        .count()
+        .selectExpr(*stack, f"first(engine) {best_first} AS best", f"sum(count) {best_first} - count AS tables_before")
+        .where("engine = best")
+    )
+    table_no = f"int(tables_before) + dense_rank() {over(*stack, *BLOCK_PLACE, order='table_idx')}"
+    # Were the cells broadcast, all work on them would fall to the few tasks that read the manifest.
+    return (
+        blocks.join(taken, BLOCK)
+        .join(offered.hint("merge"), stack)
+        .selectExpr(*blocks.columns, f"{table_no} AS table_no", "engine", *TABLE_CONTENT)
     )
-    by_page = Window.partitionBy(*BLOCK_PLACE).orderBy("page_no")
-    from_text = one_column_tables(unparsed_pages).withColumn("table_no", F.row_number().over(by_page))
-
-    columns = [*blocks.columns, "table_no", "engine", *TABLE_CONTENT]
-    return parsed.selectExpr(*columns).unionByName(from_text.selectExpr(*columns))
 
 
 def table_inventory(tables: DataFrame) -> DataFrame:

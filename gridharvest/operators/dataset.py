@@ -15,6 +15,8 @@ from gridharvest.sources.tables import PUBLISHED_FIELDS, TEXT
 # A dataset row's key, which is also its place in document order.
 ROW_PLACE = [*TABLE_PLACE, "row_no", "col_no"]
 
+_PORTION = ["doc", "year", "table_name"]
+
 
 def kpi_rows(tables: DataFrame, *carried: str) -> DataFrame:
     """One row per value cell of the chosen tables, with the metadata of its manifest row.
@@ -41,6 +43,11 @@ def kpi_rows(tables: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def kpi_rows_in_order(tables: DataFrame) -> DataFrame:
+    """`kpi_rows` ordered by `ROW_PLACE`. Unpivoting keeps order, so only the far smaller tables are sorted."""
+    return kpi_rows(tables.orderBy(*TABLE_PLACE, "rows_before"))
+
+
 def as_published(dataset: DataFrame, *carried: str) -> DataFrame:
     """The `carried` columns and the ten published ones, in which number and text share one `value`."""
     valued = dataset.selectExpr("*", f"coalesce(value_text, {number_text('value_num')}) AS value")
@@ -66,13 +73,26 @@ def raw_table_rows(tables: DataFrame) -> DataFrame:
     )
 
 
-def compare_datasets(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per document, year and topic, both datasets' row counts and whether their rows differ, order aside."""
-    content = [column for column in before.columns if column not in ROW_PLACE]
-    both = before.selectExpr(*content, "false AS is_new").union(after.selectExpr(*content, "true"))
+def fingerprints(dataset: DataFrame) -> DataFrame:
+    """Per document, year and topic, the number of rows and the sum of their 64-bit hashes, places aside.
+
+    This stands in for the rows in a later comparison, so they need neither be kept nor shuffled.
+    """
+    content = ", ".join(column for column in dataset.columns if column not in ROW_PLACE)
+    digest = f"sum(CAST(xxhash64({content}) AS decimal(28)))"
+    return dataset.groupBy(*_PORTION).agg(*named(n_rows="count(*)", digest=digest))
+
+
+def compare_fingerprints(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The row counts behind two datasets' `fingerprints`, and whether the rows have changed."""
+    old, new = (side.selectExpr(*_PORTION, "struct(n_rows, digest)") for side in (before, after))
     return (
-        both.groupBy(*content)
-        .agg(*named(n_before="count_if(NOT is_new)", n_after="count_if(is_new)"))
-        .groupBy("doc", "year", "table_name")
-        .agg(*named(rows_before="sum(n_before)", rows_after="sum(n_after)", changed="bool_or(n_before != n_after)"))
+        old.toDF(*_PORTION, "old")
+        .join(new.toDF(*_PORTION, "new"), _PORTION, "full")
+        .selectExpr(
+            *_PORTION,
+            "coalesce(old.n_rows, 0) AS rows_before",
+            "coalesce(new.n_rows, 0) AS rows_after",
+            "old IS DISTINCT FROM new AS changed",
+        )
     )

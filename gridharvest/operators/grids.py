@@ -48,14 +48,14 @@ def lay_out(raw_cells: DataFrame, band_rows: int = BAND_ROWS) -> DataFrame:
 
     This looks for tall grids right away. On Parquet that reads little more than the file footers.
     """
-    cells = banded_cells(raw_cells, band_rows)
     tall = raw_cells.where(f"row_idx < 0 OR row_idx >= {band_rows}").selectExpr(*GRID).distinct()
     if tall.isEmpty():
-        return lay_out_bands(pack_bands(cells))
+        return lay_out_bands(pack_bands(banded_cells(raw_cells, band_rows)))
     tall = stored(tall)
-    return lay_out_bands(
-        pack_bands(cells.join(tall, GRID, "left_anti")), stored(pack_bands(cells.join(tall, GRID, "left_semi")))
-    )
+    single = pack_bands(banded_cells(raw_cells.join(tall, GRID, "left_anti"), band_rows))
+    # A task that reads a tall grid holds nothing but full bands, so those are cut shorter.
+    split = pack_bands(banded_cells(raw_cells.join(tall, GRID, "left_semi"), max(band_rows // 8, 2)))
+    return lay_out_bands(single, stored(split))
 
 
 def banded_cells(raw_cells: DataFrame, band_rows: int = BAND_ROWS) -> DataFrame:

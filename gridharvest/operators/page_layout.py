@@ -7,7 +7,7 @@ never reach beyond one page. Lengths are in points.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import named, quoted
+from gridharvest.functions.expressions import named, over, quoted
 from gridharvest.operators.manifest import explode_pages
 from gridharvest.sources.tables import BLOCK, LATTICE, PAGE, STREAM
 
@@ -17,15 +17,11 @@ TOLERANCE = 3
 WORD_GAP, COLUMN_GAP, BLOCK_GAP = 0.15, 1.0, 2.5
 
 
-def _over(*keys: str, order: str = "") -> str:
-    return f"OVER (PARTITION BY {', '.join([*PAGE, *keys])}{order and f' ORDER BY {order}'})"
-
-
 def _with_stretch(marks: DataFrame, name: str, low: str, high: str, *within: str) -> DataFrame:
     """Number from 0 the stretches that the intervals `low` to `high` cover; a null `high` opens none."""
-    reached = f"max({high}) {_over(*within, order=f'{low} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+    reached = f"max({high}) {over(*PAGE, *within, order=f'{low} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
     return marks.selectExpr("*", f"{high} IS NOT NULL AND {low} > {reached} AS opens").selectExpr(
-        "* EXCEPT (opens)", f"int(count_if(opens) {_over(*within, order=low)}) AS {name}"
+        "* EXCEPT (opens)", f"int(count_if(opens) {over(*PAGE, *within, order=low)}) AS {name}"
     )
 
 
@@ -38,7 +34,7 @@ def text_runs(marks: DataFrame) -> DataFrame:
     runs = marks.where("text != ''").selectExpr("*", "greatest(bottom - top, 1) AS size")
     runs = _with_stretch(runs, "line_no", "bottom", f"bottom + {TOLERANCE}")
     runs = _with_stretch(runs, "block_no", "bottom", f"bottom + {BLOCK_GAP} * size")
-    return runs.selectExpr("*", f"(x0 - lag(x1) {_over('line_no', order='x0, x1')}) / size AS gap")
+    return runs.selectExpr("*", f"(x0 - lag(x1) {over(*PAGE, 'line_no', order='x0, x1')}) / size AS gap")
 
 
 def page_texts(pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -85,7 +81,7 @@ def unruled_tables(runs: DataFrame) -> DataFrame:
     title right above. Its columns are set by the lines with at least the usual number of gaps, so a
     heading over two columns doesn't merge them.
     """
-    line, along_line, block = _over("line_no"), _over("line_no", order="x0, x1"), _over("block_no")
+    line, along_line, block = over(*PAGE, "line_no"), over(*PAGE, "line_no", order="x0, x1"), over(*PAGE, "block_no")
     inked = runs.where("trim(text) != ''").selectExpr("*", f"(x0 - lag(x1) {along_line}) / size AS clearing")
     in_tables = (
         inked.selectExpr(

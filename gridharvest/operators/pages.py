@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from gridharvest.functions.expressions import named, once
 from gridharvest.functions.pages import REFERABLE_PAGES, page_references
 from gridharvest.functions.text import is_blank
+from gridharvest.operators.scaling import attach
 from gridharvest.sources.tables import PAGE
 from gridharvest.workspace import send_with_tasks
 
@@ -76,9 +77,8 @@ def reachable_pages(page_text: DataFrame, starts: DataFrame) -> DataFrame:
     pages, however long the document is. Later starts are reduced to one seed per page they mention.
     Each such bounded stretch of pages is then searched in one go, at any depth, without a shuffle per hop.
     """
-    pages = page_text.selectExpr(*PAGE, f"array_distinct({page_references('text')}) AS refs").join(
-        starts.selectExpr(*PAGE, "true AS is_start").distinct(), PAGE, "left"
-    )
+    mentions = page_text.selectExpr(*PAGE, f"array_distinct({page_references('text')}) AS refs")
+    pages = attach(mentions, starts.selectExpr(*PAGE, "true AS is_start").distinct(), PAGE, "left")
     near = f"page_no BETWEEN 0 AND {REFERABLE_PAGES - 1}"
     itself = f"""named_struct(
         'page_no', page_no, 'refs', IF({near}, refs, array()), 'seed', IF(is_start, array(0, page_no), NULL))"""

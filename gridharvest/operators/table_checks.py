@@ -1,15 +1,14 @@
-"""What a table says about itself: the years of its columns, its totals, and where it carries on."""
+"""What a table says about itself: the years of its columns, and its totals."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridharvest.functions.expressions import named, once
 from gridharvest.functions.numbers import CALENDAR_YEAR, first_calendar_year, four_digit_year, percent_change
-from gridharvest.functions.pages import page_number
 from gridharvest.functions.text import matches_whole
-from gridharvest.operators.grids import layouts, with_body
+from gridharvest.operators.grids import with_body
 from gridharvest.operators.unpivot import unpivot
-from gridharvest.sources.tables import BLOCK, GRID
+from gridharvest.sources.tables import GRID
 
 # Printed totals are rounded, so a sum may miss them by this share and this amount.
 TOTAL_TOLERANCE_SHARE = 0.01
@@ -79,13 +78,10 @@ def checked_totals(grids: DataFrame) -> DataFrame:
     where the bands after the first total are discarded.
     """
     band = [*GRID, "rows_before"]
-    maybe_totalled = grids.selectExpr("* EXCEPT (rows)", once(rows="rows")).where(
-        "n_rows > size(rows) OR exists(flatten(rows), text -> startswith(lower(text), 'total'))"
-    )
     total_row = F.min(F.expr("IF(lower(kpi) = 'total', row_no, NULL)")).over(Window.partitionBy(*band))
     above = "FILTER (WHERE total_row IS NULL OR row_no < total_row)"
     partial_sums = (
-        unpivot(maybe_totalled, *band)
+        unpivot(grids, *band)
         .withColumn("total_row", total_row)
         .groupBy(*band, "total_row", "col_no")
         .agg(
@@ -113,27 +109,3 @@ def checked_totals(grids: DataFrame) -> DataFrame:
         .where("stated_total IS NOT NULL AND n_terms > 0")
         .selectExpr("*", f"abs(stated_total - summed_total) <= {tolerance} AS agrees")
     )
-
-
-def continued_tables(grids: DataFrame) -> DataFrame:
-    """Chain each grid to the one before it if that lies on the previous page and has the same labels."""
-    parser_call = [*BLOCK, "engine"]
-    in_order = Window.partitionBy(*parser_call).orderBy("table_idx")
-    continues = F.lag(F.expr("struct(page + 1 AS page, labels)")).over(in_order) == F.expr("struct(page, labels)")
-    table = Window.partitionBy(*parser_call, "first_table_idx").orderBy("table_idx")
-    return (
-        with_body(layouts(grids))
-        .selectExpr(*GRID, "labels", "body_rows", f"{page_number('source_page')} AS page")
-        .withColumn("continues", continues & F.col("page").isNotNull())
-        .withColumn("first_table_idx", F.max(F.expr("IF(continues, NULL, table_idx)")).over(in_order))
-        .select(
-            *GRID,
-            "first_table_idx",
-            F.row_number().over(table).alias("piece_no"),
-            F.count("*")
-            .over(table.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-            .cast("int")
-            .alias("n_pieces"),
-            (F.sum("body_rows").over(table) - F.col("body_rows")).alias("rows_before"),
-        )
-    )

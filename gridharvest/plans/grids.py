@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.operators import table_checks
 from gridharvest.operators.grids import grid_rows, layouts, with_body
+from gridharvest.operators.stitching import continued_tables
 from gridharvest.operators.table_matching import matching_tables
 from gridharvest.operators.unpivot import unpivot
 from gridharvest.plans.inputs import landed, landed_grids
@@ -56,7 +57,7 @@ def check_total_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stitch_continued_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Each grid's place in a table that runs over several pages under a repeated header."""
-    return table_checks.continued_tables(landed_grids(spark, folder))
+    return continued_tables(landed_grids(spark, folder))
 
 
 def match_tables_across_years(spark: SparkSession, folder: str) -> DataFrame:

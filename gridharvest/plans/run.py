@@ -84,11 +84,6 @@ class Run:
         """One row per indicator and value."""
         return kpi_rows(self.tables)
 
-    def store_tables(self) -> DataFrame:
-        """Store the chosen tables, for a job that makes several outputs from them."""
-        self.tables = stored(self.tables)
-        return self.tables
-
     def events(self, attempts: DataFrame | None = None) -> DataFrame:
         """The run's warnings; parser errors are among them if the parsers' `attempts` are given."""
         fallen = diagnostics.block_events(self.tables, self.blocks, attempts)

@@ -12,7 +12,7 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Packed grids are small; thousands fit in a task's hash table before sorting pays off.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streams accept rows however late they come, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,8 +34,16 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply `TUNING` wherever the session has no setting of its own."""
-    for name, value in TUNING.items():
+    """Apply `TUNING` wherever the session has no setting of its own; one machine also gets a partition per core."""
+    settings = dict(TUNING)
+    if is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
