@@ -61,23 +61,36 @@ def machine_number(text: str) -> str:
 def number_text(number: str) -> str:
     """A double in the fewest digits that read back the same: "12500000.0", "1.5e+16" or "1e-05".
 
-    A plain cast turns to exponents at 1e7, and before Java 19 may print a needless last digit.
+    A plain cast turns to exponents at 1e7, and before Java 19 may print a needless or inexact last digit.
     """
-    roundings = [f"format_string('%.{places}e', {number})" for places in (14, 15, 16)]
-    shortest = " ".join(f"WHEN double({text}) = {number} THEN {text}" for text in roundings[:-1])
-    positional = "regexp_replace(string(CAST(digits AS decimal(38, 21))), '(?<=[0-9])0+$', '')"
-    exponential = "regexp_replace(digits, '[.]?0*e', 'e')"
+    size = f"abs({number})"
+    roundings = f"transform(array(15, 16, 17), n -> {_scientific(number, 'n')})"
+    positional = "regexp_replace(string(CAST(shortest AS decimal(38, 21))), '(?<=[0-9])0+$', '')"
+    exponential = "regexp_replace(shortest, '[.]?0*e', 'e')"
     unusual = let(
-        "digits",
-        f"CASE {shortest} ELSE {roundings[-1]} END",
-        f"IF(abs({number}) >= 1e-4 AND abs({number}) < 1e16, {positional}, {exponential})",
+        "shortest",
+        f"filter({roundings}, rounded -> double(rounded) = {number})[0]",
+        f"IF({size} >= 1e-4 AND {size} < 1e16, {positional}, {exponential})",
     )
     return f"""CASE
-        WHEN {number} IS NULL OR {number} = 0 OR abs({number}) >= 1e-3 AND abs({number}) < 1e7 THEN string({number})
-        WHEN abs({number}) = double('inf') THEN IF({number} > 0, 'inf', '-inf')
+        WHEN {number} IS NULL OR {number} = 0 OR {size} >= 1e-3 AND {size} < 1e7 THEN string({number})
+        WHEN {size} = double('inf') THEN IF({number} > 0, 'inf', '-inf')
         ELSE {unusual} END"""
 
 
+def _scientific(number: str, n_digits: str) -> str:
+    """The number rounded to so many digits. Java rounds the largest 64-bit integers twice, so they go their own way."""
+    whole = f"CAST(bigint(abs({number})) AS decimal(19))"
+    exact = let(
+        "digits",
+        f"string(bround({whole} / CAST(power(10, length({whole}) - {n_digits}) AS decimal(5))))",
+        f"""format_string('%s%s.%se+%d', IF({number} < 0, '-', ''), left(digits, 1), substr(digits, 2),
+            length({whole}) - {n_digits} + length(digits) - 1)""",
+    )
+    by_java = f"format_string(concat('%.', {n_digits} - 1, 'e'), {number})"
+    return f"IF(abs({number}) >= 1e17 AND abs({number}) < power(2, 63), {exact}, {by_java})"
+
+
 def four_digit_year(text: str) -> str:
     """The year in a text of exactly four digits, else null."""
     return f"IF({matches_whole(text, '[0-9]{4}')}, try_cast({text} AS int), NULL)"

@@ -13,7 +13,8 @@ INDICATOR = ["table_name", "kpi", "unit"]
 SERIES = ["issuer_id", *INDICATOR, "scope_boundary"]
 FACT = [*SERIES, "year"]
 # Of two versions of a figure, the greater one is the newer.
-VERSION = "struct(published_at, row_id)"
+VERSION_FIELDS = ["published_at", "row_id"]
+VERSION = f"struct({', '.join(VERSION_FIELDS)})"
 LOADED = "LOADED"
 
 
@@ -51,9 +52,9 @@ def newest(rows: DataFrame, keys: list[str], *columns: str) -> DataFrame:
     return latest.selectExpr(*keys, "latest.*")
 
 
-def current_facts(published: DataFrame) -> DataFrame:
-    """The newest version of each series' figure for each year."""
-    return newest(usable_rows(published), FACT, "pillar", "category", "value_num", "value_text", "row_id", "published_at")
+def current_facts(published: DataFrame, *carried: str) -> DataFrame:
+    """The newest version of each series' figure for each year: its `value_num` and the `carried` columns."""
+    return newest(usable_rows(published), FACT, "value_num", *carried)
 
 
 def numeric(facts: DataFrame) -> DataFrame:

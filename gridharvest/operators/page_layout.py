@@ -93,7 +93,7 @@ def unruled_tables(runs: DataFrame) -> DataFrame:
             "*",
             f"min(IF(n_gaps > 0, line_no, NULL)) {block} AS first_line",
             f"max(IF(n_gaps > 0, line_no, NULL)) {block} AS last_line",
-            f"n_gaps >= floor(avg(nullif(n_gaps, 0)) {block}) AS sets_columns",
+            f"n_gaps >= round(avg(nullif(n_gaps, 0)) {block}) AS sets_columns",
         )
         .where("first_line < last_line AND line_no BETWEEN first_line - 1 AND last_line")
         .selectExpr(

@@ -11,8 +11,8 @@ def _published(spark: SparkSession, folder: str) -> DataFrame:
     return landed(spark, folder, "published_kpis")
 
 
-def _facts(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.current_facts(_published(spark, folder))
+def _facts(spark: SparkSession, folder: str, *carried: str) -> DataFrame:
+    return facts.current_facts(_published(spark, folder), *carried)
 
 
 def diff_publications(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def forecast_kpi_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """How much is disclosed per year, pillar, category and topic, with subtotals for a dashboard."""
-    return disclosure.rollup(_facts(spark, folder))
+    return disclosure.rollup(_facts(spark, folder, "pillar", "category"))
 
 
 def approx_distinct_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,8 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def sector_peer_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Each issuer's group-wide figures ranked among the issuers of its sector."""
-    return comparisons.peer_ranks(_facts(spark, folder), *landed_tables(spark, folder, "unit_factors", "issuers"))
+    versioned = _facts(spark, folder, *facts.VERSION_FIELDS)
+    return comparisons.peer_ranks(versioned, *landed_tables(spark, folder, "unit_factors", "issuers"))
 
 
 def market_location_gap(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +81,8 @@ def market_location_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def carbon_intensity(spark: SparkSession, folder: str) -> DataFrame:
     """Each issuer's direct carbon releases per unit of turnover, beside the figure for its sector."""
-    return comparisons.intensities(_facts(spark, folder), *landed_tables(spark, folder, "unit_factors", "issuers"))
+    versioned = _facts(spark, folder, *facts.VERSION_FIELDS)
+    return comparisons.intensities(versioned, *landed_tables(spark, folder, "unit_factors", "issuers"))
 
 
 def cluster_kpi_labels(spark: SparkSession, folder: str) -> DataFrame:

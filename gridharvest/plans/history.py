@@ -20,6 +20,7 @@ from gridharvest.sources.tables import PUBLISHED_FIELDS, read_checked_table
 from gridharvest.workspace import new_folder, run_together
 
 ISSUER_YEAR = ["issuer_id", "year"]
+FACT_DETAILS = ["pillar", "category", "value_num", "value_text", "row_id", "published_at"]
 
 
 def import_published_kpis(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def import_published_kpis(spark: SparkSession, folder: str, output: str | None =
 
 def merge_publications(table: KeyedTable, published: DataFrame) -> None:
     """Merge one load of published rows into a table of facts. A fact gives way only to a newer version."""
-    incoming = facts.current_facts(published)
+    incoming = facts.newest(facts.usable_rows(published), facts.FACT, *FACT_DETAILS)
     table.replace(facts.newer_than(incoming, table.read()) if table.exists() else incoming)
 
 

@@ -1,0 +1,120 @@
+"""From PDF files to the dataset. The files are written by hand here; the damaged ones are made up too."""
+
+import base64
+import zlib
+
+import pyarrow.parquet as pq
+
+from gridharvest.__main__ import main
+from gridharvest.plans.pdfs import cut_into_pages, land_page_text
+from tests.support import tuples
+
+PLAIN_FONT = b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica >>"
+
+
+def stream(data: bytes, entries: bytes = b"") -> bytes:
+    return b"<< /Length %d %b >>\nstream\n%b\nendstream" % (len(data), entries, data)
+
+
+def assembled(objects: dict[int, bytes], trailer: bytes = b"") -> bytes:
+    body = b"".join(b"%d 0 obj\n%b\nendobj\n" % numbered for numbered in objects.items())
+    return b"%PDF-1.5\n" + body + b"trailer\n<< /Root 1 0 R " + trailer + b">>\n%%EOF\n"
+
+
+def simple_pdf(*drawings: str) -> bytes:
+    kids = b" ".join(b"%d 0 R" % (10 + 2 * index) for index in range(len(drawings)))
+    objects = {1: b"<< /Pages 2 0 R >>", 2: b"<< /Kids [%b] /Resources << /Font << /F1 %b >> >> >>" % (kids, PLAIN_FONT)}
+    for index, drawing in enumerate(drawings):
+        objects[10 + 2 * index] = b"<< /Type /Page /Contents %d 0 R >>" % (11 + 2 * index)
+        objects[11 + 2 * index] = stream(zlib.compress(drawing.encode("cp1252")), b"/Filter /FlateDecode")
+    return assembled(objects)
+
+
+def shown(*runs: tuple[float, float, str]) -> str:
+    return " ".join(f"BT /F1 10 Tf {x} {y} Td ({text}) Tj ET" for x, y, text in runs)
+
+
+def intricate_pdf() -> bytes:
+    """A nested page tree in an object stream, a two-byte font, chained filters and a later revision."""
+    tree = [b"<< /Kids [3 0 R 5 0 R] /Resources 9 0 R >> ", b"<< /Kids [6 0 R 4 0 R] >>"]
+    index = b"2 0 3 %d " % len(tree[0])
+    letters = b"1 beginbfchar <0001> <D83DDE00> endbfchar 2 beginbfrange <0010> <0012> <0061> <0020> <0021> [<6771> <00660069>] endbfrange"
+    wide_text = b"BT /F2 10 Tf 1 0 0 1 50 700 Tm <0010 0012 0020 0021 0001> Tj ET"
+    lines = rb"""q 2 0 0 2 0 0 cm BT /F1 5 Tf 7 TL 20 350 Td [(W) 30 (ater) -300 (\(m\263\))] TJ T* (a (b) c) Tj (third) ' ET Q
+        BI /W 1 /H 1 ID (( EI 1 2 3 Td"""
+    return assembled(
+        {
+            1: b"<< /Pages 2 0 R >>",
+            20: stream(index + b"".join(tree), b"/Type /ObjStm /N 2 /First %d" % len(index)),
+            4: b"<< /Type /Page >>",
+            5: b"<< /Type /Page /Contents 7 0 R >>",
+            6: b"<< /Type /Page /Contents [8 0 R 12 0 R] >>",
+            7: stream(base64.a85encode(zlib.compress(wide_text)) + b"~>", b"/Filter [/ASCII85Decode /FlateDecode]"),
+            8: stream(lines),
+            9: b"<< /Font << /F1 %b /F2 10 0 R >> >>" % PLAIN_FONT,
+            10: b"<< /Subtype /Type0 /ToUnicode 11 0 R /DescendantFonts [<< /W [1 [900] 16 33 450] >>] >>",
+            11: stream(letters),
+            12: stream(shown((300, 701, "old")).encode()),
+        }
+    ) + b"12 0 obj\n%b\nendobj\n" % stream(shown((300, 701, "12"), (40, 730, "Title")).encode())
+
+
+def test_page_text_is_landed_in_reading_order_and_unreadable_files_are_set_aside(spark, tmp_path):
+    files = {
+        "sub folder/Good.PDF": intricate_pdf(),
+        "cut.pdf": simple_pdf("")[:60],
+        "locked.pdf": assembled({1: b"<< >>"}, b"/Encrypt 2 0 R"),
+        "ring.pdf": assembled({1: b"<< /Pages 2 0 R >>", 2: b"<< /Kids [2 0 R] >>"}),
+        "notes.txt": b"not looked at",
+    }
+    (tmp_path / "my pdfs" / "sub folder").mkdir(parents=True)
+    for name, content in files.items():
+        (tmp_path / "my pdfs" / name).write_bytes(content)
+
+    texts = land_page_text(cut_into_pages(spark, f"{tmp_path}/my pdfs/", str(tmp_path)), str(tmp_path))
+    assert tuples(texts, "doc", "page_no", "text") == [
+        ("sub folder/Good.PDF", 1, "Title\nWater (m³)  12\na (b) c\nthird"),
+        ("sub folder/Good.PDF", 2, None),
+        ("sub folder/Good.PDF", 3, "ac東fi\N{GRINNING FACE}"),
+    ]
+    unreadable = pq.read_table(tmp_path / "unreadable_files.parquet")["doc"].to_pylist()
+    assert sorted(unreadable) == ["cut.pdf", "locked.pdf", "ring.pdf"]
+
+
+def test_ruled_unruled_and_text_tables_reach_the_dataset(spark, tmp_path):
+    background = "0 0 600 800 re f "
+    rulings = " ".join([*(f"50 {y} 300 0.5 re f" for y in (700, 680, 650)), *(f"{x} 650 m {x} 700 l S" for x in range(50, 351, 100))])
+    ruled = shown((50, 760, "Prose above"), (155, 686, "North"), (255, 686, "South"), (55, 668, "River"), (55, 656, "intake"))
+    ruled += " " + shown((155, 662, "1,5"), (255, 662, "2"))
+    unruled = shown((50, 700, "Measure"), (200, 700, "Both plants taken together"), (50, 600, "Prose below"))
+    unruled += " " + shown((50, 686, "Fuel (GJ)"), (215, 686, "7"), (315, 686, "8"), (50, 672, "Heat"), (200, 672, "1000"), (305, 672, "n/a"))
+    prose = shown(*((50, 700 - 12 * n, line) for n, line in enumerate(["a", "b", "c", "d", "e", "Staff 40"])))
+
+    pdfs = tmp_path / "pdfs"
+    pdfs.mkdir()
+    (pdfs / "new.pdf").write_bytes(simple_pdf(f"{background} {rulings} {ruled}", prose))
+    (pdfs / "old.pdf").write_bytes(simple_pdf("", unruled))
+    (pdfs / "overview.pdf").write_bytes(simple_pdf(shown((50, 700, "Energy: see p. 2"))))
+    (pdfs / "broken.pdf").write_bytes(b"no PDF at all")
+    manifest = tmp_path / "manifest.csv"
+    manifest.write_text("year,pdf_path,pages,table_name,pillar,category,notes\n2024,new.pdf,1;2,water\n2024,broken.pdf,1,water\n")
+
+    output = tmp_path / "out"
+    assert main(["extract-pdfs", str(pdfs), str(manifest), str(output), "--overview", "old.pdf", "overview.pdf"]) == 0
+    dataset = spark.read.parquet(str(output / "kpis"))
+    assert tuples(dataset, "year", "table_name", "kpi", "scope_boundary", "unit", "value_num") == [
+        ("2023", "energy_mix", "Fuel", "Both plants taken together", "GJ", 7.0),
+        ("2023", "energy_mix", "Fuel", "column_3", "GJ", 8.0),
+        ("2023", "energy_mix", "Heat", "Both plants taken together", "", 1000.0),
+        ("2023", "energy_mix", "Heat", "column_3", "", None),
+        ("2024", "water", "River intake", "North", "", 1.5),
+        ("2024", "water", "River intake", "South", "", 2.0),
+        ("2024", "water", "Staff 40", "a b c d e", "Staff", 40.0),
+    ]
+    attempts = spark.read.parquet(str(output / "landed" / "engine_attempts.parquet")).where("engine = 'lattice'")
+    assert tuples(attempts, "doc", "page_block", "status") == [
+        ("broken.pdf", "1", "error"),
+        ("new.pdf", "1", "ok"),
+        ("new.pdf", "2", "empty"),
+        ("old.pdf", "2", "empty"),
+    ]
