@@ -15,6 +15,7 @@ from gridharvest.plans import cells, extraction, figures, grids, history, learne
 from gridharvest.plans.inputs import landed_tables
 from gridharvest.plans.pdfs import extract_from_pdfs
 from gridharvest.session import build_session
+from gridharvest.sinks.qa_summary import show_summary
 from gridharvest.sinks.raw_tables import read_raw_tables, write_table_files
 from gridharvest.sources.tables import SCHEMAS
 from gridharvest.streaming.attempts import live_error_rates, live_retries
@@ -50,12 +51,14 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     extraction.extract_kpi_dataset(spark, args.input, args.output, args.manifest, args.year)
+    show_summary(spark, args.output)
 
 
 def _extract_pdfs(spark: SparkSession, args: argparse.Namespace) -> None:
     reader = spark.read.schema(SCHEMAS["topic_spec"]).options(multiLine=True, mode="FAILFAST")
     topic_spec = reader.json(args.topics) if args.topics else None
     extract_from_pdfs(spark, args.pdfs, args.manifest, args.output, dict(args.overview), args.year, topic_spec)
+    show_summary(spark, args.output)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,7 +67,7 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _table_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    write_table_files(read_raw_tables(spark, f"{args.run_output}/raw_tables", args.year, args.topic), args.output)
+    write_table_files(read_raw_tables(spark, args.run_output, args.year, args.topic), args.output)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -13,6 +13,7 @@ TABLE_PLACE = [*BLOCK_PLACE, "table_no"]
 TABLE_CONTENT = ["source_page", "labels", "kpi_col", "header_rows", "body_rows", "rows_before", "rows"]
 # A block's tables are ordered in stacks of this many, so that a block of any length is spread out.
 STACK_TABLES = 4096
+SORTED_BAND_ROWS = 16
 
 
 def candidate_tables(grids: DataFrame) -> DataFrame:
@@ -56,6 +57,19 @@ def choose_tables(
     )
 
 
+def in_document_order(tables: DataFrame) -> DataFrame:
+    """The chosen tables by manifest row, block, table and band.
+
+    A sort gives each task equally many records, so long bands are first cut to about a usual table's length.
+    """
+    cut = tables.selectExpr("*", f"explode(sequence(0, size(rows) - 1, {SORTED_BAND_ROWS})) AS skipped").selectExpr(
+        "* EXCEPT (rows_before, rows, skipped)",
+        "rows_before + skipped AS rows_before",
+        f"slice(rows, skipped + 1, {SORTED_BAND_ROWS}) AS rows",
+    )
+    return cut.orderBy(*TABLE_PLACE, "rows_before")
+
+
 def table_inventory(tables: DataFrame) -> DataFrame:
     """One record per chosen table with its page, its size and the engine that found it."""
     return layouts(tables).selectExpr(*TABLE_PLACE, "doc", "table_name", "engine", "source_page", "body_rows")

@@ -21,6 +21,7 @@ _PORTION = ["doc", "year", "table_name"]
 def kpi_rows(tables: DataFrame, *carried: str) -> DataFrame:
     """One row per value cell of the chosen tables, with the metadata of its manifest row.
 
+    Rows keep the order of the tables, so sorting those sorts the far larger dataset by `ROW_PLACE`.
     `year` is the manifest's even where a column holds an earlier year's figures; see
     `table_checks.dated_values` for the year of the column.
     """
@@ -43,11 +44,6 @@ def kpi_rows(tables: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def kpi_rows_in_order(tables: DataFrame) -> DataFrame:
-    """`kpi_rows` ordered by `ROW_PLACE`. Unpivoting keeps order, so only the far smaller tables are sorted."""
-    return kpi_rows(tables.orderBy(*TABLE_PLACE, "rows_before"))
-
-
 def as_published(dataset: DataFrame, *carried: str) -> DataFrame:
     """The `carried` columns and the ten published ones, in which number and text share one `value`."""
     valued = dataset.selectExpr("*", f"coalesce(value_text, {number_text('value_num')}) AS value")

@@ -29,7 +29,8 @@ def import_published_kpis(spark: SparkSession, folder: str, output: str | None =
     is_loaded = f"status = '{facts.LOADED}'"
     original = f"IF({is_loaded}, NULL, struct({', '.join(PUBLISHED_FIELDS)})) AS original"
     rows = facts.typed(facts.with_status(published), "status", original)
-    return write_sorted_out(rows, is_loaded, output or new_folder(spark, "imported")).selectExpr(
+    written = write_sorted_out(rows, is_loaded, output or new_folder(spark, "import"), "imported_kpis")
+    return written.selectExpr(
         "row_id", "issuer_id", "status", "year", *facts.INDICATOR, "scope_boundary", "value_num", "value_text"
     )
 

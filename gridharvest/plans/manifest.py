@@ -22,7 +22,8 @@ def validate_manifest_files(spark: SparkSession, folder: str, output: str | None
     checked = manifest_csv.check_files(uploads).selectExpr(
         "file_id", "file_name", *verdict, "IF(accepted, NULL, upload) AS csv_text"
     )
-    return write_sorted_out(checked, "accepted", output or new_folder(spark, "uploads")).select("file_id", *verdict)
+    written = write_sorted_out(checked, "accepted", output or new_folder(spark, "uploads"), "checked_uploads")
+    return written.select("file_id", *verdict)
 
 
 def read_manifest_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def expand_page_specs(spark: SparkSession, folder: str) -> DataFrame:
 def lint_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Sort the manifest into sound rows and a quarantine, and list the problems of the latter."""
     judged = manifest.with_problems(*landed_tables(spark, folder, "manifest", "report_files", "topic_spec", "page_text"))
-    written = write_sorted_out(judged, "size(problems) = 0", output or new_folder(spark, "lint"))
+    written = write_sorted_out(judged, "size(problems) = 0", output or new_folder(spark, "lint"), "checked_manifest")
     return written.where("verdict = 'quarantine'").selectExpr("manifest_pos", "explode(problems) AS problem")
 
 

@@ -14,7 +14,7 @@ from gridharvest.sources.default_topics import default_topics
 from gridharvest.sources.manifest_csv import read_manifest_csv
 from gridharvest.sources.pdf_marks import page_marks
 from gridharvest.sources.pdf_pages import read_pdf_pages
-from gridharvest.sources.tables import PAGE, table_path
+from gridharvest.sources.tables import PAGE, table_file
 from gridharvest.workspace import stored
 
 
@@ -62,8 +62,8 @@ def extract_from_pdfs(
     landing = f"{output}/landed"
     pages = cut_into_pages(spark, pdf_folder, landing)
     land_page_text(pages, landing)
-    stored(manifest, table_path(landing, "manifest"))
-    stored(default_topics(spark) if topic_spec is None else topic_spec, table_path(landing, "topic_spec"))
+    stored(manifest, landing, table_file("manifest"))
+    stored(default_topics(spark) if topic_spec is None else topic_spec, landing, table_file("topic_spec"))
     _land(_report_files(pages, overviews or {}, year), landing, "report_files")
     land_tables(pages, Run(spark, landing, year=year).blocks, landing)
     return extract_kpi_dataset(spark, landing, output, year=year)
@@ -84,4 +84,4 @@ def _report_files(pages: DataFrame, overviews: Mapping[str, str], year: str) ->
 
 
 def _land(rows: DataFrame, landing: str, name: str) -> DataFrame:
-    return stored(rows.withColumn("landed_at", F.localtimestamp()), table_path(landing, name))
+    return stored(rows.withColumn("landed_at", F.localtimestamp()), landing, table_file(name))

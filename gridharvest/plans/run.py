@@ -10,7 +10,7 @@ from gridharvest.operators.grids import lay_out
 from gridharvest.operators.manifest import work_list
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed, landed_tables
-from gridharvest.workspace import run_together, stored
+from gridharvest.workspace import checkpointed, run_together, stored
 
 
 class Run:
@@ -64,7 +64,7 @@ class Run:
     @cached_property
     def blocks(self) -> DataFrame:
         """The work list."""
-        return work_list(self.manifest, self.report_files)
+        return checkpointed(work_list(self.manifest, self.report_files))
 
     @property
     def candidates(self) -> DataFrame:
@@ -84,6 +84,11 @@ class Run:
         """One row per indicator and value."""
         return kpi_rows(self.tables)
 
+    def keep_tables(self, in_order: bool = False) -> DataFrame:
+        """Choose the tables once, for a job that makes several outputs of them; call it before `dataset`."""
+        self.tables = checkpointed(cascade.in_document_order(self.tables) if in_order else self.tables)
+        return self.tables
+
     def events(self, attempts: DataFrame | None = None) -> DataFrame:
         """The run's warnings; parser errors are among them if the parsers' `attempts` are given."""
         fallen = diagnostics.block_events(self.tables, self.blocks, attempts)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 
-def write_sorted_out(rows: DataFrame, is_sound: str, folder: str) -> DataFrame:
-    """Replace the folder with `verdict=sound` and `verdict=quarantine`, and read both back.
+def write_sorted_out(rows: DataFrame, is_sound: str, output: str, name: str) -> DataFrame:
+    """Replace the subfolder `name` with `verdict=sound` and `verdict=quarantine`, and read both back.
 
     Both come from one write, so each row lands in exactly one of them.
     """
+    folder = f"{output}/{name}"
     judged = rows.selectExpr("*", f"IF({is_sound}, 'sound', 'quarantine') AS verdict")
     judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(folder)
     return rows.sparkSession.read.schema(judged.schema).parquet(folder)

@@ -63,9 +63,14 @@ SCHEMAS = {
 }
 
 
+def table_file(name: str) -> str:
+    """What a table is called in an input folder, be it one Parquet file or a folder of them."""
+    return f"{name}.parquet"
+
+
 def table_path(folder: str, name: str) -> str:
-    """Where a table lies in an input folder, as one Parquet file or a folder of them."""
-    return f"{folder}/{name}.parquet"
+    """Where a table lies in an input folder."""
+    return f"{folder}/{table_file(name)}"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

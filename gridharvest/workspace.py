@@ -36,20 +36,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing else uses, in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage. Suits narrow rows that are read again in full."""
+    """Compute `rows` now and cut their lineage. They keep their partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write `rows` as Parquet and read them back, so that later steps can skip columns and files."""
+def stored(rows: DataFrame, folder: str | None = None, name: str = "rows") -> DataFrame:
+    """Write `rows` as the Parquet table `name` in a folder, by default a new one, and read them back.
+
+    Unlike with a checkpoint, later steps can skip columns and know the true size.
+    """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "stage")
+    path = f"{folder or new_folder(spark, 'stage')}/{name}"
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

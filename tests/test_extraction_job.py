@@ -81,7 +81,7 @@ def test_a_run_writes_every_output_and_an_empty_rerun_leaves_nothing_stale(spark
     assert "tables_extracted: 2 entries, 3 rows" in capsys.readouterr().out
     assert "6 skipped manifest rows or fallbacks" in caplog.text
 
-    one_year = read_raw_tables(spark, str(output / "raw_tables"), "2023", "water")
+    one_year = read_raw_tables(spark, str(output), "2023", "water")
     assert tuples(one_year, "file_stem", "cells") == [("2023_water_7_1", ["Wells", "1", "2"])]
     assert main(["table-files", str(output), str(tmp_path / "tables"), "--year", "2024"]) == 0
     assert csv_files(tmp_path / "tables") == [
@@ -95,7 +95,7 @@ def test_a_run_writes_every_output_and_an_empty_rerun_leaves_nothing_stale(spark
     assert extract_kpi_dataset(spark, write_tables(tmp_path / "empty"), str(output)).isEmpty()
     assert csv_files(output / "kpis_csv") == [[PUBLISHED_HEADER]]
     assert summary(output) == dict.fromkeys(lists, [])
-    assert read_raw_tables(spark, str(output / "raw_tables")).isEmpty()
+    assert read_raw_tables(spark, str(output)).isEmpty()
     assert csv_records(output / "events") == csv_records(output / "manifest") == []
 
 
@@ -133,7 +133,7 @@ def dataset(spark, duck):
 
 def test_records_keep_their_order_over_many_files(spark, dataset, duck, tmp_path):
     write_dataset_csv(dataset, str(tmp_path), records_per_file=300)
-    assert len(list(tmp_path.glob("*.csv"))) > 10
+    assert len(list(tmp_path.glob("kpis_csv/*.csv"))) > 10
     assert_same_rows(read_dataset_csv(spark, str(tmp_path)), duck.execute(equivalent_sql("publish_kpi_csv")).fetchall())
 
 

@@ -49,7 +49,8 @@ def test_files_are_judged_one_by_one_and_rejects_are_set_aside(spark, uploads, t
     texts, folder = uploads
     verdicts = validate_manifest_files(spark, folder, str(tmp_path))
     assert_same_rows(verdicts, [(file_id, *verdict_of(csv_text)) for file_id, csv_text in enumerate(texts)])
-    set_aside = {row["file_id"]: row["csv_text"] for row in pq.read_table(tmp_path / "verdict=quarantine").to_pylist()}
+    quarantine = pq.read_table(tmp_path / "checked_uploads" / "verdict=quarantine")
+    set_aside = {row["file_id"]: row["csv_text"] for row in quarantine.to_pylist()}
     assert set_aside == {file_id: csv_text for file_id, csv_text in enumerate(texts) if not verdict_of(csv_text)[-1]}
 
 

@@ -57,16 +57,22 @@ def test_merging_the_same_extraction_again_leaves_the_history_as_it_is(spark, tm
     assert tuples(refresh_published_years(spark, folder, history)) == [(7, "2021", 1, 1, "kept"), (7, "2022", 2, 2, "replaced")]
 
 
+def sound_and_set_aside(folder) -> list[list[dict]]:
+    return [pq.read_table(folder / f"verdict={verdict}").to_pylist() for verdict in ("sound", "quarantine")]
+
+
 def test_unusable_published_rows_keep_their_original_text(spark, landed, tmp_path):
     import_published_kpis(spark, landed, str(tmp_path))
-    set_aside = {row["row_id"]: row for row in pq.read_table(tmp_path / "verdict=quarantine").to_pylist()}
-    assert (set_aside[90015]["status"], set_aside[90015]["original"]["year"]) == ("BAD_YEAR", "2010\n")
-    assert set(pq.read_table(tmp_path / "verdict=sound")["status"].to_pylist()) == {"LOADED"}
+    sound, set_aside = sound_and_set_aside(tmp_path / "imported_kpis")
+    assert ("BAD_YEAR", "2010\n") in {(row["status"], row["original"]["year"]) for row in set_aside}
+    assert {row["status"] for row in sound} == {"LOADED"}
 
 
 def test_each_manifest_row_is_either_sound_or_in_quarantine(spark, landed, duck, tmp_path):
+    (tmp_path / "unrelated.txt").write_text("stays")
     lint_manifest(spark, landed, str(tmp_path))
-    sound, set_aside = (pq.read_table(tmp_path / f"verdict={verdict}").to_pylist() for verdict in ("sound", "quarantine"))
+    sound, set_aside = sound_and_set_aside(tmp_path / "checked_manifest")
     assert not any(row["problems"] for row in sound) and all(row["problems"] for row in set_aside)
     positions = duck.execute("SELECT manifest_pos FROM manifest ORDER BY ALL").fetchall()
     assert sorted((row["manifest_pos"],) for row in sound + set_aside) == positions
+    assert (tmp_path / "unrelated.txt").exists()
