@@ -113,8 +113,9 @@ def _gist(form: str) -> str:
     """The form's telling words, each in the singular and under its first synonym, in sorted order."""
     words = f"array_except({distinct_words(form, r'[\p{L}\p{N}]+')}, array({quoted(*FILLER_WORDS)}))"
     singular = "regexp_replace(regexp_replace(word, '(?<=..)ies$', 'y'), '(?<=..[^s])s$', '')"
-    thesaurus = ", ".join(quoted(word, words[0]) for words in SYNONYMS for word in words[1:])
-    plain = f"transform(transform({words}, word -> {singular}), word -> coalesce(try_element_at(map({thesaurus}), word), word))"
+    thesaurus = ", ".join(quoted(word, first) for first, *others in SYNONYMS for word in others)
+    standard = f"coalesce(try_element_at(map({thesaurus}), word), word)"
+    plain = f"transform(transform({words}, word -> {singular}), word -> {standard})"
     return f"array_join(sort_array(array_distinct({plain})), ' ')"
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import named, once
+from gridharvest.functions.expressions import let, named, once, quoted
 from gridharvest.functions.numbers import first_calendar_year
 from gridharvest.functions.text import distinct_words
 from gridharvest.operators.scaling import attach
@@ -45,7 +45,8 @@ def table_families(grids: DataFrame, topics: Topics, families: int = FAMILIES, s
 
 
 def _worded_bands(grids: DataFrame) -> DataFrame:
-    wording = "concat_ws(' | ', slice(flatten(top), 1, header_rows * size(col_ids)), transform(rows, line -> line[kpi_col]))"
+    header, names = "flatten(slice(top, 1, header_rows))", "transform(rows, line -> line[name_col])"
+    wording = let("name_col", "kpi_col", f"concat_ws(' | ', {header}, {names})")
     shape = f"""array(
         concat('[', least(size(col_ids), 8), ' columns]'),
         concat('[', CASE WHEN body_rows = 0 THEN 'no' WHEN body_rows < 16 THEN 'short' ELSE 'long' END, ' body]'),
@@ -57,10 +58,7 @@ def _worded_bands(grids: DataFrame) -> DataFrame:
 
 def _described_grids(bands: DataFrame, vocabulary: list[str], topics: Topics) -> DataFrame:
     """Per grid, its `terms` from the vocabulary and the `topics` it mentions; both sets are bounded."""
-    known = F.split(F.lit("\n".join(vocabulary)), "\n")
-    terms = bands.selectExpr(*GRID, "explode(terms) AS term").join(
-        F.broadcast(bands.sparkSession.range(1).select(F.explode(known).alias("term"))), "term"
-    )
+    terms = bands.selectExpr(*GRID, "explode(terms) AS term").where(f"term IN ({quoted('', *vocabulary)})")
     mentioned = topics.keyword_hits(bands.drop("terms")).drop("keyword")
     return (
         terms.unionByName(mentioned, allowMissingColumns=True)
@@ -74,7 +72,9 @@ def _clustered(described: DataFrame, vocabulary: dict[str, int], families: int,
     terms = list(vocabulary)
     n_grids = described.count()
     # A term that hardly recurs can't define a kind of table, so weights fall off at both ends.
-    weights = [math.log1p(n_grids / count) * min(1, count / (MIN_GRIDS + n_grids / 200)) for count in vocabulary.values()]
+    weights = [
+        math.log1p(n_grids / count) * min(1, count / (MIN_GRIDS + n_grids / 200)) for count in vocabulary.values()
+    ]
     vectors = described
     for step in (
         CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="present"),
@@ -84,14 +84,17 @@ def _clustered(described: DataFrame, vocabulary: dict[str, int], families: int,
         vectors = step.transform(vectors)
     k = max(2, min(families, n_grids // MIN_GRIDS))
     model = KMeans(k=k, seed=seed, maxIter=10, tol=0.01, predictionCol="family_id").fit(vectors)
-    typical = [[terms[i] for i in (-centre).argsort()[:TERMS_SHOWN] if centre[i] > 0] for centre in model.clusterCenters()]
+    typical = [
+        [terms[i] for i in (-centre).argsort()[:TERMS_SHOWN] if centre[i] > 0] for centre in model.clusterCenters()
+    ]
     family_terms = F.from_json(F.lit(json.dumps(typical)), "array<array<string>>")[F.col("family_id")]
     return model.transform(vectors).withColumn("family_terms", family_terms)
 
 
 def _coverage(assigned: DataFrame) -> DataFrame:
     # A null topic counts all of a family's grids in the same pass.
-    counts = assigned.selectExpr("family_id", "explode(array_append(topics, NULL)) AS topic").groupBy("family_id", "topic").count()
+    mentions = assigned.selectExpr("family_id", "explode(array_append(topics, NULL)) AS topic")
+    counts = mentions.groupBy("family_id", "topic").count()
     return (
         counts.groupBy("family_id")
         .agg(

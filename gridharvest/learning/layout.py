@@ -34,6 +34,7 @@ _CELL_KINDS = {
 def learned_layouts(grids: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each grid's predicted `first_body_row` and `label_col`, as a `row_idx` and a `col_idx`."""
     kind = " ".join(f"WHEN {matches_whole('text', pattern)} THEN '{name}'" for name, pattern in _CELL_KINDS.items())
+    width = "aggregate(slice(top, 2, size(top)), 0, (letters, line) -> letters + length(line[i]))"
     described = checkpointed(
         layouts(grids).selectExpr(
             *GRID,
@@ -45,7 +46,7 @@ def learned_layouts(grids: DataFrame, reviews: DataFrame) -> DataFrame:
             "filled",
             "worded",
             f"transform(top, line -> transform(line, text -> CASE {kind} ELSE 'sign' END)) AS kinds",
-            "transform(col_ids, (id, i) -> aggregate(slice(top, 2, size(top)), 0, (n, line) -> n + length(line[i]))) AS widths",
+            f"transform(col_ids, (id, i) -> {width}) AS widths",
         )
     )
     body_starts, label_columns = run_together(

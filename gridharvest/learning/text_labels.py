@@ -75,16 +75,22 @@ def propose_categories(published: DataFrame, first_year: int) -> DataFrame:
     name = ["kpi", "unit"]
     rows = checkpointed(
         usable_rows(published)
-        .selectExpr("row_id", *name, "nullif(category, '') AS label", f"year < {first_year} AND category != '' AS is_example")
+        .selectExpr(
+            "row_id", *name, "nullif(category, '') AS label", f"year < {first_year} AND category != '' AS is_example"
+        )
         .distinct()
     )
     triples = "regexp_extract_all(concat(' ', lower(kpi), ' '), '(?s)(?=(...)).', 1)"
     tokens = f"concat({distinct_words('kpi')}, {triples}, array(concat('unit ', unit))) AS tokens"
     tallies = checkpointed(
-        rows.groupBy(*name, *named(label="IF(is_example, label, NULL)")).agg(*named(weight="count(*)")).selectExpr("*", tokens)
+        rows.groupBy(*name, *named(label="IF(is_example, label, NULL)"))
+        .agg(*named(weight="count(*)"))
+        .selectExpr("*", tokens)
     )
     examples = tallies.where("label IS NOT NULL")
-    seen = examples.groupBy(*name).agg(*named(usual="min_by(label, struct(-weight, label))", share="max(weight) / sum(weight)"))
+    seen = examples.groupBy(*name).agg(
+        *named(usual="min_by(label, struct(-weight, label))", share="max(weight) / sum(weight)")
+    )
     proposals = (
         guess_labels(examples, tallies.where("label IS NULL"))
         .join(seen, name, "left")

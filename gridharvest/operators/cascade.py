@@ -80,7 +80,8 @@ def winning_engines(grid_sizes: DataFrame) -> DataFrame:
 
     def yield_of(engine: str) -> str:
         usable = f"engine = {quoted(engine)} AND body_rows > 0"
-        return f"struct({quoted(engine)} AS engine, count_if({usable}) AS n_grids, sum(IF({usable}, body_rows, 0)) AS body_rows)"
+        sizes = f"count_if({usable}) AS n_grids, sum(IF({usable}, body_rows, 0)) AS body_rows"
+        return f"struct({quoted(engine)} AS engine, {sizes})"
 
     fallback = f"struct({quoted(TEXT)} AS engine, 0L AS n_grids, 0L AS body_rows)"
     winner = f"CASE WHEN ruled.n_grids > 0 THEN ruled WHEN unruled.n_grids > 0 THEN unruled ELSE {fallback} END"

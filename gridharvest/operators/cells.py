@@ -16,7 +16,8 @@ AMBIGUOUS_NUMERAL = "[-+]?[1-9][0-9]{0,2}[.,][0-9]{3}"
 
 def clean_cells(raw_cells: DataFrame, *carried: str) -> DataFrame:
     """Each cell once, with its `text` cleaned and any further columns named in `carried`."""
-    return raw_cells.selectExpr(*CELL, *carried, "text").distinct().selectExpr(*CELL, *carried, once(text=clean_text("text")))
+    distinct = raw_cells.selectExpr(*CELL, *carried, "text").distinct()
+    return distinct.selectExpr(*CELL, *carried, once(text=clean_text("text")))
 
 
 def filled_cells(raw_cells: DataFrame, *carried: str) -> DataFrame:
@@ -90,9 +91,8 @@ def resolve_ambiguous_numerals(raw_cells: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr(*CELL, "numeral", once(vote="vote"))
     )
-    marks = telling.groupBy("doc").agg(
-        *named(decimal_mark="CASE sign(count_if(vote = ',') - count_if(vote = '.')) WHEN 1 THEN ',' WHEN -1 THEN '.' END")
-    )
+    majority = "CASE sign(count_if(vote = ',') - count_if(vote = '.')) WHEN 1 THEN ',' WHEN -1 THEN '.' END"
+    marks = telling.groupBy("doc").agg(*named(decimal_mark=majority))
     resolved = f"""CASE
         WHEN decimal_mark IS NULL THEN default_value
         WHEN contains({bare}, decimal_mark) THEN double(replace({bare}, ',', '.'))
@@ -110,8 +110,8 @@ def frequent_units(raw_cells: DataFrame, unit_factors: DataFrame, min_share: flo
     Counts come from a frequent-items sketch of fixed size and are off by less than a tenth of that
     share, so a unit just short of it may be listed too.
     """
-    lettered = raw_cells.where("text RLIKE '[^0-9 ]' AND text RLIKE '[0-9]'").where(f"NOT {looks_numeric('text')}")
-    units = with_parsed_value(filled_cells(lettered))
+    mixed = raw_cells.where(f"NOT {looks_numeric('text')} AND text RLIKE '[0-9]'")
+    units = with_parsed_value(filled_cells(mixed))
     floor = 0.9 * min_share
     sketch = f"approx_top_k(value_unit, {int(1 / floor) + 2}, {int(50 / min_share)})"
     frequent = (

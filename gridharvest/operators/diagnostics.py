@@ -1,7 +1,6 @@
 """The warnings of a run, as rows that can be counted and searched instead of lines on a console."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridharvest.functions.expressions import named, quoted
 from gridharvest.functions.pages import pages_unknown
@@ -36,7 +35,7 @@ def block_events(tables: DataFrame, blocks: DataFrame, attempts: DataFrame | Non
         events["LATTICE_ERROR"] = "lattice_status = 'error'"
         events["STREAM_ERROR"] = f"{past_stream} AND stream_status = 'error'"
     codes = ", ".join(f"IF({condition}, '{code}', NULL)" for code, condition in events.items())
-    return outcomes.selectExpr(*BLOCK_PLACE, f"explode(array({codes})) AS code", *BLOCK).where(F.col("code").isNotNull())
+    return outcomes.selectExpr(*BLOCK_PLACE, f"explode(array({codes})) AS code", *BLOCK).where("code IS NOT NULL")
 
 
 def _last_statuses(attempts: DataFrame) -> DataFrame:

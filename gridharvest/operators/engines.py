@@ -49,9 +49,8 @@ def agreement_per_page(raw_cells: DataFrame) -> DataFrame:
     parsed = raw_cells.where(F.col("engine").isin(LATTICE, STREAM))
     is_lattice = f"engine = {quoted(LATTICE)}"
     # Most pages were read by one parser only, and leave before any text is cleaned.
-    read_twice = (
-        parsed.groupBy(*page).agg(*named(by_both=f"bool_or({is_lattice}) AND bool_or(NOT {is_lattice})")).where("by_both")
-    )
+    by_both = f"bool_or({is_lattice}) AND bool_or(NOT {is_lattice})"
+    read_twice = parsed.groupBy(*page).agg(*named(by_both=by_both)).where("by_both")
     return (
         filled_cells(attach(parsed, read_twice, page, "left_semi"), "source_page")
         .groupBy(*page, "text")

@@ -35,7 +35,9 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
         onward = pointers.selectExpr("node AS root", "struct(root, depth, done) AS next")
         moving = pointers.where("NOT done")
         for _ in range(JUMPS_PER_PASS - 1):
-            moving = moving.join(onward, "root").selectExpr("node", "next.root", "depth + next.depth AS depth", "next.done")
+            moving = moving.join(onward, "root").selectExpr(
+                "node", "next.root", "depth + next.depth AS depth", "next.done"
+            )
         pointers = checkpointed(pointers.where("done").unionByName(moving))
         reach *= JUMPS_PER_PASS
         (deepest,) = pointers.where("done").selectExpr("max(depth)").first()

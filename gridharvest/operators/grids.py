@@ -35,12 +35,10 @@ MAX_HEADER_ROWS = 5
 # The longest header and the row under it.
 TOP_ROWS = MAX_HEADER_ROWS + 1
 
-_ROW_EDGES = let(
-    "ids", "cells.row_idx", "filter(sequence(0, size(ids)), i -> get(ids, i - 1) IS DISTINCT FROM get(ids, i))"
-)
-_SPARSE_ROWS = let(
-    "edges", _ROW_EDGES, "transform(slice(edges, 2, size(edges)), (stop, i) -> slice(cells, edges[i] + 1, stop - edges[i]))"
-)
+# A band's sorted cells, cut into one array per row at the places where `row_idx` changes.
+_ROW_EDGES = "filter(sequence(0, size(ids)), i -> get(ids, i - 1) IS DISTINCT FROM get(ids, i))"
+_ROW_CELLS = "transform(slice(edges, 2, size(edges)), (stop, i) -> slice(cells, edges[i] + 1, stop - edges[i]))"
+_SPARSE_ROWS = let("edges", let("ids", "cells.row_idx", _ROW_EDGES), _ROW_CELLS)
 
 
 def lay_out(raw_cells: DataFrame, band_rows: int = BAND_ROWS) -> DataFrame:
@@ -150,7 +148,8 @@ def _outline_tall(bands: DataFrame) -> DataFrame:
             }
         )
     )
-    return split.selectExpr(*BAND, "rows").where("size(rows) > 0").join(attach(outlines, columns, GRID), BAND).drop("band")
+    filled_bands = split.selectExpr(*BAND, "rows").where("size(rows) > 0")
+    return filled_bands.join(attach(outlines, columns, GRID), BAND).drop("band")
 
 
 def _with_padded_rows(outlined: DataFrame) -> DataFrame:

@@ -92,21 +92,24 @@ def version_history(edits: DataFrame) -> DataFrame:
     next_hours = (
         hourly.groupBy(*hour)
         .agg(F.min("edited_at").alias("first_at"))
-        .select(*hour, F.lead("first_at").over(Window.partitionBy("manifest_pos").orderBy("hour")).alias("next_hour_at"))
+        .select(
+            *hour, F.lead("first_at").over(Window.partitionBy("manifest_pos").orderBy("hour")).alias("next_hour_at")
+        )
     )
     return (
         hourly.join(next_hours, hour)
         .distinct()
         .withColumn("next_at", F.lead("edited_at").over(Window.partitionBy(*hour).orderBy("edited_at", "edit_id")))
         .transform(upserts)
-        .selectExpr(
-            "edit_id", "manifest_pos", *MANIFEST_FIELDS, "edited_at AS valid_from", "coalesce(next_at, next_hour_at) AS valid_to"
-        )
+        .withColumns({"valid_from": F.col("edited_at"), "valid_to": F.coalesce("next_at", "next_hour_at")})
+        .select("edit_id", "manifest_pos", *MANIFEST_FIELDS, "valid_from", "valid_to")
         .selectExpr("*", "valid_to IS NULL AS is_current")
     )
 
 
-def with_problems(manifest: DataFrame, report_files: DataFrame, topic_spec: DataFrame, page_text: DataFrame) -> DataFrame:
+def with_problems(
+    manifest: DataFrame, report_files: DataFrame, topic_spec: DataFrame, page_text: DataFrame
+) -> DataFrame:
     """Each manifest row, unchanged, with an array of the `problems` that a run would pass over in silence."""
     rows = manifest.selectExpr(
         "manifest_pos", f"struct({', '.join(MANIFEST_FIELDS)}) AS original", *null_as_empty(*MANIFEST_FIELDS)
@@ -138,9 +141,13 @@ def overlapping_rows(manifest: DataFrame) -> DataFrame:
     Two runs of pages overlap just when one starts inside the other. Joining run starts to pages thus
     yields one record per true overlap, however long it is and however many rows the document has.
     """
-    rows = manifest.where("pdf_path != ''").selectExpr("manifest_pos", "pdf_path", "pages", *null_as_empty("table_name"))
+    rows = manifest.where("pdf_path != ''").selectExpr(
+        "manifest_pos", "pdf_path", "pages", *null_as_empty("table_name")
+    )
     runs = _explode_runs(rows, "pages").drop("pages")
-    starts = runs.selectExpr("pdf_path", "first_page AS page_no", "struct(manifest_pos, table_name, last_page) AS other")
+    starts = runs.selectExpr(
+        "pdf_path", "first_page AS page_no", "struct(manifest_pos, table_name, last_page) AS other"
+    )
     return (
         _explode_run(runs)
         .join(starts, ["pdf_path", "page_no"])

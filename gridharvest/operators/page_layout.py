@@ -103,7 +103,8 @@ def unruled_tables(runs: DataFrame) -> DataFrame:
             "IF(sets_columns, x0, phrase_x0 + size) AS x",
         )
     )
-    return _cells(_with_stretch(in_tables, "col_idx", "x", f"IF(sets_columns, x1 + {COLUMN_GAP} * size, NULL)", "block_no"), STREAM)
+    reach = f"IF(sets_columns, x1 + {COLUMN_GAP} * size, NULL)"
+    return _cells(_with_stretch(in_tables, "col_idx", "x", reach, "block_no"), STREAM)
 
 
 def _cells(placed: DataFrame, engine: str) -> DataFrame:
@@ -121,9 +122,8 @@ def block_cells(cells: DataFrame, blocks: DataFrame) -> DataFrame:
     """Recognised cells as raw cells of each block that names their page, its tables numbered in page order."""
     table = [*PAGE, "engine", "table_place"]
     in_order = Window.partitionBy(*BLOCK, "engine").orderBy("page_no", "table_place")
-    numbered = (
-        cells.select(*table).distinct().join(block_pages(blocks), PAGE).withColumn("table_idx", F.row_number().over(in_order) - 1)
-    )
+    listed = cells.select(*table).distinct().join(block_pages(blocks), PAGE)
+    numbered = listed.withColumn("table_idx", F.row_number().over(in_order) - 1)
     return cells.join(numbered, table).selectExpr(
         *BLOCK, "engine", "table_idx", "string(page_no) AS source_page", "row_idx", "col_idx", "text"
     )

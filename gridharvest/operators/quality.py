@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import named
+from gridharvest.functions.expressions import named, once
 from gridharvest.functions.pages import page_blocks, page_number
 from gridharvest.operators.cascade import TABLE_PLACE
 from gridharvest.operators.dataset import ROW_PLACE
@@ -56,7 +56,7 @@ def pages_processed(blocks: DataFrame) -> DataFrame:
 def conflicting_values(dataset: DataFrame) -> DataFrame:
     """Indicators for which one document gives different numbers under the same name, unit and scope."""
     # Adding zero turns -0.0 into 0.0.
-    numbers = dataset.selectExpr("* EXCEPT (value_num)", "explode(array(value_num + 0)) AS value_num")
+    numbers = dataset.selectExpr("* EXCEPT (value_num)", once(value_num="value_num + 0"))
     return (
         numbers.where("value_num IS NOT NULL")
         .groupBy("doc", "year", "table_name", "kpi", "unit", "scope_boundary")

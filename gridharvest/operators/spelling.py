@@ -73,6 +73,10 @@ def standard_labels(published: DataFrame) -> DataFrame:
         .selectExpr("*", "lower(kpi) AS form")
     )
     groups = connected_groups(typo_links(labels.select("form").distinct())).toDF("form", "group")
-    grouped = checkpointed(labels.join(groups, "form", "left").selectExpr("kpi", "n_rows", "coalesce(group, form) AS group"))
-    standards = grouped.groupBy("group").agg(*named(standard_kpi="min_by(kpi, struct(-n_rows, kpi))", group_size="count(*)"))
+    grouped = checkpointed(
+        labels.join(groups, "form", "left").selectExpr("kpi", "n_rows", "coalesce(group, form) AS group")
+    )
+    standards = grouped.groupBy("group").agg(
+        *named(standard_kpi="min_by(kpi, struct(-n_rows, kpi))", group_size="count(*)")
+    )
     return attach(grouped, standards, "group").drop("group")

@@ -37,7 +37,9 @@ def continued_tables(grids: DataFrame, stack_tables: int = STACK_TABLES) -> Data
     )
     joined = _chained(ends, _PARSER_CALL, "before.stack < stack").where("chain_pages > n_pages")
     longer = joined.selectExpr(
-        *_PARSER_CALL, "table_idx AS chain_start", "struct(chain_start, chain_pages, pages_before, rows_before) AS longer"
+        *_PARSER_CALL,
+        "table_idx AS chain_start",
+        "struct(chain_start, chain_pages, pages_before, rows_before) AS longer",
     )
     return stacked.join(longer, [*_PARSER_CALL, "chain_start"], "left").selectExpr(
         *GRID,

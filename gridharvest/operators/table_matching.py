@@ -24,7 +24,10 @@ _LABEL_IN_YEAR_PAIR = ["issuer_id", "first_year", "label"]
 
 
 def matching_tables(
-    grids: DataFrame, report_files: DataFrame, min_similarity: float = MIN_SIMILARITY, ranked_labels: int = RANKED_LABELS
+    grids: DataFrame,
+    report_files: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    ranked_labels: int = RANKED_LABELS,
 ) -> DataFrame:
     """Pairs of an issuer's grids in consecutive years whose row labels have at least this Jaccard similarity."""
     labels = checkpointed(

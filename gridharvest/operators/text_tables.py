@@ -41,7 +41,10 @@ def split_at_gaps(pages: DataFrame) -> DataFrame:
         .selectExpr("*", "array_max(transform(lines, pieces -> size(pieces))) AS width")
         .selectExpr(*PAGE, "width", "posexplode(lines) AS (row_no, pieces)")
         .selectExpr(
-            *PAGE, "row_no", "size(pieces) AS n_pieces", "concat(pieces, array_repeat('', width - size(pieces))) AS cells"
+            *PAGE,
+            "row_no",
+            "size(pieces) AS n_pieces",
+            "concat(pieces, array_repeat('', width - size(pieces))) AS cells",
         )
     )
 

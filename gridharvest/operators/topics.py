@@ -59,7 +59,8 @@ class Topics:
             "coalesce(min(length(keyword)), 1)", "coalesce(max(length(keyword)), 1)"
         ).first()
         stretches = lowered.selectExpr(
-            "* EXCEPT (text)", f"explode(regexp_extract_all(text, '(?s)(?=(.{{{shortest},{longest}}})).', 1)) AS stretch"
+            "* EXCEPT (text)",
+            f"explode(regexp_extract_all(text, '(?s)(?=(.{{{shortest},{longest}}})).', 1)) AS stretch",
         )
         starts_with = f"left(stretch, {shortest}) = left(keyword, {shortest}) AND startswith(stretch, keyword)"
         return stretches.join(self._keywords, F.expr(starts_with)).drop("stretch")

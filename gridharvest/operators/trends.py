@@ -66,7 +66,8 @@ def scale_errors(facts: DataFrame) -> DataFrame:
         facts.where("value_num > 0")
         .withColumns({"series_median": F.median("value_num").over(series), "n_years": F.count("*").over(series)})
         .selectExpr("*", "value_num / series_median AS ratio")
-        .where(f"n_years >= {MIN_YEARS_FOR_MEDIAN} AND ratio NOT BETWEEN 1 / {SCALE_ERROR_FACTOR} AND {SCALE_ERROR_FACTOR}")
+        .where(f"n_years >= {MIN_YEARS_FOR_MEDIAN}")
+        .where(f"ratio NOT BETWEEN 1 / {SCALE_ERROR_FACTOR} AND {SCALE_ERROR_FACTOR}")
         .selectExpr(
             *FACT,
             "value_num",

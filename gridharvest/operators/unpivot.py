@@ -30,11 +30,9 @@ def unpivot(grids: DataFrame, *carried: str) -> DataFrame:
     The unit gathers what the row label, the column label and the cell say. The scope is the
     accounting method that the column label or the cell's note names, or else the column label.
     """
-    heading = let(
-        "base",
-        label_base("label"),
-        f"named_struct('base', base, 'unit', {label_unit('label')}, 'scope', coalesce({accounting_method('base')}, base))",
-    )
+    scope = f"coalesce({accounting_method('base')}, base)"
+    parts = f"named_struct('base', base, 'unit', {label_unit('label')}, 'scope', {scope})"
+    heading = let("base", label_base("label"), parts)
     cells = (
         indicator_rows(grids.selectExpr("*", f"transform(labels, label -> {heading}) AS headings"))
         .selectExpr("*", "posexplode(cells) AS (col_no, text)")

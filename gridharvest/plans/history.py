@@ -71,11 +71,10 @@ def refresh_published_years(spark: SparkSession, folder: str, output: str | None
     version = history.replace(as_published(extracted, "issuer_id"))
 
     stages = {"before": before, "new": history.written(version), "after": history.read()}
-    rows = reduce(DataFrame.union, (rows.selectExpr(*ISSUER_YEAR, f"'{stage}' AS stage") for stage, rows in stages.items()))
+    tagged = [rows.selectExpr(*ISSUER_YEAR, f"'{stage}' AS stage") for stage, rows in stages.items()]
     outcome = """CASE
         WHEN NOT any(stage = 'new') THEN 'kept'
         WHEN any(stage = 'before') THEN 'replaced'
         ELSE 'added' END"""
-    return rows.groupBy(*ISSUER_YEAR).agg(
-        *named(rows_before="count_if(stage = 'before')", rows_after="count_if(stage = 'after')", outcome=outcome)
-    )
+    counts = named(rows_before="count_if(stage = 'before')", rows_after="count_if(stage = 'after')", outcome=outcome)
+    return reduce(DataFrame.union, tagged).groupBy(*ISSUER_YEAR).agg(*counts)

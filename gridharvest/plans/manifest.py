@@ -31,7 +31,9 @@ def read_manifest_files(spark: SparkSession, folder: str, output: str | None = N
     output = output or new_folder(spark, "uploads")
     uploads = landed(spark, folder, "manifest_files")
     write_files(uploads.selectExpr("concat(file_id, '.csv') AS name", "csv_text AS content"), output)
-    files = manifest_csv.read_files(spark, output).selectExpr("bigint(replace(file_name, '.csv')) AS file_id", "csv_text")
+    files = manifest_csv.read_files(spark, output).selectExpr(
+        "bigint(replace(file_name, '.csv')) AS file_id", "csv_text"
+    )
     return manifest_csv.accepted_records(manifest_csv.check_files(files), "file_id")
 
 
@@ -57,7 +59,9 @@ def expand_page_specs(spark: SparkSession, folder: str) -> DataFrame:
 
 def lint_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Sort the manifest into sound rows and a quarantine, and list the problems of the latter."""
-    judged = manifest.with_problems(*landed_tables(spark, folder, "manifest", "report_files", "topic_spec", "page_text"))
+    judged = manifest.with_problems(
+        *landed_tables(spark, folder, "manifest", "report_files", "topic_spec", "page_text")
+    )
     written = write_sorted_out(judged, "size(problems) = 0", output or new_folder(spark, "lint"), "checked_manifest")
     return written.where("verdict = 'quarantine'").selectExpr("manifest_pos", "explode(problems) AS problem")
 

@@ -70,9 +70,8 @@ def extract_from_pdfs(
 
 
 def _report_files(pages: DataFrame, overviews: Mapping[str, str], year: str) -> DataFrame:
-    linked = pages.sparkSession.createDataFrame(
-        [(report, year, overview) for report, overview in overviews.items()], "doc string, year string, overview_doc string"
-    )
+    links = [(report, year, overview) for report, overview in overviews.items()]
+    linked = pages.sparkSession.createDataFrame(links, "doc string, year string, overview_doc string")
     kind = F.when(F.col("doc").isin(list(overviews.values())), "overview").otherwise("report")
     return (
         pages.select("doc")

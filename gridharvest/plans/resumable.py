@@ -37,8 +37,9 @@ def extract_in_installments(
         write_part(run.blocks.selectExpr("*", f"CASE {dealt} END AS installment"), output, "work_list", 0)
     work = spark.read.parquet(f"{output}/work_list-0")
     spans = work.groupBy("installment").agg(*named(low=f"min({_DEALING_ORDER})", high=f"max({_DEALING_ORDER})"))
+    shares = {number: f"{_DEALING_ORDER} BETWEEN {low} AND {high}" for number, low, high in spans.collect()}
     # An empty work list still gets one installment, so that there is a table to read.
-    shares = {number: f"{_DEALING_ORDER} BETWEEN {low} AND {high}" for number, low, high in spans.collect()} or {0: "false"}
+    shares = shares or {0: "false"}
     pending = sorted(shares.keys() - finished_parts(spark, output, "installment"))[:stop_after]
     for number in pending:
         candidates = stored(candidate_tables(lay_out(run.raw_cells.where(shares[number]))))
@@ -49,7 +50,8 @@ def extract_in_installments(
 
 def read_finished(spark: SparkSession, output: str) -> DataFrame:
     """The dataset rows of all finished installments."""
-    return spark.read.parquet(*(f"{output}/installment-{number}" for number in finished_parts(spark, output, "installment")))
+    finished = finished_parts(spark, output, "installment")
+    return spark.read.parquet(*(f"{output}/installment-{number}" for number in finished))
 
 
 def resume_stopped_extraction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ SELECT doc, page_block, engine, table_idx, col_no,
     (count(value_text) FILTER (row_no < total_row))::INT AS n_text,
     abs(stated_total - summed_total) <= 0.01 * abs(stated_total) + 0.0000005 AS agrees
 FROM (
-    SELECT *, min(row_no) FILTER (lower(kpi) = 'total') OVER (PARTITION BY doc, page_block, engine, table_idx) AS total_row
+    SELECT *, min(row_no) FILTER (lower(kpi) = 'total')
+        OVER (PARTITION BY doc, page_block, engine, table_idx) AS total_row
     FROM (${unpivot_grids})
 )
 GROUP BY doc, page_block, engine, table_idx, col_no

@@ -12,4 +12,6 @@ SELECT offered.*, block_name,
     (row_number() OVER (PARTITION BY manifest_pos, block_pos, engine ORDER BY place))::INT AS table_no,
     year, pillar, category, notes, coalesce(table_name, '') AS table_name
 FROM offered JOIN blocks USING (manifest_pos, block_pos) JOIN manifest USING (manifest_pos)
-QUALIFY rank() OVER (PARTITION BY manifest_pos, block_pos ORDER BY list_position(['lattice', 'stream', 'text'], engine)) = 1
+QUALIFY rank() OVER (
+    PARTITION BY manifest_pos, block_pos ORDER BY list_position(['lattice', 'stream', 'text'], engine)
+) = 1

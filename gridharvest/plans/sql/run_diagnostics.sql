@@ -2,7 +2,8 @@ WITH extended AS (${extend_manifest}), blocks AS (
     WITH manifest AS (FROM extended)
     SELECT *
     FROM (${split_page_blocks})
-    LEFT JOIN (SELECT DISTINCT manifest_pos, block_pos, engine AS taken FROM (${chosen_tables})) USING (manifest_pos, block_pos)
+    LEFT JOIN (SELECT DISTINCT manifest_pos, block_pos, engine AS taken FROM (${chosen_tables}))
+        USING (manifest_pos, block_pos)
 ), failed AS (
     SELECT doc, page_block, engine
     FROM engine_attempts

@@ -2,7 +2,8 @@ WITH extended AS (${extend_manifest}), per_row AS (
     SELECT manifest_pos, pdf_path AS doc, table_name, n_rows, n_numbers,
         manifest_pos IN (WITH manifest AS (FROM extended) SELECT manifest_pos FROM (${split_page_blocks})) AS has_block
     FROM extended LEFT JOIN (
-        SELECT manifest_pos, count(*) AS n_rows, count(value_num) AS n_numbers FROM (${extract_kpi_dataset}) GROUP BY ALL
+        SELECT manifest_pos, count(*) AS n_rows, count(value_num) AS n_numbers
+        FROM (${extract_kpi_dataset}) GROUP BY ALL
     ) USING (manifest_pos)
 )
 SELECT doc, table_name, issuer_id, count(manifest_pos) AS manifest_rows,

@@ -1,11 +1,13 @@
 -- Each distinct published row, typed and with its status.
 WITH filled AS (
     SELECT DISTINCT row_id, issuer_id, published_at,
-        coalesce(COLUMNS(['year', 'pillar', 'category', 'table_name', 'kpi', 'unit', 'scope_boundary', 'value']), '') AS "\0"
+        coalesce(COLUMNS(['year', 'pillar', 'category', 'table_name', 'kpi', 'unit', 'scope_boundary', 'value']), '')
+            AS "\0"
     FROM published_kpis
 ), typed AS (
     SELECT * REPLACE (CASE WHEN regexp_full_match(year, '[0-9]{4}') THEN year::INT END AS year),
-        CASE WHEN regexp_full_match(value, '[-+]?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?') AND isfinite(try_cast(value AS DOUBLE))
+        CASE WHEN regexp_full_match(value, '[-+]?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?')
+            AND isfinite(try_cast(value AS DOUBLE))
             THEN try_cast(value AS DOUBLE)
         END AS value_num
     FROM filled

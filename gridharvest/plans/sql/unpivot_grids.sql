@@ -18,8 +18,9 @@ WITH body AS (
 )
 SELECT doc, page_block, engine, table_idx, row_no, col_no,
     coalesce(nullif(trim(name_parts.base), ''), name) AS kpi,
-    coalesce(array_to_string(list_filter(units, lambda part, i: part <> '' AND list_position(units, part) = i), '; '), '')
-        AS unit,
+    coalesce(
+        array_to_string(list_filter(units, lambda part, i: part <> '' AND list_position(units, part) = i), '; '), ''
+    ) AS unit,
     value_num,
     CASE WHEN value_num IS NULL THEN text END AS value_text,
     scope_boundary,

@@ -30,7 +30,8 @@ _AT_START = {
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a tuned session. Master, memory and `spark.checkpoint.dir` come from `spark-submit` or `overrides`."""
-    return tune(SparkSession.builder.appName("gridharvest").config(map={**_AT_START, **(overrides or {})}).getOrCreate())
+    builder = SparkSession.builder.appName("gridharvest").config(map={**_AT_START, **(overrides or {})})
+    return tune(builder.getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:

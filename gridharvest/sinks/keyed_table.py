@@ -24,7 +24,9 @@ class KeyedTable:
     may be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: list[str], changes_per_snapshot: int = CHANGES_PER_SNAPSHOT):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: list[str], changes_per_snapshot: int = CHANGES_PER_SNAPSHOT
+    ):
         self._spark = spark
         self._folder = folder
         self._key = key

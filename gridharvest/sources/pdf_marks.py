@@ -4,9 +4,9 @@ import json
 import re
 import struct
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import suppress
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ send_with_tasks(__name__)
 RULING_WIDTH = 3
 
 _UNMOVED = (1, 0, 0, 1, 0, 0)
+_MALFORMED = (ValueError, LookupError, TypeError, AttributeError, OverflowError)
 _BOX = ["x0", "x1", "top", "bottom"]
 
 
@@ -38,31 +39,40 @@ def _mark_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.to_pylist():
             if page["fonts"] != described:
                 described = page["fonts"]
-                fonts = {name: _font_reader(**font) for name, font in json.loads(described).items()}
+                fonts = {name: _Font(**font) for name, font in json.loads(described).items()}
             marks += [(page["doc"], page["page_no"], *mark) for mark in _Pen(fonts).draw(page["drawing"])]
         if marks:
             yield pa.record_batch(list(map(pa.array, zip(*marks), types)), names=[*PAGE, *_BOX, "text"])
 
 
-def _font_reader(is_wide: bool, to_unicode: str, widths: list, usual_width: float) -> Callable[[bytes], tuple[str, float]]:
-    """A function from a shown string to its text and its width at size 1."""
-    letters = {} if is_wide else dict(enumerate(bytes(range(256)).decode("cp1252", "replace")))
-    for kind, entries in re.findall(r"(?s)beginbf(char|range)(.*?)endbf", to_unicode):
-        values = pdf_values(entries.encode("latin-1"))
-        for *ends, target in zip(*[values] * (2 if kind == "char" else 3)):
-            codes = range(int.from_bytes(ends[0][-2:]), int.from_bytes(ends[-1][-2:]) + 1)
-            if not isinstance(target, list):
-                target = [target[:-2] + ((int.from_bytes(target[-2:]) + step) % 65536).to_bytes(2) for step in range(len(codes))]
-            letters.update(zip(codes, (text.decode("utf-16-be", "replace") for text in target)))
-    width_of, values = defaultdict(lambda: usual_width), iter(widths)
-    for first, given in zip(values, values):
-        width_of.update(enumerate(given if isinstance(given, list) else [next(values, 0)] * int(given - first + 1), int(first)))
-
-    def read(shown: bytes) -> tuple[str, float]:
-        codes = struct.unpack_from(f">{len(shown) // 2}H", shown) if is_wide else shown
-        return "".join([letters.get(code, "") for code in codes]), sum(map(width_of.__getitem__, codes)) / 1000
-
-    return read
+class _Font:
+    """What a font's character codes stand for, and how wide they are."""
+
+    def __init__(self, is_wide: bool, to_unicode: str, widths: list, usual_width: float):
+        self.is_wide = is_wide
+        self.letters = {} if is_wide else dict(enumerate(bytes(range(256)).decode("cp1252", "replace")))
+        for kind, entries in re.findall(r"(?s)beginbf(char|range)(.*?)endbf", to_unicode):
+            for *ends, texts in batched(pdf_values(entries.encode("latin-1")), 2 if kind == "char" else 3):
+                with suppress(*_MALFORMED):
+                    self._map_codes(int.from_bytes(ends[0][-2:]), int.from_bytes(ends[-1][-2:]), texts)
+        self.widths, entries = defaultdict(lambda: usual_width), iter(widths)
+        with suppress(*_MALFORMED):
+            for first, given in zip(entries, entries):
+                run = given if isinstance(given, list) else [next(entries, 0)] * int(min(given - first + 1, 1 << 16))
+                self.widths.update(enumerate(run, int(first)))
+
+    def _map_codes(self, first: int, last: int, texts: bytes | list[bytes]) -> None:
+        for step in range(last - first + 1):
+            if isinstance(texts, list):
+                self.letters[first + step] = texts[step].decode("utf-16-be")
+            else:
+                stepped = (int.from_bytes(texts) + step).to_bytes(len(texts))
+                self.letters[first + step] = stepped.decode("utf-16-be")
+
+    def read(self, shown: bytes) -> tuple[str, float]:
+        """A shown string's text, and its width at size 1."""
+        codes = struct.unpack_from(f">{len(shown) // 2}H", shown) if self.is_wide else shown
+        return "".join([self.letters.get(code, "") for code in codes]), sum(map(self.widths.__getitem__, codes)) / 1000
 
 
 def _moved(x: float, y: float, by: tuple) -> tuple[float, float]:
@@ -89,7 +99,7 @@ class _Pen:
                 operands.append(value)
                 continue
             # Like a viewer, pass over a malformed instruction rather than give up the page.
-            with suppress(ValueError, LookupError, TypeError):
+            with suppress(*_MALFORMED):
                 self._follow(value, operands)
             operands = []
         return self.marks
@@ -133,7 +143,7 @@ class _Pen:
             if type(piece) is float:
                 self.advance -= piece / 1000 * size * stretch
                 continue
-            text, width = self.fonts[font](piece)
+            text, width = self.fonts[font].read(piece)
             x0, baseline = _moved(self.advance, 0, to_page)
             self.advance += (width * size + len(text) * state["Tc"][0] + text.count(" ") * state["Tw"][0]) * stretch
             x1, ascent = _moved(self.advance, size, to_page)

@@ -39,9 +39,9 @@ _PAGES = pa.schema(
 def read_pdf_pages(spark: SparkSession, folder: str) -> DataFrame:
     """`page_no`, `drawing` and `fonts` of every page under the folder; `doc` is the file's path within it."""
     require_path(spark, folder, "The folder of PDF files")
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[pP][dD][fF]").load(folder)
-    named_files = files.selectExpr(f"substr(path, {len(qualified(spark, folder)) + 2}) AS doc", "content")
-    return named_files.mapInArrow(_cut_files, "doc string, page_no bigint, drawing binary, fonts string, error string")
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[pP][dD][fF]")
+    files = reader.load(folder).selectExpr(f"substr(path, {len(qualified(spark, folder)) + 2}) AS doc", "content")
+    return files.mapInArrow(_cut_files, "doc string, page_no bigint, drawing binary, fonts string, error string")
 
 
 def pdf_values(data: bytes) -> Iterator:
@@ -109,10 +109,11 @@ class _File:
 
     def font(self, font: dict) -> dict:
         glyphs = (self.each(font.get("/DescendantFonts")) or [{}])[0]
+        listed_widths = [self.get(font.get("/FirstChar", 0.0)), self.each(font.get("/Widths"))]
         return {
             "is_wide": bool(glyphs),
             "to_unicode": b"".join(map(self.stream, self.each(font.get("/ToUnicode")))).decode("latin-1"),
-            "widths": self.each(glyphs.get("/W")) or [self.get(font.get("/FirstChar", 0.0)), self.each(font.get("/Widths"))],
+            "widths": self.each(glyphs.get("/W")) or listed_widths,
             "usual_width": glyphs.get("/DW", 1000 if glyphs else 500),
         }
 
@@ -122,7 +123,8 @@ class _File:
             yield from self.pages(kid, resources)
         if "/Kids" not in node:
             fonts = {name: self.font(self.get(font)) for name, font in self.get(resources.get("/Font", {})).items()}
-            yield {"drawing": b"\n".join(map(self.stream, self.each(node.get("/Contents")))), "fonts": json.dumps(fonts)}
+            drawing = b"\n".join(map(self.stream, self.each(node.get("/Contents"))))
+            yield {"drawing": drawing, "fonts": json.dumps(fonts)}
 
 
 def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,9 @@ def live_error_rates(attempts: DataFrame, folder: str) -> LiveTable:
     """Per parser and hour of starting: attempts, errors, empty results and the mean duration."""
     key = ["engine", "hour_start"]
     rates = (
-        attempts.selectExpr("attempt_id", "engine", "status", "duration_ms", f"{hour_start('started_at')} AS hour_start")
+        attempts.selectExpr(
+            "attempt_id", "engine", "status", "duration_ms", f"{hour_start('started_at')} AS hour_start"
+        )
         .dropDuplicates(["attempt_id"])
         .groupBy(*key)
         .agg(

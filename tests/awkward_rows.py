@@ -41,7 +41,11 @@ RAW_CELLS = [
     # One column; its empty cell names a lesser page.
     *grid([[text] for text in ["a", "b", "a", "c", "d", "Share 45 % (net)", "Words"]], REPORT, "10"),
     *grid([[""]], REPORT, "10", source_page="09", first_row=20),
-    *grid([["", "FY 2023", "FY 2022"], ["Fuel (GJ)", "9", "11"], ["SCRAP", "1", "2"], ["Total", "3", "11"]], NEXT_REPORT, "2"),
+    *grid(
+        [["", "FY 2023", "FY 2022"], ["Fuel (GJ)", "9", "11"], ["SCRAP", "1", "2"], ["Total", "3", "11"]],
+        NEXT_REPORT,
+        "2",
+    ),
 ]
 
 _LINES = "Head\r\nHead\vTwo\x85Three\N{LINE SEPARATOR}Four\n \nFuel  12,5 t\t\t7\nFuel  12,5 t\t\t7\n(a)\n"
@@ -126,13 +130,18 @@ ENGINE_ATTEMPTS = [
 ]
 
 
-def _published(row_id: int, year: str | None, kpi: str | None, value: str | None, unit="t", scope="Group", edition=0) -> dict:
+def _published(
+    row_id: int, year: str | None, kpi: str | None, value: str | None, unit="t", scope="Group", edition=0
+) -> dict:
     figure = {"year": year, "kpi": kpi, "value": value, "unit": unit, "scope_boundary": scope}
     return {"row_id": 90000 + row_id, "issuer_id": ISSUER, "published_at": datetime(2023, 1 + edition, 1), **figure}
 
 
 PUBLISHED_KPIS = [
-    *(_published(n, str(2010 + n), "Scrap", value) for n, value in enumerate(["0", "-5", "n/a", "5", "6", "7", "7e3", ".5"])),
+    *(
+        _published(n, str(2010 + n), "Scrap", value)
+        for n, value in enumerate(["0", "-5", "n/a", "5", "6", "7", "7e3", ".5"])
+    ),
     _published(10, "2010", "Scrap", "-0.0", edition=2),
     _published(11, "2010", "Scrap", "9", edition=1),
     _published(12, "2010", "Scrap", "0", edition=1),

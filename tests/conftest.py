@@ -9,6 +9,9 @@ from gridharvest.sources.tables import SCHEMAS
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import open_duckdb, write_tables
 
+# Many short plans never repay the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # Many short plans never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.codegen.cache.maxEntries": "2000",
             # A zone with summer time, to show that results don't depend on the zone.

@@ -28,7 +28,9 @@ def published(spark, landed):
 
 def test_distinct_counts_are_within_five_percent(published):
     kpis, issuers = {}, {}
-    for table_name, year, kpi, issuer_id in published.fillna("").select("table_name", "year", "kpi", "issuer_id").collect():
+    for table_name, year, kpi, issuer_id in published.fillna("").select(
+        "table_name", "year", "kpi", "issuer_id"
+    ).collect():
         for group in ((table_name, False, year), (table_name, True, "")):
             kpis.setdefault(group, set()).update([kpi] if kpi else [])
             issuers.setdefault(group, set()).add(issuer_id)

@@ -47,7 +47,9 @@ def csv_records(folder: Path) -> list[list[str]]:
 
 def summary(output: Path) -> dict[str, list]:
     return {
-        section.name: [json.loads(line) for path in sorted(section.glob("*.json")) for line in path.read_text().splitlines()]
+        section.name: [
+            json.loads(line) for path in sorted(section.glob("*.json")) for line in path.read_text().splitlines()
+        ]
         for section in (output / "qa_summary").iterdir()
     }
 
@@ -63,7 +65,9 @@ def test_a_run_writes_every_output_and_an_empty_rerun_leaves_nothing_stale(spark
         ["2023", "Nature", "Water", "Wells", "", "1.0", "A", "", "7", "water"],
         ["2023", "Nature", "Water", "Wells", "", "2.0", "B", "", "7", "water"],
     ]
-    assert [record[1:3] for record in csv_records(output / "manifest")] == [["a.pdf", "1;2"], ["gone.pdf", "1"], ["b.pdf", "7"]]
+    assert [
+        record[1:3] for record in csv_records(output / "manifest")
+    ] == [["a.pdf", "1;2"], ["gone.pdf", "1"], ["b.pdf", "7"]]
     assert csv_records(output / "todo") == [["c.pdf", "OVERVIEW_MISSING", "", "0"]]
     assert sorted(tuple(record[:3]) for record in csv_records(output / "events")) == [
         ("1", "2", "NO_TABLES"),

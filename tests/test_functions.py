@@ -35,7 +35,9 @@ EXAMPLES = {
     },
     numbers.looks_numeric: {"1,234.5": True, "12.": True, "+1 2": True, ".5": False, "12 %": False, "": False},
     numbers.is_no_value: {"N/A": True, "na": True, "-": True, "–": True, "none": False},
-    numbers.machine_number: {"2.1e+19": 2.1e19, "-3": -3.0, "1.": None, "NaN": None, "1e999": None, " 1": None, "1d": None},
+    numbers.machine_number: {
+        "2.1e+19": 2.1e19, "-3": -3.0, "1.": None, "NaN": None, "1e999": None, " 1": None, "1d": None
+    },
     numbers.four_digit_year: {"2024": 2024, "0001": 1, "FY24": None, "2024 ": None, "2024\n": None, None: None},
     numbers.first_calendar_year: {"FY 2023 vs 2022": 2023, "12023 1999": 1999, "2100": None, "": None},
     labels.label_base: {
@@ -48,7 +50,9 @@ EXAMPLES = {
         "\N{GRINNING FACE}(kg)": "\N{GRINNING FACE}",
     },
     labels.label_unit: {"Energy (total) ( MWh )": "MWh", "(t CO2)": None, "x (a (b))": None, "x ( )": "", "x": None},
-    labels.accounting_method: {"Based on MARKET, location": "market-based", "Locationbased": "location-based", "market": None},
+    labels.accounting_method: {
+        "Based on MARKET, location": "market-based", "Locationbased": "location-based", "market": None
+    },
     pages.page_blocks: {" 4,5 ;;7-9\t;?": ["4,5", "7-9", "?"], " ? ": [], None: []},
     pages.block_name: {"4-6, 9": "4_6_9", "–": "pages", "_p. 3_": "p_3"},
     pages.has_ignored_chunk: {"1;?;;2-3": False, "1;iv": True, "4 - 6": True, None: False},

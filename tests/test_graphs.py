@@ -8,7 +8,7 @@ import pytest
 
 from gridharvest.operators.graphs import chain_ends, connected_groups
 from gridharvest.operators.spelling import misspellings, standard_labels
-from tests.support import LANDED_AT, assert_same_rows, frame, tuples
+from tests.support import LANDED_AT, assert_same_rows, frame
 
 
 def groups_of(nodes, links) -> set[frozenset]:
@@ -67,7 +67,9 @@ def test_no_spelling_link_is_missed_or_made_up(spark):
 
 def test_each_misspelling_finds_its_nearest_common_form(spark):
     chance = random.Random(6)
-    weights = {"".join(chance.choices("aab1", k=chance.randint(4, 12))): chance.choice([1, 1, 30, 50]) for _ in range(400)}
+    weights = {
+        "".join(chance.choices("aab1", k=chance.randint(4, 12))): chance.choice([1, 1, 30, 50]) for _ in range(400)
+    }
     expected = []
     for form, weight in weights.items():
         near = [
@@ -78,4 +80,6 @@ def test_each_misspelling_finds_its_nearest_common_form(spark):
         if near := [option for option in near if option[0] <= (1 if len(option[2]) < 9 else 2)]:
             expected.append((form, min(near)[2]))
     assert len(expected) > 50
-    assert_same_rows(misspellings(frame(spark, "form string, weight int", list(weights.items())), min_weight=3), expected)
+    assert_same_rows(
+        misspellings(frame(spark, "form string, weight int", list(weights.items())), min_weight=3), expected
+    )

@@ -56,8 +56,18 @@ def test_a_row_of_years_ends_the_header_and_becomes_data(spark):
 
 @pytest.mark.parametrize("first_row", [0, -3, 2045], ids=["usual", "negative", "across bands"])
 def test_two_columns_never_hold_two_numbers_so_five_rows_are_header(spark, first_row):
-    rows = [["Water", "m3"], ["Total", "10"], ["Reused", "4"], ["Total", "3"], ["Losses", "1"], ["Dry", "2"], ["Other", "0,5"]]
-    assert tuples(unpivot(laid_out(spark, rows, first_row=first_row)), "row_no", "kpi", "value_num", "scope_boundary") == [
+    rows = [
+        ["Water", "m3"],
+        ["Total", "10"],
+        ["Reused", "4"],
+        ["Total", "3"],
+        ["Losses", "1"],
+        ["Dry", "2"],
+        ["Other", "0,5"],
+    ]
+    assert tuples(
+        unpivot(laid_out(spark, rows, first_row=first_row)), "row_no", "kpi", "value_num", "scope_boundary"
+    ) == [
         (5, "Dry", 2.0, "m3 10 4 3 1"),
         (6, "Other", 0.5, "m3 10 4 3 1"),
     ]
@@ -85,7 +95,11 @@ def in_thin_bands(spark, landed):
 
 @pytest.mark.parametrize(
     ("operator", "statement"),
-    [(lambda grids: unpivot(grids, *GRID), "unpivot_grids"), (dated_values, "dated_kpi_values"), (checked_totals, "check_total_rows")],
+    [
+        (lambda grids: unpivot(grids, *GRID), "unpivot_grids"),
+        (dated_values, "dated_kpi_values"),
+        (checked_totals, "check_total_rows"),
+    ],
 )
 def test_thin_bands_give_the_same_rows(in_thin_bands, duck, operator, statement):
     assert_same_rows(operator(in_thin_bands), duck.execute(equivalent_sql(statement)).fetchall())

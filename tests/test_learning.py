@@ -41,7 +41,12 @@ def test_categories_beat_the_commonest_category(spark, sample):
 
 
 def test_held_out_categories_are_not_learned_and_typos_are_bridged(spark):
-    given = [("2020", "River intake", "Water"), ("2020", "Metal scrap", "Waste"), ("2022", "Rivr intak", "Leaked"), ("2020", "Metal scrap", "")]
+    given = [
+        ("2020", "River intake", "Water"),
+        ("2020", "Metal scrap", "Waste"),
+        ("2022", "Rivr intak", "Leaked"),
+        ("2020", "Metal scrap", ""),
+    ]
     rows = [
         {"row_id": n, "issuer_id": 1, "year": year, "kpi": kpi, "category": category, "published_at": LANDED_AT}
         for n, (year, kpi, category) in enumerate(given)
@@ -60,7 +65,9 @@ def test_layouts_agree_with_held_out_reviews_and_repeat(spark, sample):
     assert first == second
     predicted = {row[:4]: row[4:] for row in first}
     newest = read_table(spark, sample, "report_files").where("year = '2024'")
-    reviews = tuples(read_table(spark, sample, "grid_reviews").join(newest, "doc"), *GRID, "first_body_row", "label_col")
+    reviews = tuples(
+        read_table(spark, sample, "grid_reviews").join(newest, "doc"), *GRID, "first_body_row", "label_col"
+    )
     for target, needed in enumerate((0.85, 0.95)):
         hits = [row[4 + target] == predicted[row[:4]][target] for row in reviews if row[4 + target] is not None]
         assert sum(hits) >= needed * len(hits) > 0
@@ -73,17 +80,24 @@ def test_with_only_held_out_reviews_the_fixed_rules_decide(spark, tmp_path):
         report_files=[("a.pdf", 1, "2024", "report")],
         grid_reviews=[(1, "a.pdf", "1", "lattice", 0, 0, 2)],
     )
-    assert tuples(learned.learn_grid_layout(spark, folder), "table_idx", "first_body_row", "label_col") == [(0, 2, 1), (1, 5, 1)]
+    assert tuples(
+        learned.learn_grid_layout(spark, folder), "table_idx", "first_body_row", "label_col"
+    ) == [(0, 2, 1), (1, 5, 1)]
 
 
 def test_a_recurring_kind_of_table_without_a_topic_is_discovered(spark):
     chance = random.Random(7)
-    kinds = {"water": ["River intake", "Well intake", "Mains intake", "Rain"], "fleet": ["Vans", "Lorries", "Barges", "Bikes"]}
+    kinds = {
+        "water": ["River intake", "Well intake", "Mains intake", "Rain"],
+        "fleet": ["Vans", "Lorries", "Barges", "Bikes"],
+    }
     cells = [
         cell
         for kind, names in kinds.items()
         for table_idx in range(20)
-        for cell in grid([["", "A", "B"]] + [[name, "1", "2"] for name in chance.sample(names, 3)], kind, table_idx=table_idx)
+        for cell in grid(
+            [["", "A", "B"]] + [[name, "1", "2"] for name in chance.sample(names, 3)], kind, table_idx=table_idx
+        )
     ]
     topics = Topics(frame(spark, "topic_spec", [("freshwater", "P", "C", None, ["intake"])]))
     families = table_families(lay_out(frame(spark, "raw_cells", cells)), topics, families=2)
@@ -100,7 +114,9 @@ def test_names_are_aligned_by_wording_spelling_and_shared_figures(spark):
     uses += [("Scope 2", source, 0, "t", 77.0) for source in range(4)]
     variants = ["GHG emissions direct", "Direct carbn releses", "DIRECT CARBON RELEASES – abroad", "Indirect carbon"]
     uses += [(name, 99, 0, "t", None) for name in variants]
-    aligned = aligned_names(frame(spark, "kpi string, source bigint, period bigint, unit string, value_num double", uses))
+    aligned = aligned_names(
+        frame(spark, "kpi string, source bigint, period bigint, unit string, value_num double", uses)
+    )
     assert tuples(aligned, "kpi", "catalogue_kpi", "qualifier", "matched_by", "in_catalogue") == [
         ("DIRECT CARBON RELEASES – abroad", "Direct carbon releases", "abroad", "subject", True),
         ("Direct carbn releses", "Direct carbon releases", "", "spelling", True),

@@ -27,7 +27,11 @@ AWKWARD_FILES = [
 
 
 def records_of(csv_text):
-    records = [record for record in csv.reader(io.StringIO((csv_text or "").removeprefix(BYTE_ORDER_MARK), newline="")) if record]
+    records = [
+        record
+        for record in csv.reader(io.StringIO((csv_text or "").removeprefix(BYTE_ORDER_MARK), newline=""))
+        if record
+    ]
     return (records[0], records[1:]) if records else ([], [])
 
 
@@ -71,12 +75,18 @@ def test_files_land_unchanged_and_are_read_by_their_own_headers(spark, uploads,
 def test_a_folder_of_files_is_one_manifest_in_file_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text(f"{HEADER}\n2003\n")
     (tmp_path / "a.csv").write_text(f"extra,{HEADER}\nx,2001\nx,2002\n")
-    assert tuples(read_manifest_csv(spark, str(tmp_path)), "manifest_pos", "year") == [(1, "2001"), (2, "2002"), (3, "2003")]
+    assert tuples(
+        read_manifest_csv(spark, str(tmp_path)), "manifest_pos", "year"
+    ) == [(1, "2001"), (2, "2002"), (3, "2003")]
 
 
 @pytest.mark.parametrize(
     ("content", "message"),
-    [("year,pages,table_name,pillar,category\n", "pdf_path, notes"), ("", "is empty"), (f"{HEADER}\n,,,,,,,", "longer")],
+    [
+        ("year,pages,table_name,pillar,category\n", "pdf_path, notes"),
+        ("", "is empty"),
+        (f"{HEADER}\n,,,,,,,", "longer"),
+    ],
 )
 def test_an_unfit_manifest_is_refused_with_its_reason(spark, tmp_path, content, message):
     (tmp_path / "manifest.csv").write_text(content)

@@ -23,7 +23,9 @@ def assembled(objects: dict[int, bytes], trailer: bytes = b"") -> bytes:
 
 def simple_pdf(*drawings: str) -> bytes:
     kids = b" ".join(b"%d 0 R" % (10 + 2 * index) for index in range(len(drawings)))
-    objects = {1: b"<< /Pages 2 0 R >>", 2: b"<< /Kids [%b] /Resources << /Font << /F1 %b >> >> >>" % (kids, PLAIN_FONT)}
+    objects = {
+        1: b"<< /Pages 2 0 R >>", 2: b"<< /Kids [%b] /Resources << /Font << /F1 %b >> >> >>" % (kids, PLAIN_FONT)
+    }
     for index, drawing in enumerate(drawings):
         objects[10 + 2 * index] = b"<< /Type /Page /Contents %d 0 R >>" % (11 + 2 * index)
         objects[11 + 2 * index] = stream(zlib.compress(drawing.encode("cp1252")), b"/Filter /FlateDecode")
@@ -38,9 +40,11 @@ def intricate_pdf() -> bytes:
     """A nested page tree in an object stream, a two-byte font, chained filters and a later revision."""
     tree = [b"<< /Kids [3 0 R 5 0 R] /Resources 9 0 R >> ", b"<< /Kids [6 0 R 4 0 R] >>"]
     index = b"2 0 3 %d " % len(tree[0])
-    letters = b"1 beginbfchar <0001> <D83DDE00> endbfchar 2 beginbfrange <0010> <0012> <0061> <0020> <0021> [<6771> <00660069>] endbfrange"
+    letters = b"1 beginbfchar <0001> <D83DDE00> endbfchar "
+    letters += b"2 beginbfrange <0010> <0012> <0061> <0020> <0021> [<6771> <00660069>] endbfrange"
     wide_text = b"BT /F2 10 Tf 1 0 0 1 50 700 Tm <0010 0012 0020 0021 0001> Tj ET"
-    lines = rb"""q 2 0 0 2 0 0 cm BT /F1 5 Tf 7 TL 20 350 Td [(W) 30 (ater) -300 (\(m\263\))] TJ T* (a (b) c) Tj (third) ' ET Q
+    lines = rb"""q 2 0 0 2 0 0 cm BT /F1 5 Tf 7 TL 20 350 Td [(W) 30 (ater) -300 (\(m\263\))] TJ
+        T* (a (b) c) Tj (third) ' ET Q
         BI /W 1 /H 1 ID (( EI 1 2 3 Td"""
     return assembled(
         {
@@ -83,11 +87,22 @@ def test_page_text_is_landed_in_reading_order_and_unreadable_files_are_set_aside
 
 def test_ruled_unruled_and_text_tables_reach_the_dataset(spark, tmp_path):
     background = "0 0 600 800 re f "
-    rulings = " ".join([*(f"50 {y} 300 0.5 re f" for y in (700, 680, 650)), *(f"{x} 650 m {x} 700 l S" for x in range(50, 351, 100))])
-    ruled = shown((50, 760, "Prose above"), (155, 686, "North"), (255, 686, "South"), (55, 668, "River"), (55, 656, "intake"))
+    rulings = " ".join(
+        [*(f"50 {y} 300 0.5 re f" for y in (700, 680, 650)), *(f"{x} 650 m {x} 700 l S" for x in range(50, 351, 100))]
+    )
+    ruled = shown(
+        (50, 760, "Prose above"), (155, 686, "North"), (255, 686, "South"), (55, 668, "River"), (55, 656, "intake")
+    )
     ruled += " " + shown((155, 662, "1,5"), (255, 662, "2"))
     unruled = shown((50, 700, "Measure"), (200, 700, "Both plants taken together"), (50, 600, "Prose below"))
-    unruled += " " + shown((50, 686, "Fuel (GJ)"), (215, 686, "7"), (315, 686, "8"), (50, 672, "Heat"), (200, 672, "1000"), (305, 672, "n/a"))
+    unruled += " " + shown(
+        (50, 686, "Fuel (GJ)"),
+        (215, 686, "7"),
+        (315, 686, "8"),
+        (50, 672, "Heat"),
+        (200, 672, "1000"),
+        (305, 672, "n/a"),
+    )
     prose = shown(*((50, 700 - 12 * n, line) for n, line in enumerate(["a", "b", "c", "d", "e", "Staff 40"])))
 
     pdfs = tmp_path / "pdfs"
@@ -97,7 +112,9 @@ def test_ruled_unruled_and_text_tables_reach_the_dataset(spark, tmp_path):
     (pdfs / "overview.pdf").write_bytes(simple_pdf(shown((50, 700, "Energy: see p. 2"))))
     (pdfs / "broken.pdf").write_bytes(b"no PDF at all")
     manifest = tmp_path / "manifest.csv"
-    manifest.write_text("year,pdf_path,pages,table_name,pillar,category,notes\n2024,new.pdf,1;2,water\n2024,broken.pdf,1,water\n")
+    manifest.write_text(
+        "year,pdf_path,pages,table_name,pillar,category,notes\n2024,new.pdf,1;2,water\n2024,broken.pdf,1,water\n"
+    )
 
     output = tmp_path / "out"
     assert main(["extract-pdfs", str(pdfs), str(manifest), str(output), "--overview", "old.pdf", "overview.pdf"]) == 0

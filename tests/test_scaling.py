@@ -32,7 +32,9 @@ def settings(spark, changed: dict[str, str]):
 
 def plan_of(rows, capsys) -> str:
     capsys.readouterr()
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}):
+    with settings(
+        rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}
+    ):
         rows.explain()
     return capsys.readouterr().out
 
@@ -58,7 +60,9 @@ def test_reports_on_facts_read_only_the_columns_they_use(spark, landed, capsys):
 
 
 def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, capsys):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload"
+    )
     as_on_a_cluster = {
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -72,7 +76,9 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, capsys):
 
 
 def test_rows_are_numbered_across_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(
+        spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         numbered = number_rows(spark.range(500).selectExpr("id * 37 % 500 AS x"), ["x"], "n", first=10)
     assert sorted(tuples(numbered)) == [(x, x + 10) for x in range(500)]
 
@@ -85,7 +91,9 @@ def test_every_row_falls_in_exactly_one_range(spark, n_rows):
 
 
 def test_a_catalogue_too_large_to_inline_gives_the_same_matches(spark, landed, duck):
-    topic_spec, documents = read_table(spark, landed, "topic_spec"), read_table(spark, landed, "report_files").select("doc")
+    topic_spec, documents = read_table(spark, landed, "topic_spec"), read_table(
+        spark, landed, "report_files"
+    ).select("doc")
     joined = Topics(topic_spec, inline_rows=3)
     expected = duck.execute(equivalent_sql("match_topic_keywords")).fetchall()
     assert_same_rows(page_topics(read_table(spark, landed, "page_text"), joined), expected)

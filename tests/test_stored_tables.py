@@ -53,8 +53,12 @@ def test_merging_the_same_extraction_again_leaves_the_history_as_it_is(spark, tm
         published_kpis=[{"row_id": n, "issuer_id": 7, "year": str(n), "published_at": LANDED_AT} for n in (2021, 2022)],
     )
     history = str(tmp_path / "history")
-    assert tuples(refresh_published_years(spark, folder, history)) == [(7, "2021", 1, 1, "kept"), (7, "2022", 1, 2, "replaced")]
-    assert tuples(refresh_published_years(spark, folder, history)) == [(7, "2021", 1, 1, "kept"), (7, "2022", 2, 2, "replaced")]
+    assert tuples(refresh_published_years(spark, folder, history)) == [
+        (7, "2021", 1, 1, "kept"), (7, "2022", 1, 2, "replaced")
+    ]
+    assert tuples(refresh_published_years(spark, folder, history)) == [
+        (7, "2021", 1, 1, "kept"), (7, "2022", 2, 2, "replaced")
+    ]
 
 
 def sound_and_set_aside(folder) -> list[list[dict]]:

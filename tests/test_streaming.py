@@ -56,4 +56,6 @@ def test_a_batch_that_was_written_but_not_recorded_counts_once(spark, tmp_path):
     # As if the job had died just before noting that its first batch was done.
     for record in (tmp_path / "progress" / "commits").iterdir():
         record.unlink()
-    assert tuples(deliver(spark, tmp_path, live_row_counts, "published_kpis", rows[1:]), "year", "n_rows") == [("2020", 3)]
+    assert tuples(
+        deliver(spark, tmp_path, live_row_counts, "published_kpis", rows[1:]), "year", "n_rows"
+    ) == [("2020", 3)]
