@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A brace is escaped too, or Spark would take "${...}" for a variable.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
+
 
 def quoted(*texts: str) -> str:
     """The texts as SQL string literals, separated by commas."""
-    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return ", ".join(f"'{text.translate(_ESCAPES)}'" for text in texts)
 
 
 def named(**expressions: str) -> list[Column]:

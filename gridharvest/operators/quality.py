@@ -7,6 +7,7 @@ from gridharvest.functions.expressions import named, once
 from gridharvest.functions.pages import page_blocks, page_number
 from gridharvest.operators.cascade import TABLE_PLACE
 from gridharvest.operators.dataset import ROW_PLACE
+from gridharvest.operators.facts import INDICATOR
 from gridharvest.operators.grids import layouts, with_body
 from gridharvest.operators.manifest import explode_pages, listed_pages
 from gridharvest.operators.scaling import attach
@@ -16,6 +17,9 @@ from gridharvest.workspace import checkpointed
 
 SAMPLE_SIZE = 10
 SAMPLE_SEED = 42
+# A number is implausible this many times beyond the range of at least this many published figures.
+RANGE_MARGIN = 10
+MIN_FACTS_FOR_RANGE = 10
 
 
 def row_counts(dataset: DataFrame) -> DataFrame:
@@ -73,6 +77,27 @@ def conflicting_values(dataset: DataFrame) -> DataFrame:
     )
 
 
+def implausible_values(dataset: DataFrame, facts: DataFrame) -> DataFrame:
+    """Extracted numbers whose size lies far outside all current figures of the same topic, name and unit.
+
+    Zeros say nothing about scale and are ignored on both sides.
+    """
+    ranges = (
+        facts.where("value_num != 0")
+        .groupBy(*INDICATOR)
+        .agg(*named(n_facts="count(*)", smallest="min(abs(value_num))", largest="max(abs(value_num))"))
+        .where(f"n_facts >= {MIN_FACTS_FOR_RANGE}")
+    )
+    numbers = dataset.selectExpr(
+        *ROW_PLACE, "doc", "source_page", "table_name", "kpi", once(unit="unit", value_num="value_num")
+    )
+    return (
+        attach(numbers.where("value_num != 0"), ranges, INDICATOR)
+        .where(f"abs(value_num) NOT BETWEEN smallest / {RANGE_MARGIN} AND largest * {RANGE_MARGIN}")
+        .selectExpr(*numbers.columns, "smallest", "largest", "n_facts")
+    )
+
+
 def coverage(dataset: DataFrame, manifest: DataFrame, report_files: DataFrame, topics: Topics) -> DataFrame:
     """For every report and topic, what was extracted or else the step at which nothing was left."""
     keys = ["doc", "table_name"]

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridharvest.functions.expressions import named
+from gridharvest.functions.pages import page_number
+from gridharvest.operators.manifest import listed_pages
 from gridharvest.operators.scaling import attach
 from gridharvest.operators.table_checks import dated_reports
 from gridharvest.operators.unpivot import indicator_rows
-from gridharvest.sources.tables import GRID
+from gridharvest.sources.tables import GRID, PAGE
 from gridharvest.workspace import checkpointed
 
 MIN_SIMILARITY = 0.6
@@ -54,6 +56,32 @@ def matching_tables(
     )
 
 
+def carried_pages(matches: DataFrame, raw_cells: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Pages of the next reports on which a listed topic's tables turn up, and that aren't listed for it yet.
+
+    `earlier_doc` and `earlier_page` say where the most similar table was listed.
+    """
+    pages = raw_cells.groupBy(*GRID).agg(*named(page_no=page_number("min(source_page)"))).dropna()
+    next_grid = [f"next_{column}" for column in GRID]
+    listed = listed_pages(manifest.where("table_name != ''")).distinct()
+    return (
+        matches.join(pages, GRID)
+        .join(listed, PAGE)
+        .join(pages.toDF(*next_grid, "next_page"), next_grid)
+        .groupBy("next_doc", "next_page", "table_name")
+        .agg(*named(best="min(struct(-similarity AS distance, doc, page_no))"))
+        .selectExpr(
+            "next_doc AS doc",
+            "next_page AS page_no",
+            "table_name",
+            "-best.distance AS similarity",
+            "best.doc AS earlier_doc",
+            "best.page_no AS earlier_page",
+        )
+        .join(listed, [*PAGE, "table_name"], "left_anti")
+    )
+
+
 def _rarest_labels(labels: DataFrame, min_similarity: float, ranked_labels: int) -> DataFrame:
     """Each grid's prefix, once as the earlier and once as the later side of a pair of years."""
     sized = attach(labels, labels.groupBy("grid").agg(*named(size="count(*)")), "grid")

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridharvest.operators import table_checks
 from gridharvest.operators.grids import grid_rows, layouts, with_body
 from gridharvest.operators.stitching import continued_tables
-from gridharvest.operators.table_matching import matching_tables
+from gridharvest.operators.table_matching import carried_pages, matching_tables
 from gridharvest.operators.unpivot import unpivot
-from gridharvest.plans.inputs import landed, landed_grids
+from gridharvest.plans.inputs import landed, landed_grids, landed_tables
 from gridharvest.sources.tables import GRID
 
 
@@ -63,3 +63,9 @@ def stitch_continued_tables(spark: SparkSession, folder: str) -> DataFrame:
 def match_tables_across_years(spark: SparkSession, folder: str) -> DataFrame:
     """Each table's counterparts in the issuer's next report, so that manifest pages can be carried forward."""
     return matching_tables(landed_grids(spark, folder), landed(spark, folder, "report_files"))
+
+
+def carry_manifest_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages to add to the manifest, because a table that it lists for one year stands there in the next."""
+    matches = match_tables_across_years(spark, folder)
+    return carried_pages(matches, *landed_tables(spark, folder, "raw_cells", "manifest"))

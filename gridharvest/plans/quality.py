@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.operators import engines, quality
 from gridharvest.operators.cascade import choose_tables, table_inventory
+from gridharvest.operators.facts import current_facts
 from gridharvest.operators.manifest import work_list
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed, landed_grids, landed_tables
@@ -56,6 +57,12 @@ def conflicting_kpi_values(spark: SparkSession, folder: str) -> DataFrame:
     return quality.conflicting_values(Run(spark, folder).dataset)
 
 
+def flag_implausible_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Newly extracted numbers far outside what has ever been published for their indicator, to check first."""
+    facts = current_facts(landed(spark, folder, "published_kpis"))
+    return quality.implausible_values(Run(spark, folder).dataset, facts)
+
+
 def topic_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """For every report and topic, whether figures were extracted and, if not, where they went missing."""
     run = Run(spark, folder)

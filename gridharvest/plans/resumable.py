@@ -15,11 +15,14 @@ from gridharvest.operators.scaling import even_ranges
 from gridharvest.plans.run import Run
 from gridharvest.sinks.keyed_table import write_part
 from gridharvest.sources.files import finished_parts
+from gridharvest.sources.tables import SCHEMAS
 from gridharvest.workspace import new_folder, stored
 
 INSTALLMENTS = 8
+# With more installments than this, dealing out the input once is cheaper than scanning all of it for each.
+RESCANNED_INSTALLMENTS = 3
 
-# Installments are ranges of this, so that cells can be filtered to one without a join.
+# Installments are ranges of this, so that cells and pages find theirs without a join.
 _DEALING_ORDER = "hash(doc)"
 
 
@@ -32,18 +35,22 @@ def extract_in_installments(
     """
     run = Run(spark, folder)
     if not finished_parts(spark, output, "work_list"):
-        ranges = even_ranges(run.blocks, _DEALING_ORDER, installments)
-        dealt = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(ranges))
-        write_part(run.blocks.selectExpr("*", f"CASE {dealt} END AS installment"), output, "work_list", 0)
+        _deal(run.blocks, dict(enumerate(even_ranges(run.blocks, _DEALING_ORDER, installments))), output, "work_list")
     work = spark.read.parquet(f"{output}/work_list-0")
-    spans = work.groupBy("installment").agg(*named(low=f"min({_DEALING_ORDER})", high=f"max({_DEALING_ORDER})"))
-    shares = {number: f"{_DEALING_ORDER} BETWEEN {low} AND {high}" for number, low, high in spans.collect()}
-    # An empty work list still gets one installment, so that there is a table to read.
-    shares = shares or {0: "false"}
+    shares = _shares(work)
+
+    def share_of(rows: DataFrame, name: str, number: int) -> DataFrame:
+        if len(shares) <= RESCANNED_INSTALLMENTS:
+            return rows.where(shares[number])
+        if not finished_parts(spark, output, name):
+            _deal(rows, shares, output, name, "installment")
+        dealt = spark.read.schema(f"{SCHEMAS[name]}, installment int").parquet(f"{output}/{name}-0")
+        return dealt.where(f"installment = {number}")
+
     pending = sorted(shares.keys() - finished_parts(spark, output, "installment"))[:stop_after]
     for number in pending:
-        candidates = stored(candidate_tables(lay_out(run.raw_cells.where(shares[number]))))
-        tables = choose_tables(work.where(shares[number]), candidates, run.page_text.where(shares[number]))
+        candidates = stored(candidate_tables(lay_out(share_of(run.raw_cells, "raw_cells", number))))
+        tables = choose_tables(work.where(shares[number]), candidates, share_of(run.page_text, "page_text", number))
         write_part(kpi_rows(tables), output, "installment", number)
     return pending
 
@@ -60,3 +67,16 @@ def resume_stopped_extraction(spark: SparkSession, folder: str, output: str | No
     extract_in_installments(spark, folder, output, installments=2, stop_after=1)
     extract_in_installments(spark, folder, output)
     return document_totals(read_finished(spark, output))
+
+
+def _deal(rows: DataFrame, shares: dict[int, str], output: str, name: str, *partition_columns: str) -> None:
+    cases = " ".join(f"WHEN {condition} THEN {number}" for number, condition in shares.items())
+    dealt = rows.selectExpr("*", f"CASE {cases} END AS installment").where("installment IS NOT NULL")
+    write_part(dealt, output, name, 0, *partition_columns)
+
+
+def _shares(work: DataFrame) -> dict[int, str]:
+    """The condition that each installment's documents meet. An empty work list gets one installment too."""
+    spans = work.groupBy("installment").agg(*named(low=f"min({_DEALING_ORDER})", high=f"max({_DEALING_ORDER})"))
+    shares = {number: f"{_DEALING_ORDER} BETWEEN {low} AND {high}" for number, low, high in spans.collect()}
+    return shares or {0: "false"}

@@ -1,55 +1,49 @@
 """The steps of one extraction over an input folder, from the manifest to the long dataset."""
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridharvest.functions.expressions import quoted
 from gridharvest.operators import cascade, diagnostics, overviews
 from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out
-from gridharvest.operators.manifest import work_list
+from gridharvest.operators.manifest import without_nulls, work_list
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed, landed_tables
 from gridharvest.workspace import checkpointed, run_together, stored
 
+# Up to this many manifest rows, their documents are named in the scans of cells and pages.
+SHORT_MANIFEST = 1000
+
 
 class Run:
     """Works out each step when it is first asked for, so that a report pays only for the steps it needs.
 
     `listed` stands in for the folder's manifest. `year` is the year whose unlisted reports get rows
-    from their overviews. `candidates` are those of an earlier run over the same cells.
+    from their overviews.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        listed: DataFrame | None = None,
-        year: str = overviews.DEFAULT_YEAR,
-        candidates: DataFrame | None = None,
+        self, spark: SparkSession, folder: str, listed: DataFrame | None = None, year: str = overviews.DEFAULT_YEAR
     ):
         self.spark = spark
-        topic_spec, self.report_files, self.page_text = landed_tables(
-            spark, folder, "topic_spec", "report_files", "page_text"
-        )
-        self.listed = landed(spark, folder, "manifest") if listed is None else listed
-        self.topics = Topics(topic_spec)
         self._folder = folder
         self._year = year
-        self._candidates = candidates
-
-    @cached_property
-    def raw_cells(self) -> DataFrame:
-        """The landed cells; the steps up to the work list can do without them."""
-        return landed(self.spark, self._folder, "raw_cells")
-
-    @cached_property
-    def _unlisted(self) -> DataFrame:
-        return overviews.unlisted_reports(self.listed, self.report_files, self._year)
+        topic_spec, self.report_files = landed_tables(spark, folder, "topic_spec", "report_files")
+        self.topics = Topics(topic_spec)
+        self.listed = landed(spark, folder, "manifest") if listed is None else listed
+        self._documents = self._few_documents()
+        self.page_text = self._of_documents("page_text")
 
-    @cached_property
-    def _mentions(self) -> DataFrame:
-        return overviews.overview_mentions(self._unlisted, self.page_text, self.topics)
+    def with_manifest(self, listed: DataFrame) -> Self:
+        """A run of another manifest over the same input. It takes over the candidates if these are complete."""
+        other = type(self)(self.spark, self._folder, listed, self._year)
+        if self._documents is None:
+            other.candidates = self.candidates
+        return other
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -66,12 +60,15 @@ class Run:
         """The work list."""
         return checkpointed(work_list(self.manifest, self.report_files))
 
-    @property
+    @cached_property
+    def raw_cells(self) -> DataFrame:
+        """The landed cells; the steps up to the work list can do without them."""
+        return self._of_documents("raw_cells")
+
+    @cached_property
     def candidates(self) -> DataFrame:
-        """The grids that are usable tables, stored. They don't depend on the manifest."""
-        if self._candidates is None:
-            self._candidates = stored(cascade.candidate_tables(lay_out(self.raw_cells)))
-        return self._candidates
+        """The grids that are usable tables, stored."""
+        return stored(cascade.candidate_tables(lay_out(self.raw_cells)))
 
     @cached_property
     def tables(self) -> DataFrame:
@@ -79,13 +76,13 @@ class Run:
         blocks, candidates = run_together(self.spark, lambda: self.blocks, lambda: self.candidates)
         return cascade.choose_tables(blocks, candidates, self.page_text)
 
-    @cached_property
+    @property
     def dataset(self) -> DataFrame:
         """One row per indicator and value."""
         return kpi_rows(self.tables)
 
     def keep_tables(self, in_order: bool = False) -> DataFrame:
-        """Choose the tables once, for a job that makes several outputs of them; call it before `dataset`."""
+        """Choose the tables once and for all, for a job that makes several outputs of them."""
         self.tables = checkpointed(cascade.in_document_order(self.tables) if in_order else self.tables)
         return self.tables
 
@@ -93,3 +90,21 @@ class Run:
         """The run's warnings; parser errors are among them if the parsers' `attempts` are given."""
         fallen = diagnostics.block_events(self.tables, self.blocks, attempts)
         return diagnostics.skipped_rows(self.manifest, self.report_files).unionByName(fallen)
+
+    @cached_property
+    def _unlisted(self) -> DataFrame:
+        return overviews.unlisted_reports(self.listed, self.report_files, self._year)
+
+    @cached_property
+    def _mentions(self) -> DataFrame:
+        return overviews.overview_mentions(self._unlisted, self.page_text, self.topics)
+
+    def _few_documents(self) -> set[str] | None:
+        """All documents that the run can touch, or None if they may be many."""
+        of_year = self.report_files.where(F.col("year") == self._year).selectExpr("explode(array(doc, overview_doc))")
+        entries = without_nulls(self.listed).select("pdf_path").union(of_year.dropna()).take(SHORT_MANIFEST + 1)
+        return {doc for (doc,) in entries} if len(entries) <= SHORT_MANIFEST else None
+
+    def _of_documents(self, name: str) -> DataFrame:
+        rows = landed(self.spark, self._folder, name)
+        return rows if self._documents is None else rows.where(f"doc IN ({quoted(*self._documents) or 'NULL'})")

@@ -19,6 +19,7 @@ TUNING = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+PARTITIONS_PER_CORE = 8
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -35,10 +36,10 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply `TUNING` wherever the session has no setting of its own; one machine also gets a partition per core."""
-    settings = dict(TUNING)
-    if is_single_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    """Apply `TUNING`, and a number of partitions that suits the cores, wherever the session has no setting."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_single_machine(spark) else max(200, PARTITIONS_PER_CORE * cores)
+    settings = {**TUNING, "spark.sql.shuffle.partitions": str(partitions)}
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -6,47 +6,46 @@ from pyspark.sql import functions as F
 from gridharvest.operators.scaling import attach
 from gridharvest.sources.files import finished_parts
 
-# After this many changes the table is rewritten, which bounds what a reader has to merge.
-CHANGES_PER_SNAPSHOT = 64
+MERGED_AT_ONCE = 16
 
 
-def write_part(rows: DataFrame, folder: str, prefix: str, number: int) -> None:
+def write_part(rows: DataFrame, folder: str, prefix: str, number: int, *partition_columns: str) -> None:
     """Write a numbered subfolder. `finished_parts` lists it only once all of it is there."""
-    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(f"{folder}/{prefix}-{number}")
+    writer = rows.write.partitionBy(*partition_columns).mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{folder}/{prefix}-{number}")
 
 
 class KeyedTable:
     """A stored table in which all rows of a key are replaced at once.
 
     Each change is a folder of its own with only the keys it touches, so it costs what it changes and
-    never harms earlier data. A reader takes each key from the last finished change that has it. There
-    may be one writer at a time.
+    never harms earlier data. A reader takes each key from the last finished change that has it. So that
+    it meets few folders, every `merged_at_once` changes are merged, as are every so many merges; a row
+    is thus rewritten only a handful of times. Keys hold no nulls, and there is one writer at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, key: list[str], changes_per_snapshot: int = CHANGES_PER_SNAPSHOT
-    ):
+    def __init__(self, spark: SparkSession, folder: str, key: list[str], merged_at_once: int = MERGED_AT_ONCE):
         self._spark = spark
         self._folder = folder
         self._key = key
-        self._changes_per_snapshot = changes_per_snapshot
+        self._merged_at_once = merged_at_once
         self._schema = None
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None) -> int:
         """Give the keys in `rows` just these rows, and empty the other keys in `cleared`. Returns the version.
 
-        Writing a version again is harmless, so a stream can pass its batch number.
+        Writing the last version again is harmless, so a stream can pass its batch number.
         """
-        changes = self._finished("change")
         if version is None:
-            version = max(changes, default=-1) + 1
+            version = max(self._finished("change"), default=-1) + 1
         records = rows.selectExpr("*", "true AS _is_row")
         if cleared is not None:
             records = records.unionByName(cleared.selectExpr(*self._key, "false AS _is_row"), allowMissingColumns=True)
-        self._write(records, "change", version)
-        if len({*changes, version}) % self._changes_per_snapshot == 0 and version not in self._finished("snapshot"):
-            self._write(self.read().selectExpr("*", "true AS _is_row"), "snapshot", version)
+        records = records.selectExpr("*", f"{version}L AS _version")
+        write_part(records, self._folder, "change", version)
+        self._schema = records.schema
+        if (first := self._first_merged(version)) < version and version not in self._finished("merged"):
+            write_part(self._latest(self._parts(since=first)), self._folder, "merged", version)
         return version
 
     def exists(self) -> bool:
@@ -55,36 +54,48 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes don't alter the result."""
-        parts = self._live_parts()
-        records = self._scan(parts)
-        if len(parts) > 1:
-            touched = self._scan(parts[1:]).groupBy(*self._key).agg(F.max("_version").alias("_latest"))
-            records = attach(records, touched, self._key, "left").where("_latest IS NULL OR _latest = _version")
-        return self._rows(records)
+        return self._rows(self._latest(self._parts()))
 
     def written(self, version: int | None = None) -> DataFrame:
-        """The rows that one version wrote; or, without merging, the current rows and some replaced ones."""
-        return self._rows(self._scan(self._live_parts() if version is None else [f"change-{version}"]))
+        """The rows that one version wrote; or, without a join, the current rows and some replaced ones."""
+        return self._rows(self._scan(self._parts() if version is None else [f"change-{version}"]))
 
     def _finished(self, prefix: str) -> list[int]:
         return finished_parts(self._spark, self._folder, prefix)
 
-    def _live_parts(self) -> list[str]:
-        snapshot = self._finished("snapshot")[-1:]
-        later = [number for number in self._finished("change") if number > max(snapshot, default=-1)]
-        if not snapshot and not later:
+    def _first_merged(self, last: int) -> int:
+        """The first version of the merge that is due after the version `last`."""
+        span = 1
+        while (last + 1) % (span * self._merged_at_once) == 0:
+            span *= self._merged_at_once
+        return last + 1 - span
+
+    def _parts(self, since: int = 0) -> list[str]:
+        """The fewest folders that cover the versions from `since` on, oldest first."""
+        merged, parts = set(self._finished("merged")), []
+        versions = sorted(merged.union(self._finished("change")))
+        while versions and (last := versions[-1]) >= since:
+            parts.insert(0, f"merged-{last}" if last in merged else f"change-{last}")
+            first = self._first_merged(last) if last in merged else last
+            versions = [version for version in versions if version < first]
+        if not parts:
             raise FileNotFoundError(f"Nothing has been written to the table {self._folder}.")
-        return [f"snapshot-{number}" for number in snapshot] + [f"change-{number}" for number in later]
-
-    def _rows(self, records: DataFrame) -> DataFrame:
-        return records.where("_is_row").selectExpr(*self._schema.names).drop("_is_row", "_version")
+        return parts
 
-    def _write(self, records: DataFrame, prefix: str, version: int) -> None:
-        records = records.selectExpr("*", f"{version}L AS _version")
-        write_part(records, self._folder, prefix, version)
-        self._schema = records.schema
+    def _latest(self, parts: list[str]) -> DataFrame:
+        """Each key's records from its last version. The oldest part, usually the largest, is read once."""
+        records = self._scan(parts)
+        if len(parts) == 1:
+            return records
+        touched = self._scan(parts[1:]).groupBy(*self._key).agg(F.max("_version").alias("_latest"))
+        current = attach(records, touched, self._key, "left").where("_latest IS NULL OR _latest = _version")
+        return current.selectExpr(*records.columns)
 
     def _scan(self, parts: list[str]) -> DataFrame:
         paths = [f"{self._folder}/{part}" for part in parts]
         self._schema = self._schema or self._spark.read.parquet(paths[0]).schema
         return self._spark.read.schema(self._schema).parquet(*paths)
+
+    @staticmethod
+    def _rows(records: DataFrame) -> DataFrame:
+        return records.where("_is_row").drop("_is_row", "_version")

@@ -114,7 +114,10 @@ def test_an_absent_or_incomplete_manifest_stops_the_job_before_it_writes(spark,
     assert not (tmp_path / "out").exists()
 
 
-def test_a_restart_does_only_unfinished_work_and_ignores_half_written_output(spark, landed, duck, tmp_path):
+def test_a_restart_does_only_unfinished_work_and_ignores_half_written_output(
+    spark, landed, duck, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("gridharvest.plans.resumable.RESCANNED_INSTALLMENTS", 1)
     output = str(tmp_path)
     assert extract_in_installments(spark, landed, output, installments=2, stop_after=1) == [0]
     finished_files = sorted((tmp_path / "installment-0").glob("*.parquet"))

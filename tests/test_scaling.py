@@ -11,11 +11,11 @@ from gridharvest.operators.scaling import attach, even_ranges, number_rows
 from gridharvest.operators.topics import Topics, page_topics
 from gridharvest.plans import figures, grids, pages
 from gridharvest.plans.equivalent_sql import equivalent_sql
-from gridharvest.plans.run import Run
+from gridharvest.plans.run import SHORT_MANIFEST, Run
 from gridharvest.session import tune
 from gridharvest.sources.tables import read_table
 from gridharvest.workspace import new_folder, shared_folder
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 
 @contextmanager
@@ -50,6 +50,15 @@ def test_the_extraction_stays_in_the_jvm_and_has_no_single_task_step(spark, land
     assert not re.search("Python|InArrow|InPandas|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_a_short_manifest_names_its_documents_in_the_scan_and_a_long_one_shares_its_grids(spark, landed, capsys):
+    short = Run(spark, landed, frame(spark, "manifest", [(1, "2024", "it's ${here}.pdf", "1")]), year="1999")
+    assert re.search(r"PushedFilters: .*EqualTo\(doc,it's \$\{here}.pdf\)", plan_of(short.raw_cells, capsys))
+
+    long = short.with_manifest(frame(spark, "manifest", [(n,) for n in range(SHORT_MANIFEST + 1)]))
+    assert long.raw_cells.count() == read_table(spark, landed, "raw_cells").count()
+    assert long.with_manifest(short.listed).candidates is long.candidates
+
+
 def test_top_words_are_cut_before_they_meet_per_topic(spark, landed, capsys):
     assert re.search("WindowGroupLimit .*Partial", plan_of(pages.suggest_topic_keywords(spark, landed), capsys))
 

@@ -16,7 +16,7 @@ def test_a_change_replaces_or_empties_its_keys_and_no_others(spark, tmp_path):
     def rows(*given):
         return frame(spark, "k string, v int", list(given))
 
-    table = KeyedTable(spark, str(tmp_path), ["k"], changes_per_snapshot=3)
+    table = KeyedTable(spark, str(tmp_path), ["k"], merged_at_once=2)
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -27,13 +27,18 @@ def test_a_change_replaces_or_empties_its_keys_and_no_others(spark, tmp_path):
     assert tuples(table.read()) == [("a", 5), ("c", 4)]
     assert earlier.count() == 4
 
+    table.replace(rows(("b", 6), ("d", 7)))
     for _ in range(2):
-        table.replace(rows(("b", 6)), version=2)
-    assert (tmp_path / "snapshot-2" / "_SUCCESS").exists()
+        table.replace(rows(("d", 8)), version=3)
+    # This emptied key is merged with the next change only, and must still hide its older row.
     table.replace(rows(), cleared=rows(("c",)))
-    (tmp_path / "change-4").mkdir()
-    (tmp_path / "change-4" / "part-0.parquet").write_text("half written")
-    assert tuples(KeyedTable(spark, str(tmp_path), ["k"]).read()) == [("a", 5), ("b", 6)]
+    table.replace(rows(("e", 9)))
+    assert sorted(folder.name for folder in tmp_path.glob("merged-*")) == ["merged-1", "merged-3", "merged-5"]
+    (tmp_path / "change-6").mkdir()
+    (tmp_path / "change-6" / "part-0.parquet").write_text("half written")
+    reopened = KeyedTable(spark, str(tmp_path), ["k"], merged_at_once=2).read()
+    assert tuples(reopened) == [("a", 5), ("b", 6), ("d", 8), ("e", 9)]
+    assert {path.split("/")[-2] for path in reopened.inputFiles()} == {"merged-3", "merged-5"}
 
 
 def test_facts_do_not_depend_on_the_order_or_repetition_of_loads(spark, landed, duck, tmp_path):
