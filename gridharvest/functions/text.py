@@ -12,8 +12,9 @@ BRACKET_MARK = r"\((?:[A-Za-z]|[ivxIVX]+)\)"
 FOOTNOTE_MARK = f"{SYMBOL_MARK}|{BRACKET_MARK}"
 MINUS_SIGN = "\N{MINUS SIGN}"
 
-# Printable ASCII without an opening bracket.
-_PLAIN = r"[ -')-~]*+"
+# Text in which cleaning can find nothing but spaces: printable ASCII and letters, and no bracket mark.
+_HARMLESS = r"[ -')-~\xc0-\x{167f}]*+"
+_PLAIN = rf"{_HARMLESS}(?:(?!{BRACKET_MARK})\({_HARMLESS})*+"
 
 
 def or_empty(text: str) -> str:
@@ -36,7 +37,7 @@ def clean_text(text: str) -> str:
     """Text without footnote marks, with plain minus signs and single spaces; null becomes empty.
 
     Bracket marks are removed twice, so that a mark inside a mark, as in "(a(b))", goes too. Most
-    cells are plain ASCII and skip all of the replacing.
+    cells are plain and skip all of the replacing.
     """
     cleaned = text
     for mark in (SYMBOL_MARK, BRACKET_MARK, BRACKET_MARK):

@@ -101,7 +101,7 @@ def grid_rows(grids: DataFrame) -> DataFrame:
 
 def body_rows(grids: DataFrame) -> DataFrame:
     """`grid_rows` without the header rows."""
-    return grid_rows(grids).where("coalesce(row_no, -1) >= header_rows")
+    return grid_rows(grids).where("row_no >= header_rows")
 
 
 def _outline_single(bands: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def block_cells(cells: DataFrame, blocks: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*BLOCK, "engine").orderBy("page_no", "table_place")
     listed = cells.select(*table).distinct().join(block_pages(blocks), PAGE)
     numbered = listed.withColumn("table_idx", F.row_number().over(in_order) - 1)
-    return cells.join(numbered, table).selectExpr(
+    return cells.hint("merge").join(numbered, table).selectExpr(
         *BLOCK, "engine", "table_idx", "string(page_no) AS source_page", "row_idx", "col_idx", "text"
     )
 

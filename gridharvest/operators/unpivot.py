@@ -19,7 +19,7 @@ def indicator_rows(grids: DataFrame) -> DataFrame:
     name = "cells[kpi_col]"
     return (
         body_rows(with_body(grids))
-        .where(f"coalesce({name} != '' AND (size(cells) = 1 OR size(array_remove(cells, '')) > 1), false)")
+        .where(f"{name} != '' AND (size(cells) = 1 OR size(array_remove(cells, '')) > 1)")
         .selectExpr("*", once(kpi=label_base(name), kpi_unit=label_unit(name)))
     )
 

@@ -10,6 +10,7 @@ from itertools import batched, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridharvest.sources.pdf_pages import pdf_values
 from gridharvest.sources.tables import PAGE
@@ -19,6 +20,12 @@ send_with_tasks(__name__)
 
 # A line or box that is thinner than this many points is a ruling.
 RULING_WIDTH = 3
+# The standard names of the glyphs that figures are made of, for fonts that have no Unicode map.
+GLYPH_NAMES = {
+    **dict(zip("zero one two three four five six seven eight nine".split(), "0123456789")),
+    **dict(zip("space period comma plus minus hyphen endash".split(), " .,+--–")),
+    **dict(zip("percent parenleft parenright slash".split(), "%()/")),
+}
 
 _UNMOVED = (1, 0, 0, 1, 0, 0)
 _MALFORMED = (ValueError, LookupError, TypeError, AttributeError, OverflowError)
@@ -27,7 +34,8 @@ _BOX = ["x0", "x1", "top", "bottom"]
 
 def page_marks(pages: DataFrame) -> DataFrame:
     """One row per run of `text` or ruling (null text), with its box in points, `top` growing down the page."""
-    drawn = pages.where("error IS NULL").repartition(*PAGE)
+    # Neighbouring pages stay together, since they tend to share their fonts.
+    drawn = pages.where("error IS NULL").repartition("doc", F.expr("page_no div 32"))
     return drawn.mapInArrow(_mark_pages, f"doc string, page_no bigint, {' double, '.join(_BOX)} double, text string")
 
 
@@ -48,9 +56,14 @@ def _mark_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Font:
     """What a font's character codes stand for, and how wide they are."""
 
-    def __init__(self, is_wide: bool, to_unicode: str, widths: list, usual_width: float):
+    def __init__(self, is_wide: bool, renamed: list, to_unicode: str, widths: list, usual_width: float):
         self.is_wide = is_wide
-        self.letters = {} if is_wide else dict(enumerate(bytes(range(256)).decode("cp1252", "replace")))
+        self.letters = {} if is_wide else dict(enumerate(bytes(range(32, 256)).decode("cp1252", "replace"), 32))
+        code = 0
+        for entry in renamed:
+            if isinstance(entry, str) and (letters := _glyph_letters(entry[1:])):
+                self.letters[code] = letters
+            code = int(entry) if isinstance(entry, float) else code + 1
         for kind, entries in re.findall(r"(?s)beginbf(char|range)(.*?)endbf", to_unicode):
             for *ends, texts in batched(pdf_values(entries.encode("latin-1")), 2 if kind == "char" else 3):
                 with suppress(*_MALFORMED):
@@ -75,6 +88,12 @@ class _Font:
         return "".join([self.letters.get(code, "") for code in codes]), sum(map(self.widths.__getitem__, codes)) / 1000
 
 
+def _glyph_letters(name: str) -> str | None:
+    if re.fullmatch("uni[0-9A-CEF][0-9A-F]{3}", name):
+        return chr(int(name[3:], 16))
+    return name if re.fullmatch("[A-Za-z]|ff?[il]?", name) else GLYPH_NAMES.get(name)
+
+
 def _moved(x: float, y: float, by: tuple) -> tuple[float, float]:
     return x * by[0] + y * by[2] + by[4], x * by[1] + y * by[3] + by[5]
 

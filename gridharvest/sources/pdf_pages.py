@@ -110,8 +110,10 @@ class _File:
     def font(self, font: dict) -> dict:
         glyphs = (self.each(font.get("/DescendantFonts")) or [{}])[0]
         listed_widths = [self.get(font.get("/FirstChar", 0.0)), self.each(font.get("/Widths"))]
+        encoding = self.get(font.get("/Encoding"))
         return {
             "is_wide": bool(glyphs),
+            "renamed": self.each(encoding.get("/Differences")) if isinstance(encoding, dict) else [],
             "to_unicode": b"".join(map(self.stream, self.each(font.get("/ToUnicode")))).decode("latin-1"),
             "widths": self.each(glyphs.get("/W")) or listed_widths,
             "usual_width": glyphs.get("/DW", 1000 if glyphs else 500),

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gridharvest.session import is_single_machine, overridden
 from gridharvest.sinks.keyed_table import KeyedTable
 from gridharvest.sources.tables import SCHEMAS
 
@@ -40,7 +41,8 @@ class LiveTable:
         apply: Callable[[KeyedTable, DataFrame, int], None] = _upsert,
         view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        table = KeyedTable(changes.sparkSession, f"{folder}/table", key)
+        self._spark = changes.sparkSession
+        table = KeyedTable(self._spark, f"{folder}/table", key)
         self._table = table
         self._view = view
         self._writer = (
@@ -51,12 +53,20 @@ class LiveTable:
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep the table current until the returned query is stopped."""
-        return self._writer.trigger(processingTime=every).start()
+        return self._begin(processingTime=every)
 
     def catch_up(self) -> None:
         """Take in whatever has arrived since the last stop, and stop again."""
-        self._writer.trigger(availableNow=True).start().awaitTermination()
+        self._begin(availableNow=True).awaitTermination()
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
         return self._view(self._table.read())
+
+    def _begin(self, **trigger) -> StreamingQuery:
+        """Every partition has a state store to open and commit, so one machine gets at most one per core."""
+        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        if is_single_machine(self._spark):
+            partitions = min(partitions, self._spark.sparkContext.defaultParallelism)
+        with overridden(self._spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return self._writer.trigger(**trigger).start()

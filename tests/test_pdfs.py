@@ -9,7 +9,7 @@ from gridharvest.__main__ import main
 from gridharvest.plans.pdfs import cut_into_pages, land_page_text
 from tests.support import tuples
 
-PLAIN_FONT = b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica >>"
+PLAIN_FONT = b"<< /Type /Font /Subtype /Type1 /Encoding << /Differences [1 /fi /seven /uni20AC 116 /t /unheard] >> >>"
 
 
 def stream(data: bytes, entries: bytes = b"") -> bytes:
@@ -44,7 +44,7 @@ def intricate_pdf() -> bytes:
     letters += b"2 beginbfrange <0010> <0012> <0061> <0020> <0021> [<6771> <00660069>] endbfrange"
     wide_text = b"BT /F2 10 Tf 1 0 0 1 50 700 Tm <0010 0012 0020 0021 0001> Tj ET"
     lines = rb"""q 2 0 0 2 0 0 cm BT /F1 5 Tf 7 TL 20 350 Td [(W) 30 (ater) -300 (\(m\263\))] TJ
-        T* (a (b) c) Tj (third) ' ET Q
+        T* (a (b) c) Tj (\1rst \2\3\4) ' ET Q
         BI /W 1 /H 1 ID (( EI 1 2 3 Td"""
     return assembled(
         {
@@ -77,7 +77,7 @@ def test_page_text_is_landed_in_reading_order_and_unreadable_files_are_set_aside
 
     texts = land_page_text(cut_into_pages(spark, f"{tmp_path}/my pdfs/", str(tmp_path)), str(tmp_path))
     assert tuples(texts, "doc", "page_no", "text") == [
-        ("sub folder/Good.PDF", 1, "Title\nWater (m³)  12\na (b) c\nthird"),
+        ("sub folder/Good.PDF", 1, "Title\nWater (m³)  12\na (b) c\nfirst 7€"),
         ("sub folder/Good.PDF", 2, None),
         ("sub folder/Good.PDF", 3, "ac東fi\N{GRINNING FACE}"),
     ]

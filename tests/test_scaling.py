@@ -1,7 +1,6 @@
 """The plans and fallbacks that matter on a cluster."""
 
 import re
-from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -12,27 +11,15 @@ from gridharvest.operators.topics import Topics, page_topics
 from gridharvest.plans import figures, grids, pages
 from gridharvest.plans.equivalent_sql import equivalent_sql
 from gridharvest.plans.run import SHORT_MANIFEST, Run
-from gridharvest.session import tune
+from gridharvest.session import overridden, tune
 from gridharvest.sources.tables import read_table
 from gridharvest.workspace import new_folder, shared_folder
 from tests.support import assert_same_rows, frame, tuples
 
 
-@contextmanager
-def settings(spark, changed: dict[str, str]):
-    earlier = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def plan_of(rows, capsys) -> str:
     capsys.readouterr()
-    with settings(
+    with overridden(
         rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}
     ):
         rows.explain()
@@ -43,6 +30,7 @@ def test_unpivoting_takes_one_scan_and_one_shuffle(spark, landed, capsys):
     plan = plan_of(grids.unpivot_grids(spark, landed), capsys)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
     assert "landed_at" not in plan
+    assert plan.count("regexp_extract(") == 1, "no filter should repeat the parsing"
 
 
 def test_the_extraction_stays_in_the_jvm_and_has_no_single_task_step(spark, landed, capsys):
@@ -78,14 +66,14 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, capsys):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
-    with settings(spark, as_on_a_cluster):
+    with overridden(spark, as_on_a_cluster):
         joined = attach(rows, rows.groupBy("key").count(), "key")
         assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(joined, capsys)
 
 
 def test_rows_are_numbered_across_partitions(spark):
-    with settings(
+    with overridden(
         spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     ):
         numbered = number_rows(spark.range(500).selectExpr("id * 37 % 500 AS x"), ["x"], "n", first=10)
@@ -127,5 +115,5 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_tuning_keeps_a_sessions_own_settings(spark):
-    with settings(spark, {"spark.sql.files.openCostInBytes": "12345"}):
+    with overridden(spark, {"spark.sql.files.openCostInBytes": "12345"}):
         assert tune(spark).conf.get("spark.sql.files.openCostInBytes") == "12345"
