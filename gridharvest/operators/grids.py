@@ -51,8 +51,7 @@ def lay_out(raw_cells: DataFrame, band_rows: int = BAND_ROWS) -> DataFrame:
         return lay_out_bands(pack_bands(banded_cells(raw_cells, band_rows)))
     tall = stored(tall)
     single = pack_bands(banded_cells(raw_cells.join(tall, GRID, "left_anti"), band_rows))
-    # A task that reads a tall grid holds nothing but full bands, so those are cut shorter.
-    split = pack_bands(banded_cells(raw_cells.join(tall, GRID, "left_semi"), max(band_rows // 8, 2)))
+    split = pack_bands(banded_cells(raw_cells.join(tall, GRID, "left_semi"), band_rows))
     return lay_out_bands(single, stored(split))
 
 

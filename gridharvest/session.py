@@ -12,8 +12,6 @@ TUNING = {
     # A cell takes a few bytes on disk but much text work, so a few megabytes are worth all cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Packed grids are small; thousands fit in a task's hash table before sorting pays off.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streams accept rows however late they come, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

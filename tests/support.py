@@ -62,12 +62,12 @@ def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
-    return _ordered((rows.selectExpr(*columns) if columns else rows).collect())
+    return _ordered(rows.selectExpr(*columns) if columns else rows)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | list) -> None:
+def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     """The same rows in any order; numbers may differ by rounding."""
-    got, wanted = tuples(actual), _ordered(expected.collect() if isinstance(expected, DataFrame) else expected)
+    got, wanted = _ordered(actual), _ordered(expected)
     for one, other in zip(got, wanted):
         assert len(one) == len(other) and all(map(_same, one, other)), f"{one} != {other}"
     assert len(got) == len(wanted)
@@ -77,8 +77,8 @@ def _same(one, other) -> bool:
     return math.isclose(one, other, rel_tol=1e-9) if type(one) is type(other) is float else one == other
 
 
-def _ordered(rows: list) -> list[tuple]:
+def _ordered(rows: DataFrame | list) -> list[tuple]:
     def numbers_last(row: tuple) -> tuple:
         return repr([value for value in row if type(value) is not float]), [v for v in row if type(v) is float]
 
-    return sorted(map(tuple, rows), key=numbers_last)
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=numbers_last)
