@@ -33,8 +33,8 @@ def choose_tables(
 ) -> DataFrame:
     """Each block of a work list with the bands of the tables it takes, numbered by `table_no`.
 
-    The choice is made on counts of tables, and the cells join in afterwards. `candidates` is thus read
-    more than once, and should be a stored table.
+    The choice is made on keys alone, and the cells join in afterwards, band by band. `candidates` is thus
+    read more than once, and should be a stored table.
     """
     offered = candidates.unionByName(checkpointed(fallback_tables(blocks, candidates, page_text))).selectExpr(
         "*", f"table_idx div {stack_tables} AS stack"
@@ -48,13 +48,12 @@ def choose_tables(
         .selectExpr(*stack, f"first(engine) {best_first} AS best", f"sum(count) {best_first} - count AS tables_before")
         .where("engine = best")
     )
-    table_no = f"int(tables_before) + dense_rank() {over(*stack, *BLOCK_PLACE, order='table_idx')}"
-    # Were the cells broadcast, all work on them would fall to the few tasks that read the manifest.
-    return (
-        blocks.join(taken, BLOCK)
-        .join(offered.hint("merge"), stack)
-        .selectExpr(*blocks.columns, f"{table_no} AS table_no", "engine", *TABLE_CONTENT)
-    )
+    band = [*GRID, "rows_before"]
+    ranked = offered.selectExpr(*band, "stack", f"dense_rank() {over(*stack, order='table_idx')} AS place")
+    numbered = ranked.join(taken, stack).selectExpr(*band, "int(tables_before) + place AS table_no")
+    chosen = blocks.join(numbered, BLOCK)
+    # Were the cells broadcast, all work on them would fall to the few tasks that made the choice.
+    return chosen.join(offered.hint("merge"), band).selectExpr(*blocks.columns, "table_no", "engine", *TABLE_CONTENT)
 
 
 def in_document_order(tables: DataFrame) -> DataFrame:

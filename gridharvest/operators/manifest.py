@@ -16,7 +16,7 @@ BLOCK_PLACE = ["manifest_pos", "block_pos"]
 METADATA = ["year", "table_name", "pillar", "category", "notes"]
 DELETE = "delete"
 
-# A long range is expanded in steps of this many pages, so that it never becomes one huge array.
+# A long range is expanded in steps of this many pages, which are spread over the tasks.
 _STRIDE = 4096
 
 
@@ -52,7 +52,7 @@ def _explode_runs(rows: DataFrame, pages: str) -> DataFrame:
 
 def _explode_run(runs: DataFrame) -> DataFrame:
     strides = runs.selectExpr("*", f"explode(sequence(first_page, last_page, {_STRIDE})) AS stride")
-    return strides.selectExpr(
+    return strides.repartition(runs.sparkSession.sparkContext.defaultParallelism).selectExpr(
         "* EXCEPT (stride)", f"explode(sequence(stride, stride + least(last_page - stride, {_STRIDE - 1}))) AS page_no"
     )
 

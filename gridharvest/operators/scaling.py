@@ -21,10 +21,10 @@ def attach(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str
     """Join a per-key aggregate to rows in which a key may be hot.
 
     Spark splits a skewed join partition only if both sides come straight from a shuffle, and an
-    aggregate that is already partitioned by the keys doesn't. Rebalancing the small side restores
-    that. Spark still broadcasts it where its measured size allows.
+    aggregate that is already partitioned by the keys doesn't. Scattering the small side restores that;
+    a hash does so alike in a repeated task. Spark still broadcasts the side where its size allows.
     """
-    return rows.join(summary.hint("rebalance"), keys, how)
+    return rows.join(summary.repartition(F.xxhash64(*([keys] if isinstance(keys, str) else keys))), keys, how)
 
 
 def inline_if_small(table: DataFrame, max_rows: int = INLINE_ROWS) -> Column | None:

@@ -21,8 +21,8 @@ def dated_reports(report_files: DataFrame) -> DataFrame:
     return reports.selectExpr("doc", "issuer_id", f"{four_digit_year('year')} AS report_year").dropna()
 
 
-def dated_values(grids: DataFrame) -> DataFrame:
-    """The numbers that stand in a column with a year, and that `value_year`.
+def dated_values(grids: DataFrame, *carried: str) -> DataFrame:
+    """The numbers that stand in a column with a year, with that `value_year` and the `carried` columns.
 
     The year is in the column's label or, where no label has one, in a row of years that looked numeric
     enough to end the header and so opens the body.
@@ -38,11 +38,12 @@ def dated_values(grids: DataFrame) -> DataFrame:
     dated = years.selectExpr("*", "array_max(label_years) IS NULL AS by_row").where(
         "NOT by_row OR size(array_compact(row_years)) >= 2"
     )
+    value_year = "IF(by_row, row_years, label_years)[col_no] AS value_year"
     return (
-        unpivot(dated, *GRID, "header_rows", "by_row", "IF(by_row, row_years, label_years)[col_no] AS value_year")
+        unpivot(dated, *carried, "header_rows", "by_row", value_year)
         .where("value_year IS NOT NULL AND NOT (by_row AND row_no = header_rows)")
         .selectExpr(
-            *GRID,
+            *carried,
             "row_no",
             "col_no",
             "kpi",
@@ -54,7 +55,7 @@ def dated_values(grids: DataFrame) -> DataFrame:
     )
 
 
-def restated_values(dated: DataFrame, report_files: DataFrame) -> DataFrame:
+def restated_values(grids: DataFrame, report_files: DataFrame) -> DataFrame:
     """Figures that an issuer's next report prints differently; a report at odds with itself states none."""
 
     def stated(years_later: int) -> str:
@@ -62,7 +63,7 @@ def restated_values(dated: DataFrame, report_files: DataFrame) -> DataFrame:
         return f"IF(min({number}) = max({number}), min({number}), NULL)"
 
     return (
-        dated.join(dated_reports(report_files), "doc")
+        dated_values(grids.join(dated_reports(report_files), "doc"), "issuer_id", "report_year")
         .where("report_year - value_year IN (0, 1)")
         .groupBy("issuer_id", "kpi", "unit", "value_year")
         .agg(*named(first_value=stated(0), restated_value=stated(1)))

@@ -42,12 +42,12 @@ def unpivot_grids(spark: SparkSession, folder: str) -> DataFrame:
 
 def dated_kpi_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each number with the year of its own column, so that comparison figures aren't filed under the wrong one."""
-    return table_checks.dated_values(landed_grids(spark, folder))
+    return table_checks.dated_values(landed_grids(spark, folder), *GRID)
 
 
 def find_restated_values(spark: SparkSession, folder: str) -> DataFrame:
     """Figures that an issuer's next report prints differently from the report that first gave them."""
-    return table_checks.restated_values(dated_kpi_values(spark, folder), landed(spark, folder, "report_files"))
+    return table_checks.restated_values(landed_grids(spark, folder), landed(spark, folder, "report_files"))
 
 
 def check_total_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.functions.expressions import named
 from gridharvest.operators import facts
+from gridharvest.operators.cascade import choose_tables
 from gridharvest.operators.dataset import as_published, kpi_rows
 from gridharvest.operators.scaling import even_ranges
 from gridharvest.plans.inputs import landed
@@ -65,9 +66,10 @@ def refresh_published_years(spark: SparkSession, folder: str, output: str | None
             history.replace(published.selectExpr("issuer_id", *PUBLISHED_FIELDS))
         return history.read()
 
-    before, tables = run_together(spark, earlier_history, lambda: run.tables)
-    # The issuer joins per table, before each table becomes many rows.
-    extracted = kpi_rows(tables.join(run.report_files.select("doc", "issuer_id"), "doc"), "issuer_id")
+    before, blocks, candidates = run_together(spark, earlier_history, lambda: run.blocks, lambda: run.candidates)
+    # The issuer joins the work list, before each block becomes many rows.
+    tables = choose_tables(blocks.join(run.report_files.select("doc", "issuer_id"), "doc"), candidates, run.page_text)
+    extracted = kpi_rows(tables, "issuer_id")
     version = history.replace(as_published(extracted, "issuer_id"))
 
     stages = {"before": before, "new": history.written(version), "after": history.read()}

@@ -97,7 +97,7 @@ def in_thin_bands(spark, landed):
     ("operator", "statement"),
     [
         (lambda grids: unpivot(grids, *GRID), "unpivot_grids"),
-        (dated_values, "dated_kpi_values"),
+        (lambda grids: dated_values(grids, *GRID), "dated_kpi_values"),
         (checked_totals, "check_total_rows"),
     ],
 )

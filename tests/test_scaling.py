@@ -4,8 +4,13 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridharvest.operators import facts
+from gridharvest.operators.cascade import candidate_tables, choose_tables
+from gridharvest.operators.dataset import kpi_rows
+from gridharvest.operators.grids import lay_out
+from gridharvest.operators.manifest import work_list
 from gridharvest.operators.scaling import attach, even_ranges, number_rows
 from gridharvest.operators.topics import Topics, page_topics
 from gridharvest.plans import figures, grids, pages
@@ -13,9 +18,11 @@ from gridharvest.plans.equivalent_sql import equivalent_sql
 from gridharvest.plans.run import SHORT_MANIFEST, Run
 from gridharvest.session import overridden, tune
 from gridharvest.sources.tables import read_table
-from gridharvest.workspace import new_folder, shared_folder
+from gridharvest.workspace import new_folder, shared_folder, stored
 from tests.support import assert_same_rows, frame, tuples
 
+SEVEN_TASKS = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def plan_of(rows, capsys) -> str:
     capsys.readouterr()
@@ -72,10 +79,31 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
+@pytest.mark.parametrize("rows_per_grid", [3, 6000], ids=["one long block", "one tall grid"])
+def test_the_rows_of_a_single_block_are_spread_over_the_tasks(spark, rows_per_grid):
+    raw_cells = spark.range(18_000).selectExpr(
+        "'a.pdf' AS doc",
+        "'1' AS page_block",
+        "'lattice' AS engine",
+        f"int(id div {3 * rows_per_grid}) AS table_idx",
+        "'1' AS source_page",
+        f"int(id div 3 % {rows_per_grid}) AS row_idx",
+        "int(id % 3) AS col_idx",
+        "IF(id % 3 = 0, 'Site', string(id)) AS text",
+    )
+    blocks = work_list(
+        frame(spark, "manifest", [(1, "2024", "a.pdf", "1")]), frame(spark, "report_files", [("a.pdf",)])
+    )
+    with overridden(spark, SEVEN_TASKS):
+        candidates = stored(candidate_tables(lay_out(raw_cells, band_rows=64)))
+        tables = choose_tables(blocks, candidates, frame(spark, "page_text", []), stack_tables=64)
+        shares = dict(kpi_rows(tables).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(shares) == 2 * (6000 - 6000 // rows_per_grid)
+    assert max(shares) < sum(shares) / 3
+
+
 def test_rows_are_numbered_across_partitions(spark):
-    with overridden(
-        spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    ):
+    with overridden(spark, SEVEN_TASKS):
         numbered = number_rows(spark.range(500).selectExpr("id * 37 % 500 AS x"), ["x"], "n", first=10)
     assert sorted(tuples(numbered)) == [(x, x + 10) for x in range(500)]
 
