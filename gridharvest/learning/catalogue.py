@@ -40,19 +40,23 @@ FILLER_WORDS = ("a", "an", "and", "at", "by", "for", "from", "in", "number", "of
 # What sets a qualifier off from its subject.
 QUALIFIER_START = r"(?:, | [-–—] | \(|:)"
 
-# A subject belongs to the catalogue once this many issuers or documents use it.
+# A subject belongs to the catalogue once this many sources use it.
 MIN_SOURCES = 3
 # A figure with fewer significant digits may well be equal by chance.
 TELLING_DIGITS = 4
 
 
-def name_uses(published: DataFrame, grids: DataFrame) -> DataFrame:
-    """Every use of an indicator name: its `kpi`, `source`, and the `period`, `unit` and `value_num` given for it."""
-    in_history = typed(published.where("kpi != ''")).selectExpr(
+def name_uses(published: DataFrame, grids: DataFrame, report_files: DataFrame) -> DataFrame:
+    """Every use of an indicator name: its `kpi`, `source`, and the `period`, `unit` and `value_num` given for it.
+
+    The source is the issuer, or a document whose issuer isn't known.
+    """
+    in_history = typed(published.where("kpi != ''").distinct()).selectExpr(
         "kpi", "xxhash64(issuer_id) AS source", "xxhash64(year, scope_boundary) AS period", "unit", "value_num"
     )
-    in_grids = unpivot(grids, "doc").selectExpr(
-        "kpi", "xxhash64(doc) AS source", "xxhash64(scope_boundary) AS period", "unit", "value_num"
+    issued = grids.join(report_files.select("doc", "issuer_id"), "doc", "left")
+    in_grids = unpivot(issued, "xxhash64(issuer_id, IF(issuer_id IS NULL, doc, NULL)) AS source").selectExpr(
+        "kpi", "source", "xxhash64(scope_boundary) AS period", "unit", "value_num"
     )
     return in_history.unionByName(in_grids)
 
@@ -125,11 +129,14 @@ def _shared(links: DataFrame) -> DataFrame:
 
 
 def _same_figures(uses: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Links between two subjects that share telling figures in at least half the sources of the rarer one."""
+    """Links between two subjects that share telling figures in at least half the sources of the rarer one.
+
+    A total repeats the figure of a table's only row without being another name for it.
+    """
     digits = "length(btrim(translate(substring_index(string(value_num), 'E', 1), '-.', ''), '0'))"
     sources = subjects.select("form", "n_sources")
     return (
-        uses.where(f"{digits} >= {TELLING_DIGITS} AND value_num NOT BETWEEN 1900 AND 2099")
+        uses.where(f"{digits} >= {TELLING_DIGITS} AND value_num NOT BETWEEN 1900 AND 2099 AND form != 'total'")
         .groupBy("source", "period", "unit", "value_num")
         .agg(*named(low="min(xxhash64(form))", high="max(xxhash64(form))"))
         .where("low != high")

@@ -33,5 +33,5 @@ def discover_table_families(spark: SparkSession, folder: str) -> DataFrame:
 
 def align_kpi_meanings(spark: SparkSession, folder: str) -> DataFrame:
     """Every indicator name, published or in a grid, mapped to one catalogue by its meaning."""
-    uses = catalogue.name_uses(landed(spark, folder, "published_kpis"), landed_grids(spark, folder))
-    return catalogue.aligned_names(uses)
+    published, report_files = landed_tables(spark, folder, "published_kpis", "report_files")
+    return catalogue.aligned_names(catalogue.name_uses(published, landed_grids(spark, folder), report_files))

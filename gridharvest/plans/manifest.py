@@ -16,7 +16,7 @@ from gridharvest.workspace import new_folder
 
 
 def validate_manifest_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Judge every uploaded manifest file; rejected ones go to a quarantine with their text and the reasons."""
+    """Check every uploaded manifest file; rejected ones go to a quarantine with their text and the reasons."""
     uploads = landed(spark, folder, "manifest_files").selectExpr("*", "csv_text AS upload")
     verdict = ["missing_columns", "n_records", "long_records", "accepted"]
     checked = manifest_csv.check_files(uploads).selectExpr(

@@ -12,7 +12,7 @@ from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.manifest import without_nulls, work_list
 from gridharvest.operators.topics import Topics
-from gridharvest.plans.inputs import landed, landed_tables
+from gridharvest.plans.inputs import landed
 from gridharvest.workspace import checkpointed, run_together, stored
 
 # Up to this many manifest rows, their documents are named in the scans of cells and pages.
@@ -32,8 +32,7 @@ class Run:
         self.spark = spark
         self._folder = folder
         self._year = year
-        topic_spec, self.report_files = landed_tables(spark, folder, "topic_spec", "report_files")
-        self.topics = Topics(topic_spec)
+        self.report_files = landed(spark, folder, "report_files")
         self.listed = landed(spark, folder, "manifest") if listed is None else listed
         self._documents = self._few_documents()
         self.page_text = self._of_documents("page_text")
@@ -45,6 +44,11 @@ class Run:
             other.candidates = self.candidates
         return other
 
+    @cached_property
+    def topics(self) -> Topics:
+        """The topics to look for."""
+        return Topics(landed(self.spark, self._folder, "topic_spec"))
+
     @cached_property
     def manifest(self) -> DataFrame:
         """The manifest with rows added for unlisted reports; `origin` tells them apart."""

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from gridharvest.__main__ import main
 from gridharvest.plans.equivalent_sql import equivalent_sql
 from gridharvest.sources.tables import table_path
 from gridharvest.streaming.attempts import live_retries
@@ -59,3 +60,21 @@ def test_a_batch_that_was_written_but_not_recorded_counts_once(spark, tmp_path):
     assert tuples(
         deliver(spark, tmp_path, live_row_counts, "published_kpis", rows[1:]), "year", "n_rows"
     ) == [("2020", 3)]
+
+
+def test_a_job_stopped_from_the_command_line_can_be_started_again_to_keep_running(spark, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    rows = [{"row_id": row_id, "issuer_id": 1, "year": "2020", "published_at": LANDED_AT} for row_id in range(3)]
+    pq.write_table(arrow_table("published_kpis", rows[:2]), inbox / "first.parquet")
+    assert main(["watch", "row-counts", str(inbox), str(tmp_path), "--once"]) == 0
+    assert "2020" in capsys.readouterr().out
+
+    pq.write_table(arrow_table("published_kpis", rows), inbox / "second.parquet")
+    live = live_row_counts(read_inbox(spark, str(inbox), "published_kpis"), str(tmp_path))
+    query = live.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        assert tuples(live.read(), "n_rows") == [(3,)]
+    finally:
+        query.stop()
