@@ -26,13 +26,13 @@ def typo_patterns(forms: DataFrame) -> DataFrame:
 
 
 def typo_links(forms: DataFrame) -> DataFrame:
-    """Links (`a`, `b`) that connect all of the distinct forms that are one edit apart.
+    """Links (`a`, `b`) between `form_id` values that connect all of the distinct forms that are one edit apart.
 
-    The forms that share a pattern are all tied to the least of them instead of to each other. They
-    differ in a single character, so the alphabet bounds their number.
+    The forms that share a pattern are all tied to one of them instead of to each other. They differ
+    in a single character, so the alphabet bounds their number.
     """
-    least = F.min("form").over(Window.partitionBy("pattern"))
-    return typo_patterns(forms).select(F.col("form").alias("a"), least.alias("b"))
+    least = F.min("form_id").over(Window.partitionBy("pattern"))
+    return typo_patterns(forms).select(F.col("form_id").alias("a"), least.alias("b"))
 
 
 def misspellings(forms: DataFrame, min_weight: int, dominance: int = 10) -> DataFrame:
@@ -70,11 +70,11 @@ def standard_labels(published: DataFrame) -> DataFrame:
         published.where("kpi != ''")
         .groupBy("kpi")
         .agg(*named(n_rows="count(DISTINCT row_id)"))
-        .selectExpr("*", "lower(kpi) AS form")
+        .selectExpr("*", "lower(kpi) AS form", "unhex(md5(lower(kpi))) AS form_id")
     )
-    groups = connected_groups(typo_links(labels.select("form").distinct())).toDF("form", "group")
+    groups = connected_groups(typo_links(labels.select("form", "form_id").distinct())).toDF("form_id", "group")
     grouped = checkpointed(
-        labels.join(groups, "form", "left").selectExpr("kpi", "n_rows", "coalesce(group, form) AS group")
+        labels.join(groups, "form_id", "left").selectExpr("kpi", "n_rows", "coalesce(group, form_id) AS group")
     )
     standards = grouped.groupBy("group").agg(
         *named(standard_kpi="min_by(kpi, struct(-n_rows, kpi))", group_size="count(*)")

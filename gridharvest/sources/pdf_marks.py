@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridharvest.sources.pdf_pages import pdf_values
+from gridharvest.sources.pdf_pages import MALFORMED, pdf_values
 from gridharvest.sources.tables import PAGE
 from gridharvest.workspace import send_with_tasks
 
@@ -28,7 +28,6 @@ GLYPH_NAMES = {
 }
 
 _UNMOVED = (1, 0, 0, 1, 0, 0)
-_MALFORMED = (ValueError, LookupError, TypeError, AttributeError, OverflowError)
 _BOX = ["x0", "x1", "top", "bottom"]
 
 
@@ -59,33 +58,35 @@ class _Font:
     def __init__(self, is_wide: bool, renamed: list, to_unicode: str, widths: list, usual_width: float):
         self.is_wide = is_wide
         self.letters = {} if is_wide else dict(enumerate(bytes(range(32, 256)).decode("cp1252", "replace"), 32))
+        self.widths = defaultdict(lambda: usual_width)
+        for read, entries in ((self._read_names, renamed), (self._read_map, to_unicode), (self._read_widths, widths)):
+            with suppress(*MALFORMED):
+                read(entries)
+
+    def read(self, shown: bytes) -> tuple[str, float]:
+        """A shown string's text, and its width at size 1."""
+        codes = struct.unpack_from(f">{len(shown) // 2}H", shown) if self.is_wide else shown
+        return "".join([self.letters.get(code, "") for code in codes]), sum(map(self.widths.__getitem__, codes)) / 1000
+
+    def _read_names(self, renamed: list) -> None:
         code = 0
         for entry in renamed:
             if isinstance(entry, str) and (letters := _glyph_letters(entry[1:])):
                 self.letters[code] = letters
             code = int(entry) if isinstance(entry, float) else code + 1
+
+    def _read_map(self, to_unicode: str) -> None:
         for kind, entries in re.findall(r"(?s)beginbf(char|range)(.*?)endbf", to_unicode):
             for *ends, texts in batched(pdf_values(entries.encode("latin-1")), 2 if kind == "char" else 3):
-                with suppress(*_MALFORMED):
-                    self._map_codes(int.from_bytes(ends[0][-2:]), int.from_bytes(ends[-1][-2:]), texts)
-        self.widths, entries = defaultdict(lambda: usual_width), iter(widths)
-        with suppress(*_MALFORMED):
-            for first, given in zip(entries, entries):
-                run = given if isinstance(given, list) else [next(entries, 0)] * int(min(given - first + 1, 1 << 16))
-                self.widths.update(enumerate(run, int(first)))
-
-    def _map_codes(self, first: int, last: int, texts: bytes | list[bytes]) -> None:
-        for step in range(last - first + 1):
-            if isinstance(texts, list):
-                self.letters[first + step] = texts[step].decode("utf-16-be")
-            else:
-                stepped = (int.from_bytes(texts) + step).to_bytes(len(texts))
-                self.letters[first + step] = stepped.decode("utf-16-be")
+                for step, code in enumerate(range(int.from_bytes(ends[0][-2:]), int.from_bytes(ends[-1][-2:]) + 1)):
+                    text = texts[step] if type(texts) is list else (int.from_bytes(texts) + step).to_bytes(len(texts))
+                    self.letters[code] = text.decode("utf-16-be", "replace")
 
-    def read(self, shown: bytes) -> tuple[str, float]:
-        """A shown string's text, and its width at size 1."""
-        codes = struct.unpack_from(f">{len(shown) // 2}H", shown) if self.is_wide else shown
-        return "".join([self.letters.get(code, "") for code in codes]), sum(map(self.widths.__getitem__, codes)) / 1000
+    def _read_widths(self, widths: list) -> None:
+        entries = iter(widths)
+        for first, given in zip(entries, entries):
+            run = given if isinstance(given, list) else [next(entries, 0)] * int(min(given - first + 1, 1 << 16))
+            self.widths.update(enumerate(run, int(first)))
 
 
 def _glyph_letters(name: str) -> str | None:
@@ -118,7 +119,7 @@ class _Pen:
                 operands.append(value)
                 continue
             # Like a viewer, pass over a malformed instruction rather than give up the page.
-            with suppress(*_MALFORMED):
+            with suppress(*MALFORMED):
                 self._follow(value, operands)
             operands = []
         return self.marks

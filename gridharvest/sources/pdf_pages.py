@@ -19,6 +19,9 @@ from gridharvest.workspace import send_with_tasks
 
 send_with_tasks(__name__)
 
+# What following the structure of a damaged file can raise.
+MALFORMED = (ValueError, LookupError, TypeError, AttributeError, ArithmeticError, RecursionError, zlib.error)
+
 _TOKEN = re.compile(
     rb"""(?P<link>\d+)\s+\d+\s+R\b | (?P<number>[-+]?(?:\d+\.?\d*|\.\d+)) | (?P<open><<|\[) | (?P<close>>>|\])
     | <(?P<hex>[0-9A-Fa-f\s]*)> | \((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)
@@ -26,6 +29,9 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b(.*?)(?:(?<=>>)\s*stream\r?\n(.*?)endstream|endobj)", re.DOTALL)
+_FORM_CALL = re.compile(rb"/([^\s/]++)\s+Do\b")
+_FONT_CHOICE = re.compile(rb"/[^\s/]++(?=\s+[-+.\d]+\s+Tf\b)")
+_TURNS = {90: b"0 -1 1 0 0 0 cm ", 180: b"-1 0 0 -1 0 0 cm ", 270: b"0 1 -1 0 0 0 cm "}
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r\n": b""}
 _FILTERS = {
     "/FlateDecode": lambda data: zlib.decompressobj().decompress(data),
@@ -119,14 +125,29 @@ class _File:
             "usual_width": glyphs.get("/DW", 1000 if glyphs else 500),
         }
 
-    def pages(self, node: dict, resources: dict) -> Iterator[dict]:
-        resources = self.get(node.get("/Resources", resources))
+    def drawing(self, streams: list[dict], resources: dict, fonts: dict, suffix: bytes = b"") -> bytes:
+        """The streams' instructions with embedded forms spelt out. Their fonts, renamed by `suffix`, go to `fonts`."""
+        for name, font in self.get(resources.get("/Font", {})).items():
+            fonts[name + suffix.decode("latin-1")] = self.font(self.get(font))
+
+        def spelt_out(call: re.Match) -> bytes:
+            form = self.get(self.get(resources.get("/XObject", {})).get("/" + call[1].decode("latin-1"), {}))
+            if form.get("/Subtype") != "/Form":
+                return b""
+            inner = self.drawing([form], self.get(form.get("/Resources", resources)), fonts, suffix + b"." + call[1])
+            return b"q %f %f %f %f %f %f cm\n%b\nQ" % (*(self.each(form.get("/Matrix")) or (1, 0, 0, 1, 0, 0)), inner)
+
+        data = b"\n".join(map(self.stream, streams))
+        return _FORM_CALL.sub(spelt_out, _FONT_CHOICE.sub(lambda font: font[0] + suffix, data) if suffix else data)
+
+    def pages(self, node: dict, inherited: dict) -> Iterator[dict]:
+        settings = inherited | {name: self.get(node[name]) for name in ("/Resources", "/Rotate") if name in node}
         for kid in self.each(node.get("/Kids")):
-            yield from self.pages(kid, resources)
+            yield from self.pages(kid, settings)
         if "/Kids" not in node:
-            fonts = {name: self.font(self.get(font)) for name, font in self.get(resources.get("/Font", {})).items()}
-            drawing = b"\n".join(map(self.stream, self.each(node.get("/Contents"))))
-            yield {"drawing": drawing, "fonts": json.dumps(fonts)}
+            fonts = {}
+            drawing = self.drawing(self.each(node.get("/Contents")), settings.get("/Resources", {}), fonts)
+            yield {"drawing": _TURNS.get(settings.get("/Rotate", 0) % 360, b"") + drawing, "fonts": json.dumps(fonts)}
 
 
 def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +156,7 @@ def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file = _File(content)
             pages = file.pages(file.get(file.get(file.root)["/Pages"]), {})
             return [{"doc": doc, "page_no": page_no, **page} for page_no, page in enumerate(pages, 1)]
-        except (ValueError, LookupError, TypeError, AttributeError, RecursionError, zlib.error) as problem:
+        except MALFORMED as problem:
             return [{"doc": doc, "error": f"{type(problem).__name__}: {problem}"}]
 
     files = (file for batch in batches for file in zip(batch["doc"], batch["content"]))

@@ -63,12 +63,29 @@ def intricate_pdf() -> bytes:
     ) + b"12 0 obj\n%b\nendobj\n" % stream(shown((300, 701, "12"), (40, 730, "Title")).encode())
 
 
+def landscape_pdf() -> bytes:
+    """A page shown on its side, with part of its text in an embedded form that has a font of its own."""
+    own_font = b"/Resources << /Font << /F1 << /Encoding << /Differences [120 /nine] >> >> >> >>"
+    return assembled(
+        {
+            1: b"<< /Pages 2 0 R >>",
+            2: b"<< /Kids [3 0 R] /Rotate 90 >>",
+            3: b"<< /Contents 4 0 R /Resources << /Font << /F1 << >> >> /XObject << /Fm0 5 0 R /Im0 6 0 R >> >> >>",
+            4: stream(f"0 1 -1 0 600 0 cm /Im0 Do /Fm0 Do {shown((50, 500, 'Box'), (50, 480, 'below'))}".encode()),
+            5: stream(shown((0, 0, "x")).encode(), b"/Subtype /Form /Matrix [1 0 0 1 200 500] " + own_font),
+            6: stream(b"pixels", b"/Subtype /Image /Filter /DCTDecode"),
+        }
+    )
+
+
 def test_page_text_is_landed_in_reading_order_and_unreadable_files_are_set_aside(spark, tmp_path):
     files = {
         "sub folder/Good.PDF": intricate_pdf(),
+        "landscape.pdf": landscape_pdf(),
         "cut.pdf": simple_pdf("")[:60],
         "locked.pdf": assembled({1: b"<< >>"}, b"/Encrypt 2 0 R"),
         "ring.pdf": assembled({1: b"<< /Pages 2 0 R >>", 2: b"<< /Kids [2 0 R] >>"}),
+        "vast.pdf": assembled({1: stream(b"", b"/Type /ObjStm /First " + b"9" * 400)}),
         "notes.txt": b"not looked at",
     }
     (tmp_path / "my pdfs" / "sub folder").mkdir(parents=True)
@@ -77,12 +94,13 @@ def test_page_text_is_landed_in_reading_order_and_unreadable_files_are_set_aside
 
     texts = land_page_text(cut_into_pages(spark, f"{tmp_path}/my pdfs/", str(tmp_path)), str(tmp_path))
     assert tuples(texts, "doc", "page_no", "text") == [
+        ("landscape.pdf", 1, "Box  9\nbelow"),
         ("sub folder/Good.PDF", 1, "Title\nWater (m³)  12\na (b) c\nfirst 7€"),
         ("sub folder/Good.PDF", 2, None),
         ("sub folder/Good.PDF", 3, "ac東fi\N{GRINNING FACE}"),
     ]
     unreadable = pq.read_table(tmp_path / "unreadable_files.parquet")["doc"].to_pylist()
-    assert sorted(unreadable) == ["cut.pdf", "locked.pdf", "ring.pdf"]
+    assert sorted(unreadable) == ["cut.pdf", "locked.pdf", "ring.pdf", "vast.pdf"]
 
 
 def test_ruled_unruled_and_text_tables_reach_the_dataset(spark, tmp_path):
