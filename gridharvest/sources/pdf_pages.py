@@ -68,7 +68,7 @@ def pdf_values(data: bytes) -> Iterator:
             value = re.sub(rb"(?s)\\(?:([0-7]{1,3})|(\r\n|.))", _unescape, token[kind])
         elif kind == "close" and nest:
             members = nest.pop()
-            value = members if token[kind] == b"]" else dict(zip(members[::2], members[1::2]))
+            value = members if token[kind] == b"]" else dict(zip(map(str, members[::2]), members[1::2]))
         else:
             nest += [[]] if kind == "open" else []
             continue

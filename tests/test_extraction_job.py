@@ -2,6 +2,7 @@
 
 import csv
 import json
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,8 +15,8 @@ from gridharvest.plans.extraction import extract_kpi_dataset
 from gridharvest.plans.resumable import extract_in_installments, read_finished
 from gridharvest.sinks.csv_files import read_dataset_csv, write_dataset_csv
 from gridharvest.sinks.raw_tables import read_raw_tables
-from gridharvest.sources.tables import PUBLISHED_HEADER
-from tests.support import assert_same_rows, grid, tuples, write_tables
+from gridharvest.sources.tables import PUBLISHED_FIELDS, PUBLISHED_HEADER
+from tests.support import assert_same_rows, frame, grid, tuples, write_tables
 
 INPUT = {
     "manifest": [
@@ -144,6 +145,16 @@ def test_records_keep_their_order_over_many_files(spark, dataset, duck, tmp_path
     assert_same_rows(read_dataset_csv(spark, str(tmp_path)), duck.execute(equivalent_sql("publish_kpi_csv")).fetchall())
 
 
+def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
+    # Made-up garble of the characters that CSV treats specially.
+    texts = ["".join(letters) for letters in product(["", *'a,"\n\r \\#\0ü'], repeat=3)]
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    columns = [f"text AS {name.replace('value', 'value_text')}" for name in PUBLISHED_FIELDS]
+    write_dataset_csv(rows.selectExpr(*columns, "double(NULL) AS value_num"), str(tmp_path))
+    expected = [(record_no, *[text] * len(columns)) for record_no, text in enumerate(texts, 1)]
+    assert_same_rows(read_dataset_csv(spark, str(tmp_path)), expected)
+
+
 def test_the_sample_is_ten_rows_whatever_the_partitioning(dataset):
     everything, sample = dataset.collect(), sample_rows(dataset).collect()
     assert len(set(sample)) == 10 and set(sample) <= set(everything)
