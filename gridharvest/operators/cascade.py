@@ -13,6 +13,7 @@ TABLE_PLACE = [*BLOCK_PLACE, "table_no"]
 TABLE_CONTENT = ["source_page", "labels", "kpi_col", "header_rows", "body_rows", "rows_before", "rows"]
 # A block's tables are ordered in stacks of this many, so that a block of any length is spread out.
 STACK_TABLES = 4096
+# About the length of a usual table.
 SORTED_BAND_ROWS = 16
 
 
@@ -24,7 +25,7 @@ def candidate_tables(grids: DataFrame) -> DataFrame:
 def fallback_tables(blocks: DataFrame, candidates: DataFrame, page_text: DataFrame) -> DataFrame:
     """Candidates made of page text, for the blocks that have no others. No other page is split into lines."""
     pages = explode_pages(blocks.selectExpr(*BLOCK).distinct().join(candidates, BLOCK, "left_anti"), "page_block")
-    texts = pages.join(page_text.selectExpr(*PAGE, "text").hint("merge"), PAGE).distinct()
+    texts = pages.join(page_text.selectExpr(*PAGE, "text"), PAGE).distinct()
     return one_column_tables(texts).withColumnRenamed("page_no", "table_idx").selectExpr(*GRID, *TABLE_CONTENT)
 
 
@@ -59,7 +60,7 @@ def choose_tables(
 def in_document_order(tables: DataFrame) -> DataFrame:
     """The chosen tables by manifest row, block, table and band.
 
-    A sort gives each task equally many records, so long bands are first cut to about a usual table's length.
+    A sort gives each task equally many records, so long bands are first cut short.
     """
     cut = tables.selectExpr("*", f"explode(sequence(0, size(rows) - 1, {SORTED_BAND_ROWS})) AS skipped").selectExpr(
         "* EXCEPT (rows_before, rows, skipped)",

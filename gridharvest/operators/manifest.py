@@ -36,8 +36,11 @@ def work_list(manifest: DataFrame, report_files: DataFrame) -> DataFrame:
 
 
 def explode_pages(rows: DataFrame, pages: str = "pages") -> DataFrame:
-    """Repeat each row for every distinct `page_no` that its page list names."""
-    return _explode_run(_explode_runs(rows, pages)).drop("first_page", "last_page")
+    """Repeat each row for every distinct `page_no` that its page list names.
+
+    Spark takes the result to be as small as the lists, so a hint keeps it from being broadcast.
+    """
+    return _explode_run(_explode_runs(rows, pages)).drop("first_page", "last_page").hint("merge")
 
 
 def listed_pages(manifest: DataFrame) -> DataFrame:
