@@ -14,6 +14,8 @@ MIN_YEARS_FOR_MEDIAN = 4
 MIN_YEARS_FOR_TREND = 3
 # A fitted number below this share of the series' largest figure is rounding noise.
 NOISE_SHARE = 1e-8
+# Trends are fitted on years counted from here, which loses fewer digits than four-digit years do.
+BASE_YEAR = 2020
 
 
 def year_over_year(facts: DataFrame) -> DataFrame:
@@ -100,14 +102,14 @@ def linear_forecasts(facts: DataFrame) -> DataFrame:
             *named(
                 n_years="int(count(*))",
                 forecast_year="max(year) + 1",
-                slope="regr_slope(value_num, year)",
+                slope=f"regr_slope(value_num, year - {BASE_YEAR})",
                 mean_value="avg(value_num)",
-                mean_year="avg(year)",
+                years_ahead=f"max(year) + 1 - {BASE_YEAR} - avg(year - {BASE_YEAR})",
                 noise=f"{NOISE_SHARE} * max(abs(value_num))",
             )
         )
         .where(f"n_years >= {MIN_YEARS_FOR_TREND}")
-        .selectExpr("*", "mean_value + slope * (forecast_year - mean_year) AS forecast")
+        .selectExpr("*", "mean_value + slope * years_ahead AS forecast")
     )
     fitted = [f"IF(abs({column}) < noise, 0, {column}) AS {column}" for column in ("slope", "forecast")]
     return fits.selectExpr(*SERIES, "n_years", "forecast_year", *fitted)
