@@ -3,20 +3,14 @@
 Every pass ends in a checkpoint, so plans stay short and a lost executor costs at most one pass.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridharvest.functions.expressions import named
-from gridharvest.workspace import checkpointed, send_with_tasks
-
-send_with_tasks(__name__)
+from gridharvest.operators.scaling import attach
+from gridharvest.workspace import checkpointed
 
 # Each pass makes the pointers reach this many times further.
 JUMPS_PER_PASS = 4
-# A graph is shrunk until this many links are left; one task then finishes it in about a second.
-FINISHING_LINKS = 200_000
 
 
 def chain_ends(nodes: DataFrame) -> DataFrame:
@@ -44,16 +38,17 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     return pointers.where("done").drop("done")
 
 
-def connected_groups(links: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:
+def connected_groups(links: DataFrame) -> DataFrame:
     """Each `node` of the links (`a`, `b`) with a `group`, which is one of the nodes connected to it.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node into
-    its neighbour with the least hash, which shrinks the graph by a constant factor whatever its shape.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node into a
+    nearby one of low hash, which shrinks the graph by a constant factor whatever its shape, until no
+    link is left.
     """
     merges = []
-    links = checkpointed(links.where("a != b").distinct())
-    while links.count() > finishing_links:
-        merged = checkpointed(_least_neighbours(links, seed=len(merges)))
+    links = checkpointed(links.select("a", "b").where("a != b"))
+    while not links.isEmpty():
+        merged = checkpointed(_merge_targets(links, seed=len(merges)))
         merges.append(merged)
         links = checkpointed(
             links.join(merged.toDF("a", "new_a"), "a")
@@ -62,8 +57,7 @@ def connected_groups(links: DataFrame, finishing_links: int = FINISHING_LINKS) -
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
-    remainder = links.selectExpr("a AS node", "b AS group")
-    groups = remainder.coalesce(1).mapInArrow(_unite, remainder.schema)
+    groups = (merges.pop() if merges else links).toDF("node", "group")
     for merged in reversed(merges):
         groups = (
             merged.toDF("node", "merged")
@@ -73,24 +67,9 @@ def connected_groups(links: DataFrame, finishing_links: int = FINISHING_LINKS) -
     return groups
 
 
-def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ranked = ", ".join(f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})" for end in "ab")
-    ends = links.selectExpr("explode(array(a, b)) AS node", f"least({ranked}) AS lesser")
-    return ends.groupBy("node").agg(*named(merged="min(lesser).node"))
-
-
-def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents, schema = {}, None
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = node = parents[parents[node]]
-        return node
-
-    for batch in batches:
-        schema = batch.schema
-        for one, other in zip(*batch.to_pydict().values()):
-            parents[root(one)] = root(other)
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """Each node's least neighbour or, if that is less, the least neighbour of this. A star thus merges at once."""
+    ends = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    least = ends.groupBy("a").agg(*named(least=f"min(named_struct('rank', xxhash64({seed}, b), 'node', b))"))
+    first_steps = least.selectExpr("a AS node", "least.node AS a", "least AS first")
+    return attach(first_steps, least, "a").selectExpr("node", "least(first, least).node AS merged")
