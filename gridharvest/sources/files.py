@@ -1,5 +1,7 @@
 """Questions about paths, answered by the same file systems that Spark reads and writes through."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def put_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small new file, and return its path in full."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return qualified(spark, path)
+
+
 def finished_parts(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers of the subfolders `<prefix>-<number>` that Spark has written to the end, ascending."""
     file_system, pattern = _locate(spark, f"{folder}/{prefix}-*/_SUCCESS")
