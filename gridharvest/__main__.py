@@ -13,11 +13,9 @@ from gridharvest.operators.overviews import DEFAULT_YEAR
 from gridharvest.operators.topics import Topics
 from gridharvest.plans import cells, extraction, figures, grids, history, learned, manifest, pages, quality, resumable
 from gridharvest.plans.inputs import landed_tables
-from gridharvest.plans.pdfs import extract_from_pdfs
 from gridharvest.session import build_session
 from gridharvest.sinks.qa_summary import show_summary
 from gridharvest.sinks.raw_tables import read_raw_tables, write_table_files
-from gridharvest.sources.tables import SCHEMAS
 from gridharvest.streaming.attempts import live_error_rates, live_retries
 from gridharvest.streaming.grids import live_block_engines, live_indicators
 from gridharvest.streaming.live_table import read_inbox
@@ -54,13 +52,6 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     show_summary(spark, args.output)
 
 
-def _extract_pdfs(spark: SparkSession, args: argparse.Namespace) -> None:
-    reader = spark.read.schema(SCHEMAS["topic_spec"]).options(multiLine=True, mode="FAILFAST")
-    topic_spec = reader.json(args.topics) if args.topics else None
-    extract_from_pdfs(spark, args.pdfs, args.manifest, args.output, dict(args.overview), args.year, topic_spec)
-    show_summary(spark, args.output)
-
-
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     done = resumable.extract_in_installments(spark, args.input, args.output, args.installments, args.stop_after)
     print(f"Finished installments {done}." if done else "Nothing was left to do.")
@@ -111,12 +102,6 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--manifest", help="a manifest CSV file or folder, in place of the landed manifest")
     extract.add_argument("--year", **year)
 
-    sources = {"pdfs": "folder of PDF files", "manifest": "manifest CSV file or folder", "output": folders["output"]}
-    pdfs = command("extract-pdfs", _extract_pdfs, "run the whole extraction on PDF files", **sources)
-    pdfs.add_argument("--overview", nargs=2, action="append", default=[], metavar=("REPORT", "OVERVIEW"))
-    pdfs.add_argument("--topics", help="JSON file with a list of topics, in place of the standard ones")
-    pdfs.add_argument("--year", **year)
-
     resume = command("resume", _resume, "start or continue an extraction in installments", **folders)
     resume.add_argument("--installments", type=int, default=resumable.INSTALLMENTS)
     resume.add_argument("--stop-after", type=int, help="do at most this many installments now")
