@@ -49,7 +49,7 @@ def train_ppm(docs: DataFrame, order: int = ORDER) -> PpmModel:
         return tally((pa.array(_paths(texts, order)[0]) for texts in parts), "path")
 
     def last(node: str, symbols: str) -> str:
-        return f"({node} & (shiftleft(1L, {_BITS} * ({symbols})) - 1))"
+        return f"({node} & ~shiftleft(-1L, {_BITS} * ({symbols})))"
 
     paths = map_batches(docs.selectExpr(f"{TEXT_BYTES} AS text"), count, "path long, count long")
     paths = paths.groupBy("path").agg(*named(count="sum(count)"))
