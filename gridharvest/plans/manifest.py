@@ -32,9 +32,11 @@ def read_manifest_files(spark: SparkSession, folder: str, output: str | None = N
     uploads = landed(spark, folder, "manifest_files")
     write_files(uploads.selectExpr("concat(file_id, '.csv') AS name", "csv_text AS content"), output)
     files = manifest_csv.read_files(spark, output).selectExpr(
-        "bigint(replace(file_name, '.csv')) AS file_id", "csv_text"
+        "try_cast(replace(file_name, '.csv') AS bigint) AS file_id", "csv_text"
     )
-    return manifest_csv.accepted_records(manifest_csv.check_files(files), "file_id")
+    # The folder may still hold the files of uploads that have since been withdrawn.
+    current = files.join(uploads, "file_id", "left_semi")
+    return manifest_csv.accepted_records(manifest_csv.check_files(current), "file_id")
 
 
 def apply_manifest_edits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

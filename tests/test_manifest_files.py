@@ -72,6 +72,14 @@ def test_files_land_unchanged_and_are_read_by_their_own_headers(spark, uploads,
         assert (landing / f"{file_id}.csv").read_bytes() == (csv_text or "").encode()
 
 
+def test_a_withdrawn_upload_is_not_read_again(spark, tmp_path):
+    files = [(file_id, "manifest.csv", f"{HEADER}\n2024\n") for file_id in (1, 2)]
+    for uploaded in (files, files[:1]):
+        folder = write_tables(tmp_path / f"with-{len(uploaded)}", manifest_files=uploaded)
+        found = tuples(read_manifest_files(spark, folder, str(tmp_path / "landing")), "file_id")
+        assert found == [file[:1] for file in uploaded]
+
+
 def test_a_folder_of_files_is_one_manifest_in_file_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text(f"{HEADER}\n2003\n")
     (tmp_path / "a.csv").write_text(f"extra,{HEADER}\nx,2001\nx,2002\n")
