@@ -64,7 +64,11 @@ def number_text(number: str) -> str:
     A plain cast turns to exponents at 1e7, and before Java 19 may print a needless or inexact last digit.
     """
     size = f"abs({number})"
-    roundings = f"transform(array(15, 16, 17), n -> {_scientific(number, 'n')})"
+    # The doubles above a power of two lie further apart, so there the next decimal may fit where the nearest doesn't.
+    mantissa = "CAST(substring_index(near[1], 'e', 1) AS decimal(17, 15))"
+    beyond = f"concat({mantissa} + int(sign({number})) * 1e-15BD, 'e', substring_index(near[1], 'e', -1))"
+    nearest = f"transform(array(15, 16, 17), n -> {_scientific(number, 'n')})"
+    roundings = let("near", nearest, f"array(near[0], near[1], {beyond}, near[2])")
     positional = "regexp_replace(string(CAST(shortest AS decimal(38, 21))), '(?<=[0-9])0+$', '')"
     exponential = "regexp_replace(shortest, '[.]?0*e', 'e')"
     unusual = let(

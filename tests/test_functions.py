@@ -126,7 +126,7 @@ def test_page_lists_expand_to_distinct_pages(spark):
 def test_numbers_print_like_python(spark):
     chance = random.Random(1)
     values = [0.0, 1e-4, 9.99e-5, 1e-5, 0.001, 1e7, 12500000.0, 9999999999999998.0, 1e16, 1.5e16, 2e23, 1e23, 2.0**-44]
-    values += [float("inf"), float("-inf"), 1e100, -1e-100]
+    values += [float("inf"), float("-inf"), 1e100, -1e-100, 2.0**89, -(2.0**89), 2.0**-44, 2.0**-77, 2.0**122]
     values += [float(f"{chance.randrange(10 ** chance.randint(1, 24))}e{-chance.randint(0, 8)}") for _ in range(20_000)]
     values += [struct.unpack("d", struct.pack("Q", chance.randrange(1 << 56, 1 << 62)))[0] for _ in range(5_000)]
     printed = tuples(frame(spark, "x double", [(value,) for value in values]), "x", numbers.number_text("x"))
