@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridharvest.functions.expressions import named, once
-from gridharvest.functions.text import distinct_words, or_empty
+from gridharvest.functions.text import distinct_words, null_as_empty
 from gridharvest.operators.manifest import listed_pages
 from gridharvest.operators.pages import distinct_pages
 from gridharvest.operators.scaling import INLINE_ROWS, inline_if_small
@@ -21,49 +21,44 @@ class Topics:
     """The catalogue of topics to look for.
 
     A catalogue of the usual size becomes a constant of the plan, so pages are matched where they are
-    read. One with more than `inline_rows` topics or keywords is joined instead.
+    read. One with more than `inline_rows` topics is joined instead, in parts of about that size.
     """
 
     def __init__(self, topic_spec: DataFrame, inline_rows: int = INLINE_ROWS):
         self._inline_rows = inline_rows
-        self._topics = topic_spec.selectExpr("table_name", "pillar", "category", f"{or_empty('notes')} AS notes")
-        self._keywords = topic_spec.selectExpr("table_name", "explode(array_distinct(keywords)) AS keyword").where(
-            "keyword != ''"
-        )
-
-    @cached_property
-    def _inline_topics(self) -> Column | None:
-        return inline_if_small(self._topics, self._inline_rows)
-
-    @cached_property
-    def _inline_keywords(self) -> Column | None:
-        return inline_if_small(self._keywords, self._inline_rows)
+        keywords = "filter(array_distinct(coalesce(keywords, array())), keyword -> keyword != '') AS keywords"
+        self._topics = topic_spec.selectExpr("table_name", "pillar", "category", *null_as_empty("notes"), keywords)
 
     def for_each(self, documents: DataFrame) -> DataFrame:
         """Repeat each row with every topic's `table_name`, `pillar`, `category` and `notes`."""
-        if self._inline_topics is not None:
-            return documents.select("*", F.inline(self._inline_topics))
-        copies = self._topics.selectExpr("*", f"explode(sequence(0, {_SHARDS - 1})) AS shard")
-        return documents.selectExpr("*", f"pmod(hash(doc), {_SHARDS}) AS shard").join(copies, "shard").drop("shard")
+        return self._with_topics(documents, "doc").selectExpr("* EXCEPT (topics)", "inline(topics)").drop("keywords")
 
     def keyword_hits(self, pages: DataFrame) -> DataFrame:
         """Swap `text` for the `table_name` and `keyword` of each keyword in it, even inside a word.
 
-        A hit may come more than once. Works on streams too.
+        Works on streams too.
         """
         lowered = pages.selectExpr("* EXCEPT (text)", once(text="lower(text)"))
-        if self._inline_keywords is not None:
-            hits = F.filter(self._inline_keywords, lambda entry: F.col("text").contains(entry["keyword"]))
-            return lowered.select("*", F.inline(hits)).drop("text")
-        shortest, longest = self._keywords.selectExpr(
-            "coalesce(min(length(keyword)), 1)", "coalesce(max(length(keyword)), 1)"
-        ).first()
-        stretches = lowered.selectExpr(
-            "* EXCEPT (text)",
-            f"explode(regexp_extract_all(text, '(?s)(?=(.{{{shortest},{longest}}})).', 1)) AS stretch",
+        return (
+            self._with_topics(lowered, "text")
+            .selectExpr("* EXCEPT (topics)", "explode(topics) AS topic")
+            .selectExpr("* EXCEPT (topic)", "topic.table_name", "explode(topic.keywords) AS keyword")
+            .where("contains(text, keyword)")
+            .drop("text")
         )
-        starts_with = f"left(stretch, {shortest}) = left(keyword, {shortest}) AND startswith(stretch, keyword)"
-        return stretches.join(self._keywords, F.expr(starts_with)).drop("stretch")
+
+    @cached_property
+    def _inlined(self) -> Column | None:
+        return inline_if_small(self._topics, self._inline_rows)
+
+    def _with_topics(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Give each row the array `topics`; a row comes once for each part of the catalogue."""
+        if self._inlined is not None:
+            return rows.withColumn("topics", self._inlined)
+        part = f"pmod(hash(table_name), {self._topics.count() // self._inline_rows + 1})"
+        parts = self._topics.groupBy(*named(part=part)).agg(*named(topics="collect_list(struct(*))"))
+        copies = parts.selectExpr("topics", f"explode(sequence(0, {_SHARDS - 1})) AS shard").hint("shuffle_hash")
+        return rows.selectExpr("*", f"pmod(hash({spread_by}), {_SHARDS}) AS shard").join(copies, "shard").drop("shard")
 
 
 def page_topics(page_text: DataFrame, topics: Topics) -> DataFrame:
