@@ -1,14 +1,15 @@
 """From scattered cells to rectangular grids with a header, a body and a label column.
 
-The cells are shuffled once, into *bands*: runs of at most `BAND_ROWS` rows of one grid, each packed
-into a single record. Packing starts before the shuffle, which drops repeated cells early and sends
-a grid's long key once instead of once per cell. Nearly every grid is a single band and is laid out
-on the spot. A taller one stays spread over many tasks, and its bands share only counts and top rows.
+The cells are shuffled once, into *bands*: runs of rows of one grid, each packed into a single record.
+A band has at most `BAND_ROWS` rows, and fewer in a wide grid, which bounds its cells. Packing starts
+before the shuffle, which drops repeated cells early and sends a grid's long key once instead of once
+per cell. Nearly every grid is a single band and is laid out on the spot. A larger one stays spread
+over many tasks, and its bands share only counts and top rows.
 
 `lay_out` returns one record per band, with the grid's key and:
 
     rows, row_ids            the band's non-empty rows, padded to the grid's width, and their `row_idx`
-    top, top_ids             the same for the grid's first `TOP_ROWS` rows
+    top                      the grid's first `TOP_ROWS` rows
     rows_before              how many of the grid's rows lie in earlier bands
     source_page              the grid's page
     col_ids, labels          `col_idx` and label of each non-empty column
@@ -19,6 +20,8 @@ on the spot. A taller one stays spread over many tasks, and its bands share only
 Spark computes only the columns that a later step uses.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ from gridharvest.operators.scaling import attach
 from gridharvest.sources.tables import CELL, GRID
 from gridharvest.workspace import stored
 
-BAND_ROWS = 2048
+BAND_ROWS, BAND_COLUMNS = 2048, 64
 BAND = [*GRID, "band"]
 MAX_HEADER_ROWS = 5
 # The longest header and the row under it.
@@ -41,43 +44,25 @@ _ROW_CELLS = "transform(slice(edges, 2, size(edges)), (stop, i) -> slice(cells,
 _SPARSE_ROWS = let("edges", let("ids", "cells.row_idx", _ROW_EDGES), _ROW_CELLS)
 
 
-def lay_out(raw_cells: DataFrame, band_rows: int = BAND_ROWS) -> DataFrame:
+def lay_out(
+    raw_cells: DataFrame, band_rows: int = BAND_ROWS, wanted: Callable[[DataFrame], DataFrame] = lambda cells: cells
+) -> DataFrame:
     """Clean the cells and lay out every grid that holds any text; see the module for the columns.
 
-    This looks for tall grids right away. On Parquet that reads little more than the file footers.
+    This looks for large grids right away. On Parquet that reads little more than the file footers.
+    With `wanted`, only the grids that this filter lets pass are laid out.
     """
-    tall = raw_cells.where(f"row_idx < 0 OR row_idx >= {band_rows}").selectExpr(*GRID).distinct()
-    if tall.isEmpty():
-        return lay_out_bands(pack_bands(banded_cells(raw_cells, band_rows)))
-    tall = stored(tall)
-    single = pack_bands(banded_cells(raw_cells.join(tall, GRID, "left_anti"), band_rows))
-    split = pack_bands(banded_cells(raw_cells.join(tall, GRID, "left_semi"), band_rows))
-    return lay_out_bands(single, stored(split))
-
-
-def banded_cells(raw_cells: DataFrame, band_rows: int = BAND_ROWS) -> DataFrame:
-    """Cleaned cells, each with the number of its band."""
-    return raw_cells.selectExpr(
-        *CELL, "source_page", f"floor(row_idx / {band_rows}) AS band", f"{clean_text('text')} AS text"
-    )
-
-
-def pack_bands(cells: DataFrame, **further_aggregates: str) -> DataFrame:
-    """One record per band with its distinct non-empty cells in reading order. Works on streams too."""
-    return cells.groupBy(*BAND).agg(
-        *named(
-            source_page="min(source_page)",
-            cells="sort_array(collect_set(IF(text != '', struct(row_idx, col_idx, text), NULL)))",
-            **further_aggregates,
-        )
-    )
-
-
-def lay_out_bands(single: DataFrame, tall: DataFrame | None = None) -> DataFrame:
-    """Lay out packed bands: `single` are whole grids, and `tall` are all the bands of the other grids."""
-    outlined = _outline_single(single)
-    if tall is not None:
-        outlined = outlined.unionByName(_outline_tall(tall))
+    wide = f"col_idx < 0 OR col_idx >= {BAND_COLUMNS}"
+    outlying = raw_cells.where(f"row_idx < 0 OR row_idx >= {band_rows} OR {wide}")
+    cells = wanted(raw_cells)
+    if outlying.isEmpty():
+        outlined = _outline_single(_bands(cells, band_rows))
+    else:
+        width = f"{BAND_COLUMNS} + count(DISTINCT IF({wide}, col_idx, NULL))"
+        height = f"greatest({band_rows * BAND_COLUMNS} div ({width}), 1)"
+        large = stored(outlying.groupBy(*GRID).agg(*named(height=height)))
+        single = _outline_single(_bands(cells.join(large, GRID, "left_anti"), band_rows))
+        outlined = single.unionByName(_outline_tall(stored(_bands(cells.join(large, GRID), "height"))))
     return _with_columns_judged(_with_header(_with_padded_rows(outlined)))
 
 
@@ -103,6 +88,15 @@ def body_rows(grids: DataFrame) -> DataFrame:
     return grid_rows(grids).where("row_no >= header_rows")
 
 
+def _bands(raw_cells: DataFrame, height: int | str) -> DataFrame:
+    """One record per band with its distinct non-empty cells, cleaned and in reading order."""
+    cells = raw_cells.selectExpr(
+        *CELL, "source_page", f"floor(row_idx / {height}) AS band", f"{clean_text('text')} AS text"
+    )
+    packed = "sort_array(collect_set(IF(text != '', struct(row_idx, col_idx, text), NULL)))"
+    return cells.groupBy(*BAND).agg(*named(source_page="min(source_page)", cells=packed))
+
+
 def _outline_single(bands: DataFrame) -> DataFrame:
     def per_column(col_of_each_cell: str) -> str:
         return let("found", col_of_each_cell, f"transform(col_ids, id -> {occurrences('found', 'id')})")
@@ -157,7 +151,6 @@ def _with_padded_rows(outlined: DataFrame) -> DataFrame:
     return outlined.selectExpr(
         "* EXCEPT (rows, top)",
         "transform(rows, line -> line[0].row_idx) AS row_ids",
-        "transform(top, line -> line[0].row_idx) AS top_ids",
         f"transform(rows, {padded}) AS rows",
         f"transform(top, {padded}) AS top",
     )

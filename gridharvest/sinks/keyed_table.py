@@ -56,9 +56,9 @@ class KeyedTable:
         """The table as it is now; later changes don't alter the result."""
         return self._rows(self._latest(self._parts()))
 
-    def written(self, version: int | None = None) -> DataFrame:
-        """The rows that one version wrote; or, without a join, the current rows and some replaced ones."""
-        return self._rows(self._scan(self._parts() if version is None else [f"change-{version}"]))
+    def written(self, version: int) -> DataFrame:
+        """The rows that one version wrote."""
+        return self._rows(self._scan([f"change-{version}"]))
 
     def _finished(self, prefix: str) -> list[int]:
         return finished_parts(self._spark, self._folder, prefix)

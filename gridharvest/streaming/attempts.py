@@ -7,6 +7,7 @@ from gridharvest.functions.expressions import named, quoted
 from gridharvest.functions.times import hour_start, since_epoch
 from gridharvest.sinks.keyed_table import KeyedTable
 from gridharvest.sources.tables import BLOCK, LATTICE, STREAM
+from gridharvest.streaming.bucketed_log import BucketedLog
 from gridharvest.streaming.live_table import LiveTable
 
 RETRY_WITHIN = "INTERVAL 600 SECONDS"
@@ -38,7 +39,7 @@ def live_retries(attempts: DataFrame, folder: str) -> LiveTable:
     """Each fruitless lattice attempt with the first stream attempt at its block within `RETRY_WITHIN`, if any.
 
     A stream-stream outer join would hold a waiting attempt back until a watermark passed, and then
-    miss a late retry. Here attempts gather per block and time slot, a retry also in the slot before
+    miss a late retry. Here attempts are logged by block and time slot, a retry also in the slot before
     its own, and a slot is paired afresh whenever it changes.
     """
 
@@ -46,22 +47,25 @@ def live_retries(attempts: DataFrame, folder: str) -> LiveTable:
         return f"{since_epoch(moment)} div {RETRY_WITHIN}"
 
     slots = f"sequence({slot(f'IF(is_retry, started_at - {RETRY_WITHIN}, started_at)')}, {slot('started_at')})"
-    gathered = (
+    slotted = (
         attempts.selectExpr("*", f"engine = {quoted(STREAM)} AS is_retry")
         .where(f"is_retry OR engine = {quoted(LATTICE)} AND status IN ('error', 'empty')")
-        .selectExpr("*", f"explode({slots}) AS slot")
-        .groupBy(*BLOCK, "slot")
-        .agg(*named(attempts="collect_set(struct(attempt_id, is_retry, status, started_at))"))
+        .selectExpr(*BLOCK, "attempt_id", "is_retry", "status", "started_at", f"explode({slots}) AS slot")
     )
-    return LiveTable(gathered, folder, ["attempt_id"], _pair_with_retries)
+    log = BucketedLog(attempts.sparkSession, f"{folder}/attempts", [*BLOCK, "slot"])
 
+    def apply(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+        log.append(batch, batch_id)
+        table.replace(_with_retries(log.touched_by(batch_id).distinct()), version=batch_id)
 
-def _pair_with_retries(table: KeyedTable, slots: DataFrame, batch_id: int) -> None:
+    return LiveTable(slotted, folder, ["attempt_id"], apply)
+
+
+def _with_retries(slotted: DataFrame) -> DataFrame:
     backwards = Window.partitionBy(*BLOCK, "slot").orderBy(*map(F.desc, ["started_at", "is_retry", "attempt_id"]))
     next_retry = F.expr("last(IF(is_retry, struct(attempt_id, status, started_at), NULL), true)").over(backwards)
-    paired = (
-        slots.selectExpr(*BLOCK, "slot", "inline(attempts)")
-        .withColumn("retry", next_retry)
+    return (
+        slotted.withColumn("retry", next_retry)
         .where("NOT is_retry")
         .withColumn("retry", F.expr(f"IF(retry.started_at <= started_at + {RETRY_WITHIN}, retry, NULL)"))
         .selectExpr(
@@ -72,4 +76,3 @@ def _pair_with_retries(table: KeyedTable, slots: DataFrame, batch_id: int) -> No
             "retry.started_at AS retry_started_at",
         )
     )
-    table.replace(paired, version=batch_id)

@@ -1,0 +1,51 @@
+"""The rows that a stream has brought so far, kept in Parquet rather than in its state."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridharvest.sinks.keyed_table import write_part
+from gridharvest.sources.files import finished_parts
+
+BUCKETS_PER_PARTITION = 4
+
+
+class BucketedLog:
+    """Batches of rows, each partitioned by a hash of the key, so that a small batch leads to few earlier files.
+
+    The number of buckets follows the session's shuffle partitions at the first batch, and then stays.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: list[str]):
+        self._spark = spark
+        self._folder = folder
+        self._key = key
+        self._schema = None
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch, or replace it if it is run again."""
+        bucketed = rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(self._key)}), {self._buckets(rows)})) AS bucket")
+        write_part(bucketed.hint("rebalance", "bucket"), self._folder, "batch", batch_id, "bucket")
+        self._schema = bucketed.schema
+
+    def keys_of(self, batch_id: int) -> DataFrame:
+        """The distinct keys of the batch just appended."""
+        return self._batch(batch_id).select(self._key).distinct()
+
+    def touched_by(self, batch_id: int) -> DataFrame:
+        """All rows, with any copies, that share a key with the batch just appended. Only its buckets are opened."""
+        batch = self._batch(batch_id)
+        buckets = [bucket for (bucket,) in batch.select("bucket").distinct().collect()]
+        rows = batch.drop("bucket")
+        if not buckets:
+            return rows
+        paths = [f"{self._folder}/batch-*/bucket={bucket}" for bucket in buckets]
+        logged = self._spark.read.schema(rows.schema).parquet(*paths, recursiveFileLookup=True)
+        return logged.join(self.keys_of(batch_id), self._key, "left_semi")
+
+    def _batch(self, batch_id: int) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(f"{self._folder}/batch-{batch_id}")
+
+    def _buckets(self, rows: DataFrame) -> int:
+        if not finished_parts(self._spark, self._folder, "buckets"):
+            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            write_part(rows.limit(0), self._folder, "buckets", BUCKETS_PER_PARTITION * partitions)
+        return finished_parts(self._spark, self._folder, "buckets")[0]

@@ -1,65 +1,55 @@
 """Grids that are laid out again whenever more of their cells land.
 
-The state is the packed bands of `operators.grids`. A batch yields the bands that changed, and for all
-but tall grids that is the whole grid. The bands of tall grids are also kept in a side table, from
-which their unchanged bands are fetched.
+These streams have no state. The cells go to a bucketed log, and a batch lays out just the grids that it adds to.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from gridharvest.functions.expressions import once
+from gridharvest.functions.numbers import is_number_like
+from gridharvest.functions.text import clean_text
 from gridharvest.operators.cascade import winning_engines
-from gridharvest.operators.grids import BAND, BAND_ROWS, banded_cells, lay_out_bands, layouts, pack_bands
+from gridharvest.operators.grids import BAND_ROWS, lay_out, layouts
 from gridharvest.operators.unpivot import unpivot
 from gridharvest.sinks.keyed_table import KeyedTable
-from gridharvest.sources.tables import GRID
+from gridharvest.sources.tables import CELL, GRID
+from gridharvest.streaming.bucketed_log import BucketedLog
 from gridharvest.streaming.live_table import LiveTable
 
 
 def live_indicators(raw_cells: DataFrame, folder: str, band_rows: int = BAND_ROWS) -> LiveTable:
     """The unpivoted rows of every grid. Late cells replace all of a grid's rows, or leave it with none."""
-    apply = _regridding(raw_cells, folder, lambda grids, touched: unpivot(grids, *GRID))
-    return LiveTable(_changed_bands(raw_cells, band_rows), folder, GRID, apply)
+    cells = raw_cells.select(*CELL, "source_page", "text")
+    apply = _regridding(cells, folder, band_rows, lambda grids, touched: unpivot(grids, *GRID))
+    return LiveTable(cells, folder, GRID, apply)
 
 
 def live_block_engines(raw_cells: DataFrame, folder: str, band_rows: int = BAND_ROWS) -> LiveTable:
-    """The engine that currently wins each block, judged from the stored size of every grid."""
+    """The engine that currently wins each block, judged from the stored size of every grid.
+
+    A body's size depends only on which cells are empty and which are numbers, so that is all that is logged.
+    """
 
     def sizes(grids: DataFrame, touched: DataFrame) -> DataFrame:
         # The zeros keep a block known even if none of its grids holds any text.
         return layouts(grids).selectExpr(*GRID, "body_rows").union(touched.selectExpr(*GRID, "0"))
 
-    apply = _regridding(raw_cells, folder, sizes)
-    return LiveTable(_changed_bands(raw_cells, band_rows), folder, GRID, apply, view=winning_engines)
-
-
-def _changed_bands(raw_cells: DataFrame, band_rows: int) -> DataFrame:
-    """Packed bands with `is_tall`. A cell beyond the first band tells that band so with an empty cell."""
-    cells = (
-        banded_cells(raw_cells, band_rows)
-        .selectExpr("*", "band != 0 AS is_tall", "explode(IF(band = 0, array(band), array(band, 0))) AS target")
-        .selectExpr("* EXCEPT (band, text)", "target AS band", "IF(target = band, text, '') AS text")
-    )
-    return pack_bands(cells, is_tall="bool_or(is_tall)")
+    kind = f"CASE WHEN text = '' THEN '' WHEN {is_number_like('text')} THEN '0' ELSE 'x' END"
+    cleaned = raw_cells.selectExpr(*CELL, once(text=clean_text("text")))
+    cells = cleaned.selectExpr(*CELL, "'' AS source_page", f"{kind} AS text")
+    return LiveTable(cells, folder, GRID, _regridding(cells, folder, band_rows, sizes), view=winning_engines)
 
 
 def _regridding(
-    raw_cells: DataFrame, folder: str, derive: Callable[[DataFrame, DataFrame], DataFrame]
+    cells: DataFrame, folder: str, band_rows: int, derive: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> Callable[[KeyedTable, DataFrame, int], None]:
-    tall_bands = KeyedTable(raw_cells.sparkSession, f"{folder}/tall_bands", BAND)
+    log = BucketedLog(cells.sparkSession, f"{folder}/cells", GRID)
 
-    def apply(table: KeyedTable, bands: DataFrame, batch_id: int) -> None:
-        bands.persist()
-        try:
-            tall = bands.where("is_tall")
-            if tall.count():
-                tall_bands.replace(tall, version=batch_id)
-                grids = lay_out_bands(bands.where("NOT is_tall"), tall_bands.read().join(tall, GRID, "left_semi"))
-            else:
-                grids = lay_out_bands(bands)
-            table.replace(derive(grids, bands), cleared=bands, version=batch_id)
-        finally:
-            bands.unpersist()
+    def apply(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+        log.append(batch, batch_id)
+        touched = log.keys_of(batch_id)
+        table.replace(derive(lay_out(log.touched_by(batch_id), band_rows), touched), cleared=touched, version=batch_id)
 
     return apply

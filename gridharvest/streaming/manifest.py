@@ -9,6 +9,7 @@ from gridharvest.operators.overviews import topic_mentions
 from gridharvest.operators.topics import Topics
 from gridharvest.sinks.keyed_table import KeyedTable
 from gridharvest.sources.tables import PAGE
+from gridharvest.streaming.bucketed_log import BucketedLog
 from gridharvest.streaming.live_table import LiveTable
 
 
@@ -27,13 +28,10 @@ def live_topic_pages(page_text: DataFrame, folder: str, report_files: DataFrame,
 
 def live_history(edits: DataFrame, folder: str) -> LiveTable:
     """What each edited manifest row said at any time. A batch rebuilds the history of the rows it edits."""
-    log = KeyedTable(edits.sparkSession, f"{folder}/edits", ["edit_id"])
+    log = BucketedLog(edits.sparkSession, f"{folder}/edits", ["manifest_pos"])
 
     def apply(history: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-        log.replace(batch, version=batch_id)
-        touched = log.written(batch_id).select("manifest_pos")
-        # Copies of an edit are equal, so the log needs no merging.
-        their_edits = log.written().join(touched, "manifest_pos", "left_semi")
-        history.replace(version_history(their_edits), version=batch_id)
+        log.append(batch, batch_id)
+        history.replace(version_history(log.touched_by(batch_id)), version=batch_id)
 
     return LiveTable(edits, folder, ["edit_id"], apply)

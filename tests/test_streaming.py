@@ -10,6 +10,7 @@ from gridharvest.__main__ import main
 from gridharvest.plans.equivalent_sql import equivalent_sql
 from gridharvest.sources.tables import table_path
 from gridharvest.streaming.attempts import live_retries
+from gridharvest.streaming.bucketed_log import BucketedLog
 from gridharvest.streaming.grids import live_indicators
 from gridharvest.streaming.live_table import read_inbox
 from gridharvest.streaming.manifest import live_history
@@ -49,6 +50,19 @@ def test_late_cells_can_take_all_of_a_grids_rows_away(spark, tmp_path):
     cells = grid([["", "A", "B"], ["Wells", "1", "2", "word", "word"]])
     assert deliver(spark, tmp_path, live_indicators, "raw_cells", cells[:-2]).count() == 2
     assert deliver(spark, tmp_path, live_indicators, "raw_cells", cells[-2:]).isEmpty()
+    assert not (tmp_path / "progress" / "state").exists()
+
+
+def test_a_small_batch_opens_only_its_own_buckets_of_the_log(spark, tmp_path):
+    log = BucketedLog(spark, str(tmp_path), ["key"])
+    log.append(spark.range(200).selectExpr("id % 100 AS key", "id"), 0)
+    for _ in range(2):
+        log.append(spark.sql("SELECT 7L AS key, -1L AS id"), 1)
+    touched = log.touched_by(1)
+    assert sorted(tuples(touched, "id")) == [(-1,), (7,), (107,)]
+    assert len({Path(file).parent.name for file in touched.inputFiles()}) == 1 < len(list(tmp_path.glob("batch-0/b*")))
+    log.append(touched.limit(0), 2)
+    assert log.touched_by(2).isEmpty()
 
 
 def test_a_batch_that_was_written_but_not_recorded_counts_once(spark, tmp_path):
