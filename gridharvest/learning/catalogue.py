@@ -2,11 +2,12 @@
 
 A name is a *subject* and perhaps a qualifier: "Fines paid, joint ventures". Subjects mean the same if
 
-  * their words are the same up to order, filler words, plurals and `SYNONYMS`;
+  * their words are the same up to filler words, plurals, `SYNONYMS` and the order between `DIRECTION_WORDS`;
   * one is rare and a few keystrokes away from one that is widely used; or
   * several sources print the very same figures under both, as happens when an indicator is renamed.
 
 These links are followed to any length, and each group is called by its most widely used subject.
+Captions that only name a unit, such as "in MWh", are no indicators and stay outside.
 """
 
 from pyspark.sql import DataFrame
@@ -36,7 +37,9 @@ SYNONYMS = (
     ("effluent", "wastewater"),
     ("donation", "giving"),
 )
-FILLER_WORDS = ("a", "an", "and", "at", "by", "for", "from", "in", "number", "of", "on", "the", "to")
+FILLER_WORDS = ("a", "an", "and", "at", "by", "for", "in", "number", "of", "on", "the")
+# Words whose two sides can't be swapped.
+DIRECTION_WORDS = ("from", "into", "per", "to")
 # What sets a qualifier off from its subject.
 QUALIFIER_START = r"(?:, | [-–—] | \(|:)"
 
@@ -65,9 +68,12 @@ def aligned_names(uses: DataFrame) -> DataFrame:
     """Each name with its `catalogue_kpi`, its `qualifier`, and what it was `matched_by`.
 
     A name that matches nothing stands for itself; `in_catalogue` says whether enough sources use it.
+    A unit caption is `matched_by` "unit" and has no `catalogue_kpi`.
     """
     uses = checkpointed(uses)
-    names = checkpointed(_split_names(uses))
+    names = checkpointed(_with_captions_marked(_split_names(uses), uses))
+    captions = names.where("is_caption").selectExpr("kpi", "n_rows", "NULL", "qualifier", "'unit'", "false")
+    names = names.where("NOT is_caption")
     uses = uses.join(names.select("kpi", "form"), "kpi")
     subjects = checkpointed(
         uses.groupBy("form").agg(*named(n_sources="count(DISTINCT source)")).selectExpr("*", f"{_gist('form')} AS gist")
@@ -90,7 +96,7 @@ def aligned_names(uses: DataFrame) -> DataFrame:
         WHEN gist = entry.gist THEN 'wording'
         WHEN corrected IS NOT NULL THEN 'spelling'
         ELSE 'figures' END"""
-    return attach(grouped, entries, "group").selectExpr(
+    aligned = attach(grouped, entries, "group").selectExpr(
         "kpi",
         "n_rows",
         "entry.subject AS catalogue_kpi",
@@ -98,6 +104,7 @@ def aligned_names(uses: DataFrame) -> DataFrame:
         f"{matched_by} AS matched_by",
         f"entry.n_sources >= {MIN_SOURCES} AS in_catalogue",
     )
+    return aligned.union(captions)
 
 
 def _split_names(uses: DataFrame) -> DataFrame:
@@ -113,14 +120,26 @@ def _split_names(uses: DataFrame) -> DataFrame:
     )
 
 
+def _with_captions_marked(names: DataFrame, uses: DataFrame) -> DataFrame:
+    """A caption opens with a small "in", or is a text that is given as a unit more often than as a name."""
+    units = uses.selectExpr("explode(split(unit, '; ')) AS bare").groupBy("bare").agg(*named(unit_rows="count(*)"))
+    is_caption = "subject RLIKE '^in( [^ ]+){1,2}$' OR coalesce(unit_rows, 0) > n_rows"
+    return (
+        names.selectExpr("*", "btrim(regexp_replace(subject, '^(?i)in ', ''), '()') AS bare")
+        .join(units, "bare", "left")
+        .selectExpr(*names.columns, f"{is_caption} AS is_caption")
+    )
+
+
 def _gist(form: str) -> str:
-    """The form's telling words, each in the singular and under its first synonym, in sorted order."""
-    words = f"array_except({distinct_words(form, r'[\p{L}\p{N}]+')}, array({quoted(*FILLER_WORDS)}))"
+    """The form's telling words, each in the singular and under its first synonym, sorted between direction words."""
+    words = f"array_except({distinct_words('part', r'[\p{L}\p{N}]+')}, array({quoted(*FILLER_WORDS)}))"
     singular = "regexp_replace(regexp_replace(word, '(?<=..)ies$', 'y'), '(?<=..[^s])s$', '')"
     thesaurus = ", ".join(quoted(word, first) for first, *others in SYNONYMS for word in others)
     standard = f"coalesce(try_element_at(map({thesaurus}), word), word)"
     plain = f"transform(transform({words}, word -> {singular}), word -> {standard})"
-    return f"array_join(sort_array(array_distinct({plain})), ' ')"
+    parts = f"split({form}, {quoted(rf'\b(?=(?:{"|".join(DIRECTION_WORDS)})\b)')})"
+    return f"array_join(transform({parts}, part -> array_join(sort_array(array_distinct({plain})), ' ')), ' > ')"
 
 
 def _shared(links: DataFrame) -> DataFrame:
@@ -131,20 +150,22 @@ def _shared(links: DataFrame) -> DataFrame:
 def _same_figures(uses: DataFrame, subjects: DataFrame) -> DataFrame:
     """Links between two subjects that share telling figures in at least half the sources of the rarer one.
 
-    A total repeats the figure of a table's only row without being another name for it.
+    Every subject of a figure is set against the most widely used one. A total repeats the figure of a table's
+    only row without being another name for it.
     """
+    figure = ["source", "period", "unit", "value_num"]
     digits = "length(btrim(translate(substring_index(string(value_num), 'E', 1), '-.', ''), '0'))"
-    sources = subjects.select("form", "n_sources")
-    return (
+    telling = checkpointed(
         uses.where(f"{digits} >= {TELLING_DIGITS} AND value_num NOT BETWEEN 1900 AND 2099 AND form != 'total'")
-        .groupBy("source", "period", "unit", "value_num")
-        .agg(*named(low="min(xxhash64(form))", high="max(xxhash64(form))"))
-        .where("low != high")
-        .groupBy("low", "high")
+        .join(subjects, "form")
+        .selectExpr(*figure, "struct(n_sources, form) AS own")
+    )
+    shared = telling.groupBy(*figure).agg(*named(widest="max(own)", rarest="min(own)")).where("widest != rarest")
+    return (
+        attach(telling, shared, figure)
+        .where("own != widest")
+        .groupBy("own", "widest")
         .agg(*named(n_agreeing="least(count(DISTINCT source), count(DISTINCT value_num))"))
-        .where(f"n_agreeing >= {MIN_SOURCES}")
-        .join(sources.selectExpr("form AS a", "xxhash64(form) AS low", "n_sources AS a_sources"), "low")
-        .join(sources.selectExpr("form AS b", "xxhash64(form) AS high", "n_sources AS b_sources"), "high")
-        .where("2 * n_agreeing >= least(a_sources, b_sources)")
-        .select("a", "b")
+        .where(f"n_agreeing >= {MIN_SOURCES} AND 2 * n_agreeing >= own.n_sources")
+        .selectExpr("own.form AS a", "widest.form AS b")
     )

@@ -1,15 +1,13 @@
-"""Recurring kinds of table, found by clustering grids on their wording and shape."""
+"""Recurring kinds of table, found by clustering grids on their wording and shape.
 
-import json
-import math
+Grids and their terms form a graph, in which family labels propagate: a grid starts in the family of its
+weightiest term, each term then sides with the family that uses it most, and each grid with the family that its
+terms side with. All terms take part, and the number of families comes from the data.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import let, named, once, quoted
+from gridharvest.functions.expressions import let, named, once, over
 from gridharvest.functions.numbers import first_calendar_year
 from gridharvest.functions.text import distinct_words
 from gridharvest.operators.scaling import attach
@@ -17,31 +15,27 @@ from gridharvest.operators.topics import Topics
 from gridharvest.sources.tables import GRID
 from gridharvest.workspace import checkpointed
 
-FAMILIES = 32
-# The commonest terms describe the grids; their number bounds the size of the cluster centres.
-VOCABULARY = 1024
+PASSES = 4
 TERMS_SHOWN = 6
-# A family is a new kind if it has this many grids and no topic's keywords occur in this share of them.
-MIN_GRIDS = 5
+# A family is a new kind if most of its grids have a body, these are this many and lie in this many documents,
+# and no topic's keywords occur in this share of the family.
+MIN_GRIDS, MIN_DOCUMENTS = 5, 3
 COVERED_SHARE = 0.25
 
 
-def table_families(grids: DataFrame, topics: Topics, families: int = FAMILIES, seed: int = 0) -> DataFrame:
+def table_families(grids: DataFrame, topics: Topics, passes: int = PASSES) -> DataFrame:
     """Each grid with its `family_id`, and that family's size, typical terms and nearest topic.
 
-    `is_new_kind` marks the families that recur although no topic covers them. Grids are TF-IDF
-    vectors of the words in their labels and of a few terms for their shape, clustered by k-means.
+    `is_new_kind` marks the families that recur although no topic covers them. A grid's terms are the words of
+    its labels and a few for its shape.
     """
     bands = checkpointed(_worded_bands(grids))
-    counts = bands.selectExpr("explode(terms) AS term").groupBy("term").count()
-    vocabulary = dict(counts.orderBy(F.desc("count"), "term").take(VOCABULARY))
-    described = checkpointed(_described_grids(bands, list(vocabulary), topics))
-    if vocabulary:
-        assigned = _clustered(described, vocabulary, families, seed)
-    else:
-        assigned = described.selectExpr("*", "0 AS family_id", "terms AS family_terms")
-    assigned = checkpointed(assigned.selectExpr(*GRID, "topics", "family_id", "family_terms"))
-    return attach(assigned.drop("topics"), _coverage(assigned), "family_id")
+    terms = checkpointed(_weighted_terms(bands))
+    members = terms.groupBy(*GRID).agg(*named(family_id="xxhash64(max(struct(weight, term)).term)"))
+    for _ in range(passes):
+        members = checkpointed(_moved(members, terms))
+    summary = _coverage(members, bands, topics).join(_typical_terms(members, terms), "family_id")
+    return attach(members, summary, "family_id")
 
 
 def _worded_bands(grids: DataFrame) -> DataFrame:
@@ -49,60 +43,55 @@ def _worded_bands(grids: DataFrame) -> DataFrame:
     wording = let("name_col", "kpi_col", f"concat_ws(' | ', {header}, {names})")
     shape = f"""array(
         concat('[', least(size(col_ids), 8), ' columns]'),
-        concat('[', CASE WHEN body_rows = 0 THEN 'no' WHEN body_rows < 16 THEN 'short' ELSE 'long' END, ' body]'),
+        concat('[', IF(n_rows < 16, 'short', 'long'), ']'),
         IF(exists(labels, label -> {first_calendar_year("label")} IS NOT NULL), '[by year]', '[not by year]'))"""
-    return grids.selectExpr(*GRID, once(text=wording, shape=shape)).selectExpr(
-        *GRID, "text", f"concat({distinct_words('text')}, shape) AS terms"
+    return grids.selectExpr(*GRID, "rows_before", "body_rows", once(text=wording, shape=shape)).selectExpr(
+        "* EXCEPT (shape)", f"concat({distinct_words('text')}, shape) AS terms"
     )
 
 
-def _described_grids(bands: DataFrame, vocabulary: list[str], topics: Topics) -> DataFrame:
-    """Per grid, its `terms` from the vocabulary and the `topics` it mentions; both sets are bounded."""
-    terms = bands.selectExpr(*GRID, "explode(terms) AS term").where(f"term IN ({quoted('', *vocabulary)})")
-    mentioned = topics.keyword_hits(bands.drop("terms")).drop("keyword")
+def _weighted_terms(bands: DataFrame) -> DataFrame:
+    """A term weighs more the fewer grids but the more documents use it, so one issuer's site names count little."""
+    terms = bands.selectExpr(*GRID, "explode(terms) AS term").distinct()
+    n_grids = bands.where("rows_before = 0").count()
+    weight = f"power(ln({n_grids + 1} / count(*)) * ln(count(DISTINCT doc) + 0.5D), 2)"
+    return attach(terms, terms.groupBy("term").agg(*named(weight=weight)), "term")
+
+
+def _moved(members: DataFrame, terms: DataFrame) -> DataFrame:
+    """A term that is spread over many families has little say. Votes are whole numbers, so their sums repeat."""
+    uses = terms.join(members, GRID).groupBy("term", "family_id").count()
+    sides = uses.groupBy("term").agg(
+        *named(family_id="max(struct(count, family_id)).family_id", share="max(count) / sum(count)")
+    )
+    votes = attach(terms, sides, "term").groupBy(*GRID, "family_id")
+    totals = votes.agg(*named(votes="sum(bigint(1000 * weight * sqrt(share)))"))
+    return totals.groupBy(*GRID).agg(*named(family_id="max(struct(votes, family_id)).family_id"))
+
+
+def _typical_terms(members: DataFrame, terms: DataFrame) -> DataFrame:
+    uses = terms.join(members, GRID).groupBy("family_id", "term", "weight").count()
     return (
-        terms.unionByName(mentioned, allowMissingColumns=True)
-        .groupBy(*GRID)
-        .agg(*named(terms="collect_set(term)", topics="collect_set(table_name)"))
-        .sortWithinPartitions(*GRID)
+        uses.selectExpr("*", f"row_number() {over('family_id', order='count * weight DESC, term')} AS place")
+        .where(f"place <= {TERMS_SHOWN}")
+        .groupBy("family_id")
+        .agg(*named(family_terms="sort_array(collect_list(struct(place, term))).term"))
     )
 
 
-def _clustered(described: DataFrame, vocabulary: dict[str, int], families: int, seed: int) -> DataFrame:
-    terms = list(vocabulary)
-    n_grids = described.count()
-    # A term that hardly recurs can't define a kind of table, so weights fall off at both ends.
-    weights = [
-        math.log1p(n_grids / count) * min(1, count / (MIN_GRIDS + n_grids / 200)) for count in vocabulary.values()
-    ]
-    vectors = described
-    for step in (
-        CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="present"),
-        ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ):
-        vectors = step.transform(vectors)
-    k = max(2, min(families, n_grids // MIN_GRIDS))
-    model = KMeans(k=k, seed=seed, maxIter=10, tol=0.01, predictionCol="family_id").fit(vectors)
-    typical = [
-        [terms[i] for i in (-centre).argsort()[:TERMS_SHOWN] if centre[i] > 0] for centre in model.clusterCenters()
-    ]
-    family_terms = F.from_json(F.lit(json.dumps(typical)), "array<array<string>>")[F.col("family_id")]
-    return model.transform(vectors).withColumn("family_terms", family_terms)
-
-
-def _coverage(assigned: DataFrame) -> DataFrame:
-    # A null topic counts all of a family's grids in the same pass.
-    mentions = assigned.selectExpr("family_id", "explode(array_append(topics, NULL)) AS topic")
-    counts = mentions.groupBy("family_id", "topic").count()
+def _coverage(members: DataFrame, bands: DataFrame, topics: Topics) -> DataFrame:
+    mentions = topics.keyword_hits(bands.select(*GRID, "text")).select(*GRID, "table_name").distinct()
+    per_topic = mentions.join(members, GRID).groupBy("family_id", "table_name").count()
+    nearest = per_topic.groupBy("family_id").agg(
+        *named(nearest_topic="min_by(table_name, struct(-count, table_name))", mentions="max(count)")
+    )
+    recurs = f"""count_if(body_rows > 0) >= greatest({MIN_GRIDS}, count(*) div 2 + 1)
+        AND count(DISTINCT IF(body_rows > 0, doc, NULL)) >= {MIN_DOCUMENTS}"""
+    grids = bands.where("rows_before = 0").join(members, GRID)
     return (
-        counts.groupBy("family_id")
-        .agg(
-            *named(
-                family_grids="max(count)",
-                nearest_topic="min_by(topic, struct(-count, topic)) FILTER (WHERE topic IS NOT NULL)",
-                topic_share="max(IF(topic IS NULL, 0, count)) / max(count)",
-            )
-        )
-        .selectExpr("*", f"family_grids >= {MIN_GRIDS} AND topic_share < {COVERED_SHARE} AS is_new_kind")
+        grids.groupBy("family_id")
+        .agg(*named(family_grids="count(*)", recurs=recurs))
+        .join(nearest, "family_id", "left")
+        .selectExpr("*", "coalesce(mentions, 0) / family_grids AS topic_share")
+        .selectExpr("* EXCEPT (recurs, mentions)", f"recurs AND topic_share < {COVERED_SHARE} AS is_new_kind")
     )

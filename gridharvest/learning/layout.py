@@ -1,6 +1,6 @@
 """Where a grid's body starts and which column holds its labels, learned from grids that people have checked.
 
-Both are choices among a few candidates: the top rows, and the columns. Each candidate is described by
+Both are choices among candidates: all of the rows, and all of the columns. Each candidate is described by
 small whole numbers, a decision tree scores it, and a grid takes its best one. The fixed rules only
 break ties, so they are what is left when nothing has been checked.
 """
@@ -10,10 +10,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import named, quoted
+from gridharvest.functions.expressions import named, once, over, quoted
 from gridharvest.functions.numbers import CALENDAR_YEAR
 from gridharvest.functions.text import matches_whole
-from gridharvest.operators.grids import TOP_ROWS, layouts
 from gridharvest.sources.tables import GRID, LATTICE
 from gridharvest.workspace import checkpointed, run_together
 
@@ -34,19 +33,13 @@ _CELL_KINDS = {
 def learned_layouts(grids: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each grid's predicted `first_body_row` and `label_col`, as a `row_idx` and a `col_idx`."""
     kind = " ".join(f"WHEN {matches_whole('text', pattern)} THEN '{name}'" for name, pattern in _CELL_KINDS.items())
-    width = "aggregate(slice(top, 2, size(top)), 0, (letters, line) -> letters + length(line[i]))"
+    kinds = f"transform(rows, line -> transform(line, text -> CASE {kind} ELSE 'sign' END))"
+    # The top row of a grid is hardly ever part of its body, and so says nothing about a column.
+    width = "aggregate(slice(rows, IF(rows_before = 0, 2, 1), size(rows)), 0L, (sum, line) -> sum + length(line[i]))"
+    outline = [*GRID, "row_ids", "rows_before", "col_ids", "n_rows", "header_rows", "kpi_col", "filled", "worded"]
     described = checkpointed(
-        layouts(grids).selectExpr(
-            *GRID,
-            "top_ids",
-            "col_ids",
-            "n_rows",
-            "header_rows",
-            "kpi_col",
-            "filled",
-            "worded",
-            f"transform(top, line -> transform(line, text -> CASE {kind} ELSE 'sign' END)) AS kinds",
-            f"transform(col_ids, (id, i) -> {width}) AS widths",
+        grids.selectExpr(*outline, once(rows="rows")).selectExpr(
+            *outline, f"{kinds} AS kinds", f"transform(col_ids, (id, i) -> {width}) AS widths"
         )
     )
     body_starts, label_columns = run_together(
@@ -61,54 +54,76 @@ def _count(kinds: str, *wanted: str) -> str:
     return f"size(filter({kinds}, kind -> kind IN ({quoted(*wanted)})))"
 
 
-def _row_candidates(described: DataFrame) -> DataFrame:
-    """Each top row, and the row after a short grid's last, described along with its neighbours."""
+def _row_candidates(bands: DataFrame) -> DataFrame:
+    """Each row, and the place after the last, described along with its neighbours and what lies above it."""
     counts = [f"least({_count('line', kind)}, 2)" for kind in ("year", "unit", "figure", "words")]
     traits = [*counts, "least(size(array_remove(line, 'empty')), 2)", "int(line[0] = 'empty')"]
     no_row = f"array_repeat({LEVELS - 1}, {len(traits)})"
-    around = ", ".join(f"coalesce(get(profiles, place + {offset}), {no_row})" for offset in (-1, 0, 1))
-    above = "slice(kinds, 1, place)"
-    position = f"""array(
-        place,
-        int(engine = {quoted(LATTICE)}),
-        size(filter({above}, line -> array_contains(line, 'figure'))),
-        size(filter({above}, line -> size(array_remove(line, 'empty')) > 1)))"""
+
+    def first_rows(condition: str) -> str:
+        """Where a band's first such rows lie; a feature can't tell greater numbers apart."""
+        return f"slice(array_compact(transform(kinds, (line, i) -> IF({condition}, i, NULL))), 1, {LEVELS})"
+
+    profiled = bands.selectExpr(
+        "* EXCEPT (kinds)",
+        once(
+            profiles=f"transform(kinds, line -> array({', '.join(traits)}))",
+            figured=first_rows("array_contains(line, 'figure')"),
+            broad=first_rows("size(array_remove(line, 'empty')) > 1"),
+        ),
+    )
+    band, in_order = [*GRID, "rows_before"], over(*GRID, order="rows_before")
+    surroundings = profiled.selectExpr(
+        *band,
+        f"coalesce(lag(element_at(profiles, -1)) {in_order}, {no_row}) AS above",
+        f"coalesce(lead(profiles[0]) {in_order}, {no_row}) AS below",
+        *(f"int(sum(size({rows})) {in_order}) - size({rows}) AS {rows}_before" for rows in ("figured", "broad")),
+    )
+    earlier = ", ".join(f"{rows}_before + size(filter({rows}, i -> i < place))" for rows in ("figured", "broad"))
+    position = f"array(rows_before + place, int(engine = {quoted(LATTICE)}), {earlier})"
+    neighbours = {-1: "above", 0: "below", 1: "below"}
+    around = ", ".join(f"coalesce(get(profiles, place + {offset}), {edge})" for offset, edge in neighbours.items())
     return (
-        described.selectExpr("*", f"transform(kinds, line -> array({', '.join(traits)})) AS profiles")
-        .selectExpr("*", f"explode(sequence(0, least(size(kinds), {TOP_ROWS - 1}))) AS place")
+        profiled.join(surroundings, band)
+        .selectExpr("*", "explode(sequence(0, size(row_ids) - int(rows_before + size(row_ids) < n_rows))) AS place")
         .selectExpr(
             *GRID,
-            "greatest(coalesce(get(top_ids, place), try_add(array_max(top_ids), 1)), 0) AS candidate",
-            "place = header_rows AS by_rule",
+            "greatest(coalesce(get(row_ids, place), try_add(element_at(row_ids, -1), 1)), 0) AS candidate",
+            "rows_before + place = header_rows AS by_rule",
             f"concat({position}, {around}) AS traits",
         )
     )
 
 
-def _column_candidates(described: DataFrame) -> DataFrame:
-    words = "transform(col_ids, (id, i) -> size(filter(slice(kinds, 2, size(kinds)), line -> line[i] = 'words')))"
-    traits = """array(
+def _column_candidates(bands: DataFrame) -> DataFrame:
+    """Each column, described by its cells in all rows and by how these compare with the other columns'."""
+    words = "size(filter(slice(kinds, IF(rows_before = 0, 2, 1), size(kinds)), line -> line[i] = 'words'))"
+    tallies = "arrays_zip(col_ids, filled, worded, widths, words)"
+    columns = (
+        bands.selectExpr("*", f"transform(col_ids, (id, i) -> {words}) AS words")
+        .selectExpr(*GRID, "n_rows", "kpi_col", f"posexplode({tallies}) AS (place, tally)")
+        .groupBy(*GRID, "n_rows", "kpi_col", "place", "tally.col_ids", "tally.filled", "tally.worded")
+        .agg(*named(width="sum(tally.widths)", words="sum(tally.words)"))
+    )
+    to_the_left = over(*GRID, order="place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    traits = f"""array(
         place,
         int(place = kpi_col),
-        int(widths[place] = array_max(widths)),
-        int(words[place] = array_max(words)),
-        size(filter(slice(words, 1, place), n -> 2 * n >= size(kinds) - 1)),
-        int(4 * words[place] / size(kinds)),
-        int(4L * worded[place] / filled[place]),
-        int(4L * filled[place] / n_rows))"""
-    return (
-        described.selectExpr("*", f"{words} AS words")
-        .selectExpr("*", "posexplode(col_ids) AS (place, candidate)")
-        .selectExpr(*GRID, "candidate", "place = kpi_col AS by_rule", f"{traits} AS traits")
-    )
+        int(width = max(width) {over(*GRID)}),
+        int(words = max(words) {over(*GRID)}),
+        int(count(IF(2 * words >= n_rows - 1, 1, NULL)) {to_the_left}),
+        int(4 * words / n_rows),
+        int(4L * worded / filled),
+        int(4L * filled / n_rows))"""
+    return columns.selectExpr(*GRID, "col_ids AS candidate", "place = kpi_col AS by_rule", f"{traits} AS traits")
 
 
 def _with_features(candidates: DataFrame) -> DataFrame:
-    vector = array_to_vector(F.expr(f"transform(traits, trait -> double(least(trait, {LEVELS - 1})))"))
-    return candidates.withColumn("features", vector)
+    return candidates.withColumn("features", array_to_vector(F.col("traits")))
 
 
 def _best_candidates(candidates: DataFrame, reviews: DataFrame, target: str) -> DataFrame:
+    candidates = candidates.withColumn("traits", F.expr(f"transform(traits, trait -> least(trait, {LEVELS - 1}))"))
     examples = checkpointed(
         candidates.join(reviews.where(f"{target} IS NOT NULL"), GRID)
         .groupBy("traits", *named(label=f"double(candidate = {target})"))
@@ -117,8 +132,9 @@ def _best_candidates(candidates: DataFrame, reviews: DataFrame, target: str) ->
     score = F.lit(0)
     if example := examples.first():
         categories = [{"idx": index, "num_vals": LEVELS} for index in range(len(example.traits))]
+        # The tree wants at least as many rows as a feature has levels. Copies of all rows change no share.
         training = (
-            _with_features(examples)
+            _with_features(examples.selectExpr("*", f"explode(sequence(1, {LEVELS}))"))
             .withMetadata("features", {"ml_attr": {"attrs": {"nominal": categories}, "num_attrs": len(categories)}})
             .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
         )

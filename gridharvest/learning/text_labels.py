@@ -1,12 +1,9 @@
 """Topics for pages and categories for indicators, learned from the ones that people have labelled."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import named
+from gridharvest.functions.expressions import named, over
 from gridharvest.functions.text import clean_text, distinct_words
 from gridharvest.operators.facts import usable_rows
 from gridharvest.operators.pages import distinct_pages
@@ -15,34 +12,44 @@ from gridharvest.operators.topics import listed_topics
 from gridharvest.sources.tables import PAGE
 from gridharvest.workspace import checkpointed
 
-# These two bound the size of the model that goes to every task. Rarer labels are never guessed.
-HASHED_TOKENS = 1 << 15
-GUESSED_LABELS = 256
+# A token's probability under a label is this much its share of all tokens, and otherwise its share of the label's.
+SMOOTHING = 0.1
+# Log probabilities are added as whole multiples of this, so that their order doesn't matter.
+_PRECISION = 1e-6
 
 
 def guess_labels(examples: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the likeliest `guess` for each row's `tokens`, and its probability as `confidence`.
+    """Swap each row's `tokens` for the likeliest `guess` and its probability, `confidence`.
 
-    The model is naive Bayes over `examples` with `tokens`, `label` and `weight`. It takes one pass and
-    no random numbers, so a rerun guesses the same. Without examples both columns are null.
+    The model is naive Bayes over `examples` with `tokens`, `label` and `weight`. It is a table that the rows'
+    tokens are joined to, so there may be any number of labels and tokens. The other columns must tell the rows
+    apart. A rerun guesses the same. Without examples both columns are null.
     """
-    by_weight = examples.groupBy("label").agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "label")
-    labels = [row.label for row in by_weight.take(GUESSED_LABELS)]
-    if not labels:
-        return rows.selectExpr("*", "string(NULL) AS guess", "double(NULL) AS confidence")
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_TOKENS, binary=True)
-    numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1).where("label >= 0")
-    model = NaiveBayes(smoothing=0.05, weightCol="weight", predictionCol="").fit(hashing.transform(numbered))
+    key = rows.drop("tokens").columns
+    # Every example has the empty token, whose counts are thus the labels' own.
+    tokens = "explode(array_union(tokens, array(''))) AS token"
+    counts = examples.selectExpr("label", "weight", tokens).groupBy("label", "token").agg(*named(count="sum(weight)"))
+    counts = checkpointed(counts)
+    totals = named(examples="sum(IF(token = '', count, 0))", tokens="sum(IF(token = '', 0, count))")
+    n_examples, n_tokens, commonest = counts.agg(*totals, F.expr("max(struct(count, label)).label")).first()
+    if commonest is None:
+        return rows.selectExpr(*key, "string(NULL) AS guess", "double(NULL) AS confidence")
+
+    # A label gains only by tokens that it was seen with. Of the labels without any, just the commonest can win.
+    lift = f"{(1 - SMOOTHING) / SMOOTHING * n_tokens}D * count / tokens / overall"
+    overall = counts.groupBy("token").agg(*named(overall="sum(count)"))
+    model = (
+        attach(attach(counts, counts.groupBy("label").agg(*totals), "label"), overall, "token")
+        .where((F.col("token") != "") | (F.col("label") == commonest))
+        .selectExpr("token", "label", "examples", f"IF(token = '', 0, bigint(log1p({lift}) / {_PRECISION})) AS gain")
+    )
+    scores = attach(rows.selectExpr(*key, tokens), model, "token").groupBy(*key, "label", "examples")
+    evidence = f"sum(exp(score - best)) + ({n_examples} - sum(examples)) * exp(-max(best))"
     return (
-        model.transform(hashing.transform(rows))
-        .withColumns({"probability": vector_to_array(F.col("probability")), "labels": F.lit(labels)})
-        # Rounding hides the order in which the model's sums happened to be added.
-        .selectExpr("*", "transform(probability, chance -> round(chance, 6)) AS chances")
-        .selectExpr(
-            *rows.columns,
-            "element_at(labels, int(array_position(chances, array_max(chances)))) AS guess",
-            "array_max(chances) AS confidence",
-        )
+        scores.agg(*named(score=f"ln(examples) + sum(gain) * {_PRECISION}"))
+        .selectExpr("*", f"max(score) {over(*key)} AS best")
+        .groupBy(*key)
+        .agg(*named(guess="max(struct(score, label)).label", confidence=f"round(1 / ({evidence}), 6)"))
     )
 
 
@@ -92,7 +99,7 @@ def propose_categories(published: DataFrame, first_year: int) -> DataFrame:
         *named(usual="min_by(label, struct(-weight, label))", share="max(weight) / sum(weight)")
     )
     proposals = (
-        guess_labels(examples, tallies.where("label IS NULL"))
+        guess_labels(examples, tallies.where("label IS NULL").select(*name, "tokens"))
         .join(seen, name, "left")
         .selectExpr(*name, "coalesce(usual, guess) AS predicted_category", "coalesce(share, confidence) AS confidence")
     )

@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
 from gridharvest.learning.catalogue import aligned_names
-from gridharvest.learning.families import table_families
-from gridharvest.learning.text_labels import propose_categories
+from gridharvest.learning.layout import learned_layouts
+from gridharvest.learning.text_labels import guess_labels, propose_categories
 from gridharvest.operators.grids import lay_out
-from gridharvest.operators.topics import Topics
 from gridharvest.plans import learned
 from gridharvest.sources.tables import GRID, read_table
 from tests.support import LANDED_AT, frame, grid, tuples, write_tables
@@ -60,6 +60,24 @@ def test_held_out_categories_are_not_learned_and_typos_are_bridged(spark):
     assert predictions(rows[2:]) == [(2, None), (3, None)]
 
 
+def test_every_one_of_many_labels_can_be_guessed(spark):
+    examples = spark.range(600).selectExpr("array('any', string(id)) AS tokens", "string(id) AS label", "id + 9 AS weight")
+    guesses = guess_labels(examples, spark.range(601).selectExpr("id", "array(string(id), 'unseen') AS tokens"))
+    assert dict(tuples(guesses, "id", "int(guess)")) == {label: label for label in range(600)} | {600: 599}
+
+
+def test_a_body_far_down_and_in_a_later_band_is_learned(spark):
+    headings = {table_idx: 7 + table_idx % 3 for table_idx in range(12)}
+    cells = [
+        cell
+        for table_idx, n_rows in headings.items()
+        for cell in grid([["", "Long", "heading"]] * n_rows + [["1", "Wells", "2"]] * 3, table_idx=table_idx)
+    ]
+    reviews = [(n, "a.pdf", "1", "lattice", n, headings[n], 1) for n in range(6)]
+    found = learned_layouts(lay_out(frame(spark, "raw_cells", cells), band_rows=4), frame(spark, "grid_reviews", reviews))
+    assert set(tuples(found, "table_idx", "first_body_row", "label_col")) == {(*each, 1) for each in headings.items()}
+
+
 def test_layouts_agree_with_held_out_reviews_and_repeat(spark, sample):
     first, second = (tuples(learned.learn_grid_layout(spark, sample)) for _ in range(2))
     assert first == second
@@ -85,32 +103,53 @@ def test_with_only_held_out_reviews_the_fixed_rules_decide(spark, tmp_path):
     ) == [(0, 2, 1), (1, 5, 1)]
 
 
-def test_a_recurring_kind_of_table_without_a_topic_is_discovered(spark):
+def test_every_recurring_kind_is_a_family_and_only_those_with_a_body_and_no_topic_are_new(spark, tmp_path):
     chance = random.Random(7)
-    kinds = {
-        "water": ["River intake", "Well intake", "Mains intake", "Rain"],
-        "fleet": ["Vans", "Lorries", "Barges", "Bikes"],
+    # Forty kinds of made-up words, which are all commoner than those of the kinds that matter here.
+    words = ["".join(chance.choices(ascii_lowercase, k=8)) for _ in range(1280)]
+    kinds = {f"kind{n}": [" ".join(words[32 * n + i : 32 * n + 32 : 4]) for i in range(4)] for n in range(40)}
+    kinds["water"] = ["River intake", "Well intake", "Mains intake", "Rain"]
+    kinds["fleet"] = ["Vans", "Lorries", "Barges", "Bikes"]
+    kinds["contents"] = ["Foreword", "Strategy", "Outlook", "Index"]
+    sizes = {kind: 16 if kind.startswith("kind") else 6 for kind in kinds}
+    cells = []
+    for kind, names in kinds.items():
+        for n in range(sizes[kind]):
+            body = [[name, "1", "" if kind == "contents" else "2"] for name in chance.sample(names, 3)]
+            cells += grid([["", "A", "B"], *body], f"{kind}/{n}.pdf")
+    folder = write_tables(tmp_path, raw_cells=cells, topic_spec=[("freshwater", "P", "C", None, ["intake"])])
+    rows = learned.discover_table_families(spark, folder).collect()
+    assert Counter((row.doc.partition("/")[0], row.family_grids, row.nearest_topic, row.is_new_kind) for row in rows) == {
+        (kind, size, "freshwater" if kind == "water" else None, kind not in ("water", "contents")): size
+        for kind, size in sizes.items()
     }
-    cells = [
-        cell
-        for kind, names in kinds.items()
-        for table_idx in range(20)
-        for cell in grid(
-            [["", "A", "B"]] + [[name, "1", "2"] for name in chance.sample(names, 3)], kind, table_idx=table_idx
-        )
-    ]
-    topics = Topics(frame(spark, "topic_spec", [("freshwater", "P", "C", None, ["intake"])]))
-    families = table_families(lay_out(frame(spark, "raw_cells", cells)), topics, families=2)
-    assert Counter(tuples(families, "doc", "family_grids", "nearest_topic", "is_new_kind")) == {
-        ("water", 20, "freshwater", False): 20,
-        ("fleet", 20, None, True): 20,
+    assert all("lorries" in row.family_terms for row in rows if row.doc.startswith("fleet"))
+
+
+def test_opposite_names_stay_apart_and_unit_captions_stay_out(spark, tmp_path):
+    entries = {
+        "Water to third parties": "Water to third parties",
+        "Water to a third party": "Water to third parties",
+        "Water from third parties": "Water from third parties",
+        "Ratio of women to men": "Ratio of women to men",
+        "Ratio of men to women": "Ratio of men to women",
+        "in MWh": None,
+        "MWh": None,
+    }
+    published = {"kpi": "Water to third parties", "unit": "MWh", "year": "2020", "published_at": LANDED_AT}
+    folder = write_tables(
+        tmp_path,
+        raw_cells=grid([["", "A", "B"], *([name, "1", "2"] for name in entries)]),
+        published_kpis=[{**published, "row_id": issuer, "issuer_id": issuer} for issuer in range(3)],
+    )
+    assert set(tuples(learned.align_kpi_meanings(spark, folder), "kpi", "catalogue_kpi", "in_catalogue")) == {
+        (name, entry, entry == published["kpi"]) for name, entry in entries.items()
     }
-    assert "lorries" in families.where("is_new_kind").first().family_terms
 
 
 def test_names_are_aligned_by_wording_spelling_and_shared_figures(spark):
     uses = [("Direct carbon releases", source, 0, "t", 1000.25 + source) for source in range(20)]
-    uses += [("Scope 1", source, 0, "t", 1000.25 + source) for source in range(4)]
+    uses += [(name, source, 0, "t", 1000.25 + source) for source in range(4) for name in ("Scope 1", "Own stacks")]
     uses += [("Scope 2", source, 0, "t", 77.0) for source in range(4)]
     variants = ["GHG emissions direct", "Direct carbn releses", "DIRECT CARBON RELEASES – abroad", "Indirect carbon"]
     uses += [(name, 99, 0, "t", None) for name in variants]
@@ -123,6 +162,7 @@ def test_names_are_aligned_by_wording_spelling_and_shared_figures(spark):
         ("Direct carbon releases", "Direct carbon releases", "", "name", True),
         ("GHG emissions direct", "Direct carbon releases", "", "wording", True),
         ("Indirect carbon", "Indirect carbon", "", "name", False),
+        ("Own stacks", "Direct carbon releases", "", "figures", True),
         ("Scope 1", "Direct carbon releases", "", "figures", True),
         ("Scope 2", "Scope 2", "", "name", True),
     ]
