@@ -6,10 +6,9 @@ few labels. Only those are joined, so a label like "Total" doesn't pair every ta
 Label sets stay one record per label throughout; no task needs a whole set.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from gridharvest.functions.expressions import named
+from gridharvest.functions.expressions import named, over
 from gridharvest.functions.pages import page_number
 from gridharvest.operators.manifest import listed_pages
 from gridharvest.operators.scaling import attach
@@ -19,25 +18,20 @@ from gridharvest.sources.tables import GRID, PAGE
 from gridharvest.workspace import checkpointed
 
 MIN_SIMILARITY = 0.6
-# The labels of a larger grid aren't ranked in one task; all of them are joined.
-RANKED_LABELS = 100_000
+# Labels are ordered by steps of frequency and then by this many hash values, so a grid of any size has few ranks.
+TIE_BREAKS = 64
 
 _LABEL_IN_YEAR_PAIR = ["issuer_id", "first_year", "label"]
 
 
-def matching_tables(
-    grids: DataFrame,
-    report_files: DataFrame,
-    min_similarity: float = MIN_SIMILARITY,
-    ranked_labels: int = RANKED_LABELS,
-) -> DataFrame:
+def matching_tables(grids: DataFrame, report_files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of an issuer's grids in consecutive years whose row labels have at least this Jaccard similarity."""
     labels = checkpointed(
         indicator_rows(grids.join(dated_reports(report_files), "doc"))
         .selectExpr(f"struct({', '.join(GRID)}) AS grid", "issuer_id", "report_year", "lower(kpi) AS label")
         .distinct()
     )
-    prefixes = checkpointed(_rarest_labels(labels, min_similarity, ranked_labels))
+    prefixes = checkpointed(_rarest_labels(labels, min_similarity))
     later = prefixes.where("is_next").selectExpr(*_LABEL_IN_YEAR_PAIR, "grid AS next_grid", "size AS next_size")
     candidates = (
         prefixes.where("NOT is_next")
@@ -82,9 +76,8 @@ def carried_pages(matches: DataFrame, raw_cells: DataFrame, manifest: DataFrame)
     )
 
 
-def _rarest_labels(labels: DataFrame, min_similarity: float, ranked_labels: int) -> DataFrame:
+def _rarest_labels(labels: DataFrame, min_similarity: float) -> DataFrame:
     """Each grid's prefix, once as the earlier and once as the later side of a pair of years."""
-    sized = attach(labels, labels.groupBy("grid").agg(*named(size="count(*)")), "grid")
 
     def in_both_roles(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", "stack(2, false, report_year, true, report_year - 1) AS (is_next, first_year)")
@@ -95,13 +88,15 @@ def _rarest_labels(labels: DataFrame, min_similarity: float, ranked_labels: int)
         .agg(*named(n_pairs="double(count_if(is_next)) * count_if(NOT is_next)"))
         .where("n_pairs > 0")
     )
-    spread = F.expr(f"IF(size > {ranked_labels}, label, '')")
-    commonest_first = Window.partitionBy("grid", "is_next", spread).orderBy(F.desc("n_pairs"), "label")
-    # A match shares at least this many labels, so dropping one fewer of the commonest leaves a shared one.
+    rank = f"int(4 * log2(n_pairs)) * {TIE_BREAKS} + pmod(hash(label), {TIE_BREAKS})"
+    ranked = checkpointed(attach(in_both_roles(labels), pairings, _LABEL_IN_YEAR_PAIR).selectExpr("*", f"{rank} AS rank"))
+    # A match shares at least this many labels, so dropping fewer of the commonest leaves a shared one.
     needed = f"ceil({min_similarity} * size)"
-    return (
-        attach(in_both_roles(sized), pairings, _LABEL_IN_YEAR_PAIR)
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(f"place >= {needed} OR size > {ranked_labels}")
-        .select(*_LABEL_IN_YEAR_PAIR, "is_next", "grid", "size")
+    kept_ranks = (
+        ranked.groupBy("grid", "is_next", "rank")
+        .count()
+        .join(labels.groupBy("grid").agg(*named(size="count(*)")), "grid")
+        .selectExpr("*", f"sum(count) {over('grid', 'is_next', order='rank DESC')} AS as_common")
+        .where(f"as_common >= {needed}")
     )
+    return ranked.join(kept_ranks, ["grid", "is_next", "rank"]).select(*_LABEL_IN_YEAR_PAIR, "is_next", "grid", "size")

@@ -111,8 +111,8 @@ def test_thin_bands_and_low_stacks_give_the_same_dataset(spark, landed, in_thin_
     assert_same_rows(kpi_rows(tables), duck.execute(equivalent_sql("extract_kpi_dataset")).fetchall())
 
 
-def test_grids_too_large_to_rank_still_find_their_matches(spark, landed, in_thin_bands, duck):
-    matches = matching_tables(in_thin_bands, read_table(spark, landed, "report_files"), ranked_labels=5)
+def test_grids_of_many_bands_find_their_matches(spark, landed, in_thin_bands, duck):
+    matches = matching_tables(in_thin_bands, read_table(spark, landed, "report_files"))
     assert_same_rows(matches, duck.execute(equivalent_sql("match_tables_across_years")).fetchall())
 
 
