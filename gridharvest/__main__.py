@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridharvest.operators.overviews import DEFAULT_YEAR
 from gridharvest.operators.topics import Topics
 from gridharvest.plans import cells, extraction, figures, grids, history, learned, manifest, pages, quality, resumable
-from gridharvest.plans.inputs import landed_tables
+from gridharvest.plans.inputs import landed, landed_tables
 from gridharvest.session import build_session
 from gridharvest.sinks.qa_summary import show_summary
 from gridharvest.sinks.raw_tables import read_raw_tables, write_table_files
@@ -48,7 +48,8 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    extraction.extract_kpi_dataset(spark, args.input, args.output, args.manifest, args.year)
+    attempts = landed(spark, args.input, "engine_attempts") if args.attempts else None
+    extraction.extract_kpi_dataset(spark, args.input, args.output, args.manifest, args.year, attempts)
     show_summary(spark, args.output)
 
 
@@ -101,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     extract = command("extract", _extract, "run the whole extraction on landed tables", **folders)
     extract.add_argument("--manifest", help="a manifest CSV file or folder, in place of the landed manifest")
     extract.add_argument("--year", **year)
+    extract.add_argument("--attempts", action="store_true", help="read engine_attempts too, and report parser errors")
 
     resume = command("resume", _resume, "start or continue an extraction in installments", **folders)
     resume.add_argument("--installments", type=int, default=resumable.INSTALLMENTS)

@@ -1,32 +1,50 @@
 """Choose each page block's tables: ruled ones if any, else unruled ones, else plain page text."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridharvest.functions.expressions import named, over, quoted
 from gridharvest.operators.grids import layouts, with_body
-from gridharvest.operators.manifest import BLOCK_PLACE, explode_pages
+from gridharvest.operators.manifest import BLOCK_PLACE, join_pages, page_strides
 from gridharvest.operators.text_tables import one_column_tables
 from gridharvest.sources.tables import BLOCK, GRID, LATTICE, PAGE, STREAM, TEXT
-from gridharvest.workspace import checkpointed
+from gridharvest.workspace import checkpointed, stored
 
 TABLE_PLACE = [*BLOCK_PLACE, "table_no"]
-TABLE_CONTENT = ["source_page", "labels", "kpi_col", "header_rows", "body_rows", "rows_before", "rows"]
+# What the choice needs to know of a table, and what the extraction does.
+TABLE_OUTLINE = ["source_page", "body_rows", "rows_before"]
+TABLE_CONTENT = [*TABLE_OUTLINE, "labels", "kpi_col", "header_rows", "rows"]
 # A block's tables are ordered in stacks of this many, so that a block of any length is spread out.
 STACK_TABLES = 4096
 # About the length of a usual table.
 SORTED_BAND_ROWS = 16
 
 
-def candidate_tables(grids: DataFrame) -> DataFrame:
-    """The laid-out grids that a block can take, cut down to what extraction needs."""
-    return with_body(grids).where(f"engine IN ({quoted(LATTICE, STREAM)})").selectExpr(*GRID, *TABLE_CONTENT)
+def of_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The rows that belong to the blocks of a stored work list, and now and then a few more.
+
+    Only a hash of each block is compared, so Spark can broadcast a long work list. Beyond that, the condition
+    on `page_block`, which always holds, lets it put a Bloom filter of the hashes before the shuffle.
+    """
+    block_hash = F.xxhash64(*BLOCK)
+    wanted = blocks.where("page_block != ''").select(block_hash.alias("wanted"))
+    return rows.join(wanted, block_hash == F.col("wanted"), "left_semi")
+
+
+def candidate_tables(grids: DataFrame, content: list[str] = TABLE_CONTENT) -> DataFrame:
+    """The laid-out grids that a block can take, cut down to their key and `content`."""
+    return with_body(grids).where(f"engine IN ({quoted(LATTICE, STREAM)})").selectExpr(*GRID, *content)
 
 
 def fallback_tables(blocks: DataFrame, candidates: DataFrame, page_text: DataFrame) -> DataFrame:
-    """Candidates made of page text, for the blocks that have no others. No other page is split into lines."""
-    pages = explode_pages(blocks.selectExpr(*BLOCK).distinct().join(candidates, BLOCK, "left_anti"), "page_block")
-    texts = pages.join(page_text.selectExpr(*PAGE, "text"), PAGE).distinct()
-    return one_column_tables(texts).withColumnRenamed("page_no", "table_idx").selectExpr(*GRID, *TABLE_CONTENT)
+    """Candidates made of page text, for the blocks that have no others. No other page's text is shuffled.
+
+    The wanted ranges are stored first, so that Spark knows their true size; see `of_blocks` for the condition.
+    """
+    strides = stored(page_strides(blocks.selectExpr(*BLOCK).join(candidates, BLOCK, "left_anti").distinct(), "page_block"))
+    pages = join_pages(strides.where("page_block != ''"), page_text.selectExpr(*PAGE, "text"))
+    tables = one_column_tables(pages.dropDuplicates([*BLOCK, "page_no"]))
+    return tables.withColumnRenamed("page_no", "table_idx").selectExpr(*candidates.columns)
 
 
 def choose_tables(
@@ -54,7 +72,8 @@ def choose_tables(
     numbered = ranked.join(taken, stack).selectExpr(*band, "int(tables_before) + place AS table_no")
     chosen = blocks.join(numbered, BLOCK)
     # Were the cells broadcast, all work on them would fall to the few tasks that made the choice.
-    return chosen.join(offered.hint("merge"), band).selectExpr(*blocks.columns, "table_no", "engine", *TABLE_CONTENT)
+    content = [column for column in candidates.columns if column not in GRID]
+    return chosen.join(offered.hint("merge"), band).selectExpr(*blocks.columns, "table_no", "engine", *content)
 
 
 def in_document_order(tables: DataFrame) -> DataFrame:

@@ -9,6 +9,11 @@ from gridharvest.operators.manifest import BLOCK_PLACE, without_nulls
 from gridharvest.operators.scaling import attach
 from gridharvest.sources.tables import BLOCK, LATTICE, STREAM
 
+FAILURE_COLUMNS = (
+    "manifest_pos bigint, block_pos int, engine string, doc string, page_block string, n_attempts bigint, "
+    "cause string, error_text string, rescued_by string"
+)
+
 
 def skipped_rows(manifest: DataFrame, report_files: DataFrame) -> DataFrame:
     """An event for each manifest row whose document is missing or whose pages are still unknown."""
@@ -26,10 +31,9 @@ def block_events(tables: DataFrame, blocks: DataFrame, attempts: DataFrame | Non
 
     With the parsers' `attempts`, a step that ended in an error gets an event for that as well.
     """
-    taken = layouts(tables).where("table_no = 1").select(*BLOCK_PLACE, "engine")
-    outcomes = blocks.join(taken, BLOCK_PLACE, "left").where(f"engine IS DISTINCT FROM {quoted(LATTICE)}")
-    past_stream = f"engine IS DISTINCT FROM {quoted(STREAM)}"
-    events = {"RETRY_STREAM": "true", "TEXT_FALLBACK": past_stream, "NO_TABLES": "engine IS NULL"}
+    outcomes = _past_lattice(tables, blocks)
+    past_stream = f"rescued_by IS DISTINCT FROM {quoted(STREAM)}"
+    events = {"RETRY_STREAM": "true", "TEXT_FALLBACK": past_stream, "NO_TABLES": "rescued_by IS NULL"}
     if attempts is not None:
         outcomes = attach(outcomes, _last_statuses(attempts), BLOCK, "left")
         events["LATTICE_ERROR"] = "lattice_status = 'error'"
@@ -38,6 +42,39 @@ def block_events(tables: DataFrame, blocks: DataFrame, attempts: DataFrame | Non
     return outcomes.selectExpr(*BLOCK_PLACE, f"explode(array({codes})) AS code", *BLOCK).where("code IS NOT NULL")
 
 
+def parser_failures(tables: DataFrame, blocks: DataFrame, raw_cells: DataFrame, attempts: DataFrame) -> DataFrame:
+    """A record for each parser that a block needed and took no tables from, with the `cause` and the way out.
+
+    Only the latest attempt can count as a crash. Cells that landed without one mean that no grid had a body.
+    """
+    call = [*BLOCK, "engine"]
+    engines = f"IF(rescued_by <=> {quoted(STREAM)}, array({quoted(LATTICE)}), array({quoted(LATTICE, STREAM)}))"
+    failed = _past_lattice(tables, blocks).selectExpr("*", f"explode({engines}) AS engine")
+    latest = "max_by(struct(status, error_text), struct(started_at, attempt_id))"
+    tried = attempts.groupBy(*call).agg(*named(n_attempts="count(DISTINCT attempt_id)", latest=latest))
+    with_cells = raw_cells.groupBy(*call).agg(*named(has_cells="true"))
+    cause = """CASE
+        WHEN latest.status = 'error' THEN 'CRASHED'
+        WHEN has_cells THEN 'NO_BODY'
+        WHEN latest IS NULL THEN 'NOT_TRIED'
+        ELSE 'NOTHING_FOUND' END"""
+    return attach(attach(failed, tried, call, "left"), with_cells, call, "left").selectExpr(
+        *BLOCK_PLACE,
+        "engine",
+        *BLOCK,
+        "coalesce(n_attempts, 0) AS n_attempts",
+        f"{cause} AS cause",
+        "IF(latest.status = 'error', latest.error_text, NULL) AS error_text",
+        "rescued_by",
+    )
+
+
+def _past_lattice(tables: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The blocks without ruled tables, with the engine that they were `rescued_by`, if any."""
+    taken = layouts(tables).where("table_no = 1").selectExpr(*BLOCK_PLACE, "engine AS rescued_by")
+    return blocks.join(taken, BLOCK_PLACE, "left").where(f"rescued_by IS DISTINCT FROM {quoted(LATTICE)}")
+
+
 def _last_statuses(attempts: DataFrame) -> DataFrame:
     def last_status(engine: str) -> str:
         return f"max_by(status, struct(started_at, attempt_id)) FILTER (WHERE engine = {quoted(engine)})"

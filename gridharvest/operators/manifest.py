@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import named, once
+from gridharvest.functions.expressions import named, once, quoted
 from gridharvest.functions.numbers import four_digit_year
-from gridharvest.functions.pages import has_ignored_chunk, page_blocks, page_runs
-from gridharvest.functions.text import null_as_empty
+from gridharvest.functions.pages import UNKNOWN_PAGES, has_ignored_chunk, page_blocks, page_ranges, page_runs
+from gridharvest.functions.text import null_as_empty, trim_space
 from gridharvest.functions.times import hour_start
 from gridharvest.operators.scaling import attach
 from gridharvest.sources.tables import MANIFEST_FIELDS
@@ -18,6 +18,8 @@ DELETE = "delete"
 
 # A long range is expanded in steps of this many pages, which are spread over the tasks.
 _STRIDE = 4096
+# Ranges and pages are joined in buckets of this many pages.
+_JOIN_STRIDE = 256
 
 
 def without_nulls(manifest: DataFrame) -> DataFrame:
@@ -43,6 +45,21 @@ def explode_pages(rows: DataFrame, pages: str = "pages") -> DataFrame:
     return _explode_run(_explode_runs(rows, pages)).drop("first_page", "last_page").hint("merge")
 
 
+def page_strides(rows: DataFrame, pages: str) -> DataFrame:
+    """Repeat each row for every run of pages (`first_page`, `last_page`) and `stride` that the run touches.
+
+    This is for `join_pages`, so that a long range isn't expanded page by page before it meets the pages that exist.
+    """
+    strides = f"sequence(first_page div {_JOIN_STRIDE}, last_page div {_JOIN_STRIDE})"
+    return _explode_runs(rows, pages).selectExpr("*", f"explode({strides}) AS stride")
+
+
+def join_pages(strides: DataFrame, pages: DataFrame) -> DataFrame:
+    """Join `page_strides` to the pages of their `doc` that they name."""
+    joined = pages.selectExpr("*", f"page_no div {_JOIN_STRIDE} AS stride").join(strides, ["doc", "stride"])
+    return joined.where("page_no BETWEEN first_page AND last_page").drop("stride", "first_page", "last_page")
+
+
 def listed_pages(manifest: DataFrame) -> DataFrame:
     """`doc`, `page_no` and `table_name` for each page that a manifest row names."""
     return explode_pages(manifest).selectExpr("pdf_path AS doc", "page_no", "table_name")
@@ -82,6 +99,22 @@ def apply_edits(manifest: DataFrame, edits: DataFrame) -> DataFrame:
     return unedited(manifest).join(edits, "manifest_pos", "left_anti").unionByName(upserts(last_edits(edits)))
 
 
+def fill_unknown_pages(manifest: DataFrame, known: DataFrame) -> DataFrame:
+    """Give each row whose pages are "?" those of the last `known` row that names any for its document and topic.
+
+    `filled` marks the rows that changed.
+    """
+    key = ["pdf_path", "table_name"]
+    naming = without_nulls(known).where(f"size({page_ranges('pages')}) > 0")
+    answers = naming.groupBy(*key).agg(*named(answer="max_by(pages, manifest_pos)"))
+    return (
+        attach(manifest, answers, key, "left")
+        .selectExpr("*", f"answer IS NOT NULL AND {trim_space('pages')} = {quoted(UNKNOWN_PAGES)} AS filled")
+        .withColumn("pages", F.expr("IF(filled, answer, pages)"))
+        .select(*manifest.columns, "filled")
+    )
+
+
 def version_history(edits: DataFrame) -> DataFrame:
     """Each version of each edited row, valid until the row's next edit; a delete only closes a version.
 

@@ -2,12 +2,23 @@
 
 from pyspark.sql import DataFrame
 
-from gridharvest.functions.expressions import once, quoted
-from gridharvest.functions.text import LINE_BREAK, WHITE_SPACE, clean_pieces, join_distinct, or_empty
+from gridharvest.functions.expressions import named, once, over, quoted
+from gridharvest.functions.numbers import CALENDAR_YEAR, is_no_value
+from gridharvest.functions.text import (
+    LINE_BREAK,
+    WHITE_SPACE,
+    clean_pieces,
+    clean_text,
+    join_distinct,
+    matches_whole,
+    or_empty,
+)
 from gridharvest.operators.grids import MAX_HEADER_ROWS
 from gridharvest.sources.tables import PAGE, TEXT
 
 COLUMN_GAP = f"{WHITE_SPACE}{{2,}}+"
+# A cell in which a digit comes before any letter, unless it is a unit in brackets.
+_FIGURE = r"(?!\(.*\p{L})[^\p{L}0-9]*+[0-9].*"
 
 
 def one_column_tables(pages: DataFrame) -> DataFrame:
@@ -49,14 +60,85 @@ def split_at_gaps(pages: DataFrame) -> DataFrame:
     )
 
 
-def cells_from_rows(rows: DataFrame, engine: str = TEXT) -> DataFrame:
-    """Raw cells, one grid per page, from records with `doc`, `page_no`, `row_no` and an array `cells`."""
-    return rows.selectExpr(
-        "doc",
-        "string(page_no) AS page_block",
-        f"{quoted(engine)} AS engine",
-        "0 AS table_idx",
-        "string(page_no) AS source_page",
-        "row_no AS row_idx",
-        "posexplode(cells) AS (col_idx, text)",
+def gapped_tables(pages: DataFrame) -> DataFrame:
+    """Each run of two or more lines with wide gaps as a laid-out grid, numbered by `table_no` within its page.
+
+    The header ends before the first line with a figure in it; years in a table's top line don't count as figures.
+    A header line with too few cells has a blank corner, and so is aligned from the right. In a short body line,
+    each cell goes to the column that it is nearest to. The first column holds the indicator names.
+    """
+    table = [*PAGE, "table_no"]
+    in_table, in_order = over(*table), over(*table, order="line_no")
+    year = f"line_no = min(line_no) {in_table} AND only_years"
+    described = (
+        _numbered_runs(_gapped_lines(pages))
+        .selectExpr("*", f"max(size(cells)) {in_table} AS width", f"row_number() {in_order} - 1 AS row_no")
+        .selectExpr("*", "size(cells) = width AS is_full", f"has_figures AND NOT ({year}) AS in_body")
+        .selectExpr(
+            "*",
+            f"coalesce(min(IF(in_body, row_no, NULL)) {in_table}, 1) AS header_rows",
+            f"max_by(cells, struct(is_full, line_no)) {in_table} AS model",
+            f"size(array_distinct(flatten(collect_set(IF(is_full, gaps, NULL)) {in_table}))) = 1 AS evenly_spaced",
+        )
+    )
+    # Where cells are set apart by equal gaps, not aligned, an empty cell shows as a double gap.
+    distance = "abs(IF(evenly_spaced, cell.spaces - column.spaces, cell.middle - column.middle))"
+    ranked = f"transform(model, (column, place) -> struct({distance} AS distance, place))"
+    places = f"""CASE
+        WHEN is_full OR row_no < header_rows THEN sequence(width - size(cells), width - 1)
+        WHEN nearest = array_distinct(nearest) THEN nearest
+        ELSE sequence(0, size(cells) - 1) END"""
+    padded = f"transform(sequence(0, width - 1), place -> {or_empty('try_element_at(by_place, place)')})"
+    heading = join_distinct("transform(slice(rows, 1, header_rows), line -> line[i])", " ")
+    return (
+        described.selectExpr("*", f"transform(cells, cell -> array_min({ranked}).place) AS nearest")
+        .selectExpr("*", once(by_place=f"map_from_arrays({places}, cells.text)"))
+        .groupBy(*table, "header_rows")
+        .agg(*named(rows=f"sort_array(collect_list(struct(row_no, {padded} AS line))).line"))
+        .selectExpr(
+            "*",
+            f"transform(rows[0], (cell, i) -> coalesce(nullif({heading}, ''), concat('column_', i + 1))) AS labels",
+            "0 AS kpi_col",
+            "size(rows) - header_rows AS body_rows",
+            "0 AS rows_before",
+        )
+    )
+
+
+def _gapped_lines(pages: DataFrame) -> DataFrame:
+    """The lines with several `cells`: each its text, the offset of its `middle`, and the `spaces` in gaps before it."""
+    breaks, piece = quoted(rf"\r\n|{LINE_BREAK}"), quoted(rf"(?s)({WHITE_SPACE}*+)(.+?)(?={COLUMN_GAP}|\z)")
+
+    def lengths(parts: str) -> str:
+        return f"length(array_join(slice({parts}, 1, i + 1), ''))"
+
+    cell = f"""struct({clean_text("piece")} AS text, {lengths("spaces")} AS spaces,
+        {lengths("spaces")} + {lengths("pieces")} - length(piece) / 2 AS middle)"""
+    figure = f"{matches_whole('text', _FIGURE)} OR {is_no_value('text')}"
+    return (
+        pages.selectExpr(*PAGE, f"posexplode(split(text, {breaks})) AS (line_no, line)")
+        .where(f"line RLIKE {quoted(COLUMN_GAP)}")
+        .selectExpr(
+            "*", once(spaces=f"regexp_extract_all(line, {piece}, 1)", pieces=f"regexp_extract_all(line, {piece}, 2)")
+        )
+        .selectExpr("*", once(cells=f"filter(transform(pieces, (piece, i) -> {cell}), cell -> cell.text != '')"))
+        .where("size(cells) > 1")
+        .selectExpr("*", f"filter(slice(cells.text, 2, size(cells)), text -> {figure}) AS figures")
+        .selectExpr(
+            *PAGE,
+            "line_no",
+            "cells",
+            "transform(slice(spaces, 2, size(spaces)), gap -> length(gap)) AS gaps",
+            "size(figures) > 0 AS has_figures",
+            f"forall(figures, text -> text RLIKE {quoted('^' + CALENDAR_YEAR)}) AS only_years",
+        )
+    )
+
+
+def _numbered_runs(lines: DataFrame) -> DataFrame:
+    return (
+        lines.selectExpr("*", f"line_no - row_number() {over(*PAGE, order='line_no')} AS run")
+        .selectExpr("*", f"count(*) {over(*PAGE, 'run')} AS n_lines")
+        .where("n_lines > 1")
+        .selectExpr("*", f"dense_rank() {over(*PAGE, order='run')} AS table_no")
     )

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.operators import pages, text_tables, topics
 from gridharvest.operators.amendments import amendment_families
-from gridharvest.operators.grids import body_rows, lay_out
+from gridharvest.operators.grids import body_rows
 from gridharvest.operators.manifest import listed_pages
 from gridharvest.operators.unpivot import unpivot
 from gridharvest.plans.inputs import landed, landed_tables
 from gridharvest.sources.tables import PAGE
-from gridharvest.workspace import stored
 
 
 def text_fallback_grids(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,10 +23,9 @@ def split_text_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpivot_text_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Indicators from the lines of each page that have wide gaps, read as a table of several columns."""
-    lines = split_text_columns(spark, folder).where("n_pieces > 1")
-    grids = lay_out(text_tables.cells_from_rows(stored(lines)))
-    return unpivot(grids, "doc", "bigint(page_block) AS page_no")
+    """Indicators from the runs of lines that have wide gaps, each read as a table of several columns."""
+    tables = text_tables.gapped_tables(pages.distinct_pages(landed(spark, folder, "page_text")))
+    return unpivot(tables, *PAGE, "table_no")
 
 
 def find_page_references(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.operators import engines, quality
-from gridharvest.operators.cascade import choose_tables, table_inventory
+from gridharvest.operators.cascade import TABLE_OUTLINE, table_inventory
 from gridharvest.operators.facts import current_facts
-from gridharvest.operators.manifest import work_list
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed, landed_grids, landed_tables
 from gridharvest.plans.run import Run
@@ -13,13 +12,14 @@ from gridharvest.plans.run import Run
 
 def choose_block_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The tables that each block of the manifest as given takes, with their page, size and engine."""
-    run = Run(spark, folder)
-    return table_inventory(choose_tables(work_list(run.listed, run.report_files), run.candidates, run.page_text))
+    run = Run(spark, folder, content=TABLE_OUTLINE)
+    run.manifest = run.listed
+    return table_inventory(run.tables)
 
 
 def run_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """Every warning of a run: skipped rows, parser errors, retries, text fallbacks and blocks without tables."""
-    return Run(spark, folder).events(landed(spark, folder, "engine_attempts"))
+    return Run(spark, folder, content=TABLE_OUTLINE).events(landed(spark, folder, "engine_attempts"))
 
 
 def manifest_todo_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def qa_pages_processed(spark: SparkSession, folder: str) -> DataFrame:
 
 def qa_tables_extracted(spark: SparkSession, folder: str) -> DataFrame:
     """Every table that a run takes, with its page, size and engine, even if it yields no dataset row."""
-    return table_inventory(Run(spark, folder).tables)
+    return table_inventory(Run(spark, folder, content=TABLE_OUTLINE).tables)
 
 
 def qa_sample_rows(spark: SparkSession, folder: str) -> DataFrame:

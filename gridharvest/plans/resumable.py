@@ -1,13 +1,14 @@
 """An extraction that can be stopped at any moment and started again without redoing finished documents.
 
-The first start stores the work list, with the documents dealt out to installments. Each installment's
-rows go to a folder of their own, which counts as finished only once all of it is written.
+The first start stores the work list and a copy of the input that it needs, dealt out to installments. Rows that
+land later belong to the next extraction, however many installments there are. Each installment's rows go to a
+folder of their own, which counts as finished only once all of it is written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.functions.expressions import named
-from gridharvest.operators.cascade import candidate_tables, choose_tables
+from gridharvest.operators.cascade import candidate_tables, choose_tables, of_blocks
 from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.quality import document_totals
@@ -19,8 +20,6 @@ from gridharvest.sources.tables import SCHEMAS
 from gridharvest.workspace import new_folder, stored
 
 INSTALLMENTS = 8
-# With more installments than this, dealing out the input once is cheaper than scanning all of it for each.
-RESCANNED_INSTALLMENTS = 3
 
 # Installments are ranges of this, so that cells and pages find theirs without a join.
 _DEALING_ORDER = "hash(doc)"
@@ -39,18 +38,19 @@ def extract_in_installments(
     work = spark.read.parquet(f"{output}/work_list-0")
     shares = _shares(work)
 
-    def share_of(rows: DataFrame, name: str, number: int) -> DataFrame:
-        if len(shares) <= RESCANNED_INSTALLMENTS:
-            return rows.where(shares[number])
+    needed = {"raw_cells": of_blocks(run.raw_cells, work), "page_text": run.page_text.join(work, "doc", "left_semi")}
+    for name, rows in needed.items():
         if not finished_parts(spark, output, name):
             _deal(rows, shares, output, name, "installment")
+
+    def share_of(name: str, number: int) -> DataFrame:
         dealt = spark.read.schema(f"{SCHEMAS[name]}, installment int").parquet(f"{output}/{name}-0")
         return dealt.where(f"installment = {number}")
 
     pending = sorted(shares.keys() - finished_parts(spark, output, "installment"))[:stop_after]
     for number in pending:
-        candidates = stored(candidate_tables(lay_out(share_of(run.raw_cells, "raw_cells", number))))
-        tables = choose_tables(work.where(shares[number]), candidates, share_of(run.page_text, "page_text", number))
+        candidates = stored(candidate_tables(lay_out(share_of("raw_cells", number))))
+        tables = choose_tables(work.where(shares[number]), candidates, share_of("page_text", number))
         write_part(kpi_rows(tables), output, "installment", number)
     return pending
 

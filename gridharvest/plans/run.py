@@ -1,48 +1,40 @@
 """The steps of one extraction over an input folder, from the manifest to the long dataset."""
 
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import quoted
 from gridharvest.operators import cascade, diagnostics, overviews
 from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out
-from gridharvest.operators.manifest import without_nulls, work_list
+from gridharvest.operators.manifest import work_list
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed
-from gridharvest.workspace import checkpointed, run_together, stored
-
-# Up to this many manifest rows, their documents are named in the scans of cells and pages.
-SHORT_MANIFEST = 1000
+from gridharvest.workspace import checkpointed, stored
 
 
 class Run:
     """Works out each step when it is first asked for, so that a report pays only for the steps it needs.
 
     `listed` stands in for the folder's manifest. `year` is the year whose unlisted reports get rows
-    from their overviews.
+    from their overviews. A run that only reports on the choice of tables can do with less `content`.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, listed: DataFrame | None = None, year: str = overviews.DEFAULT_YEAR
+        self,
+        spark: SparkSession,
+        folder: str,
+        listed: DataFrame | None = None,
+        year: str = overviews.DEFAULT_YEAR,
+        content: list[str] = cascade.TABLE_CONTENT,
     ):
         self.spark = spark
         self._folder = folder
         self._year = year
+        self._content = content
         self.report_files = landed(spark, folder, "report_files")
         self.listed = landed(spark, folder, "manifest") if listed is None else listed
-        self._documents = self._few_documents()
-        self.page_text = self._of_documents("page_text")
-
-    def with_manifest(self, listed: DataFrame) -> Self:
-        """A run of another manifest over the same input. It takes over the candidates if these are complete."""
-        other = type(self)(self.spark, self._folder, listed, self._year)
-        if self._documents is None:
-            other.candidates = self.candidates
-        return other
+        self.page_text = landed(spark, folder, "page_text")
 
     @cached_property
     def topics(self) -> Topics:
@@ -61,24 +53,28 @@ class Run:
 
     @cached_property
     def blocks(self) -> DataFrame:
-        """The work list."""
-        return checkpointed(work_list(self.manifest, self.report_files))
+        """The work list, stored so that Spark knows its size."""
+        return stored(work_list(self.manifest, self.report_files))
 
     @cached_property
     def raw_cells(self) -> DataFrame:
         """The landed cells; the steps up to the work list can do without them."""
-        return self._of_documents("raw_cells")
+        return landed(self.spark, self._folder, "raw_cells")
+
+    @property
+    def grids(self) -> DataFrame:
+        """The grids of the work list's blocks, laid out. No other cell is cleaned or shuffled."""
+        return lay_out(self.raw_cells, wanted=lambda cells: cascade.of_blocks(cells, self.blocks))
 
     @cached_property
     def candidates(self) -> DataFrame:
         """The grids that are usable tables, stored."""
-        return stored(cascade.candidate_tables(lay_out(self.raw_cells)))
+        return stored(cascade.candidate_tables(self.grids, self._content))
 
     @cached_property
     def tables(self) -> DataFrame:
         """The tables that each block takes."""
-        blocks, candidates = run_together(self.spark, lambda: self.blocks, lambda: self.candidates)
-        return cascade.choose_tables(blocks, candidates, self.page_text)
+        return cascade.choose_tables(self.blocks, self.candidates, self.page_text)
 
     @property
     def dataset(self) -> DataFrame:
@@ -95,6 +91,10 @@ class Run:
         fallen = diagnostics.block_events(self.tables, self.blocks, attempts)
         return diagnostics.skipped_rows(self.manifest, self.report_files).unionByName(fallen)
 
+    def parser_failures(self, attempts: DataFrame) -> DataFrame:
+        """Why each parser that a block needed gave it no tables."""
+        return diagnostics.parser_failures(self.tables, self.blocks, self.raw_cells, attempts)
+
     @cached_property
     def _unlisted(self) -> DataFrame:
         return overviews.unlisted_reports(self.listed, self.report_files, self._year)
@@ -102,13 +102,3 @@ class Run:
     @cached_property
     def _mentions(self) -> DataFrame:
         return overviews.overview_mentions(self._unlisted, self.page_text, self.topics)
-
-    def _few_documents(self) -> set[str] | None:
-        """All documents that the run can touch, or None if they may be many."""
-        of_year = self.report_files.where(F.col("year") == self._year).selectExpr("explode(array(doc, overview_doc))")
-        entries = without_nulls(self.listed).select("pdf_path").union(of_year.dropna()).take(SHORT_MANIFEST + 1)
-        return {doc for (doc,) in entries} if len(entries) <= SHORT_MANIFEST else None
-
-    def _of_documents(self, name: str) -> DataFrame:
-        rows = landed(self.spark, self._folder, name)
-        return rows if self._documents is None else rows.where(f"doc IN ({quoted(*self._documents) or 'NULL'})")

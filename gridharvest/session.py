@@ -12,6 +12,12 @@ TUNING = {
     # A cell takes a few bytes on disk but much text work, so a few megabytes are worth all cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A work list that is too long to broadcast still filters the scans, through a Bloom filter of at most 64 MB.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "64000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "64000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "512000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "512000000",
     # Streams accept rows however late they come, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,12 +11,18 @@ import pytest
 from gridharvest.__main__ import main, reports
 from gridharvest.operators.quality import sample_rows
 from gridharvest.plans.equivalent_sql import equivalent_sql
-from gridharvest.plans.extraction import extract_kpi_dataset
+from gridharvest.plans.extraction import (
+    extend_manifest,
+    extract_kpi_dataset,
+    report_parser_failures,
+    rerun_after_manifest_edits,
+    rerun_from_manifest_csv,
+)
 from gridharvest.plans.resumable import extract_in_installments, read_finished
 from gridharvest.sinks.csv_files import read_dataset_csv, write_dataset_csv
 from gridharvest.sinks.raw_tables import read_raw_tables
 from gridharvest.sources.tables import PUBLISHED_FIELDS, PUBLISHED_HEADER
-from tests.support import assert_same_rows, frame, grid, tuples, write_tables
+from tests.support import LANDED_AT, assert_same_rows, frame, grid, tuples, write_tables
 
 INPUT = {
     "manifest": [
@@ -115,10 +121,74 @@ def test_an_absent_or_incomplete_manifest_stops_the_job_before_it_writes(spark,
     assert not (tmp_path / "out").exists()
 
 
-def test_a_restart_does_only_unfinished_work_and_ignores_half_written_output(
-    spark, landed, duck, tmp_path, monkeypatch
-):
-    monkeypatch.setattr("gridharvest.plans.resumable.RESCANNED_INSTALLMENTS", 1)
+def everything_in(output: Path) -> dict[str, list[str]]:
+    """The records of all outputs, each in a fixed order."""
+    outputs = {name: csv_records(output / name) for name in ("manifest", "todo", "events", "kpis_csv")}
+    outputs |= {name: pq.read_table(output / name).to_pylist() for name in ("kpis", "raw_tables", "failures")}
+    assert {*outputs, "qa_summary"} == {path.name for path in output.iterdir()}
+    return {name: sorted(map(repr, records)) for name, records in (outputs | summary(output)).items()}
+
+
+def edit(edit_id: int, kind: str, manifest_pos: int, *fields: str) -> tuple:
+    return edit_id, manifest_pos, kind, *(*fields, *[None] * 7)[:7], LANDED_AT
+
+
+def test_after_the_edit_rerun_all_outputs_equal_those_of_a_first_run(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", **INPUT, manifest_edits=[edit(1, "delete", 1)])
+    changes = rerun_after_manifest_edits(spark, folder, str(tmp_path / "rerun"))
+    assert tuples(changes) == [("a.pdf", "2024", "water", 3, 0, True), ("b.pdf", "2023", "water", 2, 2, False)]
+    edited = write_tables(tmp_path / "edited", **{**INPUT, "manifest": INPUT["manifest"][1:]})
+    extract_kpi_dataset(spark, edited, str(tmp_path / "first"))
+    assert everything_in(tmp_path / "rerun") == everything_in(tmp_path / "first")
+
+
+def test_pages_filled_into_the_written_manifest_are_extracted_by_the_next_run(spark, tmp_path):
+    manifest = [(10, "2024", "a.pdf", " ? ", "n/a"), (20, "2024", "a.pdf", "?", "waste")]
+    edits = [edit(n, "upsert", 30 + n, "1999", "a.pdf", pages, "n/a") for n, pages in enumerate(["2", "1", "iv"])]
+    folder = write_tables(tmp_path / "in", **{**INPUT, "manifest": manifest}, manifest_edits=edits)
+    result = rerun_from_manifest_csv(spark, folder, str(tmp_path / "rerun"))
+    assert tuples(result, "manifest_pos", "pdf_path", "pages", "table_name", "origin", "filled", "kpi_rows") == [
+        (1, "a.pdf", "1", "", "listed", True, 3),
+        (2, "a.pdf", "?", "waste", "listed", False, 0),
+        (3, "b.pdf", "7", "water", "listed", False, 2),
+        (4, "c.pdf", "?", "water", "placeholder", False, 0),
+    ]
+    written = str(tmp_path / "rerun" / "manifest")
+    extract_kpi_dataset(spark, folder, str(tmp_path / "first"), manifest_csv=written)
+    assert everything_in(tmp_path / "rerun") == everything_in(tmp_path / "first")
+    assert extend_manifest(spark, folder, manifest_csv=written, year="2022").count() == 3
+
+
+def test_the_report_tells_a_crash_from_a_page_without_tables(spark, tmp_path):
+    calls = [("2", "lattice", "ok", None), ("2", "lattice", "error", "Boom,\n twice"), ("3", "lattice", "empty", "x")]
+    attempts = [(n, "a.pdf", *call, None, LANDED_AT) for n, call in enumerate(calls)]
+    folder = write_tables(
+        tmp_path,
+        manifest=[(1, "2024", "a.pdf", "1;2;3")],
+        report_files=INPUT["report_files"],
+        raw_cells=INPUT["raw_cells"] + grid([["Heading"]], page_block="2", engine="stream"),
+        page_text=[("a.pdf", 3, "line\n" * 6)],
+        engine_attempts=attempts * 2,
+    )
+    assert tuples(report_parser_failures(spark, folder).drop("manifest_pos", "doc", "page_block")) == [
+        (2, "lattice", 2, "CRASHED", "Boom,\n twice", None),
+        (2, "stream", 0, "NO_BODY", None, None),
+        (3, "lattice", 1, "NOTHING_FOUND", None, "text"),
+        (3, "stream", 0, "NOT_TRIED", None, "text"),
+    ]
+
+
+@pytest.mark.parametrize("installments", [2, 8])
+def test_cells_that_land_between_two_starts_wait_for_the_next_extraction(spark, tmp_path, installments):
+    folder, output = write_tables(tmp_path / "in", **INPUT), str(tmp_path / "out")
+    extract_in_installments(spark, folder, output, installments, stop_after=1)
+    late = [{**cell, "row_idx": 9} for cell in INPUT["raw_cells"] if cell["row_idx"] == 1]
+    write_tables(tmp_path / "in", **{**INPUT, "raw_cells": INPUT["raw_cells"] + late})
+    assert extract_in_installments(spark, folder, output)
+    assert read_finished(spark, output).count() == 5
+
+
+def test_a_restart_does_only_unfinished_work_and_ignores_half_written_output(spark, landed, duck, tmp_path):
     output = str(tmp_path)
     assert extract_in_installments(spark, landed, output, installments=2, stop_after=1) == [0]
     finished_files = sorted((tmp_path / "installment-0").glob("*.parquet"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridharvest.operators import facts
-from gridharvest.operators.cascade import candidate_tables, choose_tables
+from gridharvest.operators.cascade import candidate_tables, choose_tables, fallback_tables
 from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.manifest import work_list
@@ -15,11 +15,11 @@ from gridharvest.operators.scaling import attach, even_ranges, number_rows
 from gridharvest.operators.topics import Topics, page_topics
 from gridharvest.plans import figures, grids, pages
 from gridharvest.plans.equivalent_sql import equivalent_sql
-from gridharvest.plans.run import SHORT_MANIFEST, Run
+from gridharvest.plans.run import Run
 from gridharvest.session import overridden, tune
 from gridharvest.sources.tables import read_table
 from gridharvest.workspace import new_folder, shared_folder, stored
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, grid, tuples, write_tables
 
 SEVEN_TASKS = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -45,13 +45,44 @@ def test_the_extraction_stays_in_the_jvm_and_has_no_single_task_step(spark, land
     assert not re.search("Python|InArrow|InPandas|SinglePartition|Cartesian|NestedLoop", plan)
 
 
-def test_a_short_manifest_names_its_documents_in_the_scan_and_a_long_one_shares_its_grids(spark, landed, capsys):
-    short = Run(spark, landed, frame(spark, "manifest", [(1, "2024", "it's ${here}.pdf", "1")]), year="1999")
-    assert re.search(r"PushedFilters: .*EqualTo\(doc,it's \$\{here}.pdf\)", plan_of(short.raw_cells, capsys))
+@pytest.fixture(scope="module")
+def long_run(spark, tmp_path_factory) -> Run:
+    """A run of 1,200 manifest rows, one with a mistyped range, over documents that also have an unlisted block."""
+    docs = [f"{number}.pdf" for number in range(1200)]
+    table = [["", "A", "B"], ["Wells", "1", "2"]]
+    folder = write_tables(
+        tmp_path_factory.mktemp("long"),
+        manifest=[(number, "2024", doc, "1" if number else "3-20232024") for number, doc in enumerate(docs)],
+        report_files=[(doc, 1, "2024", "report") for doc in docs],
+        raw_cells=[cell for doc in docs for block in "12" for cell in grid(table, doc, block)],
+        page_text=[(doc, page_no, "line\n" * 6) for doc in docs for page_no in (2, 3, 700)],
+    )
+    return Run(spark, folder)
+
+
+def test_unlisted_blocks_are_dropped_before_their_cells_are_shuffled(spark, long_run, capsys):
+    assert tuples(long_run.grids.groupBy("page_block").count()) == [("1", 1199)]
+    after_the_scan = plan_of(long_run.grids, capsys).rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin .*LeftSemi", after_the_scan)
+    too_long_to_broadcast = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    }
+    with overridden(spark, too_long_to_broadcast):
+        assert "might_contain" in plan_of(long_run.grids, capsys)
+
+
+def test_only_the_pages_of_blocks_without_grids_are_shuffled(long_run, capsys):
+    tables = fallback_tables(long_run.blocks, long_run.candidates, long_run.page_text)
+    assert tuples(tables, "doc", "source_page") == [("0.pdf", "3"), ("0.pdf", "700")]
+    _, after_the_scan = plan_of(tables, capsys).split("Exchange hashpartitioning")
+    assert "BroadcastHashJoin" in after_the_scan
+
 
-    long = short.with_manifest(frame(spark, "manifest", [(n,) for n in range(SHORT_MANIFEST + 1)]))
-    assert long.raw_cells.count() == read_table(spark, landed, "raw_cells").count()
-    assert long.with_manifest(short.listed).candidates is long.candidates
+def test_a_wide_grid_is_cut_into_bands_of_fewer_rows(spark):
+    rows = [[f"{row_no} {col_no}" for col_no in range(200)] for row_no in range(8)]
+    bands = tuples(lay_out(frame(spark, "raw_cells", grid(rows)), band_rows=8), "rows_before", "rows")
+    assert bands == [(first, rows[first : first + 2]) for first in range(0, 8, 2)]
 
 
 def test_top_words_are_cut_before_they_meet_per_topic(spark, landed, capsys):
