@@ -47,6 +47,11 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
+    """The reverse of `flat_bytes`, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a binary array into runs of whole texts with about `size` bytes each."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
@@ -57,8 +62,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 def split_words(texts: pa.Array, translation: bytes = LOWER_CASE) -> tuple[pa.Array, np.ndarray]:
     """Translate each byte and split at ASCII white space: all words end to end, and each text's offset among them."""
     data, offsets = flat_bytes(texts)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(translation))]
-    lists = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
+    lists = pc.ascii_split_whitespace(binary_array(data.tobytes().translate(translation), offsets).view("large_string"))
     words = lists.flatten().cast(pa.binary())
     filled = pc.binary_length(words).to_numpy() > 0
     return words.filter(filled), offsets_of(filled)[lists.offsets.to_numpy()]

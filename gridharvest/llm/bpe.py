@@ -2,46 +2,72 @@
 
 import os
 from base64 import b64decode
-from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from gridharvest.llm.arrays import flat_bytes
+from gridharvest.llm.arrays import binary_array, flat_bytes
 from gridharvest.llm.bpe_transducer import Memo, Transducer
-from gridharvest.llm.tasks import with_computed
+from gridharvest.llm.tasks import TEXT_BYTES, with_computed
 from gridharvest.llm.utf8_stream import Utf8Stream
 
 # The split pattern that goes with the 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-# A worker remembers the ids of this many pieces.
-REMEMBERED_PIECES = 1 << 18
+# A worker remembers the ids of this many words.
+REMEMBERED_WORDS = 1 << 18
+CHUNK_TOKENS = 2048
+
+_PIECES = regex.compile(SPLIT_PATTERN)
+# The bytes that no white space begins with. A space before one of them always opens a match of the pattern.
+_SOLID = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
 
 class Tokenizer:
-    """A vocabulary of ranks and its split pattern, without special tokens. Ids are those of the tiktoken library."""
+    """A vocabulary of ranks for `SPLIT_PATTERN`, without special tokens. Ids are those of the tiktoken library."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.pattern = ranks, pattern
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
 
     @classmethod
-    def from_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def from_file(cls, path: str | None = None) -> "Tokenizer":
         """Read a `.tiktoken` file, by default the 50k ranks in the folder that `TOKENIZER_DIR` names."""
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS), "rb") as file:
             entries = [line.split() for line in file if line.strip()]
-        return cls({b64decode(token): int(rank) for token, rank in entries}, pattern)
+        return cls({b64decode(token): int(rank) for token, rank in entries})
 
     def __reduce__(self) -> tuple:
         """Leave the transducer behind: each worker builds its own, and keeps it from task to task."""
-        return Tokenizer, (self.ranks, self.pattern)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, as little-endian 32-bit numbers."""
-        return b"".join(map(self._pieces.__getitem__, regex.findall(self.pattern, text)))
+        return Tokenizer, (self.ranks,)
+
+    def encode(self, texts: pa.Array, packed: bool = False) -> pa.Array:
+        """The ids of each text of a binary array: as a list or, if `packed`, as little-endian 32-bit numbers."""
+        data, offsets = flat_bytes(texts)
+        opens = np.append((data[:-1] == ord(" ")) & _SOLID.take(data[1:]), [False, False])
+        opens[offsets] = True
+        cuts = np.flatnonzero(opens)
+        words = binary_array(data, cuts).dictionary_encode()
+        distinct = pa.array(map(self._words.__getitem__, words.dictionary.to_numpy(False)), pa.binary())
+        ids, id_offsets = flat_bytes(distinct.take(words.indices))
+        offsets = id_offsets[np.searchsorted(cuts, offsets)]
+        if packed:
+            return binary_array(ids, offsets).cast(pa.binary())
+        return pa.ListArray.from_arrays(offsets // 4, ids.view("<i4"))
+
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The text of each value, be it a list or packed, streamed `CHUNK_TOKENS` at a time. Null gives an empty one."""
+
+        def text_of(value: pa.Scalar) -> str:
+            listed = isinstance(value, pa.ListScalar)
+            ids = value.values.fill_null(-1).to_numpy() if listed else np.frombuffer(value.as_buffer(), "<u4")
+            chunks = (ids[first : first + CHUNK_TOKENS] for first in range(0, len(ids), CHUNK_TOKENS))
+            return "".join(self.decode_stream(chunks))
+
+        return pa.array([text_of(value) if value.is_valid else "" for value in token_ids], pa.string())
 
     def decode_stream(self, chunks: Iterable[Sequence[int]]) -> Iterator[str]:
         """For each chunk of ids the characters that it completes, then what is left. An unknown id gives U+FFFD."""
@@ -52,9 +78,13 @@ class Tokenizer:
         yield stream.close()
 
     @cached_property
-    def _pieces(self) -> Memo:
-        transducer = Transducer(self.ranks)
-        return Memo(lambda piece: transducer.encode(piece.encode()), REMEMBERED_PIECES)
+    def _words(self) -> Memo:
+        transduce = Transducer(self.ranks).encode
+
+        def ids_of(word: bytes) -> bytes:
+            return b"".join([transduce(piece.encode()) for piece in _PIECES.findall(word.decode(errors="replace"))])
+
+        return Memo(ids_of, REMEMBERED_WORDS)
 
     @cached_property
     def _tokens(self) -> np.ndarray:
@@ -67,34 +97,35 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataF
 
     Every row is kept, and a null text has no ids. Bytes that aren't UTF-8 are read as U+FFFD. Nothing is shuffled.
     """
-    shared = _broadcast(docs.sparkSession, tokenizer)
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        ids = pa.array([shared.value.encode(text.decode(errors="replace")) for text in texts.to_pylist()], pa.binary())
-        data, offsets = flat_bytes(ids)
-        return ids if packed else pa.ListArray.from_arrays(offsets // 4, data.view("<i4"))
+    return _with_tokenizer(docs, tokenizer, "token_ids", _id_type(packed), partial(Tokenizer.encode, packed=packed))
 
-    return with_computed(docs, "token_ids", "binary" if packed else "array<int>", encode_texts)
 
-
-def decode(rows: DataFrame, tokenizer: Tokenizer, chunk_tokens: int = 1024) -> DataFrame:
-    """Add or replace `decoded`, the text of `token_ids` in either form, read `chunk_tokens` at a time.
+def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add or replace `decoded`, the text of `token_ids` in either form.
 
     Every row is kept, and null gives an empty text. Unknown ids and broken characters become U+FFFD.
     """
-    shared = _broadcast(rows.sparkSession, tokenizer)
+    return _with_tokenizer(rows, tokenizer, "decoded", "string", Tokenizer.decode, "token_ids")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
+    """`encode` and then `decode` in one Python worker, to check the ids as they are made."""
+
+    def both(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts, packed)
+        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["ids", "text"])
+
+    rows = _with_tokenizer(docs, tokenizer, "decoded", f"struct<ids: {_id_type(packed)}, text: string>", both)
+    return rows.withColumns({"token_ids": rows.decoded.ids, "decoded": rows.decoded.text})
 
-    def decode_ids(value: pa.Scalar) -> str:
-        if not value.is_valid:
-            return ""
-        listed = isinstance(value, pa.ListScalar)
-        ids = value.values.fill_null(-1).to_numpy() if listed else np.frombuffer(value.as_buffer(), "<u4")
-        chunks = (ids[first : first + chunk_tokens] for first in range(0, len(ids), chunk_tokens))
-        return "".join(shared.value.decode_stream(chunks))
 
-    return with_computed(rows, "decoded", "string", lambda ids: pa.array(map(decode_ids, ids), "string"), "token_ids")
+def _id_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
 
 
-def _broadcast(spark: SparkSession, tokenizer: Tokenizer):
-    """A vocabulary has a fixed size of about a megabyte, whatever the corpus."""
-    return spark.sparkContext.broadcast(tokenizer)
+def _with_tokenizer(
+    rows: DataFrame, tokenizer: Tokenizer, name: str, data_type: str, function: Callable, argument: str = TEXT_BYTES
+) -> DataFrame:
+    """A vocabulary takes about a megabyte whatever the corpus, and so is broadcast."""
+    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    return with_computed(rows, name, data_type, lambda values: function(shared.value, values), argument)

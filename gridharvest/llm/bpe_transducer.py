@@ -11,8 +11,8 @@ van der Merwe, 2023), however long the input is.
 from collections.abc import Callable, Hashable
 from itertools import pairwise
 
-# Transitions, pairs of tokens and whole pieces that are remembered before starting afresh.
-REMEMBERED = 1 << 18
+# Transitions that are remembered before starting afresh. With their states they take about 160 MB.
+REMEMBERED = 1 << 19
 
 _BYTES = [bytes([value]) for value in range(256)]
 _END = 256
@@ -40,7 +40,7 @@ class Transducer:
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
         self._ranks, self._remembered = ranks, remembered
         self._beginnings = {token[:size] for token in ranks for size in range(len(token))}
-        self._first_size = Memo(self._merge, remembered // 2)
+        self._first_size = Memo(self._merge, remembered // 3)
         self._forget()
 
     def encode(self, piece: bytes) -> bytes:

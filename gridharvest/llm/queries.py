@@ -36,9 +36,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = bpe.Tokenizer.from_file()
-    encoded = bpe.encode(read_corpus_table(spark, folder, "documents").select("doc_id", "text"), tokenizer, packed=True)
-    return bpe.decode(encoded.drop("text"), tokenizer).selectExpr(
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(docs, bpe.Tokenizer.from_file(), packed=True).selectExpr(
         "doc_id",
         "length(token_ids) div 4 AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",

@@ -30,7 +30,7 @@ def texts() -> dict[int, str | None]:
         103: f"{original} again",
         104: f"{prose(chance, 60)} [{passage}é",
         105: f"Before ({passage}ü after",
-        106: passage,
+        106: passage[:200],
         107: f"{prose(chance, 40)} One, two, three, four, five, six, seven, eight, nine, ten!",
         108: None,
         109: "",
