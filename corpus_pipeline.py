@@ -13,6 +13,7 @@ from gridharvest.llm.decontamination import find_contamination
 from gridharvest.llm.near_duplicates import near_duplicate_groups
 from gridharvest.llm.queries import DECISION_SCORE, read_corpus_table
 from gridharvest.llm.repeated_passages import remove_repeats
+from gridharvest.llm.tasks import settled
 from gridharvest.llm.toxicity import score_toxicity, train_toxicity
 from gridharvest.workspace import stored
 
@@ -25,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies, once. Rows without `doc_id` go."""
-    kept = near_duplicate_groups(docs).where("kept")
+    kept = settled(near_duplicate_groups(docs).where("kept").select("doc_id"))
     return docs.join(kept, "doc_id", "semi").dropDuplicates(["doc_id"]).to(docs.schema)
 
 
@@ -51,8 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `token_ids`, and whether the ids decode to the text again (`round_trip`)."""
-    tokenizer = bpe.Tokenizer.from_file()
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer).selectExpr(
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), bpe.Tokenizer.from_file()).selectExpr(
         "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "decoded = coalesce(text, '') AS round_trip"
     )
 
