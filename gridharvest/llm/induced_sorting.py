@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 
 from gridharvest.llm.arrays import eight_byte_words, expand, opens_run
 from gridharvest.llm.spill import Spill, SpillQueue
@@ -26,6 +27,8 @@ _SHARED_BITS = 16
 UNKNOWN = (1 << _SHARED_BITS) - 1
 # Up to this size, a symbol and a rank fit into one key at every level.
 MAX_BYTES = (1 << 32) - 8
+# The bucket of a predecessor that is not to be queued.
+_NOWHERE = np.iinfo(np.int64).max
 
 
 def sorted_suffixes(data: np.ndarray, limit: int, spill: Spill) -> Iterator[Suffixes]:
@@ -87,25 +90,42 @@ class _Level:
             begun = np.maximum.accumulate(np.where(turns, places, -abs(slopes[-1])))
             yield (slopes := (places - begun + 1) * falls[first:stop])
 
-    def _valleys_among(self, positions: np.ndarray) -> np.ndarray:
-        return positions[(self.slopes[positions] > 0) & (self.slopes[positions + 1] < 0)]
+    def _is_valley(self, positions: np.ndarray | slice) -> np.ndarray:
+        return (self.slopes[positions] > 0) & (self.slopes[1:][positions] < 0)
 
     def _sorted_valleys(self) -> Iterator[Suffixes]:
         spill, closing = self.spill, len(self.symbols) - 1
-        found = (self._valleys_among(np.arange(first, stop)) for first, stop in spill.ranges(closing))
+        found = (first + np.flatnonzero(self._is_valley(slice(first, stop))) for first, stop in spill.ranges(closing))
         valleys = spill.write(chain(found, [[closing]]), np.int64)
-        # Seeds that are ordered by their first symbol only come out ordered up to the next valley.
-        upward = _Sweep(self, 1, measured=False)
-        for first, stop in spill.ranges(len(valleys)):
-            seeds = valleys[first:stop]
+        # Seeds that are ordered by their first symbol only induce the order of the stretches that end in them.
+        upward, models = _Sweep(self, 1, measured=False), spill.zeros(len(valleys) - 1, np.int32)
+        for first, stop in spill.ranges(len(models)):
+            distinct, alike = self._distinct_stretches(valleys[first : stop + 1])
+            models[first:stop], seeds = first + alike, valleys[first + distinct + 1]
             upward.seed([(seeds[np.argsort(self.symbols[seeds], kind="stable")], UNKNOWN)])
-        ordered = spill.write((self._valleys_among(found) for found, _ in self._downward(upward)), np.int64)[::-1]
+        ordered = spill.write((found[self._is_valley(found)] for found, _ in self._downward(upward)), np.int64)[::-1]
         names, top = self._names(valleys, ordered)
-        if top == len(ordered):
+        for first, stop in spill.ranges(len(models)):
+            names[first:stop] = names[models[first:stop]]
+        if top == len(models):
             return ((ordered[first:stop], UNKNOWN) for first, stop in spill.ranges(len(ordered)))
         starts = spill.write((self.start(valleys[first:stop]) for first, stop in spill.ranges(len(valleys))), np.int64)
         return ((valleys[numbers], shared) for numbers, shared in _Level(self.text, names, top, starts).suffixes())
 
+    def _distinct_stretches(self, valleys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches of a batch that need sorting, and for each stretch an equal one among those.
+
+        Only stretches whose symbols fit into one number are recognised as equal here.
+        """
+        sizes, bits = np.diff(valleys), (self.top + 1).bit_length()
+        keys = np.zeros(len(sizes), np.int64)
+        for offset in range(63 // bits):
+            keys = keys << bits | (self.symbols.take(valleys[:-1] + offset, mode="clip") + 1) * (offset <= sizes)
+        codes, keys = pd.factorize(np.where(sizes < 63 // bits, keys, -valleys[1:]))
+        distinct = np.empty(len(keys), np.int64)
+        distinct[codes] = np.arange(len(sizes))
+        return distinct, distinct[codes]
+
     def _names(self, valleys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, int]:
         """Number the distinct stretches from one valley to the next, in their order."""
         names, top = self.spill.zeros(len(valleys), np.int32), 0
@@ -165,50 +185,57 @@ class _Sweep:
         """Seeds and induced suffixes in the order of the sweep: positions, shared bytes, and which are seeds."""
         limit = self._batch
         while self._queue:
-            records, reach = self._pop(limit)
+            records, onward, reach = self._pop(limit)
             limit = min(2 * limit, 4 * len(records), self._batch)
-            values, seeds, followed = self._with_predecessors(records, reach)
+            values, seeds, onward = self._with_predecessors(records, onward, reach)
             positions, shared = values >> _SHARED_BITS, values.astype(np.uint16)
             if self.measured:
                 self._measure_new_neighbours(positions, shared, seeds)
-            self._queue_predecessors(positions, shared, ~followed)
+            self._queue_predecessors(positions, shared, onward)
             yield positions, shared, seeds
 
     def _bucket(self, positions: np.ndarray) -> np.ndarray:
-        symbols = self._level.symbols[positions].astype(np.int64)
+        symbols = self._level.symbols.take(positions).astype(np.int64)
         return 2 * (symbols if self._direction > 0 else self._level.top - symbols)
 
     def _next_bucket(self) -> int:
         return self._queue.least() >> self._rank_bits
 
-    def _pop(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """The next tuples, and for each how many of its predecessors may come before the rest of the queue."""
+    def _onward(self, positions: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """The buckets of the predecessors, for those that the sweep has yet to reach."""
+        onward = self._bucket(positions - 1)
+        return np.maximum(onward, ((onward < buckets) | (positions == 0)) * _NOWHERE)
+
+    def _pop(self, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The next tuples, their `_onward` buckets, and how many predecessors may come before the rest of the queue."""
         records = self._queue.pop(limit)
         while True:
-            positions = records[:, 1] >> _SHARED_BITS
-            slopes = np.maximum(self._direction * self._level.slopes[positions], 0).astype(np.int64)
-            reach = slopes * (self._bucket(positions - 1) < self._next_bucket())
+            positions, reach = records[:, 1] >> _SHARED_BITS, np.zeros(len(records), np.int64)
+            onward = self._onward(positions, records[:, 0] >> self._rank_bits)
+            early = np.flatnonzero(onward < self._next_bucket())
+            reach[early] = np.abs(self._level.slopes[positions[early]])
             if reach.sum() <= 2 * self._batch or len(records) == 1:
-                return records, np.minimum(reach, 2 * self._batch)
+                return records, onward, np.minimum(reach, 2 * self._batch)
             records, rest = np.array_split(records, 2)
             self._queue.push([rest])
 
-    def _with_predecessors(self, records: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _with_predecessors(self, records: np.ndarray, onward: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
         """Merge in the suffixes that would be popped as soon as they were queued.
 
-        Returns the tuples' values, which of them are seeds, and which have their predecessor among them.
+        Returns the tuples' values, which of them are seeds, and the buckets of the predecessors left to queue.
         """
         buckets, values = records[:, 0] >> self._rank_bits, records[:, 1]
-        origins, steps = expand(reach)
-        positions = (values[origins] >> _SHARED_BITS) - steps - 1
-        early = self._bucket(positions) < self._next_bucket()
-        origins, steps, positions = origins[early], steps[early], positions[early]
-        successors = np.where(steps == 0, origins, len(records) + np.arange(len(steps)) - 1)
-        buckets = np.concatenate([buckets, self._bucket(positions)])
-        followed = np.zeros(len(buckets), bool)
-        followed[successors] = True
+        reaching = np.flatnonzero(reach > 0)
+        origins, steps = expand(reach[reaching])
+        positions = (values[reaching] >> _SHARED_BITS)[origins] - steps - 1
+        added = self._bucket(positions)
+        early = np.flatnonzero(added < self._next_bucket())
+        positions, added = positions[early], added[early]
+        successors = np.where(steps[early] == 0, reaching[origins[early]], len(records) + np.arange(len(early)) - 1)
+        buckets, onward = np.append(buckets, added), np.append(onward, self._onward(positions, added))
+        onward[successors] = _NOWHERE
         order = _order_by_successors(buckets, successors)
-        return np.concatenate([values, _pack(positions, UNKNOWN)])[order], buckets[order] & 1 == 1, followed[order]
+        return np.concatenate([values, _pack(positions, UNKNOWN)])[order], buckets[order] & 1 == 1, onward[order]
 
     def _measure_new_neighbours(self, positions: np.ndarray, shared: np.ndarray, seeds: np.ndarray) -> None:
         level = self._level
@@ -217,10 +244,10 @@ class _Sweep:
         shared[unmet] = level.text.shared(level.start(positions[unmet]), level.start(neighbours))
         self._last = positions[-1]
 
-    def _queue_predecessors(self, positions: np.ndarray, shared: np.ndarray, wanted: np.ndarray) -> None:
+    def _queue_predecessors(self, positions: np.ndarray, shared: np.ndarray, onward: np.ndarray) -> None:
         level = self._level
-        places = np.flatnonzero(wanted & (self._direction * level.slopes[positions] > 0))
-        keys = np.sort(self._bucket(positions[places] - 1) << self._rank_bits | places)
+        places = np.flatnonzero(onward < _NOWHERE)
+        keys = np.sort(onward[places] << self._rank_bits | places)
         places = keys & ((1 << self._rank_bits) - 1)
         induced, carried = positions[places] - 1, np.full(len(keys), UNKNOWN)
         if self.measured:

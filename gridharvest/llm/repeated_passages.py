@@ -34,7 +34,7 @@ from gridharvest.sources.files import make_folder
 from gridharvest.workspace import new_folder
 
 LENGTH = 100
-BLOCK_BYTES, SHARD_BYTES = 8 << 20, 2 << 20
+BLOCK_BYTES, SHARD_BYTES = 8 << 20, 1 << 20
 PIECE_WINDOWS = 4096
 # An anchor is frequent from this count on. The commonest of them (8 MB at most) are broadcast, to be split up.
 FREQUENT_COUNT, FREQUENT_ANCHORS = 256, 1 << 20

@@ -24,7 +24,7 @@ class Spill:
     """
 
     folder: str | None
-    batch: int = 1 << 16
+    batch: int = 1 << 15
 
     def write(self, chunks: Iterable[np.ndarray], dtype: DTypeLike) -> np.ndarray:
         """The chunks end to end, as one writable array."""
