@@ -96,7 +96,7 @@ def repeated_ranges(
         partial(_repeats_by_shard, length=length, spill=spill),
         "doc_id long, start long, stop long",
     )
-    return _merged(repeats.union(copies.select(*repeats.columns)))
+    return settled(_merged(repeats.union(copies.select(*repeats.columns))))
 
 
 def _shared_spill(spark: SparkSession) -> Spill:
