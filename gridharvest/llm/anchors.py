@@ -17,14 +17,15 @@ from gridharvest.llm.arrays import MIXER, eight_byte_words, expand, flat_bytes,
 class Runs(NamedTuple):
     """Runs of consecutive windows with one anchor, in order.
 
-    Each has its text's number, its first start, its number of windows, its anchor, and a count that is 2 if the
-    anchor recurs within the run, whose windows may then equal each other, and 1 otherwise.
+    Each has its text's number, its first start, its number of windows, its anchor, the `least` fingerprint in its
+    windows, and a count that is 2 if the anchor recurs within the run, whose windows may then be equal, or else 1.
     """
 
     texts: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
     anchors: np.ndarray
+    least: np.ndarray
     counts: np.ndarray
 
 
@@ -61,7 +62,7 @@ def _runs_by_slice(texts: pa.Array, length: int, frequent: pd.Index) -> Iterator
             owners, starts, sizes = owners[runs], starts[runs] + steps, np.where(split, 1, sizes)[runs]
             anchors = np.where(split[runs], _fingerprints(padded, length)[starts], anchors[runs])
             counts = np.where(split, 1, counts)[runs]
-        yield Runs(owners + part.start, starts - offsets[owners], sizes, anchors, counts)
+        yield Runs(owners + part.start, starts - offsets[owners], sizes, anchors, least[starts], counts)
 
 
 def _fingerprints(data: np.ndarray, length: int) -> np.ndarray:

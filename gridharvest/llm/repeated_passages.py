@@ -5,6 +5,7 @@ of an anchor go to one shard, so each shard can be judged on its own:
 
 1. Anchors are counted over the corpus. A window whose anchor occurs once can't repeat, and is done.
 2. An anchor's shard follows from one of the documents that hold it. A copied passage thus stays in one *piece*.
+   Only text with very many copies is cut at every anchor, which spreads it and leaves its pieces few variants.
 3. Identical pieces are aggregated: the first is sorted, and its copies are repeats as a whole. So a passage that a
    third of all documents share doesn't swell its shard.
 4. Each shard gets a suffix array with common-prefix lengths by external induced sorting. Of the windows in a run of
@@ -126,7 +127,8 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
     def distinct_anchors(block: pa.RecordBatch) -> pa.Table:
         runs = anchor_runs(block["text"], length, frequent.value)
         places = block["doc_id"].to_numpy().view(np.uint64)[runs.texts] * MIXER
-        homes = ((places + runs.starts.view(np.uint64) // _HOME_BYTES) * MIXER >> 33).astype(np.int32)
+        places += runs.starts.view(np.uint64) // _HOME_BYTES
+        homes = (np.where(runs.anchors == runs.least, places, runs.least.view(np.uint64)) * MIXER >> 33).astype(np.int32)
         anchors = pa.table({"anchor": runs.anchors, "home": homes, "count": runs.counts})
         return anchors.group_by("anchor", use_threads=False).aggregate([("home", "min"), ("count", "sum")])
 
