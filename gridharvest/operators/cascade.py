@@ -21,7 +21,7 @@ SORTED_BAND_ROWS = 16
 
 
 def of_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The rows that belong to the blocks of a stored work list, and now and then a few more.
+    """The rows that belong to some blocks, and now and then a few more.
 
     Only a hash of each block is compared, so Spark can broadcast a long work list. Beyond that, the condition
     on `page_block`, which always holds, lets it put a Bloom filter of the hashes before the shuffle.
@@ -41,7 +41,8 @@ def fallback_tables(blocks: DataFrame, candidates: DataFrame, page_text: DataFra
 
     The wanted ranges are stored first, so that Spark knows their true size; see `of_blocks` for the condition.
     """
-    strides = stored(page_strides(blocks.selectExpr(*BLOCK).join(candidates, BLOCK, "left_anti").distinct(), "page_block"))
+    without_grids = blocks.selectExpr(*BLOCK).join(candidates, BLOCK, "left_anti").distinct()
+    strides = stored(page_strides(without_grids, "page_block"))
     pages = join_pages(strides.where("page_block != ''"), page_text.selectExpr(*PAGE, "text"))
     tables = one_column_tables(pages.dropDuplicates([*BLOCK, "page_no"]))
     return tables.withColumnRenamed("page_no", "table_idx").selectExpr(*candidates.columns)

@@ -18,8 +18,8 @@ DELETE = "delete"
 
 # A long range is expanded in steps of this many pages, which are spread over the tasks.
 _STRIDE = 4096
-# Ranges and pages are joined in buckets of this many pages.
-_JOIN_STRIDE = 256
+# Ranges and pages are joined in buckets of this many pages. The last bucket is endless, whatever a range says.
+_JOIN_STRIDE, _LAST_JOIN_STRIDE = 256, 1 << 22
 
 
 def without_nulls(manifest: DataFrame) -> DataFrame:
@@ -50,13 +50,13 @@ def page_strides(rows: DataFrame, pages: str) -> DataFrame:
 
     This is for `join_pages`, so that a long range isn't expanded page by page before it meets the pages that exist.
     """
-    strides = f"sequence(first_page div {_JOIN_STRIDE}, last_page div {_JOIN_STRIDE})"
+    strides = f"sequence({_join_stride('first_page')}, {_join_stride('last_page')})"
     return _explode_runs(rows, pages).selectExpr("*", f"explode({strides}) AS stride")
 
 
 def join_pages(strides: DataFrame, pages: DataFrame) -> DataFrame:
     """Join `page_strides` to the pages of their `doc` that they name."""
-    joined = pages.selectExpr("*", f"page_no div {_JOIN_STRIDE} AS stride").join(strides, ["doc", "stride"])
+    joined = pages.selectExpr("*", f"{_join_stride('page_no')} AS stride").join(strides, ["doc", "stride"])
     return joined.where("page_no BETWEEN first_page AND last_page").drop("stride", "first_page", "last_page")
 
 
@@ -65,6 +65,10 @@ def listed_pages(manifest: DataFrame) -> DataFrame:
     return explode_pages(manifest).selectExpr("pdf_path AS doc", "page_no", "table_name")
 
 
+def _join_stride(page: str) -> str:
+    return f"least({page} div {_JOIN_STRIDE}, {_LAST_JOIN_STRIDE})"
+
+
 def _explode_runs(rows: DataFrame, pages: str) -> DataFrame:
     runs = rows.selectExpr("*", f"explode({page_runs(pages)}) AS run")
     return runs.selectExpr("* EXCEPT (run)", "run[0] AS first_page", "run[1] AS last_page")

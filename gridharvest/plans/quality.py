@@ -12,9 +12,7 @@ from gridharvest.plans.run import Run
 
 def choose_block_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The tables that each block of the manifest as given takes, with their page, size and engine."""
-    run = Run(spark, folder, content=TABLE_OUTLINE)
-    run.manifest = run.listed
-    return table_inventory(run.tables)
+    return table_inventory(Run(spark, folder, year=None, content=TABLE_OUTLINE).tables)
 
 
 def run_diagnostics(spark: SparkSession, folder: str) -> DataFrame:

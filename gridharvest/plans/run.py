@@ -1,23 +1,26 @@
 """The steps of one extraction over an input folder, from the manifest to the long dataset."""
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridharvest.functions.pages import page_blocks
 from gridharvest.operators import cascade, diagnostics, overviews
 from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.manifest import work_list
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed
-from gridharvest.workspace import checkpointed, stored
+from gridharvest.workspace import checkpointed, run_together, stored
 
 
 class Run:
     """Works out each step when it is first asked for, so that a report pays only for the steps it needs.
 
     `listed` stands in for the folder's manifest. `year` is the year whose unlisted reports get rows
-    from their overviews. A run that only reports on the choice of tables can do with less `content`.
+    from their overviews; with None, the manifest stays as it is. A run that only reports on the choice of
+    tables can do with less `content`.
     """
 
     def __init__(
@@ -25,13 +28,14 @@ class Run:
         spark: SparkSession,
         folder: str,
         listed: DataFrame | None = None,
-        year: str = overviews.DEFAULT_YEAR,
+        year: str | None = overviews.DEFAULT_YEAR,
         content: list[str] = cascade.TABLE_CONTENT,
     ):
         self.spark = spark
         self._folder = folder
         self._year = year
         self._content = content
+        self._proposing = Lock()
         self.report_files = landed(spark, folder, "report_files")
         self.listed = landed(spark, folder, "manifest") if listed is None else listed
         self.page_text = landed(spark, folder, "page_text")
@@ -44,7 +48,7 @@ class Run:
     @cached_property
     def manifest(self) -> DataFrame:
         """The manifest with rows added for unlisted reports; `origin` tells them apart."""
-        return overviews.append_rows(self.listed, overviews.proposed_rows(self._unlisted, self._mentions, self.topics))
+        return overviews.append_rows(self.listed, self._proposed) if self._year else self.listed
 
     @cached_property
     def todo(self) -> DataFrame:
@@ -63,8 +67,10 @@ class Run:
 
     @property
     def grids(self) -> DataFrame:
-        """The grids of the work list's blocks, laid out. No other cell is cleaned or shuffled."""
-        return lay_out(self.raw_cells, wanted=lambda cells: cascade.of_blocks(cells, self.blocks))
+        """The grids of the blocks that the manifest names, laid out. No other cell is cleaned or shuffled."""
+        rows = self.listed.unionByName(self._proposed, allowMissingColumns=True) if self._year else self.listed
+        named = rows.selectExpr("coalesce(pdf_path, '') AS doc", f"explode({page_blocks('pages')}) AS page_block")
+        return lay_out(self.raw_cells, wanted=lambda cells: cascade.of_blocks(cells, named))
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -74,7 +80,8 @@ class Run:
     @cached_property
     def tables(self) -> DataFrame:
         """The tables that each block takes."""
-        return cascade.choose_tables(self.blocks, self.candidates, self.page_text)
+        blocks, candidates = run_together(self.spark, lambda: self.blocks, lambda: self.candidates)
+        return cascade.choose_tables(blocks, candidates, self.page_text)
 
     @property
     def dataset(self) -> DataFrame:
@@ -102,3 +109,13 @@ class Run:
     @cached_property
     def _mentions(self) -> DataFrame:
         return overviews.overview_mentions(self._unlisted, self.page_text, self.topics)
+
+    @property
+    def _proposed(self) -> DataFrame:
+        """The added rows before they are numbered. The work list and the grids start from them side by side."""
+        with self._proposing:
+            return self._stored_proposals
+
+    @cached_property
+    def _stored_proposals(self) -> DataFrame:
+        return stored(overviews.proposed_rows(self._unlisted, self._mentions, self.topics))
