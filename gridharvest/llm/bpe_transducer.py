@@ -8,27 +8,30 @@ as all open guesses agree on them, which takes a lookahead that the vocabulary b
 van der Merwe, 2023), however long the input is.
 """
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable
 from itertools import pairwise
 
 # Transitions that are remembered before starting afresh. With their states they take about 160 MB.
 REMEMBERED = 1 << 19
 
 _BYTES = [bytes([value]) for value in range(256)]
+_LONGEST_KEY = 128
 _END = 256
 _INPUTS = _END + 1
 
 
 class Memo(dict):
-    """A mapping that computes what it lacks, and forgets everything once it has `limit` entries."""
+    """A mapping that computes what it lacks, keeps it unless the key is long, and starts afresh at `limit` entries."""
 
     def __init__(self, compute: Callable, limit: int):
         self._compute, self._limit = compute, limit
 
-    def __missing__(self, key: Hashable):
+    def __missing__(self, key: bytes):
         if len(self) >= self._limit:
             self.clear()
-        value = self[key] = self._compute(key)
+        value = self._compute(key)
+        if len(key) <= _LONGEST_KEY:
+            self[key] = value
         return value
 
 
