@@ -59,7 +59,7 @@ class Tokenizer:
         return pa.ListArray.from_arrays(offsets // 4, ids.view("<i4"))
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
-        """The text of each value, be it a list or packed, streamed `CHUNK_TOKENS` at a time. Null gives an empty one."""
+        """The text of each value, be it a list or packed, streamed `CHUNK_TOKENS` at a time. Null is empty."""
 
         def text_of(value: pa.Scalar) -> str:
             listed = isinstance(value, pa.ListScalar)

@@ -10,7 +10,8 @@ shingles AS (
         unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
-common AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+common AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * n >= 85 * (x.size + y.size - n)),
@@ -50,7 +51,8 @@ passages AS (
     SELECT doc_id, size, unnest(range(len(words))) AS start,
         unnest([words[i:i + size - 1] FOR i IN range(1, len(words) + 1)]) AS passage
     FROM worded, (SELECT DISTINCT size FROM windows)),
-hits AS (SELECT doc_id, item, unnest(range(start, start + size)) AS place FROM passages JOIN windows USING (size, passage))
+hits AS (
+    SELECT doc_id, item, unnest(range(start, start + size)) AS place FROM passages JOIN windows USING (size, passage))
 SELECT doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM worded LEFT JOIN hits USING (doc_id) GROUP BY doc_id, len(words)

@@ -30,6 +30,9 @@ CONFIRMING_SHARE = 0.6
 # So wrapped lines stay together.
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r#*/]*\n|(?=[ \t#*/]*SPDX))"
 
+# The numbers of the two classes that come before the families.
+_NO_NOTICE, _UNKNOWN = 0, 1
+
 
 @dataclass(frozen=True)
 class LicenseModel:
@@ -61,7 +64,7 @@ def train_licenses(
     indicators = F.expr(f"transform(sequence(0, {len(grams) - 1}), gram -> double(array_contains(found, gram)))")
     training = examples.where("variant % 4 != 3").select("label", array_to_vector(indicators).alias("features"))
     fitted = LogisticRegression(family="multinomial", regParam=3e-4, standardization=False, maxIter=40).fit(training)
-    intact = examples.where("variant = 0 AND label > 1").orderBy("text").collect()
+    intact = examples.where(f"variant = 0 AND label > {_UNKNOWN}").orderBy("text").collect()
     model = LicenseModel(
         grams,
         classes,
@@ -89,7 +92,7 @@ def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     family = f"if({confirmed}, array({quoted(*model.classes)})[best], {quoted(UNKNOWN)})"
     return (
         _classified(_features(paragraphs, model.grams, "doc_id", "paragraph"), model)
-        .where(f"best != {model.classes.index(NO_NOTICE)}")
+        .where(f"best != {_NO_NOTICE}")
         .selectExpr("*", "probabilities[best] AS probability", f"coalesce(array_max({shares}), 0) AS similarity")
         .selectExpr("doc_id", "paragraph", f"{family} AS family", "probability", "similarity")
     )
@@ -130,12 +133,14 @@ def _variants(originals: DataFrame, name_words: list[str]) -> DataFrame:
     """Each text with a few words blanked (none in variant 0), then with its names masked, then as stray words."""
     is_name, draw = f"word IN ({quoted(*name_words)})", "pmod(xxhash64(text, variant, place), 100)"
     worn = f"transform(words, (word, place) -> if(variant > 0 AND {draw} < 12 AND NOT {is_name}, '?', word))"
-    masked = f"if(exists(words, word -> {is_name}) AND label > 1, transform(worn, word -> if({is_name}, '?', word)), NULL)"
+    names_family = f"exists(words, word -> {is_name}) AND label > {_UNKNOWN}"
+    masked = f"if({names_family}, transform(worn, word -> if({is_name}, '?', word)), NULL)"
     stray = f"flatten(transform(words, (word, place) -> array(if({draw} * size(words) < 150, word, '?'), '?')))"
+    labelled = f"label, worn, {_UNKNOWN}, {masked}, {_NO_NOTICE}, {stray}"
     return (
         originals.selectExpr("*", f"explode(sequence(0, {VARIANTS - 1})) AS variant")
         .selectExpr("*", f"{worn} AS worn")
-        .selectExpr("text", "variant", f"stack(3, label, worn, 1, {masked}, 0, {stray}) AS (label, words)")
+        .selectExpr("text", "variant", f"stack(3, {labelled}) AS (label, words)")
     )
 
 
@@ -169,6 +174,6 @@ def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
     losses = [f"-sum(ln({_softmax('logits[label]', temperature)}))" for temperature in TEMPERATURES]
     _, temperature = min(zip(_classified(held_out, model).selectExpr(*losses).first(), TEMPERATURES))
     model = replace(model, temperature=temperature)
-    passing = f"percentile(if(best > 1, probabilities[best], 0), {1 - FALSE_ACCEPTANCE})"
-    (least,) = _classified(held_out.where("label <= 1"), model).selectExpr(passing).first()
+    passing = f"percentile(if(best > {_UNKNOWN}, probabilities[best], 0), {1 - FALSE_ACCEPTANCE})"
+    (least,) = _classified(held_out.where(f"label <= {_UNKNOWN}"), model).selectExpr(passing).first()
     return replace(model, least_probability=max(least, model.least_probability))

@@ -128,7 +128,8 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
         runs = anchor_runs(block["text"], length, frequent.value)
         places = block["doc_id"].to_numpy().view(np.uint64)[runs.texts] * MIXER
         places += runs.starts.view(np.uint64) // _HOME_BYTES
-        homes = (np.where(runs.anchors == runs.least, places, runs.least.view(np.uint64)) * MIXER >> 33).astype(np.int32)
+        places = np.where(runs.anchors == runs.least, places, runs.least.view(np.uint64))
+        homes = (places * MIXER >> 33).astype(np.int32)
         anchors = pa.table({"anchor": runs.anchors, "home": homes, "count": runs.counts})
         return anchors.group_by("anchor", use_threads=False).aggregate([("home", "min"), ("count", "sum")])
 

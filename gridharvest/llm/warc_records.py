@@ -13,7 +13,7 @@ _GZIP = 16 + zlib.MAX_WBITS
 
 
 def record_id(page_id: int, digest: str) -> str:
-    """The same for a page and its payload in every run, so that a revisit can name a record that another task writes."""
+    """The same for a page and its payload in every run, so that a revisit can name another task's record."""
     return f"<{uuid5(NAMESPACE_URL, f'{page_id}/{digest}').urn}>"
 
 

@@ -36,7 +36,8 @@ def test_held_out_labels_are_predicted_even_if_the_table_has_them_wrong(
     rows = query(spark, str(tmp_path)).collect()
     assert len(rows) == 1000 and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     assert {row.doc_id for row in rows if row.held_out} & truth.keys() == held_out
-    hits = [[row.predicted == kind for row in rows if row.held_out and truth.get(row.doc_id) == kind] for kind in (0, 1)]
+    predicted = {row.doc_id: row.predicted for row in rows}
+    hits = [[predicted[doc_id] == kind for doc_id in held_out if truth[doc_id] == kind] for kind in (0, 1)]
     assert min(map(np.mean, hits)) >= least_recall and np.mean(hits[0] + hits[1]) >= 0.95
 
 

@@ -43,7 +43,7 @@ def test_unseen_wordings_get_their_family_or_are_rejected(spark, model):
 
 def test_the_sample_documents_get_the_families_of_their_notices(spark, model, test_data):
     path = test_data / "sf0.01" / "documents.parquet"
-    names = {"Apache": "Apache", "CC BY-NC": "CC-BY-NC", "GNU": "GPL", "MIT License": "MIT", "All rights": "proprietary"}
+    names = {"Apache": "Apache", "CC BY-NC": "CC-BY-NC", "GNU": "GPL", "the MIT": "MIT", "All rights": "proprietary"}
     expected = [
         (row["doc_id"], ",".join(family for name, family in names.items() if name in row["text"]))
         for row in pq.read_table(path).to_pylist()

@@ -11,7 +11,8 @@ from tests.support import frame, tuples
 
 
 def write_input(spark, folder, rows: list, labels: list, items: list) -> str:
-    documents(spark, rows).selectExpr("bigint(length(text)) AS n_chars", "*").write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).selectExpr("bigint(length(text)) AS n_chars", "*")
+    docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id bigint, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
     frame(spark, "item_id bigint, text string", items).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
