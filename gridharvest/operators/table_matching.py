@@ -89,7 +89,8 @@ def _rarest_labels(labels: DataFrame, min_similarity: float) -> DataFrame:
         .where("n_pairs > 0")
     )
     rank = f"int(4 * log2(n_pairs)) * {TIE_BREAKS} + pmod(hash(label), {TIE_BREAKS})"
-    ranked = checkpointed(attach(in_both_roles(labels), pairings, _LABEL_IN_YEAR_PAIR).selectExpr("*", f"{rank} AS rank"))
+    paired = attach(in_both_roles(labels), pairings, _LABEL_IN_YEAR_PAIR)
+    ranked = checkpointed(paired.selectExpr("*", f"{rank} AS rank"))
     # A match shares at least this many labels, so dropping fewer of the commonest leaves a shared one.
     needed = f"ceil({min_similarity} * size)"
     kept_ranks = (

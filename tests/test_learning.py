@@ -61,7 +61,8 @@ def test_held_out_categories_are_not_learned_and_typos_are_bridged(spark):
 
 
 def test_every_one_of_many_labels_can_be_guessed(spark):
-    examples = spark.range(600).selectExpr("array('any', string(id)) AS tokens", "string(id) AS label", "id + 9 AS weight")
+    columns = ["array('any', string(id)) AS tokens", "string(id) AS label", "id + 9 AS weight"]
+    examples = spark.range(600).selectExpr(*columns)
     guesses = guess_labels(examples, spark.range(601).selectExpr("id", "array(string(id), 'unseen') AS tokens"))
     assert dict(tuples(guesses, "id", "int(guess)")) == {label: label for label in range(600)} | {600: 599}
 
@@ -74,7 +75,8 @@ def test_a_body_far_down_and_in_a_later_band_is_learned(spark):
         for cell in grid([["", "Long", "heading"]] * n_rows + [["1", "Wells", "2"]] * 3, table_idx=table_idx)
     ]
     reviews = [(n, "a.pdf", "1", "lattice", n, headings[n], 1) for n in range(6)]
-    found = learned_layouts(lay_out(frame(spark, "raw_cells", cells), band_rows=4), frame(spark, "grid_reviews", reviews))
+    grids = lay_out(frame(spark, "raw_cells", cells), band_rows=4)
+    found = learned_layouts(grids, frame(spark, "grid_reviews", reviews))
     assert set(tuples(found, "table_idx", "first_body_row", "label_col")) == {(*each, 1) for each in headings.items()}
 
 
@@ -119,7 +121,8 @@ def test_every_recurring_kind_is_a_family_and_only_those_with_a_body_and_no_topi
             cells += grid([["", "A", "B"], *body], f"{kind}/{n}.pdf")
     folder = write_tables(tmp_path, raw_cells=cells, topic_spec=[("freshwater", "P", "C", None, ["intake"])])
     rows = learned.discover_table_families(spark, folder).collect()
-    assert Counter((row.doc.partition("/")[0], row.family_grids, row.nearest_topic, row.is_new_kind) for row in rows) == {
+    found = Counter((row.doc.partition("/")[0], row.family_grids, row.nearest_topic, row.is_new_kind) for row in rows)
+    assert found == {
         (kind, size, "freshwater" if kind == "water" else None, kind not in ("water", "contents")): size
         for kind, size in sizes.items()
     }

@@ -53,7 +53,11 @@ def test_the_last_two_publications_are_compared_by_their_last_rows(expect):
     expect(
         figures.diff_publications,
         "kpi change_kind old_num new_num new_text",
-        [("Added", "added", None, 3.0, None), ("Changed", "changed", 1.0, None, "n/a"), ("Removed", "removed", 1.0, None, None)],
+        [
+            ("Added", "added", None, 3.0, None),
+            ("Changed", "changed", 1.0, None, "n/a"),
+            ("Removed", "removed", 1.0, None, None),
+        ],
         [*(fact(2020, value, kpi, published_at=LATER) for kpi, value in new), *old, oldest, fact(2021, 1)],
     )
 
@@ -62,7 +66,12 @@ def test_a_unit_converts_if_exactly_one_of_its_fragments_is_known(expect):
     expect(
         figures.convert_kpi_units,
         "unit status base_value",
-        [("net; kt; kt", "converted", 2000.0), ("kt; t", "ambiguous", None), ("KT", "unknown", None), ("", "unknown", None)],
+        [
+            ("net; kt; kt", "converted", 2000.0),
+            ("kt; t", "ambiguous", None),
+            ("KT", "unknown", None),
+            ("", "unknown", None),
+        ],
         [fact(2020, 2, unit=unit) for unit in ("net; kt; kt", "kt; t", "KT", None)] + [fact(2020, "n/a")],
     )
 
@@ -121,7 +130,10 @@ def test_equal_peers_share_a_rank_whatever_their_units(expect):
     expect(
         figures.sector_peer_ranks,
         "issuer_id sector n_peers peer_rank peer_median",
-        [*((issuer, "Steel", 4, rank, 1500.0) for issuer, rank in enumerate([1, 1, 3, 4], 1)), (5, "unknown", 1, 1, 7.0)],
+        [
+            *((issuer, "Steel", 4, rank, 1500.0) for issuer, rank in enumerate([1, 1, 3, 4], 1)),
+            (5, "unknown", 1, 1, 7.0),
+        ],
         [fact(2020, value, issuer_id=issuer, unit=unit) for issuer, value, unit in values],
         issuers=[(issuer, "Name", "Steel") for issuer in range(1, 5)],
     )
@@ -133,7 +145,12 @@ def test_a_gap_needs_both_sides_and_a_ratio_a_location_figure_other_than_zero(ex
     expect(
         figures.market_location_gap,
         "year sides gap ratio",
-        [(2018, "both", -1.0, 0.75), (2019, "both", 3.0, None), (2020, "market_only", None, None), (2021, "location_only", None, None)],
+        [
+            (2018, "both", -1.0, 0.75),
+            (2019, "both", 3.0, None),
+            (2020, "market_only", None, None),
+            (2021, "location_only", None, None),
+        ],
         [fact(year, value, scope_boundary=scope) for year, pair in pairs.items() for scope, value in zip(scopes, pair)],
     )
 
@@ -192,12 +209,13 @@ def test_a_table_continues_on_the_very_next_page_under_the_same_labels(expect):
         grids.stitch_continued_tables,
         "table_idx first_table_idx piece_no n_pieces rows_before",
         [(0, 0, 1, 3, 0), (2, 0, 2, 3, 2), (3, 0, 3, 3, 3), (4, 4, 1, 1, 0), (5, 5, 1, 1, 0)],
-        raw_cells=[cell for n, (page, names) in enumerate(pieces) for cell in table(*names, table_idx=n, source_page=page)],
+        raw_cells=sum((table(*names, table_idx=n, source_page=page) for n, (page, names) in enumerate(pieces)), []),
     )
 
 
 def test_repeated_attempts_do_not_multiply_a_blocks_grids(expect):
-    calls = [("1", "lattice", "error", 10), ("1", "lattice", "ok", 25), ("2", "lattice", "ok", None), ("1", "stream", "ok", None)]
+    calls = [("1", "lattice", "error", 10), ("1", "lattice", "ok", 25), ("2", "lattice", "ok", None)]
+    calls += [("1", "stream", "ok", None)]
     expect(
         quality.engine_yield,
         "engine n_attempts n_errors median_ms n_blocks usable_blocks usable_grids",
