@@ -3,8 +3,10 @@
 Executors reach the archives through PyArrow, so the folder may be on a mounted file system, HDFS, S3 or GCS.
 """
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, groupby
+from functools import partial
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from uuid import uuid4
 
@@ -27,6 +29,7 @@ FILE_BYTES = 1 << 30
 # One read takes in gaps of up to `GAP_BYTES` between records, and the records of about `RANGE_BYTES` of a file.
 GAP_BYTES, RANGE_BYTES = 64 << 10, 2 << 20
 
+_INDEX_BATCH = 10_000
 _TEXT, _LONG = pa.string(), pa.int64()
 _DESCRIPTION = {"page_id": _LONG, "url": _TEXT, "record_type": _TEXT, "payload_digest": _TEXT}
 _INDEX = pa.schema({**_DESCRIPTION, "refers_to": _LONG, "file": _TEXT, "offset": _LONG, "length": _LONG})
@@ -62,7 +65,7 @@ def write_archives(
                     entries.append({**row, "file": file, "offset": offset, "length": length})
                     if (offset := offset + length) >= file_bytes:
                         break
-                    if len(entries) == 10_000:
+                    if len(entries) == _INDEX_BATCH:
                         yield pa.RecordBatch.from_pylist(entries, _INDEX)
                         entries = []
             yield pa.RecordBatch.from_pylist(entries, _INDEX)
@@ -72,6 +75,31 @@ def write_archives(
     return read_index(spark, folder)
 
 
+def index_archives(spark: SparkSession, archives: str, folder: str) -> DataFrame:
+    """Index the `.warc.gz` files below the folder `archives`, whatever wrote them, into a folder without an index.
+
+    Each record must be a gzip member of its own, as is customary. A task streams through one file at a time.
+    `refers_to`, and whatever else a record's header doesn't state, is null.
+    """
+
+    def entries(file: str) -> Iterator[dict]:
+        (file_system, path), offset = FileSystem.from_uri(file), 0
+        with file_system.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
+            for member in warc_records.members(iter(partial(stream.read, 1 << 14), b"")):
+                yield {**_described(member), "payload": None, "file": file, "offset": offset, "length": len(member)}
+                offset += len(member)
+
+    def scan(batches: Batches) -> Batches:
+        files = chain.from_iterable(batch["file"].to_pylist() for batch in batches)
+        for some in batched(chain.from_iterable(map(entries, files)), _INDEX_BATCH):
+            yield pa.RecordBatch.from_pylist(some, _INDEX)
+
+    listing = spark.read.load(archives, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = listing.selectExpr("regexp_replace(_metadata.file_path, '^s3a:', 's3:') AS file")
+    map_batches(files, scan, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Per record: `page_id`, `url`, `record_type`, `payload_digest`, `refers_to`, `file`, `offset` and `length`."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
@@ -140,11 +168,11 @@ def _with_record_types(pages: DataFrame) -> DataFrame:
 def _described(member: bytes) -> dict:
     fields, payload = warc_records.unpack(member)
     return {
-        "page_id": int(fields["WARC-Page-ID"]),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-        "record_id": fields["WARC-Record-ID"],
-        "refers_to_record": fields.get("WARC-Refers-To"),
-        "payload": None if fields["WARC-Type"] == REVISIT else payload,
+        "page_id": int(fields["warc-page-number"]) if "warc-page-number" in fields else None,
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields["warc-type"],
+        "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:") or None,
+        "record_id": fields["warc-record-id"],
+        "refers_to_record": fields.get("warc-refers-to"),
+        "payload": None if fields["warc-type"] == REVISIT else payload,
     }

@@ -1,6 +1,7 @@
 """Single WARC 1.1 records, each compressed as a gzip member of its own so that it can be read by its offset."""
 
 import zlib
+from collections.abc import Iterable, Iterator
 from string import punctuation
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
@@ -9,6 +10,7 @@ RESPONSE, REVISIT = "response", "revisit"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BREAK = b"\r\n\r\n"
+_HTTP = "application/http"
 _GZIP = 16 + zlib.MAX_WBITS
 
 
@@ -26,22 +28,38 @@ def pack(page_id: int, url: str | None, digest: str, payload: bytes, refers_to:
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", safe=punctuation),
         "WARC-Payload-Digest": f"sha256:{digest}",
-        "WARC-Page-ID": page_id,
+        "WARC-Page-Number": page_id,
     }
     if refers_to is None:
         block += payload
     else:
         fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(refers_to, digest)}
-    fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
+    fields |= {"Content-Type": f"{_HTTP}; msgtype=response", "Content-Length": len(block)}
     header = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items())])
     return zlib.compress(header.encode() + _BREAK + block + _BREAK, level=1, wbits=_GZIP)
 
 
 def unpack(member: bytes) -> tuple[dict[str, str], bytes]:
-    """The header fields and the payload of a record. A damaged or misplaced member is an error."""
+    """The header fields, named in lower case, and the payload of a record. A damaged member is an error."""
     header, _, rest = zlib.decompress(member, _GZIP).partition(_BREAK)
-    version, *lines = header.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    if not version.startswith("WARC/") or rest[int(fields["Content-Length"]) :] != _BREAK:
-        raise ValueError(f"Not a whole WARC record: {header[:200]!r}")
-    return fields, rest[: -len(_BREAK)].partition(_BREAK)[2]
+    version, *lines = header.decode(errors="replace").split("\r\n")
+    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if not version.startswith("WARC/") or rest[int(fields.get("content-length", 0)) :] != _BREAK:
+        raise ValueError(f"Not one whole WARC record: {header[:200]!r}")
+    block = rest.removesuffix(_BREAK)
+    return fields, block.partition(_BREAK)[2] if fields.get("content-type", "").startswith(_HTTP) else block
+
+
+def members(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Cut the bytes of an archive, which may come in chunks of any size, into its gzip members."""
+    inflater, held = zlib.decompressobj(_GZIP), []
+    for chunk in chunks:
+        while chunk:
+            inflater.decompress(chunk)
+            held.append(chunk[: len(chunk) - len(inflater.unused_data)])
+            chunk = inflater.unused_data
+            if inflater.eof:
+                yield b"".join(held)
+                inflater, held = zlib.decompressobj(_GZIP), []
+    if held:
+        raise ValueError("The archive ends within a record.")

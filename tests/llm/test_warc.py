@@ -50,6 +50,17 @@ def test_the_files_are_ordinary_gzipped_archives(folder):
     assert set(types) == {"response", "revisit"}
 
 
+def test_archives_without_an_index_get_one_whoever_wrote_them(spark, folder, tmp_path):
+    columns = ["page_id", "record_type", "payload_digest", "offset", "length"]
+    rebuilt = warc.index_archives(spark, str(folder), str(tmp_path / "rebuilt"))
+    assert tuples(rebuilt, *columns) == tuples(warc.read_index(spark, str(folder)), *columns)
+
+    record = b"WARC/1.0\r\nwarc-type:warcinfo\r\nWARC-Record-ID: <urn:x>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    (tmp_path / "other crawl.warc.gz").write_bytes(gzip.compress(record) * 2)
+    found = warc.read_records(warc.index_archives(spark, str(tmp_path), str(tmp_path / "other")))
+    assert tuples(found, "page_id", "record_type", "payload") == [(None, "warcinfo", b"hi")] * 2
+
+
 def test_a_selected_revisit_brings_its_response_along(spark, folder):
     index = warc.read_index(spark, str(folder))
     response, revisit = sorted(warc.read_records(warc.with_responses(index.where("page_id = 11"), index)).collect())
@@ -68,5 +79,8 @@ def test_no_pages_give_an_empty_index(spark, tmp_path):
 
 
 def test_a_damaged_record_is_an_error():
+    cut_short = warc_records.pack(1, None, "0", b"payload", None, "2025-03-01T00:00:00Z")[:-1]
     with pytest.raises(zlib.error):
-        warc_records.unpack(warc_records.pack(1, None, "0", b"payload", None, "2025-03-01T00:00:00Z")[:-1])
+        warc_records.unpack(cut_short)
+    with pytest.raises(ValueError, match="ends within"):
+        list(warc_records.members([cut_short]))
