@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from gridharvest.llm.logistic import logistic
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -38,11 +40,6 @@ class Forest:
         return logistic(self.bias + self.leaves[trees, nodes - splits].sum(axis=1))
 
 
-def logistic(log_odds: np.ndarray) -> np.ndarray:
-    """Probabilities from log odds, without overflow."""
-    return (1 + np.tanh(log_odds / 2)) / 2
-
-
 def grow_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting) -> Forest:
     """Minimise the log loss by Newton steps. Without rows, every probability is one half."""
     shares = np.linspace(0, 1, boosting.bins + 1)[1:-1]

@@ -4,31 +4,29 @@ The scaling is that of Wang and Manning (2012). N-grams are taken within words,
 and hashed into a fixed number of buckets, so the model's size doesn't depend on the corpus.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from gridharvest.llm.arrays import MIXER, offsets_of, opens_run, slices
-from gridharvest.llm.boosted_trees import logistic
 from gridharvest.llm.labelled import labelled_texts
-from gridharvest.llm.tasks import Batches, map_batches, settled, with_computed
+from gridharvest.llm.logistic import fit_logistic, logistic
+from gridharvest.llm.tasks import Batches, map_batches, settled, spread, with_computed
 
-# The model learns from at most this many labelled documents, of which a task counts `TASK_ROWS`.
-TRAINING_ROWS, TASK_ROWS = 200_000, 10_000
+# The model learns from at most this many labelled documents. The ratios are counted over all of them. The regression is
+# fitted to each share of about `SHARE_BYTES` of their text, and the weights are averaged (Mann and others, 2009).
+TRAINING_ROWS, SHARE_BYTES = 200_000, 20 << 20
 # Besides n-grams of these lengths, a whole word of up to `LONGEST_GRAM` characters with its spaces is one.
 GRAM_LENGTHS, LONGEST_GRAM = (4, 6, 8), 16
 BUCKET_BITS = 22
 # Documents added to both counts of a ratio, and the G statistic below which a ratio is taken for noise, and so for 0.
 SMOOTHING, LEAST_EVIDENCE = 2.0, 12.0
-# The ridge penalty on a weight's departure from the one that all n-grams share, in units of one document's loss.
-RIDGE = 2.0
+# Ridge penalties: on a weight's departure from the one that all n-grams share, and on that one and the bias.
+OWN_RIDGE, COMMON_RIDGE = 1.0, 0.1
 
 _BUCKETS = 1 << BUCKET_BITS
 _COUNT_PARTS = 64
@@ -58,18 +56,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
     the smoothed share of toxic documents, which is one half without labels.
     """
     examples = settled(labelled_texts(docs, labels, "toxic", max_rows).dropDuplicates(["doc_id"]))
-    rows, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    unlearned = ToxicityModel(float(np.log((toxic + 0.5) / (rows - toxic + 0.5))), np.zeros(_BUCKETS, np.float32))
-    if toxic in (0, rows):
-        return unlearned
-    examples = examples.coalesce(max(rows // TASK_ROWS, 6))
-    ratios = _Ratios(_document_counts(examples))
-    regression = LogisticRegression(regParam=RIDGE / rows, standardization=False, maxIter=25, tol=1e-4)
-    fitted = regression.fit(_scaled_features(examples, ratios))
-    *own, common = fitted.coefficients.toArray()
+    rows, toxic, size = examples.selectExpr("count(*)", "count_if(label = 1)", "sum(1 + length(text))").first()
     weights = np.zeros(_BUCKETS, np.float32)
-    weights[ratios.buckets] = ratios.of(ratios.counts) * (np.array(own) + common)
-    return ToxicityModel(fitted.intercept, weights)
+    if toxic in (0, rows):
+        return ToxicityModel(float(np.log((toxic + 0.5) / (rows - toxic + 0.5))), weights)
+    shares = ceil(size / SHARE_BYTES)
+    ratios = _Ratios(_document_counts(examples.coalesce(shares)))
+    own, (common, bias) = np.split(_mean_weights(examples, ratios, shares), [-2])
+    weights[ratios.buckets] = ratios.of(ratios.counts) * (own + common)
+    return ToxicityModel(float(bias), weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -119,31 +114,35 @@ def _document_counts(examples: DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(counts for _, counts in sorted(parts)), np.int32).reshape(2, -1)
 
 
-def _scaled_features(examples: DataFrame, ratios: _Ratios) -> DataFrame:
-    """`label` and sparse `features`: one per telling bucket, then their sum.
+def _mean_weights(examples: DataFrame, ratios: _Ratios, shares: int) -> np.ndarray:
+    """A weight for each telling bucket, then the one that they all share, then the bias.
 
     A document's ratios leave out its own counts, so that it looks to the regression as an unseen one would.
     """
     size = len(ratios.buckets)
 
-    def vectors(texts: pa.Array, labels: np.ndarray, telling: np.ndarray) -> Iterator[dict]:
-        owners, buckets, values = _features(texts, telling)
-        columns = np.searchsorted(ratios.buckets, buckets)
-        values = values * ratios.of(ratios.counts[:, columns] - (labels[owners] == [[0], [1]]))
-        cuts = np.searchsorted(owners, np.arange(1, len(texts)))
-        for places, row in zip(np.split(columns, cuts), np.split(values, cuts)):
-            yield {"type": 0, "size": size + 1, "indices": [*places.tolist(), size], "values": [*row, row.sum()]}
-
-    def scale(batches: Batches) -> Batches:
-        telling = np.isin(np.arange(_BUCKETS), ratios.buckets, kind="table")
-        lists = {"indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())}
-        sparse_vector = pa.struct({"type": pa.int8(), "size": pa.int32(), **lists})
-        for batch in batches:
-            texts, labels = batch["text"], batch["label"].to_numpy()
-            rows = [vector for part in slices(texts) for vector in vectors(texts[part], labels[part], telling)]
-            yield pa.record_batch({"label": batch["label"], "features": pa.array(rows, sparse_vector)})
-
-    return settled(map_batches(examples, scale, StructType().add("label", "integer").add("features", VectorUDT())))
+    def fit(share: pa.Table) -> pa.Table:
+        share, telling = share.sort_by("doc_id"), np.zeros(_BUCKETS, bool)
+        telling[ratios.buckets] = True
+        texts, labels, entries = share["text"].combine_chunks(), share["label"].to_numpy(), []
+        for part in slices(texts):
+            owners, buckets, values = _features(texts[part], telling)
+            rows, columns = owners + part.start, np.searchsorted(ratios.buckets, buckets)
+            own_counts = labels[rows] == [[0], [1]]
+            entries.append((rows, columns, values * ratios.of(ratios.counts[:, columns] - own_counts)))
+        rows, columns, values = map(np.concatenate, zip(*entries))
+        weights = fit_logistic(
+            np.append(rows, np.tile(np.arange(len(labels)), 2)),
+            np.append(columns, np.repeat([size, size + 1], len(labels))),
+            np.concatenate([values, np.bincount(rows, values, len(labels)), np.ones(len(labels))]),
+            labels,
+            np.repeat([OWN_RIDGE, COMMON_RIDGE], [size, 2]),
+        )
+        return pa.table({"feature": np.arange(size + 2), "weight": weights})
+
+    dealt = spread(examples.selectExpr("*", f"pmod(xxhash64(doc_id), {shares}) AS share"), "share")
+    means = dealt.groupBy("share").applyInArrow(fit, "feature long, weight double").groupBy("feature").avg("weight")
+    return means.toArrow().sort_by("feature")["avg(weight)"].to_numpy()
 
 
 def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,7 +172,7 @@ def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.nda
             hashes, starts, room, opens_word, owners = (a[longer] for a in (hashes, starts, room, opens_word, owners))
     pairs = np.sort(np.concatenate(found))
     pairs = pairs[opens_run(pairs)]
-    return pairs >> BUCKET_BITS, pairs & (_BUCKETS - 1), (1 / np.sqrt(lengths + 100))[pairs >> BUCKET_BITS]
+    return pairs >> BUCKET_BITS, pairs & (_BUCKETS - 1), (10 / np.sqrt(lengths + 100))[pairs >> BUCKET_BITS]
 
 
 @cache

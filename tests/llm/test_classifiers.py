@@ -10,6 +10,7 @@ import pytest
 from gridharvest.llm import queries
 from gridharvest.llm.boosted_trees import Boosting, grow_forest
 from gridharvest.llm.labelled import labelled_texts
+from gridharvest.llm.logistic import fit_logistic, logistic
 from gridharvest.llm.quality import score_quality, train_quality
 from gridharvest.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, with_odd_rows
@@ -76,3 +77,11 @@ def test_trees_learn_an_interaction_that_no_single_feature_shows():
     labels = ((rows[:, 0] > 0.4) != (rows[:, 1] > 0.6)).astype(int)
     forest = grow_forest(rows[:3000], labels[:3000], Boosting(trees=20))
     assert np.mean((forest.probabilities(rows[3000:]) > 0.5) == labels[3000:]) > 0.97
+
+
+def test_the_regression_reaches_the_minimum_however_its_features_are_scaled():
+    chance = np.random.default_rng(1)
+    scales, truth = np.array([0.01, 1, 30]), np.array([200, -1, 0.05])
+    matrix = chance.normal(size=(20_000, 3)) * scales
+    labels = (chance.random(len(matrix)) < logistic(matrix @ truth)).astype(int)
+    assert fit_logistic(*np.nonzero(matrix), matrix.ravel(), labels, np.full(3, 1e-6)) == pytest.approx(truth, rel=0.1)
