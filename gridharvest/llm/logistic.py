@@ -24,8 +24,9 @@ def fit_logistic(
 
     weights, history = np.zeros(len(ridges)), deque(maxlen=_REMEMBERED_STEPS)
     loss, gradient = loss_and_gradient(weights)
+    diagonal = np.bincount(columns, values**2 / 4, len(weights)) + ridges
     for _ in range(_STEPS):
-        step = -_by_inverse_curvature(gradient, history)
+        step = -_by_inverse_curvature(gradient, history, diagonal)
         while (tried := loss_and_gradient(weights + step))[0] > loss + 1e-4 * (gradient @ step):
             step /= 2
         if loss - tried[0] <= _TOLERANCE * loss:
@@ -35,15 +36,19 @@ def fit_logistic(
     return weights
 
 
-def _by_inverse_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
-    """The two-loop recursion over the latest steps and the changes that they made to the gradient."""
+def _by_inverse_curvature(gradient: np.ndarray, history: deque, diagonal: np.ndarray) -> np.ndarray:
+    """The two-loop recursion over the latest steps and the changes that they made to the gradient.
+
+    It starts from the diagonal of the curvature at zero, so the scale of a feature doesn't matter.
+    """
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
         shares.append(step @ direction / (step @ change))
         direction -= shares[-1] * change
+    direction /= diagonal
     if history:
         step, change = history[-1]
-        direction *= step @ change / (change @ change)
+        direction *= step @ change / (change @ (change / diagonal))
     for step, change in history:
         direction += (shares.pop() - change @ direction / (step @ change)) * step
     return direction
