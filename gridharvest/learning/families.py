@@ -17,9 +17,10 @@ from gridharvest.workspace import checkpointed
 
 PASSES = 4
 TERMS_SHOWN = 6
-# A family is a new kind if most of its grids have a body, these are this many and lie in this many documents,
-# and no topic's keywords occur in this share of the family.
-MIN_GRIDS, MIN_DOCUMENTS = 5, 3
+# A family is a kind if most of its grids have a body, these are this many and lie in this many documents, and
+# this many of its typical words occur in half of its grids and more often there than elsewhere.
+MIN_GRIDS, MIN_DOCUMENTS, MIN_OWN_WORDS = 5, 3, 3
+# A kind is new if no topic's keywords occur in this share of its grids.
 COVERED_SHARE = 0.25
 
 
@@ -35,7 +36,9 @@ def table_families(grids: DataFrame, topics: Topics, passes: int = PASSES) -> Da
     for _ in range(passes):
         members = checkpointed(_moved(members, terms))
     summary = _coverage(members, bands, topics).join(_typical_terms(members, terms), "family_id")
-    return attach(members, summary, "family_id")
+    is_kind = f"recurs AND size(filter(own_word_grids, grids -> 2 * grids >= family_grids)) >= {MIN_OWN_WORDS}"
+    is_new_kind = f"{is_kind} AND topic_share < {COVERED_SHARE} AS is_new_kind"
+    return attach(members, summary.selectExpr("* EXCEPT (recurs, own_word_grids)", is_new_kind), "family_id")
 
 
 def _worded_bands(grids: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def _weighted_terms(bands: DataFrame) -> DataFrame:
     terms = bands.selectExpr(*GRID, "explode(terms) AS term").distinct()
     n_grids = bands.where("rows_before = 0").count()
     weight = f"power(ln({n_grids + 1} / count(*)) * ln(count(DISTINCT doc) + 0.5D), 2)"
-    return attach(terms, terms.groupBy("term").agg(*named(weight=weight)), "term")
+    return attach(terms, terms.groupBy("term").agg(*named(weight=weight, all_grids="count(*)")), "term")
 
 
 def _moved(members: DataFrame, terms: DataFrame) -> DataFrame:
@@ -70,12 +73,13 @@ def _moved(members: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _typical_terms(members: DataFrame, terms: DataFrame) -> DataFrame:
-    uses = terms.join(members, GRID).groupBy("family_id", "term", "weight").count()
+    uses = terms.join(members, GRID).groupBy("family_id", "term", "weight", "all_grids").count()
+    own = "collect_list(IF(2 * count > all_grids AND NOT startswith(term, '['), count, NULL))"
     return (
         uses.selectExpr("*", f"row_number() {over('family_id', order='count * weight DESC, term')} AS place")
         .where(f"place <= {TERMS_SHOWN}")
         .groupBy("family_id")
-        .agg(*named(family_terms="sort_array(collect_list(struct(place, term))).term"))
+        .agg(*named(family_terms="sort_array(collect_list(struct(place, term))).term", own_word_grids=own))
     )
 
 
@@ -92,6 +96,5 @@ def _coverage(members: DataFrame, bands: DataFrame, topics: Topics) -> DataFrame
         grids.groupBy("family_id")
         .agg(*named(family_grids="count(*)", recurs=recurs))
         .join(nearest, "family_id", "left")
-        .selectExpr("*", "coalesce(mentions, 0) / family_grids AS topic_share")
-        .selectExpr("* EXCEPT (recurs, mentions)", f"recurs AND topic_share < {COVERED_SHARE} AS is_new_kind")
+        .selectExpr("* EXCEPT (mentions)", "coalesce(mentions, 0) / family_grids AS topic_share")
     )
