@@ -23,11 +23,12 @@ SORTED_BAND_ROWS = 16
 def of_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """The rows that belong to some blocks, and now and then a few more.
 
-    Only a hash of each block is compared, so Spark can broadcast a long work list. Beyond that, the condition
-    on `page_block`, which always holds, lets it put a Bloom filter of the hashes before the shuffle.
+    Only a hash of each block is compared. The hashes are stored, so that Spark knows their true size and can
+    broadcast them even for a long manifest. Beyond that it puts a Bloom filter of them before the shuffle,
+    provided that their side has a condition; hence the one that always holds.
     """
-    block_hash = F.xxhash64(*BLOCK)
-    wanted = blocks.where("page_block != ''").select(block_hash.alias("wanted"))
+    block_hash = F.shiftrightunsigned(F.xxhash64(*BLOCK), 1)
+    wanted = stored(blocks.select(block_hash.alias("wanted"))).where("wanted >= 0")
     return rows.join(wanted, block_hash == F.col("wanted"), "left_semi")
 
 
@@ -43,7 +44,7 @@ def fallback_tables(blocks: DataFrame, candidates: DataFrame, page_text: DataFra
     """
     without_grids = blocks.selectExpr(*BLOCK).join(candidates, BLOCK, "left_anti").distinct()
     strides = stored(page_strides(without_grids, "page_block"))
-    pages = join_pages(strides.where("page_block != ''"), page_text.selectExpr(*PAGE, "text"))
+    pages = join_pages(strides.where("stride >= 0"), page_text.selectExpr(*PAGE, "text"))
     tables = one_column_tables(pages.dropDuplicates([*BLOCK, "page_no"]))
     return tables.withColumnRenamed("page_no", "table_idx").selectExpr(*candidates.columns)
 

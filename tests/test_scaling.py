@@ -22,6 +22,10 @@ from gridharvest.workspace import new_folder, shared_folder, stored
 from tests.support import assert_same_rows, frame, grid, tuples, write_tables
 
 SEVEN_TASKS = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+TOO_LARGE_TO_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+}
 
 
 def plan_of(rows, capsys) -> str:
@@ -64,19 +68,18 @@ def test_unlisted_blocks_are_dropped_before_their_cells_are_shuffled(spark, long
     assert tuples(long_run.grids.groupBy("page_block").count()) == [("1", 1199)]
     after_the_scan = plan_of(long_run.grids, capsys).rpartition("Exchange hashpartitioning")[2]
     assert re.search("BroadcastHashJoin .*LeftSemi", after_the_scan)
-    too_long_to_broadcast = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
-    }
-    with overridden(spark, too_long_to_broadcast):
+    with overridden(spark, TOO_LARGE_TO_BROADCAST):
         assert "might_contain" in plan_of(long_run.grids, capsys)
 
 
-def test_only_the_pages_of_blocks_without_grids_are_shuffled(long_run, capsys):
+def test_only_the_pages_of_blocks_without_grids_are_shuffled(spark, long_run, capsys):
     tables = fallback_tables(long_run.blocks, long_run.candidates, long_run.page_text)
     assert tuples(tables, "doc", "source_page") == [("0.pdf", "3"), ("0.pdf", "700")]
     _, after_the_scan = plan_of(tables, capsys).split("Exchange hashpartitioning")
     assert "BroadcastHashJoin" in after_the_scan
+    with overridden(spark, TOO_LARGE_TO_BROADCAST):
+        filtered = fallback_tables(long_run.blocks, long_run.candidates, long_run.page_text)
+        assert "might_contain" in plan_of(filtered, capsys) and filtered.count() == 2
 
 
 def test_a_wide_grid_is_cut_into_bands_of_fewer_rows(spark):
