@@ -12,6 +12,7 @@ from gridharvest.operators.grids import lay_out
 from gridharvest.operators.manifest import work_list
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed
+from gridharvest.session import large_filters
 from gridharvest.workspace import checkpointed, run_together, stored
 
 
@@ -75,13 +76,15 @@ class Run:
     @cached_property
     def candidates(self) -> DataFrame:
         """The grids that are usable tables, stored."""
-        return stored(cascade.candidate_tables(self.grids, self._content))
+        with large_filters(self.spark):
+            return stored(cascade.candidate_tables(self.grids, self._content))
 
     @cached_property
     def tables(self) -> DataFrame:
         """The tables that each block takes."""
         blocks, candidates = run_together(self.spark, lambda: self.blocks, lambda: self.candidates)
-        return cascade.choose_tables(blocks, candidates, self.page_text)
+        with large_filters(self.spark):
+            return cascade.choose_tables(blocks, candidates, self.page_text)
 
     @property
     def dataset(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """The Spark settings the jobs are tuned for. Results don't depend on any of them."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,12 +12,6 @@ TUNING = {
     # A cell takes a few bytes on disk but much text work, so a few megabytes are worth all cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A work list that is too long to broadcast still filters the scans, through a Bloom filter of at most 64 MB.
-    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
-    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "64000000",
-    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "64000000",
-    "spark.sql.optimizer.runtime.bloomFilter.numBits": "512000000",
-    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "512000000",
     # Streams accept rows however late they come, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +19,14 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 PARTITIONS_PER_CORE = 8
+# Bloom filters of 32 MB, for work lists that are too long to broadcast. Other joins wouldn't repay that size.
+LARGE_FILTERS = {
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "64000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "64000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "256000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "256000000",
+}
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -67,6 +69,12 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def large_filters(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply `LARGE_FILTERS`, wherever the session has no setting, for the length of a `with` block."""
+    unset = {name: value for name, value in LARGE_FILTERS.items() if spark.conf.get(name, None) is None}
+    return overridden(spark, unset)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
