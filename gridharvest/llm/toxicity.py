@@ -29,7 +29,7 @@ SMOOTHING, LEAST_EVIDENCE = 2.0, 12.0
 OWN_RIDGE, COMMON_RIDGE = 1.0, 0.1
 
 _BUCKETS = 1 << BUCKET_BITS
-_COUNT_PARTS = 64
+_PART_BUCKETS = 1 << 16
 _SPACE = ord(" ")
 
 
@@ -61,7 +61,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
     if toxic in (0, rows):
         return ToxicityModel(float(np.log((toxic + 0.5) / (rows - toxic + 0.5))), weights)
     shares = ceil(size / SHARE_BYTES)
-    ratios = _Ratios(_document_counts(examples.coalesce(shares)))
+    ratios = _counted_ratios(examples.coalesce(shares))
     own, (common, bias) = np.split(_mean_weights(examples, ratios, shares), [-2])
     weights[ratios.buckets] = ratios.of(ratios.counts) * (own + common)
     return ToxicityModel(float(bias), weights)
@@ -76,42 +76,47 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(docs, "score", "double", lambda texts: pa.array(shared.value.probabilities(texts)))
 
 
+@dataclass(frozen=True)
 class _Ratios:
-    """The buckets that tell the classes apart, with the clean and the toxic documents that each occurs in."""
+    """Some buckets, the clean and the toxic documents that each occurs in, and the sums of these over all buckets."""
 
-    def __init__(self, counts: np.ndarray):
-        totals = counts.sum(axis=1, keepdims=True) + 1
-        self._shares = totals / totals.sum()
-        parts = np.array_split(np.flatnonzero(counts.sum(axis=0) > 1), _COUNT_PARTS)
-        self.buckets = np.concatenate([part[self.of(counts[:, part]) != 0] for part in parts])
-        self.counts = counts[:, self.buckets]
+    buckets: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
 
     def of(self, counts: np.ndarray) -> np.ndarray:
         """The log-count ratios for columns of clean and toxic counts."""
-        clean, toxic = rates = counts / self._shares
+        clean, toxic = rates = counts * ((self.totals.sum() + 2) / (self.totals[:, None] + 1))
         evidence = 2 * (counts * np.log(np.maximum(rates, 1) / np.maximum(counts.sum(axis=0), 1))).sum(axis=0)
         return np.log((toxic + SMOOTHING) / (clean + SMOOTHING)) * (evidence >= LEAST_EVIDENCE)
 
 
-def _document_counts(examples: DataFrame) -> np.ndarray:
-    """In how many clean and in how many toxic documents each bucket occurs."""
+def _counted_ratios(examples: DataFrame) -> _Ratios:
+    """Count all buckets in each task, add the counts up range by range, and fetch those whose ratio isn't 0."""
 
     def count(batches: Batches) -> Batches:
-        counts = np.zeros(2 * _BUCKETS, np.int32)
+        counts = np.zeros((2, _BUCKETS), np.int32)
         for batch in batches:
             for part in slices(batch["text"]):
                 owners, buckets, _ = _features(batch["text"][part])
-                np.add.at(counts, batch["label"][part].to_numpy()[owners] * _BUCKETS + buckets, np.int32(1))
-        for number, part in enumerate(np.split(counts, _COUNT_PARTS)):
-            yield pa.record_batch({"part": [number], "counts": [part.tobytes()]})
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(counts.as_buffer(), np.int32) for counts in rows["counts"])
-        return pa.table({"part": rows["part"][:1], "counts": [total.tobytes()]})
-
-    schema = "part long, counts binary"
-    parts = map_batches(examples, count, schema).groupBy("part").applyInArrow(add_up, schema).collect()
-    return np.frombuffer(b"".join(counts for _, counts in sorted(parts)), np.int32).reshape(2, -1)
+                np.add.at(counts.ravel(), batch["label"][part].to_numpy()[owners] * _BUCKETS + buckets, np.int32(1))
+        totals = counts.sum(axis=1)
+        for first in range(0, _BUCKETS, _PART_BUCKETS):
+            in_range = counts[:, first : first + _PART_BUCKETS]
+            yield pa.record_batch({"first": [first], "counts": [in_range.tobytes()], "totals": [totals]})
+
+    def telling(rows: pa.Table) -> pa.Table:
+        counts = sum(np.frombuffer(part.as_buffer(), np.int32) for part in rows["counts"]).reshape(2, -1)
+        ratios = _Ratios(rows["first"][0].as_py() + np.arange(_PART_BUCKETS), counts, rows["totals"].to_numpy().sum())
+        kept = ratios.of(counts) != 0
+        columns = [ratios.buckets[kept], *counts[:, kept], ratios.totals]
+        return pa.table([[column] for column in columns], ["buckets", "clean", "toxic", "totals"])
+
+    ranges = map_batches(examples, count, "first long, counts binary, totals array<long>").groupBy("first")
+    found = ranges.applyInArrow(telling, "buckets array<long>, clean array<int>, toxic array<int>, totals array<long>")
+    buckets, clean, toxic, totals = (column.combine_chunks().flatten().to_numpy() for column in found.toArrow())
+    order = np.argsort(buckets)
+    return _Ratios(buckets[order], np.stack([clean, toxic])[:, order], totals[:2])
 
 
 def _mean_weights(examples: DataFrame, ratios: _Ratios, shares: int) -> np.ndarray:
