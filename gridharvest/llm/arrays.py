@@ -34,6 +34,12 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For integers, sorting is several times as fast as the hashing of `np.unique`."""
+    ordered = np.sort(values)
+    return ordered[opens_run(ordered)]
+
+
 def eight_byte_words(data: np.ndarray) -> np.ndarray:
     """A view of the eight bytes at each position but the last seven, as little-endian numbers."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=1)

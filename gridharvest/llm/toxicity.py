@@ -4,15 +4,17 @@ The scaling is that of Wang and Manning (2012). N-grams are taken within words,
 and hashed into a fixed number of buckets, so the model's size doesn't depend on the corpus.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridharvest.llm.arrays import MIXER, offsets_of, opens_run, slices
+from gridharvest.llm.arrays import MIXER, distinct, offsets_of, slices
 from gridharvest.llm.labelled import labelled_texts
 from gridharvest.llm.logistic import fit_logistic, logistic
 from gridharvest.llm.tasks import Batches, map_batches, settled, spread, with_computed
@@ -30,6 +32,7 @@ OWN_RIDGE, COMMON_RIDGE = 1.0, 0.1
 
 _BUCKETS = 1 << BUCKET_BITS
 _PART_BUCKETS = 1 << 16
+_WORDS_AT_ONCE = 1 << 15
 _SPACE = ord(" ")
 
 
@@ -159,25 +162,30 @@ def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.nda
     lengths = np.array([len(text) for text in padded])
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     characters = np.where(_word_characters().take(characters, mode="clip"), characters, _SPACE)
+    spaces, offsets = np.flatnonzero(characters == _SPACE), offsets_of(lengths)
+    found = []
+    for first, last in pairwise([*spaces[::_WORDS_AT_ONCE], spaces[-1]]):
+        owners = np.repeat(np.arange(len(padded)) << BUCKET_BITS, np.diff(offsets.clip(first, last)))
+        pairs = np.concatenate([owners[starts] | buckets for starts, buckets in _grams(characters[first : last + 1])])
+        found.append(distinct(pairs if wanted is None else pairs[wanted[pairs & (_BUCKETS - 1)] != 0]))
+    pairs = found[0] if len(found) == 1 else distinct(np.concatenate(found))
+    return pairs >> BUCKET_BITS, pairs & (_BUCKETS - 1), (10 / np.sqrt(lengths + 100))[pairs >> BUCKET_BITS]
+
+
+def _grams(characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, where the n-grams start and their buckets. The characters begin and end with a space."""
     # How many characters there are from each position to the space that closes its word, both included.
     spaces = np.flatnonzero(characters == _SPACE)
     room = np.repeat(spaces[1:], np.diff(spaces)) - np.arange(len(characters) - 1) + 1
     starts = np.flatnonzero(room > 2)
-    room, opens_word = room[starts], characters[starts] == _SPACE
-    owners = np.repeat(np.arange(len(padded)), np.diff(np.searchsorted(starts, offsets_of(lengths))))
-    hashes, found = characters[starts] * MIXER, []
+    room, opens_word, hashes = room[starts], characters[starts] == _SPACE, characters[starts] * MIXER
     for length in range(2, LONGEST_GRAM + 1):
         hashes = (hashes + characters.take(starts + (length - 1), mode="clip")) * MIXER
         complete = np.flatnonzero(room >= length if length in GRAM_LENGTHS else opens_word & (room == length))
-        buckets = (hashes[complete] >> (64 - BUCKET_BITS)).view(np.int64)
-        pairs = owners[complete] << BUCKET_BITS | buckets
-        found.append(pairs if wanted is None else pairs[wanted[buckets] != 0])
+        yield starts[complete], (hashes[complete] >> (64 - BUCKET_BITS)).view(np.int64)
         if length == max(GRAM_LENGTHS):
             longer = np.flatnonzero(opens_word & (room > length))
-            hashes, starts, room, opens_word, owners = (a[longer] for a in (hashes, starts, room, opens_word, owners))
-    pairs = np.sort(np.concatenate(found))
-    pairs = pairs[opens_run(pairs)]
-    return pairs >> BUCKET_BITS, pairs & (_BUCKETS - 1), (10 / np.sqrt(lengths + 100))[pairs >> BUCKET_BITS]
+            hashes, starts, room, opens_word = hashes[longer], starts[longer], room[longer], opens_word[longer]
 
 
 @cache
