@@ -60,6 +60,19 @@ def split_at_gaps(pages: DataFrame) -> DataFrame:
     )
 
 
+def cells_from_rows(rows: DataFrame, engine: str = TEXT) -> DataFrame:
+    """Raw cells, one grid per page, from a parser's records with `doc`, `page_no`, `row_no` and an array `cells`."""
+    return rows.selectExpr(
+        "doc",
+        "string(page_no) AS page_block",
+        f"{quoted(engine)} AS engine",
+        "0 AS table_idx",
+        "string(page_no) AS source_page",
+        "row_no AS row_idx",
+        "posexplode(cells) AS (col_idx, text)",
+    )
+
+
 def gapped_tables(pages: DataFrame) -> DataFrame:
     """Each run of two or more lines with wide gaps as a laid-out grid, numbered by `table_no` within its page.
 

@@ -2,8 +2,10 @@
 
 import pytest
 
+from gridharvest.operators.grids import lay_out
+from gridharvest.operators.text_tables import cells_from_rows
 from gridharvest.plans.pages import unpivot_text_columns
-from tests.support import tuples, write_tables
+from tests.support import frame, tuples, write_tables
 
 # Each page's text, and the table number, name, column label and number of its values.
 PAGES = {
@@ -48,3 +50,10 @@ def values(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", PAGES)
 def test_values_are_filed_under_their_own_table_and_column(values, name):
     assert sorted(row[1:] for row in values if row[0] == name) == PAGES[name][1]
+
+
+def test_ragged_rows_become_the_cells_of_one_grid(spark):
+    rows = [("a.pdf", 7, 0, ["Heading"]), ("a.pdf", 7, 1, ["Wells", "1", "2"])]
+    cells = cells_from_rows(frame(spark, "doc string, page_no bigint, row_no int, cells array<string>", rows), "stream")
+    expected = [("7", "stream", [["Heading", "", ""], ["Wells", "1", "2"]])]
+    assert tuples(lay_out(cells), "page_block", "engine", "rows") == expected
