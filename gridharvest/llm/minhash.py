@@ -11,7 +11,7 @@ from math import ceil, comb, log
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from gridharvest.llm.arrays import MIXER
+from gridharvest.llm.arrays import MIXER, distinct
 
 # Bands are made as long as they can be within these limits, because longer ones catch fewer unrelated pairs.
 MAX_BAND_HASHES, MAX_BANDS = 7, 64
@@ -29,7 +29,7 @@ class MinHash:
     def __init__(self, threshold: float = 0.8, words: int = 5, miss: float = 1e-6):
         if not (0.3 <= threshold <= 1 and words >= 1 and 0 < miss < 1):
             raise ValueError("Expected a threshold from 0.3 to 1, at least one word, and a probability of a miss.")
-        self.threshold, self.words = Fraction(str(threshold)), words
+        self.threshold, self.words = Fraction(threshold).limit_denominator(10**6), words
         # Two bytes also agree by chance.
         agreement = min(threshold + (1 - threshold) / 256, 0.99)
         bands = {size: ceil(log(miss / 2) / log(1 - agreement**size)) for size in range(1, MAX_BAND_HASHES + 1)}
@@ -43,25 +43,32 @@ class MinHash:
         seeds = np.array([xxh3_64_intdigest(b"", seed) for seed in range(self.hashes)], np.uint64)
         self._multipliers = seeds.astype(np.uint32) | 1
 
+    @staticmethod
+    def words_of(text: bytes) -> list[bytes]:
+        """The runs between ASCII white space, with A-Z in lower case."""
+        return text.lower().split()
+
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The set of a text. With fewer words than a shingle has, they are one shingle."""
-        words = text.lower().split()
+        words = self.words_of(text)
         return set(zip(*(words[offset:] for offset in range(min(self.words, len(words))))))
 
-    def sketch(self, text: bytes) -> tuple[int, bytes, bytes]:
-        """The size of a text's set, a digest of its words, and its signature."""
-        words = text.lower().split()
-        word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        hashes = word_hashes
+    def shingle_hashes(self, words: list[bytes]) -> np.ndarray:
+        """A 64-bit hash of each distinct shingle."""
+        hashes = word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         for offset in range(1, min(self.words, len(words))):
             hashes = hashes[:-1] * MIXER + word_hashes[offset:]
-        hashes = np.sort(hashes)
-        size = len(hashes) - np.count_nonzero(hashes[1:] == hashes[:-1])
+        return distinct(hashes)
+
+    def sketch(self, text: bytes) -> tuple[int, bytes, bytes]:
+        """The size of a text's set, a digest of its words, and its signature."""
+        words = self.words_of(text)
+        hashes = self.shingle_hashes(words)
         values, least = (hashes >> 32).astype(np.uint32), np.full(self.hashes, 0xFFFFFFFF, np.uint32)
         for first in range(0, len(values), _SHINGLES_AT_ONCE):
             permuted = self._multipliers[:, None] * values[first : first + _SHINGLES_AT_ONCE]
             np.minimum(least, permuted.min(axis=1), out=least)
-        return int(size), sha256(b" ".join(words)).digest(), (least * MIXER >> 56).astype(np.uint8).tobytes()
+        return len(hashes), sha256(b" ".join(words)).digest(), (least * MIXER >> 56).astype(np.uint8).tobytes()
 
     def band_keys(self, signatures: np.ndarray) -> np.ndarray:
         """One number per band for each row of signatures."""

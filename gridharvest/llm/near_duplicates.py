@@ -2,8 +2,9 @@
 
 Texts with the same words are one *original*, so exact copies cost nothing more. Originals that share a band
 meet in a bucket. A small bucket proposes its few pairs. A *crowded* one first tries each member against one
-pivot, which connects a group of near copies in linear time. Members that this leaves in different groups are
-then compared in tiles of bounded size, which return only links that join two groups. No candidate is dropped.
+pivot, which connects a group of near copies in linear time. Of the members that this leaves in different groups,
+those with too many shingles of their own are done, which settles a common passage in linear time too. The rest are
+compared in tiles of bounded size, which return only links that join two groups. No possible link is dropped.
 """
 
 from functools import cache
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from gridharvest.functions.expressions import named
 from gridharvest.llm.arrays import flat_bytes
 from gridharvest.llm.minhash import MinHash
+from gridharvest.llm.private_shingles import linkable
 from gridharvest.llm.tasks import Batches, identified_texts, map_batches, settled, spread
 from gridharvest.operators.graphs import connected_groups
 from gridharvest.operators.scaling import attach
@@ -127,8 +129,9 @@ def _links_in_crowds(crowded: DataFrame, compared: DataFrame, minhash: MinHash,
     """
     shares = crowded.groupBy("bucket", "group").count()
     mixed = shares.groupBy("bucket").agg(*named(crowd="max(struct(count, group)).group", groups="count(*)"))
-    members = attach(crowded, mixed.where("groups > 1"), "bucket").select("crowd", "doc_id", "group").distinct()
-    members = settled(members.join(compared, "doc_id"))
+    members = attach(crowded, mixed.where("groups > 1"), "bucket").groupBy("doc_id", "group")
+    members = settled(members.agg(*named(crowds="collect_set(crowd)")).join(compared, "doc_id"))
+    members = settled(linkable(members, minhash)).selectExpr("*", "explode(crowds) AS crowd")
 
     def chunks(condition: str) -> str:
         return f"ceil(sum(if({condition}, n_shingles + {_ROW_SHINGLES}, 0)) / {tile_shingles})"
@@ -137,7 +140,7 @@ def _links_in_crowds(crowded: DataFrame, compared: DataFrame, minhash: MinHash,
     chunk = "if(group != crowd, pmod(xxhash64(doc_id), stray), stray + pmod(xxhash64(doc_id), main))"
     partners = "sequence(0, if(group != crowd, stray + main, stray) - 1)"
     tiles = (
-        attach(members, sizes, "crowd")
+        attach(members, sizes.where("stray > 0"), "crowd")
         .selectExpr("crowd", "group", "signature", "text", f"{chunk} AS chunk", f"explode({partners}) AS partner")
         .selectExpr("*", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high")
     )

@@ -1,0 +1,57 @@
+"""An exact filter for texts that share a passage with very many others, and little else.
+
+A shingle is *private* if no text of another group has it. A text with too many of those can't be linked to another
+group, and counting them takes time in proportion to the texts, where comparing them would take its square.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from gridharvest.functions.expressions import named
+from gridharvest.llm.arrays import binary_array, flat_bytes, opens_run
+from gridharvest.llm.minhash import MinHash
+from gridharvest.llm.tasks import Batches, map_batches
+
+# Shingles are counted in parts of about this many, by their hash.
+PART_SHINGLES = 1 << 20
+# A shingle's hash, and the group and the id of a text that has it.
+_HOLDER = np.dtype((np.int64, 3))
+
+
+def linkable(texts: DataFrame, minhash: MinHash, part_shingles: int = PART_SHINGLES) -> DataFrame:
+    """The rows (`doc_id`, `group`, `n_shingles`, `text`) that may still be similar enough to one of another group.
+
+    Of a shingle's holders, only the first and the last by group are followed. They tell whether it is private, and
+    leaving it uncounted for the holders between them can only keep more rows.
+    """
+    (parts,) = texts.selectExpr(f"coalesce(ceil(sum(n_shingles) / {part_shingles}), 1)").first()
+
+    def holders_by_part(batches: Batches) -> Batches:
+        for batch in batches:
+            hashes = [minhash.shingle_hashes(minhash.words_of(text)) for text in batch["text"].to_pylist()]
+            owners = (np.repeat(batch[name].to_numpy(), list(map(len, hashes))) for name in ("group", "doc_id"))
+            holders, first, last = _by_shingle(np.column_stack([np.concatenate(hashes).view(np.int64), *owners]))
+            holders = holders[first | last]
+            holders = holders[np.argsort(holders[:, 0] % parts)]
+            cuts = np.flatnonzero(opens_run(holders[:, 0] % parts))
+            packed = binary_array(holders.tobytes(), np.append(cuts, len(holders)) * _HOLDER.itemsize)
+            yield pa.record_batch({"part": holders[cuts, 0] % parts, "holders": packed.cast(pa.binary())})
+
+    def count_private(part: pa.Table) -> pa.Table:
+        holders, first, last = _by_shingle(np.frombuffer(flat_bytes(part["holders"].combine_chunks())[0], _HOLDER))
+        private = (holders[first, 1] == holders[last, 1])[np.cumsum(first) - 1]
+        return pa.table(list(np.unique_counts(holders[private, 2])), ["doc_id", "private"])
+
+    packed = map_batches(texts.select("doc_id", "group", "text"), holders_by_part, "part long, holders binary")
+    counts = packed.groupBy("part").applyInArrow(count_private, "doc_id long, private long")
+    counted = texts.join(counts.groupBy("doc_id").agg(*named(private="sum(private)")), "doc_id", "left")
+    least, whole = minhash.threshold.as_integer_ratio()
+    return counted.where(f"{whole} * (n_shingles - coalesce(private, 0)) >= {least} * n_shingles").drop("private")
+
+
+def _by_shingle(holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The holders ordered by shingle and group, and which of them are their shingle's first and last."""
+    holders = holders[np.lexsort(holders.T[::-1])]
+    first = opens_run(holders[:, 0])
+    return holders, first, np.roll(first, -1)

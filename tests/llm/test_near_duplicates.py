@@ -9,8 +9,9 @@ import pytest
 
 from gridharvest.llm.minhash import BATCH_HASHES, MinHash
 from gridharvest.llm.near_duplicates import near_duplicate_groups
+from gridharvest.llm.private_shingles import linkable
 from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, tuples
 
 
 def brute_force(rows: list[tuple], percent: int) -> list[tuple]:
@@ -43,6 +44,7 @@ def test_groups_equal_those_of_all_pairs_in_a_crowd_around_the_threshold(spark):
     base, words, long = prose(chance, 150), prose(chance, 400).split(), prose(chance, 30_000)
     crowd = [edited(chance, base, chance.randint(1, 4)) for _ in range(120)]
     crowd += [edited(chance, text, 1) for text in crowd[:30]]
+    crowd += [f"{base} {prose(chance, n_words)}" for n_words in range(1, 60, 2)]
     chain = [" ".join(words[first : first + 100]) for first in range(0, 100, 5)]
     # 17 and 20 shingles are just linked, and 16 and 19 just aren't.
     borderline = [" ".join(words[first:stop]) for first, stop in [(300, 321), (300, 324), (350, 370), (350, 373)]]
@@ -53,6 +55,17 @@ def test_groups_equal_those_of_all_pairs_in_a_crowd_around_the_threshold(spark):
     assert_same_rows(groups, brute_force(rows, 85))
 
 
+def test_texts_that_share_only_a_passage_need_no_comparison(spark):
+    chance = random.Random(3)
+    passage, twin = prose(chance, 84), prose(chance, 40)
+    # The passage has 80 shingles, so 20 of a text's own are just few enough. Twins of one group don't help each other.
+    endings = [(0, prose(chance, 20)), (1, prose(chance, 21)), (2, twin), (2, twin), (4, twin[::-1]), (5, twin[::-1])]
+    rows = [(n, group, 80 + len(end.split()), f"{passage} {end}") for n, (group, end) in enumerate(endings)]
+    texts = frame(spark, "doc_id bigint, group bigint, n_shingles bigint, text string", rows)
+    kept = linkable(texts.withColumn("text", texts.text.cast("binary")), MinHash(0.8), part_shingles=100)
+    assert tuples(kept, "doc_id") == [(0,), (4,), (5,)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     groups = near_duplicate_groups(documents(spark, []))
     assert (groups.columns, groups.collect()) == (["doc_id", "n_shingles", "component_id", "kept"], [])
