@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -35,7 +35,7 @@ def opens_run(values: np.ndarray) -> np.ndarray:
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in order. For integers, sorting is several times as fast as the hashing of `np.unique`."""
+    """The distinct values in order. For integers, sorting is several times as fast as hashing."""
     ordered = np.sort(values)
     return ordered[opens_run(ordered)]
 
@@ -58,10 +58,10 @@ def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a binary array into runs of whole texts with about `size` bytes each."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES, max_texts: int = 1 << 20) -> Iterator[slice]:
+    """Cut a binary array into runs of at most `max_texts` whole texts, with about `size` bytes each."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = np.flatnonzero(opens_run(starts // size)).tolist()
+    cuts = np.flatnonzero(opens_run(starts // size) | (np.arange(len(texts)) % max_texts == 0)).tolist()
     return (slice(first, stop) for first, stop in pairwise([*cuts, len(texts)]))
 
 
@@ -74,16 +74,19 @@ def split_words(texts: pa.Array, translation: bytes = LOWER_CASE) -> tuple[pa.Ar
     return words.filter(filled), offsets_of(filled)[lists.offsets.to_numpy()]
 
 
-def tally(chunks: Iterable[pa.Array], name: str) -> Iterator[pa.RecordBatch]:
-    """Count values in bounded memory, as columns `name` and `count`. A value may come in several batches."""
+def tally(counted: Iterable[Sequence], name: str) -> Iterator[pa.RecordBatch]:
+    """Add up arrays of values and their counts in bounded memory, as columns `name` and `count`.
+
+    A value may come in several batches.
+    """
     held: list[pa.Table] = []
 
     def total() -> pa.Table:
         sums = pa.concat_tables(held).group_by(name, use_threads=False).aggregate([("count", "sum")])
         return pa.table([sums[name], sums["count_sum"]], [name, "count"])
 
-    for chunk in chunks:
-        held.append(pa.table(pc.value_counts(chunk).flatten(), [name, "count"]))
+    for values, counts in counted:
+        held.append(pa.table([values, counts], [name, "count"]))
         if sum(map(len, held[1:])) > TALLY_ROWS:
             held = [total()]
             if len(held[0]) > TALLY_ROWS:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridharvest.functions.expressions import named, over
-from gridharvest.llm.arrays import flat_bytes, slices, tally
+from gridharvest.llm.arrays import distinct, flat_bytes, opens_run, slices, tally
 from gridharvest.llm.blocks import Blocks
 from gridharvest.llm.tasks import TEXT_BYTES, Batches, map_batches, settled
 
@@ -46,7 +46,7 @@ def train_ppm(docs: DataFrame, order: int = ORDER) -> PpmModel:
 
     def count(batches: Batches) -> Batches:
         parts = (batch["text"][part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES))
-        return tally((pa.array(_paths(texts, order)[0]) for texts in parts), "path")
+        return tally((np.unique_counts(_paths(texts, order)[0]) for texts in parts), "path")
 
     def last(node: str, symbols: str) -> str:
         return f"({node} & ~shiftleft(-1L, {_BITS} * ({symbols})))"
@@ -75,31 +75,35 @@ def code_lengths(blocks: Blocks, model: PpmModel) -> DataFrame:
     A null or empty text is just its end. An untrained model finds all 257 symbols equally likely. Each block
     fetches only the part of the trie that its texts walk, so the trie may be of any size.
     """
-    order = model.order
+    order, spare = model.order, _BITS * (MAX_ORDER - model.order)
     masks = [(1 << _BITS * symbols) - 1 for symbols in range(order + 1, 0, -1)]
 
     def visited_nodes(docs: pa.RecordBatch) -> pa.Table:
-        parts = (pa.array(_paths(docs["text"][part], order)[0]) for part in slices(docs["text"], _SLICE_BYTES))
-        paths = pa.chunked_array(part.unique() for part in parts).unique().to_numpy()
-        edges = np.concatenate([pd.unique(paths & mask) for mask in masks])
-        return pa.table({"node": pd.unique(np.append(edges, edges >> _BITS))})
+        parts = [distinct(_paths(docs["text"][part], order)[0]) for part in slices(docs["text"], _SLICE_BYTES)]
+        paths = distinct(np.concatenate(parts))
+        edges = np.concatenate([distinct(paths & mask) for mask in masks])
+        return pa.table({"node": distinct(np.append(edges, edges >> _BITS))})
 
     def lengths(docs: pa.RecordBatch, trie: pa.Table) -> pa.Table:
         # A node that isn't found has the index -1, and so gets the appended values.
         nodes, totals = pd.Index(trie["node"].to_numpy()), []
         symbol_bits = np.append(trie["symbol_bits"].to_numpy(), np.nan)
         escape_bits = np.append(trie["escape_bits"].fill_null(0).to_numpy(), 0)
-        for part in slices(docs["text"]):
-            paths, starts = _paths(docs["text"][part], order)
-            bits, uncoded = np.zeros(len(paths)), np.arange(len(paths))
-            for mask in masks:
-                costs = symbol_bits[nodes.get_indexer(paths := paths & mask)]
-                escaped = np.flatnonzero(np.isnan(costs))
-                costs[escaped] = escape_bits[nodes.get_indexer(paths[escaped] >> _BITS)]
-                bits[uncoded] += costs
-                paths, uncoded = paths[escaped], uncoded[escaped]
-            bits[uncoded] += np.log2(SYMBOLS)
-            totals.append(np.add.reduceat(bits, starts))
+
+        def bits_of(paths: np.ndarray, shorter: list[int]) -> np.ndarray:
+            bits = symbol_bits.take(nodes.get_indexer(paths))
+            if len(escaped := np.flatnonzero(np.isnan(bits))):
+                onward = bits_of(paths[escaped] & shorter[0], shorter[1:]) if shorter else np.log2(SYMBOLS)
+                bits[escaped] = escape_bits[nodes.get_indexer(paths[escaped] >> _BITS)] + onward
+            return bits
+
+        # Sorting the paths, with their text's number in the spare bits, saves most of the lookups.
+        for part in slices(docs["text"], _SLICE_BYTES, 1 << spare):
+            paths, sizes = _paths(docs["text"][part], order)
+            keys = np.sort(paths << spare | np.repeat(np.arange(len(sizes)), sizes))
+            firsts = np.flatnonzero(opens_run(keys >> spare))
+            bits = np.repeat(bits_of(keys[firsts] >> spare, masks[1:]), np.diff(firsts, append=len(keys)))
+            totals.append(np.bincount(keys & ((1 << spare) - 1), bits))
         sizes = np.diff(flat_bytes(docs["text"])[1]) + 1
         return pa.table({"doc_id": docs["doc_id"], "n_symbols": sizes, "bits": np.concatenate(totals)})
 
@@ -108,13 +112,15 @@ def code_lengths(blocks: Blocks, model: PpmModel) -> DataFrame:
 
 
 def _paths(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every symbol with its longest context, and where each text's keys start."""
+    """The key of every symbol with its longest context, and each text's number of symbols."""
     data, offsets = flat_bytes(texts)
     symbols = np.insert(data.astype(np.int16) + 1, offsets[1:], _BOUNDARY)
     starts = offsets[:-1] + np.arange(len(texts))
-    paths, earlier = symbols.astype(np.int64), symbols
-    for distance in range(1, order + 1):
-        earlier = np.roll(earlier, 1)
-        earlier[starts] = _BOUNDARY
-        paths |= earlier.astype(np.int64) << (_BITS * distance)
-    return paths, starts
+    earlier, paths = [symbols], np.zeros(len(symbols), np.int64)
+    for _ in range(order):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][starts] = _BOUNDARY
+    for column in reversed(earlier):
+        paths <<= _BITS
+        paths |= column
+    return paths, np.diff(offsets) + 1

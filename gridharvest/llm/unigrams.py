@@ -34,7 +34,8 @@ def train_unigrams(docs: DataFrame) -> UnigramModel:
     """Count the tokens of every row's `text`; null is empty. The counts stay in a table, however many there are."""
 
     def count(batches: Batches) -> Batches:
-        return tally(_tokens(batch["text"] for batch in batches), "token")
+        chunks = _tokens(batch["text"] for batch in batches)
+        return tally((tokens.value_counts().flatten() for tokens in chunks), "token")
 
     partial = map_batches(docs.selectExpr(f"{TEXT_BYTES} AS text"), count, "token binary, count long")
     counts = settled(partial.groupBy("token").agg(F.sum("count").alias("count")))

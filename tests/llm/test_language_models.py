@@ -50,7 +50,7 @@ def test_code_lengths_follow_escapes_and_exclusions(spark, order):
     rows = list(enumerate([*ODD_TEXTS, *training[:2], "abracadabrx", prose(chance, 50)]))
     model, bits = train_ppm(documents(spark, enumerate(training)), order), plain_ppm(training, order)
     assert_same_rows(
-        code_lengths(Blocks(documents(spark, with_odd_rows(rows)), 500), model),
+        code_lengths(Blocks(documents(spark, [(3, "a greater text"), *with_odd_rows(rows)]), 500), model),
         [(doc_id, len((text or "").encode()) + 1, bits(text)) for doc_id, text in rows],
     )
 
