@@ -54,8 +54,8 @@ def lay_out(
     """
     wide = f"col_idx < 0 OR col_idx >= {BAND_COLUMNS}"
     outlying = raw_cells.where(f"row_idx < 0 OR row_idx >= {band_rows} OR {wide}")
-    cells = wanted(raw_cells)
-    if outlying.isEmpty():
+    all_small, cells = outlying.isEmpty(), wanted(raw_cells)
+    if all_small:
         outlined = _outline_single(_bands(cells, band_rows))
     else:
         width = f"{BAND_COLUMNS} + count(DISTINCT IF({wide}, col_idx, NULL))"

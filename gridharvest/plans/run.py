@@ -69,9 +69,7 @@ class Run:
     @property
     def grids(self) -> DataFrame:
         """The grids of the blocks that the manifest names, laid out. No other cell is cleaned or shuffled."""
-        rows = self.listed.unionByName(self._proposed, allowMissingColumns=True) if self._year else self.listed
-        named = rows.selectExpr("coalesce(pdf_path, '') AS doc", f"explode({page_blocks('pages')}) AS page_block")
-        return lay_out(self.raw_cells, wanted=lambda cells: cascade.of_blocks(cells, named))
+        return lay_out(self.raw_cells, wanted=self._of_named_blocks)
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -105,6 +103,11 @@ class Run:
         """Why each parser that a block needed gave it no tables."""
         return diagnostics.parser_failures(self.tables, self.blocks, self.raw_cells, attempts)
 
+    def _of_named_blocks(self, cells: DataFrame) -> DataFrame:
+        rows = self.listed.unionByName(self._proposed, allowMissingColumns=True) if self._year else self.listed
+        named = rows.selectExpr("coalesce(pdf_path, '') AS doc", f"explode({page_blocks('pages')}) AS page_block")
+        return cascade.of_blocks(cells, named)
+
     @cached_property
     def _unlisted(self) -> DataFrame:
         return overviews.unlisted_reports(self.listed, self.report_files, self._year)
