@@ -2,6 +2,10 @@
 
 The scaling is that of Wang and Manning (2012). N-grams are taken within words, with a space on either side,
 and hashed into a fixed number of buckets, so the model's size doesn't depend on the corpus.
+
+A long text is read in overlapping windows that cover all of it, and its odds are the mean of theirs. That is a soft
+maximum of their log odds, less the logarithm of their number: a text that is toxic throughout keeps its score at any
+length, one toxic passage can outweigh many clean ones, and a clean text gains nothing from its many chances.
 """
 
 from collections.abc import Iterator
@@ -14,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridharvest.llm.arrays import MIXER, distinct, offsets_of, slices
+from gridharvest.llm.arrays import MIXER, distinct, expand, offsets_of, slices
 from gridharvest.llm.labelled import labelled_texts
 from gridharvest.llm.logistic import fit_logistic, logistic
 from gridharvest.llm.tasks import Batches, map_batches, settled, spread, with_computed
@@ -25,6 +29,8 @@ TRAINING_ROWS, SHARE_BYTES = 200_000, 20 << 20
 # Besides n-grams of these lengths, a whole word of up to `LONGEST_GRAM` characters with its spaces is one.
 GRAM_LENGTHS, LONGEST_GRAM = (4, 6, 8), 16
 BUCKET_BITS = 22
+# A window has at most this many characters, and shares half of them with the next.
+WINDOW_CHARACTERS = 4096
 # Documents added to both counts of a ratio, and the G statistic below which a ratio is taken for noise, and so for 0.
 SMOOTHING, LEAST_EVIDENCE = 2.0, 12.0
 # Ridge penalties: on a weight's departure from the one that all n-grams share, and on that one and the bias.
@@ -47,8 +53,9 @@ class ToxicityModel:
         """The probability that each text of a binary array is toxic."""
         log_odds = np.full(len(texts), self.bias)
         for part in slices(texts):
-            owners, buckets, values = _features(texts[part], self.weights)
-            log_odds[part] += np.bincount(owners, values * self.weights[buckets], len(log_odds[part]))
+            n_windows, windows, buckets, values = _features(texts[part], self.weights)
+            evidence = np.bincount(windows, values * self.weights[buckets], n_windows.sum())
+            log_odds[part] += np.logaddexp.reduceat(evidence, offsets_of(n_windows)[:-1]) - np.log(n_windows)
         return logistic(log_odds)
 
 
@@ -101,7 +108,7 @@ def _counted_ratios(examples: DataFrame) -> _Ratios:
         counts = np.zeros((2, _BUCKETS), np.int32)
         for batch in batches:
             for part in slices(batch["text"]):
-                owners, buckets, _ = _features(batch["text"][part])
+                owners, buckets = _distinct_buckets(*_characters(batch["text"][part]))
                 np.add.at(counts.ravel(), batch["label"][part].to_numpy()[owners] * _BUCKETS + buckets, np.int32(1))
         totals = counts.sum(axis=1)
         for first in range(0, _BUCKETS, _PART_BUCKETS):
@@ -126,6 +133,7 @@ def _mean_weights(examples: DataFrame, ratios: _Ratios, shares: int) -> np.ndarr
     """A weight for each telling bucket, then the one that they all share, then the bias.
 
     A document's ratios leave out its own counts, so that it looks to the regression as an unseen one would.
+    Its features are the mean of its windows', so the weights suit a window however long the documents are.
     """
     size = len(ratios.buckets)
 
@@ -134,7 +142,7 @@ def _mean_weights(examples: DataFrame, ratios: _Ratios, shares: int) -> np.ndarr
         telling[ratios.buckets] = True
         texts, labels, entries = share["text"].combine_chunks(), share["label"].to_numpy(), []
         for part in slices(texts):
-            owners, buckets, values = _features(texts[part], telling)
+            owners, buckets, values = _mean_features(texts[part], telling)
             rows, columns = owners + part.start, np.searchsorted(ratios.buckets, buckets)
             own_counts = labels[rows] == [[0], [1]]
             entries.append((rows, columns, values * ratios.of(ratios.counts[:, columns] - own_counts)))
@@ -153,23 +161,53 @@ def _mean_weights(examples: DataFrame, ratios: _Ratios, shares: int) -> np.ndarr
     return means.toArrow().sort_by("feature")["avg(weight)"].to_numpy()
 
 
-def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct buckets of each text, or those where `wanted` isn't 0: the text's number, the bucket, its value.
-
-    The value falls with the square root of the text's length, so a long text isn't toxic by chance hits alone.
+def _features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """How many windows each text has. Then, for the distinct buckets of each window where `wanted` isn't 0: the
+    window's number, the bucket, and its value, which falls with the square root of the window's length.
     """
+    characters, lengths = _characters(texts)
+    # A text is cut into equal stretches, which are hashed once. Any two neighbours are a window.
+    n_stretches = np.maximum(-(-2 * lengths // WINDOW_CHARACTERS), 2)
+    n_windows, (owners, places) = n_stretches - 1, expand(n_stretches)
+    stretches, buckets = _distinct_buckets(characters, (lengths[owners] + places) // n_stretches[owners], wanted)
+    opens, closes = (places < n_windows[owners])[stretches], (places > 0)[stretches]
+    pairs = (stretches - owners[stretches]) << BUCKET_BITS | buckets
+    pairs = distinct(np.concatenate([pairs[opens], pairs[closes] - _BUCKETS]))
+    values = np.repeat(10 / np.sqrt(2 * lengths / n_stretches + 100), n_windows)
+    return n_windows, pairs >> BUCKET_BITS, pairs & (_BUCKETS - 1), values[pairs >> BUCKET_BITS]
+
+
+def _mean_features(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the distinct wanted buckets of each text: the text's number, the bucket, its mean value in the windows."""
+    n_windows, windows, buckets, values = _features(texts, wanted)
+    owners = expand(n_windows)[0][windows]
+    pairs, places = np.unique(owners << BUCKET_BITS | buckets, return_inverse=True)
+    return pairs >> BUCKET_BITS, pairs & (_BUCKETS - 1), np.bincount(places, values / n_windows[owners])
+
+
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts end to end as lower-case code points, with spaces around and between words, and their lengths."""
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts.to_pylist()]
     lengths = np.array([len(text) for text in padded])
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    characters = np.where(_word_characters().take(characters, mode="clip"), characters, _SPACE)
+    return np.where(_word_characters().take(characters, mode="clip"), characters, _SPACE), lengths
+
+
+def _distinct_buckets(
+    characters: np.ndarray, lengths: np.ndarray, wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of consecutive stretches, or those where `wanted` isn't 0: the stretch's number, the bucket.
+
+    An n-gram belongs to the stretch in which it starts, so none is lost at a border.
+    """
     spaces, offsets = np.flatnonzero(characters == _SPACE), offsets_of(lengths)
     found = []
     for first, last in pairwise([*spaces[::_WORDS_AT_ONCE], spaces[-1]]):
-        owners = np.repeat(np.arange(len(padded)) << BUCKET_BITS, np.diff(offsets.clip(first, last)))
+        owners = np.repeat(np.arange(len(lengths)) << BUCKET_BITS, np.diff(offsets.clip(first, last)))
         pairs = np.concatenate([owners[starts] | buckets for starts, buckets in _grams(characters[first : last + 1])])
         found.append(distinct(pairs if wanted is None else pairs[wanted[pairs & (_BUCKETS - 1)] != 0]))
     pairs = found[0] if len(found) == 1 else distinct(np.concatenate(found))
-    return pairs >> BUCKET_BITS, pairs & (_BUCKETS - 1), (10 / np.sqrt(lengths + 100))[pairs >> BUCKET_BITS]
+    return pairs >> BUCKET_BITS, pairs & (_BUCKETS - 1)
 
 
 def _grams(characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

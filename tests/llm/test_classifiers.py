@@ -65,6 +65,23 @@ def test_without_labels_every_score_is_one_half(spark, train, score):
     assert score(documents(spark, []), model).collect() == []
 
 
+def test_toxicity_is_found_at_any_length_and_long_clean_texts_stay_clean(spark):
+    chance = random.Random(1)
+    # The words and the insults are made up for this test.
+    vocabulary, insults = prose(chance, 3000).split(), ["grumblewit", "snarkpuddle", "dunderflap"]
+
+    def text(n_words: int, toxic: bool) -> str:
+        return " ".join(chance.choice(insults if toxic and place % 25 == 0 else vocabulary) for place in range(n_words))
+
+    examples = [(doc_id, text(chance.randint(50, 800), doc_id % 4 == 0)) for doc_id in range(400)]
+    labels = frame(spark, LABELS, [(doc_id, 0, int(doc_id % 4 == 0)) for doc_id, _ in examples])
+    cases = [(text(n_words, toxic), toxic) for n_words in (200, 20_000, 200_000) for toxic in (False, True)]
+    cases += [(f"{text(2000, True)} {text(20_000, False)}", True), (f"{text(20_000, False)} {text(2000, True)}", True)]
+    texts, expected = zip(*cases)
+    scored = score_toxicity(documents(spark, enumerate(texts)), train_toxicity(documents(spark, examples), labels))
+    assert tuple(row.score >= 0.7 for row in scored.orderBy("doc_id").select("score").collect()) == expected
+
+
 def test_the_training_sample_is_bounded_and_repeatable(spark):
     docs = documents(spark, [(doc_id, "text") for doc_id in range(300)])
     labels = frame(spark, LABELS, [(doc_id, 1, 0) for doc_id in range(1000)])
