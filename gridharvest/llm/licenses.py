@@ -3,6 +3,8 @@
 The classifier is a multinomial logistic regression on the words and word pairs of a paragraph. Besides the families
 it knows ordinary text and notices of unknown licences. Held-out examples calibrate it: they set a temperature, and
 the probability that a family must reach so that hardly any other text passes for one.
+
+A paragraph that holds templates of several families is classified again for each, without the others' n-grams.
 """
 
 import json
@@ -13,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import named, once, quoted
+from gridharvest.functions.expressions import let, named, occurrences, once, quoted
 from gridharvest.llm.license_texts import COUNTER_EXAMPLES, NAME_WORDS, NO_NOTICE, STOP_WORDS, TEMPLATES, UNKNOWN
 from gridharvest.session import tune
 from gridharvest.workspace import checkpointed
@@ -37,7 +39,7 @@ _NO_NOTICE, _UNKNOWN = 0, 1
 @dataclass(frozen=True)
 class LicenseModel:
     """Per class: a bias, a weight for each n-gram, and templates as numbers of n-grams. Its size follows from the
-    templates alone, whatever the corpus.
+    templates alone, whatever the corpus. `name_words` are the words that name a family.
     """
 
     grams: list[str]
@@ -45,6 +47,7 @@ class LicenseModel:
     biases: list[float]
     weights: list[list[float]]
     templates: list[list[list[int]]]
+    name_words: list[str]
     temperature: float = 1.0
     least_probability: float = 0.5
 
@@ -71,16 +74,18 @@ def train_licenses(
         fitted.interceptVector.toArray().tolist(),
         fitted.coefficientMatrix.toArray().tolist(),
         [[row.found for row in intact if row.label == label] for label in range(len(classes))],
+        name_words,
     )
     return _calibrated(model, examples.where("variant % 4 = 3"))
 
 
 def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row per paragraph with a notice: `doc_id`, `paragraph` (from 0), `family`, `probability`, `similarity`.
+    """One row per family of a paragraph: `doc_id`, `paragraph` (from 0), `family`, `probability`, `similarity`.
 
-    The last two belong to the likeliest class. `family` is `unknown` unless that class is a family, is likely
-    enough and is confirmed. A null text has no paragraphs. Rows without `doc_id` are left out, and rows that share
-    one are read as one document. Other columns are ignored. Only the n-grams that the model knows are shuffled.
+    A family must be the likeliest class, be likely enough and be confirmed. A paragraph with a notice but no such
+    family has one row, `unknown`, with the figures of its likeliest class. A null text has no paragraphs. Rows without
+    `doc_id` are left out, and rows that share one are read as one document. Other columns are ignored. Only the
+    n-grams that the model knows are shuffled.
     """
     paragraphs = docs.where("doc_id IS NOT NULL").selectExpr(
         "doc_id", f"posexplode(split(text, {quoted(PARAGRAPH_BREAK)})) AS (paragraph, wording)"
@@ -90,11 +95,18 @@ def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     shares = f"transform({templates}[best], grams -> size(array_intersect(grams, found)) / size(grams))"
     confirmed = f"probability >= {model.least_probability} AND similarity >= {CONFIRMING_SHARE}"
     family = f"if({confirmed}, array({quoted(*model.classes)})[best], {quoted(UNKNOWN)})"
+    known = f"filter(notices, notice -> notice.family != {quoted(UNKNOWN)})"
+    chosen = f"if(size({known}) > 0, {known}, filter(notices, notice -> notice.reading.whole))"
     return (
-        _classified(_features(paragraphs, model.grams, "doc_id", "paragraph"), model)
+        _classified(_readings(_features(paragraphs, model.grams, "doc_id", "paragraph"), model), model)
         .where(f"best != {_NO_NOTICE}")
         .selectExpr("*", "probabilities[best] AS probability", f"coalesce(array_max({shares}), 0) AS similarity")
-        .selectExpr("doc_id", "paragraph", f"{family} AS family", "probability", "similarity")
+        .groupBy("doc_id", "paragraph", *named(family=family))
+        .agg(*named(reading="min(struct(whole, probability, similarity))"))
+        .groupBy("doc_id", "paragraph")
+        .agg(*named(notices="collect_list(struct(family, reading))"))
+        .selectExpr("doc_id", "paragraph", f"inline({chosen})")
+        .select("doc_id", "paragraph", "family", "reading.probability", "reading.similarity")
     )
 
 
@@ -150,10 +162,59 @@ def _grams(paragraphs: DataFrame, *keys: str) -> DataFrame:
 
 
 def _features(paragraphs: DataFrame, grams: list[str], *keys: str) -> DataFrame:
-    """The sorted numbers of the known n-grams, as `found`, for each paragraph that has any."""
+    """The sorted numbers of the known n-grams, as `found`, and all their `uses`, for each paragraph that has any."""
     known = paragraphs.sparkSession.sql(f"SELECT posexplode({_constant(grams, 'array<string>')}) AS (number, gram)")
     matches = _grams(paragraphs, *keys).join(F.broadcast(known), "gram")
-    return matches.groupBy(*keys).agg(*named(found="sort_array(collect_set(number))"))
+    uses = matches.groupBy(*keys).agg(*named(uses="collect_list(number)"))
+    return uses.selectExpr("*", once(found="sort_array(array_distinct(uses))"))
+
+
+def _readings(features: DataFrame, model: LicenseModel) -> DataFrame:
+    """Each paragraph as a `whole` and, if it holds several families, once for each without the others' n-grams."""
+    templates = _constant(model.templates, "array<array<array<int>>>")
+    own = "flatten(filter(held, template -> template.label = label).grams)"
+    others = f"flatten(transform(array_remove(labels, label), other -> flatten({templates}[other])))"
+    rest = f"array_except(found, array_except({others}, {own}))"
+    apart = f"transform(if(size(labels) > 1, labels, array()), label -> struct(false AS whole, {rest} AS found))"
+    return (
+        features.selectExpr("*", once(held=_held_templates(model)))
+        .selectExpr("*", once(labels="array_distinct(held.label)"))
+        .selectExpr("doc_id", "paragraph", f"inline(array_append({apart}, struct(true AS whole, found)))")
+    )
+
+
+def _held_templates(model: LicenseModel) -> str:
+    """The templates whose name, and enough of whose n-grams, a paragraph holds.
+
+    A name that is part of longer ones, as CC BY is of CC BY-NC, counts only if it is used more often than they are.
+    """
+    naming = {number for number, gram in enumerate(model.grams) if set(gram.split()) & set(model.name_words)}
+    records = []
+    for label, templates in enumerate(model.templates):
+        for grams in templates:
+            words = [gram for gram in grams if model.grams[gram] in model.name_words]
+            name = [gram for gram in grams if gram in naming] or grams
+            pairs = [[gram for gram in grams if model.grams[word] in model.grams[gram].split()] for word in words]
+            pairs = [[gram for gram in own if gram not in words] for own in pairs]
+            records.append({"label": label, "grams": grams, "name": name, "words": words, "pairs": pairs})
+    fields = "label: int, grams: array<int>, name: array<int>, words: array<int>, pairs: array<array<int>>"
+    listed = _constant(records, f"array<struct<{fields}>>")
+    # A stray word is no part of a name: each must stand in one of the template's word pairs.
+    is_held = f"""size(found) / size(own.grams) >= {CONFIRMING_SHARE}
+        AND forall(own.pairs, pairs -> arrays_overlap(found, pairs))
+        AND size(array_intersect(own.grams, found)) / size(own.grams) >= {CONFIRMING_SHARE}"""
+    in_pairs = f"array_max(transform(own.pairs[place], pair -> {occurrences('uses', 'pair')}))"
+    word_uses = f"transform(own.words, (word, place) -> least({occurrences('uses', 'word')}, {in_pairs}))"
+    n_uses = f"coalesce(array_min({word_uses}), 1)"
+    described = f"""struct(own.label AS label, own.grams AS grams, own.words AS words,
+        array_intersect(own.name, found) AS name, {n_uses} AS n_uses)"""
+    is_longer = """other.label != own.label AND size(other.words) > size(own.words)
+        AND size(array_except(own.name, flatten(filter(matches, kin -> kin.label = other.label).name))) = 0"""
+    longest = f"filter(matches, own -> NOT exists(matches, other -> {is_longer}))"
+    longer = f"transform(filter(longest, other -> {is_longer}), other -> array(other.label, other.n_uses))"
+    n_longer = f"aggregate(array_distinct({longer}), 0, (sum, other) -> sum + other[1])"
+    matches = f"transform(filter({listed}, own -> {is_held}), own -> {described})"
+    return let("matches", matches, let("longest", longest, f"filter(matches, own -> own.n_uses > {n_longer})"))
 
 
 def _classified(features: DataFrame, model: LicenseModel) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import random
 import re
+from itertools import combinations_with_replacement
 
 import pyarrow.parquet as pq
 import pytest
 
+from gridharvest.llm.license_texts import TEMPLATES
 from gridharvest.llm.licenses import find_notices, scan_licenses, train_licenses
 from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import assert_same_rows, tuples
@@ -41,6 +43,20 @@ def test_unseen_wordings_get_their_family_or_are_rejected(spark, model):
     assert dict(found.collect()) == dict(enumerate(WORDINGS.values()))
 
 
+def test_every_family_on_one_line_is_found(spark, model):
+    # These combinations of notices are made up for this test.
+    notices = [(family, texts[1]) for family, texts in TEMPLATES.items()]
+    lines = {
+        " ".join(text for _, text in chosen): ",".join(sorted({family for family, _ in chosen}))
+        for chosen in [*combinations_with_replacement(notices, 2), notices]
+    }
+    lines["Licensed under the Apache License, Version 2.0. Released under the MIT License."] = "Apache,MIT"
+    lines["Licensed under the MIT License or the Apache License, Version 2.0"] = "Apache,MIT"
+    lines["Stray cc, sa or nd. Licensed under CC BY-NC 4.0."] = "CC-BY-NC"
+    found = scan_licenses(documents(spark, enumerate(lines)), model).select("doc_id", "families")
+    assert dict(found.collect()) == dict(enumerate(lines.values()))
+
+
 def test_the_sample_documents_get_the_families_of_their_notices(spark, model, test_data):
     path = test_data / "sf0.01" / "documents.parquet"
     names = {"Apache": "Apache", "CC BY-NC": "CC-BY-NC", "GNU": "GPL", "the MIT": "MIT", "All rights": "proprietary"}
