@@ -12,7 +12,7 @@ Captions that only name a unit, such as "in MWh", are no indicators and stay out
 
 from pyspark.sql import DataFrame
 
-from gridharvest.functions.expressions import named, once, quoted
+from gridharvest.functions.expressions import named, once, over, quoted
 from gridharvest.functions.text import distinct_words
 from gridharvest.operators.facts import typed
 from gridharvest.operators.graphs import connected_groups
@@ -150,22 +150,40 @@ def _shared(links: DataFrame) -> DataFrame:
 def _same_figures(uses: DataFrame, subjects: DataFrame) -> DataFrame:
     """Links between two subjects that share telling figures in at least half the sources of the rarer one.
 
-    Every subject of a figure is set against the most widely used one. A total repeats the figure of a table's
-    only row without being another name for it.
+    All such pairs are found, by a join with prefix filtering. A total repeats the figure of a table's only row
+    without being another name for it.
     """
     figure = ["source", "period", "unit", "value_num"]
     digits = "length(btrim(translate(substring_index(string(value_num), 'E', 1), '-.', ''), '0'))"
     telling = checkpointed(
         uses.where(f"{digits} >= {TELLING_DIGITS} AND value_num NOT BETWEEN 1900 AND 2099 AND form != 'total'")
-        .join(subjects, "form")
+        .join(subjects.where(f"n_sources >= {MIN_SOURCES}"), "form")
         .selectExpr(*figure, "struct(n_sources, form) AS own")
+        .distinct()
+    )
+    crowds = telling.groupBy(*figure).agg(*named(n_others="count(*) - 1")).where("n_others > 0")
+    shared = checkpointed(attach(telling, crowds, figure))
+    others = shared.selectExpr(*figure, "own AS wider")
+    # A link needs this many sources, so leaving out fewer of a subject's most crowded ones leaves one that agrees.
+    needed = f"greatest({MIN_SOURCES}, ceil(own.n_sources / 2))"
+    quietest = (
+        shared.groupBy("own", "source")
+        .agg(*named(n_pairs="sum(n_others)"))
+        .selectExpr("own", "source", f"row_number() {over('own', order='n_pairs DESC, source')} AS place")
+        .where(f"place >= {needed}")
+    )
+    candidates = (
+        shared.join(quietest, ["own", "source"], "left_semi")
+        .join(others, figure)
+        .where("own < wider")
+        .select("own", "wider")
+        .distinct()
     )
-    shared = telling.groupBy(*figure).agg(*named(widest="max(own)", rarest="min(own)")).where("widest != rarest")
     return (
-        attach(telling, shared, figure)
-        .where("own != widest")
-        .groupBy("own", "widest")
+        candidates.join(shared, "own")
+        .join(others, [*figure, "wider"])
+        .groupBy("own", "wider")
         .agg(*named(n_agreeing="least(count(DISTINCT source), count(DISTINCT value_num))"))
-        .where(f"n_agreeing >= {MIN_SOURCES} AND 2 * n_agreeing >= own.n_sources")
-        .selectExpr("own.form AS a", "widest.form AS b")
+        .where(f"n_agreeing >= {needed}")
+        .selectExpr("own.form AS a", "wider.form AS b")
     )

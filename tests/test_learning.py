@@ -169,3 +169,13 @@ def test_names_are_aligned_by_wording_spelling_and_shared_figures(spark):
         ("Scope 1", "Direct carbon releases", "", "figures", True),
         ("Scope 2", "Scope 2", "", "name", True),
     ]
+
+
+def test_two_names_are_linked_by_figures_that_wider_names_also_have(spark):
+    pair, wider = ["Flue gas", "Own stacks"], ["Energy", "Waste", "Water intake"]
+    uses = [(name, source, 0, "t", 1234.5 + source) for source in range(6) for name in (*pair, wider[source // 2])]
+    uses += [(name, source, 0, "t", None) for name in wider for source in range(10, 20)]
+    aligned = aligned_names(
+        frame(spark, "kpi string, source bigint, period bigint, unit string, value_num double", uses)
+    )
+    assert dict(tuples(aligned, "kpi", "catalogue_kpi")) == dict.fromkeys(pair, "Flue gas") | dict(zip(wider, wider))
