@@ -8,15 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from gridharvest.functions.expressions import named
 from gridharvest.llm.arrays import expand, offsets_of, split_words
-from gridharvest.llm.tasks import TEXT_BYTES, Batches, identified_texts, map_batches, prepare
+from gridharvest.llm.tasks import TEXT_BYTES, Batches, identified_texts, map_batches, prepare, settled
 from gridharvest.llm.wu_manber import WuManber
 
 WINDOW_WORDS = 10
-# The tables for about this much benchmark text are broadcast at once. A larger benchmark takes several scans.
+# The tables for about this much benchmark text are broadcast at once. A larger benchmark takes several scans, and
+# each part's tables are freed before the next are built.
 PART_BYTES = 8 << 20
 
 # Words consist of ASCII letters, digits and everything beyond ASCII.
@@ -42,17 +44,26 @@ def find_contamination(
     items = benchmark.selectExpr("string(item_id) AS item_id", f"{TEXT_BYTES} AS text").distinct()
     (parts,) = items.selectExpr(f"coalesce(ceil(sum(8 + length(text)) / {part_bytes}), 1)").first()
 
-    def hits_of(part: int) -> DataFrame:
+    def windows_of(part: int) -> Broadcast:
         chosen = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").toArrow()
-        windows = context.broadcast(_Windows(chosen, window_words))
+        return context.broadcast(_Windows(chosen, window_words))
 
+    def hits_of(windows: Broadcast) -> DataFrame:
         def search(batches: Batches) -> Batches:
             return map(windows.value.hits, batches)
 
         return map_batches(texts, search, "doc_id long, n_words long, hit_words array<long>, item_ids array<string>")
 
+    def settled_hits(part: int) -> DataFrame:
+        windows = windows_of(part)
+        try:
+            return settled(hits_of(windows).where("size(hit_words) > 0"))
+        finally:
+            windows.destroy(blocking=True)
+
     united = {name: f"array_sort(array_distinct(flatten(collect_set({name}))))" for name in ("hit_words", "item_ids")}
-    hits = reduce(DataFrame.union, map(hits_of, range(parts)))
+    # The last scan stays lazy, and also gives the rows of the documents without hits.
+    hits = reduce(DataFrame.union, [*map(settled_hits, range(1, parts)), hits_of(windows_of(0))])
     return hits.groupBy("doc_id").agg(*named(n_words="max(n_words)", **united))
 
 

@@ -57,6 +57,22 @@ def test_hits_are_exact_whatever_the_number_of_parts(spark, part_bytes):
     assert_same_rows(found, [brute_force(*row, items) for row in rows])
 
 
+def test_only_one_part_of_the_benchmark_is_broadcast_at_a_time(spark, monkeypatch):
+    broadcast, made, n_alive = spark.sparkContext.broadcast, [], []
+
+    def watched(value):
+        made.append(broadcast(value))
+        n_alive.append(sum(shared._jbroadcast.isValid() for shared in made))
+        return made[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", watched)
+    chance = random.Random(1)
+    rows = [(number, prose(chance, 12)) for number in range(12)]
+    found = find_contamination(documents(spark, rows), frame(spark, SCHEMA, rows[:10]), part_bytes=300)
+    assert_same_rows(found, [brute_force(*row, rows[:10]) for row in rows])
+    assert len(made) > 2 and max(n_alive) == 1
+
+
 def test_either_table_may_be_empty(spark):
     assert tuples(find_contamination(documents(spark, [(1, "a b")]), frame(spark, SCHEMA, []))) == [(1, 2, [], [])]
     assert tuples(find_contamination(documents(spark, []), frame(spark, SCHEMA, [(1, "a b")]))) == []
