@@ -57,3 +57,69 @@ SELECT doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit, count(DIST
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM worded LEFT JOIN hits USING (doc_id) GROUP BY doc_id, len(words)
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE
+orders AS (
+    SELECT '' AS filter_order
+    UNION ALL SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)),
+texts AS (SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body FROM documents),
+judged AS (
+    SELECT part, quality, toxic, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)),
+steps AS (
+    SELECT part, quality, toxic, failed, filter_order, step::INT AS step, filter_order[step] AS letter,
+        contains(failed, letter) AS fails,
+        len([i FOR i IN range(1, step) IF contains(failed, filter_order[i])]) > 0 AS gone
+    FROM judged, orders, range(1, 6) AS numbers(step) WHERE length(filter_order) = 5),
+counts AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (NOT fails AND NOT gone) AS kept,
+        count(*) FILTER (fails AND NOT gone) AS removed,
+        count(*) FILTER (fails AND gone) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+        count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost
+    FROM steps GROUP BY ALL)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM counts
+"""
+
+
+def _assigned(round_no: int) -> str:
+    return f"""
+assigned_{round_no} AS (
+    SELECT vec_id, vector, cluster,
+        list_sum([(vector[i] - centroid[i]) * (vector[i] - centroid[i]) FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM vectors, centroids_{round_no}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+
+def _moved(round_no: int) -> str:
+    return f"""
+centroids_{round_no + 1} AS (
+    SELECT cluster, coalesce(moved, centroid) AS centroid FROM centroids_{round_no} LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY i) AS moved FROM (
+            SELECT cluster, i, floor(sum(vector[i]) / count(*))::BIGINT AS mean
+            FROM assigned_{round_no}, range(1, 65) AS places(i) GROUP BY ALL)
+        GROUP BY cluster) USING (cluster))"""
+
+
+CENTROID_CLUSTERS = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INT AS cluster, vector AS centroid
+    FROM vectors QUALIFY cluster < 40),
+{"".join(f"{_assigned(round_no)},{_moved(round_no)}," for round_no in range(5))}{_assigned(5)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_5 JOIN centroids_5 USING (cluster)
+"""

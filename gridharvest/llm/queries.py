@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.llm import bpe, warc
 from gridharvest.llm.blocks import Blocks
+from gridharvest.llm.clustering import cluster_vectors
 from gridharvest.llm.decontamination import find_contamination
+from gridharvest.llm.filter_audit import audit_filters, measure_documents
+from gridharvest.llm.language_id import identify_languages, train_language_model
 from gridharvest.llm.licenses import scan_licenses, train_licenses
 from gridharvest.llm.minhash import MinHash
 from gridharvest.llm.near_duplicates import near_duplicate_groups
@@ -127,6 +130,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeliest language, from a model for which a quarter of the documents are held out."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), _in_fold(2, of=4)
+    identified = identify_languages(docs.select("doc_id", "text"), train_language_model(docs.where(f"NOT {held_out}")))
+    return identified.selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score", "rejected")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each of five document filters removes in each of their 120 orders."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    return audit_filters(measure_documents(docs), labels)
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quantised embedding's cluster, out of forty, after five rounds of k-means."""
+    vectors = quantised(read_corpus_table(spark, folder, "embeddings"))
+    return cluster_vectors(vectors, dimensions=64, k=40, rounds=5, seed=2)
+
+
 def _in_fold(fold: int, of: int) -> str:
     return f"(crc32(binary(string(doc_id))) % {of} = {fold})"
 

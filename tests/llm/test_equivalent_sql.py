@@ -11,13 +11,15 @@ STATEMENTS = {
     queries.nearest_vectors: equivalent_sql.NEAREST_VECTORS,
     queries.warc_round_trip: equivalent_sql.WARC_ROUND_TRIP,
     queries.benchmark_contamination: equivalent_sql.BENCHMARK_CONTAMINATION,
+    queries.filter_interactions: equivalent_sql.FILTER_INTERACTIONS,
+    queries.centroid_clusters: equivalent_sql.CENTROID_CLUSTERS,
 }
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_agrees_with_sql(spark, test_data, query):
     folder, duck = test_data / "sf0.001", duckdb.connect()
-    for name in ("documents", "embeddings", "pages", "benchmark"):
+    for name in ("documents", "embeddings", "pages", "benchmark", "labels"):
         duck.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
     expected, result = duck.sql(STATEMENTS[query]), query(spark, str(folder))
     types = [{"integer": "int", "varchar": "string"}.get(kind.id, kind.id) for kind in expected.types]
