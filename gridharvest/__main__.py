@@ -14,6 +14,7 @@ from gridharvest.operators.topics import Topics
 from gridharvest.plans import cells, extraction, figures, grids, history, learned, manifest, pages, quality, resumable
 from gridharvest.plans.inputs import landed, landed_tables
 from gridharvest.session import build_session
+from gridharvest.sinks.editions import current_edition
 from gridharvest.sinks.qa_summary import show_summary
 from gridharvest.sinks.raw_tables import read_raw_tables, write_table_files
 from gridharvest.streaming.attempts import live_error_rates, live_retries
@@ -49,8 +50,14 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     attempts = landed(spark, args.input, "engine_attempts") if args.attempts else None
-    extraction.extract_kpi_dataset(spark, args.input, args.output, args.manifest, args.year, attempts)
-    show_summary(spark, args.output)
+    extraction.extract_kpi_dataset(spark, args.input, args.output, args.manifest, args.year, attempts, args.write_back)
+    edition = current_edition(spark, args.output)
+    show_summary(spark, edition)
+    print(f"\nPublished {edition}")
+
+
+def _current(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"{current_edition(spark, args.run_output, args.name)}/{args.name}")
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,7 +66,8 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _table_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    write_table_files(read_raw_tables(spark, args.run_output, args.year, args.topic), args.output)
+    edition = current_edition(spark, args.run_output, "raw_tables")
+    write_table_files(read_raw_tables(spark, edition, args.year, args.topic), args.output)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridharvest", description="Extract indicators from the tables in reports.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable, summary: str, **positionals: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str, /, **positionals: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(action=action)
         for positional, meaning in positionals.items():
@@ -101,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
 
     extract = command("extract", _extract, "run the whole extraction on landed tables", **folders)
     extract.add_argument("--manifest", help="a manifest CSV file or folder, in place of the landed manifest")
+    extract.add_argument("--no-write-back", dest="write_back", action="store_false", help="add no rows to that CSV")
     extract.add_argument("--year", **year)
     extract.add_argument("--attempts", action="store_true", help="read engine_attempts too, and report parser errors")
 
@@ -113,6 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     table_files.add_argument("--year", help="only this year's tables")
     table_files.add_argument("--topic", help="only this topic's tables")
 
+    named_output = {"run_output": places["run_output"], "name": "an output, such as kpis_csv or manifest"}
+    command("current", _current, "print where the published version of an output lies", **named_output)
+
     report = command("report", _report, "show or save one report")
     report.add_argument("name", choices=sorted(reports()), metavar="name", help="one of: %(choices)s")
     report.add_argument("input", help=folders["input"])

@@ -15,6 +15,7 @@ INLINE_BYTES = 1 << 20
 
 # `monotonically_increasing_id` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
+PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {(1 << _PLACE_BITS) - 1})"
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:

@@ -16,6 +16,16 @@ from gridharvest.session import large_filters
 from gridharvest.workspace import checkpointed, run_together, stored
 
 
+class _step(cached_property):
+    """A cached property that is worked out once even if several threads ask for it at the same time."""
+
+    def __get__(self, run, owner=None):
+        if run is None:
+            return self
+        with run._locks.setdefault(self.attrname, Lock()):
+            return super().__get__(run, owner)
+
+
 class Run:
     """Works out each step when it is first asked for, so that a report pays only for the steps it needs.
 
@@ -36,32 +46,32 @@ class Run:
         self._folder = folder
         self._year = year
         self._content = content
-        self._proposing = Lock()
+        self._locks: dict[str, Lock] = {}
         self.report_files = landed(spark, folder, "report_files")
         self.listed = landed(spark, folder, "manifest") if listed is None else listed
         self.page_text = landed(spark, folder, "page_text")
 
-    @cached_property
+    @_step
     def topics(self) -> Topics:
         """The topics to look for."""
         return Topics(landed(self.spark, self._folder, "topic_spec"))
 
-    @cached_property
+    @_step
     def manifest(self) -> DataFrame:
         """The manifest with rows added for unlisted reports; `origin` tells them apart."""
         return overviews.append_rows(self.listed, self._proposed) if self._year else self.listed
 
-    @cached_property
+    @_step
     def todo(self) -> DataFrame:
         """What people must still look up for the added rows."""
-        return overviews.open_questions(self._unlisted, self._mentions, self.manifest)
+        return overviews.open_questions(self._unlisted, self._mentions, self._proposed)
 
-    @cached_property
+    @_step
     def blocks(self) -> DataFrame:
         """The work list, stored so that Spark knows its size."""
         return stored(work_list(self.manifest, self.report_files))
 
-    @cached_property
+    @_step
     def raw_cells(self) -> DataFrame:
         """The landed cells; the steps up to the work list can do without them."""
         return landed(self.spark, self._folder, "raw_cells")
@@ -71,13 +81,13 @@ class Run:
         """The grids of the blocks that the manifest names, laid out. No other cell is cleaned or shuffled."""
         return lay_out(self.raw_cells, wanted=self._of_named_blocks)
 
-    @cached_property
+    @_step
     def candidates(self) -> DataFrame:
         """The grids that are usable tables, stored."""
         with large_filters(self.spark):
             return stored(cascade.candidate_tables(self.grids, self._content))
 
-    @cached_property
+    @_step
     def tables(self) -> DataFrame:
         """The tables that each block takes."""
         blocks, candidates = run_together(self.spark, lambda: self.blocks, lambda: self.candidates)
@@ -108,20 +118,15 @@ class Run:
         named = rows.selectExpr("coalesce(pdf_path, '') AS doc", f"explode({page_blocks('pages')}) AS page_block")
         return cascade.of_blocks(cells, named)
 
-    @cached_property
+    @_step
     def _unlisted(self) -> DataFrame:
         return overviews.unlisted_reports(self.listed, self.report_files, self._year)
 
-    @cached_property
+    @_step
     def _mentions(self) -> DataFrame:
         return overviews.overview_mentions(self._unlisted, self.page_text, self.topics)
 
-    @property
+    @_step
     def _proposed(self) -> DataFrame:
         """The added rows before they are numbered. The work list and the grids start from them side by side."""
-        with self._proposing:
-            return self._stored_proposals
-
-    @cached_property
-    def _stored_proposals(self) -> DataFrame:
         return stored(overviews.proposed_rows(self._unlisted, self._mentions, self.topics))

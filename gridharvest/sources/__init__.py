@@ -1 +1 @@
-"""Readers for the landed tables, manifest CSV files and PDF files."""
+"""Readers for the landed tables and manifest CSV files."""

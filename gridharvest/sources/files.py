@@ -4,15 +4,26 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# What Spark puts into a folder once all of it is written.
+FINISHED = "_SUCCESS"
+# Options for files that people edit. Hadoop keeps a checksum beside each local file, and would refuse an edited one.
+WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+def locate(spark: SparkSession, path: str, **options: str):
+    """The Hadoop file system of a path, under the given options, and the path as Hadoop takes it."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    if options:
+        settings = hadoop.conf.Configuration(settings)
+        for name, value in options.items():
+            settings.set(name, value)
+    location = hadoop.fs.Path(path)
+    return location.getFileSystem(settings), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -24,27 +35,42 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, as Spark's file sources spell it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
+def file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's size and the millisecond of its last change, or None if it is gone."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if need be, and return its full URI."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def put_file(spark: SparkSession, path: str, content: bytes) -> str:
-    """Write a small new file, and return its path in full."""
-    file_system, location = _locate(spark, path)
+def put_file(spark: SparkSession, path: str, content: bytes = b"") -> str:
+    """Write a small new file, and return its path in full. This fails if the file exists."""
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
-    return qualified(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def numbered_parts(spark: SparkSession, folder: str, prefix: str, holding: str | None = None) -> list[int]:
+    """The numbers of the subfolders `<prefix>-<number>`, or of those `holding` an entry of some name, ascending."""
+    file_system, pattern = locate(spark, f"{folder}/{prefix}-*/{holding or ''}")
+    found = (status.getPath() for status in file_system.globStatus(pattern) or [])
+    numbers = ((path.getParent() if holding else path).getName().removeprefix(f"{prefix}-") for path in found)
+    return sorted(int(number) for number in numbers if number.isdecimal())
 
 
 def finished_parts(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """The numbers of the subfolders `<prefix>-<number>` that Spark has written to the end, ascending."""
-    file_system, pattern = _locate(spark, f"{folder}/{prefix}-*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(int(marker.getPath().getParent().getName().rpartition("-")[2]) for marker in markers)
+    """The `numbered_parts` that have been written to the end."""
+    return numbered_parts(spark, folder, prefix, FINISHED)

@@ -14,8 +14,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from gridharvest.functions.expressions import named
 from gridharvest.session import is_single_machine
 
 T = TypeVar("T")
@@ -57,6 +58,15 @@ def stored(rows: DataFrame, folder: str | None = None, name: str = "rows") -> Da
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The rows, and aggregates that the tasks work out while they write them, with no pass of their own.
+
+    Write the rows as they are before asking for `get`: only in a job's last stage does a repeated task count once.
+    """
+    observation = Observation()
+    return rows.observe(observation, *named(**aggregates)), observation
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

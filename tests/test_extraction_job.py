@@ -44,6 +44,10 @@ INPUT = {
 }
 
 
+def current(output: Path) -> Path:
+    return max(output.glob("edition-*/_SUCCESS")).parent
+
+
 def csv_files(folder: Path) -> list[list[list[str]]]:
     return [list(csv.reader(path.read_text("utf-8").splitlines())) for path in sorted(folder.glob("*.csv"))]
 
@@ -62,8 +66,9 @@ def summary(output: Path) -> dict[str, list]:
 
 
 def test_a_run_writes_every_output_and_an_empty_rerun_leaves_nothing_stale(spark, tmp_path, capsys, caplog):
-    output = tmp_path / "out" / "run"
-    assert main(["extract", write_tables(tmp_path / "in", **INPUT), str(output)]) == 0
+    place = tmp_path / "out" / "run"
+    assert main(["extract", write_tables(tmp_path / "in", **INPUT), str(place)]) == 0
+    output = current(place)
 
     assert csv_records(output / "kpis_csv") == [
         ["2024", "Nature", "Water", "Wells", "m3", "12500000.0", "North", "Intake, net", "1", "water"],
@@ -94,7 +99,7 @@ def test_a_run_writes_every_output_and_an_empty_rerun_leaves_nothing_stale(spark
 
     one_year = read_raw_tables(spark, str(output), "2023", "water")
     assert tuples(one_year, "file_stem", "cells") == [("2023_water_7_1", ["Wells", "1", "2"])]
-    assert main(["table-files", str(output), str(tmp_path / "tables"), "--year", "2024"]) == 0
+    assert main(["table-files", str(place), str(tmp_path / "tables"), "--year", "2024"]) == 0
     assert csv_files(tmp_path / "tables") == [
         [
             ["column_1", "North", "South", "Year", "Pillar", "Category", "Source_Page", "Table_Name"],
@@ -103,7 +108,8 @@ def test_a_run_writes_every_output_and_an_empty_rerun_leaves_nothing_stale(spark
         ]
     ]
 
-    assert extract_kpi_dataset(spark, write_tables(tmp_path / "empty"), str(output)).isEmpty()
+    assert extract_kpi_dataset(spark, write_tables(tmp_path / "empty"), str(place)).isEmpty()
+    output = current(place)
     assert csv_files(output / "kpis_csv") == [[PUBLISHED_HEADER]]
     assert summary(output) == dict.fromkeys(lists, [])
     assert read_raw_tables(spark, str(output)).isEmpty()
@@ -121,11 +127,12 @@ def test_an_absent_or_incomplete_manifest_stops_the_job_before_it_writes(spark,
     assert not (tmp_path / "out").exists()
 
 
-def everything_in(output: Path) -> dict[str, list[str]]:
-    """The records of all outputs, each in a fixed order."""
+def everything_in(place: Path) -> dict[str, list[str]]:
+    """The records of all published outputs, each in a fixed order."""
+    output = current(place)
     outputs = {name: csv_records(output / name) for name in ("manifest", "todo", "events", "kpis_csv")}
     outputs |= {name: pq.read_table(output / name).to_pylist() for name in ("kpis", "raw_tables", "failures")}
-    assert {*outputs, "qa_summary"} == {path.name for path in output.iterdir()}
+    assert {*outputs, "qa_summary"} == {path.name for path in output.glob("[a-z]*")}
     return {name: sorted(map(repr, records)) for name, records in (outputs | summary(output)).items()}
 
 
@@ -153,7 +160,7 @@ def test_pages_filled_into_the_written_manifest_are_extracted_by_the_next_run(sp
         (3, "b.pdf", "7", "water", "listed", False, 2),
         (4, "c.pdf", "?", "water", "placeholder", False, 0),
     ]
-    written = str(tmp_path / "rerun" / "manifest")
+    written = str(current(tmp_path / "rerun") / "manifest")
     extract_kpi_dataset(spark, folder, str(tmp_path / "first"), manifest_csv=written)
     assert everything_in(tmp_path / "rerun") == everything_in(tmp_path / "first")
     assert extend_manifest(spark, folder, manifest_csv=written, year="2022").count() == 3
