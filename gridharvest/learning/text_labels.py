@@ -7,10 +7,10 @@ from gridharvest.functions.expressions import named, over
 from gridharvest.functions.text import clean_text, distinct_words
 from gridharvest.operators.facts import usable_rows
 from gridharvest.operators.pages import distinct_pages
-from gridharvest.operators.scaling import attach
+from gridharvest.operators.scaling import attach, narrowed
 from gridharvest.operators.topics import listed_topics
 from gridharvest.sources.tables import PAGE
-from gridharvest.workspace import checkpointed
+from gridharvest.workspace import checkpointed, stored
 
 # A token's probability under a label is this much its share of all tokens, and otherwise its share of the label's.
 SMOOTHING = 0.1
@@ -58,12 +58,17 @@ def propose_page_topics(
 ) -> DataFrame:
     """A topic for each page of the year's documents, from its words and the listed pages of all other years."""
     documents = report_files.select("doc", F.col("year").eqNullSafe(year).alias("held_out"))
-    pages = checkpointed(
-        distinct_pages(page_text)
-        .join(listed_topics(manifest, topic_spec), PAGE, "left")
+    keys = page_text.select(*PAGE)
+    needed = stored(
+        keys.distinct()
+        .join(listed_topics(keys, manifest, topic_spec), PAGE, "left")
         .join(documents, "doc")
-        .selectExpr(*PAGE, "text", "held_out", "IF(size(topics) = 1, get(topics, 0), NULL) AS listed_topic")
+        .selectExpr(*PAGE, "held_out", "IF(size(topics) = 1, get(topics, 0), NULL) AS listed_topic")
         .where("held_out OR listed_topic IS NOT NULL")
+    )
+    pages = checkpointed(
+        distinct_pages(narrowed(page_text, needed, PAGE))
+        .join(needed, PAGE)
         .where(f"{clean_text('text')} != ''")
         .selectExpr("* EXCEPT (text)", f"{distinct_words('text')} AS tokens")
     )

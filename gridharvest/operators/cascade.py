@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from gridharvest.functions.expressions import named, over, quoted
 from gridharvest.operators.grids import layouts, with_body
-from gridharvest.operators.manifest import BLOCK_PLACE, join_pages, page_strides
+from gridharvest.operators.manifest import BLOCK_PLACE
+from gridharvest.operators.page_ranges import named_pages
 from gridharvest.operators.text_tables import one_column_tables
 from gridharvest.sources.tables import BLOCK, GRID, LATTICE, PAGE, STREAM, TEXT
-from gridharvest.workspace import checkpointed, stored
+from gridharvest.workspace import checkpointed
 
 TABLE_PLACE = [*BLOCK_PLACE, "table_no"]
 # What the choice needs to know of a table, and what the extraction does.
@@ -20,31 +21,15 @@ STACK_TABLES = 4096
 SORTED_BAND_ROWS = 16
 
 
-def of_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The rows that belong to some blocks, and now and then a few more.
-
-    Only a hash of each block is compared. The hashes are stored, so that Spark knows their true size and can
-    broadcast them even for a long manifest. Beyond that it puts a Bloom filter of them before the shuffle,
-    provided that their side has a condition; hence the one that always holds.
-    """
-    block_hash = F.shiftrightunsigned(F.xxhash64(*BLOCK), 1)
-    wanted = stored(blocks.select(block_hash.alias("wanted"))).where("wanted >= 0")
-    return rows.join(wanted, block_hash == F.col("wanted"), "left_semi")
-
-
 def candidate_tables(grids: DataFrame, content: list[str] = TABLE_CONTENT) -> DataFrame:
     """The laid-out grids that a block can take, cut down to their key and `content`."""
     return with_body(grids).where(f"engine IN ({quoted(LATTICE, STREAM)})").selectExpr(*GRID, *content)
 
 
 def fallback_tables(blocks: DataFrame, candidates: DataFrame, page_text: DataFrame) -> DataFrame:
-    """Candidates made of page text, for the blocks that have no others. No other page's text is shuffled.
-
-    The wanted ranges are stored first, so that Spark knows their true size; see `of_blocks` for the condition.
-    """
+    """Candidates made of page text, for the blocks that have no others. No other page's text is shuffled."""
     without_grids = blocks.selectExpr(*BLOCK).join(candidates, BLOCK, "left_anti").distinct()
-    strides = stored(page_strides(without_grids, "page_block"))
-    pages = join_pages(strides.where("stride >= 0"), page_text.selectExpr(*PAGE, "text"))
+    pages = named_pages(page_text.selectExpr(*PAGE, "text"), without_grids, "page_block")
     tables = one_column_tables(pages.dropDuplicates([*BLOCK, "page_no"]))
     return tables.withColumnRenamed("page_no", "table_idx").selectExpr(*candidates.columns)
 

@@ -8,6 +8,7 @@ from gridharvest.functions.numbers import four_digit_year
 from gridharvest.functions.pages import UNKNOWN_PAGES, has_ignored_chunk, page_blocks, page_ranges, page_runs
 from gridharvest.functions.text import null_as_empty, trim_space
 from gridharvest.functions.times import hour_start
+from gridharvest.operators.page_ranges import named_pages, overlapping_runs
 from gridharvest.operators.scaling import attach
 from gridharvest.sources.tables import MANIFEST_FIELDS
 
@@ -16,11 +17,6 @@ BLOCK_PLACE = ["manifest_pos", "block_pos"]
 METADATA = ["year", "table_name", "pillar", "category", "notes"]
 DELETE = "delete"
 
-# A long range is expanded in steps of this many pages, which are spread over the tasks.
-_STRIDE = 4096
-# Ranges and pages are joined in buckets of this many pages. The last bucket is endless, whatever a range says.
-_JOIN_STRIDE, _LAST_JOIN_STRIDE = 256, 1 << 22
-
 
 def without_nulls(manifest: DataFrame) -> DataFrame:
     """The manifest's position and seven fields, with null as empty text."""
@@ -37,48 +33,9 @@ def work_list(manifest: DataFrame, report_files: DataFrame) -> DataFrame:
     )
 
 
-def explode_pages(rows: DataFrame, pages: str = "pages") -> DataFrame:
-    """Repeat each row for every distinct `page_no` that its page list names.
-
-    Spark takes the result to be as small as the lists, so a hint keeps it from being broadcast.
-    """
-    return _explode_run(_explode_runs(rows, pages)).drop("first_page", "last_page").hint("merge")
-
-
-def page_strides(rows: DataFrame, pages: str) -> DataFrame:
-    """Repeat each row for every run of pages (`first_page`, `last_page`) and `stride` that the run touches.
-
-    This is for `join_pages`, so that a long range isn't expanded page by page before it meets the pages that exist.
-    """
-    strides = f"sequence({_join_stride('first_page')}, {_join_stride('last_page')})"
-    return _explode_runs(rows, pages).selectExpr("*", f"explode({strides}) AS stride")
-
-
-def join_pages(strides: DataFrame, pages: DataFrame) -> DataFrame:
-    """Join `page_strides` to the pages of their `doc` that they name."""
-    joined = pages.selectExpr("*", f"{_join_stride('page_no')} AS stride").join(strides, ["doc", "stride"])
-    return joined.where("page_no BETWEEN first_page AND last_page").drop("stride", "first_page", "last_page")
-
-
-def listed_pages(manifest: DataFrame) -> DataFrame:
-    """`doc`, `page_no` and `table_name` for each page that a manifest row names."""
-    return explode_pages(manifest).selectExpr("pdf_path AS doc", "page_no", "table_name")
-
-
-def _join_stride(page: str) -> str:
-    return f"least({page} div {_JOIN_STRIDE}, {_LAST_JOIN_STRIDE})"
-
-
-def _explode_runs(rows: DataFrame, pages: str) -> DataFrame:
-    runs = rows.selectExpr("*", f"explode({page_runs(pages)}) AS run")
-    return runs.selectExpr("* EXCEPT (run)", "run[0] AS first_page", "run[1] AS last_page")
-
-
-def _explode_run(runs: DataFrame) -> DataFrame:
-    strides = runs.selectExpr("*", f"explode(sequence(first_page, last_page, {_STRIDE})) AS stride")
-    return strides.repartition(runs.sparkSession.sparkContext.defaultParallelism).selectExpr(
-        "* EXCEPT (stride)", f"explode(sequence(stride, stride + least(last_page - stride, {_STRIDE - 1}))) AS page_no"
-    )
+def listed_pages(pages: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The rows of `pages` that the manifest names, with the `table_name` of each listing, maybe repeatedly."""
+    return named_pages(pages, manifest.selectExpr("pdf_path AS doc", "pages", "table_name").distinct()).drop("pages")
 
 
 def last_edits(edits: DataFrame) -> DataFrame:
@@ -176,34 +133,18 @@ def with_problems(
 
 
 def overlapping_rows(manifest: DataFrame) -> DataFrame:
-    """Pairs of manifest rows that name the same pages of a document.
-
-    Two runs of pages overlap just when one starts inside the other. Joining run starts to pages thus
-    yields one record per true overlap, however long it is and however many rows the document has.
-    """
-    rows = manifest.where("pdf_path != ''").selectExpr(
-        "manifest_pos", "pdf_path", "pages", *null_as_empty("table_name")
+    """Pairs of manifest rows that name the same pages of a document."""
+    lists = manifest.where("pdf_path != ''").selectExpr(
+        "pdf_path AS doc", "pages", "manifest_pos", *null_as_empty("table_name")
     )
-    runs = _explode_runs(rows, "pages").drop("pages")
-    starts = runs.selectExpr(
-        "pdf_path", "first_page AS page_no", "struct(manifest_pos, table_name, last_page) AS other"
+    pair = named(
+        first_pos="least(one.manifest_pos, other.manifest_pos)",
+        second_pos="greatest(one.manifest_pos, other.manifest_pos)",
+        pdf_path="doc",
     )
-    return (
-        _explode_run(runs)
-        .join(starts, ["pdf_path", "page_no"])
-        .where("first_page < page_no OR manifest_pos < other.manifest_pos")
-        .groupBy(
-            *named(
-                first_pos="least(manifest_pos, other.manifest_pos)",
-                second_pos="greatest(manifest_pos, other.manifest_pos)",
-            ),
-            "pdf_path",
-        )
-        .agg(
-            *named(
-                shared_pages="sum(least(last_page, other.last_page) - page_no + 1)",
-                first_shared_page="min(page_no)",
-                same_topic="bool_and(table_name = other.table_name)",
-            )
-        )
+    shared = named(
+        shared_pages="try_sum(try_add(last_page - first_page, 1))",
+        first_shared_page="min(first_page)",
+        same_topic="bool_and(one.table_name = other.table_name)",
     )
+    return overlapping_runs(lists).groupBy(*pair).agg(*shared)

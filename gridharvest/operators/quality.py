@@ -9,11 +9,12 @@ from gridharvest.operators.cascade import TABLE_PLACE
 from gridharvest.operators.dataset import ROW_PLACE
 from gridharvest.operators.facts import INDICATOR
 from gridharvest.operators.grids import layouts, with_body
-from gridharvest.operators.manifest import explode_pages, listed_pages
-from gridharvest.operators.scaling import attach
+from gridharvest.operators.manifest import listed_pages
+from gridharvest.operators.page_ranges import page_coverage
+from gridharvest.operators.scaling import attach, narrowed
 from gridharvest.operators.topics import Topics
 from gridharvest.sources.tables import PAGE
-from gridharvest.workspace import checkpointed
+from gridharvest.workspace import checkpointed, stored
 
 SAMPLE_SIZE = 10
 SAMPLE_SEED = 42
@@ -53,8 +54,7 @@ def sample_rows(dataset: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_
 
 def pages_processed(blocks: DataFrame) -> DataFrame:
     """Each page number that a work list names, with how many documents and blocks name it."""
-    pages = explode_pages(blocks, "page_block")
-    return pages.groupBy("page_no").agg(*named(n_docs="count(DISTINCT doc)", n_blocks="count(*)"))
+    return page_coverage(blocks, "page_block").withColumnRenamed("n_lists", "n_blocks")
 
 
 def conflicting_values(dataset: DataFrame) -> DataFrame:
@@ -123,14 +123,14 @@ def coverage(dataset: DataFrame, manifest: DataFrame, report_files: DataFrame, t
 
 def unlisted_tables(grids: DataFrame, manifest: DataFrame, page_text: DataFrame, topics: Topics) -> DataFrame:
     """Pages with usable tables that no manifest row names, and the topics whose keywords they hold."""
-    unlisted = checkpointed(
+    with_tables = stored(
         with_body(layouts(grids))
         .selectExpr("doc", f"{page_number('source_page')} AS page_no")
         .where("page_no IS NOT NULL")
         .groupBy(*PAGE)
         .agg(*named(n_grids="count(*)"))
-        .join(listed_pages(manifest), PAGE, "left_anti")
     )
-    hits = topics.keyword_hits(page_text.select(*PAGE, "text").join(unlisted, PAGE, "left_semi"))
+    unlisted = stored(with_tables.join(listed_pages(with_tables, manifest), PAGE, "left_anti"))
+    hits = topics.keyword_hits(narrowed(page_text.select(*PAGE, "text"), unlisted, PAGE))
     matched = hits.groupBy(*PAGE).agg(*named(topics="sort_array(collect_set(table_name))"))
     return unlisted.join(matched, PAGE, "left").selectExpr(*PAGE, "n_grids", "coalesce(topics, array()) AS topics")

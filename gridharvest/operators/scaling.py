@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gridharvest.functions.expressions import named
-from gridharvest.workspace import checkpointed
+from gridharvest.workspace import checkpointed, stored
 
 INLINE_ROWS = 2_000
 INLINE_BYTES = 1 << 20
@@ -28,6 +28,18 @@ def attach(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str
     return rows.join(summary.repartition(F.xxhash64(*([keys] if isinstance(keys, str) else keys))), keys, how)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys are among the wanted ones, and now and then a few more, picked before any shuffle.
+
+    Only a hash of the keys is compared. The hashes are stored, so that Spark knows their true size and can broadcast
+    even many of them. Beyond that it puts a Bloom filter of them before the shuffle, provided that their side has a
+    condition; hence the one that always holds.
+    """
+    key_hash = F.shiftrightunsigned(F.xxhash64(*keys), 1)
+    hashes = stored(wanted.select(key_hash.alias("wanted"))).where("wanted >= 0")
+    return rows.join(hashes, key_hash == F.col("wanted"), "left_semi")
+
+
 def inline_if_small(table: DataFrame, max_rows: int = INLINE_ROWS) -> Column | None:
     """A lookup table as a constant array of structs, or None if it is too large to send to every task."""
     records = [record for (record,) in table.selectExpr("to_json(struct(*))").take(max_rows + 1)]

@@ -15,7 +15,7 @@ from gridharvest.operators.scaling import attach
 from gridharvest.operators.table_checks import dated_reports
 from gridharvest.operators.unpivot import indicator_rows
 from gridharvest.sources.tables import GRID, PAGE
-from gridharvest.workspace import checkpointed
+from gridharvest.workspace import checkpointed, stored
 
 MIN_SIMILARITY = 0.6
 # Labels are ordered by steps of frequency and then by this many hash values, so a grid of any size has few ranks.
@@ -55,9 +55,9 @@ def carried_pages(matches: DataFrame, raw_cells: DataFrame, manifest: DataFrame)
 
     `earlier_doc` and `earlier_page` say where the most similar table was listed.
     """
-    pages = raw_cells.groupBy(*GRID).agg(*named(page_no=page_number("min(source_page)"))).dropna()
+    pages = stored(raw_cells.groupBy(*GRID).agg(*named(page_no=page_number("min(source_page)"))).dropna())
     next_grid = [f"next_{column}" for column in GRID]
-    listed = listed_pages(manifest.where("table_name != ''")).distinct()
+    listed = listed_pages(pages.select(*PAGE).distinct(), manifest.where("table_name != ''")).distinct()
     return (
         matches.join(pages, GRID)
         .join(listed, PAGE)

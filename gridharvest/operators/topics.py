@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridharvest.functions.expressions import named, once
 from gridharvest.functions.text import distinct_words, null_as_empty
 from gridharvest.operators.manifest import listed_pages
-from gridharvest.operators.pages import distinct_pages
 from gridharvest.operators.scaling import INLINE_ROWS, inline_if_small
 from gridharvest.sources.tables import PAGE
 
@@ -67,15 +66,15 @@ def page_topics(page_text: DataFrame, topics: Topics) -> DataFrame:
     return hits.groupBy(*PAGE, "table_name").agg(F.sort_array(F.collect_set("keyword")).alias("keywords"))
 
 
-def listed_topics(manifest: DataFrame, topic_spec: DataFrame) -> DataFrame:
-    """Per page, the known `topics` under which the manifest lists it."""
+def listed_topics(pages: DataFrame, manifest: DataFrame, topic_spec: DataFrame) -> DataFrame:
+    """The distinct rows of `pages` that the manifest lists under known `topics`. No other row is shuffled."""
     known = manifest.join(topic_spec, "table_name", "left_semi")
-    return listed_pages(known).groupBy(*PAGE).agg(F.collect_set("table_name").alias("topics"))
+    return listed_pages(pages, known).groupBy(*pages.columns).agg(F.collect_set("table_name").alias("topics"))
 
 
 def telling_words(page_text: DataFrame, manifest: DataFrame, topic_spec: DataFrame, per_topic: int = 10) -> DataFrame:
     """Each topic's words that are common on its listed pages and rare on those of other topics."""
-    pages = distinct_pages(page_text).join(listed_topics(manifest, topic_spec), PAGE)
+    pages = listed_topics(page_text.select(*PAGE, "text"), manifest, topic_spec)
     # A null topic counts a word's pages over all topics in the same pass.
     counts = (
         pages.selectExpr("topics", f"explode({distinct_words('text', '[a-z]{4,}')}) AS word")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.functions.pages import block_name
 from gridharvest.operators import manifest
+from gridharvest.operators.page_ranges import explode_pages
 from gridharvest.plans.inputs import landed, landed_tables
 from gridharvest.sinks.files import write_files
 from gridharvest.sinks.keyed_table import KeyedTable
@@ -56,7 +57,7 @@ def split_page_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_page_specs(spark: SparkSession, folder: str) -> DataFrame:
     """The single page numbers behind each manifest row's lists and ranges."""
-    return manifest.explode_pages(landed(spark, folder, "manifest")).select("manifest_pos", "page_no", "pdf_path")
+    return explode_pages(landed(spark, folder, "manifest")).select("manifest_pos", "page_no", "pdf_path")
 
 
 def lint_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

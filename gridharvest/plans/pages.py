@@ -36,7 +36,7 @@ def find_page_references(spark: SparkSession, folder: str) -> DataFrame:
 def follow_page_references(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that cross-references lead to from the manifest's pages, which may be worth extracting too."""
     page_text, manifest = landed_tables(spark, folder, "page_text", "manifest")
-    return pages.reachable_pages(page_text, listed_pages(manifest))
+    return pages.reachable_pages(page_text, listed_pages(page_text.select(*PAGE), manifest))
 
 
 def match_topic_keywords(spark: SparkSession, folder: str) -> DataFrame:

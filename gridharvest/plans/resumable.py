@@ -8,15 +8,16 @@ folder of their own, which counts as finished only once all of it is written.
 from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.functions.expressions import named
-from gridharvest.operators.cascade import candidate_tables, choose_tables, of_blocks
+from gridharvest.operators.cascade import candidate_tables, choose_tables
 from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.quality import document_totals
-from gridharvest.operators.scaling import even_ranges
+from gridharvest.operators.scaling import even_ranges, narrowed
+from gridharvest.plans.inputs import landed
 from gridharvest.plans.run import Run
 from gridharvest.sinks.keyed_table import write_part
 from gridharvest.sources.files import finished_parts
-from gridharvest.sources.tables import SCHEMAS
+from gridharvest.sources.tables import BLOCK, SCHEMAS
 from gridharvest.workspace import new_folder, stored
 
 INSTALLMENTS = 8
@@ -38,10 +39,9 @@ def extract_in_installments(
     work = spark.read.parquet(f"{output}/work_list-0")
     shares = _shares(work)
 
-    needed = {"raw_cells": of_blocks(run.raw_cells, work), "page_text": run.page_text.join(work, "doc", "left_semi")}
-    for name, rows in needed.items():
+    for name, keys in {"raw_cells": BLOCK, "page_text": ["doc"]}.items():
         if not finished_parts(spark, output, name):
-            _deal(rows, shares, output, name, "installment")
+            _deal(narrowed(landed(spark, folder, name), work, keys), shares, output, name, "installment")
 
     def share_of(name: str, number: int) -> DataFrame:
         dealt = spark.read.schema(f"{SCHEMAS[name]}, installment int").parquet(f"{output}/{name}-0")

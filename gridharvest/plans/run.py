@@ -10,9 +10,11 @@ from gridharvest.operators import cascade, diagnostics, overviews
 from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.manifest import work_list
+from gridharvest.operators.scaling import narrowed
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed
 from gridharvest.session import large_filters
+from gridharvest.sources.tables import BLOCK
 from gridharvest.workspace import checkpointed, run_together, stored
 
 
@@ -116,7 +118,7 @@ class Run:
     def _of_named_blocks(self, cells: DataFrame) -> DataFrame:
         rows = self.listed.unionByName(self._proposed, allowMissingColumns=True) if self._year else self.listed
         named = rows.selectExpr("coalesce(pdf_path, '') AS doc", f"explode({page_blocks('pages')}) AS page_block")
-        return cascade.of_blocks(cells, named)
+        return narrowed(cells, named, BLOCK)
 
     @_step
     def _unlisted(self) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from gridharvest.functions import labels, numbers, pages, text
 from gridharvest.operators.cells import with_parsed_value
-from gridharvest.operators.manifest import explode_pages
+from gridharvest.operators.page_ranges import explode_pages
 from tests.support import frame, tuples
 
 EXAMPLES = {
