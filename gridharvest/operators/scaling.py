@@ -40,12 +40,16 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(hashes, key_hash == F.col("wanted"), "left_semi")
 
 
-def inline_if_small(table: DataFrame, max_rows: int = INLINE_ROWS) -> Column | None:
-    """A lookup table as a constant array of structs, or None if it is too large to send to every task."""
+def json_if_small(table: DataFrame, max_rows: int = INLINE_ROWS, max_bytes: int = INLINE_BYTES) -> str | None:
+    """A lookup table as a JSON array, or None if it is too large to send to every task."""
     records = [record for (record,) in table.selectExpr("to_json(struct(*))").take(max_rows + 1)]
-    if len(records) > max_rows or sum(map(len, records)) > INLINE_BYTES:
-        return None
-    return F.from_json(F.lit(f"[{','.join(records)}]"), ArrayType(table.schema))
+    return None if len(records) > max_rows or sum(map(len, records)) > max_bytes else f"[{','.join(records)}]"
+
+
+def inline_if_small(table: DataFrame, max_rows: int = INLINE_ROWS) -> Column | None:
+    """`json_if_small` as a constant array of structs."""
+    records = json_if_small(table, max_rows)
+    return records and F.from_json(F.lit(records), ArrayType(table.schema))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:

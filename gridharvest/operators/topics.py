@@ -1,16 +1,22 @@
 """Topics, their keywords, and the pages on which these occur."""
 
+import json
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gridharvest.functions.expressions import named, once
+from gridharvest.functions.keywords import MAX_KEYWORD_LENGTH, keywords_in
 from gridharvest.functions.text import distinct_words, null_as_empty
 from gridharvest.operators.manifest import listed_pages
-from gridharvest.operators.scaling import INLINE_ROWS, inline_if_small
+from gridharvest.operators.scaling import json_if_small
 from gridharvest.sources.tables import PAGE
 
+# A catalogue up to this size, which has room for some 100,000 keywords, is sent to every task.
+INLINE_TOPICS, INLINE_TOPIC_BYTES = 20_000, 4 << 20
+
 # Added to a word's count of other topics' pages, so that a rare word can't win on a few pages.
 _SMOOTHING_PAGES = 10
 _SHARDS = 256
@@ -19,11 +25,11 @@ _SHARDS = 256
 class Topics:
     """The catalogue of topics to look for.
 
-    A catalogue of the usual size becomes a constant of the plan, so pages are matched where they are
-    read. One with more than `inline_rows` topics is joined instead, in parts of about that size.
+    Its keywords become one trie in the plan, so a page is matched in one pass where it is read, however many there
+    are. A catalogue too large for that is joined instead, in parts of about `inline_rows` topics.
     """
 
-    def __init__(self, topic_spec: DataFrame, inline_rows: int = INLINE_ROWS):
+    def __init__(self, topic_spec: DataFrame, inline_rows: int = INLINE_TOPICS):
         self._inline_rows = inline_rows
         keywords = "filter(array_distinct(coalesce(keywords, array())), keyword -> keyword != '') AS keywords"
         self._topics = topic_spec.selectExpr("table_name", "pillar", "category", *null_as_empty("notes"), keywords)
@@ -37,6 +43,16 @@ class Topics:
 
         Works on streams too.
         """
+        keywords = {keyword for topic in json.loads(self._as_json or "[]") for keyword in topic["keywords"]}
+        if self._as_json is None or any(len(keyword) > MAX_KEYWORD_LENGTH for keyword in keywords):
+            return self._hits_one_by_one(pages)
+        carried = pages.drop("text").columns
+        # The outer form keeps Spark from searching each text a second time, to see whether it has any keyword.
+        found = pages.selectExpr(*carried, f"explode_outer({keywords_in('lower(text)', keywords)}) AS keyword")
+        owners = F.broadcast(self._topics.selectExpr("table_name", "explode(keywords) AS keyword"))
+        return found.join(owners, "keyword").select(*carried, "table_name", "keyword")
+
+    def _hits_one_by_one(self, pages: DataFrame) -> DataFrame:
         lowered = pages.selectExpr("* EXCEPT (text)", once(text="lower(text)"))
         return (
             self._with_topics(lowered, "text")
@@ -47,13 +63,13 @@ class Topics:
         )
 
     @cached_property
-    def _inlined(self) -> Column | None:
-        return inline_if_small(self._topics, self._inline_rows)
+    def _as_json(self) -> str | None:
+        return json_if_small(self._topics, self._inline_rows, INLINE_TOPIC_BYTES)
 
     def _with_topics(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Give each row the array `topics`; a row comes once for each part of the catalogue."""
-        if self._inlined is not None:
-            return rows.withColumn("topics", self._inlined)
+        if self._as_json is not None:
+            return rows.withColumn("topics", F.from_json(F.lit(self._as_json), ArrayType(self._topics.schema)))
         part = f"pmod(hash(table_name), {self._topics.count() // self._inline_rows + 1})"
         parts = self._topics.groupBy(*named(part=part)).agg(*named(topics="collect_list(struct(*))"))
         copies = parts.selectExpr("topics", f"explode(sequence(0, {_SHARDS - 1})) AS shard").hint("shuffle_hash")
