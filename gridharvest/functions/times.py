@@ -1,5 +1,12 @@
 """Arithmetic on `timestamp_ntz` values that doesn't depend on the session's time zone."""
 
+from datetime import datetime
+
+
+def time_literal(moment: datetime) -> str:
+    """The moment as SQL."""
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+
 
 def since_epoch(moment: str) -> str:
     """The interval from the start of 1970 to the moment."""

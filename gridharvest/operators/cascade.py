@@ -1,15 +1,14 @@
 """Choose each page block's tables: ruled ones if any, else unruled ones, else plain page text."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import named, over, quoted
-from gridharvest.operators.grids import layouts, with_body
+from gridharvest.functions.expressions import named, once, over, quoted
+from gridharvest.operators.grids import BAND, layouts, with_body
 from gridharvest.operators.manifest import BLOCK_PLACE
 from gridharvest.operators.page_ranges import named_pages
 from gridharvest.operators.text_tables import one_column_tables
-from gridharvest.sources.tables import BLOCK, GRID, LATTICE, PAGE, STREAM, TEXT
-from gridharvest.workspace import checkpointed
+from gridharvest.sources.tables import BLOCK, LATTICE, PAGE, STREAM, TEXT
+from gridharvest.workspace import Buckets
 
 TABLE_PLACE = [*BLOCK_PLACE, "table_no"]
 # What the choice needs to know of a table, and what the extraction does.
@@ -21,46 +20,64 @@ STACK_TABLES = 4096
 SORTED_BAND_ROWS = 16
 
 
-def candidate_tables(grids: DataFrame, content: list[str] = TABLE_CONTENT) -> DataFrame:
-    """The laid-out grids that a block can take, cut down to their key and `content`."""
-    return with_body(grids).where(f"engine IN ({quoted(LATTICE, STREAM)})").selectExpr(*GRID, *content)
+class Candidates:
+    """The tables that blocks can take, cut down to their key and `content`, and stored in buckets by band.
+
+    Cells reach their buckets by the shuffle that lays them out, and page text by the one that drops repeated pages.
+    Neither is shuffled again to meet the blocks that take it.
+    """
+
+    def __init__(self, grids: DataFrame, content: list[str] = TABLE_CONTENT):
+        self._buckets = Buckets(grids.sparkSession, BAND)
+        usable = with_body(grids).where(f"engine IN ({quoted(LATTICE, STREAM)})")
+        self.of_parsers = self._buckets.add(usable.selectExpr(*BAND, *content))
+
+    def add_fallbacks(self, blocks: DataFrame, page_text: DataFrame) -> DataFrame:
+        """Add the `fallback_tables` of a work list, which is to be done once, and return all candidates."""
+        return self._buckets.add(fallback_tables(blocks, self.of_parsers, page_text))
 
 
 def fallback_tables(blocks: DataFrame, candidates: DataFrame, page_text: DataFrame) -> DataFrame:
-    """Candidates made of page text, for the blocks that have no others. No other page's text is shuffled."""
+    """Candidates made of page text, for the blocks that have no others. No other page's text is shuffled.
+
+    Each is a single band, which has its page's number.
+    """
     without_grids = blocks.selectExpr(*BLOCK).join(candidates, BLOCK, "left_anti").distinct()
-    pages = named_pages(page_text.selectExpr(*PAGE, "text"), without_grids, "page_block")
-    tables = one_column_tables(pages.dropDuplicates([*BLOCK, "page_no"]))
-    return tables.withColumnRenamed("page_no", "table_idx").selectExpr(*candidates.columns)
+    pages = (
+        named_pages(page_text.selectExpr(*PAGE, "text"), without_grids, "page_block")
+        # Spark would leave plain constants out of the shuffle's key, which is to be that of the buckets.
+        .selectExpr(*BLOCK, once(engine=quoted(TEXT), table_idx="0"), "page_no AS band", "text")
+        .groupBy(*BAND)
+        .agg(*named(text="first(text)"))
+    )
+    return one_column_tables(pages.selectExpr("* EXCEPT (engine)", "band AS page_no")).selectExpr(*candidates.columns)
 
 
 def choose_tables(
-    blocks: DataFrame, candidates: DataFrame, page_text: DataFrame, stack_tables: int = STACK_TABLES
+    blocks: DataFrame, candidates: Candidates, page_text: DataFrame, stack_tables: int = STACK_TABLES
 ) -> DataFrame:
     """Each block of a work list with the bands of the tables it takes, numbered by `table_no`.
 
-    The choice is made on keys alone, and the cells join in afterwards, band by band. `candidates` is thus
-    read more than once, and should be a stored table.
+    The choice is made on keys alone, and is then sent to the buckets in which the cells lie.
     """
-    offered = candidates.unionByName(checkpointed(fallback_tables(blocks, candidates, page_text))).selectExpr(
-        "*", f"table_idx div {stack_tables} AS stack"
-    )
+    offered = candidates.add_fallbacks(blocks, page_text)
+    turn = f"IF(engine = {quoted(TEXT)}, band, table_idx)"
+    keys = offered.selectExpr(*BAND, "rows_before", f"{turn} AS turn", f"{turn} div {stack_tables} AS stack")
     stack = [*BLOCK, "engine", "stack"]
     best_first = over(*BLOCK, order=f"array_position(array({quoted(LATTICE, STREAM, TEXT)}), engine), stack")
     taken = (
-        layouts(offered)
+        layouts(keys)
         .groupBy(*stack)
         .count()
         .selectExpr(*stack, f"first(engine) {best_first} AS best", f"sum(count) {best_first} - count AS tables_before")
         .where("engine = best")
     )
-    band = [*GRID, "rows_before"]
-    ranked = offered.selectExpr(*band, "stack", f"dense_rank() {over(*stack, order='table_idx')} AS place")
-    numbered = ranked.join(taken, stack).selectExpr(*band, "int(tables_before) + place AS table_no")
+    ranked = keys.selectExpr(*BAND, "stack", f"dense_rank() {over(*stack, order='turn')} AS place")
+    numbered = ranked.join(taken, stack).selectExpr(*BAND, "int(tables_before) + place AS table_no")
     chosen = blocks.join(numbered, BLOCK)
     # Were the cells broadcast, all work on them would fall to the few tasks that made the choice.
-    content = [column for column in candidates.columns if column not in GRID]
-    return chosen.join(offered.hint("merge"), band).selectExpr(*blocks.columns, "table_no", "engine", *content)
+    content = [column for column in offered.columns if column not in BAND]
+    return chosen.join(offered.hint("merge"), BAND).selectExpr(*blocks.columns, "table_no", "engine", *content)
 
 
 def in_document_order(tables: DataFrame) -> DataFrame:

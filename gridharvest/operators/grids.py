@@ -6,7 +6,7 @@ before the shuffle, which drops repeated cells early and sends a grid's long key
 per cell. Nearly every grid is a single band and is laid out on the spot. A larger one stays spread
 over many tasks, and its bands share only counts and top rows.
 
-`lay_out` returns one record per band, with the grid's key and:
+`lay_out` returns one record per band, with the grid's key, the number of the `band`, and:
 
     rows, row_ids            the band's non-empty rows, padded to the grid's width, and their `row_idx`
     top                      the grid's first `TOP_ROWS` rows
@@ -102,7 +102,7 @@ def _outline_single(bands: DataFrame) -> DataFrame:
         return let("found", col_of_each_cell, f"transform(col_ids, id -> {occurrences('found', 'id')})")
 
     split = (
-        bands.selectExpr(*GRID, "source_page", once(cells="cells"))
+        bands.selectExpr(*BAND, "source_page", once(cells="cells"))
         .where("size(cells) > 0")
         .selectExpr("*", f"{_SPARSE_ROWS} AS rows", "sort_array(array_distinct(cells.col_idx)) AS col_ids")
     )
@@ -142,7 +142,7 @@ def _outline_tall(bands: DataFrame) -> DataFrame:
         )
     )
     filled_bands = split.selectExpr(*BAND, "rows").where("size(rows) > 0")
-    return filled_bands.join(attach(outlines, columns, GRID), BAND).drop("band")
+    return filled_bands.join(attach(outlines, columns, GRID), BAND)
 
 
 def _with_padded_rows(outlined: DataFrame) -> DataFrame:

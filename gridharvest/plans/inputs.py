@@ -7,9 +7,9 @@ from gridharvest.session import tune
 from gridharvest.sources.tables import read_table
 
 
-def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def landed(spark: SparkSession, folder: str, name: str, documents: DataFrame | None = None) -> DataFrame:
     """A landed table. This also fills in the settings of `session.TUNING` that the session leaves open."""
-    return read_table(tune(spark), folder, name)
+    return read_table(tune(spark), folder, name, documents)
 
 
 def landed_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -8,7 +8,7 @@ folder of their own, which counts as finished only once all of it is written.
 from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.functions.expressions import named
-from gridharvest.operators.cascade import candidate_tables, choose_tables
+from gridharvest.operators.cascade import Candidates, choose_tables
 from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.quality import document_totals
@@ -18,7 +18,7 @@ from gridharvest.plans.run import Run
 from gridharvest.sinks.keyed_table import write_part
 from gridharvest.sources.files import finished_parts
 from gridharvest.sources.tables import BLOCK, SCHEMAS
-from gridharvest.workspace import new_folder, stored
+from gridharvest.workspace import new_folder
 
 INSTALLMENTS = 8
 
@@ -49,7 +49,7 @@ def extract_in_installments(
 
     pending = sorted(shares.keys() - finished_parts(spark, output, "installment"))[:stop_after]
     for number in pending:
-        candidates = stored(candidate_tables(lay_out(share_of("raw_cells", number))))
+        candidates = Candidates(lay_out(share_of("raw_cells", number)))
         tables = choose_tables(work.where(shares[number]), candidates, share_of("page_text", number))
         write_part(kpi_rows(tables), output, "installment", number)
     return pending

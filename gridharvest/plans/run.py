@@ -1,11 +1,13 @@
 """The steps of one extraction over an input folder, from the manifest to the long dataset."""
 
+from datetime import datetime
 from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.functions.pages import page_blocks
+from gridharvest.functions.times import time_literal
 from gridharvest.operators import cascade, diagnostics, overviews
 from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out
@@ -33,7 +35,7 @@ class Run:
 
     `listed` stands in for the folder's manifest. `year` is the year whose unlisted reports get rows
     from their overviews; with None, the manifest stays as it is. A run that only reports on the choice of
-    tables can do with less `content`.
+    tables can do with less `content`. With `landed_before`, it sees only what had landed by then.
     """
 
     def __init__(
@@ -43,15 +45,21 @@ class Run:
         listed: DataFrame | None = None,
         year: str | None = overviews.DEFAULT_YEAR,
         content: list[str] = cascade.TABLE_CONTENT,
+        landed_before: datetime | None = None,
     ):
         self.spark = spark
         self._folder = folder
         self._year = year
         self._content = content
+        self._landed_before = landed_before
         self._locks: dict[str, Lock] = {}
-        self.report_files = landed(spark, folder, "report_files")
+        self.report_files = self.landed("report_files")
         self.listed = landed(spark, folder, "manifest") if listed is None else listed
-        self.page_text = landed(spark, folder, "page_text")
+
+    def landed(self, name: str, documents: DataFrame | None = None) -> DataFrame:
+        """A table of files, pages or cells. If it is partitioned, only the parts of the `documents` are opened."""
+        rows = landed(self.spark, self._folder, name, documents)
+        return rows.where(f"landed_at < {time_literal(self._landed_before)}") if self._landed_before else rows
 
     @_step
     def topics(self) -> Topics:
@@ -76,7 +84,12 @@ class Run:
     @_step
     def raw_cells(self) -> DataFrame:
         """The landed cells; the steps up to the work list can do without them."""
-        return landed(self.spark, self._folder, "raw_cells")
+        return self.landed("raw_cells", self._documents)
+
+    @_step
+    def page_text(self) -> DataFrame:
+        """The landed pages, which blocks without grids fall back on."""
+        return self.landed("page_text", self._documents)
 
     @property
     def grids(self) -> DataFrame:
@@ -84,10 +97,10 @@ class Run:
         return lay_out(self.raw_cells, wanted=self._of_named_blocks)
 
     @_step
-    def candidates(self) -> DataFrame:
+    def candidates(self) -> cascade.Candidates:
         """The grids that are usable tables, stored."""
         with large_filters(self.spark):
-            return stored(cascade.candidate_tables(self.grids, self._content))
+            return cascade.Candidates(self.grids, self._content)
 
     @_step
     def tables(self) -> DataFrame:
@@ -120,13 +133,19 @@ class Run:
         named = rows.selectExpr("coalesce(pdf_path, '') AS doc", f"explode({page_blocks('pages')}) AS page_block")
         return narrowed(cells, named, BLOCK)
 
+    @_step
+    def _documents(self) -> DataFrame:
+        listed = self.listed.selectExpr("coalesce(pdf_path, '') AS doc")
+        return listed.union(self._unlisted.select("doc")) if self._year else listed
+
     @_step
     def _unlisted(self) -> DataFrame:
         return overviews.unlisted_reports(self.listed, self.report_files, self._year)
 
     @_step
     def _mentions(self) -> DataFrame:
-        return overviews.overview_mentions(self._unlisted, self.page_text, self.topics)
+        pages = self.landed("page_text", self._unlisted.selectExpr("overview AS doc").dropna())
+        return overviews.overview_mentions(self._unlisted, pages, self.topics)
 
     @_step
     def _proposed(self) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridharvest.sources.document_parts import parts_holding
 from gridharvest.sources.files import require_path
 
 # The columns a manifest must have.
@@ -73,9 +74,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{table_file(name)}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a landed table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, documents: DataFrame | None = None) -> DataFrame:
+    """Read a landed table with its declared schema. Given `documents`, it may leave out the rows of any other `doc`."""
+    return parts_holding(spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)), documents)
 
 
 def read_checked_table(spark: SparkSession, folder: str, name: str, required: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from gridharvest.functions.expressions import named
+from gridharvest.functions.expressions import named, quoted
 from gridharvest.session import is_single_machine
 
 T = TypeVar("T")
@@ -58,6 +58,30 @@ def stored(rows: DataFrame, folder: str | None = None, name: str = "rows") -> Da
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Buckets:
+    """A stored table that joins on its keys without a shuffle.
+
+    It has a bucket per shuffle partition, so rows that come from a shuffle by the same keys make one file each. The
+    catalog knows the table only while rows are being added.
+    """
+
+    def __init__(self, spark: SparkSession, keys: list[str]):
+        limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+        n_buckets = min(int(spark.conf.get(limit)) for limit in limits)
+        location = quoted(new_folder(spark, "stage"))
+        self._layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {n_buckets} BUCKETS LOCATION {location}"
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write rows with the same columns as any before them, and read back all rows so far."""
+        spark, name = rows.sparkSession, f"gridharvest_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}) USING parquet {self._layout}")
+        try:
+            rows.write.insertInto(name)
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """The rows, and aggregates that the tasks work out while they write them, with no pass of their own.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridharvest.operators import facts
-from gridharvest.operators.cascade import candidate_tables, choose_tables, fallback_tables
+from gridharvest.operators.cascade import Candidates, choose_tables, fallback_tables
 from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.manifest import work_list
@@ -18,7 +18,7 @@ from gridharvest.plans.equivalent_sql import equivalent_sql
 from gridharvest.plans.run import Run
 from gridharvest.session import overridden, tune
 from gridharvest.sources.tables import read_table
-from gridharvest.workspace import new_folder, shared_folder, stored
+from gridharvest.workspace import new_folder, shared_folder
 from tests.support import assert_same_rows, frame, grid, tuples, write_tables
 
 SEVEN_TASKS = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -73,15 +73,28 @@ def test_unlisted_blocks_are_dropped_before_their_cells_are_shuffled(spark, long
 
 
 def test_only_the_pages_of_blocks_without_grids_are_shuffled(spark, long_run, capsys):
-    tables = fallback_tables(long_run.blocks, long_run.candidates, long_run.page_text)
+    tables = fallback_tables(long_run.blocks, long_run.candidates.of_parsers, long_run.page_text)
     assert tuples(tables, "doc", "source_page") == [("0.pdf", "3"), ("0.pdf", "700")]
     _, after_the_scan = plan_of(tables, capsys).split("Exchange hashpartitioning")
     assert "BroadcastHashJoin" in after_the_scan
     with overridden(spark, TOO_LARGE_TO_BROADCAST):
-        filtered = fallback_tables(long_run.blocks, long_run.candidates, long_run.page_text)
+        filtered = fallback_tables(long_run.blocks, long_run.candidates.of_parsers, long_run.page_text)
         assert "might_contain" in plan_of(filtered, capsys) and filtered.count() == 2
 
 
+@pytest.mark.parametrize("settings", [{}, TOO_LARGE_TO_BROADCAST], ids=["short manifest", "long manifest"])
+def test_laid_out_cells_meet_their_blocks_without_another_shuffle(spark, long_run, capsys, settings):
+    with overridden(spark, SEVEN_TASKS | settings):
+        tables = choose_tables(long_run.blocks, Candidates(long_run.grids), long_run.page_text)
+        assert tables.toArrow().num_rows == 1199 + 2
+        lines = plan_of(tables, capsys).partition("== Initial Plan ==")[0].splitlines()
+    (scan,) = (number for number, line in enumerate(lines) if re.search(r"FileScan .*\brows#", line))
+    assert "Bucketed: true" in lines[scan]
+    assert "Exchange" not in "".join(lines[:scan]).rpartition("Sort [")[2]
+    bucket_files = [file for file in tables.inputFiles() if re.search(r"_[0-9]{5}\.", file)]
+    assert 7 < len(bucket_files) <= 7 + 2, "each task should write to its own bucket only"
+
+
 def test_a_wide_grid_is_cut_into_bands_of_fewer_rows(spark):
     rows = [[f"{row_no} {col_no}" for col_no in range(200)] for row_no in range(8)]
     bands = tuples(lay_out(frame(spark, "raw_cells", grid(rows)), band_rows=8), "rows_before", "rows")
@@ -129,7 +142,7 @@ def test_the_rows_of_a_single_block_are_spread_over_the_tasks(spark, rows_per_gr
         frame(spark, "manifest", [(1, "2024", "a.pdf", "1")]), frame(spark, "report_files", [("a.pdf",)])
     )
     with overridden(spark, SEVEN_TASKS):
-        candidates = stored(candidate_tables(lay_out(raw_cells, band_rows=64)))
+        candidates = Candidates(lay_out(raw_cells, band_rows=64))
         tables = choose_tables(blocks, candidates, frame(spark, "page_text", []), stack_tables=64)
         shares = dict(kpi_rows(tables).groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(shares) == 2 * (6000 - 6000 // rows_per_grid)
