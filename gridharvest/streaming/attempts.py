@@ -7,7 +7,7 @@ from gridharvest.functions.expressions import named, quoted
 from gridharvest.functions.times import hour_start, since_epoch
 from gridharvest.sinks.keyed_table import KeyedTable
 from gridharvest.sources.tables import BLOCK, LATTICE, STREAM
-from gridharvest.streaming.bucketed_log import BucketedLog
+from gridharvest.streaming.indexed_log import IndexedLog
 from gridharvest.streaming.live_table import LiveTable
 
 RETRY_WITHIN = "INTERVAL 600 SECONDS"
@@ -52,13 +52,13 @@ def live_retries(attempts: DataFrame, folder: str) -> LiveTable:
         .where(f"is_retry OR engine = {quoted(LATTICE)} AND status IN ('error', 'empty')")
         .selectExpr(*BLOCK, "attempt_id", "is_retry", "status", "started_at", f"explode({slots}) AS slot")
     )
-    log = BucketedLog(attempts.sparkSession, f"{folder}/attempts", [*BLOCK, "slot"])
+    log = IndexedLog(slotted, f"{folder}/attempts", [*BLOCK, "slot"])
 
     def apply(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        table.replace(_with_retries(log.touched_by(batch_id).distinct()), version=batch_id)
+        _, logged = log.append(batch, batch_id)
+        table.replace(_with_retries(logged.distinct()), version=batch_id)
 
-    return LiveTable(slotted, folder, ["attempt_id"], apply)
+    return LiveTable(log.entries, folder, ["attempt_id"], apply)
 
 
 def _with_retries(slotted: DataFrame) -> DataFrame:

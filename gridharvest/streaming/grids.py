@@ -1,6 +1,6 @@
 """Grids that are laid out again whenever more of their cells land.
 
-These streams have no state. The cells go to a bucketed log, and a batch lays out just the grids that it adds to.
+No cell is kept in the streams' state. The cells go to an indexed log, and a batch lays out just the grids it adds to.
 """
 
 from collections.abc import Callable
@@ -15,15 +15,14 @@ from gridharvest.operators.grids import BAND_ROWS, lay_out, layouts
 from gridharvest.operators.unpivot import unpivot
 from gridharvest.sinks.keyed_table import KeyedTable
 from gridharvest.sources.tables import CELL, GRID
-from gridharvest.streaming.bucketed_log import BucketedLog
+from gridharvest.streaming.indexed_log import IndexedLog
 from gridharvest.streaming.live_table import LiveTable
 
 
 def live_indicators(raw_cells: DataFrame, folder: str, band_rows: int = BAND_ROWS) -> LiveTable:
     """The unpivoted rows of every grid. Late cells replace all of a grid's rows, or leave it with none."""
     cells = raw_cells.select(*CELL, "source_page", "text")
-    apply = _regridding(cells, folder, band_rows, lambda grids, touched: unpivot(grids, *GRID))
-    return LiveTable(cells, folder, GRID, apply)
+    return _regridding(cells, folder, band_rows, lambda grids, touched: unpivot(grids, *GRID))
 
 
 def live_block_engines(raw_cells: DataFrame, folder: str, band_rows: int = BAND_ROWS) -> LiveTable:
@@ -39,17 +38,16 @@ def live_block_engines(raw_cells: DataFrame, folder: str, band_rows: int = BAND_
     kind = f"CASE WHEN text = '' THEN '' WHEN {is_number_like('text')} THEN '0' ELSE 'x' END"
     cleaned = raw_cells.selectExpr(*CELL, once(text=clean_text("text")))
     cells = cleaned.selectExpr(*CELL, "'' AS source_page", f"{kind} AS text")
-    return LiveTable(cells, folder, GRID, _regridding(cells, folder, band_rows, sizes), view=winning_engines)
+    return _regridding(cells, folder, band_rows, sizes, view=winning_engines)
 
 
 def _regridding(
-    cells: DataFrame, folder: str, band_rows: int, derive: Callable[[DataFrame, DataFrame], DataFrame]
-) -> Callable[[KeyedTable, DataFrame, int], None]:
-    log = BucketedLog(cells.sparkSession, f"{folder}/cells", GRID)
+    cells: DataFrame, folder: str, band_rows: int, derive: Callable[[DataFrame, DataFrame], DataFrame], **options
+) -> LiveTable:
+    log = IndexedLog(cells, f"{folder}/cells", GRID)
 
     def apply(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        touched = log.keys_of(batch_id)
-        table.replace(derive(lay_out(log.touched_by(batch_id), band_rows), touched), cleared=touched, version=batch_id)
+        touched, logged = log.append(batch, batch_id)
+        table.replace(derive(lay_out(logged, band_rows), touched), cleared=touched, version=batch_id)
 
-    return apply
+    return LiveTable(log.entries, folder, GRID, apply, **options)

@@ -1,7 +1,7 @@
 """What all the streaming jobs share: an inbox to read, and a stored table to keep current.
 
 Rows land days late and come again, and none may be dropped, so there are no watermarks. Instead each
-job keeps little state per key, or a bucketed log, and a batch touches only the keys that it brings.
+job keeps little state per key, or an indexed log, and a batch touches only the keys that it brings.
 """
 
 from collections.abc import Callable

@@ -9,7 +9,7 @@ from gridharvest.operators.overviews import topic_mentions
 from gridharvest.operators.topics import Topics
 from gridharvest.sinks.keyed_table import KeyedTable
 from gridharvest.sources.tables import PAGE
-from gridharvest.streaming.bucketed_log import BucketedLog
+from gridharvest.streaming.indexed_log import IndexedLog
 from gridharvest.streaming.live_table import LiveTable
 
 
@@ -28,10 +28,10 @@ def live_topic_pages(page_text: DataFrame, folder: str, report_files: DataFrame,
 
 def live_history(edits: DataFrame, folder: str) -> LiveTable:
     """What each edited manifest row said at any time. A batch rebuilds the history of the rows it edits."""
-    log = BucketedLog(edits.sparkSession, f"{folder}/edits", ["manifest_pos"])
+    log = IndexedLog(edits, f"{folder}/edits", ["manifest_pos"])
 
     def apply(history: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        history.replace(version_history(log.touched_by(batch_id)), version=batch_id)
+        _, logged = log.append(batch, batch_id)
+        history.replace(version_history(logged), version=batch_id)
 
-    return LiveTable(edits, folder, ["edit_id"], apply)
+    return LiveTable(log.entries, folder, ["edit_id"], apply)

@@ -1,5 +1,6 @@
 """Streams whose rows come in any order and more than once, with a restart after every batch."""
 
+import os
 import random
 from pathlib import Path
 
@@ -10,9 +11,9 @@ from gridharvest.__main__ import main
 from gridharvest.plans.equivalent_sql import equivalent_sql
 from gridharvest.sources.tables import table_path
 from gridharvest.streaming.attempts import live_retries
-from gridharvest.streaming.bucketed_log import BucketedLog
 from gridharvest.streaming.grids import live_indicators
-from gridharvest.streaming.live_table import read_inbox
+from gridharvest.streaming.indexed_log import IndexedLog
+from gridharvest.streaming.live_table import LiveTable, read_inbox
 from gridharvest.streaming.manifest import live_history
 from gridharvest.streaming.published import live_duplicate_alerts, live_row_counts
 from tests.support import LANDED_AT, arrow_table, assert_same_rows, grid, tuples
@@ -50,19 +51,34 @@ def test_late_cells_can_take_all_of_a_grids_rows_away(spark, tmp_path):
     cells = grid([["", "A", "B"], ["Wells", "1", "2", "word", "word"]])
     assert deliver(spark, tmp_path, live_indicators, "raw_cells", cells[:-2]).count() == 2
     assert deliver(spark, tmp_path, live_indicators, "raw_cells", cells[-2:]).isEmpty()
-    assert not (tmp_path / "progress" / "state").exists()
-
-
-def test_a_small_batch_opens_only_its_own_buckets_of_the_log(spark, tmp_path):
-    log = BucketedLog(spark, str(tmp_path), ["key"])
-    log.append(spark.range(200).selectExpr("id % 100 AS key", "id"), 0)
-    for _ in range(2):
-        log.append(spark.sql("SELECT 7L AS key, -1L AS id"), 1)
-    touched = log.touched_by(1)
-    assert sorted(tuples(touched, "id")) == [(-1,), (7,), (107,)]
-    assert len({Path(file).parent.name for file in touched.inputFiles()}) == 1 < len(list(tmp_path.glob("batch-0/b*")))
-    log.append(touched.limit(0), 2)
-    assert log.touched_by(2).isEmpty()
+    (entry,) = spark.read.format("statestore").load(str(tmp_path / "progress")).collect()
+    assert "Wells" not in str(entry), "the state should hold one entry for the grid, and none of its cells"
+
+
+def test_new_keys_open_no_earlier_file_and_a_late_key_only_its_own(spark, tmp_path):
+    deliveries = [range(1000 * number, 1000 * number + 1000) for number in range(20)] + [[], [7, 3007, 10**6]]
+    (tmp_path / "inbox").mkdir()
+    for number, keys in enumerate(deliveries):
+        pq.write_table(arrow_table("key bigint", list(zip(keys))), file := tmp_path / "inbox" / f"{number}.parquet")
+        os.utime(file, (number, number))
+    rows = spark.readStream.schema("key bigint").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
+    log, seen = IndexedLog(rows, str(tmp_path / "log"), ["key"]), []
+
+    def note(_, batch, batch_id):
+        _, logged = log.append(batch, batch_id)
+        seen.append((sum("part=index" not in file for file in logged.inputFiles()), logged.count()))
+
+    LiveTable(log.entries, str(tmp_path), ["key"], note).catch_up()
+    assert seen == [(1, 1000)] * 20 + [(0, 0), (3, 5)]
+
+
+def test_a_logged_batch_that_is_run_again_counts_once(spark, tmp_path):
+    cells = grid([["", "A", "B"], ["Wells", "1", "2"], ["Rain", "3", "4"]])
+    deliver(spark, tmp_path, live_indicators, "raw_cells", cells[:6])
+    for record in (tmp_path / "progress" / "commits").iterdir():
+        record.unlink()
+    values = tuples(deliver(spark, tmp_path, live_indicators, "raw_cells", cells[6:]), "value_num")
+    assert values == [(1.0,), (2.0,), (3.0,), (4.0,)]
 
 
 def test_a_batch_that_was_written_but_not_recorded_counts_once(spark, tmp_path):
