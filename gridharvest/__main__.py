@@ -5,18 +5,34 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.operators.overviews import DEFAULT_YEAR
 from gridharvest.operators.topics import Topics
-from gridharvest.plans import cells, extraction, figures, grids, history, learned, manifest, pages, quality, resumable
+from gridharvest.plans import (
+    arrivals,
+    cells,
+    drill,
+    extraction,
+    figures,
+    grids,
+    history,
+    landing,
+    learned,
+    manifest,
+    pages,
+    quality,
+    resumable,
+)
 from gridharvest.plans.inputs import landed, landed_tables
 from gridharvest.session import build_session
 from gridharvest.sinks.editions import current_edition
 from gridharvest.sinks.qa_summary import show_summary
 from gridharvest.sinks.raw_tables import read_raw_tables, write_table_files
+from gridharvest.sources.document_parts import PARTS
 from gridharvest.streaming.attempts import live_error_rates, live_retries
 from gridharvest.streaming.grids import live_block_engines, live_indicators
 from gridharvest.streaming.live_table import read_inbox
@@ -40,7 +56,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of `plans` that take a session and an input folder, by name."""
     return {
         name: function
-        for module in (cells, grids, pages, manifest, extraction, quality, history, figures, learned)
+        for module in (cells, grids, pages, manifest, extraction, drill, quality, history, figures, learned)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -50,12 +66,19 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     attempts = landed(spark, args.input, "engine_attempts") if args.attempts else None
-    extraction.extract_kpi_dataset(spark, args.input, args.output, args.manifest, args.year, attempts, args.write_back)
+    extraction.extract_kpi_dataset(
+        spark, args.input, args.output, args.manifest, args.year, attempts, args.write_back, args.reuse
+    )
     edition = current_edition(spark, args.output)
     show_summary(spark, edition)
     print(f"\nPublished {edition}")
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    load = arrivals.take_in_load(spark, args.input, args.output, args.landed_before, args.year)
+    print(f"Load {load.load_no}: {load.blocks_worked_out} blocks worked out, {load.records_changed} records changed.")
+
+
 def _current(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{current_edition(spark, args.run_output, args.name)}/{args.name}")
 
@@ -65,6 +88,10 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Finished installments {done}." if done else "Nothing was left to do.")
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    landing.partition_landed_tables(spark, args.delivery, args.input, args.parts).sort("n_rows", ascending=False).show()
+
+
 def _table_files(spark: SparkSession, args: argparse.Namespace) -> None:
     edition = current_edition(spark, args.run_output, "raw_tables")
     write_table_files(read_raw_tables(spark, edition, args.year, args.topic), args.output)
@@ -112,11 +139,20 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--no-write-back", dest="write_back", action="store_false", help="add no rows to that CSV")
     extract.add_argument("--year", **year)
     extract.add_argument("--attempts", action="store_true", help="read engine_attempts too, and report parser errors")
+    extract.add_argument("--reuse", action="store_true", help="lay out only blocks changed since the last such run")
+
+    load = command("load", _load, "bring a stored dataset up to date with what has landed", **folders)
+    load.add_argument("--landed-before", type=datetime.fromisoformat, default=datetime.max, help="a time in UTC")
+    load.add_argument("--year", **year)
 
     resume = command("resume", _resume, "start or continue an extraction in installments", **folders)
     resume.add_argument("--installments", type=int, default=resumable.INSTALLMENTS)
     resume.add_argument("--stop-after", type=int, help="do at most this many installments now")
 
+    sides = {"delivery": "folder with newly parsed raw_cells and page_text", "input": folders["input"]}
+    land = command("land", _land, "add cells and pages to the landed tables, partitioned by document", **sides)
+    land.add_argument("--parts", type=int, default=PARTS, help="the number of parts of a new table")
+
     places = {"run_output": "output folder of an extraction", "output": folders["output"]}
     table_files = command("table-files", _table_files, "write extracted tables as one CSV file each", **places)
     table_files.add_argument("--year", help="only this year's tables")

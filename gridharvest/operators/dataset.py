@@ -10,7 +10,7 @@ from gridharvest.operators.cascade import TABLE_PLACE
 from gridharvest.operators.grids import body_rows
 from gridharvest.operators.manifest import METADATA
 from gridharvest.operators.unpivot import unpivot
-from gridharvest.sources.tables import PUBLISHED_FIELDS, TEXT
+from gridharvest.sources.tables import BLOCK, PUBLISHED_FIELDS, TEXT
 
 # A dataset row's key, which is also its place in document order.
 ROW_PLACE = [*TABLE_PLACE, "row_no", "col_no"]
@@ -25,10 +25,27 @@ def kpi_rows(tables: DataFrame, *carried: str) -> DataFrame:
     `year` is the manifest's even where a column holds an earlier year's figures; see
     `table_checks.dated_values` for the year of the column.
     """
-    noted = tables.selectExpr("* EXCEPT (notes)", once(notes=clean_text("notes")))
-    return unpivot(noted, *carried, *TABLE_PLACE, "doc", "source_page", *METADATA).selectExpr(
+    values = unpivot(_with_clean_notes(tables), *carried, *TABLE_PLACE, "doc", "source_page", *METADATA)
+    return _records(values, *carried, *ROW_PLACE)
+
+
+def block_values(tables: DataFrame) -> DataFrame:
+    """The part of `kpi_rows` that a block gives however it is listed."""
+    return unpivot(tables, *BLOCK, "table_no", "source_page")
+
+
+def listed_values(values: DataFrame, *carried: str) -> DataFrame:
+    """The `carried` columns and the dataset's records, from `block_values` that are joined to their listings."""
+    return _records(_with_clean_notes(values), *carried)
+
+
+def _with_clean_notes(listed: DataFrame) -> DataFrame:
+    return listed.selectExpr("* EXCEPT (notes)", once(notes=clean_text("notes")))
+
+
+def _records(values: DataFrame, *carried: str) -> DataFrame:
+    return values.selectExpr(
         *carried,
-        *ROW_PLACE,
         "doc",
         "year",
         "pillar",

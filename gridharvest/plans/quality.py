@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gridharvest.operators import engines, quality
 from gridharvest.operators.cascade import TABLE_OUTLINE, table_inventory
 from gridharvest.operators.facts import current_facts
+from gridharvest.operators.lost_figures import lost_figures
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed, landed_grids, landed_tables
 from gridharvest.plans.run import Run
+from gridharvest.session import large_filters
+from gridharvest.workspace import run_together
 
 
 def choose_block_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +64,14 @@ def flag_implausible_values(spark: SparkSession, folder: str) -> DataFrame:
     return quality.implausible_values(Run(spark, folder).dataset, facts)
 
 
+def trace_lost_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every figure printed in the listed tables that a run fails to publish as a number, and why."""
+    run = Run(spark, folder)
+    grids, blocks = run_together(spark, lambda: run.grids, lambda: run.blocks)
+    with large_filters(spark):
+        return lost_figures(grids, blocks, run.raw_cells)
+
+
 def topic_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """For every report and topic, whether figures were extracted and, if not, where they went missing."""
     run = Run(spark, folder)

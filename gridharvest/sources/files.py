@@ -63,6 +63,13 @@ def put_file(spark: SparkSession, path: str, content: bytes = b"") -> str:
     return file_system.makeQualified(location).toString()
 
 
+def get_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def numbered_parts(spark: SparkSession, folder: str, prefix: str, holding: str | None = None) -> list[int]:
     """The numbers of the subfolders `<prefix>-<number>`, or of those `holding` an entry of some name, ascending."""
     file_system, pattern = locate(spark, f"{folder}/{prefix}-*/{holding or ''}")

@@ -127,12 +127,12 @@ def test_an_absent_or_incomplete_manifest_stops_the_job_before_it_writes(spark,
     assert not (tmp_path / "out").exists()
 
 
-def everything_in(place: Path) -> dict[str, list[str]]:
-    """The records of all published outputs, each in a fixed order."""
+def everything_in(place: Path, *further: str) -> dict[str, list[str]]:
+    """The records of all published outputs, each in a fixed order. Only the `further` folders may be there too."""
     output = current(place)
     outputs = {name: csv_records(output / name) for name in ("manifest", "todo", "events", "kpis_csv")}
     outputs |= {name: pq.read_table(output / name).to_pylist() for name in ("kpis", "raw_tables", "failures")}
-    assert {*outputs, "qa_summary"} == {path.name for path in output.glob("[a-z]*")}
+    assert {*outputs, "qa_summary", *further} == {path.name for path in output.glob("[a-z]*")}
     return {name: sorted(map(repr, records)) for name, records in (outputs | summary(output)).items()}
 
 
