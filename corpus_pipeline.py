@@ -2,7 +2,8 @@
 
 A stage takes a session, the documents that the stage before kept, and the input folder, which holds `labels` and
 `benchmark`. All stages but the last return the columns that they were given, whatever their names. A null text
-counts as empty, and an empty table stays empty.
+counts as empty, and an empty table stays empty. Every stage judges a long text whole, for which a task needs up to 60
+times its size in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 
 from gridharvest.llm import bpe
 from gridharvest.llm.decontamination import find_contamination
-from gridharvest.llm.near_duplicates import near_duplicate_groups
+from gridharvest.llm.near_duplicates import without_near_duplicates
 from gridharvest.llm.queries import DECISION_SCORE, read_corpus_table
 from gridharvest.llm.repeated_passages import remove_repeats
-from gridharvest.llm.tasks import settled
 from gridharvest.llm.toxicity import score_toxicity, train_toxicity
 from gridharvest.workspace import stored
 
@@ -26,8 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies, once. Rows without `doc_id` go."""
-    kept = settled(near_duplicate_groups(docs).where("kept").select("doc_id"))
-    return docs.join(kept, "doc_id", "semi").dropDuplicates(["doc_id"]).to(docs.schema)
+    return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +44,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item. Rows without `doc_id` stay."""
+    """Drop the documents that share ten consecutive words with a benchmark item. Rows without `doc_id` stay.
+
+    Their ids are stored, so that Spark knows their size and shuffles no text while it can broadcast them.
+    """
     hits = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return docs.join(hits.where("size(hit_words) > 0"), "doc_id", "anti").to(docs.schema)
+    return docs.join(stored(hits.where("size(hit_words) > 0").select("doc_id")), "doc_id", "anti").to(docs.schema)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

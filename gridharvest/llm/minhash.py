@@ -9,9 +9,10 @@ from itertools import accumulate
 from math import ceil, comb, log
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from gridharvest.llm.arrays import MIXER, distinct
+from gridharvest.llm.arrays import MIXER, distinct, flat_bytes
 
 # Bands are made as long as they can be within these limits, because longer ones catch fewer unrelated pairs.
 MAX_BAND_HASHES, MAX_BANDS = 7, 64
@@ -70,6 +71,10 @@ class MinHash:
             np.minimum(least, permuted.min(axis=1), out=least)
         return len(hashes), sha256(b" ".join(words)).digest(), (least * MIXER >> 56).astype(np.uint8).tobytes()
 
+    def matrix(self, signatures: pa.Array) -> np.ndarray:
+        """A binary array of signatures as rows of bytes."""
+        return flat_bytes(signatures)[0].reshape(-1, self.hashes)
+
     def band_keys(self, signatures: np.ndarray) -> np.ndarray:
         """One number per band for each row of signatures."""
         return signatures.reshape(-1, self.bands, self.band_hashes) @ (256 ** np.arange(self.band_hashes))

@@ -2,37 +2,29 @@
 
 Texts with the same words are one *original*, so exact copies cost nothing more. Originals that share a band
 meet in a bucket. A small bucket proposes its few pairs. A *crowded* one first tries each member against one
-pivot, which connects a group of near copies in linear time. Of the members that this leaves in different groups,
-those with too many shingles of their own are done, which settles a common passage in linear time too. The rest are
-compared in tiles of bounded size, which return only links that join two groups. No possible link is dropped.
+pivot, which connects a group of near copies in linear time. The members that this leaves in different groups are
+sorted out by `crowds`. No possible link is dropped, and only the texts of surviving pairs and of crowds are shuffled.
 """
 
-from functools import cache
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridharvest.functions.expressions import named
-from gridharvest.llm.arrays import flat_bytes
+from gridharvest.llm.crowds import SMALL_BUCKET, TILE_FEATURES, links_in_tiles, shingle_profiles, split_by_features
 from gridharvest.llm.minhash import MinHash
-from gridharvest.llm.private_shingles import linkable
-from gridharvest.llm.tasks import Batches, identified_texts, map_batches, settled, spread
+from gridharvest.llm.tasks import TEXT_BYTES, Batches, identified_texts, map_batches, settled
 from gridharvest.operators.graphs import connected_groups
-from gridharvest.operators.scaling import attach
-
-# A bucket with more members is crowded.
-SMALL_BUCKET = 16
-# Shingles on one side of a tile. A document counts as `_ROW_SHINGLES` more than it has.
-TILE_SHINGLES = 1 << 18
-_ROW_SHINGLES = 64
+from gridharvest.operators.scaling import attach, narrowed
+from gridharvest.session import large_filters
+from gridharvest.workspace import stored
 
-_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
+# Of the rows that share a `doc_id`, the one that counts has the least of this.
+_VERSION = f"xxhash64({TEXT_BYTES})"
 
 
 def near_duplicate_groups(
-    docs: DataFrame, minhash: MinHash | None = None, tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame, minhash: MinHash | None = None, tile_features: int = TILE_FEATURES
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` (the least id linked to it) and `kept`.
 
@@ -40,20 +32,24 @@ def near_duplicate_groups(
     sets of five-word shingles have a Jaccard similarity of 0.8 or more, and every link is confirmed on the sets.
 
     A null or blank text has no shingles and no links. Rows without `doc_id` are left out. Rows that share one
-    count once, with the same one of their texts in every run. Other columns are ignored.
+    count once, with the same one of their texts in every run. Other columns are ignored, and an empty table gives no
+    rows. A text of any length counts whole; confirming a link takes about 30 bytes of memory per byte of its two texts.
     """
     minhash = minhash or MinHash()
-    texts = identified_texts(docs).withColumn("version", F.xxhash64("text"))
+    texts = identified_texts(docs).withColumn("version", F.expr(_VERSION))
     sketches = settled(_least_by(_sketches(texts, minhash), "doc_id"))
     originals = settled(_least_by(sketches.where("n_shingles > 0"), "digest"))
     members = settled(_bucket_members(originals, minhash))
     crowded = members.where(f"size > {SMALL_BUCKET}")
-    pairs = settled(_plausible_pairs(members, originals, minhash))
+    with_pivot = crowded.where("doc_id != pivot").select("pivot", "doc_id")
+    pairs = settled(_plausible(_in_small_buckets(members, "doc_id").union(with_pivot), originals, minhash))
 
     needed = pairs.selectExpr("explode(array(a, b)) AS doc_id").union(crowded.select("doc_id")).distinct()
-    compared = settled(originals.join(needed, "doc_id").join(texts, ["doc_id", "version"]).drop("version", "digest"))
+    with large_filters(docs.sparkSession):
+        versions = originals.join(needed, "doc_id").select("doc_id", "version")
+        compared = settled(narrowed(texts, versions, versions.columns).drop("version").dropDuplicates(["doc_id"]))
     groups = settled(connected_groups(_verified_links(pairs, compared, minhash)).toDF("doc_id", "group"))
-    bridges = _links_in_crowds(_with_group(crowded, groups), compared, minhash, tile_shingles)
+    bridges = _links_in_crowds(_with_group(crowded, groups), originals, compared, minhash, tile_features)
 
     grouped = _with_group(originals.select("doc_id", "digest"), groups)
     grouped = grouped.join(connected_groups(bridges).toDF("group", "bridged"), "group", "left")
@@ -64,6 +60,18 @@ def near_duplicate_groups(
     )
 
 
+def without_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> DataFrame:
+    """The rows that `near_duplicate_groups` keeps: one per group, and of an id's rows the one that it judged.
+
+    The ids to drop are stored, so that Spark knows their size and shuffles no text while it can broadcast them.
+    """
+    n_rows = docs.groupBy(*named(doc_id="bigint(doc_id)")).count()
+    odd = stored(near_duplicate_groups(docs, minhash).join(n_rows, "doc_id").where("NOT kept OR count > 1"))
+    repeated = docs.join(odd.where("kept"), "doc_id", "left_semi").groupBy("doc_id")
+    judged = repeated.agg(*named(row=f"min_by(struct(*), {_VERSION})")).select("row.*")
+    return docs.where("doc_id IS NOT NULL").join(odd, "doc_id", "left_anti").to(docs.schema).union(judged)
+
+
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sketch(batches: Batches) -> Batches:
         for batch in batches:
@@ -91,18 +99,20 @@ def _bucket_members(originals: DataFrame, minhash: MinHash) -> DataFrame:
     return attach(placed, buckets, "bucket")
 
 
-def _plausible_pairs(members: DataFrame, originals: DataFrame, minhash: MinHash) -> DataFrame:
+def _in_small_buckets(members: DataFrame, group: str) -> DataFrame:
+    """The pairs (`a`, `b`) from different groups in the buckets that have only a few members."""
+    few = members.where(f"size <= {SMALL_BUCKET}").select("bucket", "doc_id", group)
+    pairs = few.toDF("bucket", "a", "group_a").join(few.toDF("bucket", "b", "group_b"), "bucket")
+    return pairs.where("a < b AND group_a != group_b").select("a", "b")
+
+
+def _plausible(pairs: DataFrame, originals: DataFrame, minhash: MinHash) -> DataFrame:
     def prune(batches: Batches) -> Batches:
         for batch in batches:
-            ones, others = (_matrix(batch[f"signature_{end}"], minhash) for end in "ab")
+            ones, others = (minhash.matrix(batch[f"signature_{end}"]) for end in "ab")
             yield batch.select(["a", "b"]).take(minhash.plausible(ones, others))
 
-    # The pivot's pairs cover a bucket of two, and open the work on a crowded one.
-    others = members.where("doc_id != pivot")
-    few = others.where(f"size BETWEEN 3 AND {SMALL_BUCKET}").select("bucket", "doc_id")
-    among_few = few.toDF("bucket", "a").join(few.toDF("bucket", "b"), "bucket").where("a < b").select("a", "b")
-    candidates = among_few.union(others.select("pivot", "doc_id")).distinct()
-    return map_batches(_at_both_ends(candidates, originals, "signature"), prune, "a long, b long")
+    return map_batches(_at_both_ends(pairs.distinct(), originals, "signature"), prune, "a long, b long")
 
 
 def _verified_links(pairs: DataFrame, compared: DataFrame, minhash: MinHash) -> DataFrame:
@@ -121,61 +131,18 @@ def _at_both_ends(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _links_in_crowds(crowded: DataFrame, compared: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
-    """Links between the groups that still share a crowded bucket.
-
-    Buckets with the same largest group form one *crowd*, so a text isn't sent again for every band. A crowd is
-    cut into chunks, first those of its strays and then those of that group, which needn't meet each other.
-    """
-    shares = crowded.groupBy("bucket", "group").count()
-    mixed = shares.groupBy("bucket").agg(*named(crowd="max(struct(count, group)).group", groups="count(*)"))
-    members = attach(crowded, mixed.where("groups > 1"), "bucket").groupBy("doc_id", "group")
-    members = settled(members.agg(*named(crowds="collect_set(crowd)")).join(compared, "doc_id"))
-    members = settled(linkable(members, minhash)).selectExpr("*", "explode(crowds) AS crowd")
-
-    def chunks(condition: str) -> str:
-        return f"ceil(sum(if({condition}, n_shingles + {_ROW_SHINGLES}, 0)) / {tile_shingles})"
-
-    sizes = members.groupBy("crowd").agg(*named(stray=chunks("group != crowd"), main=chunks("group = crowd")))
-    chunk = "if(group != crowd, pmod(xxhash64(doc_id), stray), stray + pmod(xxhash64(doc_id), main))"
-    partners = "sequence(0, if(group != crowd, stray + main, stray) - 1)"
-    tiles = (
-        attach(members, sizes.where("stray > 0"), "crowd")
-        .selectExpr("crowd", "group", "signature", "text", f"{chunk} AS chunk", f"explode({partners}) AS partner")
-        .selectExpr("*", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high")
-    )
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, minhash)
-
-    return spread(tiles, "crowd", "low", "high").groupBy("crowd", "low", "high").applyInArrow(link, "a long, b long")
-
-
-def _link_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
-    chunks, partners, groups = (tile[name].to_numpy().copy() for name in ("chunk", "partner", "group"))
-    signatures = _matrix(tile["signature"].combine_chunks(), minhash)
-    bands, links = minhash.band_keys(signatures), []
-    # Near copies are compared faster by how each differs from one of them.
-    model = minhash.shingles(tile["text"][0].as_py())
-
-    @cache
-    def deviation(row: int) -> tuple[int, set]:
-        shingles = minhash.shingles(tile["text"][row].as_py())
-        return len(shingles), shingles ^ model
-
-    for row in np.flatnonzero(chunks <= partners).tolist():
-        others = np.flatnonzero((chunks == partners[row]) & (groups != groups[row]))
-        others = others[(others > row) | (chunks[row] != partners[row])]
-        others = others[(bands[others] == bands[row]).any(axis=1)]
-        own = np.broadcast_to(signatures[row], (len(others), minhash.hashes))
-        for other in others[minhash.plausible(own, signatures[others])].tolist():
-            if groups[other] != groups[row]:
-                (size, differing), (other_size, other_differing) = deviation(row), deviation(other)
-                if minhash.similar(size + other_size, len(differing ^ other_differing)):
-                    links.append({"a": groups[row], "b": groups[other]})
-                    groups[groups == groups[row]] = groups[other]
-    return pa.Table.from_pylist(links, _LINKS)
-
-
-def _matrix(signatures: pa.Array, minhash: MinHash) -> np.ndarray:
-    return flat_bytes(signatures)[0].reshape(-1, minhash.hashes)
+def _links_in_crowds(
+    crowded: DataFrame, originals: DataFrame, compared: DataFrame, minhash: MinHash, tile_features: int
+) -> DataFrame:
+    """Confirmed links between the groups that still share a crowded bucket."""
+    mixed = crowded.groupBy("bucket").agg(*named(is_mixed="min(group) != max(group)")).where("is_mixed")
+    contested = settled(attach(crowded, mixed, "bucket").select("doc_id", "group").distinct())
+    if contested.isEmpty():
+        return contested.toDF("a", "b")
+    profiles = shingle_profiles(settled(compared.join(contested, "doc_id", "left_semi")), minhash)
+    profiles = settled(profiles.join(contested, "doc_id").join(originals.drop("digest", "version"), "doc_id"))
+    members = split_by_features(profiles.drop("signature"), minhash)
+    in_tiles = links_in_tiles(members.where(f"size > {SMALL_BUCKET}"), profiles, minhash, tile_features)
+    pairs = settled(_plausible(_in_small_buckets(members, "group"), profiles, minhash).union(in_tiles).distinct())
+    links = _at_both_ends(_verified_links(pairs, compared, minhash), contested, "group")
+    return links.selectExpr("group_a AS a", "group_b AS b")

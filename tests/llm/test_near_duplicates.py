@@ -7,11 +7,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from gridharvest.llm.crowds import shingle_profiles, split_by_features
 from gridharvest.llm.minhash import BATCH_HASHES, MinHash
-from gridharvest.llm.near_duplicates import near_duplicate_groups
-from gridharvest.llm.private_shingles import linkable
+from gridharvest.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from gridharvest.workspace import stored
 from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_rows
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, tuples
 
 
 def brute_force(rows: list[tuple], percent: int) -> list[tuple]:
@@ -51,19 +52,57 @@ def test_groups_equal_those_of_all_pairs_in_a_crowd_around_the_threshold(spark):
     texts = [*crowd, *chain, *borderline, long, edited(chance, long, 50), *ODD_TEXTS * 2, *["ONE two"] * 100]
     chance.shuffle(texts)
     rows = list(enumerate(texts, -5))
-    groups = near_duplicate_groups(documents(spark, with_odd_rows(rows)), MinHash(0.85), tile_shingles=4000)
+    groups = near_duplicate_groups(documents(spark, with_odd_rows(rows)), MinHash(0.85), tile_features=8000)
     assert_same_rows(groups, brute_force(rows, 85))
 
 
+def buckets_of(spark, texts: list[str], minhash: MinHash):
+    profiles = shingle_profiles(documents(spark, enumerate(texts)), minhash)
+    profiles = profiles.selectExpr("*", "doc_id AS group", "element_at(before, -1) AS n_shingles")
+    return split_by_features(stored(profiles), minhash)
+
+
+def templated(chance: random.Random, n_texts: int, n_values: int) -> list[str]:
+    """Texts of 300 words that differ in ten slots, like the pages of a shop."""
+    parts = [prose(chance, 29) for _ in range(10)]
+    slots = [prose(chance, n_values).split() for _ in parts]
+    return [" ".join(f"{part} {chance.choice(values)}" for part, values in zip(parts, slots)) for _ in range(n_texts)]
+
+
 def test_texts_that_share_only_a_passage_need_no_comparison(spark):
     chance = random.Random(3)
     passage, twin = prose(chance, 84), prose(chance, 40)
-    # The passage has 80 shingles, so 20 of a text's own are just few enough. Twins of one group don't help each other.
-    endings = [(0, prose(chance, 20)), (1, prose(chance, 21)), (2, twin), (2, twin), (4, twin[::-1]), (5, twin[::-1])]
-    rows = [(n, group, 80 + len(end.split()), f"{passage} {end}") for n, (group, end) in enumerate(endings)]
-    texts = frame(spark, "doc_id bigint, group bigint, n_shingles bigint, text string", rows)
-    kept = linkable(texts.withColumn("text", texts.text.cast("binary")), MinHash(0.8), part_shingles=100)
-    assert tuples(kept, "doc_id") == [(0,), (4,), (5,)]
+    # The passage has 80 shingles, so 20 of a text's own are just few enough.
+    texts = [f"{passage} {ending}" for ending in ("", prose(chance, 20), prose(chance, 21), twin, twin)]
+    sets = buckets_of(spark, texts, MinHash(0.8)).groupBy("bucket").agg({"doc_id": "collect_set"})
+    assert {frozenset(members) for _, members in sets.collect()} == {frozenset({0, 1}), frozenset({3, 4})}
+
+
+def test_no_link_between_templated_texts_is_lost(spark):
+    chance = random.Random(4)
+    texts = templated(chance, 700, 9) + templated(chance, 60, 2)
+    rows = list(enumerate(texts + [text[: chance.randrange(1400, 1900)] for text in texts[:40]]))
+    expected = brute_force(rows, 85)
+    assert 100 < sum(not kept for *_, kept in expected) < 500
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), MinHash(0.85)), expected)
+
+
+def test_the_pairs_left_among_templated_texts_grow_far_slower_than_their_square(spark):
+    def pairs_left(n_texts: int) -> float:
+        sizes = buckets_of(spark, templated(random.Random(5), n_texts, 30), MinHash(0.85)).groupBy("bucket").count()
+        return sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0]
+
+    assert pairs_left(16_000) < 1.5 * 8 * pairs_left(2_000)
+
+
+def test_of_rows_that_share_an_id_the_one_that_was_judged_stays(spark):
+    chance = random.Random(6)
+    rows = [(doc_id, prose(chance, 10 + n)) for doc_id in range(20) for n in range(3)] + [(30, "x"), (31, "X")]
+    docs = documents(spark, with_odd_rows(rows)).repartition(3)
+    judged = tuples(near_duplicate_groups(docs).where("kept"), "doc_id", "n_shingles")
+    kept = without_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes and len(judged) == 21
+    assert tuples(kept, "doc_id", "greatest(size(split(text, ' ')) - 4, 1)") == judged
 
 
 def test_an_empty_table_has_no_groups(spark):
