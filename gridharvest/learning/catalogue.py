@@ -3,16 +3,19 @@
 A name is a *subject* and perhaps a qualifier: "Fines paid, joint ventures". Subjects mean the same if
 
   * their words are the same up to filler words, plurals, `SYNONYMS` and the order between `DIRECTION_WORDS`;
-  * one is rare and a few keystrokes away from one that is widely used; or
-  * several sources print the very same figures under both, as happens when an indicator is renamed.
+  * one is a slip of the keys for one that is widely used, and not a name in its own right;
+  * several sources print the very same figures under both, as happens when an indicator is renamed; or
+  * they differ in two words that such renamings have shown to be synonyms.
 
-These links are followed to any length, and each group is called by its most widely used subject.
+No likeness of words counts where the sources give both names side by side with different figures. The links that are
+left are followed to any length, and each group is called by its most widely used subject.
 Captions that only name a unit, such as "in MWh", are no indicators and stay outside.
 """
 
 from pyspark.sql import DataFrame
 
 from gridharvest.functions.expressions import named, once, over, quoted
+from gridharvest.functions.numbers import first_calendar_year
 from gridharvest.functions.text import distinct_words
 from gridharvest.operators.facts import typed
 from gridharvest.operators.graphs import connected_groups
@@ -37,9 +40,9 @@ SYNONYMS = (
     ("effluent", "wastewater"),
     ("donation", "giving"),
 )
-FILLER_WORDS = ("a", "an", "and", "at", "by", "for", "in", "number", "of", "on", "the")
-# Words whose two sides can't be swapped.
-DIRECTION_WORDS = ("from", "into", "per", "to")
+FILLER_WORDS = ("a", "an", "and", "number", "of", "the")
+# Words that tie their two sides in a way of their own: audits by suppliers aren't audits of suppliers.
+DIRECTION_WORDS = ("at", "by", "for", "from", "in", "into", "on", "over", "per", "to", "with", "without")
 # What sets a qualifier off from its subject.
 QUALIFIER_START = r"(?:, | [-–—] | \(|:)"
 
@@ -47,19 +50,32 @@ QUALIFIER_START = r"(?:, | [-–—] | \(|:)"
 MIN_SOURCES = 3
 # A figure with fewer significant digits may well be equal by chance.
 TELLING_DIGITS = 4
+# Two words are synonyms once one has replaced the other in this many renamed subjects.
+MIN_RENAMINGS = 2
+# A source has a name by mistake if it has the right one this many times as often.
+STRAY_RATIO = 3
+
+# What ties two subjects: their words, a slip of the keys, or a slip that might as well be another word.
+_WORDS, _SLIP, _DOUBTFUL = map(quoted, ["words", "slip", "doubtful"])
+
+
+def with_source(rows: DataFrame, report_files: DataFrame) -> DataFrame:
+    """Add a number for the `source` of each row's `doc`: its issuer or, if that isn't known, the document itself."""
+    issued = rows.join(report_files.selectExpr("doc", "issuer_id", "year AS report_year"), "doc", "left")
+    return issued.selectExpr("* EXCEPT (issuer_id)", "xxhash64(issuer_id, IF(issuer_id IS NULL, doc, NULL)) AS source")
 
 
 def name_uses(published: DataFrame, grids: DataFrame, report_files: DataFrame) -> DataFrame:
     """Every use of an indicator name: its `kpi`, `source`, and the `period`, `unit` and `value_num` given for it.
 
-    The source is the issuer, or a document whose issuer isn't known.
+    A period is a year and a scope. In a grid, a column that names no year is taken for the report's.
     """
     in_history = typed(published.where("kpi != ''").distinct()).selectExpr(
         "kpi", "xxhash64(issuer_id) AS source", "xxhash64(year, scope_boundary) AS period", "unit", "value_num"
     )
-    issued = grids.join(report_files.select("doc", "issuer_id"), "doc", "left")
-    in_grids = unpivot(issued, "xxhash64(issuer_id, IF(issuer_id IS NULL, doc, NULL)) AS source").selectExpr(
-        "kpi", "source", "xxhash64(scope_boundary) AS period", "unit", "value_num"
+    period = f"xxhash64(scope_boundary, IF({first_calendar_year('scope_boundary')} IS NULL, report_year, NULL))"
+    in_grids = unpivot(with_source(grids, report_files), "source", "report_year").selectExpr(
+        "kpi", "source", f"{period} AS period", "unit", "value_num"
     )
     return in_history.unionByName(in_grids)
 
@@ -74,18 +90,23 @@ def aligned_names(uses: DataFrame) -> DataFrame:
     names = checkpointed(_with_captions_marked(_split_names(uses), uses))
     captions = names.where("is_caption").selectExpr("kpi", "n_rows", "NULL", "qualifier", "'unit'", "false")
     names = names.where("NOT is_caption")
-    uses = uses.join(names.select("kpi", "form"), "kpi")
+    uses = uses.join(names.select("kpi", "form", "qualifier"), "kpi")
     subjects = checkpointed(
         uses.groupBy("form").agg(*named(n_sources="count(DISTINCT source)")).selectExpr("*", f"{_gist('form')} AS gist")
     )
-    misspelt = checkpointed(misspellings(subjects.selectExpr("form", "n_sources AS weight"), MIN_SOURCES))
-    # Subjects with the same gist are tied to it; it ends in a line break, so it is never taken for a subject.
-    same_words = subjects.where("gist != ''").selectExpr("form AS a", "concat(gist, '\\n') AS b")
-    links = _shared(same_words).unionByName(misspelt).unionByName(_same_figures(uses, subjects))
+    alike = checkpointed(_slips(subjects).union(_same_words(subjects).selectExpr("*", _WORDS)))
+    by_slot = uses.groupBy("form", "source", *named(period="xxhash64(period, unit, qualifier)"))
+    slots = checkpointed(by_slot.agg(*named(n="count(*)", low="min(value_num)", high="max(value_num)")))
+    alike = checkpointed(_unopposed(alike, slots))
+    renamed = checkpointed(_same_figures(uses, subjects))
+    synonymous = checkpointed(_by_learned_synonyms(renamed, subjects).selectExpr("*", f"{_WORDS} AS tie"))
+    synonymous = checkpointed(_unopposed(synonymous, slots).select("a", "b"))
+    links = alike.select("a", "b").union(renamed).union(synonymous)
     grouped = checkpointed(
         names.join(subjects, "form")
         .join(connected_groups(links).toDF("form", "group"), "form", "left")
-        .join(misspelt.toDF("form", "corrected"), "form", "left")
+        .join(alike.where(f"tie != {_WORDS}").selectExpr("a AS form", "true AS is_slip"), "form", "left")
+        .join(synonymous.selectExpr("explode(array(a, b)) AS form", "true AS has_synonym").distinct(), "form", "left")
         .selectExpr("* EXCEPT (group)", "coalesce(group, form) AS group")
     )
     entries = grouped.groupBy("group").agg(
@@ -94,7 +115,8 @@ def aligned_names(uses: DataFrame) -> DataFrame:
     matched_by = """CASE
         WHEN form = entry.form THEN IF(qualifier = '', 'name', 'subject')
         WHEN gist = entry.gist THEN 'wording'
-        WHEN corrected IS NOT NULL THEN 'spelling'
+        WHEN is_slip THEN 'spelling'
+        WHEN has_synonym THEN 'synonym'
         ELSE 'figures' END"""
     aligned = attach(grouped, entries, "group").selectExpr(
         "kpi",
@@ -133,7 +155,7 @@ def _with_captions_marked(names: DataFrame, uses: DataFrame) -> DataFrame:
 
 def _gist(form: str) -> str:
     """The form's telling words, each in the singular and under its first synonym, sorted between direction words."""
-    words = f"array_except({distinct_words('part', r'[\p{L}\p{N}]+')}, array({quoted(*FILLER_WORDS)}))"
+    words = f"array_except({_words('part')}, array({quoted(*FILLER_WORDS)}))"
     singular = "regexp_replace(regexp_replace(word, '(?<=..)ies$', 'y'), '(?<=..[^s])s$', '')"
     thesaurus = ", ".join(quoted(word, first) for first, *others in SYNONYMS for word in others)
     standard = f"coalesce(try_element_at(map({thesaurus}), word), word)"
@@ -142,9 +164,85 @@ def _gist(form: str) -> str:
     return f"array_join(transform({parts}, part -> array_join(sort_array(array_distinct({plain})), ' ')), ' > ')"
 
 
-def _shared(links: DataFrame) -> DataFrame:
-    """The links whose end `b` has at least one other."""
-    return attach(links, links.groupBy("b").count().where("count > 1"), "b", "left_semi")
+def _words(form: str) -> str:
+    return distinct_words(form, r"[\p{L}\p{N}]+|[<>≤≥%]")
+
+
+def _with_changed_words(links: DataFrame) -> DataFrame:
+    """Add the words that `only_a` has, and those that `only_b` has."""
+    a, b = _words("a"), _words("b")
+    return links.selectExpr("*", once(only_a=f"array_except({a}, {b})", only_b=f"array_except({b}, {a})"))
+
+
+def _same_words(subjects: DataFrame) -> DataFrame:
+    """Links from subjects (`a`) to the most widely used one (`b`) with the same gist."""
+    widest = subjects.where("gist != ''").groupBy("gist").agg(*named(b="min_by(form, struct(-n_sources, form))"))
+    return attach(subjects, widest, "gist").where("form != b").selectExpr("form AS a", "b")
+
+
+def _slips(subjects: DataFrame) -> DataFrame:
+    """The `misspellings` that garble a word or its spacing, as against putting another word in its place.
+
+    Opposites mostly differ at the start of a word (direct, indirect; import, export), where slips are rare: two edits
+    there are never corrected, and one makes the `tie` doubtful. Nor are short names corrected (NOx, SOx), or words
+    that a subject of the catalogue has.
+    """
+    near = checkpointed(misspellings(subjects.selectExpr("form", "n_sources AS weight"), MIN_SOURCES))
+    established = subjects.where(f"n_sources >= {MIN_SOURCES}").join(near.toDF("form", "b"), "form", "left_anti")
+    vocabulary = established.selectExpr(f"explode({_words('form')}) AS word").distinct()
+    changed = _with_changed_words(near)
+    with_real_word = changed.selectExpr("a", "explode(only_a) AS word").join(vocabulary, "word", "left_semi")
+
+    def each_word(condition: str) -> str:
+        garbles = f"greatest(length(wrong), length(meant)) > 3 AND ({condition})"
+        return f"size(only_a) > 0 AND forall(only_a, wrong -> exists(only_b, meant -> {garbles}))"
+
+    is_slight = """left(wrong, 2) = left(meant, 2) OR levenshtein(wrong, meant) = 1
+        OR sort_array(split(wrong, '')) = sort_array(split(meant, ''))"""
+    tie = f"""CASE
+        WHEN array_join({_words('a')}, '') = array_join({_words('b')}, '') THEN {_SLIP}
+        WHEN has_real_word OR NOT ({each_word(is_slight)}) THEN NULL
+        WHEN {each_word('left(wrong, 1) = left(meant, 1)')} THEN {_SLIP}
+        ELSE {_DOUBTFUL} END"""
+    judged = changed.join(with_real_word.selectExpr("a", "true AS has_real_word").distinct(), "a", "left")
+    return judged.selectExpr("a", "b", once(tie=tie)).dropna()
+
+
+def _unopposed(links: DataFrame, slots: DataFrame) -> DataFrame:
+    """The links that most sources of `a` don't speak against, by their uses and range of figures in each period.
+
+    A source does so by giving the two names different figures for most of the periods that it has under `a`. Against a
+    slip it also counts that several sources use `a` at least as often as `b`. A doubtful one must be a stray in most.
+    """
+    own = slots.withColumnRenamed("form", "a").join(links, "a")
+    other = slots.selectExpr("form AS b", "source", "period", "n AS b_n", "low AS b_low", "high AS b_high")
+    per_source = (
+        own.join(other, ["b", "source", "period"], "left")
+        .groupBy(*links.columns, "source")
+        .agg(*named(n="sum(n)", differs="2 * count_if(high < b_low OR low > b_high) > count(*)"))
+        .join(other.groupBy("b", "source").agg(*named(b_n="sum(b_n)")), ["b", "source"], "left")
+    )
+    is_stray = f"coalesce(b_n, 0) >= {STRAY_RATIO} * n"
+    opposed = f"""2 * count_if(differs) > count(*)
+        OR tie != {_WORDS} AND 2 * count_if(n >= coalesce(b_n, 0)) > greatest(count(*), 2)
+        OR tie = {_DOUBTFUL} AND 2 * count_if({is_stray}) <= count(*)"""
+    return per_source.groupBy(*links.columns).agg(*named(opposed=opposed)).where("NOT opposed").drop("opposed")
+
+
+def _by_learned_synonyms(renamed: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Links between subjects that differ in just two words, one of which has replaced the other in renamings."""
+    synonyms = (
+        _with_changed_words(renamed)
+        .where("size(only_a) = 1 AND size(only_b) = 1 AND concat_ws('', only_a, only_b) NOT RLIKE '[0-9]'")
+        .groupBy(*named(word="least(only_a[0], only_b[0])", synonym="greatest(only_a[0], only_b[0])"))
+        .count()
+        .where(f"count >= {MIN_RENAMINGS}")
+    )
+    reworded = "array_join(transform(split(a, ' '), own -> IF(own = word, synonym, own)), ' ') AS b"
+    words = subjects.selectExpr("form AS a", "explode(array_distinct(split(form, ' '))) AS word")
+    guesses = attach(words, synonyms, "word").selectExpr("a", reworded)
+    in_use = guesses.join(subjects.selectExpr("form AS b"), "b", "left_semi").select("a", "b")
+    return in_use.subtract(renamed.union(renamed.select("b", "a")))
 
 
 def _same_figures(uses: DataFrame, subjects: DataFrame) -> DataFrame:

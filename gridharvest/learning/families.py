@@ -17,9 +17,10 @@ from gridharvest.workspace import checkpointed
 
 PASSES = 4
 TERMS_SHOWN = 6
-# A family is a kind if most of its grids have a body, these are this many and lie in this many documents, and
-# this many of its typical words occur in half of its grids and more often there than elsewhere.
-MIN_GRIDS, MIN_DOCUMENTS, MIN_OWN_WORDS = 5, 3, 3
+# A family is a kind if most of its grids have a body, these are so many and come from so many sources, and so many of
+# its typical words are its own: they occur in half of its grids, from that many sources, and more often than elsewhere.
+# One issuer's site names thus make no kind, however many years it reports them.
+MIN_GRIDS, MIN_SOURCES, MIN_OWN_WORDS = 5, 3, 3
 # A kind is new if no topic's keywords occur in this share of its grids.
 COVERED_SHARE = 0.25
 
@@ -28,7 +29,7 @@ def table_families(grids: DataFrame, topics: Topics, passes: int = PASSES) -> Da
     """Each grid with its `family_id`, and that family's size, typical terms and nearest topic.
 
     `is_new_kind` marks the families that recur although no topic covers them. A grid's terms are the words of
-    its labels and a few for its shape.
+    its labels and a few for its shape. The grids need the `source` that `catalogue.with_source` adds.
     """
     bands = checkpointed(_worded_bands(grids))
     terms = checkpointed(_weighted_terms(bands))
@@ -48,14 +49,14 @@ def _worded_bands(grids: DataFrame) -> DataFrame:
         concat('[', least(size(col_ids), 8), ' columns]'),
         concat('[', IF(n_rows < 16, 'short', 'long'), ']'),
         IF(exists(labels, label -> {first_calendar_year("label")} IS NOT NULL), '[by year]', '[not by year]'))"""
-    return grids.selectExpr(*GRID, "rows_before", "body_rows", once(text=wording, shape=shape)).selectExpr(
+    return grids.selectExpr(*GRID, "source", "rows_before", "body_rows", once(text=wording, shape=shape)).selectExpr(
         "* EXCEPT (shape)", f"concat({distinct_words('text')}, shape) AS terms"
     )
 
 
 def _weighted_terms(bands: DataFrame) -> DataFrame:
     """A term weighs more the fewer grids but the more documents use it, so one issuer's site names count little."""
-    terms = bands.selectExpr(*GRID, "explode(terms) AS term").distinct()
+    terms = bands.selectExpr(*GRID, "source", "explode(terms) AS term").distinct()
     n_grids = bands.where("rows_before = 0").count()
     weight = f"power(ln({n_grids + 1} / count(*)) * ln(count(DISTINCT doc) + 0.5D), 2)"
     return attach(terms, terms.groupBy("term").agg(*named(weight=weight, all_grids="count(*)")), "term")
@@ -73,8 +74,10 @@ def _moved(members: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _typical_terms(members: DataFrame, terms: DataFrame) -> DataFrame:
-    uses = terms.join(members, GRID).groupBy("family_id", "term", "weight", "all_grids").count()
-    own = "collect_list(IF(2 * count > all_grids AND NOT startswith(term, '['), count, NULL))"
+    by_term = terms.join(members, GRID).groupBy("family_id", "term", "weight", "all_grids")
+    uses = by_term.agg(*named(count="count(*)", n_sources="count(DISTINCT source)"))
+    is_own = f"2 * count > all_grids AND n_sources >= {MIN_SOURCES} AND NOT startswith(term, '[')"
+    own = f"collect_list(IF({is_own}, count, NULL))"
     return (
         uses.selectExpr("*", f"row_number() {over('family_id', order='count * weight DESC, term')} AS place")
         .where(f"place <= {TERMS_SHOWN}")
@@ -90,7 +93,7 @@ def _coverage(members: DataFrame, bands: DataFrame, topics: Topics) -> DataFrame
         *named(nearest_topic="min_by(table_name, struct(-count, table_name))", mentions="max(count)")
     )
     recurs = f"""count_if(body_rows > 0) >= greatest({MIN_GRIDS}, count(*) div 2 + 1)
-        AND count(DISTINCT IF(body_rows > 0, doc, NULL)) >= {MIN_DOCUMENTS}"""
+        AND count(DISTINCT IF(body_rows > 0, source, NULL)) >= {MIN_SOURCES}"""
     grids = bands.where("rows_before = 0").join(members, GRID)
     return (
         grids.groupBy("family_id")

@@ -28,7 +28,8 @@ def learn_kpi_categories(spark: SparkSession, folder: str, first_year: int = 202
 
 def discover_table_families(spark: SparkSession, folder: str) -> DataFrame:
     """Every grid in a family of similar ones; families that no topic covers are candidates for new topics."""
-    return families.table_families(landed_grids(spark, folder), Topics(landed(spark, folder, "topic_spec")))
+    report_files, topic_spec = landed_tables(spark, folder, "report_files", "topic_spec")
+    return families.table_families(catalogue.with_source(landed_grids(spark, folder), report_files), Topics(topic_spec))
 
 
 def align_kpi_meanings(spark: SparkSession, folder: str) -> DataFrame:

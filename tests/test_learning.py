@@ -179,3 +179,67 @@ def test_two_names_are_linked_by_figures_that_wider_names_also_have(spark):
         frame(spark, "kpi string, source bigint, period bigint, unit string, value_num double", uses)
     )
     assert dict(tuples(aligned, "kpi", "catalogue_kpi")) == dict.fromkeys(pair, "Flue gas") | dict(zip(wider, wider))
+
+
+USES = "kpi string, source bigint, period bigint, unit string, value_num double"
+OPPOSITES = {
+    "Female employees": "Male employees",
+    "Direct emissions": "Indirect emissions",
+    "Energy imported": "Energy exported",
+    "Audits of suppliers": "Audits by suppliers",
+    "Onshore wind": "Offshore wind",
+    "Maximum wage": "Minimum wage",
+    "Paid leave": "Unpaid leave",
+    "NOx from stacks": "SOx from stacks",
+    "LNG burned": "LPG burned",
+    "Tier II vendors": "Tier III vendors",
+    "Workers aged <30": "Workers aged >30",
+}
+
+
+def test_a_lone_opposite_stays_apart_from_a_name_that_a_thousand_use_but_slips_join_it(spark):
+    slips = {"Femle employees": "Female employees", "Driect emissions": "Direct emissions", "Paidleave": "Paid leave"}
+    uses = [(name, source, 0, "t", None) for name in OPPOSITES for source in range(1000)]
+    uses += [(name, -1, 0, "t", None) for name in [*OPPOSITES.values(), *slips]]
+    aligned = dict(tuples(aligned_names(frame(spark, USES, uses)), "kpi", "catalogue_kpi"))
+    assert aligned == {name: name for pair in OPPOSITES.items() for name in pair} | slips
+
+
+def test_the_way_sources_use_a_name_tells_a_word_of_its_own_from_a_slip(spark):
+    wide = ["Employee contributions", "Trainee days", "Fines reported", "Water treated", "Vendor spend", "Forest fires"]
+    uses = [(name, source, period, "t", 1.0) for name in wide for source in range(100) for period in (0, 1, 3)]
+    apart = [("Employer contributions", 0, 0, "t", 2.0), ("Supplier expenses", 0, 0, "t", 2.0)]
+    apart += [("Trainer days", source, 0, "t", 1.0) for source in (200, 201)] + [("Fires reported", 200, 0, "t", 1.0)]
+    slips = [("Water treatd", source, 2, "t", 1.0) for source in range(8)] + [("Water reated", 9, 2, "t", 1.0)]
+    aligned = dict(tuples(aligned_names(frame(spark, USES, uses + apart + slips)), "kpi", "catalogue_kpi"))
+    assert aligned == {name: name for name, *_ in uses + apart} | {name: "Water treated" for name, *_ in slips}
+
+
+def test_synonyms_are_learned_from_renamed_indicators(spark):
+    uses = [(f"Lorry {what}", source, 0, "t", None) for what in ("fuel", "miles", "tyres") for source in range(9)]
+    uses += [
+        (f"{vehicle} {what}", source, 1, "t", 1000 * len(what) + source + 0.5)
+        for vehicle in ("Lorry", "Truck")
+        for what in ("fuel", "miles")
+        for source in range(3)
+    ]
+    aligned = aligned_names(frame(spark, USES, [*uses, ("Truck tyres", 20, 0, "t", 5.0)]))
+    assert tuples(aligned.where("kpi LIKE 'Truck%'"), "catalogue_kpi", "matched_by") == [
+        ("Lorry fuel", "figures"),
+        ("Lorry miles", "figures"),
+        ("Lorry tyres", "synonym"),
+    ]
+
+
+@pytest.mark.parametrize(("n_issuers", "is_new_kind"), [(2, False), (3, True)])
+def test_the_names_of_one_or_two_issuers_sites_make_no_kind(spark, tmp_path, n_issuers, is_new_kind):
+    docs = [f"{number}.pdf" for number in range(8)]
+    # The site names are made up.
+    sites = [["", "A", "B"], *([name, "1", "2"] for name in ("Galfenzun", "Askvorsul", "Eskdovkel", "Morpravor"))]
+    others = [cell for number in range(20) for cell in grid([["Page"], [str(number)]], f"other {number}.pdf")]
+    folder = write_tables(
+        tmp_path,
+        raw_cells=[cell for doc in docs for cell in grid(sites, doc)] + others,
+        report_files=[(doc, number % n_issuers, "2024", "report") for number, doc in enumerate(docs)],
+    )
+    assert learned.discover_table_families(spark, folder).where("is_new_kind").count() == 8 * is_new_kind
