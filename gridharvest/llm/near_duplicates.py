@@ -69,7 +69,7 @@ def without_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) ->
     odd = stored(near_duplicate_groups(docs, minhash).join(n_rows, "doc_id").where("NOT kept OR count > 1"))
     repeated = docs.join(odd.where("kept"), "doc_id", "left_semi").groupBy("doc_id")
     judged = repeated.agg(*named(row=f"min_by(struct(*), {_VERSION})")).select("row.*")
-    return docs.where("doc_id IS NOT NULL").join(odd, "doc_id", "left_anti").to(docs.schema).union(judged)
+    return docs.where("doc_id IS NOT NULL").join(odd, "doc_id", "left_anti").to(docs.schema).unionByName(judged)
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
