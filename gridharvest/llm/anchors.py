@@ -43,7 +43,8 @@ def _runs_by_slice(texts: pa.Array, length: int, frequent: pd.Index) -> Iterator
     for part in slices(texts):
         data, offsets = flat_bytes(texts[part])
         padded = np.concatenate([data, np.zeros(length + 7, np.uint8)])
-        fingerprints = _fingerprints(padded, short)
+        # Anchors are even and the fingerprints of whole windows odd, so that none is taken for the other kind.
+        fingerprints = _fingerprints(padded, short) & ~1
         least = _widened(fingerprints, 1, length - short + 1, np.minimum)[: len(data) + 1]
         stops = np.maximum(offsets[1:] - length + 1, offsets[:-1])
         opens = opens_run(least)
@@ -60,7 +61,7 @@ def _runs_by_slice(texts: pa.Array, length: int, frequent: pd.Index) -> Iterator
         if (split := frequent.get_indexer(anchors) >= 0).any():
             runs, steps = expand(np.where(split, sizes, 1))
             owners, starts, sizes = owners[runs], starts[runs] + steps, np.where(split, 1, sizes)[runs]
-            anchors = np.where(split[runs], _fingerprints(padded, length)[starts], anchors[runs])
+            anchors = np.where(split[runs], _fingerprints(padded, length)[starts] | 1, anchors[runs])
             counts = np.where(split, 1, counts)[runs]
         yield Runs(owners + part.start, starts - offsets[owners], sizes, anchors, least[starts], counts)
 

@@ -37,6 +37,18 @@ class Blocks:
 
         return self._rows.groupBy("block").applyInArrow(ask_block, f"{schema}, block long")
 
+    def ask_again(
+        self, replies: DataFrame, questions: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """The further questions that its replies raise in each block."""
+
+        def ask_block(rows: pa.Table, block_replies: pa.Table) -> pa.Table:
+            asked = questions(_documents(rows), block_replies)
+            return asked.append_column("block", pa.repeat(rows["block"][0], len(asked)))
+
+        by_block = replies.toDF(*replies.columns).groupBy("block")
+        return self._rows.groupBy("block").cogroup(by_block).applyInArrow(ask_block, f"{schema}, block long")
+
     def answer(
         self, replies: DataFrame, results: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str
     ) -> DataFrame:

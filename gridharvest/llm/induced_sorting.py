@@ -7,17 +7,17 @@ sweep that of all. The valleys are ordered by recursion, on names for the stretc
 
 The queues hold suffix tuples: a key of first symbol, kind and rank of the next suffix, and a value of position
 and bytes shared with the suffix before. Queues are read and written in sequence; the texts of all levels are
-mapped files that are read by position. Only a few batches are ever in memory.
+paged arrays, of which a batch fetches each page at most once. Memory is thus bounded whatever the shard's size.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, starmap
 
 import numpy as np
 import pandas as pd
 
 from gridharvest.llm.arrays import eight_byte_words, expand, opens_run
-from gridharvest.llm.spill import Spill, SpillQueue
+from gridharvest.llm.spill import PagedArray, Pages, SpillQueue
 
 # Positions of consecutive suffixes, and the bytes that each shares with the one before.
 Suffixes = tuple[np.ndarray, np.ndarray]
@@ -31,26 +31,30 @@ MAX_BYTES = (1 << 32) - 8
 _NOWHERE = np.iinfo(np.int64).max
 
 
-def sorted_suffixes(data: np.ndarray, limit: int, spill: Spill) -> Iterator[Suffixes]:
+def sorted_suffixes(data: np.ndarray | PagedArray, limit: int, pages: Pages) -> Iterator[Suffixes]:
     """All suffixes of some bytes in ascending order, in batches. Shared bytes are counted up to `limit`."""
-    if not 0 < limit < UNKNOWN or len(data) > MAX_BYTES:
-        raise ValueError(f"The limit must lie between 0 and {UNKNOWN}, and a shard may have {MAX_BYTES} bytes.")
+    if not 0 < limit < min(UNKNOWN, pages.page_bytes // 2) or len(data) > MAX_BYTES:
+        raise ValueError(f"The limit must be below {UNKNOWN} and half a page, and a shard may have {MAX_BYTES} bytes.")
     if len(data):
-        symbols = (data[first:stop].astype(np.int16) + 1 for first, stop in spill.ranges(len(data)))
-        yield from _Level(_Text(data, limit, spill), spill.write(chain(symbols, [[0]]), np.int16), 256).suffixes()
+        symbols = (data[first:stop].astype(np.int16) + 1 for first, stop in pages.ranges(len(data)))
+        yield from _Level(_Text(data, limit, pages), pages.write(chain(symbols, [[0]]), np.int16), 256).suffixes()
 
 
 class _Text:
-    """The shard's bytes, in which all levels measure what two suffixes share."""
+    """The shard's bytes, in which all levels measure what two suffixes share. Its pages overlap by the limit."""
 
-    def __init__(self, data: np.ndarray, limit: int, spill: Spill):
-        self.size, self.limit, self.spill = len(data), limit, spill
-        self._words = eight_byte_words(spill.write([data, np.zeros(limit + 8)], np.uint8))
+    def __init__(self, data: np.ndarray | PagedArray, limit: int, pages: Pages):
+        self.size, self.limit, self.pages = len(data), limit, pages
+        self._overlap = limit + 8
+        self._step = pages.page_bytes - self._overlap
+        parts = (data[first : first + pages.page_bytes] for first in range(0, len(data) + 1, self._step))
+        self._bytes = pages.write((np.pad(part, (0, self._overlap))[: pages.page_bytes] for part in parts), np.uint8)
 
     def shared(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         shared, equal = np.zeros(len(ones), np.int64), np.arange(len(ones))
+        sides = [side + side // self._step * self._overlap for side in (ones, others)]
         for offset in range(0, self.limit, 8):
-            difference = self._words[ones[equal] + offset] ^ self._words[others[equal] + offset]
+            difference = np.bitwise_xor(*(self._bytes.take(side[equal] + offset, eight_byte_words) for side in sides))
             shared[equal] += np.bitwise_count(~difference & (difference - 1)) >> 3
             if not len(equal := equal[difference == 0]):
                 break
@@ -60,10 +64,10 @@ class _Text:
 class _Level:
     """A string of symbols from 1 to `top` and a closing 0. Symbol i stands for the bytes from `starts[i]` on."""
 
-    def __init__(self, text: _Text, symbols: np.ndarray, top: int, starts: np.ndarray | None = None):
-        self.text, self.spill, self.symbols, self.top, self._starts = text, text.spill, symbols, top, starts
+    def __init__(self, text: _Text, symbols: PagedArray, top: int, starts: PagedArray | None = None):
+        self.text, self.pages, self.symbols, self.top, self._starts = text, text.pages, symbols, top, starts
         # How many falling suffixes come directly before each position; negative for rising ones.
-        self.slopes = self.spill.write(self._slopes(), np.min_scalar_type(-len(symbols)))
+        self.slopes = self.pages.write(self._slopes(), np.min_scalar_type(-len(symbols)))
 
     def start(self, positions: np.ndarray) -> np.ndarray:
         """Where in the shard's bytes these suffixes begin."""
@@ -77,10 +81,10 @@ class _Level:
         return self._reversed(self._downward(upward))
 
     def _slopes(self) -> Iterator[np.ndarray]:
-        batches = self.spill.ranges(len(self.symbols) - 1)
-        falls = self.spill.zeros(len(self.symbols), np.int8)
+        batches = self.pages.ranges(len(self.symbols) - 1)
+        falls = self.pages.zeros(len(self.symbols), np.int8)
         for first, stop in reversed(batches):
-            steps = np.append(-np.sign(np.diff(self.symbols[first : stop + 1])), falls[stop] or 1)
+            steps = np.append(-np.sign(np.diff(self.symbols[first : stop + 1])), falls[stop : stop + 1][0] or 1)
             decided = np.flatnonzero(steps)
             falls[first:stop] = np.repeat(steps[decided], np.diff(decided, prepend=-1))[:-1]
         yield (slopes := np.zeros(1, np.int64))
@@ -90,26 +94,27 @@ class _Level:
             begun = np.maximum.accumulate(np.where(turns, places, -abs(slopes[-1])))
             yield (slopes := (places - begun + 1) * falls[first:stop])
 
-    def _is_valley(self, positions: np.ndarray | slice) -> np.ndarray:
-        return (self.slopes[positions] > 0) & (self.slopes[1:][positions] < 0)
+    def _is_valley(self, positions: np.ndarray) -> np.ndarray:
+        return (self.slopes[positions] > 0) & (self.slopes[positions + 1] < 0)
 
     def _sorted_valleys(self) -> Iterator[Suffixes]:
-        spill, closing = self.spill, len(self.symbols) - 1
-        found = (first + np.flatnonzero(self._is_valley(slice(first, stop))) for first, stop in spill.ranges(closing))
-        valleys = spill.write(chain(found, [[closing]]), np.int64)
+        pages, closing = self.pages, len(self.symbols) - 1
+        found = (batch[self._is_valley(batch)] for batch in starmap(np.arange, pages.ranges(closing)))
+        valleys = pages.write(chain(found, [[closing]]), np.int64)
         # Seeds that are ordered by their first symbol only induce the order of the stretches that end in them.
-        upward, models = _Sweep(self, 1, measured=False), spill.zeros(len(valleys) - 1, np.int32)
-        for first, stop in spill.ranges(len(models)):
+        upward, models = _Sweep(self, 1, measured=False), pages.zeros(len(valleys) - 1, np.int32)
+        for first, stop in pages.ranges(len(models)):
             distinct, alike = self._distinct_stretches(valleys[first : stop + 1])
             models[first:stop], seeds = first + alike, valleys[first + distinct + 1]
             upward.seed([(seeds[np.argsort(self.symbols[seeds], kind="stable")], UNKNOWN)])
-        ordered = spill.write((found[self._is_valley(found)] for found, _ in self._downward(upward)), np.int64)[::-1]
+        ordered = pages.write((found[self._is_valley(found)] for found, _ in self._downward(upward)), np.int64)
+        ordered = pages.write((ordered[first:stop][::-1] for first, stop in pages.ranges(len(ordered))[::-1]), np.int64)
         names, top = self._names(valleys, ordered)
-        for first, stop in spill.ranges(len(models)):
+        for first, stop in pages.ranges(len(models)):
             names[first:stop] = names[models[first:stop]]
         if top == len(models):
-            return ((ordered[first:stop], UNKNOWN) for first, stop in spill.ranges(len(ordered)))
-        starts = spill.write((self.start(valleys[first:stop]) for first, stop in spill.ranges(len(valleys))), np.int64)
+            return ((ordered[first:stop], UNKNOWN) for first, stop in pages.ranges(len(ordered)))
+        starts = pages.write((self.start(valleys[first:stop]) for first, stop in pages.ranges(len(valleys))), np.int64)
         return ((valleys[numbers], shared) for numbers, shared in _Level(self.text, names, top, starts).suffixes())
 
     def _distinct_stretches(self, valleys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,19 +125,19 @@ class _Level:
         sizes, bits = np.diff(valleys), (self.top + 1).bit_length()
         keys = np.zeros(len(sizes), np.int64)
         for offset in range(63 // bits):
-            keys = keys << bits | (self.symbols.take(valleys[:-1] + offset, mode="clip") + 1) * (offset <= sizes)
+            keys = keys << bits | (self.symbols[np.minimum(valleys[:-1] + offset, valleys[-1])] + 1) * (offset <= sizes)
         codes, keys = pd.factorize(np.where(sizes < 63 // bits, keys, -valleys[1:]))
         distinct = np.empty(len(keys), np.int64)
         distinct[codes] = np.arange(len(sizes))
         return distinct, distinct[codes]
 
-    def _names(self, valleys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, int]:
+    def _names(self, valleys: PagedArray, ordered: PagedArray) -> tuple[PagedArray, int]:
         """Number the distinct stretches from one valley to the next, in their order."""
-        names, top = self.spill.zeros(len(valleys), np.int32), 0
-        numbers = self.spill.zeros(len(self.symbols), np.int32)
-        for first, stop in self.spill.ranges(len(valleys)):
+        names, top = self.pages.zeros(len(valleys), np.int32), 0
+        numbers = self.pages.zeros(len(self.symbols), np.int32)
+        for first, stop in self.pages.ranges(len(valleys)):
             numbers[valleys[first:stop]] = np.arange(first, stop)
-        for first, stop in self.spill.ranges(len(ordered)):
+        for first, stop in self.pages.ranges(len(ordered)):
             positions = ordered[max(first - 1, 0) : stop]
             places = numbers[positions]
             sizes = valleys[places + 1] - positions
@@ -143,7 +148,7 @@ class _Level:
                 alike[undecided] = equal
                 undecided, offset = undecided[equal & (sizes[undecided] > offset)], offset + 1
             names[places] = max(top - 1, 0) + np.cumsum(~alike)
-            top = int(names[places[-1]])
+            top = int(names[places[-1:]][0])
         return names, top
 
     def _downward(self, upward: "_Sweep") -> Iterator[Suffixes]:
@@ -153,9 +158,10 @@ class _Level:
         return ((positions, shared) for positions, shared, _ in downward.run())
 
     def _reversed(self, batches: Iterable[Suffixes]) -> Iterator[Suffixes]:
-        values = self.spill.write(chain((_pack(*batch) for batch in batches), [[0]]), np.int64)[::-1]
-        for first, stop in self.spill.ranges(len(values) - 1):
-            yield values[first + 1 : stop + 1] >> _SHARED_BITS, values[first:stop] & UNKNOWN
+        values = self.pages.write(chain((_pack(*batch) for batch in batches), [[0]]), np.int64)
+        for first, stop in reversed(self.pages.ranges(len(values) - 1)):
+            backwards = values[first : stop + 1][::-1]
+            yield backwards[1:] >> _SHARED_BITS, backwards[:-1] & UNKNOWN
 
 
 class _Sweep:
@@ -166,7 +172,7 @@ class _Sweep:
 
     def __init__(self, level: _Level, direction: int, measured: bool):
         self.measured, self._level, self._direction = measured, level, direction
-        self._queue, self._batch = SpillQueue(level.spill), level.spill.batch
+        self._queue, self._batch = SpillQueue(level.pages), level.pages.batch
         self._rank_bits = len(level.symbols).bit_length()
         self._seeded = self._ranked = 0
         self._last = len(level.symbols) - 1
@@ -203,7 +209,7 @@ class _Sweep:
 
     def _onward(self, positions: np.ndarray, buckets: np.ndarray) -> np.ndarray:
         """The buckets of the predecessors, for those that the sweep has yet to reach."""
-        onward = self._bucket(positions - 1)
+        onward = self._bucket(np.maximum(positions - 1, 0))
         return np.maximum(onward, ((onward < buckets) | (positions == 0)) * _NOWHERE)
 
     def _pop(self, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -17,28 +17,25 @@ from functools import partial
 from itertools import groupby, pairwise
 from math import ceil
 from operator import itemgetter
-from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gridharvest.functions.expressions import let, named, once, over
-from gridharvest.llm.anchors import anchor_runs
-from gridharvest.llm.arrays import MIXER, expand, flat_bytes, opens_run
+from gridharvest.llm.anchors import Runs, anchor_runs
+from gridharvest.llm.arrays import MIXER, expand, flat_bytes, offsets_of, opens_run
 from gridharvest.llm.blocks import Blocks
 from gridharvest.llm.induced_sorting import sorted_suffixes
-from gridharvest.llm.spill import Spill
-from gridharvest.llm.tasks import TEXT_BYTES, Batches, identified_texts, map_batches, settled, spread
-from gridharvest.sources.files import make_folder
-from gridharvest.workspace import new_folder
+from gridharvest.llm.spill import PagedArray, Pages, Spill
+from gridharvest.llm.tasks import TEXT_BYTES, Batches, identified_texts, map_batches, settled, task_folder
 
 LENGTH = 100
 BLOCK_BYTES, SHARD_BYTES = 8 << 20, 1 << 20
 PIECE_WINDOWS = 4096
-# An anchor is frequent from this count on. The commonest of them (8 MB at most) are broadcast, to be split up.
-FREQUENT_COUNT, FREQUENT_ANCHORS = 256, 1 << 20
+# An anchor is frequent, and is split up, if it occurs so often in all, or so often in blocks that have it several times.
+FREQUENT_COUNT, DENSE_COUNT, _SEVERAL = 1 << 15, 256, 4
 # Stretches of a long document that lie this many bytes apart lead to different shards.
 _HOME_BYTES = 1 << 16
 
@@ -50,7 +47,7 @@ def remove_repeats(
 
     With `whole_characters`, a character of which only some bytes repeat stays, so that `kept` is valid UTF-8.
     Every row is kept with its other columns. A null text is empty, and a row without `doc_id` loses nothing.
-    Rows that share a `doc_id` are taken for copies of one row, and all lose the same ranges.
+    Rows that share a `doc_id` are taken for copies of one row, and all lose the same ranges. An empty table stays empty.
     """
     ranges = repeated_ranges(docs, length, spill=spill)
     by_document = ranges.groupBy("doc_id").agg(*named(removed="sort_array(collect_list(struct(start, stop)))"))
@@ -76,12 +73,12 @@ def repeated_ranges(
     Earlier means in a document with a smaller id, or further up in the same one; the two may overlap. A null text is
     empty. Rows without `doc_id` are left out, and rows that share one count once, with the least of their texts.
 
-    Sorting spills to the shared folder if that is a mounted file system. An object store can't be mapped into
-    memory, so there a shard is sorted in memory, at about 50 bytes per byte, unless `spill` names a folder.
+    An empty table gives no rows. Finding the anchors of a long text takes about 25 bytes of memory per byte. Sorting
+    keeps to the memory of `spill` and puts the rest into its folder, by default a new one in the shared folder.
     """
     if length < 2:
         raise ValueError("A window needs at least two bytes.")
-    spill = spill or _shared_spill(docs.sparkSession)
+    spill = spill or Spill(task_folder(docs.sparkSession, "spill"))
     pieces = settled(_pieces(docs, length).selectExpr("*", "unhex(sha2(text, 256)) AS digest"))
     firsts = pieces.groupBy("digest").agg(*named(first="min(struct(doc_id, start, home, text))"))
     firsts = settled(firsts.select("digest", "first.*"))
@@ -91,41 +88,30 @@ def repeated_ranges(
         .where("first != struct(doc_id, start)")
     )
     (size,) = firsts.selectExpr("coalesce(sum(length(text)), 1)").first()
-    sharded = firsts.selectExpr(f"pmod(home, {ceil(size / shard_bytes)}) AS shard", "doc_id", "start", "text")
+    sharded = firsts.selectExpr(f"int(pmod(home, {ceil(size / shard_bytes)})) AS shard", "doc_id", "start", "text")
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     repeats = map_batches(
-        spread(sharded, "shard").sortWithinPartitions("shard", "doc_id", "start"),
+        sharded.repartitionById(n_tasks, "shard").sortWithinPartitions("shard", "doc_id", "start"),
         partial(_repeats_by_shard, length=length, spill=spill),
         "doc_id long, start long, stop long",
     )
     return settled(_merged(repeats.union(copies.select(*repeats.columns))))
 
 
-def _shared_spill(spark: SparkSession) -> Spill:
-    uri = urlparse(make_folder(spark, new_folder(spark, "spill")))
-    return Spill(unquote(uri.path) if uri.scheme == "file" else None)
-
-
-def _frequent_anchors(docs: DataFrame, length: int) -> pd.Index:
-    """An anchor that could swell a shard recurs within single batches, so only those counts are shuffled."""
-
-    def recurring(batches: Batches) -> Batches:
-        for batch in batches:
-            runs = anchor_runs(batch["text"], length, pd.Index([], np.int64))
-            anchors, counts = np.unique(runs.anchors, return_counts=True)
-            yield pa.record_batch({"anchor": anchors[counts > 1], "count": counts[counts > 1]})
-
-    counts = map_batches(identified_texts(docs), recurring, "anchor long, count long")
-    counts = counts.groupBy("anchor").agg(*named(count="sum(count)")).where(f"count >= {FREQUENT_COUNT}")
-    commonest = counts.orderBy("count", "anchor", ascending=False).limit(FREQUENT_ANCHORS)
-    return pd.Index(commonest.toArrow()["anchor"].to_numpy())
+def _pieces(docs: DataFrame, length: int) -> DataFrame:
+    """`doc_id`, `start`, `home` and `text` of the stretches whose windows may repeat and have the same home.
 
+    A block first asks about its anchors, and then about the windows of those that the replies call frequent.
+    """
 
-def _pieces(docs: DataFrame, length: int) -> DataFrame:
-    """`doc_id`, `start`, `home` and `text` of the stretches whose windows may repeat and have the same home."""
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_anchors(docs, length))
+    def runs_of(block: pa.RecordBatch, replies: pa.Table | None) -> Runs:
+        frequent = [] if replies is None else replies.filter(replies["frequent"])["anchor"].to_numpy()
+        return anchor_runs(block["text"], length, pd.Index(frequent, np.int64))
 
-    def distinct_anchors(block: pa.RecordBatch) -> pa.Table:
-        runs = anchor_runs(block["text"], length, frequent.value)
+    def distinct_anchors(block: pa.RecordBatch, replies: pa.Table | None = None) -> pa.Table:
+        runs = runs_of(block, replies)
+        if replies is not None:
+            runs = Runs(*(column[runs.anchors != runs.least] for column in runs))
         places = block["doc_id"].to_numpy().view(np.uint64)[runs.texts] * MIXER
         places += runs.starts.view(np.uint64) // _HOME_BYTES
         places = np.where(runs.anchors == runs.least, places, runs.least.view(np.uint64))
@@ -134,7 +120,7 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
         return anchors.group_by("anchor", use_threads=False).aggregate([("home", "min"), ("count", "sum")])
 
     def cut_pieces(block: pa.RecordBatch, replies: pa.Table) -> pa.Table:
-        runs = anchor_runs(block["text"], length, frequent.value)
+        runs = runs_of(block, replies)
         found = pd.Index(replies["anchor"].to_numpy()).get_indexer(runs.anchors)
         homes = np.append(replies["home"].to_numpy(), -1)[found]
         firsts = np.flatnonzero(opens_run(homes) | opens_run(runs.texts))
@@ -148,15 +134,21 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
         columns = [block["doc_id"].take(texts), starts, homes[firsts], pa.array(cut, pa.binary())]
         return pa.table(columns, ["doc_id", "start", "home", "text"])
 
-    blocks = Blocks(docs, BLOCK_BYTES)
-    # The window of an anchor has at most one row per block.
-    replies = blocks.ask(distinct_anchors, "anchor long, home_min int, count_sum long").selectExpr(
-        "block", "anchor", f"min(home_min) {over('anchor')} AS home", f"sum(count_sum) {over('anchor')} AS count"
-    )
-    replies = replies.where("count > 1").drop("count")
+    blocks, questions = Blocks(docs, BLOCK_BYTES), "anchor long, home_min int, count_sum long"
+    on_anchors = _recurring(blocks.ask(distinct_anchors, questions))
+    on_windows = _recurring(blocks.ask_again(on_anchors.where("frequent"), distinct_anchors, questions))
+    replies = on_anchors.union(on_windows.selectExpr("* EXCEPT (frequent)", "false"))
     return blocks.answer(replies, cut_pieces, "doc_id long, start long, home long, text binary")
 
 
+def _recurring(questions: DataFrame) -> DataFrame:
+    """The replies on the anchors that occur more than once. The window of an anchor has at most one row per block."""
+    count, dense = (f"sum(IF(count_sum >= {least}, count_sum, 0)) {over('anchor')}" for least in (1, _SEVERAL))
+    frequent = f"{count} >= {FREQUENT_COUNT} OR {dense} >= {DENSE_COUNT} AS frequent"
+    home = f"min(home_min) {over('anchor')} AS home"
+    return questions.selectExpr("block", "anchor", home, frequent, f"{count} AS count").where("count > 1").drop("count")
+
+
 def _repeats_by_shard(batches: Batches, length: int, spill: Spill) -> Batches:
     def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
@@ -165,38 +157,41 @@ def _repeats_by_shard(batches: Batches, length: int, spill: Spill) -> Batches:
                 yield shards[first], batch[first:stop]
 
     for _, shard in groupby(parts(), itemgetter(0)):
-        yield from _repeats(map(itemgetter(1), shard), length, spill)
+        with Pages(spill) as pages:
+            yield from _repeats(map(itemgetter(1), shard), length, pages)
 
 
-def _repeats(pieces: Batches, length: int, spill: Spill) -> Batches:
+def _repeats(pieces: Batches, length: int, pages: Pages) -> Batches:
     """The ranges that repeated windows cover in one shard, whose pieces come in the order of the corpus."""
-    schema = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "text": pa.binary()})
-    messages = (np.frombuffer(batch.select(schema.names).cast(schema).serialize(), np.uint8) for batch in pieces)
-    spooled = pa.ipc.MessageReader.open_stream(pa.py_buffer(spill.write(messages, np.uint8)))
-    batches = [pa.ipc.read_record_batch(message, schema) for message in spooled]
-    data = spill.write((flat_bytes(batch["text"])[0] for batch in batches), np.uint8)
-    marks = spill.write((_window_starts(batch["text"], length) for batch in batches), bool)
-    _unmark_earliest(data, marks, length, spill)
-    for batch in batches:
-        _, offsets = flat_bytes(batch["text"])
-        own, marks = marks[: offsets[-1]], marks[offsets[-1] :]
+    outlines = []
+
+    def texts() -> Iterator[np.ndarray]:
+        for batch in pieces:
+            text, offsets = flat_bytes(batch["text"])
+            outlines.append(pages.add(np.stack([batch["doc_id"], batch["start"], np.diff(offsets)])))
+            yield text
+
+    data, first = pages.write(texts(), np.uint8), 0
+    marks = pages.write((_window_starts(pages.get(outline)[2], length) for outline in outlines), bool)
+    _unmark_earliest(data, marks, length, pages)
+    for doc_ids, piece_starts, sizes in map(pages.take, outlines):
+        offsets = offsets_of(sizes)
+        own, first = marks[first : first + offsets[-1]], first + offsets[-1]
         starts, stops = np.flatnonzero(np.diff(own, prepend=False)).reshape(-1, 2).T
         owners = np.searchsorted(offsets, starts, "right") - 1
-        shifts = batch["start"].to_numpy()[owners] - offsets[owners]
-        columns = [batch["doc_id"].take(owners), starts + shifts, stops + shifts + length - 1]
-        yield pa.record_batch(columns, ["doc_id", "start", "stop"])
+        shifts = piece_starts[owners] - offsets[owners]
+        yield pa.record_batch({"doc_id": doc_ids[owners], "start": starts + shifts, "stop": stops + shifts + length - 1})
 
 
-def _window_starts(pieces: pa.Array, length: int) -> np.ndarray:
-    sizes = np.diff(flat_bytes(pieces)[1])
+def _window_starts(sizes: np.ndarray, length: int) -> np.ndarray:
     counts = np.column_stack([sizes - length + 1, np.full(len(sizes), length - 1)])
     return np.repeat(np.tile([True, False], len(sizes)), counts.ravel())
 
 
-def _unmark_earliest(data: np.ndarray, marks: np.ndarray, length: int, spill: Spill) -> None:
+def _unmark_earliest(data: PagedArray, marks: PagedArray, length: int, pages: Pages) -> None:
     """Clear the mark of the first of each set of equal windows. A set may span many batches of suffixes."""
     earliest = none = len(data)
-    for positions, shared in sorted_suffixes(data, length, spill):
+    for positions, shared in sorted_suffixes(data, length, pages):
         windows = np.append(earliest, np.where(marks[positions], positions, none))
         least = np.minimum.reduceat(windows, np.append(0, np.flatnonzero(shared < length) + 1))
         finished, earliest = least[:-1], least[-1]

@@ -1,56 +1,180 @@
-"""Arrays and a priority queue that live on disk, for a task whose work may exceed its memory."""
+"""Arrays and a priority queue that overflow into a shared folder, for a task whose work may exceed its memory.
 
-import mmap
+Both are made of pages. A file holds one page, is written once and is read whole, which any file system can do.
+"""
+
+import uuid
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections import OrderedDict, deque
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from tempfile import TemporaryFile
+from functools import cached_property
+from itertools import count, pairwise
 
 import numpy as np
 from numpy.typing import DTypeLike
+from pyarrow.fs import FileSystem
+
+from gridharvest.llm.arrays import opens_run
 
 # A queue merges this many of its shortest runs once it has twice as many.
 FAN_IN = 16
-# A record of the queue: its key and its value.
-RECORD = np.dtype((np.int64, 2))
 
 
 @dataclass(frozen=True)
 class Spill:
-    """Where a task keeps its large arrays, and how many elements it holds in memory at a time.
+    """Where a task puts what exceeds its `memory` (in bytes), and how many elements it works on at a time.
 
-    The arrays are mapped files without a name in `folder`, so each vanishes with its last reference or with
-    the process, however that ends. Without a folder they stay in memory.
+    `folder` is a URI or path that PyArrow can open from every executor. Pages on their way to or from it take up to
+    `memory` again, and a `batch` about 1 kB per element.
     """
 
-    folder: str | None
+    folder: str
     batch: int = 1 << 15
+    memory: int = 32 << 20
+
+
+class Pages:
+    """A task's pages, of which the least recently used go to files. Leaving its `with` block removes these."""
+
+    def __init__(self, spill: Spill):
+        self.batch, self.page_bytes = spill.batch, 1 << (spill.memory // 4).bit_length() - 1
+        self.bytes_spilled = 0
+        self._spill, self._name, self._numbers = spill, uuid.uuid4().hex, count()
+        self._held: OrderedDict[int, np.ndarray] = OrderedDict()
+        self._held_bytes = 0
+        self._files: dict[int, tuple[str, np.dtype, tuple]] = {}
+
+    def __enter__(self) -> "Pages":
+        return self
 
-    def write(self, chunks: Iterable[np.ndarray], dtype: DTypeLike) -> np.ndarray:
-        """The chunks end to end, as one writable array."""
-        element = np.dtype(dtype).base
-        contents = (np.ascontiguousarray(chunk, element).reshape(-1).data for chunk in chunks)
-        if self.folder is None:
-            return np.frombuffer(bytearray().join(contents), dtype)
-        with TemporaryFile(dir=self.folder) as file:
-            file.writelines(contents)
-            file.flush()
-            return np.frombuffer(mmap.mmap(file.fileno(), 0) if file.tell() else bytearray(), dtype)
-
-    def zeros(self, size: int, dtype: DTypeLike) -> np.ndarray:
-        """A writable array of zeros."""
+    def __exit__(self, *_) -> None:
+        for number in [*self._held, *self._files]:
+            self.free(number)
+
+    def write(self, chunks: Iterable[np.ndarray], dtype: DTypeLike) -> "PagedArray":
+        """The chunks end to end, as one array."""
+        return PagedArray(self, chunks, np.dtype(dtype))
+
+    def zeros(self, size: int, dtype: DTypeLike) -> "PagedArray":
+        """An array of zeros."""
         return self.write((np.zeros(stop - first, dtype) for first, stop in self.ranges(size)), dtype)
 
     def ranges(self, size: int) -> list[tuple[int, int]]:
         """The batches of an array of this size, each as its first index and the one after its last."""
         return [(first, min(first + self.batch, size)) for first in range(0, size, self.batch)]
 
+    def add(self, page: np.ndarray) -> int:
+        """Keep a page, and return its number."""
+        self._hold(number := next(self._numbers), page)
+        return number
+
+    def get(self, number: int, to_change: bool = False) -> np.ndarray:
+        """A page. One that is got `to_change` must be changed before any other is asked for."""
+        if number in self._held:
+            self._held.move_to_end(number)
+        else:
+            path, dtype, shape = self._files[number]
+            with self._root[0].open_input_stream(path, compression=None) as file:
+                self._hold(number, np.frombuffer(file.read(), dtype).reshape(shape).copy())
+        if to_change:
+            self._remove_file(number)
+        return self._held[number]
+
+    def free(self, number: int) -> None:
+        """Forget a page."""
+        if number in self._held:
+            self._held_bytes -= self._held.pop(number).nbytes
+        self._remove_file(number)
+
+    def take(self, number: int) -> np.ndarray:
+        """A page, which is then forgotten."""
+        page = self.get(number)
+        self.free(number)
+        return page
+
+    @cached_property
+    def _root(self) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(self._spill.folder)
+
+    def _hold(self, number: int, page: np.ndarray) -> None:
+        while self._held and self._held_bytes + page.nbytes > self._spill.memory:
+            oldest, content = self._held.popitem(last=False)
+            self._held_bytes -= content.nbytes
+            if oldest not in self._files:
+                path = f"{self._root[1]}/{self._name}-{next(self._numbers)}"
+                with self._root[0].open_output_stream(path, compression=None) as file:
+                    self._files[oldest] = path, content.dtype, content.shape
+                    file.write(content)
+                self.bytes_spilled += content.nbytes
+        self._held[number] = page
+        self._held_bytes += page.nbytes
+
+    def _remove_file(self, number: int) -> None:
+        if number in self._files:
+            self._root[0].delete_file(self._files.pop(number)[0])
+
+
+class PagedArray:
+    """An array that is read and written by slices, or by arrays of positions with one visit to each of their pages."""
+
+    def __init__(self, pages: Pages, chunks: Iterable[np.ndarray], dtype: np.dtype):
+        self._pages, self._dtype, self._numbers, self._size = pages, dtype, [], 0
+        self._page_size = pages.page_bytes // dtype.itemsize
+        for page in _in_sizes_of(self._page_size, (np.asarray(chunk, dtype) for chunk in chunks)):
+            self._numbers.append(pages.add(page))
+            self._size += len(page)
+
+    def __del__(self) -> None:
+        for number in self._numbers:
+            self._pages.free(number)
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, where: slice | np.ndarray) -> np.ndarray:
+        if not isinstance(where, slice):
+            return self.take(where)
+        return np.concatenate([np.zeros(0, self._dtype), *(page[own] for page, own, _ in self._visits(where))])
+
+    def __setitem__(self, where: slice | np.ndarray, values: np.ndarray | int) -> None:
+        for page, own, places in self._visits(where, to_change=True):
+            page[own] = values[places] if np.ndim(values) else values
+
+    def take(self, positions: np.ndarray, view: Callable[[np.ndarray], np.ndarray] = np.asarray) -> np.ndarray:
+        """The elements at these positions, none of them negative, in some `view` of the pages."""
+        if len(self._numbers) == 1:
+            return view(self._pages.get(self._numbers[0]))[positions]
+        found = np.empty(len(positions), view(np.zeros(8, self._dtype)).dtype)
+        for page, own, places in self._visits(positions):
+            found[places] = view(page)[own]
+        return found
+
+    def _visits(self, where: slice | np.ndarray, to_change: bool = False) -> Iterator[tuple]:
+        """Each page concerned, the places in it, and which of those asked for they are."""
+        size = self._page_size
+        if isinstance(where, slice):
+            first, stop, _ = where.indices(self._size)
+            for start in range(first - first % size, stop if first < stop else 0, size):
+                low, high = max(first, start), min(stop, start + size)
+                page = self._pages.get(self._numbers[start // size], to_change)
+                yield page, slice(low - start, high - start), slice(low - first, high - first)
+        else:
+            indexes = (where >> size.bit_length() - 1).astype(np.min_scalar_type(len(self._numbers)))
+            order = np.argsort(indexes, kind="stable")
+            for low, high in pairwise([*np.flatnonzero(opens_run(indexes[order])), len(order)]):
+                places = order[low:high]
+                yield self._pages.get(self._numbers[indexes[places[0]]], to_change), where[places] & size - 1, places
+
 
 class SpillQueue:
-    """A priority queue of records with distinct keys. It keeps sorted runs on disk and pops in bulk."""
+    """A priority queue of records, which are rows of a distinct key and a value. It keeps sorted runs and pops in bulk.
+
+    Only the head of each run is in memory for sure.
+    """
 
-    def __init__(self, spill: Spill, runs: Iterable[np.ndarray] = ()):
-        self._spill = spill
+    def __init__(self, pages: Pages, runs: Iterable["_Run"] = ()):
+        self._pages = pages
         self._runs = list(runs)
 
     def __bool__(self) -> bool:
@@ -58,29 +182,63 @@ class SpillQueue:
 
     def least(self) -> int:
         """The least key, or the greatest possible one if the queue is empty."""
-        return min((int(run[0, 0]) for run in self._runs), default=np.iinfo(np.int64).max)
+        return min((int(run.head[0, 0]) for run in self._runs), default=np.iinfo(np.int64).max)
 
     def push(self, chunks: Iterable[np.ndarray]) -> None:
         """Add records whose keys ascend through all the chunks."""
-        if len(run := self._spill.write(chunks, RECORD)):
+        if run := _Run(self._pages, chunks):
             self._runs.append(run)
         if len(self._runs) >= 2 * FAN_IN:
             self._runs.sort(key=len)
-            shortest, self._runs = SpillQueue(self._spill, self._runs[:FAN_IN]), self._runs[FAN_IN:]
+            shortest, self._runs = SpillQueue(self._pages, self._runs[:FAN_IN]), self._runs[FAN_IN:]
             self.push(shortest.drain())
 
     def pop(self, limit: int) -> np.ndarray:
         """Remove and return some of the least records, in order: at least one, and at most `limit`."""
-        stride = max(1, limit // (4 * len(self._runs)))
+        heads, stride = [run.ahead(limit + 1) for run in self._runs], max(1, limit // (4 * len(self._runs)))
         # A sampled key stands for the `stride` records that begin with it.
-        samples = np.sort(np.concatenate([run[: limit + 1 : stride, 0] for run in self._runs]))
+        samples = np.sort(np.concatenate([head[::stride, 0] for head in heads]))
         last = samples[limit // stride] - 1 if len(samples) > limit // stride else np.iinfo(np.int64).max
-        counts = [bisect_right(run[:limit, 0], last) for run in self._runs]
-        records = np.concatenate([run[:count] for run, count in zip(self._runs, counts)])
-        self._runs = [run[count:] for run, count in zip(self._runs, counts) if count < len(run)]
+        records = np.concatenate([run.pop(bisect_right(run.head[:limit, 0], last)) for run in self._runs])
+        self._runs = [run for run in self._runs if run]
         return records.take(np.argsort(records[:, 0], kind="stable"), axis=0)
 
     def drain(self) -> Iterator[np.ndarray]:
         """Pop everything, batch by batch."""
         while self:
-            yield self.pop(self._spill.batch)
+            yield self.pop(self._pages.batch)
+
+
+class _Run:
+    """Sorted records: a `head`, which is empty only at the end, and pages of one batch each."""
+
+    def __init__(self, pages: Pages, chunks: Iterable[np.ndarray]):
+        blocks = _in_sizes_of(pages.batch, chunks)
+        self.head = next(blocks, np.zeros((0, 2), np.int64))
+        self._pages, self._rest = pages, deque(map(pages.add, blocks))
+
+    def __len__(self) -> int:
+        return len(self.head) + self._pages.batch * len(self._rest)
+
+    def ahead(self, size: int) -> np.ndarray:
+        while len(self.head) < size and self._rest:
+            self.head = np.concatenate([self.head, self._pages.take(self._rest.popleft())])
+        return self.head[:size]
+
+    def pop(self, size: int) -> np.ndarray:
+        """At most one record fewer than were last looked `ahead` to, so that the head stays filled."""
+        records, self.head = self.head[:size], self.head[size:]
+        return records
+
+
+def _in_sizes_of(size: int, chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same elements in new arrays of one size, but for a shorter last one."""
+    parts, room = [], size
+    for chunk in chunks:
+        while len(chunk) >= room:
+            yield np.concatenate([*parts, chunk[:room]])
+            parts, room, chunk = [], size, chunk[room:]
+        parts.append(chunk)
+        room -= len(chunk)
+    if room < size:
+        yield np.concatenate(parts)

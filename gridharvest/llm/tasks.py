@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 import gridharvest
 from gridharvest.session import overridden, tune
-from gridharvest.sources.files import put_file
+from gridharvest.sources.files import make_folder, put_file
 from gridharvest.workspace import checkpointed, new_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -69,6 +69,11 @@ def settled(rows: DataFrame) -> DataFrame:
         return checkpointed(rows.select("*"))
 
 
+def task_folder(spark: SparkSession, purpose: str) -> str:
+    """A new subfolder of the shared folder, as a URI that tasks can open with PyArrow."""
+    return make_folder(spark, new_folder(spark, purpose)).replace("s3a://", "s3://", 1)
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     root = Path(gridharvest.__file__).parent

@@ -3,6 +3,7 @@
 import random
 import re
 import tracemalloc
+from hashlib import sha256
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -10,10 +11,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 
+from gridharvest.llm import queries, spill
 from gridharvest.llm.induced_sorting import sorted_suffixes
 from gridharvest.llm.repeated_passages import remove_repeats, repeated_ranges
-from gridharvest.llm.spill import Spill, SpillQueue
+from gridharvest.llm.spill import Pages, Spill, SpillQueue
 from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import assert_same_rows, tuples
 
@@ -38,28 +41,55 @@ def brute_force(rows: list[tuple], length: int) -> dict[int, tuple[list[tuple],
     st.sampled_from([1, 5, 100]),
     st.sampled_from([3, 16, 1000]),
 )
-def test_suffixes_and_shared_bytes_are_right_for_any_batch_size(repeats, limit, batch):
+def test_suffixes_and_shared_bytes_are_right_for_any_batch_size(tmp_path_factory, repeats, limit, batch):
     text = b"".join(bytes(unit) * times for unit, times in repeats)
-    batches = sorted_suffixes(np.frombuffer(text, np.uint8), limit, Spill(None, batch))
+    with Pages(Spill(str(tmp_path_factory.getbasetemp()), batch, memory=1024 if limit > 5 else 128)) as pages:
+        batches = list(sorted_suffixes(np.frombuffer(text, np.uint8), limit, pages))
     order = sorted(range(len(text) + 1), key=lambda start: text[start:])
     expected = [(b, min(limit, len(commonprefix([text[a:], text[b:]])))) for a, b in pairwise(order)]
     assert [pair for positions, shared in batches for pair in zip(positions, shared)] == expected
 
 
-def test_sorting_takes_far_less_memory_than_the_suffix_array_and_leaves_no_files(tmp_path):
+class ObjectStore:
+    """Stands in for a file system that can only put, get and delete whole files, and never puts a name twice."""
+
+    def __init__(self):
+        self.local, self.names = LocalFileSystem(), set()
+        self.open_input_stream, self.delete_file = self.local.open_input_stream, self.local.delete_file
+
+    def from_uri(self, uri: str) -> tuple:
+        return self, uri.removeprefix("store:")
+
+    def open_output_stream(self, path: str, **options):
+        assert path not in self.names
+        self.names.add(path)
+        return self.local.open_output_stream(path, **options)
+
+
+def test_a_shard_of_several_times_the_memory_is_sorted_through_whole_files_and_leaves_none(tmp_path, monkeypatch):
+    monkeypatch.setattr(spill, "FileSystem", ObjectStore())
+    data = np.frombuffer(prose(random.Random(1), 30_000).encode() * 2, np.uint8)
+    with Pages(Spill(f"store:{tmp_path}", 8192, memory=len(data) // 3)) as pages:
+        repeats = sum(np.sum(shared == 100) for _, shared in sorted_suffixes(data, 100, pages))
+    assert repeats == len(data) // 2 - 99
+    assert pages.bytes_spilled > 16 * len(data) and not list(tmp_path.iterdir())
+
+
+def test_sorting_takes_far_less_memory_than_the_suffix_array(tmp_path):
     data = np.frombuffer(prose(random.Random(1), 30_000).encode() * 2, np.uint8)
     tracemalloc.start()
     try:
-        repeats = sum(np.sum(shared == 100) for _, shared in sorted_suffixes(data, 100, Spill(str(tmp_path), 2048)))
+        with Pages(Spill(str(tmp_path), 512, memory=1 << 18)) as pages:
+            repeats = sum(np.sum(shared == 100) for _, shared in sorted_suffixes(data, 100, pages))
         _, peak = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()
     assert repeats == len(data) // 2 - 99
-    assert peak < 8 * len(data) / 2 and not list(tmp_path.iterdir())
+    assert peak < 8 * len(data) / 2
 
 
 def test_the_queue_pops_in_order_and_within_its_limit_over_many_runs(tmp_path):
-    keys, queue = np.random.default_rng(1).permutation(5000), SpillQueue(Spill(str(tmp_path), 200))
+    keys, queue = np.random.default_rng(1).permutation(5000), SpillQueue(Pages(Spill(str(tmp_path), 200, 8000)))
     for run in np.split(keys, 100):
         queue.push([np.column_stack([np.sort(run), -np.sort(run)])])
     batches = list(queue.drain())
@@ -81,11 +111,11 @@ def test_copies_common_passages_and_periodic_texts_are_cut_exactly(spark):
 
 
 @pytest.mark.parametrize("length", [2, 11])
-def test_ranges_are_exact_over_many_shards_and_small_batches(spark, length):
+def test_ranges_are_exact_over_many_shards_and_small_batches(spark, tmp_path, length):
     chance = random.Random(length)
     rows = [(doc_id, "".join(chance.choices("aab" if length > 2 else "abcdefgé", k=doc_id))) for doc_id in range(60)]
     expected = [(doc_id, *span) for doc_id, (ranges, _) in brute_force(rows, length).items() for span in ranges]
-    assert_same_rows(repeated_ranges(documents(spark, rows), length, 500, Spill(None, 64)), expected)
+    assert_same_rows(repeated_ranges(documents(spark, rows), length, 500, Spill(str(tmp_path), 64, 1024)), expected)
 
 
 def test_whole_characters_stay_if_only_some_of_their_bytes_repeat(spark):
@@ -94,5 +124,20 @@ def test_whole_characters_stay_if_only_some_of_their_bytes_repeat(spark):
     assert tuples(remove_repeats(docs, 5, whole_characters=True), "string(kept)") == [("é12345é",), ("ĩü",)]
 
 
+def test_of_rows_that_share_an_id_the_least_text_counts(spark):
+    docs = documents(spark, [(1, "zzzzz abcde"), (1, "12345 vwxyz"), (2, "abcde-12345")])
+    assert tuples(repeated_ranges(docs, 5)) == [(2, 6, 11)]
+
+
+def test_the_report_on_the_sample_documents_equals_brute_force(spark, test_data):
+    rows = tuples(spark.read.parquet(str(test_data / "sf0.001" / "documents.parquet")), "doc_id", "text")
+    sizes = {doc_id: len((text or "").encode()) for doc_id, text in rows}
+    expected = [
+        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(ranges), sha256(kept).hexdigest())
+        for doc_id, (ranges, kept) in brute_force(rows, 100).items()
+    ]
+    assert_same_rows(queries.repeated_passages(spark, str(test_data / "sf0.001")), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
