@@ -1,26 +1,37 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-A vector's *terms* are its dimensions. Rows are dealt into shards and queries into groups, and a task searches one
-shard for one group, so neither side is broadcast. It cuts the shard into blocks of consecutive ids and keeps each
-term's extremes per block. A query visits the blocks by falling upper bound, scores them from their forward index,
-and stops when the bound is below its k-th score. How much that saves depends on the data: most for sparse or
-clustered vectors, next to nothing for dense ones in random order.
+A vector's *terms* are its dimensions. The rows are put in an order in which similar ones are neighbours, and ranges of
+that order are written once to the shared folder as *shards*, which are cut into small *blocks*. Both keep each term's
+extremes, whose sum bounds a query's scores in them.
+
+A task takes one group of similar queries and reads the shards where they lie, so no row is shuffled for a search. Each
+query gets a k-th score from its most promising shard first. It then visits only shards and blocks whose bound reaches
+that score, best first, and scores the blocks from their forward index. How much this saves depends on the data: most
+for sparse or clustered vectors, next to nothing for dense ones without structure.
 """
 
+import uuid
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import over
-from gridharvest.llm.arrays import expand, opens_run
-from gridharvest.llm.tasks import spread
+from gridharvest.llm.arrays import expand
+from gridharvest.llm.block_max import BLOCK_ROWS, LEAST_SCORE, BlockIndex, exact_type, upper_bounds
+from gridharvest.llm.similarity_order import HalvingTree, similar_order
+from gridharvest.llm.tasks import Batches, map_batches, task_folder, with_computed
+from gridharvest.workspace import measured, stored
 
-BLOCK_ROWS = 8
-# Components, of all its vectors together, in a shard and in a group of queries.
-SHARD_TERMS, GROUP_TERMS = 1 << 20, 1 << 17
-_LONG = np.iinfo(np.int64)
+# Components, of all its vectors together, in a shard, in a group of queries, and in the sample that orders the rows.
+SHARD_TERMS, GROUP_TERMS, SAMPLE_TERMS = 1 << 19, 1 << 18, 1 << 21
+_SHARDS_PER_TASK, _SHARDS_AT_ONCE = 8, 256
+
+_RESULTS = ["query_id", "rank", "vec_id", "score", "blocks_scored"]
 
 
 def quantised(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -40,79 +51,135 @@ def top_k(
     Both inputs have `vec_id` and an integer `vector`. The row with the query's own id is no candidate, and ties
     go to the smaller id. Components that are null or missing count as 0, and a score that a long can't hold
     counts as the nearest that it can. Rows without id or vector are left out; rows that share an id count once,
-    with the least of their vectors. Other columns are ignored.
+    with the least of their vectors. Other columns are ignored, and an empty input gives no rows.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1.")
-    (queries, groups), (rows, shards) = _dealt(queries, "group", group_terms), _dealt(rows, "shard", shard_terms)
-    queries = spread(queries.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard"), "group", "shard")
-    rows = spread(rows.selectExpr("*", f"explode(sequence(0L, {groups - 1})) AS group"), "group", "shard")
-    found = (
-        queries.groupBy("group", "shard")
-        .cogroup(rows.groupBy("group", "shard"))
-        .applyInArrow(lambda group, shard: _search(group, shard, k), "query_id long, vec_id long, score long")
-    )
-    rank = f"row_number() {over('query_id', order='score DESC, vec_id')}"
-    return found.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {k}")
-
-
-class BlockIndex:
-    """Vectors in blocks of consecutive ids, with each term's least and greatest weight in every block."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int = BLOCK_ROWS):
-        places = np.arange(ceil(len(ids) / block_rows) * block_rows).reshape(-1, block_rows)
-        self._filled = places < len(ids)
-        self._ids, self._forward = ids.take(places, mode="clip"), vectors.take(places, axis=0, mode="clip")
-        self._least, self._greatest = self._forward.min(axis=1), self._forward.max(axis=1)
-        self.blocks_scored = 0
-
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best rows, best first."""
-        bounds = _as_long(self._greatest @ np.maximum(query, 0) + self._least @ np.minimum(query, 0))
-        waiting, step = np.argsort(bounds)[::-1], k
-        ids, scores, kth = np.zeros(0, np.int64), np.zeros(0, np.int64), _LONG.min
-        # A block whose bound equals the k-th score may still win the tie. The steps grow to save calls.
-        while len(blocks := waiting[:step][bounds[waiting[:step]] >= kth]):
-            self.blocks_scored += len(blocks)
-            found = _as_long(np.tensordot(self._forward[blocks], query, 1))
-            good = (found >= kth) & self._filled[blocks] & (self._ids[blocks] != own_id)
-            ids, scores = np.append(ids, self._ids[blocks][good]), np.append(scores, found[good])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-            waiting, step, kth = waiting[step:], 2 * step, scores[-1] if len(best) == k else kth
-        return ids, scores
-
-
-def _dealt(vectors: DataFrame, part: str, terms: int) -> tuple[DataFrame, int]:
-    vectors = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector").dropna()
-    (parts,) = vectors.selectExpr(f"coalesce(ceil(sum(1 + size(vector)) / {terms}), 1)").first()
-    return vectors.selectExpr("*", f"pmod(xxhash64(vec_id), {parts}) AS {part}"), parts
-
-
-def _search(group: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    results = [np.zeros((3, 0), np.int64)]
-    if len(group) and len(shard):
-        (query_ids, queries), (ids, vectors) = _matrix(group), _matrix(shard)
-        terms = min(queries.shape[1], vectors.shape[1])
-        # The fastest type in which every partial sum is exact.
-        most = terms * np.prod([np.abs(side, dtype=float).max(initial=1) for side in (queries, vectors)])
-        exact = np.float32 if most < 2**24 else np.float64 if most < 2**53 else object
-        index = BlockIndex(ids, vectors[:, :terms].astype(exact))
-        for query_id, query in zip(query_ids, queries[:, :terms].astype(exact)):
-            results.append(np.stack(np.broadcast_arrays(query_id, *index.search(query, k, query_id))))
-    return pa.table(list(np.hstack(results)), ["query_id", "vec_id", "score"])
-
-
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids in ascending order, and their vectors filled up with zeros."""
-    ids, lists = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
+    return VectorIndex(rows, shard_terms).search(queries, k, group_terms).drop("blocks_scored")
+
+
+class VectorIndex:
+    """All rows in shards, for any number of searches. A sample decides their order, which changes no result."""
+
+    def __init__(self, rows: DataFrame, shard_terms: int = SHARD_TERMS):
+        spark, (rows, self.n_rows, longest, n_terms) = rows.sparkSession, _distinct_vectors(rows)
+        sample = rows.orderBy(F.xxhash64("vec_id")).limit(min(SAMPLE_TERMS // (longest + 1), 1 << 15)).toArrow()
+        self._tree = spark.sparkContext.broadcast(HalvingTree(_matrix(sample["vector"].combine_chunks())))
+        folder = task_folder(spark, "vectors")
+
+        def write(batches: Batches) -> Batches:
+            file_system, root = FileSystem.from_uri(folder)
+            for ids, vectors in _in_portions(batches, shard_terms):
+                order, name = similar_order(vectors, BLOCK_ROWS), uuid.uuid4().hex
+                with file_system.open_output_stream(f"{root}/{name}", compression="zstd") as file:
+                    file.write(np.column_stack([ids, vectors])[order])
+                yield pa.record_batch({"name": [name], "least": [vectors.min(0)], "greatest": [vectors.max(0)]})
+
+        # A shard counts once the directory names it, so those of failed attempts do no harm.
+        ordered = self._in_order(rows, n_terms / shard_terms / _SHARDS_PER_TASK)
+        directory = stored(map_batches(ordered, write, "name string, least array<long>, greatest array<long>"))
+        self._folder, self._directory = folder, [file.replace("s3a:", "s3:", 1) for file in directory.inputFiles()]
+
+    def search(self, queries: DataFrame, k: int, group_terms: int = GROUP_TERMS) -> DataFrame:
+        """As `top_k`, and with the number of `blocks_scored` for each query."""
+        if k < 1:
+            raise ValueError("k must be at least 1.")
+        (queries, _, _, n_terms), folder, directory = _distinct_vectors(queries), self._folder, self._directory
+
+        def search(batches: Batches) -> Batches:
+            for ids, vectors in _in_portions(batches, group_terms):
+                yield _Search(ids, vectors, k, folder, directory).results()
+
+        found = map_batches(self._in_order(queries, n_terms / group_terms), search, " long, ".join(_RESULTS) + " long")
+        return found.withColumn("rank", F.col("rank").cast("int"))
+
+    def _in_order(self, vectors: DataFrame, n_tasks: float) -> DataFrame:
+        """Ranges of similar vectors. The id spreads any number of equal ones over the tasks."""
+        tree, n_tasks = self._tree, max(ceil(n_tasks), vectors.sparkSession.sparkContext.defaultParallelism)
+
+        def leaves(lists: pa.Array) -> pa.Array:
+            return pa.array(tree.value.leaves(_matrix(lists)))
+
+        placed = with_computed(vectors, "leaf", "long", leaves, "vector")
+        return placed.repartitionByRange(n_tasks, "leaf", "vec_id").sortWithinPartitions("leaf", "vec_id")
+
+
+class _Search:
+    """One group of queries on its way through the shards, with each query's best rows so far."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, folder: str, directory: list[str]):
+        self._ids, self._queries, self._k, self._directory = ids, queries, k, directory
+        self._file_system, self._root = FileSystem.from_uri(folder)
+        self._best = [np.zeros((2, 0), np.int64)] * len(ids)
+        self._kth, self._blocks_scored = np.full(len(ids), LEAST_SCORE), np.zeros(len(ids), np.int64)
+
+    def results(self) -> pa.RecordBatch:
+        highest, seeds = np.full(len(self._ids), LEAST_SCORE), np.full(len(self._ids), "", object)
+        widths = {}
+        for name, width, bounds in self._shards():
+            if (is_higher := bounds > highest).any():
+                highest[is_higher], seeds[is_higher], widths[name] = bounds[is_higher], name, width
+        for name, width in widths.items():
+            self._visit(name, width, seeds == name)
+        for name, width, bounds in self._shards():
+            self._visit(name, width, (bounds >= self._kth) & (seeds != name))
+        rows = (
+            np.stack(np.broadcast_arrays(query_id, np.arange(best.shape[1]) + 1, *best, n_blocks))
+            for query_id, best, n_blocks in zip(self._ids, self._best, self._blocks_scored)
+        )
+        return pa.record_batch(list(np.hstack(list(rows))), _RESULTS)
+
+    def _shards(self) -> Iterator[tuple[str, int, np.ndarray]]:
+        """Each shard's name, width and bound for every query. Of those read together, the best come first."""
+        for file in self._directory:
+            for shards in filter(len, ds.dataset(file).to_batches(batch_size=_SHARDS_AT_ONCE, use_threads=False)):
+                extremes = _matrix(shards["least"]), _matrix(shards["greatest"])
+                least, greatest, queries = exact_type(*extremes, self._queries)
+                bounds, widths = upper_bounds(least, greatest, queries.T), shards["least"].value_lengths().to_pylist()
+                for place in np.argsort(~bounds.max(axis=1)).tolist():
+                    yield shards["name"][place].as_py(), widths[place], bounds[place]
+
+    def _visit(self, name: str, width: int, visitors: np.ndarray) -> None:
+        if not visitors.any():
+            return
+        with self._file_system.open_input_stream(f"{self._root}/{name}", compression="zstd") as file:
+            rows = np.frombuffer(file.read(), np.int64).reshape(-1, 1 + width)
+        vectors, queries = exact_type(rows[:, 1:], self._queries)
+        index = BlockIndex(rows[:, 0], vectors)
+        for query in np.flatnonzero(visitors).tolist():
+            best, n_blocks = index.search(queries[query], self._k, self._ids[query], self._best[query])
+            self._best[query], self._kth[query] = best, best[1, -1] if best.shape[1] == self._k else LEAST_SCORE
+            self._blocks_scored[query] += n_blocks
+
+
+def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, int, int, int]:
+    """One vector per id, stored, with their number, the most components of one, and those of all."""
+    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector").dropna()
+    sizes = {"n_rows": "count(*)", "longest": "max(size(vector))", "n_terms": "sum(1L + size(vector))"}
+    distinct, counts = measured(typed.groupBy("vec_id").agg(F.min("vector").alias("vector")), **sizes)
+    return stored(distinct), *(counts.get[name] or 0 for name in sizes)
+
+
+def _in_portions(batches: Batches, terms: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and matrix of consecutive rows, as many at a time as fit into so many terms, and at least one."""
+
+    def cut(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return rows["vec_id"].to_numpy(), _matrix(rows["vector"])
+
+    rows = None
+    for batch in batches:
+        rows = batch if rows is None else pa.concat_batches([rows, batch])
+        while True:
+            padded = np.maximum.accumulate(rows["vector"].value_lengths().to_numpy() + 1) * np.arange(1, len(rows) + 1)
+            if (size := max(np.searchsorted(padded, terms, "right"), 1)) >= len(rows):
+                break
+            yield cut(rows[:size])
+            rows = rows[size:]
+    if rows:
+        yield cut(rows)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """Vectors as rows of one width, filled up with zeros."""
     sizes = lists.value_lengths().to_numpy()
-    vectors = np.zeros((len(ids), max(sizes.max(), 1)), np.int64)
+    vectors = np.zeros((len(lists), sizes.max(initial=1)), np.int64)
     vectors[expand(sizes)] = lists.flatten().fill_null(0).to_numpy()
-    order = np.lexsort((*vectors.T[::-1], ids))
-    order = order[opens_run(ids[order])]
-    return ids[order], vectors[order]
-
-
-def _as_long(scores: np.ndarray) -> np.ndarray:
-    return (scores.clip(_LONG.min, _LONG.max) if scores.dtype == object else scores).astype(np.int64)
+    return vectors

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from gridharvest.llm.top_k import BLOCK_ROWS, BlockIndex, quantised, top_k
+from gridharvest.llm.block_max import BLOCK_ROWS, BlockIndex
+from gridharvest.llm.top_k import VectorIndex, quantised, top_k
 from tests.llm.support import with_clashes, with_odd_rows
 from tests.support import assert_same_rows, tuples
 
@@ -48,6 +50,27 @@ def test_most_blocks_of_sparse_vectors_are_never_scored():
     chance = np.random.default_rng(1)
     vectors = chance.integers(1, 100, (8000, 200)) * (chance.random((8000, 200)) < 0.02)
     index = BlockIndex(np.arange(8000), vectors)
-    ids, _ = index.search(vectors[0], k=5, own_id=-1)
+    (ids, _), blocks_scored = index.search(vectors[0], k=5, own_id=-1, best=np.zeros((2, 0), np.int64))
     assert ids.tolist() == np.argsort(-vectors @ vectors[0], kind="stable")[:5].tolist()
-    assert index.blocks_scored < 0.1 * 8000 / BLOCK_ROWS
+    assert blocks_scored < 0.1 * 8000 / BLOCK_ROWS
+
+
+def test_most_blocks_of_clustered_vectors_are_skipped_and_a_search_shuffles_only_its_queries(spark):
+    chance = np.random.default_rng(2)
+    vectors = chance.integers(-60, 60, (50, 32))[chance.integers(50, size=12_000)] + chance.integers(-6, 7, (12_000, 32))
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(12_000), "vector": vectors.tolist()}))
+    found = VectorIndex(rows, shard_terms=20_000).search(rows.where("vec_id % 50 = 0"), k=5)
+    expected = []
+    for query in range(0, 12_000, 50):
+        scores = vectors @ vectors[query]
+        best = [row for row in np.argsort(-scores, kind="stable")[:6].tolist() if row != query][:5]
+        expected += [(query, rank, row, int(scores[row])) for rank, row in enumerate(best, 1)]
+    results = found.collect()
+    assert_same_rows([row[:4] for row in results], expected)
+    assert np.mean([row.blocks_scored for row in results]) < 0.1 * 12_000 / BLOCK_ROWS
+    assert spark.read.parquet(*found.inputFiles()).count() == 240
+
+
+def test_of_rows_that_share_an_id_the_least_vector_counts(spark):
+    rows = spark.createDataFrame([(1, [1]), (2, [7]), (2, [3])], SCHEMA)
+    assert tuples(top_k(rows, rows, 5)) == [(1, 1, 2, 3), (2, 1, 1, 3)]
