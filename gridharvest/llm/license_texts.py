@@ -1,119 +1,196 @@
 """The wording that licences are recognised by."""
 
-NO_NOTICE, UNKNOWN = "none", "unknown"
+NO_NOTICE, UNKNOWN, PROPRIETARY = "none", "unknown", "proprietary"
+# A bare reservation of rights. It counts as proprietary, but yields to any licence that the same document grants.
+RESERVED = "reserved"
 
-# Customary notices and opening sentences of public licences, by family.
-TEMPLATES = {
-    "AGPL": [
-        "This work is licensed under the GNU Affero General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU Affero General Public License as published by the Free Software Foundation.",
-        "Released under the AGPL.",
-        "SPDX-License-Identifier: AGPL-3.0",
-    ],
-    "Apache": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License.",
-        "Released under the Apache 2.0 license.",
-        "SPDX-License-Identifier: Apache-2.0",
-    ],
+# The families, from those that allow most to those that allow least.
+STRICTNESS = [
+    [RESERVED],
+    ["public-domain"],
+    [UNKNOWN],
+    ["Apache", "BSD", "CC-BY", "ISC", "MIT"],
+    ["AGPL", "CC-BY-SA", "EPL", "GFDL", "GPL", "LGPL", "MPL"],
+    ["CC-BY-ND"],
+    ["non-commercial"],
+    ["CC-BY-NC"],
+    ["CC-BY-NC-SA"],
+    ["CC-BY-NC-ND"],
+    [PROPRIETARY],
+]
+
+# What public licences are called, by family.
+NAMES = {
+    "AGPL": ["AGPL", "AGPL-3.0", "GNU Affero General Public License", "GNU AGPL version 3"],
+    "Apache": ["Apache License", "Apache License, Version 2.0", "Apache-2.0", "Apache Software License"],
+    "BSD": ["BSD", "BSD License", "BSD-3-Clause", "2-Clause BSD License", "BSD-style license", "new BSD license"],
+    "CC-BY": ["CC BY", "CC-BY-4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC": ["CC BY-NC", "CC BY-NC 4.0 International License", "Attribution-NonCommercial license"],
+    "CC-BY-NC-ND": ["CC BY-NC-ND", "CC BY-NC-ND 4.0 International License", "Attribution-NonCommercial-NoDerivs"],
+    "CC-BY-NC-SA": ["CC BY-NC-SA", "CC BY-NC-SA 4.0 International License", "Attribution-NonCommercial-ShareAlike"],
+    "CC-BY-ND": ["CC BY-ND", "CC BY-ND 4.0 International License", "Attribution-NoDerivatives license"],
+    "CC-BY-SA": ["CC BY-SA", "CC BY-SA 4.0 International License", "Attribution-ShareAlike license"],
+    "EPL": ["EPL", "EPL-2.0", "Eclipse Public License"],
+    "GFDL": ["GFDL", "GFDL-1.3", "GNU Free Documentation License"],
+    "GPL": ["GPL", "GPL-2.0-or-later", "GNU General Public License", "GNU GPL version 3"],
+    "ISC": ["ISC", "ISC License", "ISC-style license"],
+    "LGPL": ["LGPL", "LGPL-2.1-only", "GNU Lesser General Public License", "GNU LGPL version 3"],
+    "MIT": ["MIT", "MIT License", "MIT-style license", "Expat license", "MIT/X11 license"],
+    "MPL": ["MPL", "MPL-2.0", "Mozilla Public License, v. 2.0"],
+    "public-domain": ["CC0", "CC0 1.0 Universal", "Unlicense", "public domain"],
+}
+# Licences outside all families. A question mark stands for any word.
+OTHER_NAMES = [
+    "? License",
+    "? ? license",
+    "? Public License, version 1",
+    "? Software License 1.0",
+    "Open ? License",
+    "Creative Commons license",
+    "? license agreement",
+]
+
+# Clauses by which licences are known without their name.
+CLAUSES = {
     "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met.",
-        "Distributed under the BSD 3-Clause License.",
-        "Licensed under the BSD License.",
-        "Use of this source code is governed by a BSD-style license.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ],
-    "CC-BY": [
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Licensed under CC BY 4.0.",
-        "SPDX-License-Identifier: CC-BY-4.0",
-    ],
-    "CC-BY-NC": [
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Licensed under CC BY-NC 4.0.",
-        "Available under CC BY-NC-SA 4.0.",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
-    ],
-    "CC-BY-ND": [
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
-        "Licensed under CC BY-ND 4.0.",
-        "SPDX-License-Identifier: CC-BY-ND-4.0",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Redistribution and use in source and binary forms are permitted provided that the following conditions",
     ],
-    "CC-BY-SA": [
-        "Text is available under the Creative Commons Attribution-ShareAlike License.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-        "Licensed under CC BY-SA 4.0.",
-        "SPDX-License-Identifier: CC-BY-SA-4.0",
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted"
     ],
-    "GPL": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation.",
-        "Released under the GPL.",
-        "Licensed under the GNU GPL.",
-        "SPDX-License-Identifier: GPL-2.0",
-    ],
-    "LGPL": [
-        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
-        "This library is free software; you can redistribute it and/or modify it under the terms of the "
-        "GNU Lesser General Public License as published by the Free Software Foundation.",
-        "Released under the LGPL.",
-        "SPDX-License-Identifier: LGPL-2.1",
-    ],
-    "MIT": [
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files, to deal in the Software without restriction.",
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "SPDX-License-Identifier: MIT",
-    ],
-    "MPL": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License.",
-        "SPDX-License-Identifier: MPL-2.0",
-    ],
-    "proprietary": [
-        "All rights reserved.",
-        "No part of this publication may be reproduced without the prior written permission of the publisher.",
-        "Unauthorized copying of this file is strictly prohibited.",
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "non-commercial": ["for non-commercial use only", "for non-commercial purposes", "for personal use only"],
+    PROPRIETARY: [
+        "No part of this ? may be reproduced",
+        "may not be reproduced",
+        "may not be copied",
+        "may not be redistributed",
+        "Unauthorized copying ? is strictly prohibited",
+        "Unauthorized reproduction ? is prohibited",
+        "Proprietary and confidential",
+        "confidential and proprietary",
     ],
     "public-domain": [
-        "This is free and unencumbered software released into the public domain.",
-        "This work is dedicated to the public domain.",
-        "Released under CC0 1.0.",
-        "SPDX-License-Identifier: CC0-1.0",
+        "This is free and unencumbered software released into the public domain",
+        "This ? is dedicated to the public domain",
+        "This ? is in the public domain",
+        "has been placed in the public domain",
     ],
+    RESERVED: ["All rights reserved"],
 }
 
-# The words that name a family. A template without them is a notice of an unknown licence.
-NAME_WORDS = (
-    "affero agpl apache attribution bsd cc cc0 commons creative general gnu gpl lesser lgpl mit mozilla mpl nc nd "
-    "noderivatives noncommercial sa sharealike"
-).split()
+# Ways of granting a licence, whose name goes in the braces.
+GRANTS = [
+    "Licensed under {}",
+    "Licensed under the {}",
+    "Released under the {}",
+    "Distributed under the {}, see the accompanying file for details",
+    "Published under a {}",
+    "Text is available under the {}; other terms may apply",
+    "This work is licensed under a {}",
+    "This project is licensed under the terms of the {}",
+    "This file is part of ? and is provided under the {}",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by "
+    "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "This program and the accompanying materials are made available under the terms of the {}",
+    "This is an open access article distributed under the {}, which permits use in any medium",
+    "This Source Code Form is subject to the terms of the {}",
+    'Licensed under the {} (the "License"); you may not use this file except in compliance with the License',
+    "The ? licenses this file to you under the {}",
+    "Use of this source code is governed by a {} that can be found in the LICENSE file",
+    "You should have received a copy of the {} along with this program",
+    "You may use, copy and share it according to the {}",
+    "Except where otherwise noted, content on this site is under {}",
+    "The code is covered by the {}",
+    "All content is offered under the conditions of the {}",
+    "Dual licensed under the ? or the {}",
+    "Licensed under either the {} or the ? at your choice",
+    "This package uses the {}",
+    "This library is {} licensed",
+    "Copyright (c) 2020 ?, {}",
+    "Photo by ? ({})",
+    "License: {}",
+    "SPDX-License-Identifier: {}",
+]
+# Ways of naming a licence without granting it.
+MENTIONS = [
+    "This software is not licensed under the {}",
+    "The images are not covered by the {}",
+    "It is no longer available under {}",
+    "What is the difference between the {} and other licenses",
+    "Can I sell a program that has the {}",
+    "The {} is one of the most popular licenses",
+    "The {} was written in 1990 by a lawyer",
+    "It is compatible with the {}",
+    "This article explains how the {} works",
+    "A court ruled that the company had violated the {}",
+    "Many people prefer the {} because it is short",
+    "We discussed whether to switch to the {}",
+]
+# Ordinary sentences with words that notices have too.
+PLAIN_TEXTS = [
+    "She renewed her driving license and was released from work early",
+    "The ? has a license to sell ?, and a licensed doctor is available",
+    "A license is required to hunt or drive",
+    "The Apache web server is widely used, and version 2 of the software is free",
+    "Apache ? 2.0 was released under a new name",
+    "Researchers at MIT published the source code of the program",
+    "The library is open to the general public, subject to the following conditions",
+    "All seats are reserved, and human rights are part of the program",
+    "The creative work of the foundation is available in this form only",
+    "Permission was granted to copy the files under the old terms",
+    "You may convey the work under this License, and must keep a copy of the License",
+    "The domain of a non-commercial radio station is public",
+    "Wir kommen mit dem Zug und gehen mit der Zeit",
+    "It runs on Linux and BSD systems",
+    "Please cc me on your personal mail by noon",
+]
+# Everyday words that say nothing about a licence when they stand alone.
+AMBIGUOUS_WORDS = ["mit", "apache", "cc", "expat", "isc", "license", "attribution"]
 
-# Examples of the two classes that are no family.
-COUNTER_EXAMPLES = {
-    UNKNOWN: [
-        "This program is made available under the terms of the Eclipse Public License.",
-        "Distributed under the Boost Software License, Version 1.0.",
-        "This font is licensed under the Open Font License.",
-        "See the LICENSE file for the license terms.",
-        "Use is subject to the end user license agreement.",
-    ],
-    NO_NOTICE: [
-        "She renewed her driving license and was released from work early.",
-        "The Apache web server is widely used, and version 2 of the software is free.",
-        "Researchers at MIT published the source code of the program.",
-        "The library is open to the general public, subject to the following conditions.",
-        "All seats are reserved, and human rights are part of the program.",
-        "The creative work of the foundation is available in this form only.",
-        "Permission was granted to copy the files under the old terms.",
-        "Wir kommen mit dem Zug und gehen mit der Zeit.",
-    ],
-}
+# A paragraph is read only if a word in it begins in one of these ways.
+CUES = (
+    r"(?:un)?licen|permi[st]|prohibit|rights|propriet|(?:non)?commerci|personal|domain|creative|redistrib|reproduc"
+    r"|copied|attribution|apache|[al]?gpl|(?:mit|bsd|isc|mpl|epl|gfdl|cc0?)\b"
+)
 
-# N-grams that consist of such words and of numbers alone say nothing about licences.
-STOP_WORDS = "a and any are as be by can for in into is it no not of or that the this to v was with you".split()
+_IN_CC_NAME = r"(?<=\b(?:cc|by|attribution|noncommercial|noderivatives|sa|nd|0) )"
+# One spelling for each term, applied in this order to lower-case words between single spaces. A version becomes "0".
+SPELLINGS = {
+    "licens": r"licenc",
+    "unauthorized": r"unauthorised",
+    "cc": r"creative ?commons(?: org licenses| licenses?(?= attribution| by))?",
+    "cczero": r"\bcc (?:0|zero|org publicdomain zero)\b",
+    "gpl": r"gplv\b|general public(?= licens)",
+    "0": r"\b(?:(?:v|version) )?\d+\b(?: \d+\b)*+",
+    "lgpl": r"\b(?:lesser|library) (?:gnu )?gpl\b",
+    "agpl": r"\baffero (?:gnu )?gpl\b",
+    "gfdl": r"\bfree documentation(?= licens)",
+    "mpl": r"\bmozilla public\b",
+    "epl": r"\beclipse public\b",
+    "noncommercial": (
+        rf"\b(?:(?:non?|nicht) ?|(?:not|pas|keine|except|excluding) (?:\w+ ){{0,4}})[ck]omm?er[cz]i\w+|{_IN_CC_NAME}nc\b"
+    ),
+    "noderivatives": rf"\b(?:non? ?deriv\w*(?: works)?|pas de modification|keine bearbeitung\w*)|{_IN_CC_NAME}nd\b",
+    "sharealike": rf"\b(?:share ?alike|partage dans|weitergabe unter)\b|{_IN_CC_NAME}sa\b",
+    "attribution": r"(?<=\bcc )by\b|\bby(?= (?:noncommercial|noderivatives|sharealike))",
+    "ungranted": (
+        r"(?:\b(?:not|never|neither|no longer|formerly|previously)|n t)(?: \w+){0,3}? "
+        r"(?:under|licensed(?: under)?|covered by|governed by|subject to|in the(?= public))\b"
+    ),
+}
+# N-grams, in those spellings, that narrow or deny a grant. No template that lacks one confirms a statement with it.
+RESTRICTIONS = [
+    "noncommercial",
+    "noderivatives",
+    "sharealike",
+    "ungranted",
+    "personal use",
+    "use only",
+    "purposes only",
+    "only for",
+    "commons clause",
+    "additional restrictions",
+]

@@ -1,124 +1,162 @@
 """Licence notices, found by a paragraph classifier and confirmed against templates, in Spark SQL alone.
 
-The classifier is a multinomial logistic regression on the words and word pairs of a paragraph. Besides the families
-it knows ordinary text and notices of unknown licences. Held-out examples calibrate it: they set a temperature, and
-the probability that a family must reach so that hardly any other text passes for one.
+A paragraph is read statement by statement, so that each of several notices is judged on its own words. The classifier
+is a logistic regression on words and word pairs, with one probability per family and one for unknown licences.
+Wordings that are held out whole calibrate it: they set a temperature, and the probability that a class must reach.
 
-A paragraph that holds templates of several families is classified again for each, without the others' n-grams.
+A predicted family is confirmed in both directions: the statement must hold most of one of its templates, and that
+template all of the statement's restrictions. A notice without a confirmed family is unknown.
 """
 
 import json
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import let, named, occurrences, once, quoted
-from gridharvest.llm.license_texts import COUNTER_EXAMPLES, NAME_WORDS, NO_NOTICE, STOP_WORDS, TEMPLATES, UNKNOWN
+from gridharvest.functions.expressions import let, named, once, over, quoted
+from gridharvest.llm import license_texts as texts
+from gridharvest.llm.license_texts import NO_NOTICE, PROPRIETARY, RESERVED, UNKNOWN
 from gridharvest.session import tune
-from gridharvest.workspace import checkpointed
+from gridharvest.workspace import stored
 
-# Training examples made from each template, of which every fourth is held out.
-VARIANTS = 16
-# The share of held-out examples without a family that may pass for one.
-FALSE_ACCEPTANCE = 0.01
-TEMPERATURES = [0.5, 0.7, 1.0, 1.4, 2.0]
-# A family is confirmed if the paragraph holds this share of the n-grams of one of its templates.
-CONFIRMING_SHARE = 0.6
+TEMPLATES = {name: texts.NAMES.get(name, []) + texts.CLAUSES.get(name, []) for name in texts.NAMES | texts.CLAUSES}
+# A family is confirmed if the statement holds this share of the n-grams of one of its templates.
+CONFIRMING_SHARE = 0.75
+# The most weights that a model has, whatever it learns from.
+MAX_FEATURES = 1 << 18
+# Calibration chooses among these, and counts a false notice as this many missed ones.
+TEMPERATURES, LEAST_PROBABILITIES, FALSE_NOTICE_COST = [0.7, 1.0, 1.4, 2.0, 3.0], [0.3, 0.4, 0.5, 0.6, 0.7, 0.8], 2
 
 # A paragraph ends at a blank line, at a line break after the end of a sentence, or before a line with an SPDX tag.
 # So wrapped lines stay together.
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r#*/]*\n|(?=[ \t#*/]*SPDX))"
+STATEMENT_BREAK = r"(?<=[.!?])\s++(?=\p{Lu})|\s(?=SPDX)"
 
-# The numbers of the two classes that come before the families.
-_NO_NOTICE, _UNKNOWN = 0, 1
+_STATEMENT = ["doc_id", "paragraph", "statement"]
+# The families that are themselves restrictions, so that a further one doesn't speak against them.
+_RESTRICTIVE = quoted(PROPRIETARY, RESERVED, "non-commercial")
+# What a question mark that stands for any word becomes while the other signs are removed.
+_GAP = "GAP"
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Per class: a bias, a weight for each n-gram, and templates as numbers of n-grams. Its size follows from the
-    templates alone, whatever the corpus. `name_words` are the words that name a family.
-    """
+    """Stored tables of each `family`: its `weight` for each `gram`, and the grams of each `template`."""
 
-    grams: list[str]
-    classes: list[str]
-    biases: list[float]
-    weights: list[list[float]]
-    templates: list[list[list[int]]]
-    name_words: list[str]
-    temperature: float = 1.0
-    least_probability: float = 0.5
+    weights: DataFrame
+    templates: DataFrame
+    temperature: float
+    least_probability: float
 
 
 def train_licenses(
-    spark: SparkSession, templates: dict[str, list[str]] = TEMPLATES, name_words: list[str] = NAME_WORDS
+    spark: SparkSession, labelled: DataFrame | None = None, templates: dict[str, list[str]] = TEMPLATES
 ) -> LicenseModel:
-    """Learn the families of `templates` from variants of them, in which words are missing or names are masked."""
-    classes, listed = [NO_NOTICE, UNKNOWN, *templates], {**COUNTER_EXAMPLES, **templates}
-    records = [{"label": classes.index(name), "text": text} for name, texts in listed.items() for text in texts]
-    originals = tune(spark).sql(f"SELECT inline({_constant(records, 'array<struct<label: int, text: string>>')})")
-    originals = originals.selectExpr("*", f"{_words('text')} AS words")
-    telling = f"exists(split(gram, ' '), word -> word NOT IN ({quoted(*STOP_WORDS)}) AND word NOT RLIKE '^[0-9]+$')"
-    grams = sorted(gram for (gram,) in _grams(originals).where(telling).distinct().collect())
-
-    examples = checkpointed(_features(_variants(originals, name_words), grams, "label", "text", "variant"))
-    indicators = F.expr(f"transform(sequence(0, {len(grams) - 1}), gram -> double(array_contains(found, gram)))")
-    training = examples.where("variant % 4 != 3").select("label", array_to_vector(indicators).alias("features"))
-    fitted = LogisticRegression(family="multinomial", regParam=3e-4, standardization=False, maxIter=40).fit(training)
-    intact = examples.where(f"variant = 0 AND label > {_UNKNOWN}").orderBy("text").collect()
-    model = LicenseModel(
-        grams,
-        classes,
-        fitted.interceptVector.toArray().tolist(),
-        fitted.coefficientMatrix.toArray().tolist(),
-        [[row.found for row in intact if row.label == label] for label in range(len(classes))],
-        name_words,
+    """Learn the families of `templates` from the `built_in_examples`, and from any `labelled` ones.
+
+    These have a `text` and a `family`, which may also be "unknown" or "none". Rows with a null are ignored.
+    """
+    examples = built_in_examples(tune(spark))
+    if labelled is not None:
+        examples = examples.union(labelled.selectExpr("text", "family", "text AS wording").dropna())
+    classes = [UNKNOWN, *templates]
+    trials = stored(
+        examples.repartition(spark.sparkContext.defaultParallelism)
+        .selectExpr("family AS own", "pmod(crc32(wording), 4) <=> 0 AS held_out", once(grams=_grams("text")))
+        .selectExpr("*", f"explode(array({quoted(*classes)})) AS family")
+        .selectExpr("monotonically_increasing_id() AS trial", "*", "double(family = own) AS label")
     )
-    return _calibrated(model, examples.where("variant % 4 = 3"))
+    calibration = _calibrated(_fit(trials.where("NOT held_out"), classes), trials.where("held_out"))
+    listed = [{"family": family, "text": text} for family, own in templates.items() for text in own]
+    template_grams = (
+        _table(spark, listed, "family: string, text: string")
+        .selectExpr("family", "text AS template", once(grams=f"filter({_grams('text')}, gram -> gram RLIKE '^[^0]+$')"))
+        .selectExpr("family", "template", "size(grams) AS n_grams", "explode(grams) AS gram")
+    )
+    return LicenseModel(_fit(trials, classes), stored(template_grams), *calibration)
+
+
+def built_in_examples(spark: SparkSession, variants: int = 16) -> DataFrame:
+    """`text`, `family` and `wording` of statements made from names and ways of putting them, with some words lost."""
+    names = [(family, name) for family, own in {**texts.NAMES, UNKNOWN: texts.OTHER_NAMES}.items() for name in own]
+    records = [(frame, frame, name, family) for frame in texts.GRANTS for family, name in names]
+    records += [(frame, frame, name, NO_NOTICE) for frame in texts.MENTIONS for _, name in names]
+    # A name of one word is known by its neighbours, so it needs every frame. For the others, half of them do.
+    records = [record for record in records if record[2].isalpha() or crc32(repr(record).encode()) % 101 < 50]
+    # Titles and clauses have no wording, and so are never held out: they can't be guessed from others.
+    records += 3 * [(None, "{}", name, family) for family, name in names if family != UNKNOWN and "icense" in name]
+    whole = [(family, text) for family, own in {**texts.CLAUSES, NO_NOTICE: texts.PLAIN_TEXTS}.items() for text in own]
+    whole += 2 * [(NO_NOTICE, word) for word in texts.AMBIGUOUS_WORDS]
+    records += variants * [(None, text, "", family) for family, text in whole]
+    fields = ["wording", "frame", "name", "family"]
+    numbered = [{"number": number, **dict(zip(fields, record))} for number, record in enumerate(records)]
+    rows = _table(spark, numbered, f"number: int, {': string, '.join(fields)}: string")
+    is_lost = f"pmod(xxhash64(number, place), 100) < 15 AND word NOT RLIKE {quoted('[{]|^no|^longer')}"
+    worn = f"array_join(transform(split(frame, ' '), (word, place) -> IF({is_lost}, '?', word)), ' ')"
+    stray = f"get(array({quoted(*texts.AMBIGUOUS_WORDS)}), pmod(hash(number), {4 * len(texts.AMBIGUOUS_WORDS)}))"
+    text = f"concat_ws(' ? ', replace({worn}, {quoted('{}')}, name), {stray}) AS text"
+    return rows.selectExpr(text, "family", "wording")
 
 
 def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row per family of a paragraph: `doc_id`, `paragraph` (from 0), `family`, `probability`, `similarity`.
+    """One row per family of a statement: `doc_id`, `paragraph` and `statement` (from 0), `family`, its `probability`,
+    the `similarity` with its nearest template, and its `strictness`, which is higher the less it allows.
 
-    A family must be the likeliest class, be likely enough and be confirmed. A paragraph with a notice but no such
-    family has one row, `unknown`, with the figures of its likeliest class. A null text has no paragraphs. Rows without
-    `doc_id` are left out, and rows that share one are read as one document. Other columns are ignored. Only the
-    n-grams that the model knows are shuffled.
+    A statement with a notice but no confirmed family has one row, `unknown`, with the figures of its likeliest class.
+    A null text has no paragraphs, and an empty table gives no rows. A text of any length is read whole, in a few times
+    its size. Rows without `doc_id` are left out, and rows that share one are read as one document, in which equal
+    statements at the same place count once. Other columns are ignored. Only statements with a cue word are shuffled.
     """
-    paragraphs = docs.where("doc_id IS NOT NULL").selectExpr(
-        "doc_id", f"posexplode(split(text, {quoted(PARAGRAPH_BREAK)})) AS (paragraph, wording)"
+    has_cue = f"RLIKE {quoted(rf'(?<![a-z])(?:{texts.CUES})')}"
+    statements = stored(
+        docs.where("doc_id IS NOT NULL")
+        .selectExpr("doc_id", f"posexplode_outer(split(text, {quoted(PARAGRAPH_BREAK)})) AS (paragraph, whole)")
+        .where(f"lower(whole) {has_cue}")
+        .selectExpr("doc_id", "paragraph", f"posexplode(split(whole, {quoted(STATEMENT_BREAK)})) AS (statement, text)")
+        .where(f"lower(text) {has_cue}")
+        .distinct()
+        .selectExpr(*_STATEMENT, "xxhash64(text) AS version", once(grams=_grams("text")))
+        .selectExpr("*", f"size(array_intersect(grams, array({quoted(*texts.RESTRICTIONS)}))) AS n_restrictions")
+    )
+    key = [*_STATEMENT, "version"]
+    grams = statements.selectExpr(*key, "n_restrictions", "explode(grams) AS gram")
+    probability = named(probability=_sigmoid("sum(weight)", model.temperature))
+    predicted = grams.join(model.weights, "gram").groupBy(*key, "family").agg(*probability)
+    explains = f"count_if(gram IN ({quoted(*texts.RESTRICTIONS)})) = n_restrictions OR family IN ({_RESTRICTIVE})"
+    compared = (
+        grams.join(model.templates, "gram")
+        .groupBy(*key, "n_restrictions", "family", "template", "n_grams")
+        .agg(*named(share="count(*) / n_grams", explains=explains))
+        .groupBy(*key, "family")
+        .agg(*named(similarity="max(share)", confirmed=f"bool_or(explains AND share >= {CONFIRMING_SHARE})"))
     )
-    paragraphs = paragraphs.selectExpr("doc_id", "paragraph", once(words=_words("wording")))
-    templates = _constant(model.templates, "array<array<array<int>>>")
-    shares = f"transform({templates}[best], grams -> size(array_intersect(grams, found)) / size(grams))"
-    confirmed = f"probability >= {model.least_probability} AND similarity >= {CONFIRMING_SHARE}"
-    family = f"if({confirmed}, array({quoted(*model.classes)})[best], {quoted(UNKNOWN)})"
-    known = f"filter(notices, notice -> notice.family != {quoted(UNKNOWN)})"
-    chosen = f"if(size({known}) > 0, {known}, filter(notices, notice -> notice.reading.whole))"
+    ranks = ", ".join(f"{quoted(name)}, {rank}" for rank, names in enumerate(texts.STRICTNESS) for name in names)
     return (
-        _classified(_readings(_features(paragraphs, model.grams, "doc_id", "paragraph"), model), model)
-        .where(f"best != {_NO_NOTICE}")
-        .selectExpr("*", "probabilities[best] AS probability", f"coalesce(array_max({shares}), 0) AS similarity")
-        .groupBy("doc_id", "paragraph", *named(family=family))
-        .agg(*named(reading="min(struct(whole, probability, similarity))"))
-        .groupBy("doc_id", "paragraph")
-        .agg(*named(notices="collect_list(struct(family, reading))"))
-        .selectExpr("doc_id", "paragraph", f"inline({chosen})")
-        .select("doc_id", "paragraph", "family", "reading.probability", "reading.similarity")
+        predicted.where(f"probability >= {model.least_probability}")
+        .join(compared, [*key, "family"], "left")
+        .fillna({"similarity": 0.0, "confirmed": False})
+        .selectExpr("*", f"row_number() {over(*key, order='confirmed DESC, probability DESC, family')} AS place")
+        .where("confirmed OR place = 1")
+        .withColumn("family", F.expr(f"IF(confirmed, family, {quoted(UNKNOWN)})"))
+        .withColumn("strictness", F.expr(f"coalesce(try_element_at(map({ranks}), family), {len(texts.STRICTNESS)})"))
+        .replace(RESERVED, PROPRIETARY, "family")
+        .select(*_STATEMENT, "family", "probability", "similarity", "strictness")
     )
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """One row per document: `doc_id`, `license`, its `probability`, all its `families`, and `n_notices`.
 
-    `license` is the likeliest confirmed family (the last by name in a tie), or else `unknown` if there is a notice,
-    or else `none`, which has no probability. `families` is sorted and joined by commas. Odd rows are treated as in
-    `find_notices`.
+    `license` is the strictest family (the first to be named of equally strict ones), or else `none`, which has no
+    probability. `families` is sorted and joined by commas; an unknown notice beside a licence shows only there. Odd
+    rows, long texts and empty tables are treated as in `find_notices`.
     """
     summary = named(
-        chosen=f"max(struct(family != {quoted(UNKNOWN)}, probability, family))",
+        chosen="min_by(struct(family, probability), struct(-strictness, paragraph, statement, -probability, family))",
         families="array_join(sort_array(collect_set(family)), ',')",
         n_notices="count(*)",
     )
@@ -133,108 +171,51 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     )
 
 
-def _constant(value: list, data_type: str) -> str:
-    return f"from_json({quoted(json.dumps(value), data_type)})"
+def _table(spark: SparkSession, records: list[dict], fields: str) -> DataFrame:
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")))
 
 
-def _words(text: str) -> str:
-    return rf"regexp_extract_all(replace(lower({text}), 'licence', 'license'), '[\\p\{{L}}0-9]+', 0)"
-
-
-def _variants(originals: DataFrame, name_words: list[str]) -> DataFrame:
-    """Each text with a few words blanked (none in variant 0), then with its names masked, then as stray words."""
-    is_name, draw = f"word IN ({quoted(*name_words)})", "pmod(xxhash64(text, variant, place), 100)"
-    worn = f"transform(words, (word, place) -> if(variant > 0 AND {draw} < 12 AND NOT {is_name}, '?', word))"
-    names_family = f"exists(words, word -> {is_name}) AND label > {_UNKNOWN}"
-    masked = f"if({names_family}, transform(worn, word -> if({is_name}, '?', word)), NULL)"
-    stray = f"flatten(transform(words, (word, place) -> array(if({draw} * size(words) < 150, word, '?'), '?')))"
-    labelled = f"label, worn, {_UNKNOWN}, {masked}, {_NO_NOTICE}, {stray}"
-    return (
-        originals.selectExpr("*", f"explode(sequence(0, {VARIANTS - 1})) AS variant")
-        .selectExpr("*", f"{worn} AS worn")
-        .selectExpr("text", "variant", f"stack(3, {labelled}) AS (label, words)")
-    )
-
+def _grams(text: str) -> str:
+    """The distinct words and word pairs, in standard spellings, and the empty n-gram that carries a class's bias.
 
-def _grams(paragraphs: DataFrame, *keys: str) -> DataFrame:
-    placed = paragraphs.selectExpr(*keys, "words", "posexplode(words) AS (place, word)")
-    return placed.selectExpr(*keys, "explode(array(word, concat(word, ' ', get(words, place + 1)))) AS gram")
-
-
-def _features(paragraphs: DataFrame, grams: list[str], *keys: str) -> DataFrame:
-    """The sorted numbers of the known n-grams, as `found`, and all their `uses`, for each paragraph that has any."""
-    known = paragraphs.sparkSession.sql(f"SELECT posexplode({_constant(grams, 'array<string>')}) AS (number, gram)")
-    matches = _grams(paragraphs, *keys).join(F.broadcast(known), "gram")
-    uses = matches.groupBy(*keys).agg(*named(uses="collect_list(number)"))
-    return uses.selectExpr("*", once(found="sort_array(array_distinct(uses))"))
-
-
-def _readings(features: DataFrame, model: LicenseModel) -> DataFrame:
-    """Each paragraph as a `whole` and, if it holds several families, once for each without the others' n-grams."""
-    templates = _constant(model.templates, "array<array<array<int>>>")
-    own = "flatten(filter(held, template -> template.label = label).grams)"
-    others = f"flatten(transform(array_remove(labels, label), other -> flatten({templates}[other])))"
-    rest = f"array_except(found, array_except({others}, {own}))"
-    apart = f"transform(if(size(labels) > 1, labels, array()), label -> struct(false AS whole, {rest} AS found))"
-    return (
-        features.selectExpr("*", once(held=_held_templates(model)))
-        .selectExpr("*", once(labels="array_distinct(held.label)"))
-        .selectExpr("doc_id", "paragraph", f"inline(array_append({apart}, struct(true AS whole, found)))")
-    )
-
-
-def _held_templates(model: LicenseModel) -> str:
-    """The templates whose name, and enough of whose n-grams, a paragraph holds.
-
-    A name that is part of longer ones, as CC BY is of CC BY-NC, counts only if it is used more often than they are.
+    A question mark between spaces is no word, but keeps its neighbours from forming a pair.
     """
-    naming = {number for number, gram in enumerate(model.grams) if set(gram.split()) & set(model.name_words)}
-    records = []
-    for label, templates in enumerate(model.templates):
-        for grams in templates:
-            words = [gram for gram in grams if model.grams[gram] in model.name_words]
-            name = [gram for gram in grams if gram in naming] or grams
-            pairs = [[gram for gram in grams if model.grams[word] in model.grams[gram].split()] for word in words]
-            pairs = [[gram for gram in own if gram not in words] for own in pairs]
-            records.append({"label": label, "grams": grams, "name": name, "words": words, "pairs": pairs})
-    fields = "label: int, grams: array<int>, name: array<int>, words: array<int>, pairs: array<array<int>>"
-    listed = _constant(records, f"array<struct<{fields}>>")
-    # A stray word is no part of a name: each must stand in one of the template's word pairs.
-    is_held = f"""size(found) / size(own.grams) >= {CONFIRMING_SHARE}
-        AND forall(own.pairs, pairs -> arrays_overlap(found, pairs))
-        AND size(array_intersect(own.grams, found)) / size(own.grams) >= {CONFIRMING_SHARE}"""
-    in_pairs = f"array_max(transform(own.pairs[place], pair -> {occurrences('uses', 'pair')}))"
-    word_uses = f"transform(own.words, (word, place) -> least({occurrences('uses', 'word')}, {in_pairs}))"
-    n_uses = f"coalesce(array_min({word_uses}), 1)"
-    described = f"""struct(own.label AS label, own.grams AS grams, own.words AS words,
-        array_intersect(own.name, found) AS name, {n_uses} AS n_uses)"""
-    is_longer = """other.label != own.label AND size(other.words) > size(own.words)
-        AND size(array_except(own.name, flatten(filter(matches, kin -> kin.label = other.label).name))) = 0"""
-    longest = f"filter(matches, own -> NOT exists(matches, other -> {is_longer}))"
-    longer = f"transform(filter(longest, other -> {is_longer}), other -> array(other.label, other.n_uses))"
-    n_longer = f"aggregate(array_distinct({longer}), 0, (sum, other) -> sum + other[1])"
-    matches = f"transform(filter({listed}, own -> {is_held}), own -> {described})"
-    return let("matches", matches, let("longest", longest, f"filter(matches, own -> own.n_uses > {n_longer})"))
-
-
-def _classified(features: DataFrame, model: LicenseModel) -> DataFrame:
-    """Add each class's log odds and `probabilities`, and the number of the `best` class."""
-    weights, biases = _constant(model.weights, "array<array<double>>"), _constant(model.biases, "array<double>")
-    logits = f"zip_with({weights}, {biases}, (own, bias) -> aggregate(found, bias, (sum, gram) -> sum + own[gram]))"
-    best = "int(array_position(logits, array_max(logits))) - 1"
-    return features.selectExpr("*", once(logits=logits)).selectExpr(
-        "*", f"{best} AS best", f"transform(logits, own -> {_softmax('own', model.temperature)}) AS probabilities"
+    marked = f"regexp_replace(lower({text}), {quoted(r'(?<![^ ])[?](?![^ ])')}, '{_GAP}')"
+    spelt = f"regexp_replace({marked}, {quoted(r'[^\p{L}\d]+|(?<=\p{L})(?=\d)')}, ' ')"
+    for spelling, pattern in texts.SPELLINGS.items():
+        spelt = f"regexp_replace({spelt}, {quoted(pattern, spelling)})"
+    pairs = "transform(slice(words, 2, size(words)), (word, place) -> concat(words[place], ' ', word))"
+    grams = f"filter(array_distinct(concat(array(''), words, {pairs})), gram -> NOT contains(gram, '{_GAP}'))"
+    return let("words", f"split(trim({spelt}), ' ')", grams)
+
+
+def _fit(trials: DataFrame, classes: list[str]) -> DataFrame:
+    """One regression for all classes. Each n-gram has a weight that they share, and one of each class's own."""
+    features = "flatten(transform(grams, gram -> array(concat('|', gram), concat(family, '|', gram)))) AS names"
+    rows = trials.selectExpr("label", features)
+    counter = CountVectorizer(inputCol="names", outputCol="features", vocabSize=MAX_FEATURES, minDF=2).fit(rows)
+    regression = LogisticRegression(regParam=2e-6, standardization=False, fitIntercept=False, maxIter=60, tol=1e-5)
+    weights = regression.fit(counter.transform(rows)).coefficients.toArray().round(3).tolist()
+    records = [{"name": name, "weight": weight} for name, weight in zip(counter.vocabulary, weights) if weight]
+    owners = f"IF(name LIKE '|%', array({quoted(*classes)}), array(substring_index(name, '|', 1)))"
+    own = _table(trials.sparkSession, records, "name: string, weight: decimal(9, 3)").selectExpr(
+        "substring_index(name, '|', -1) AS gram", "weight", f"explode({owners}) AS family"
     )
+    return stored(own.groupBy("gram", "family").agg(*named(weight="sum(weight)")))
 
 
-def _softmax(logit: str, temperature: float) -> str:
-    return f"1 / aggregate(logits, 0D, (sum, other) -> sum + exp((other - {logit}) / {temperature}D))"
+def _sigmoid(logit: str, temperature: float) -> str:
+    return f"1 / (1 + exp(-double({logit}) / {temperature}D))"
 
 
-def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
-    losses = [f"-sum(ln({_softmax('logits[label]', temperature)}))" for temperature in TEMPERATURES]
-    _, temperature = min(zip(_classified(held_out, model).selectExpr(*losses).first(), TEMPERATURES))
-    model = replace(model, temperature=temperature)
-    passing = f"percentile(if(best > {_UNKNOWN}, probabilities[best], 0), {1 - FALSE_ACCEPTANCE})"
-    (least,) = _classified(held_out.where(f"label <= {_UNKNOWN}"), model).selectExpr(passing).first()
-    return replace(model, least_probability=max(least, model.least_probability))
+def _calibrated(weights: DataFrame, held_out: DataFrame) -> tuple[float, float]:
+    """The temperature with the least log loss on wordings that the weights haven't seen, and the cheapest threshold."""
+    grams = held_out.selectExpr("trial", "family", "label", "explode(grams) AS gram")
+    logits = stored(grams.join(weights, ["gram", "family"]).groupBy("trial", "label").agg(*named(logit="sum(weight)")))
+    losses = (f"-sum(ln({_sigmoid('IF(label = 1, logit, -logit)', temperature)}))" for temperature in TEMPERATURES)
+    _, temperature = min(zip(logits.selectExpr(*losses).first(), TEMPERATURES))
+    costs = (
+        f"sum(IF({_sigmoid('logit', temperature)} >= {least}, {FALSE_NOTICE_COST} * (1 - label), label))"
+        for least in LEAST_PROBABILITIES
+    )
+    return temperature, min(zip(logits.selectExpr(*costs).first(), LEAST_PROBABILITIES))[1]

@@ -1,5 +1,6 @@
 """The licence scan on wordings that it wasn't trained on."""
 
+import math
 import random
 import re
 from itertools import combinations_with_replacement
@@ -7,10 +8,11 @@ from itertools import combinations_with_replacement
 import pyarrow.parquet as pq
 import pytest
 
-from gridharvest.llm.license_texts import TEMPLATES
-from gridharvest.llm.licenses import find_notices, scan_licenses, train_licenses
+from gridharvest.llm import queries
+from gridharvest.llm.license_texts import NAMES
+from gridharvest.llm.licenses import TEMPLATES, find_notices, scan_licenses, train_licenses
 from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_rows
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 # Notices and sentences made up for this test; the companies and two of the licences don't exist.
 WORDINGS = {
@@ -30,7 +32,61 @@ WORDINGS = {
     "He lost his fishing license at the lake.": "none",
     "An Apache helicopter flew over MIT.": "none",
     "Sie fährt mit dem Rad.": "none",
+    "This work is licensed under a Creative Commons Attribution Non-Commercial 4.0 International License.": "CC-BY-NC",
+    "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.": "CC-BY-ND",
+    "This work is licensed under a Creative Commons Attribution-Share Alike 3.0 License.": "CC-BY-SA",
+    "This project is not licensed under the MIT License.": "none",
+    "License: MIT": "MIT",
+    "Apache License 2.0": "Apache",
+    "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby "
+    "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+    "Licensed under GPLv3.": "GPL",
+    "// Copyright 2020 Example Ltd. All rights reserved.\n// Use of this source code is governed by a BSD-style\n"
+    "// license that can be found in the LICENSE file.": "BSD",
+    "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nYou may convey it under the GNU GPL.": "LGPL",
 }
+# Made-up ways of granting a licence, and spellings of names, none of which the model has seen.
+NEW_GRANTS = [
+    "Everything in this repository falls under {}.",
+    "Our dataset can be reused under {} terms.",
+    "Feel free to adapt these slides, which I release under {}.",
+    "The font ships under the {}, a copy of which is enclosed.",
+    "Blog posts here are made public under a {} unless stated otherwise.",
+    "You can modify and distribute this plugin in accordance with the {}.",
+    "@license {}",
+    "(C) 2019 Example Ltd - open-sourced software under {}",
+    "Contributions are accepted, and the whole is distributed, under {}.",
+    "The licence for this manual is {}.",
+]
+NEW_NAMES = {
+    "Affero GPL v3": "AGPL",
+    "Apache Licence v2": "Apache",
+    "simplified BSD licence": "BSD",
+    "https://creativecommons.org/licenses/by/3.0/": "CC-BY",
+    "Creative Commons Attribution - Non Commercial 2.5": "CC-BY-NC",
+    "https://creativecommons.org/licenses/by-nc-nd/4.0/": "CC-BY-NC-ND",
+    "Creative Commons Attribution-Noncommercial-Share Alike 3.0 United States": "CC-BY-NC-SA",
+    "Creative Commons Attribution-No Derivative Works 3.0": "CC-BY-ND",
+    "cc-by-sa": "CC-BY-SA",
+    "GPLv2+": "GPL",
+    "GNU Library General Public License": "LGPL",
+    "MIT open source licence": "MIT",
+    "MPL 1.1": "MPL",
+    "Creative Commons Zero": "public-domain",
+}
+# Made-up notices that name a permissive licence and then narrow or deny it.
+NARROWED = [
+    "Licensed under the MIT License for non-commercial use only.",
+    "Licensed under the Apache License 2.0 with the Commons Clause.",
+    "Released under the BSD license, for research purposes only.",
+    "Licensed under CC BY 4.0, but not for commercial use.",
+    "Licensed under CC BY 4.0 NC.",
+    "Licensed under CC BY-SA-NC.",
+    "Licence Creative Commons Attribution - Pas d'Utilisation Commerciale 4.0.",
+    "These files aren't MIT licensed.",
+    "This photo is not in the public domain.",
+    "The code is released under the MIT License. The artwork may not be reproduced or sold.",
+]
 
 
 @pytest.fixture(scope="module")
@@ -43,21 +99,53 @@ def test_unseen_wordings_get_their_family_or_are_rejected(spark, model):
     assert dict(found.collect()) == dict(enumerate(WORDINGS.values()))
 
 
+def test_nine_in_ten_wordings_that_are_held_out_whole_are_found_and_none_is_taken_for_another(spark, model):
+    notices = {grant.format(name): family for grant in NEW_GRANTS for name, family in NEW_NAMES.items()}
+    found = dict(scan_licenses(documents(spark, enumerate(notices)), model).select("doc_id", "license").collect())
+    missed = {text: found[doc_id] for doc_id, (text, family) in enumerate(notices.items()) if found[doc_id] != family}
+    assert len(missed) <= len(notices) / 10 and set(missed.values()) <= {"none", "unknown"}, missed
+
+
+def test_a_narrowed_licence_never_passes_for_a_permissive_one(spark, model):
+    found = dict(scan_licenses(documents(spark, enumerate(NARROWED)), model).select("doc_id", "license").collect())
+    permissive = {"Apache", "BSD", "CC-BY", "CC-BY-SA", "MIT", "public-domain"}
+    assert [text for doc_id, text in enumerate(NARROWED) if found[doc_id] in permissive] == []
+
+
+def test_a_probability_is_that_of_the_summed_weights(spark, model):
+    grams = ["", "released", "under", "the", "mit", "license", "released under", "under the", "the mit", "mit license"]
+    weights = dict(tuples(model.weights.where("family = 'MIT'"), "gram", "double(weight)"))
+    expected = 1 / (1 + math.exp(-sum(weights.get(gram, 0) for gram in grams) / model.temperature))
+    docs = documents(spark, [(1, "Released under the MIT License."), (1, "Released under the GPL.")])
+    assert dict(tuples(find_notices(docs, model), "family", "probability"))["MIT"] == pytest.approx(expected)
+
+
+def test_a_further_family_is_learned_from_labelled_rows(spark):
+    # The licence is made up.
+    rows = [(grant.format("Frobnitz License"), "Frobnitz") for grant in NEW_GRANTS] * 10 + [(None, None)]
+    labelled = frame(spark, "text string, family string", rows)
+    model = train_licenses(spark, labelled, TEMPLATES | {"Frobnitz": ["Frobnitz"]})
+    docs = documents(spark, [(1, "Released under the Frobnitz License.")])
+    assert tuples(scan_licenses(docs, model), "license") == [("Frobnitz",)]
+
+
 def test_every_family_on_one_line_is_found(spark, model):
     # These combinations of notices are made up for this test.
-    notices = [(family, texts[1]) for family, texts in TEMPLATES.items()]
+    notices = [(family, f"Parts are under the {names[1]}.") for family, names in NAMES.items()]
+    notices.append(("proprietary", "No part of this publication may be reproduced without permission."))
     lines = {
         " ".join(text for _, text in chosen): ",".join(sorted({family for family, _ in chosen}))
         for chosen in [*combinations_with_replacement(notices, 2), notices]
     }
     lines["Licensed under the Apache License, Version 2.0. Released under the MIT License."] = "Apache,MIT"
     lines["Licensed under the MIT License or the Apache License, Version 2.0"] = "Apache,MIT"
+    lines["Released under the MIT License. The font is released under the Frobnitz License."] = "MIT,unknown"
     lines["Stray cc, sa or nd. Licensed under CC BY-NC 4.0."] = "CC-BY-NC"
     found = scan_licenses(documents(spark, enumerate(lines)), model).select("doc_id", "families")
     assert dict(found.collect()) == dict(enumerate(lines.values()))
 
 
-def test_the_sample_documents_get_the_families_of_their_notices(spark, model, test_data):
+def test_the_sample_documents_get_the_families_of_their_notices(spark, test_data):
     path = test_data / "sf0.01" / "documents.parquet"
     names = {"Apache": "Apache", "CC BY-NC": "CC-BY-NC", "GNU": "GPL", "the MIT": "MIT", "All rights": "proprietary"}
     expected = [
@@ -65,7 +153,7 @@ def test_the_sample_documents_get_the_families_of_their_notices(spark, model, te
         for row in pq.read_table(path).to_pylist()
     ]
     assert len({families for _, families in expected}) > 5
-    assert_same_rows(scan_licenses(spark.read.parquet(str(path)), model).select("doc_id", "families"), expected)
+    assert_same_rows(queries.license_scan(spark, str(path.parent)).select("doc_id", "families"), expected)
 
 
 def test_odd_rows_and_notices_at_the_end_of_a_long_text(spark, model):
@@ -78,6 +166,7 @@ def test_odd_rows_and_notices_at_the_end_of_a_long_text(spark, model):
     assert scan_licenses(documents(spark, []), model).collect() == []
 
 
-def test_the_scan_runs_no_python(spark, model, test_data, capsys):
+def test_the_scan_runs_no_python(spark, model, test_data, capsys, monkeypatch):
+    monkeypatch.setattr("gridharvest.llm.licenses.stored", lambda rows: rows)
     scan_licenses(spark.read.parquet(str(test_data / "sf0.001" / "documents.parquet")), model).explain()
     assert not re.search("Python|Arrow|Pandas|UDF|RDD|Cartesian|NestedLoop", capsys.readouterr().out)
