@@ -36,7 +36,8 @@ def find_contamination(
 
     A null text has no words, in a document or an item. An item without `item_id` hits words but isn't listed, and
     items that share an id are listed once. Rows without `doc_id` are left out; rows that share one give one row,
-    with the hits of all and the words of the longest. Other columns are ignored.
+    with the hits of all and the words of the longest. Other columns are ignored. No documents give no rows, and an
+    empty benchmark hits nothing. A long text is searched whole, in memory in proportion to its words.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")

@@ -73,7 +73,8 @@ def code_lengths(blocks: Blocks, model: PpmModel) -> DataFrame:
     """Per document: `doc_id`, `n_symbols` (its bytes and the end) and the `bits` that they take.
 
     A null or empty text is just its end. An untrained model finds all 257 symbols equally likely. Each block
-    fetches only the part of the trie that its texts walk, so the trie may be of any size.
+    fetches only the part of the trie that its texts walk, so the trie may be of any size. An empty table gives no
+    rows. A long text is scored whole, in memory in proportion to its bytes.
     """
     order, spare = model.order, _BITS * (MAX_ORDER - model.order)
     masks = [(1 << _BITS * symbols) - 1 for symbols in range(order + 1, 0, -1)]

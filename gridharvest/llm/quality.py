@@ -61,7 +61,8 @@ def train_quality(
 def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
     """Add or replace `score`, the probability that `text` is of good quality.
 
-    Every row is kept, and a null text is scored as an empty one. Nothing is shuffled.
+    Every row is kept, and a null text is scored as an empty one. An empty table stays empty. Nothing is shuffled,
+    and a long text takes about 15 bytes of memory per byte.
     """
     return with_computed(docs, "score", "double", lambda texts: pa.array(forest.probabilities(text_statistics(texts))))
 

@@ -44,6 +44,7 @@ def write_archives(
     Of the pages with one payload of at least `REVISIT_BYTES`, that with the least id is a response and the others
     revisit it. Null html is an empty payload, and a null or empty URL is recorded as `about:blank`. Rows without
     `page_id` are left out; rows that share one give one record, the same in every run. Other columns are ignored.
+    An empty table gives an empty index. A page of any length is one record, and takes a few times its size in memory.
 
     Every attempt of a task writes files of its own, and only those of committed attempts enter the index. So a lost
     executor can leave a stray file behind, but no wrong or repeated record.

@@ -1,6 +1,7 @@
 """The transducer against the tiktoken library, and decoding by round trips."""
 
 import random
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridharvest.llm import queries
 from gridharvest.llm.bpe import SPLIT_PATTERN, Tokenizer, decode, encode, encode_and_decode
 from gridharvest.llm.bpe_transducer import Transducer
 from gridharvest.llm.utf8_stream import Utf8Stream
@@ -76,3 +78,11 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, expected_ids, packed):
 def test_null_and_unknown_ids_have_a_defined_text(spark, tokenizer):
     ids = spark.sql("VALUES (NULL), (array(64, NULL, -1, 99999)) AS rows(token_ids)")
     assert tuples(decode(ids, tokenizer), "decoded") == [("",), ("a���",)]
+
+
+def test_the_report_on_the_sample_documents_has_the_digests_of_tiktokens_ids(spark, test_data, expected_ids):
+    folder, expected = str(test_data / "sf0.001"), []
+    for doc_id, text in tuples(queries.read_corpus_table(spark, folder, "documents"), "doc_id", "coalesce(text, '')"):
+        ids = np.array(expected_ids(text), "<u4")
+        expected.append((doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
+    assert_same_rows(queries.bpe_round_trip(spark, folder), expected)

@@ -1,18 +1,21 @@
 """The quality and toxicity classifiers, by their accuracy on labels that they haven't seen."""
 
+import math
 import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from gridharvest.llm import queries
+from gridharvest.llm import queries, toxicity
+from gridharvest.llm.arrays import MIXER
 from gridharvest.llm.boosted_trees import Boosting, grow_forest
 from gridharvest.llm.labelled import labelled_texts
 from gridharvest.llm.logistic import fit_logistic, logistic
-from gridharvest.llm.quality import score_quality, train_quality
-from gridharvest.llm.toxicity import score_toxicity, train_toxicity
+from gridharvest.llm.quality import score_quality, text_statistics, train_quality
+from gridharvest.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, with_odd_rows
 from tests.support import frame, tuples
 
@@ -82,6 +85,55 @@ def test_toxicity_is_found_at_any_length_and_long_clean_texts_stay_clean(spark):
     assert tuple(row.score >= 0.7 for row in scored.orderBy("doc_id").select("score").collect()) == expected
 
 
+def sample_tables(spark, test_data) -> list:
+    return [queries.read_corpus_table(spark, str(test_data / "sf0.01"), name) for name in ("documents", "labels")]
+
+
+def test_a_regression_fitted_in_several_shares_predicts_as_a_single_fit_does(spark, test_data, monkeypatch):
+    (docs, labels), scores = sample_tables(spark, test_data), []
+    for share_bytes in (toxicity.SHARE_BYTES, 1 << 18):
+        monkeypatch.setattr(toxicity, "SHARE_BYTES", share_bytes)
+        scores.append(np.array(tuples(score_toxicity(docs, train_toxicity(docs, labels)), "doc_id", "score"))[:, 1])
+    one, several = scores
+    assert 0 < np.abs(one - several).mean() < 0.02 and np.mean((one >= 0.7) == (several >= 0.7)) >= 0.99
+
+
+def test_a_short_texts_toxicity_is_that_of_its_listed_n_grams(spark):
+    def bucket(gram: str) -> int:
+        value = 0
+        for character in gram:
+            value = (value + ord(character)) * int(MIXER) % 2**64
+        return value >> 64 - toxicity.BUCKET_BITS
+
+    def brute_force(text: str) -> float:
+        words = [f" {word} " for word in "".join(c if c.isalnum() else " " for c in text.lower()).split()]
+        grams = {word[i : i + n] for word in words for n in toxicity.GRAM_LENGTHS for i in range(len(word) - n + 1)}
+        grams |= {word for word in words if len(word) <= toxicity.LONGEST_GRAM}
+        evidence = sum(model.weights[number] for number in set(map(bucket, grams)))
+        return 1 / (1 + math.exp(-model.bias - 10 * evidence / math.sqrt(len(text) + 102)))
+
+    model = ToxicityModel(0.3, np.random.default_rng(1).normal(0, 0.2, 1 << toxicity.BUCKET_BITS))
+    texts = ["", "a", "One, two; ONE!", "Donaudampfschifffahrt", prose(random.Random(1), 300)]
+    found = dict(tuples(score_toxicity(documents(spark, [(1, text) for text in texts]), model), "text", "score"))
+    assert found == pytest.approx({text: brute_force(text) for text in texts})
+
+
+def test_a_quality_score_is_that_of_walking_each_tree(spark, test_data):
+    def brute_force(text: str) -> float:
+        (statistics,), log_odds = text_statistics(pa.array([text.encode()])), forest.bias
+        for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+            node = 0
+            while node < len(features):
+                node = 2 * node + (2 if statistics[features[node]] > thresholds[node] else 1)
+            log_odds += leaves[node - len(features)]
+        return 1 / (1 + math.exp(-log_odds))
+
+    docs, labels = sample_tables(spark, test_data)
+    forest = train_quality(docs, labels)
+    found = dict(tuples(score_quality(docs.selectExpr("1 AS doc_id", "text"), forest), "text", "score"))
+    assert found == pytest.approx({text: brute_force(text) for text in found})
+
+
 def test_the_training_sample_is_bounded_and_repeatable(spark):
     docs = documents(spark, [(doc_id, "text") for doc_id in range(300)])
     labels = frame(spark, LABELS, [(doc_id, 1, 0) for doc_id in range(1000)])

@@ -4,10 +4,11 @@ import gzip
 import random
 import zlib
 from datetime import UTC, datetime
+from hashlib import sha256
 
 import pytest
 
-from gridharvest.llm import warc, warc_records
+from gridharvest.llm import queries, warc, warc_records
 from tests.llm.support import ODD_TEXTS, prose, with_clashes, with_odd_rows
 from tests.support import assert_same_rows, frame, tuples
 
@@ -84,3 +85,22 @@ def test_a_damaged_record_is_an_error():
         warc_records.unpack(cut_short)
     with pytest.raises(ValueError, match="ends within"):
         list(warc_records.members([cut_short]))
+
+
+def test_the_report_equals_remembering_every_payload(spark, tmp_path):
+    frame(spark, SCHEMA, PAGES[::-1]).write.parquet(str(tmp_path / "pages.parquet"))
+    responses, expected = {}, []
+    for page_id, _, html in PAGES:
+        payload = (html or "").encode()
+        first = responses.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), sha256(payload).hexdigest(), *kind))
+    assert_same_rows(queries.warc_round_trip(spark, str(tmp_path)), expected)
+
+
+def test_pages_that_share_an_id_give_one_record_in_any_order(spark, tmp_path):
+    pages, payloads = [(1, "a", "first"), (1, "b", "second")], []
+    for step in (1, -1):
+        index = warc.write_archives(frame(spark, SCHEMA, pages[::step]), str(tmp_path / str(step)))
+        payloads += tuples(warc.read_records(index), "payload")
+    assert len(payloads) == 2 and len(set(payloads)) == 1
