@@ -1,7 +1,7 @@
 """Finding any number of keywords in one pass over a text."""
 
-from collections.abc import Collection
-from itertools import groupby, pairwise
+from collections.abc import Collection, Iterable
+from itertools import groupby, islice, pairwise
 from os.path import commonprefix
 
 from gridharvest.functions.expressions import quoted
@@ -18,7 +18,9 @@ def keywords_in(text: str, keywords: Collection[str]) -> str:
     may also hold a few prefixes that are no keyword.
     """
     ordered = sorted(set(keywords) - {""})
-    pattern = f"(?=({_trie(ordered)}))" if ordered else "(?!)"
+    # Most places fail this quick test of their first three characters, before any branch is tried.
+    openings = "".join(f"[{_literal(sorted(set(chars)))}]" for chars in islice(zip(*ordered), 3))
+    pattern = f"(?={openings})(?=({_trie(ordered)}))" if ordered else "(?!)"
     lengths = {len(word) for word, following in pairwise(ordered) if following.startswith(word)} | {MAX_KEYWORD_LENGTH}
     prefixes = f"longest -> transform(array({', '.join(map(str, sorted(lengths)))}), n -> left(longest, n))"
     found = f"array_distinct(regexp_extract_all({text}, {quoted(pattern)}, 1))"
@@ -31,4 +33,8 @@ def _trie(ordered: list[str]) -> str:
     rests = [word[len(stem) :] for word in ordered if word != stem]
     branches = [_trie(list(branch)) for _, branch in groupby(rests, key=lambda rest: rest[0])]
     fork = f"(?:{'|'.join(branches)}){'?' if ordered[0] == stem else ''}" if branches else ""
-    return "".join(char if char.isascii() and char.isalnum() else rf"\x{{{ord(char):x}}}" for char in stem) + fork
+    return _literal(stem) + fork
+
+
+def _literal(chars: Iterable[str]) -> str:
+    return "".join(char if char.isascii() and char.isalnum() else rf"\x{{{ord(char):x}}}" for char in chars)

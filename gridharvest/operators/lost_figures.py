@@ -19,10 +19,7 @@ _REASON = f"""CASE
     WHEN line[kpi_col] = '' THEN 'NO_LABEL'
     WHEN {numeral_value('text')} IS NULL THEN 'UNREADABLE' END"""
 _CELL = f"struct(row_ids[i] AS row_idx, col_ids[j] AS col_idx, text AS clean_text, {_REASON} AS reason)"
-_JUDGED = [
-    "body_rows > 0 AS has_body",
-    f"filter(flatten(transform(rows, (line, i) -> transform(line, (text, j) -> {_CELL}))), c -> c.reason != '') AS lost",
-]
+_CELLS = f"flatten(transform(rows, (line, i) -> transform(line, (text, j) -> {_CELL})))"
 
 
 def lost_figures(grids: DataFrame, blocks: DataFrame, raw_cells: DataFrame) -> DataFrame:
@@ -38,7 +35,9 @@ def lost_figures(grids: DataFrame, blocks: DataFrame, raw_cells: DataFrame) -> D
     Each band is judged where it was laid out, so only the lost figures go any further.
     """
     parsed = grids.where(f"engine IN ({quoted(LATTICE, STREAM)})")
-    judged = stored(parsed.selectExpr(*GRID, once(**{name: name for name in _LAYOUT})).selectExpr(*GRID, *_JUDGED))
+    bands = parsed.selectExpr(*GRID, once(**dict(zip(_LAYOUT, _LAYOUT))))
+    lost = f"filter({_CELLS}, cell -> cell.reason IS NOT NULL) AS lost"
+    judged = stored(bands.selectExpr(*GRID, "body_rows > 0 AS has_body", lost))
     # The parsers' names are in the order of their rank.
     taken = judged.groupBy(*BLOCK).agg(*named(taken="min(IF(has_body, engine, NULL))")).join(blocks, BLOCK, "left_semi")
     figures = judged.selectExpr(*GRID, "inline(lost)")

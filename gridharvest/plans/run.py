@@ -114,6 +114,11 @@ class Run:
         """One row per indicator and value."""
         return kpi_rows(self.tables)
 
+    def keep_mentions(self) -> None:
+        """Search the overviews once and for all, for a job that needs both the manifest and its open points."""
+        self._unlisted = stored(self._unlisted)
+        self._mentions = stored(self._mentions)
+
     def keep_tables(self, in_order: bool = False) -> DataFrame:
         """Choose the tables once and for all, for a job that makes several outputs of them."""
         self.tables = checkpointed(cascade.in_document_order(self.tables) if in_order else self.tables)
