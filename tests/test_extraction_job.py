@@ -146,7 +146,7 @@ def test_after_the_edit_rerun_all_outputs_equal_those_of_a_first_run(spark, tmp_
     assert tuples(changes) == [("a.pdf", "2024", "water", 3, 0, True), ("b.pdf", "2023", "water", 2, 2, False)]
     edited = write_tables(tmp_path / "edited", **{**INPUT, "manifest": INPUT["manifest"][1:]})
     extract_kpi_dataset(spark, edited, str(tmp_path / "first"))
-    assert everything_in(tmp_path / "rerun") == everything_in(tmp_path / "first")
+    assert everything_in(tmp_path / "rerun", "tables") == everything_in(tmp_path / "first")
 
 
 def test_pages_filled_into_the_written_manifest_are_extracted_by_the_next_run(spark, tmp_path):

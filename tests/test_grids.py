@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from gridharvest.operators.cascade import candidate_tables, choose_tables
+from gridharvest.operators.cascade import Candidates, choose_tables
 from gridharvest.operators.dataset import kpi_rows
 from gridharvest.operators.grids import lay_out, layouts
 from gridharvest.operators.stitching import continued_tables
@@ -107,7 +107,7 @@ def test_thin_bands_give_the_same_rows(in_thin_bands, duck, operator, statement)
 
 def test_thin_bands_and_low_stacks_give_the_same_dataset(spark, landed, in_thin_bands, duck):
     run = Run(spark, landed)
-    tables = choose_tables(run.blocks, candidate_tables(in_thin_bands), run.page_text, stack_tables=2)
+    tables = choose_tables(run.blocks, Candidates(in_thin_bands), run.page_text, stack_tables=2)
     assert_same_rows(kpi_rows(tables), duck.execute(equivalent_sql("extract_kpi_dataset")).fetchall())
 
 

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from gridharvest.plans import cells, figures, grids, quality
+from gridharvest.plans import cells, figures, grids, pages, quality, streams
 from tests.support import LANDED_AT, assert_same_rows, grid, write_tables
 
 UNITS = [("t", "t", 1.0), ("kt", "t", 1000.0), ("tCO2e", "tCO2e", 1.0), ("EUR bn", "EUR m", 1000.0)]
@@ -249,3 +249,112 @@ def test_a_value_is_implausible_beyond_ten_times_the_published_range(expect):
         manifest=[(1, "2024", "a.pdf", "1", "waste")],
         report_files=[("a.pdf", 1, "2024", "report")],
     )
+
+
+TOPICS = [("water", "Nature", "Water", None, ["wells"]), ("waste", "Nature", "Waste", None, ["scrap"])]
+
+
+def test_each_distinct_cell_is_profiled_once(expect):
+    expect(
+        cells.cell_parse_profile,
+        "n_cells empty_cells no_value_cells text_cells parsed_cells unreadable_cells number_like_cells"
+        " numeric_looking_cells",
+        [(10, 2, 2, 1, 4, 1, 2, 3)],
+        raw_cells=grid([[None, " ¹", "N/A", "–", "Wells"], ["1,234.5", ",5", "12 %", "7", "1.234.567"]]) * 2,
+    )
+
+
+def test_only_different_numbers_under_one_name_and_scope_conflict(expect):
+    first, second = (grid([["", "A", "B"], ["Wells", *pair]], page_block=page) for page, *pair in ("910", "820"))
+    expect(
+        quality.conflicting_kpi_values,
+        "scope_boundary n_rows n_values min_value max_value source_pages",
+        [("A", 3, 2, 1.0, 2.0, ["8", "9"])],
+        raw_cells=first + second,
+        manifest=[(1, "2024", "a.pdf", "9;8;9", "water")],
+        report_files=[("a.pdf", 1, "2024", "report")],
+    )
+
+
+def test_pages_are_counted_from_one_and_the_first_gap_is_named(expect):
+    texts = [("2021.pdf", page_no, text) for page_no, text in [(0, "x"), (1, "x"), (2, " \n"), (5, None)]]
+    expect(
+        pages.document_page_counts,
+        "doc last_page landed_pages missing_pages blank_pages first_missing_page",
+        [("2021.pdf", 5, 3, 2, 2, 3), ("2022.pdf", 2, 1, 1, 0, 1), ("2023.pdf", 0, 0, 0, 0, None)],
+        page_text=[*texts, *texts, ("2022.pdf", 2, "x"), ("unknown.pdf", 1, "x")],
+        report_files=REPORTS,
+    )
+
+
+def test_parsers_agree_by_how_often_each_text_occurs_wherever_it_stands(expect):
+    ruled, unruled = grid([["a", "a", "b¹", ""]]), grid([["b", "a"], ["A", "b"]], engine="stream")
+    expect(
+        quality.engine_agreement,
+        "source_page lattice_cells stream_cells shared_cells agreement",
+        [("1", 3, 4, 2, 0.4)],
+        raw_cells=2 * ruled + unruled + grid([["a"]], page_block="2"),
+    )
+
+
+def test_coverage_names_the_step_at_which_a_topic_went_missing(expect):
+    listed = [("a.pdf", "1", "water"), ("a.pdf", "?", "water"), ("a.pdf", "2", "waste"), ("b.pdf", " ? ", "water")]
+    expect(
+        quality.topic_coverage,
+        "doc table_name manifest_rows kpi_rows numeric_rows status",
+        [
+            ("a.pdf", "water", 2, 3, 2, "EXTRACTED"),
+            ("a.pdf", "waste", 1, 0, 0, "NO_ROWS"),
+            ("b.pdf", "water", 1, 0, 0, "PAGES_UNKNOWN"),
+            ("b.pdf", "waste", 0, 0, 0, "NOT_LISTED"),
+        ],
+        raw_cells=grid([["", "A", "B"], ["Wells", "1", "2"], ["Rain", "n/a"]]),
+        manifest=[(position, "2024", *row) for position, row in enumerate(listed)],
+        report_files=[("a.pdf", 1, "2024", "report"), ("b.pdf", 2, "2024", "report"), ("c.pdf", 2, "2024", "overview")],
+        topic_spec=TOPICS,
+    )
+
+
+def test_pages_with_usable_tables_outside_every_range_are_suggested_with_their_topics(expect):
+    places = [{"page_block": block} for block in ("2", "04", "5", "iv")] + [{"page_block": "4", "engine": "stream"}]
+    expect(
+        quality.unlisted_table_pages,
+        "page_no n_grids topics",
+        [(4, 2, ["waste", "water"]), (5, 1, [])],
+        raw_cells=[cell for place in places for cell in table("Wells", **place)] + grid([["Bare"]], page_block="6"),
+        manifest=[(1, "2024", "a.pdf", "3-1"), (2, "2024", "A.pdf", "5")],
+        page_text=[("a.pdf", 4, "SCRAP near wells"), ("a.pdf", 2, "wells")],
+        topic_spec=TOPICS,
+    )
+
+
+def test_a_streamed_page_gives_all_its_references_to_each_of_its_topics(expect):
+    texts = [(1, "Wells, scrap: p. 010, page 9", LANDED_AT), (2, "wells p.9", LATER), (3, "p. 4", LATER)]
+    expect(
+        streams.stream_topic_pages,
+        "doc table_name matched_pages pages",
+        [("a.pdf", "water", 2, "9;10"), ("a.pdf", "waste", 1, "9;10"), ("b.pdf", "water", 1, "?")],
+        page_text=[(doc, *text) for doc in ("a.pdf", "a.pdf", "2021.pdf") for text in texts] + [("b.pdf", 1, "wells")],
+        report_files=[*REPORTS, ("a.pdf", 1, "2023", "overview"), ("b.pdf", 1, "2023", "overview")],
+        topic_spec=TOPICS,
+    )
+
+
+def test_streamed_rows_count_once_under_their_year_as_written(expect):
+    facts = [fact(2020, 1), fact(2020, 2, category="", published_at=LATER), fact("FY20", 3, category="Waste")]
+    expected = [("2020", "", 2, LATER), ("FY20", "Waste", 1, LANDED_AT)]
+    expect(streams.stream_qa_counts, "year category n_rows last_published_at", expected, facts)
+
+
+def test_a_late_attempt_counts_in_the_hour_in_which_it_started(expect):
+    calls = [("error", 10, 0, LANDED_AT), ("empty", None, 59, LATER), ("ok", 40, 30, LATER), ("ok", None, 60, LATER)]
+    attempts = [
+        (number, "a.pdf", "1", "lattice", status, None, duration, LANDED_AT + timedelta(minutes=minute), landed_at)
+        for number, (status, duration, minute, landed_at) in enumerate(calls)
+    ]
+    expect(
+        streams.stream_engine_error_rates,
+        "hour_start n_attempts n_errors n_empty error_rate mean_ms",
+        [(LANDED_AT, 3, 1, 1, 1 / 3, 25.0), (LANDED_AT + timedelta(hours=1), 1, 0, 0, 0.0, None)],
+        engine_attempts=attempts * 2,
+    )
