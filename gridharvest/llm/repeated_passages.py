@@ -34,7 +34,7 @@ from gridharvest.llm.tasks import TEXT_BYTES, Batches, identified_texts, map_bat
 LENGTH = 100
 BLOCK_BYTES, SHARD_BYTES = 8 << 20, 1 << 20
 PIECE_WINDOWS = 4096
-# An anchor is frequent, and is split up, if it occurs so often in all, or so often in blocks that have it several times.
+# An anchor is frequent, and split up, if it occurs so often in all, or so often in blocks that have it several times.
 FREQUENT_COUNT, DENSE_COUNT, _SEVERAL = 1 << 15, 256, 4
 # Stretches of a long document that lie this many bytes apart lead to different shards.
 _HOME_BYTES = 1 << 16
@@ -47,7 +47,7 @@ def remove_repeats(
 
     With `whole_characters`, a character of which only some bytes repeat stays, so that `kept` is valid UTF-8.
     Every row is kept with its other columns. A null text is empty, and a row without `doc_id` loses nothing.
-    Rows that share a `doc_id` are taken for copies of one row, and all lose the same ranges. An empty table stays empty.
+    Rows that share a `doc_id` are taken for copies of one row, and lose the same ranges. An empty table stays empty.
     """
     ranges = repeated_ranges(docs, length, spill=spill)
     by_document = ranges.groupBy("doc_id").agg(*named(removed="sort_array(collect_list(struct(start, stop)))"))
@@ -180,7 +180,8 @@ def _repeats(pieces: Batches, length: int, pages: Pages) -> Batches:
         starts, stops = np.flatnonzero(np.diff(own, prepend=False)).reshape(-1, 2).T
         owners = np.searchsorted(offsets, starts, "right") - 1
         shifts = piece_starts[owners] - offsets[owners]
-        yield pa.record_batch({"doc_id": doc_ids[owners], "start": starts + shifts, "stop": stops + shifts + length - 1})
+        columns = [doc_ids[owners], starts + shifts, stops + shifts + length - 1]
+        yield pa.record_batch(columns, ["doc_id", "start", "stop"])
 
 
 def _window_starts(sizes: np.ndarray, length: int) -> np.ndarray:

@@ -57,7 +57,8 @@ def test_most_blocks_of_sparse_vectors_are_never_scored():
 
 def test_most_blocks_of_clustered_vectors_are_skipped_and_a_search_shuffles_only_its_queries(spark):
     chance = np.random.default_rng(2)
-    vectors = chance.integers(-60, 60, (50, 32))[chance.integers(50, size=12_000)] + chance.integers(-6, 7, (12_000, 32))
+    centres = chance.integers(-60, 60, (50, 32))
+    vectors = centres[chance.integers(50, size=12_000)] + chance.integers(-6, 7, (12_000, 32))
     rows = spark.createDataFrame(pa.table({"vec_id": np.arange(12_000), "vector": vectors.tolist()}))
     found = VectorIndex(rows, shard_terms=20_000).search(rows.where("vec_id % 50 = 0"), k=5)
     expected = []
