@@ -150,10 +150,10 @@ PLAIN_TEXTS = [
 # Everyday words that say nothing about a licence when they stand alone.
 AMBIGUOUS_WORDS = ["mit", "apache", "cc", "expat", "isc", "license", "attribution"]
 
-# A paragraph is read only if a word in it begins in one of these ways.
+# A paragraph is read only if a word in it begins in one of these ways, in any case unless stated.
 CUES = (
     r"(?:un)?licen|permi[st]|prohibit|rights|propriet|(?:non)?commerci|personal|domain|creative|redistrib|reproduc"
-    r"|copied|attribution|apache|[al]?gpl|(?:mit|bsd|isc|mpl|epl|gfdl|cc0?)\b"
+    r"|copied|attribution|apache|[al]?gpl|(?:(?-i:MIT)|bsd|isc|mpl|epl|gfdl|cc0?)\b"
 )
 
 _IN_CC_NAME = r"(?<=\b(?:cc|by|attribution|noncommercial|noderivatives|sa|nd|0) )"
@@ -171,7 +171,8 @@ SPELLINGS = {
     "mpl": r"\bmozilla public\b",
     "epl": r"\beclipse public\b",
     "noncommercial": (
-        rf"\b(?:(?:non?|nicht) ?|(?:not|pas|keine|except|excluding) (?:\w+ ){{0,4}})[ck]omm?er[cz]i\w+|{_IN_CC_NAME}nc\b"
+        r"\b(?:(?:non?|nicht) ?|(?:not|pas|keine|except|excluding) (?:\w+ ){0,4})[ck]omm?er[cz]i\w+"
+        rf"|{_IN_CC_NAME}nc\b"
     ),
     "noderivatives": rf"\b(?:non? ?deriv\w*(?: works)?|pas de modification|keine bearbeitung\w*)|{_IN_CC_NAME}nd\b",
     "sharealike": rf"\b(?:share ?alike|partage dans|weitergabe unter)\b|{_IN_CC_NAME}sa\b",

@@ -111,13 +111,13 @@ def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     its size. Rows without `doc_id` are left out, and rows that share one are read as one document, in which equal
     statements at the same place count once. Other columns are ignored. Only statements with a cue word are shuffled.
     """
-    has_cue = f"RLIKE {quoted(rf'(?<![a-z])(?:{texts.CUES})')}"
+    has_cue = f"RLIKE {quoted(rf'(?i)(?<![a-z])(?:{texts.CUES})')}"
     statements = stored(
         docs.where("doc_id IS NOT NULL")
         .selectExpr("doc_id", f"posexplode_outer(split(text, {quoted(PARAGRAPH_BREAK)})) AS (paragraph, whole)")
-        .where(f"lower(whole) {has_cue}")
+        .where(f"whole {has_cue}")
         .selectExpr("doc_id", "paragraph", f"posexplode(split(whole, {quoted(STATEMENT_BREAK)})) AS (statement, text)")
-        .where(f"lower(text) {has_cue}")
+        .where(f"text {has_cue}")
         .distinct()
         .selectExpr(*_STATEMENT, "xxhash64(text) AS version", once(grams=_grams("text")))
         .selectExpr("*", f"size(array_intersect(grams, array({quoted(*texts.RESTRICTIONS)}))) AS n_restrictions")
