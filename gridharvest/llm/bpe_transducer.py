@@ -9,6 +9,7 @@ van der Merwe, 2023), however long the input is.
 """
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 # Transitions that are remembered before starting afresh. With their states they take about 160 MB.
@@ -43,7 +44,8 @@ class Transducer:
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
         self._ranks, self._remembered = ranks, remembered
         self._beginnings = {token[:size] for token in ranks for size in range(len(token))}
-        self._first_size = Memo(self._merge, remembered // 3)
+        # A method here would form a cycle, which keeps all states alive well into the worker's next job.
+        self._first_size = Memo(partial(_merge, ranks), remembered // 3)
         self._forget()
 
     def encode(self, piece: bytes) -> bytes:
@@ -114,12 +116,13 @@ class Transducer:
             ends.add(last - sizes[last - 1])
         return ends.pop()
 
-    def _merge(self, joined: bytes) -> int:
-        """Apply the merges to the bytes of one or two tokens: the size of the first part, or 0 if over two remain."""
-        parts, rank, never = [_BYTES[value] for value in joined], self._ranks.get, float("inf")
-        while ranks := [rank(left + right, never) for left, right in pairwise(parts)]:
-            if (best := min(ranks)) is never:
-                break
-            place = ranks.index(best)
-            parts[place] += parts.pop(place + 1)
-        return len(parts[0]) if len(parts) <= 2 else 0
+
+def _merge(ranks: dict[bytes, int], joined: bytes) -> int:
+    """Apply the merges to the bytes of one or two tokens: the size of the first part, or 0 if over two remain."""
+    parts, rank, never = [_BYTES[value] for value in joined], ranks.get, float("inf")
+    while merges := [rank(left + right, never) for left, right in pairwise(parts)]:
+        if (best := min(merges)) is never:
+            break
+        place = merges.index(best)
+        parts[place] += parts.pop(place + 1)
+    return len(parts[0]) if len(parts) <= 2 else 0

@@ -1,5 +1,8 @@
 """Running Python on batches of texts, and keeping results where a lost executor can't take them along."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator
 from functools import cache
 from io import BytesIO
@@ -40,8 +43,15 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` in a prepared session."""
+
+    def run(batches: Batches) -> Batches:
+        gc.collect()
+        _return_memory()
+        yield from function(batches)
+        _return_memory()
+
     prepare(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def with_computed(
@@ -50,6 +60,7 @@ def with_computed(
     """Add or replace a column that `function` computes from batches of an expression, by default the text."""
 
     def compute(values: pa.Array) -> pa.Array:
+        _return_memory()
         return function(values)
 
     prepare(rows.sparkSession)
@@ -74,6 +85,13 @@ def task_folder(spark: SparkSession, purpose: str) -> str:
     return make_folder(spark, new_folder(spark, purpose)).replace("s3a://", "s3://", 1)
 
 
+def _return_memory() -> None:
+    """A worker serves job after job, and its allocators would each keep the most that any of them has needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     root = Path(gridharvest.__file__).parent
