@@ -20,6 +20,7 @@ from gridharvest.llm.blocks import Blocks
 from gridharvest.llm.minhash import MinHash
 from gridharvest.llm.tasks import settled, spread
 from gridharvest.operators.scaling import attach
+from gridharvest.workspace import stored
 
 # A bucket with more members is crowded.
 SMALL_BUCKET = 16
@@ -111,7 +112,7 @@ def links_in_tiles(crowded: DataFrame, profiles: DataFrame, minhash: MinHash, ti
     led = settled(attach(crowded, leaders, "bucket"))
     merges = led.groupBy("main").agg(*named(pays="power(count(DISTINCT doc_id), 2) <= sum(double(size))"))
     crowd = ["main", "apart"]
-    members = attach(led, merges, "main").selectExpr("main", "IF(pays, 0, bucket) AS apart", "doc_id")
+    members = led.join(stored(merges), "main").selectExpr("main", "IF(pays, 0, bucket) AS apart", "doc_id")
     members = settled(members.distinct()).join(profiles, "doc_id")
 
     def chunks(condition: str) -> str:
@@ -121,7 +122,7 @@ def links_in_tiles(crowded: DataFrame, profiles: DataFrame, minhash: MinHash, ti
     chunk = "if(group != main, pmod(xxhash64(doc_id), n_stray), n_stray + pmod(xxhash64(doc_id), n_main))"
     partners = "sequence(0, if(group != main, n_stray + n_main, n_stray) - 1)"
     tiles = (
-        attach(members, sizes.where("n_stray > 0"), crowd)
+        members.join(stored(sizes.where("n_stray > 0")), crowd)
         .selectExpr("* EXCEPT (n_stray, n_main)", f"{chunk} AS chunk", f"explode({partners}) AS partner")
         .selectExpr("*", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high")
     )
