@@ -34,8 +34,8 @@ from gridharvest.llm.tasks import TEXT_BYTES, Batches, identified_texts, map_bat
 LENGTH = 100
 BLOCK_BYTES, SHARD_BYTES = 8 << 20, 1 << 20
 PIECE_WINDOWS = 4096
-# An anchor is frequent, and split up, if it occurs so often in all, or so often in blocks that have it several times.
-FREQUENT_COUNT, DENSE_COUNT, _SEVERAL = 1 << 15, 256, 4
+# An anchor is frequent, and split up, if it occurs so often in all, or so often on average in the blocks that have it.
+FREQUENT_COUNT, FREQUENT_PER_BLOCK = 1 << 15, 8
 # Stretches of a long document that lie this many bytes apart lead to different shards.
 _HOME_BYTES = 1 << 16
 
@@ -143,8 +143,8 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
 
 def _recurring(questions: DataFrame) -> DataFrame:
     """The replies on the anchors that occur more than once. The window of an anchor has at most one row per block."""
-    count, dense = (f"sum(IF(count_sum >= {least}, count_sum, 0)) {over('anchor')}" for least in (1, _SEVERAL))
-    frequent = f"{count} >= {FREQUENT_COUNT} OR {dense} >= {DENSE_COUNT} AS frequent"
+    count, per_block = (f"{total}(count_sum) {over('anchor')}" for total in ("sum", "avg"))
+    frequent = f"{count} >= {FREQUENT_COUNT} OR {per_block} >= {FREQUENT_PER_BLOCK} AS frequent"
     home = f"min(home_min) {over('anchor')} AS home"
     return questions.selectExpr("block", "anchor", home, frequent, f"{count} AS count").where("count > 1").drop("count")
 
