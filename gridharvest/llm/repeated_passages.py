@@ -29,7 +29,7 @@ from gridharvest.llm.arrays import MIXER, expand, flat_bytes, offsets_of, opens_
 from gridharvest.llm.blocks import Blocks
 from gridharvest.llm.induced_sorting import sorted_suffixes
 from gridharvest.llm.spill import PagedArray, Pages, Spill
-from gridharvest.llm.tasks import TEXT_BYTES, Batches, identified_texts, map_batches, settled, task_folder
+from gridharvest.llm.tasks import TEXT_BYTES, Batches, map_batches, settled, task_folder
 
 LENGTH = 100
 BLOCK_BYTES, SHARD_BYTES = 8 << 20, 1 << 20
