@@ -22,7 +22,17 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 REMEMBERED_WORDS = 1 << 18
 CHUNK_TOKENS = 2048
 
-_PIECES = regex.compile(SPLIT_PATTERN)
+# The letters and numbers assigned after Unicode 16, the version that tiktoken 0.14 splits by. They count as neither, so
+# that the newer tables of the `regex` module don't change any ids.
+_ASSIGNED_LATER = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 "
+    "10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 "
+    "16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 "
+    "1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 "
+    "1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+_LATER = regex.sub(r"(\w+) ?", lambda point: chr(int(point[1], 16)), _ASSIGNED_LATER)
+_PIECES = regex.compile(regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{_LATER}]]", SPLIT_PATTERN), regex.VERSION1)
 # The bytes that no white space begins with. A space before one of them always opens a match of the pattern.
 _SOLID = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
@@ -96,6 +106,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataF
     """Add or replace `token_ids`, the ids of the whole `text`: an array or, if `packed`, four bytes an id.
 
     Every row is kept, and a null text has no ids. Bytes that aren't UTF-8 are read as U+FFFD. Nothing is shuffled.
+    An empty table stays empty, and a long text is encoded whole, in memory in proportion to its size.
     """
     return _with_tokenizer(docs, tokenizer, "token_ids", _id_type(packed), partial(Tokenizer.encode, packed=packed))
 

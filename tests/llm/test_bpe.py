@@ -1,11 +1,13 @@
 """The transducer against the tiktoken library, and decoding by round trips."""
 
 import random
+import sys
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,6 +45,17 @@ def test_any_text_gets_the_ids_of_tiktoken_and_comes_back_token_by_token(tokeniz
     assert "".join(tokenizer.decode_stream([token] for token in ids)) == text
 
 
+def test_every_character_is_split_off_as_tiktoken_does():
+    # A made-up vocabulary, in which a letter, a digit or a sign merges with any byte of the same piece.
+    tokens = [lead + bytes([byte]) for lead in (b"", b"a", b"1", b"!") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    encoding = tiktoken.Encoding("pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"a{character}1{character}!{character}" for character in characters]
+    found = Tokenizer(ranks).encode(pa.array(texts, pa.binary())).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != encoding.encode_ordinary(text)] == []
+
+
 def test_a_long_word_needs_little_lookahead_and_survives_forgetting(tokenizer, expected_ids):
     word = prose(random.Random(1), 1500).replace(" ", "")
     for transducer in (Transducer(tokenizer.ranks), Transducer(tokenizer.ranks, remembered=50)):
@@ -65,6 +78,7 @@ def test_a_character_is_given_out_with_its_last_byte():
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_make_the_round_trip(spark, tokenizer, expected_ids, packed):
     rows = with_odd_rows(list(enumerate([*ODD_TEXTS, "<|endoftext|> it's", prose(random.Random(2), 300) * 300])))
+    rows.append((3, "Another text under the same id"))
     docs, columns = documents(spark, rows), ["doc_id", "token_ids", "decoded"]
     found = tuples(decode(encode(docs, tokenizer, packed), tokenizer), *columns)
     assert tuples(encode_and_decode(docs, tokenizer, packed), *columns) == found

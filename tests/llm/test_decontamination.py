@@ -73,6 +73,12 @@ def test_only_one_part_of_the_benchmark_is_broadcast_at_a_time(spark, monkeypatc
     assert len(made) > 2 and max(n_alive) == 1
 
 
+def test_texts_that_share_an_id_give_the_hits_of_all_and_the_words_of_the_longest(spark):
+    docs = documents(spark, [(1, "a b c"), (1, "x y z d e"), (1, "a"), (2, "b")])
+    found = find_contamination(docs, frame(spark, SCHEMA, [(7, "a b"), (8, "d e"), (9, "c x")]))
+    assert tuples(found) == [(1, 5, [0, 1, 3, 4], ["7", "8"]), (2, 1, [], [])]
+
+
 def test_either_table_may_be_empty(spark):
     assert tuples(find_contamination(documents(spark, [(1, "a b")]), frame(spark, SCHEMA, []))) == [(1, 2, [], [])]
     assert tuples(find_contamination(documents(spark, []), frame(spark, SCHEMA, [(1, "a b")]))) == []
