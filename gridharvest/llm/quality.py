@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gridharvest.functions.expressions import named
 from gridharvest.llm.boosted_trees import Boosting, Forest, grow_forest
 from gridharvest.llm.labelled import labelled_texts
 from gridharvest.llm.tasks import with_computed
@@ -45,7 +46,8 @@ def train_quality(
 ) -> Forest:
     """Learn `labels.quality` from the texts of at most `max_rows` labelled documents.
 
-    Null ids and labels are ignored, and repeated rows count once. Without labels, every score will be one half.
+    Null ids and labels are ignored, and rows that share an id count once, with the least of their statistics. Without
+    labels, every score will be one half.
     """
 
     def listed_statistics(texts: pa.Array) -> pa.Array:
@@ -53,7 +55,7 @@ def train_quality(
 
     examples = labelled_texts(docs, labels, "quality", max_rows)
     examples = with_computed(examples, "statistics", "array<double>", listed_statistics).drop("text")
-    table = examples.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    table = examples.groupBy("doc_id", "label").agg(*named(statistics="min(statistics)")).toArrow().sort_by("doc_id")
     rows = table["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
     return grow_forest(rows, table["label"].to_numpy(), boosting)
 

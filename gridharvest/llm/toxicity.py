@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gridharvest.functions.expressions import named
 from gridharvest.llm.arrays import MIXER, distinct, expand, offsets_of, slices
 from gridharvest.llm.labelled import labelled_texts
 from gridharvest.llm.logistic import fit_logistic, logistic
@@ -62,10 +63,11 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn `labels.toxic` from the whole texts of at most `max_rows` labelled documents.
 
-    Null ids and labels are ignored, and repeated rows count once. Unless both classes occur, every score will be
-    the smoothed share of toxic documents, which is one half without labels.
+    Null ids and labels are ignored, and rows that share an id count once, with the least of their texts. Unless both
+    classes occur, every score will be the smoothed share of toxic documents, which is one half without labels.
     """
-    examples = settled(labelled_texts(docs, labels, "toxic", max_rows).dropDuplicates(["doc_id"]))
+    labelled = labelled_texts(docs, labels, "toxic", max_rows)
+    examples = settled(labelled.groupBy("doc_id", "label").agg(*named(text="min(text)")))
     rows, toxic, size = examples.selectExpr("count(*)", "count_if(label = 1)", "sum(1 + length(text))").first()
     weights = np.zeros(_BUCKETS, np.float32)
     if toxic in (0, rows):

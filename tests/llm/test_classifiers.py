@@ -68,6 +68,18 @@ def test_without_labels_every_score_is_one_half(spark, train, score):
     assert score(documents(spark, []), model).collect() == []
 
 
+@pytest.mark.parametrize(("train", "score"), CLASSIFIERS)
+def test_texts_that_share_an_id_are_each_scored_and_teach_the_same_in_any_order(spark, train, score):
+    chance = random.Random(1)
+    # Documents of class 1 end in a made-up insult.
+    rows = [(doc_id, prose(chance, 40) + " GRUMBLEWIT###" * 5 * (doc_id % 3 == 0)) for doc_id in 2 * list(range(120))]
+    labels = frame(spark, LABELS, [(doc_id, *[int(doc_id % 3 == 0)] * 2) for doc_id in range(120)])
+    twins = documents(spark, [(7, rows[0][1]), (7, rows[1][1])])
+    models = (train(documents(spark, ordered), labels) for ordered in (rows, rows[::-1]))
+    one, other = (dict(tuples(score(twins, model), "text", "score")) for model in models)
+    assert one == pytest.approx(other, rel=1e-9) and one[rows[0][1]] >= 0.7 > one[rows[1][1]]
+
+
 def test_toxicity_is_found_at_any_length_and_long_clean_texts_stay_clean(spark):
     chance = random.Random(1)
     # The words and the insults are made up for this test.
