@@ -26,11 +26,65 @@ _LABEL_IN_YEAR_PAIR = ["issuer_id", "first_year", "label"]
 
 def matching_tables(grids: DataFrame, report_files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of an issuer's grids in consecutive years whose row labels have at least this Jaccard similarity."""
-    labels = checkpointed(
+    pairs = _similar_grids(_row_labels(grids, report_files), min_similarity)
+    return pairs.selectExpr("grid.*", *(f"next_grid.{column} AS next_{column}" for column in GRID), "similarity")
+
+
+def carried_pages(
+    grids: DataFrame, report_files: DataFrame, manifest: DataFrame, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
+    """Pages of the next reports on which a listed topic's tables turn up, and that aren't listed for it yet.
+
+    `earlier_doc` and `earlier_page` say where the most similar table was listed. A site register prints one table for
+    thousands of sites, so grids with the same labels are matched through a single *model*, not each with each.
+    """
+    labels = _row_labels(grids, report_files, f"{page_number('source_page')} AS page_no")
+    members = stored(_with_models(labels.where("page_no IS NOT NULL")))
+    of_models = checkpointed(labels.join(members.where("grid = model"), "grid", "left_semi"))
+    listed = listed_pages(members.select(*PAGE).distinct(), manifest.where("table_name != ''")).distinct()
+    first_listings = (
+        members.join(listed, PAGE)
+        .groupBy(*named(grid="model"), "table_name")
+        .agg(*named(earlier="min(struct(doc, page_no))"))
+    )
+    nearest = (
+        attach(_similar_grids(of_models, min_similarity), first_listings, "grid")
+        .groupBy(*named(model="next_grid"), "table_name")
+        .agg(*named(best="min(struct(-similarity AS distance, earlier))"))
+    )
+    return (
+        attach(members, nearest, "model")
+        .groupBy(*PAGE, "table_name")
+        .agg(*named(best="min(best)"))
+        .selectExpr(
+            *PAGE,
+            "table_name",
+            "-best.distance AS similarity",
+            "best.earlier.doc AS earlier_doc",
+            "best.earlier.page_no AS earlier_page",
+        )
+        .join(listed, [*PAGE, "table_name"], "left_anti")
+    )
+
+
+def _row_labels(grids: DataFrame, report_files: DataFrame, *carried: str) -> DataFrame:
+    return checkpointed(
         indicator_rows(grids.join(dated_reports(report_files), "doc"))
-        .selectExpr(f"struct({', '.join(GRID)}) AS grid", "issuer_id", "report_year", "lower(kpi) AS label")
+        .selectExpr(f"struct({', '.join(GRID)}) AS grid", "issuer_id", "report_year", "lower(kpi) AS label", *carried)
         .distinct()
     )
+
+
+def _with_models(labels: DataFrame) -> DataFrame:
+    """Each `grid` with its page and its `model`: the first of its issuer and year with the same 128-bit label hash."""
+    kind = ["issuer_id", "report_year", "label_set"]
+    label_set = "struct(bit_xor(xxhash64(1, label)) AS high, bit_xor(xxhash64(2, label)) AS low)"
+    sets = labels.groupBy("grid", "issuer_id", "report_year", "page_no").agg(*named(label_set=label_set))
+    models = sets.groupBy(*kind).agg(*named(model="min(grid)"))
+    return attach(sets, models, kind).select("grid", "model", "grid.doc", "page_no")
+
+
+def _similar_grids(labels: DataFrame, min_similarity: float) -> DataFrame:
     prefixes = checkpointed(_rarest_labels(labels, min_similarity))
     later = prefixes.where("is_next").selectExpr(*_LABEL_IN_YEAR_PAIR, "grid AS next_grid", "size AS next_size")
     candidates = (
@@ -46,33 +100,6 @@ def matching_tables(grids: DataFrame, report_files: DataFrame, min_similarity: f
         .groupBy("grid", "next_grid", "sizes")
         .agg(*named(similarity="count(*) / (sizes - count(*))"))
         .where(f"similarity >= {min_similarity}")
-        .selectExpr("grid.*", *(f"next_grid.{column} AS next_{column}" for column in GRID), "similarity")
-    )
-
-
-def carried_pages(matches: DataFrame, raw_cells: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Pages of the next reports on which a listed topic's tables turn up, and that aren't listed for it yet.
-
-    `earlier_doc` and `earlier_page` say where the most similar table was listed.
-    """
-    pages = stored(raw_cells.groupBy(*GRID).agg(*named(page_no=page_number("min(source_page)"))).dropna())
-    next_grid = [f"next_{column}" for column in GRID]
-    listed = listed_pages(pages.select(*PAGE).distinct(), manifest.where("table_name != ''")).distinct()
-    return (
-        matches.join(pages, GRID)
-        .join(listed, PAGE)
-        .join(pages.toDF(*next_grid, "next_page"), next_grid)
-        .groupBy("next_doc", "next_page", "table_name")
-        .agg(*named(best="min(struct(-similarity AS distance, doc, page_no))"))
-        .selectExpr(
-            "next_doc AS doc",
-            "next_page AS page_no",
-            "table_name",
-            "-best.distance AS similarity",
-            "best.doc AS earlier_doc",
-            "best.page_no AS earlier_page",
-        )
-        .join(listed, [*PAGE, "table_name"], "left_anti")
     )
 
 

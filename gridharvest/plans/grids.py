@@ -67,5 +67,4 @@ def match_tables_across_years(spark: SparkSession, folder: str) -> DataFrame:
 
 def carry_manifest_forward(spark: SparkSession, folder: str) -> DataFrame:
     """Pages to add to the manifest, because a table that it lists for one year stands there in the next."""
-    matches = match_tables_across_years(spark, folder)
-    return carried_pages(matches, *landed_tables(spark, folder, "raw_cells", "manifest"))
+    return carried_pages(landed_grids(spark, folder), *landed_tables(spark, folder, "report_files", "manifest"))
