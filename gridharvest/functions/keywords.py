@@ -6,8 +6,8 @@ from os.path import commonprefix
 
 from gridharvest.functions.expressions import quoted
 
-# The pattern nests once per fork of the trie, so a keyword's length bounds its depth.
-MAX_KEYWORD_LENGTH = 200
+# The pattern nests once per fork of the trie, which therefore holds only so many characters of a keyword.
+TRIE_DEPTH = 200
 
 
 def keywords_in(text: str, keywords: Collection[str]) -> str:
@@ -15,16 +15,20 @@ def keywords_in(text: str, keywords: Collection[str]) -> str:
 
     The keywords' trie is written as one pattern, which looks ahead from each character for the longest keyword that
     begins there. Shorter ones that begin there too are its prefixes. These are added by their lengths, so the array
-    may also hold a few prefixes that are no keyword.
+    may also hold a few prefixes that are no keyword. A keyword that is longer than the trie is deep is looked for in
+    full only in the texts that hold its beginning.
     """
-    ordered = sorted(set(keywords) - {""})
+    ordered = sorted({keyword[:TRIE_DEPTH] for keyword in keywords} - {""})
     # Most places fail this quick test of their first three characters, before any branch is tried.
     openings = "".join(f"[{_literal(sorted(set(chars)))}]" for chars in islice(zip(*ordered), 3))
     pattern = f"(?={openings})(?=({_trie(ordered)}))" if ordered else "(?!)"
-    lengths = {len(word) for word, following in pairwise(ordered) if following.startswith(word)} | {MAX_KEYWORD_LENGTH}
-    prefixes = f"longest -> transform(array({', '.join(map(str, sorted(lengths)))}), n -> left(longest, n))"
+    lengths = {len(word) for word, following in pairwise(ordered) if following.startswith(word)} | {TRIE_DEPTH}
+    implied = f"transform(array({', '.join(map(str, sorted(lengths)))}), n -> left(longest, n))"
+    if cut_off := sorted({keyword for keyword in keywords if len(keyword) > TRIE_DEPTH}):
+        confirmed = f"filter(array({quoted(*cut_off)}), word -> startswith(word, longest) AND contains({text}, word))"
+        implied = f"concat({implied}, IF(length(longest) = {TRIE_DEPTH}, {confirmed}, array()))"
     found = f"array_distinct(regexp_extract_all({text}, {quoted(pattern)}, 1))"
-    return f"array_distinct(flatten(transform({found}, {prefixes})))"
+    return f"array_distinct(flatten(transform({found}, longest -> {implied})))"
 
 
 def _trie(ordered: list[str]) -> str:

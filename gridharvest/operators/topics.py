@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gridharvest.functions.expressions import named, once
-from gridharvest.functions.keywords import MAX_KEYWORD_LENGTH, keywords_in
+from gridharvest.functions.keywords import keywords_in
 from gridharvest.functions.text import distinct_words, null_as_empty
 from gridharvest.operators.manifest import listed_pages
 from gridharvest.operators.scaling import json_if_small
@@ -43,9 +43,9 @@ class Topics:
 
         Works on streams too.
         """
-        keywords = {keyword for topic in json.loads(self._as_json or "[]") for keyword in topic["keywords"]}
-        if self._as_json is None or any(len(keyword) > MAX_KEYWORD_LENGTH for keyword in keywords):
+        if self._as_json is None:
             return self._hits_one_by_one(pages)
+        keywords = {keyword for topic in json.loads(self._as_json) for keyword in topic["keywords"]}
         carried = pages.drop("text").columns
         # The outer form keeps Spark from searching each text a second time, to see whether it has any keyword.
         found = pages.selectExpr(*carried, f"explode_outer({keywords_in('lower(text)', keywords)}) AS keyword")

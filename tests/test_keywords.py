@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from gridharvest.functions.keywords import TRIE_DEPTH
 from gridharvest.operators.topics import Topics
 from tests.support import assert_same_rows, frame
 from tests.test_scaling import plan_of
@@ -39,6 +40,14 @@ def test_every_keyword_is_found_wherever_it_stands(spark, keywords):
     assert_same_rows(*hits_and_expected(spark, keywords, texts))
 
 
+def test_keywords_longer_than_the_trie_is_deep_leave_the_others_in_it(spark, capsys):
+    stem = "it's 🌍 ${x}\\ " * TRIE_DEPTH
+    keywords = {"long": [stem + "air", stem + "sea", stem[:TRIE_DEPTH], stem[: TRIE_DEPTH + 1]], "short": ["it", "air"]}
+    hits, expected = hits_and_expected(spark, keywords, [f"{stem}{stem}AIR", stem[:TRIE_DEPTH], stem, "sea", None])
+    assert plan_of(hits, capsys).count("regexp_extract_all(") == 1
+    assert_same_rows(hits, expected)
+
+
 def test_ten_thousand_keywords_take_one_search_of_each_page_and_no_shuffle(spark, capsys):
     chance = random.Random(1)
 
