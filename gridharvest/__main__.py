@@ -29,7 +29,7 @@ from gridharvest.plans import (
 )
 from gridharvest.plans.inputs import landed, landed_tables
 from gridharvest.session import build_session
-from gridharvest.sinks.editions import current_edition
+from gridharvest.sinks.editions import OvertakenError, current_edition
 from gridharvest.sinks.qa_summary import show_summary
 from gridharvest.sinks.raw_tables import read_raw_tables, write_table_files
 from gridharvest.sources.document_parts import PARTS
@@ -176,12 +176,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command; unfit input ends it with a message and status 1."""
+    """Run one command; unfit input, or a load that overtakes it, ends it with a message and status 1."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         args.action(build_session(), args)
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileNotFoundError, ValueError, OvertakenError) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     return 0

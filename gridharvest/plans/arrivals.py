@@ -56,10 +56,12 @@ def take_in_load(
 
     Time never goes back. A load that reaches no further than the last checks every block instead, which also finds
     rows that were corrected in place. If all is as it was, it publishes nothing and returns the last load's number.
-    A load that fails publishes nothing either, and the next one makes up for it.
+    A load that fails publishes nothing either, and the next one makes up for it. Of loads that overlap in time, those
+    that finish after the first fail with `OvertakenError`, so no change is handed on twice.
     """
     store = BlockStore(spark, output, "values", block_values, max_editions)
-    last, before = _read_load(spark, output, store.edition_no), store.work_list
+    base, before = store.edition_no, store.work_list
+    last = _read_load(spark, output, base)
     until = max(landed_before, last.landed_before)
     moves_on = until > last.landed_before or before is None
     manifest, edits = landed_tables(spark, folder, "manifest", "manifest_edits")
@@ -77,6 +79,7 @@ def take_in_load(
         changes.write.parquet(f"{edition.folder}/changes")
         load = Load(last.load_no + 1, until, n_blocks, counts.get["n_records"])
         put_file(spark, f"{edition.folder}/load.json", json.dumps(asdict(load), default=str).encode())
+        edition.publish_after(base, "values")
     return load
 
 
