@@ -52,6 +52,15 @@ def sample_rows(dataset: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_
     return dataset.orderBy(F.xxhash64(F.lit(seed), *ROW_PLACE), *ROW_PLACE).limit(size)
 
 
+def sample_stored_rows(dataset: DataFrame) -> DataFrame:
+    """`sample_rows` of a stored dataset, drawn from its key columns alone.
+
+    It lies in document order, so the other columns are read only from the few row groups that hold a drawn row.
+    """
+    drawn = [row.manifest_pos for row in sample_rows(dataset.select(*ROW_PLACE)).collect()]
+    return sample_rows(dataset.where(F.col("manifest_pos").isin(drawn)))
+
+
 def pages_processed(blocks: DataFrame) -> DataFrame:
     """Each page number that a work list names, with how many documents and blocks name it."""
     return page_coverage(blocks, "page_block").withColumnRenamed("n_lists", "n_blocks")

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridharvest.__main__ import main, reports
-from gridharvest.operators.quality import sample_rows
+from gridharvest.operators.quality import sample_rows, sample_stored_rows
 from gridharvest.plans.equivalent_sql import equivalent_sql
 from gridharvest.plans.extraction import (
     extend_manifest,
@@ -240,6 +240,15 @@ def test_the_sample_is_ten_rows_whatever_the_partitioning(dataset):
     assert sample_rows(dataset.limit(3)).count() == 3
 
 
+def test_a_stored_dataset_gives_the_same_sample_through_a_filter_of_its_scan(spark, dataset, tmp_path, capsys):
+    dataset.write.parquet(path := str(tmp_path / "kpis"))
+    sample = sample_stored_rows(spark.read.parquet(path))
+    sample.explain("formatted")
+    assert "PushedFilters: [In(manifest_pos" in capsys.readouterr().out
+    assert sample.collect() == sample_rows(dataset).collect()
+    assert sample_stored_rows(dataset.limit(0)).collect() == []
+
+
 def test_any_report_can_be_saved_from_the_command_line(spark, landed, tmp_path):
     assert {"unpivot_grids", "kpi_rollup", "learn_page_topics"} <= reports().keys()
     assert main(["report", "split_page_blocks", landed, "--output", str(tmp_path / "blocks")]) == 0
