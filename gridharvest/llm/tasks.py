@@ -26,6 +26,12 @@ Batches = Iterator[pa.RecordBatch]
 TEXT_BYTES = "binary(coalesce(string(text), ''))"
 # Spark's default of 64 MB a batch would be multiplied by the arrays that are built from it.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+# Spark would end a join as soon as one side proves empty, and leave the other side's stages running. A task of theirs
+# that asks for a freed shuffle gets no answer, and holds its core until the network timeout.
+_FREEING_SHUFFLES = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -76,7 +82,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows in the shared folder, and free the disk space of the shuffles that led to them."""
-    with overridden(prepare(rows.sparkSession), {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with overridden(prepare(rows.sparkSession), _FREEING_SHUFFLES):
         return checkpointed(rows.select("*"))
 
 
