@@ -3,6 +3,8 @@
 Every pass ends in a checkpoint, so plans stay short and a lost executor costs at most one pass.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from gridharvest.functions.expressions import named
@@ -38,19 +40,22 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     return pointers.where("done").drop("done")
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
+def connected_groups(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:
     """Each `node` of the links (`a`, `b`) with a `group`, which is one of the nodes connected to it.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node into a
     nearby one of low hash, which shrinks the graph by a constant factor whatever its shape, until no
     link is left.
+
+    `keep` puts each pass into the shared folder. With `workspace.stored`, Spark sees the graph shrink, and joins the
+    later passes in few tasks and without shuffles.
     """
     merges = []
-    links = checkpointed(links.select("a", "b").where("a != b"))
+    links = keep(links.select("a", "b").where("a != b"))
     while not links.isEmpty():
-        merged = checkpointed(_merge_targets(links, seed=len(merges)))
+        merged = keep(_merge_targets(links, seed=len(merges)))
         merges.append(merged)
-        links = checkpointed(
+        links = keep(
             links.join(merged.toDF("a", "new_a"), "a")
             .join(merged.toDF("b", "new_b"), "b")
             .where("new_a != new_b")

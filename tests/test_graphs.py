@@ -8,6 +8,7 @@ import pytest
 
 from gridharvest.operators.graphs import chain_ends, connected_groups
 from gridharvest.operators.spelling import misspellings, standard_labels
+from gridharvest.workspace import checkpointed, stored
 from tests.support import LANDED_AT, assert_same_rows, frame
 
 
@@ -38,12 +39,13 @@ def test_chains_are_followed_to_their_end_and_rings_are_left_out(spark, length):
     assert_same_rows(chain_ends(frame(spark, "node int, parent int", chain + rings)), [(n, 0, n) for n, _ in chain])
 
 
-def test_paths_stars_and_random_links_are_contracted_to_their_groups(spark):
+@pytest.mark.parametrize("keep", [checkpointed, stored])
+def test_paths_stars_and_random_links_are_contracted_to_their_groups(spark, keep):
     chance = random.Random(4)
     links = [*pairwise(range(60)), *((100, leaf) for leaf in range(101, 140))]
     links += [tuple(chance.sample(range(200, 300), 2)) for _ in range(45)]
     found = defaultdict(list)
-    for node, group in connected_groups(frame(spark, "a int, b int", links)).collect():
+    for node, group in connected_groups(frame(spark, "a int, b int", links), keep).collect():
         found[group].append(node)
     expected = groups_of({node for link in links for node in link}, links)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
