@@ -18,8 +18,7 @@ from gridharvest.functions.expressions import named, once, over
 from gridharvest.llm.arrays import MIXER, expand, offsets_of, opens_run
 from gridharvest.llm.blocks import Blocks
 from gridharvest.llm.minhash import MinHash
-from gridharvest.llm.tasks import settled, spread
-from gridharvest.operators.scaling import attach
+from gridharvest.llm.tasks import spread
 from gridharvest.workspace import stored
 
 # A bucket with more members is crowded.
@@ -84,21 +83,22 @@ def split_by_features(profiles: DataFrame, minhash: MinHash) -> DataFrame:
     whole = ["0L AS bucket", "0L AS size", "double('inf') AS pairs", "0 AS place", "0L AS shared"]
     crowded, done = profiles.selectExpr(*member, *whole, f"{_may_differ_in(minhash, '0')} AS slack"), []
     while not done or not crowded.isEmpty():
-        placed = settled(_in_next_buckets(crowded.join(profiles, member)))
-        sizes = settled(_bucket_sizes(placed))
-        futile = sizes.groupBy("parent").agg(*named(futile="2 * sum(pairs) > max(parent_pairs)")).where("futile")
-        stuck = attach(crowded, futile.selectExpr("parent AS bucket"), "bucket", "left_semi")
-        split = attach(placed, sizes.join(futile, "parent", "left_anti"), "bucket").selectExpr(
+        placed = stored(_in_next_buckets(crowded.join(profiles, member)))
+        sizes = stored(_bucket_sizes(placed))
+        parents = sizes.groupBy("parent").agg(*named(futile="2 * sum(pairs) > max(parent_pairs)"))
+        futile = stored(parents.where("futile"))
+        stuck = crowded.join(futile.selectExpr("parent AS bucket"), "bucket", "left_semi")
+        split = placed.join(sizes.join(futile, "parent", "left_anti"), "bucket").selectExpr(
             *crowded.drop("slack").columns,
             f"{_may_differ_in(minhash, 'smallest')} AS slack",
             "skipped",
             f"size > {SMALL_BUCKET} AND pairs > {_PAIRS_PER_PLACING} * placings AS goes_on",
         )
         split = split.where("skipped <= slack").drop("skipped")
-        outcome = settled(split.unionByName(stuck.selectExpr("*", "false AS goes_on")))
+        outcome = stored(split.unionByName(stuck.selectExpr("*", "false AS goes_on")))
         done.append(outcome.where("NOT goes_on").select("bucket", "size", "doc_id", "group"))
         crowded = outcome.where("goes_on").drop("goes_on")
-    return settled(reduce(DataFrame.union, done))
+    return stored(reduce(DataFrame.union, done))
 
 
 def links_in_tiles(crowded: DataFrame, profiles: DataFrame, minhash: MinHash, tile_features: int) -> DataFrame:
@@ -109,11 +109,11 @@ def links_in_tiles(crowded: DataFrame, profiles: DataFrame, minhash: MinHash, ti
     """
     shares = crowded.groupBy("bucket", "group").count()
     leaders = shares.groupBy("bucket").agg(*named(main="max(struct(count, group)).group"))
-    led = settled(attach(crowded, leaders, "bucket"))
+    led = stored(crowded.join(stored(leaders), "bucket"))
     merges = led.groupBy("main").agg(*named(pays="power(count(DISTINCT doc_id), 2) <= sum(double(size))"))
     crowd = ["main", "apart"]
     members = led.join(stored(merges), "main").selectExpr("main", "IF(pays, 0, bucket) AS apart", "doc_id")
-    members = settled(members.distinct()).join(profiles, "doc_id")
+    members = stored(members.distinct()).join(profiles, "doc_id")
 
     def chunks(condition: str) -> str:
         return f"ceil(sum(if({condition}, size(features) + {_ROW_FEATURES}, 0)) / {tile_features})"

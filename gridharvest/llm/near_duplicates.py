@@ -4,6 +4,9 @@ Texts with the same words are one *original*, so exact copies cost nothing more.
 meet in a bucket. A small bucket proposes its few pairs. A *crowded* one first tries each member against one
 pivot, which connects a group of near copies in linear time. The members that this leaves in different groups are
 sorted out by `crowds`. No possible link is dropped, and only the texts of surviving pairs and of crowds are shuffled.
+
+Texts and signatures are checkpointed. Groups and crowds are stored as tables, so that Spark knows how small they
+usually are, and sizes their many steps by that.
 """
 
 import pyarrow as pa
@@ -48,11 +51,11 @@ def near_duplicate_groups(
     with large_filters(docs.sparkSession):
         versions = originals.join(needed, "doc_id").select("doc_id", "version")
         compared = settled(narrowed(texts, versions, versions.columns).drop("version").dropDuplicates(["doc_id"]))
-    groups = settled(connected_groups(_verified_links(pairs, compared, minhash)).toDF("doc_id", "group"))
+    groups = stored(connected_groups(_verified_links(pairs, compared, minhash), stored).toDF("doc_id", "group"))
     bridges = _links_in_crowds(_with_group(crowded, groups), originals, compared, minhash, tile_features)
 
     grouped = _with_group(originals.select("doc_id", "digest"), groups)
-    grouped = grouped.join(connected_groups(bridges).toDF("group", "bridged"), "group", "left")
+    grouped = grouped.join(connected_groups(bridges, stored).toDF("group", "bridged"), "group", "left")
     grouped = grouped.selectExpr("doc_id", "digest", "coalesce(bridged, group) AS group")
     components = attach(grouped, grouped.groupBy("group").agg(*named(least="min(doc_id)")), "group")
     return sketches.join(components.select("digest", "least"), "digest", "left").selectExpr(
@@ -136,7 +139,7 @@ def _links_in_crowds(
 ) -> DataFrame:
     """Confirmed links between the groups that still share a crowded bucket."""
     mixed = crowded.groupBy("bucket").agg(*named(is_mixed="min(group) != max(group)")).where("is_mixed")
-    contested = settled(attach(crowded, mixed, "bucket").select("doc_id", "group").distinct())
+    contested = stored(attach(crowded, mixed, "bucket").select("doc_id", "group").distinct())
     if contested.isEmpty():
         return contested.toDF("a", "b")
     profiles = shingle_profiles(settled(compared.join(contested, "doc_id", "left_semi")), minhash)
