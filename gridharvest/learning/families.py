@@ -3,6 +3,8 @@
 Grids and their terms form a graph, in which family labels propagate: a grid starts in the family of its
 weightiest term, each term then sides with the family that uses it most, and each grid with the family that its
 terms side with. All terms take part, and the number of families comes from the data.
+
+The passes know a grid only by a number. Its terms stay together in one record, and the common ones are looked up there.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +12,11 @@ from pyspark.sql import DataFrame
 from gridharvest.functions.expressions import let, named, once, over
 from gridharvest.functions.numbers import first_calendar_year
 from gridharvest.functions.text import distinct_words
-from gridharvest.operators.scaling import attach
+from gridharvest.operators.grids import layouts, numbered_bands
+from gridharvest.operators.scaling import attach, look_up
 from gridharvest.operators.topics import Topics
 from gridharvest.sources.tables import GRID
-from gridharvest.workspace import checkpointed
+from gridharvest.workspace import stored
 
 PASSES = 4
 TERMS_SHOWN = 6
@@ -31,15 +34,18 @@ def table_families(grids: DataFrame, topics: Topics, passes: int = PASSES) -> Da
     `is_new_kind` marks the families that recur although no topic covers them. A grid's terms are the words of
     its labels and a few for its shape. The grids need the `source` that `catalogue.with_source` adds.
     """
-    bands = checkpointed(_worded_bands(grids))
-    terms = checkpointed(_weighted_terms(bands))
-    members = terms.groupBy(*GRID).agg(*named(family_id="xxhash64(max(struct(weight, term)).term)"))
+    bands = _worded_bands(grids)
+    wordings = _wordings(bands)
+    vocabulary = stored(_vocabulary(wordings, layouts(bands).count()))
+    weighted = look_up(_terms(wordings), vocabulary.selectExpr("term", "weight", "all_grids AS demand"), "term")
+    members = stored(weighted.groupBy("grid").agg(*named(family_id="xxhash64(max(struct(weight, term)).term)")))
     for _ in range(passes):
-        members = checkpointed(_moved(members, terms))
-    summary = _coverage(members, bands, topics).join(_typical_terms(members, terms), "family_id")
+        members = stored(_moved(members, wordings, vocabulary))
+    summary = _coverage(members, bands, topics).join(_typical_terms(members, wordings, vocabulary), "family_id")
     is_kind = f"recurs AND size(filter(own_word_grids, grids -> 2 * grids >= family_grids)) >= {MIN_OWN_WORDS}"
     is_new_kind = f"{is_kind} AND topic_share < {COVERED_SHARE} AS is_new_kind"
-    return attach(members, summary.selectExpr("* EXCEPT (recurs, own_word_grids)", is_new_kind), "family_id")
+    keyed = layouts(bands).join(members, "grid").select(*GRID, "family_id")
+    return attach(keyed, summary.selectExpr("* EXCEPT (recurs, own_word_grids)", is_new_kind), "family_id")
 
 
 def _worded_bands(grids: DataFrame) -> DataFrame:
@@ -49,33 +55,43 @@ def _worded_bands(grids: DataFrame) -> DataFrame:
         concat('[', least(size(col_ids), 8), ' columns]'),
         concat('[', IF(n_rows < 16, 'short', 'long'), ']'),
         IF(exists(labels, label -> {first_calendar_year("label")} IS NOT NULL), '[by year]', '[not by year]'))"""
-    return grids.selectExpr(*GRID, "source", "rows_before", "body_rows", once(text=wording, shape=shape)).selectExpr(
-        "* EXCEPT (shape)", f"concat({distinct_words('text')}, shape) AS terms"
-    )
+    terms = f"concat({distinct_words('text')}, shape) AS terms"
+    return numbered_bands(grids.selectExpr("*", once(text=wording, shape=shape)), "source", "body_rows", "text", terms)
+
+
+def _wordings(bands: DataFrame) -> DataFrame:
+    """Each grid's distinct `terms`. A grid of several bands may have any number, so it gets a record for each."""
+    owner = ["grid", "doc", "source"]
+    of_tall = _terms(bands.where("NOT is_whole")).selectExpr(*owner, "array(term) AS terms").distinct()
+    return bands.where("is_whole").select(*owner, "terms").union(stored(of_tall))
+
+
+def _terms(wordings: DataFrame) -> DataFrame:
+    return wordings.selectExpr("* EXCEPT (terms)", "explode(terms) AS term")
 
 
-def _weighted_terms(bands: DataFrame) -> DataFrame:
+def _vocabulary(wordings: DataFrame, n_grids: int) -> DataFrame:
     """A term weighs more the fewer grids but the more documents use it, so one issuer's site names count little."""
-    terms = bands.selectExpr(*GRID, "source", "explode(terms) AS term").distinct()
-    n_grids = bands.where("rows_before = 0").count()
     weight = f"power(ln({n_grids + 1} / count(*)) * ln(count(DISTINCT doc) + 0.5D), 2)"
-    return attach(terms, terms.groupBy("term").agg(*named(weight=weight, all_grids="count(*)")), "term")
+    return _terms(wordings).groupBy("term").agg(*named(weight=weight, all_grids="count(*)"))
 
 
-def _moved(members: DataFrame, terms: DataFrame) -> DataFrame:
+def _moved(members: DataFrame, wordings: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """A term that is spread over many families has little say. Votes are whole numbers, so their sums repeat."""
-    uses = terms.join(members, GRID).groupBy("term", "family_id").count()
-    sides = uses.groupBy("term").agg(
-        *named(family_id="max(struct(count, family_id)).family_id", share="max(count) / sum(count)")
+    uses = _terms(wordings.join(members, "grid")).groupBy("term", "family_id").count()
+    sides = (
+        uses.groupBy("term")
+        .agg(*named(family_id="max(struct(count, family_id)).family_id", share="max(count) / sum(count)"))
+        .join(vocabulary, "term")
+        .selectExpr("term", "family_id", "bigint(1000 * weight * sqrt(share)) AS vote", "all_grids AS demand")
     )
-    votes = attach(terms, sides, "term").groupBy(*GRID, "family_id")
-    totals = votes.agg(*named(votes="sum(bigint(1000 * weight * sqrt(share)))"))
-    return totals.groupBy(*GRID).agg(*named(family_id="max(struct(votes, family_id)).family_id"))
+    totals = look_up(_terms(wordings), sides, "term").groupBy("grid", "family_id").agg(*named(votes="sum(vote)"))
+    return totals.groupBy("grid").agg(*named(family_id="max(struct(votes, family_id)).family_id"))
 
 
-def _typical_terms(members: DataFrame, terms: DataFrame) -> DataFrame:
-    by_term = terms.join(members, GRID).groupBy("family_id", "term", "weight", "all_grids")
-    uses = by_term.agg(*named(count="count(*)", n_sources="count(DISTINCT source)"))
+def _typical_terms(members: DataFrame, wordings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    by_term = _terms(wordings.join(members, "grid")).groupBy("family_id", "term")
+    uses = by_term.agg(*named(count="count(*)", n_sources="count(DISTINCT source)")).join(vocabulary, "term")
     is_own = f"2 * count > all_grids AND n_sources >= {MIN_SOURCES} AND NOT startswith(term, '[')"
     own = f"collect_list(IF({is_own}, count, NULL))"
     return (
@@ -87,14 +103,14 @@ def _typical_terms(members: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _coverage(members: DataFrame, bands: DataFrame, topics: Topics) -> DataFrame:
-    mentions = topics.keyword_hits(bands.select(*GRID, "text")).select(*GRID, "table_name").distinct()
-    per_topic = mentions.join(members, GRID).groupBy("family_id", "table_name").count()
+    mentions = topics.keyword_hits(bands.select("grid", "text")).select("grid", "table_name").distinct()
+    per_topic = mentions.join(members, "grid").groupBy("family_id", "table_name").count()
     nearest = per_topic.groupBy("family_id").agg(
         *named(nearest_topic="min_by(table_name, struct(-count, table_name))", mentions="max(count)")
     )
     recurs = f"""count_if(body_rows > 0) >= greatest({MIN_GRIDS}, count(*) div 2 + 1)
         AND count(DISTINCT IF(body_rows > 0, source, NULL)) >= {MIN_SOURCES}"""
-    grids = bands.where("rows_before = 0").join(members, GRID)
+    grids = layouts(bands).join(members, "grid")
     return (
         grids.groupBy("family_id")
         .agg(*named(family_grids="count(*)", recurs=recurs))

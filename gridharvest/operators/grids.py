@@ -76,6 +76,17 @@ def with_body(grids: DataFrame) -> DataFrame:
     return grids.where("body_rows > 0")
 
 
+def numbered_bands(grids: DataFrame, *columns: str) -> DataFrame:
+    """Store some `columns` of each band, with a number `grid` that stands in for the grid's long key in shuffles.
+
+    The bands keep that key and `rows_before`; `is_whole` marks those that are their grid's only one.
+    """
+    bands = grids.selectExpr(*GRID, "rows_before", "size(row_ids) = n_rows AS is_whole", *columns)
+    bands = stored(bands.withColumn("grid", F.monotonically_increasing_id()))
+    tall = layouts(bands).where("NOT is_whole").select(*GRID, "grid")
+    return layouts(bands).unionByName(stored(bands.where("rows_before > 0").drop("grid").join(tall, GRID)))
+
+
 def grid_rows(grids: DataFrame) -> DataFrame:
     """One record per grid row, with its `row_no` and `cells`."""
     # No band is empty; the outer form only keeps Spark from building the rows again to check that.

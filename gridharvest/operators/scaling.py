@@ -12,6 +12,7 @@ from gridharvest.workspace import checkpointed, stored
 
 INLINE_ROWS = 2_000
 INLINE_BYTES = 1 << 20
+BROADCAST_ROWS = 250_000
 
 # `monotonically_increasing_id` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -28,6 +29,20 @@ def attach(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str
     return rows.join(summary.repartition(F.xxhash64(*([keys] if isinstance(keys, str) else keys))), keys, how)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join a table of any size to far more rows, most of which ask for a few of its keys, as words do.
+
+    The table's `demand` estimates how many rows ask for an entry; entries of one key must agree in it. Those most in
+    demand, fewer than `BROADCAST_ROWS`, are sent to the rows. Only the rows that ask for another key are shuffled.
+    """
+    table = stored(table)
+    (total,) = table.selectExpr("coalesce(sum(demand), 0)").first()
+    is_common = F.col("demand") > total / BROADCAST_ROWS
+    common, rare = (table.where(condition).drop("demand") for condition in (is_common, ~is_common))
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(common), key).unionByName(others.join(rare, key))
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """The rows whose keys are among the wanted ones, and now and then a few more, picked before any shuffle.
 

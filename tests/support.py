@@ -1,14 +1,20 @@
 """Building small input tables and comparing results."""
 
+import json
 import math
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from gridharvest.session import overridden
 from gridharvest.sources.tables import SCHEMAS, table_path
 
 LANDED_AT = datetime(2025, 3, 10)
@@ -73,6 +79,29 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(got) == len(wanted)
 
 
+@contextmanager
+def shuffles(spark: SparkSession, scratch: Path) -> Iterator[SimpleNamespace]:
+    """The `records` and `bytes` that a `with` block shuffles if Spark finds no table small enough to broadcast."""
+    jvm, context, moved = spark._jvm, spark._jsc.sc(), SimpleNamespace(records=0, bytes=0)
+    folder = Path(tempfile.mkdtemp(dir=scratch))
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener
+    log = listener("events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        written = event.get("Task Metrics", {}).get("Shuffle Write Metrics", {})
+        moved.records += written.get("Shuffle Records Written", 0)
+        moved.bytes += written.get("Shuffle Bytes Written", 0)
+
+
 def _same(one, other) -> bool:
     return math.isclose(one, other, rel_tol=1e-9) if type(one) is type(other) is float else one == other
 
