@@ -7,7 +7,7 @@ from gridharvest.functions.expressions import named, over
 from gridharvest.functions.text import clean_text, distinct_words
 from gridharvest.operators.facts import usable_rows
 from gridharvest.operators.pages import distinct_pages
-from gridharvest.operators.scaling import attach, narrowed
+from gridharvest.operators.scaling import attach, look_up, narrowed
 from gridharvest.operators.topics import listed_topics
 from gridharvest.sources.tables import PAGE
 from gridharvest.workspace import checkpointed, stored
@@ -37,13 +37,15 @@ def guess_labels(examples: DataFrame, rows: DataFrame) -> DataFrame:
 
     # A label gains only by tokens that it was seen with. Of the labels without any, just the commonest can win.
     lift = f"{(1 - SMOOTHING) / SMOOTHING * n_tokens}D * count / tokens / overall"
-    overall = counts.groupBy("token").agg(*named(overall="sum(count)"))
+    overall = counts.groupBy("token").agg(*named(overall="sum(count)", demand="coalesce(avg(count), 0)"))
+    gain = f"IF(token = '', 0, bigint(log1p({lift}) / {_PRECISION})) AS gain"
     model = (
         attach(attach(counts, counts.groupBy("label").agg(*totals), "label"), overall, "token")
         .where((F.col("token") != "") | (F.col("label") == commonest))
-        .selectExpr("token", "label", "examples", f"IF(token = '', 0, bigint(log1p({lift}) / {_PRECISION})) AS gain")
+        .selectExpr("token", "label", "examples", "demand", gain)
     )
-    scores = attach(rows.selectExpr(*key, tokens), model, "token").groupBy(*key, "label", "examples")
+    # A common token has an entry for nearly every label. These are added up where the row lies, before any shuffle.
+    scores = look_up(rows.selectExpr(*key, tokens), model, "token").groupBy(*key, "label", "examples")
     evidence = f"sum(exp(score - best)) + ({n_examples} - sum(examples)) * exp(-max(best))"
     return (
         scores.agg(*named(score=f"ln(examples) + sum(gain) * {_PRECISION}"))

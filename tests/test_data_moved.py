@@ -4,10 +4,11 @@ from hashlib import sha256
 
 from gridharvest.learning.catalogue import with_source
 from gridharvest.learning.families import table_families
+from gridharvest.learning.text_labels import guess_labels
 from gridharvest.operators import scaling
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.topics import Topics
-from tests.support import assert_same_rows, frame, grid, shuffles
+from tests.support import assert_same_rows, frame, grid, shuffles, tuples
 
 
 def noise(seed: int) -> str:
@@ -44,3 +45,12 @@ def test_keys_that_are_not_broadcast_are_looked_up_too(spark, monkeypatch):
     rows = spark.range(100).selectExpr("id", "nullif(id % 25, 3) AS key")
     entries = spark.range(40).selectExpr("id div 2 AS key", "id AS value", "IF(id < 4, 100, 1) AS demand")
     assert_same_rows(scaling.look_up(rows, entries, "key"), rows.join(entries.drop("demand"), "key"))
+
+
+def test_common_tokens_are_scored_where_their_rows_lie(spark, tmp_path):
+    tokens = "array_append(transform(sequence(10, 59), n -> string(n)), string(id % 3)) AS tokens"
+    examples = spark.range(30).selectExpr(tokens, "string(id % 3) AS label", "1 AS weight")
+    with shuffles(spark, tmp_path) as moved:
+        guesses = dict(tuples(guess_labels(examples, spark.range(500).selectExpr("id", tokens)), "id", "int(guess)"))
+    assert guesses == {number: number % 3 for number in range(500)}
+    assert moved.records < 500 * 50 / 2
