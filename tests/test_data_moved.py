@@ -6,6 +6,7 @@ from gridharvest.learning.catalogue import with_source
 from gridharvest.learning.families import table_families
 from gridharvest.learning.text_labels import guess_labels
 from gridharvest.operators import scaling
+from gridharvest.operators.cascade import in_document_order
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.topics import Topics
 from tests.support import assert_same_rows, frame, grid, shuffles, tuples
@@ -54,3 +55,14 @@ def test_common_tokens_are_scored_where_their_rows_lie(spark, tmp_path):
         guesses = dict(tuples(guess_labels(examples, spark.range(500).selectExpr("id", tokens)), "id", "int(guess)"))
     assert guesses == {number: number % 3 for number in range(500)}
     assert moved.records < 500 * 50 / 2
+
+
+def test_tables_are_sorted_in_fewer_bytes_than_their_arrays_take(spark, tmp_path):
+    rows = "transform(sequence(1, 12), n -> array('', 'a|b', string(hash(id, n) % 99), string(hash(n, id) % 9999), ''))"
+    place = ["id * 7 % 500 AS manifest_pos", "1 AS block_pos", "1 AS table_no", "0 AS rows_before"]
+    tables = spark.range(500).selectExpr(*place, "array('a', 'b', 'c', 'd', 'e') AS labels", f"{rows} AS rows")
+    with shuffles(spark, tmp_path) as as_arrays:
+        expected = tables.orderBy("manifest_pos").collect()
+    with shuffles(spark, tmp_path) as moved:
+        assert in_document_order(tables).select(tables.columns).collect() == expected
+    assert moved.bytes < 0.8 * as_arrays.bytes
