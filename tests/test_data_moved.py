@@ -7,8 +7,10 @@ from gridharvest.learning.families import table_families
 from gridharvest.learning.text_labels import guess_labels
 from gridharvest.operators import scaling
 from gridharvest.operators.cascade import in_document_order
+from gridharvest.operators.changes import block_digests
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.topics import Topics
+from gridharvest.session import overridden
 from tests.support import assert_same_rows, frame, grid, shuffles, tuples
 
 
@@ -66,3 +68,14 @@ def test_tables_are_sorted_in_fewer_bytes_than_their_arrays_take(spark, tmp_path
     with shuffles(spark, tmp_path) as moved:
         assert in_document_order(tables).select(tables.columns).collect() == expected
     assert moved.bytes < 0.8 * as_arrays.bytes
+
+
+def test_a_digest_shuffles_little_more_than_the_hash_of_each_cell(spark, tmp_path):
+    cells = [cell for n in range(100) for cell in grid(table(["Wells"] * 19, 4), noise(n))]
+    raw_cells, page_text = frame(spark, "raw_cells", cells), frame(spark, "page_text", [])
+    blocks = frame(spark, "doc string, page_block string", [(noise(n), "1") for n in range(100)])
+    many_tasks = {"spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "10m"}
+    with shuffles(spark, tmp_path) as moved, overridden(spark, many_tasks):
+        digests = tuples(block_digests(blocks, raw_cells, page_text))
+    assert len(digests) == 100 and tuples(block_digests(blocks, raw_cells.union(raw_cells), page_text)) == digests
+    assert moved.bytes < 24 * len(cells)
