@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.operators.grids import lay_out
-from gridharvest.session import tune
+from gridharvest.session import SMALL_TASKS, tune
 from gridharvest.sources.tables import read_table
 
 
 def landed(spark: SparkSession, folder: str, name: str, documents: DataFrame | None = None) -> DataFrame:
-    """A landed table. This also fills in the settings of `session.TUNING` that the session leaves open."""
-    return read_table(tune(spark), folder, name, documents)
+    """A landed table. This also fills in what the session leaves open of `session.TUNING` and `SMALL_TASKS`."""
+    return read_table(tune(spark, SMALL_TASKS), folder, name, documents)
 
 
 def landed_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several landed tables, in the order named."""
-    tune(spark)
+    tune(spark, SMALL_TASKS)
     return [read_table(spark, folder, name) for name in names]
 
 

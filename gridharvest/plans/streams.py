@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed_tables
-from gridharvest.session import tune
+from gridharvest.session import SMALL_TASKS, tune
 from gridharvest.streaming import attempts, grids, manifest, published
 from gridharvest.streaming.live_table import LiveTable
 from gridharvest.streaming.replay import replay
@@ -18,7 +18,7 @@ from gridharvest.workspace import new_folder
 
 
 def _replayed(spark: SparkSession, folder: str, name: str, job: Callable[..., LiveTable]) -> DataFrame:
-    return replay(tune(spark), folder, name, job, new_folder(spark, "stream")).read()
+    return replay(tune(spark, SMALL_TASKS), folder, name, job, new_folder(spark, "stream")).read()
 
 
 def stream_unpivot_grids(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,12 @@ TUNING = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The landed tables repeat long keys, so a row takes many times the bytes in memory that it takes in Parquet or in a
+# shuffle. Tasks of Spark's usual size would spill nearly all that they read.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 PARTITIONS_PER_CORE = 8
 # Bloom filters of 32 MB, for work lists that are too long to broadcast. Other joins wouldn't repay that size.
 LARGE_FILTERS = {
@@ -42,11 +48,11 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return tune(builder.getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply `TUNING`, and a number of partitions that suits the cores, wherever the session has no setting."""
+def tune(spark: SparkSession, further: Mapping[str, str] | None = None) -> SparkSession:
+    """Apply `TUNING`, `further` settings and a number of partitions that suits the cores, where none is set yet."""
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if is_single_machine(spark) else max(200, PARTITIONS_PER_CORE * cores)
-    settings = {**TUNING, "spark.sql.shuffle.partitions": str(partitions)}
+    settings = {**TUNING, **(further or {}), "spark.sql.shuffle.partitions": str(partitions)}
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

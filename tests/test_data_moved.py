@@ -10,8 +10,9 @@ from gridharvest.operators.cascade import in_document_order
 from gridharvest.operators.changes import block_digests
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.topics import Topics
+from gridharvest.plans.inputs import landed_tables
 from gridharvest.session import overridden
-from tests.support import assert_same_rows, frame, grid, shuffles, tuples
+from tests.support import assert_same_rows, frame, grid, shuffles, tuples, write_tables
 
 
 def noise(seed: int) -> str:
@@ -79,3 +80,11 @@ def test_a_digest_shuffles_little_more_than_the_hash_of_each_cell(spark, tmp_pat
         digests = tuples(block_digests(blocks, raw_cells, page_text))
     assert len(digests) == 100 and tuples(block_digests(blocks, raw_cells.union(raw_cells), page_text)) == digests
     assert moved.bytes < 24 * len(cells)
+
+
+def test_landed_tables_are_read_in_tasks_that_fit_in_memory(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "5m")
+    landed_tables(session, write_tables(tmp_path), "raw_cells")
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "5m"
