@@ -7,11 +7,12 @@ from gridharvest.learning.families import table_families
 from gridharvest.learning.text_labels import guess_labels
 from gridharvest.operators import scaling
 from gridharvest.operators.cascade import in_document_order
-from gridharvest.operators.changes import block_digests
+from gridharvest.operators.changes import block_digests, net_changes
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed_tables
 from gridharvest.session import overridden
+from gridharvest.workspace import stored
 from tests.support import assert_same_rows, frame, grid, shuffles, tuples, write_tables
 
 
@@ -88,3 +89,12 @@ def test_landed_tables_are_read_in_tasks_that_fit_in_memory(spark, tmp_path):
     landed_tables(session, write_tables(tmp_path), "raw_cells")
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "5m"
+
+
+def test_the_changes_of_a_table_row_stay_in_one_task(spark):
+    row = ["'a.pdf' AS doc", "'1' AS source_page", "string(id div 20) AS kpi"]
+    value = "IF(id % 20 = 1, -0D, id % 20) AS value_num"
+    records = spark.range(400).selectExpr(*row, value, "IF(id % 20 = 1, -1, 1) AS weight")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        changes = tuples(net_changes(stored(records)), "kpi", "spark_partition_id()", "delta")
+    assert len(changes) == 20 * 18 and len(set(changes)) == 20
