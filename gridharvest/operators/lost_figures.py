@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from gridharvest.functions.expressions import named, once, quoted
 from gridharvest.functions.numbers import CALENDAR_YEAR, looks_numeric, numeral_value
 from gridharvest.functions.text import matches_whole
-from gridharvest.operators.scaling import attach, narrowed
+from gridharvest.operators.scaling import attach
 from gridharvest.sources.tables import BLOCK, CELL, GRID, LATTICE, STREAM
 from gridharvest.workspace import stored
 
@@ -20,6 +20,9 @@ _REASON = f"""CASE
     WHEN {numeral_value('text')} IS NULL THEN 'UNREADABLE' END"""
 _CELL = f"struct(row_ids[i] AS row_idx, col_ids[j] AS col_idx, text AS clean_text, {_REASON} AS reason)"
 _CELLS = f"flatten(transform(rows, (line, i) -> transform(line, (text, j) -> {_CELL})))"
+# A tile is eight by eight cells, so any set of its cells fits in the bits of one number.
+_TILE = {"tile_row": "shiftright(row_idx, 3)", "tile_col": "shiftright(col_idx, 3)"}
+_BIT_IN_TILE = "shiftleft(1L, 8 * (row_idx & 7) + (col_idx & 7))"
 
 
 def lost_figures(grids: DataFrame, blocks: DataFrame, raw_cells: DataFrame) -> DataFrame:
@@ -40,12 +43,16 @@ def lost_figures(grids: DataFrame, blocks: DataFrame, raw_cells: DataFrame) -> D
     judged = stored(bands.selectExpr(*GRID, "body_rows > 0 AS has_body", lost))
     # The parsers' names are in the order of their rank.
     taken = judged.groupBy(*BLOCK).agg(*named(taken="min(IF(has_body, engine, NULL))")).join(blocks, BLOCK, "left_semi")
-    figures = judged.selectExpr(*GRID, "inline(lost)")
+    figures = (
+        attach(judged.where("size(lost) > 0"), taken, BLOCK)
+        .where("taken IS NULL OR taken = engine")
+        .selectExpr(*GRID, "inline(lost)")
+    )
     # A grid has one page, but its cells may each name their own.
-    pages = narrowed(raw_cells, figures, CELL).select(*CELL, "source_page").distinct()
+    pages = raw_cells.groupBy(*GRID, *named(**_TILE), "source_page").agg(*named(cells=f"bit_or({_BIT_IN_TILE})"))
     return (
-        attach(figures, taken, BLOCK)
-        .where("taken IS NULL OR taken = engine")
-        .join(pages, CELL)
+        figures.select("*", *named(**_TILE))
+        .join(pages, [*GRID, *_TILE])
+        .where(f"(cells & {_BIT_IN_TILE}) != 0")
         .select(*CELL, "source_page", "clean_text", "reason")
     )

@@ -9,6 +9,7 @@ from gridharvest.operators import scaling
 from gridharvest.operators.cascade import in_document_order
 from gridharvest.operators.changes import block_digests, net_changes
 from gridharvest.operators.grids import lay_out
+from gridharvest.operators.lost_figures import lost_figures
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed_tables
 from gridharvest.session import overridden
@@ -98,3 +99,14 @@ def test_the_changes_of_a_table_row_stay_in_one_task(spark):
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         changes = tuples(net_changes(stored(records)), "kpi", "spark_partition_id()", "delta")
     assert len(changes) == 20 * 18 and len(set(changes)) == 20
+
+
+def test_lost_figures_find_their_own_pages_without_a_shuffle_of_every_cell(spark, tmp_path):
+    cells = grid([*table(["Wells"] * 199, 7), ["Rain", "1.2.3", "1", "1", "1", "1", "1", "4.5.6"]])
+    cells[-1]["source_page"] = "2"
+    raw_cells = frame(spark, "raw_cells", cells + cells[-8:])
+    blocks = frame(spark, "doc string, page_block string", [("a.pdf", "1")])
+    with shuffles(spark, tmp_path) as moved:
+        lost = tuples(lost_figures(lay_out(raw_cells), blocks, raw_cells), "source_page", "clean_text")
+    assert lost == [("1", "1.2.3"), ("2", "4.5.6")]
+    assert moved.records < len(cells) / 10
