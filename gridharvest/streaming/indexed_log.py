@@ -1,9 +1,11 @@
 """The rows that a stream has brought so far: in Parquet, with only an index of them in the stream's state."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridharvest.functions.expressions import named
 from gridharvest.sources.files import exists
+from gridharvest.workspace import measured
 
 
 class IndexedLog:
@@ -29,12 +31,24 @@ class IndexedLog:
     def append(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Log a batch, and return its keys and all rows logged for them. A batch that is run again adds only copies."""
         own_index = f"index-{batch_id}"
+        batch, written = measured(batch, parts="collect_set(part)")
         batch.fillna({"part": own_index}).write.partitionBy("part").mode("append").parquet(self._folder)
         has_rows = exists(batch.sparkSession, f"{self._folder}/part={own_index}")
         index = self._read([own_index] if has_rows else [], batch.select(*self._key, "parts"))
         # One name per folder to open, which is less than the listing that Spark holds for the scan.
-        parts = [part for (part,) in index.selectExpr("explode(parts)").distinct().collect()]
-        return index.select(self._key), self._read(parts, self._rows).join(index, self._key, "left_semi")
+        parts = {part for (part,) in index.selectExpr("explode(parts)").distinct().collect()}
+        # The batch's own parts hold no other keys, so only the earlier ones have to be joined to the index.
+        own = written.get["parts"] if has_rows else []
+        logged = self._read(own, self._rows).dropna(subset=self._key)
+        if earlier := sorted(parts.difference(own)):
+            logged = logged.unionByName(self._of_keys(self._read(earlier, self._rows), index))
+        return index.select(self._key), logged
+
+    def _of_keys(self, rows: DataFrame, index: DataFrame) -> DataFrame:
+        """Hashes sift the rows first, since Spark can broadcast far more of them than of the keys."""
+        key_hash = F.xxhash64(*self._key)
+        likely = rows.join(index.select(key_hash.alias("wanted")), key_hash == F.col("wanted"), "left_semi")
+        return likely.join(index, self._key, "left_semi")
 
     def _read(self, parts: list[str], like: DataFrame) -> DataFrame:
         spark, paths = self._rows.sparkSession, [f"{self._folder}/part={part}" for part in parts]

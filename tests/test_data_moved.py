@@ -13,6 +13,8 @@ from gridharvest.operators.lost_figures import lost_figures
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed_tables
 from gridharvest.session import overridden
+from gridharvest.streaming.indexed_log import IndexedLog
+from gridharvest.streaming.live_table import LiveTable
 from gridharvest.workspace import stored
 from tests.support import assert_same_rows, frame, grid, shuffles, tuples, write_tables
 
@@ -110,3 +112,13 @@ def test_lost_figures_find_their_own_pages_without_a_shuffle_of_every_cell(spark
         lost = tuples(lost_figures(lay_out(raw_cells), blocks, raw_cells), "source_page", "clean_text")
     assert lost == [("1", "1.2.3"), ("2", "4.5.6")]
     assert moved.records < len(cells) / 10
+
+
+def test_a_batchs_own_rows_come_back_from_the_log_without_a_shuffle(spark, tmp_path):
+    spark.range(1000).write.parquet(inbox := str(tmp_path / "inbox"))
+    log, seen = IndexedLog(spark.readStream.schema("id bigint").parquet(inbox), str(tmp_path / "log"), ["id"]), []
+    LiveTable(log.entries, str(tmp_path), ["id"], lambda _, *batch: seen.append(log.append(*batch)[1])).catch_up()
+    (logged,) = seen
+    with shuffles(logged.sparkSession, tmp_path) as moved:
+        assert len(logged.collect()) == 1000
+    assert moved.records == 0
