@@ -19,10 +19,10 @@ from gridharvest.functions.numbers import first_calendar_year
 from gridharvest.functions.text import distinct_words
 from gridharvest.operators.facts import typed
 from gridharvest.operators.graphs import connected_groups
-from gridharvest.operators.scaling import attach
+from gridharvest.operators.scaling import attach, narrowed
 from gridharvest.operators.spelling import misspellings
 from gridharvest.operators.unpivot import unpivot
-from gridharvest.workspace import checkpointed
+from gridharvest.workspace import checkpointed, stored
 
 # Words that sustainability reports use for one thing; the first stands for the others.
 SYNONYMS = (
@@ -57,6 +57,7 @@ STRAY_RATIO = 3
 
 # What ties two subjects: their words, a slip of the keys, or a slip that might as well be another word.
 _WORDS, _SLIP, _DOUBTFUL = map(quoted, ["words", "slip", "doubtful"])
+_VALUE = ["unit", "value_num"]
 
 
 def with_source(rows: DataFrame, report_files: DataFrame) -> DataFrame:
@@ -70,12 +71,15 @@ def name_uses(published: DataFrame, grids: DataFrame, report_files: DataFrame) -
 
     A period is a year and a scope. In a grid, a column that names no year is taken for the report's.
     """
-    in_history = typed(published.where("kpi != ''").distinct()).selectExpr(
-        "kpi", "xxhash64(issuer_id) AS source", "xxhash64(year, scope_boundary) AS period", "unit", "value_num"
+    in_history = (
+        typed(published.where("kpi != ''"))
+        .select("row_id", "kpi", "issuer_id", "year", "scope_boundary", "unit", "value_num")
+        .distinct()
+        .selectExpr("kpi", "xxhash64(issuer_id) AS source", "xxhash64(year, scope_boundary) AS period", *_VALUE)
     )
     period = f"xxhash64(scope_boundary, IF({first_calendar_year('scope_boundary')} IS NULL, report_year, NULL))"
     in_grids = unpivot(with_source(grids, report_files), "source", "report_year").selectExpr(
-        "kpi", "source", f"{period} AS period", "unit", "value_num"
+        "kpi", "source", f"{period} AS period", *_VALUE
     )
     return in_history.unionByName(in_grids)
 
@@ -86,21 +90,19 @@ def aligned_names(uses: DataFrame) -> DataFrame:
     A name that matches nothing stands for itself; `in_catalogue` says whether enough sources use it.
     A unit caption is `matched_by` "unit" and has no `catalogue_kpi`.
     """
-    uses = checkpointed(uses)
-    names = checkpointed(_with_captions_marked(_split_names(uses), uses))
+    uses = stored(uses)
+    names = stored(_with_captions_marked(_split_names(uses), uses))
     captions = names.where("is_caption").selectExpr("kpi", "n_rows", "NULL", "qualifier", "'unit'", "false")
     names = names.where("NOT is_caption")
-    uses = uses.join(names.select("kpi", "form", "qualifier"), "kpi")
-    subjects = checkpointed(
-        uses.groupBy("form").agg(*named(n_sources="count(DISTINCT source)")).selectExpr("*", f"{_gist('form')} AS gist")
-    )
-    alike = checkpointed(_slips(subjects).union(_same_words(subjects).selectExpr("*", _WORDS)))
-    by_slot = uses.groupBy("form", "source", *named(period="xxhash64(period, unit, qualifier)"))
-    slots = checkpointed(by_slot.agg(*named(n="count(*)", low="min(value_num)", high="max(value_num)")))
-    alike = checkpointed(_unopposed(alike, slots))
-    renamed = checkpointed(_same_figures(uses, subjects))
-    synonymous = checkpointed(_by_learned_synonyms(renamed, subjects).selectExpr("*", f"{_WORDS} AS tie"))
-    synonymous = checkpointed(_unopposed(synonymous, slots).select("a", "b"))
+    forms = names.select("kpi", "form", "qualifier")
+    users = stored(uses.select("kpi", "source").distinct().join(forms, "kpi"))
+    n_sources = users.groupBy("form").agg(*named(n_sources="count(DISTINCT source)"))
+    subjects = stored(n_sources.selectExpr("*", f"{_gist('form')} AS gist"))
+    alike = stored(_slips(subjects).union(_same_words(subjects).selectExpr("*", _WORDS)))
+    alike = stored(_unopposed(alike, _slots(alike, uses, users)))
+    renamed = stored(_same_figures(uses, forms, subjects))
+    synonymous = stored(_by_learned_synonyms(renamed, subjects).selectExpr("*", f"{_WORDS} AS tie"))
+    synonymous = stored(_unopposed(synonymous, _slots(synonymous, uses, users)).select("a", "b"))
     links = alike.select("a", "b").union(renamed).union(synonymous)
     grouped = checkpointed(
         names.join(subjects, "form")
@@ -208,6 +210,19 @@ def _slips(subjects: DataFrame) -> DataFrame:
     return judged.selectExpr("a", "b", once(tie=tie)).dropna()
 
 
+def _slots(links: DataFrame, uses: DataFrame, users: DataFrame) -> DataFrame:
+    """The number and range of figures per period that can speak against links: those in the sources that use an `a`."""
+    sources = users.join(links.selectExpr("a AS form", "b"), "form")
+    concerned = sources.selectExpr("source", "explode(array(form, b)) AS form")
+    wanted = stored(users.join(concerned, ["form", "source"], "left_semi"))
+    return stored(
+        narrowed(uses, wanted, ["kpi", "source"])
+        .join(wanted, ["kpi", "source"])
+        .groupBy("form", "source", *named(period="xxhash64(period, unit, qualifier)"))
+        .agg(*named(n="count(*)", low="min(value_num)", high="max(value_num)"))
+    )
+
+
 def _unopposed(links: DataFrame, slots: DataFrame) -> DataFrame:
     """The links that most sources of `a` don't speak against, by their uses and range of figures in each period.
 
@@ -245,22 +260,26 @@ def _by_learned_synonyms(renamed: DataFrame, subjects: DataFrame) -> DataFrame:
     return in_use.subtract(renamed.union(renamed.select("b", "a")))
 
 
-def _same_figures(uses: DataFrame, subjects: DataFrame) -> DataFrame:
+def _same_figures(uses: DataFrame, forms: DataFrame, subjects: DataFrame) -> DataFrame:
     """Links between two subjects that share telling figures in at least half the sources of the rarer one.
 
     All such pairs are found, by a join with prefix filtering. A total repeats the figure of a table's only row
     without being another name for it.
     """
-    figure = ["source", "period", "unit", "value_num"]
+    figure = ["source", "period", *_VALUE]
     digits = "length(btrim(translate(substring_index(string(value_num), 'E', 1), '-.', ''), '0'))"
-    telling = checkpointed(
-        uses.where(f"{digits} >= {TELLING_DIGITS} AND value_num NOT BETWEEN 1900 AND 2099 AND form != 'total'")
+    # Nearly every figure is printed under one name only, and goes no further than the first shuffle.
+    telling = stored(
+        uses.where(f"{digits} >= {TELLING_DIGITS} AND value_num NOT BETWEEN 1900 AND 2099")
+        .selectExpr("*", f"min(kpi) {over(*figure)} != max(kpi) {over(*figure)} AS is_shared")
+        .where("is_shared")
+        .join(forms.where("form != 'total'"), "kpi")
         .join(subjects.where(f"n_sources >= {MIN_SOURCES}"), "form")
         .selectExpr(*figure, "struct(n_sources, form) AS own")
         .distinct()
     )
     crowds = telling.groupBy(*figure).agg(*named(n_others="count(*) - 1")).where("n_others > 0")
-    shared = checkpointed(attach(telling, crowds, figure))
+    shared = stored(attach(telling, crowds, figure))
     others = shared.selectExpr(*figure, "own AS wider")
     # A link needs this many sources, so leaving out fewer of a subject's most crowded ones leaves one that agrees.
     needed = f"greatest({MIN_SOURCES}, ceil(own.n_sources / 2))"

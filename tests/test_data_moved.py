@@ -2,7 +2,7 @@
 
 from hashlib import sha256
 
-from gridharvest.learning.catalogue import with_source
+from gridharvest.learning.catalogue import aligned_names, with_source
 from gridharvest.learning.families import table_families
 from gridharvest.learning.text_labels import guess_labels
 from gridharvest.operators import scaling
@@ -122,3 +122,12 @@ def test_a_batchs_own_rows_come_back_from_the_log_without_a_shuffle(spark, tmp_p
     with shuffles(logged.sparkSession, tmp_path) as moved:
         assert len(logged.collect()) == 1000
     assert moved.records == 0
+
+
+def test_the_uses_of_names_are_shuffled_by_their_figure_only_once(spark, tmp_path):
+    kpi = "array('Wells', 'Lorries', 'Heat sold')[id % 3] AS kpi"
+    figure = ["id % 5 AS source", "id AS period", "'t' AS unit", "id + 3000.5D AS value_num"]
+    with shuffles(spark, tmp_path) as moved:
+        aligned = tuples(aligned_names(spark.range(30_000).selectExpr(kpi, *figure)), "catalogue_kpi", "n_rows")
+    assert aligned == [("Heat sold", 10_000), ("Lorries", 10_000), ("Wells", 10_000)]
+    assert moved.records < 3.5 * 30_000
