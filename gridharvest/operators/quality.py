@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridharvest.functions.expressions import named, once
+from gridharvest.functions.expressions import named, once, over
 from gridharvest.functions.pages import page_blocks, page_number
 from gridharvest.operators.cascade import TABLE_PLACE
 from gridharvest.operators.dataset import ROW_PLACE
@@ -11,13 +11,15 @@ from gridharvest.operators.facts import INDICATOR
 from gridharvest.operators.grids import layouts, with_body
 from gridharvest.operators.manifest import listed_pages
 from gridharvest.operators.page_ranges import page_coverage
-from gridharvest.operators.scaling import attach, narrowed
+from gridharvest.operators.scaling import BROADCAST_ROWS, attach, narrowed
 from gridharvest.operators.topics import Topics
 from gridharvest.sources.tables import PAGE
-from gridharvest.workspace import checkpointed, stored
+from gridharvest.workspace import stored
 
 SAMPLE_SIZE = 10
 SAMPLE_SEED = 42
+# A name with more rows than this in one year is counted by many tasks.
+CROWDED_NAME_ROWS = 20_000
 # A number is implausible this many times beyond the range of at least this many published figures.
 RANGE_MARGIN = 10
 MIN_FACTS_FOR_RANGE = 10
@@ -40,11 +42,25 @@ def document_totals(dataset: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_kpis(dataset: DataFrame) -> DataFrame:
-    """The names that occur more than once in a year, with their rows in all and under each scope."""
-    scopes = checkpointed(dataset.groupBy("year", "kpi", "scope_boundary").agg(*named(scope_rows="count(*)")))
-    pairs = scopes.groupBy("year", "kpi").agg(F.sum("scope_rows").alias("pair_rows")).where("pair_rows > 1")
-    return attach(scopes, pairs, ["year", "kpi"]).select("year", "kpi", "scope_boundary", "pair_rows", "scope_rows")
+def duplicate_kpis(dataset: DataFrame, crowded_rows: int = CROWDED_NAME_ROWS) -> DataFrame:
+    """The names that occur more than once in a year, with their rows in all and under each scope.
+
+    Most names have few rows, so a single shuffle by name gives both counts. That is exact for any name, but the most
+    crowded ones would swamp a task, and are counted before their shuffle instead.
+    """
+    pair, scope = ["year", "kpi"], ["year", "kpi", "scope_boundary"]
+    names = stored(dataset.select(scope)).dropna(subset=pair)
+    sizes = names.groupBy(pair).agg(*named(pair_rows="count(*)")).where(f"pair_rows > {crowded_rows}")
+    crowded = F.broadcast(stored(sizes.orderBy(F.desc("pair_rows")).limit(BROADCAST_ROWS)))
+    of_crowded = names.join(crowded, pair).groupBy(*scope, "pair_rows").agg(*named(scope_rows="count(*)"))
+    of_others = (
+        names.join(crowded, pair, "left_anti")
+        .repartition(*pair)
+        .groupBy(scope)
+        .count()
+        .selectExpr(*scope, f"sum(count) {over(*pair)} AS pair_rows", "count AS scope_rows")
+    )
+    return of_crowded.union(of_others).where("pair_rows > 1")
 
 
 def sample_rows(dataset: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:

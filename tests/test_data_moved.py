@@ -10,6 +10,7 @@ from gridharvest.operators.cascade import in_document_order
 from gridharvest.operators.changes import block_digests, net_changes
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.lost_figures import lost_figures
+from gridharvest.operators.quality import duplicate_kpis
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed_tables
 from gridharvest.session import overridden
@@ -131,3 +132,13 @@ def test_the_uses_of_names_are_shuffled_by_their_figure_only_once(spark, tmp_pat
         aligned = tuples(aligned_names(spark.range(30_000).selectExpr(kpi, *figure)), "catalogue_kpi", "n_rows")
     assert aligned == [("Heat sold", 10_000), ("Lorries", 10_000), ("Wells", 10_000)]
     assert moved.records < 3.5 * 30_000
+
+
+def test_a_names_scopes_are_shuffled_once_and_a_crowded_name_is_counted_first(spark, tmp_path):
+    kpi, scope = "IF(id < 10000, string(id div 20), 'Total')", "string(id % 20)"
+    dataset = spark.range(40_000).selectExpr("'2024' AS year", f"{kpi} AS kpi", f"{scope} AS scope_boundary")
+    with shuffles(spark, tmp_path) as moved:
+        found = tuples(duplicate_kpis(dataset))
+    sizes = {str(name): 20 for name in range(500)} | {"Total": 30_000}
+    assert_same_rows(found, [("2024", kpi, str(n), size, size // 20) for kpi, size in sizes.items() for n in range(20)])
+    assert moved.records < 1.5 * 10_000
