@@ -3,19 +3,20 @@
 This is an exact set-similarity join with prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With
 all labels in one order, rarest first, two sets that are similar enough must share one of their first
 few labels. Only those are joined, so a label like "Total" doesn't pair every table with every other.
-Label sets stay one record per label throughout; no task needs a whole set.
+Label sets stay one record per label throughout; no task needs a whole set. They name their grid by a number.
 """
 
 from pyspark.sql import DataFrame
 
 from gridharvest.functions.expressions import named, over
 from gridharvest.functions.pages import page_number
+from gridharvest.operators.grids import layouts, numbered_bands, with_body
 from gridharvest.operators.manifest import listed_pages
 from gridharvest.operators.scaling import attach
 from gridharvest.operators.table_checks import dated_reports
-from gridharvest.operators.unpivot import indicator_rows
+from gridharvest.operators.unpivot import indicator_names
 from gridharvest.sources.tables import GRID, PAGE
-from gridharvest.workspace import checkpointed, stored
+from gridharvest.workspace import stored
 
 MIN_SIMILARITY = 0.6
 # Labels are ordered by steps of frequency and then by this many hash values, so a grid of any size has few ranks.
@@ -26,8 +27,11 @@ _LABEL_IN_YEAR_PAIR = ["issuer_id", "first_year", "label"]
 
 def matching_tables(grids: DataFrame, report_files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of an issuer's grids in consecutive years whose row labels have at least this Jaccard similarity."""
-    pairs = _similar_grids(_row_labels(grids, report_files), min_similarity)
-    return pairs.selectExpr("grid.*", *(f"next_grid.{column} AS next_{column}" for column in GRID), "similarity")
+    bands = _labelled_bands(grids)
+    keys, next_key = layouts(bands).select("grid", *GRID), [f"next_{column}" for column in GRID]
+    pairs = _similar_grids(_row_labels(bands, report_files), min_similarity)
+    keyed = pairs.join(keys, "grid").join(keys.toDF("next_grid", *next_key), "next_grid")
+    return keyed.select(*GRID, *next_key, "similarity")
 
 
 def carried_pages(
@@ -38,10 +42,11 @@ def carried_pages(
     `earlier_doc` and `earlier_page` say where the most similar table was listed. A site register prints one table for
     thousands of sites, so grids with the same labels are matched through a single *model*, not each with each.
     """
-    labels = _row_labels(grids, report_files, f"{page_number('source_page')} AS page_no")
-    members = stored(_with_models(labels.where("page_no IS NOT NULL")))
-    of_models = checkpointed(labels.join(members.where("grid = model"), "grid", "left_semi"))
-    listed = listed_pages(members.select(*PAGE).distinct(), manifest.where("table_name != ''")).distinct()
+    bands = _labelled_bands(grids).selectExpr("*", f"{page_number('source_page')} AS page_no").dropna(subset="page_no")
+    labels = _row_labels(bands, report_files)
+    members = stored(_with_models(labels).join(layouts(bands).select("grid", *PAGE), "grid"))
+    of_models = stored(labels.join(members.where("grid = model"), "grid", "left_semi"))
+    listed = stored(listed_pages(members.select(*PAGE), manifest.where("table_name != ''")).distinct())
     first_listings = (
         members.join(listed, PAGE)
         .groupBy(*named(grid="model"), "table_name")
@@ -67,25 +72,30 @@ def carried_pages(
     )
 
 
-def _row_labels(grids: DataFrame, report_files: DataFrame, *carried: str) -> DataFrame:
-    return checkpointed(
-        indicator_rows(grids.join(dated_reports(report_files), "doc"))
-        .selectExpr(f"struct({', '.join(GRID)}) AS grid", "issuer_id", "report_year", "lower(kpi) AS label", *carried)
-        .distinct()
-    )
+def _labelled_bands(grids: DataFrame) -> DataFrame:
+    labels = f"array_distinct(transform({indicator_names()}, kpi -> lower(kpi))) AS row_labels"
+    return numbered_bands(with_body(grids), "source_page", labels)
+
+
+def _row_labels(bands: DataFrame, report_files: DataFrame) -> DataFrame:
+    """Each dated grid's distinct labels. Only a grid of several bands can have brought one twice."""
+    dated = bands.join(dated_reports(report_files), "doc")
+    columns = ["grid", "issuer_id", "report_year", "explode(row_labels) AS label"]
+    of_tall = dated.where("NOT is_whole").selectExpr(*columns).distinct()
+    return stored(dated.where("is_whole").selectExpr(*columns).union(of_tall))
 
 
 def _with_models(labels: DataFrame) -> DataFrame:
-    """Each `grid` with its page and its `model`: the first of its issuer and year with the same 128-bit label hash."""
+    """Each `grid` with its `model`: one grid of its issuer and year with the same 128-bit label hash."""
     kind = ["issuer_id", "report_year", "label_set"]
     label_set = "struct(bit_xor(xxhash64(1, label)) AS high, bit_xor(xxhash64(2, label)) AS low)"
-    sets = labels.groupBy("grid", "issuer_id", "report_year", "page_no").agg(*named(label_set=label_set))
+    sets = labels.groupBy("grid", "issuer_id", "report_year").agg(*named(label_set=label_set))
     models = sets.groupBy(*kind).agg(*named(model="min(grid)"))
-    return attach(sets, models, kind).select("grid", "model", "grid.doc", "page_no")
+    return attach(sets, models, kind).select("grid", "model")
 
 
 def _similar_grids(labels: DataFrame, min_similarity: float) -> DataFrame:
-    prefixes = checkpointed(_rarest_labels(labels, min_similarity))
+    prefixes = stored(_rarest_labels(labels, min_similarity))
     later = prefixes.where("is_next").selectExpr(*_LABEL_IN_YEAR_PAIR, "grid AS next_grid", "size AS next_size")
     candidates = (
         prefixes.where("NOT is_next")
@@ -117,7 +127,7 @@ def _rarest_labels(labels: DataFrame, min_similarity: float) -> DataFrame:
     )
     rank = f"int(4 * log2(n_pairs)) * {TIE_BREAKS} + pmod(hash(label), {TIE_BREAKS})"
     paired = attach(in_both_roles(labels), pairings, _LABEL_IN_YEAR_PAIR)
-    ranked = checkpointed(paired.selectExpr("*", f"{rank} AS rank"))
+    ranked = stored(paired.selectExpr("*", f"{rank} AS rank"))
     # A match shares at least this many labels, so dropping fewer of the commonest leaves a shared one.
     needed = f"ceil({min_similarity} * size)"
     kept_ranks = (

@@ -19,11 +19,18 @@ def indicator_rows(grids: DataFrame) -> DataFrame:
     name = "cells[kpi_col]"
     return (
         body_rows(with_body(grids))
-        .where(f"{name} != '' AND (size(cells) = 1 OR size(array_remove(cells, '')) > 1)")
+        .where(_has_name_and_value(name))
         .selectExpr("*", once(kpi=label_base(name), kpi_unit=label_unit(name)))
     )
 
 
+def indicator_names() -> str:
+    """The `kpi` of each of a band's `indicator_rows`, as an array."""
+    name = "cells[name_col]"
+    named_rows = f"filter(rows, (cells, i) -> rows_before + i >= header_rows AND {_has_name_and_value(name)})"
+    return let("name_col", "kpi_col", f"transform({named_rows}, cells -> {label_base(name)})")
+
+
 def unpivot(grids: DataFrame, *carried: str) -> DataFrame:
     """The `carried` columns and `VALUE_FIELDS` for every non-empty value cell.
 
@@ -56,3 +63,7 @@ def unpivot(grids: DataFrame, *carried: str) -> DataFrame:
         "scope_boundary",
         "nullif(note, scope_boundary) AS cell_note",
     )
+
+
+def _has_name_and_value(name: str) -> str:
+    return f"{name} != '' AND (size(cells) = 1 OR size(array_remove(cells, '')) > 1)"

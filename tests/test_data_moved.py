@@ -11,6 +11,7 @@ from gridharvest.operators.changes import block_digests, net_changes
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.lost_figures import lost_figures
 from gridharvest.operators.quality import duplicate_kpis
+from gridharvest.operators.table_matching import carried_pages
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed_tables
 from gridharvest.session import overridden
@@ -142,3 +143,20 @@ def test_a_names_scopes_are_shuffled_once_and_a_crowded_name_is_counted_first(sp
     sizes = {str(name): 20 for name in range(500)} | {"Total": 30_000}
     assert_same_rows(found, [("2024", kpi, str(n), size, size // 20) for kpi, size in sizes.items() for n in range(20)])
     assert moved.records < 1.5 * 10_000
+
+
+def two_years(spark, name_length: int) -> tuple:
+    """The grids and files of 20 issuers that print the same long table twice."""
+    docs = ["".join(noise(100 * n + part) for part in range(name_length // 64)) for n in range(40)]
+    cells = [cell for doc in docs for cell in grid(table([f"Site {n}" for n in range(30)]), doc)]
+    files = [(doc, n // 2, str(2023 + n % 2), "report") for n, doc in enumerate(docs)]
+    return lay_out(frame(spark, "raw_cells", cells)), frame(spark, "report_files", files)
+
+
+def test_pages_are_carried_forward_without_shuffling_a_document_name_per_label(spark, tmp_path):
+    grids, files = two_years(spark, 8192)
+    listed = [(row.issuer_id, row.year, row.doc, "1", "sites") for row in files.where("year = '2023'").collect()]
+    with shuffles(spark, tmp_path) as moved:
+        carried = carried_pages(grids, files, frame(spark, "manifest", listed)).collect()
+    assert [(row.table_name, row.similarity) for row in carried] == [("sites", 1.0)] * 20
+    assert moved.bytes < 40 * 30 * 8192
