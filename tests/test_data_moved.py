@@ -11,7 +11,7 @@ from gridharvest.operators.changes import block_digests, net_changes
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.lost_figures import lost_figures
 from gridharvest.operators.quality import duplicate_kpis
-from gridharvest.operators.table_matching import carried_pages
+from gridharvest.operators.table_matching import carried_pages, matching_tables
 from gridharvest.operators.topics import Topics
 from gridharvest.plans.inputs import landed_tables
 from gridharvest.session import overridden
@@ -160,3 +160,13 @@ def test_pages_are_carried_forward_without_shuffling_a_document_name_per_label(s
         carried = carried_pages(grids, files, frame(spark, "manifest", listed)).collect()
     assert [(row.table_name, row.similarity) for row in carried] == [("sites", 1.0)] * 20
     assert moved.bytes < 40 * 30 * 8192
+
+
+def test_a_long_document_name_is_not_shuffled_with_every_label(spark, tmp_path):
+    def bytes_moved(name_length: int) -> int:
+        with shuffles(spark, tmp_path) as moved:
+            assert [row.similarity for row in matching_tables(*two_years(spark, name_length)).collect()] == [1.0] * 20
+        return moved.bytes
+
+    copies_of_each_name = (bytes_moved(64 + 4096) - bytes_moved(64)) / 4096 / 40
+    assert copies_of_each_name < 12
