@@ -10,11 +10,14 @@ from gridharvest.operators.cascade import in_document_order
 from gridharvest.operators.changes import block_digests, net_changes
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.lost_figures import lost_figures
-from gridharvest.operators.quality import duplicate_kpis
+from gridharvest.operators.quality import duplicate_kpis, sample_rows
 from gridharvest.operators.table_matching import carried_pages, matching_tables
 from gridharvest.operators.topics import Topics
+from gridharvest.plans import extraction
 from gridharvest.plans.inputs import landed_tables
+from gridharvest.plans.run import Run
 from gridharvest.session import overridden
+from gridharvest.sinks.editions import current_edition
 from gridharvest.streaming.indexed_log import IndexedLog
 from gridharvest.streaming.live_table import LiveTable
 from gridharvest.workspace import stored
@@ -170,3 +173,19 @@ def test_a_long_document_name_is_not_shuffled_with_every_label(spark, tmp_path):
 
     copies_of_each_name = (bytes_moved(64 + 4096) - bytes_moved(64)) / 4096 / 40
     assert copies_of_each_name < 12
+
+
+def test_a_summary_alone_stores_no_values_and_still_samples_whole_rows(spark, tmp_path, monkeypatch):
+    folder = write_tables(
+        tmp_path / "input",
+        manifest=[(1, "2024", "a.pdf", "1"), (2, "2024", "a.pdf", "1")],
+        report_files=[("a.pdf", 1, "2024", "report")],
+        raw_cells=grid(table(["Wells (t)", "Rain", "Sea"], 4)),
+    )
+    kept, output = [], str(tmp_path / "output")
+    monkeypatch.setattr(extraction, "stored", lambda rows: kept.extend(rows.columns) or stored(rows))
+    extraction.write_qa_summary(spark, folder, output)
+    expected = sample_rows(Run(spark, folder).dataset)
+    samples = f"{current_edition(spark, output, 'qa_summary')}/qa_summary/samples"
+    assert_same_rows(spark.read.schema(expected.schema).json(samples), expected)
+    assert "kpi" in kept and "value_num" not in kept
