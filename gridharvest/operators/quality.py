@@ -85,12 +85,21 @@ def pages_processed(blocks: DataFrame) -> DataFrame:
 
 
 def conflicting_values(dataset: DataFrame) -> DataFrame:
-    """Indicators for which one document gives different numbers under the same name, unit and scope."""
+    """Indicators for which one document gives different numbers under the same name, unit and scope.
+
+    The numbers are shuffled once, by name. Those of a table row thus stay together, and their long key compresses.
+    """
+    name = ["doc", "year", "table_name", "kpi"]
+    indicator = [*name, "unit", "scope_boundary"]
     # Adding zero turns -0.0 into 0.0.
     numbers = dataset.selectExpr("* EXCEPT (value_num)", once(value_num="value_num + 0"))
     return (
         numbers.where("value_num IS NOT NULL")
-        .groupBy("doc", "year", "table_name", "kpi", "unit", "scope_boundary")
+        .select(*indicator, "value_num", "source_page")
+        .repartition(*name)
+        .selectExpr("*", f"min(value_num) {over(*indicator)} < max(value_num) {over(*indicator)} AS in_conflict")
+        .where("in_conflict")
+        .groupBy(indicator)
         .agg(
             *named(
                 n_rows="count(*)",
@@ -100,7 +109,6 @@ def conflicting_values(dataset: DataFrame) -> DataFrame:
                 source_pages="sort_array(collect_set(source_page))",
             )
         )
-        .where("n_values > 1")
     )
 
 

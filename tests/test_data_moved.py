@@ -10,7 +10,7 @@ from gridharvest.operators.cascade import in_document_order
 from gridharvest.operators.changes import block_digests, net_changes
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.lost_figures import lost_figures
-from gridharvest.operators.quality import duplicate_kpis, sample_rows
+from gridharvest.operators.quality import conflicting_values, duplicate_kpis, sample_rows
 from gridharvest.operators.table_matching import carried_pages, matching_tables
 from gridharvest.operators.topics import Topics
 from gridharvest.plans import extraction
@@ -189,3 +189,14 @@ def test_a_summary_alone_stores_no_values_and_still_samples_whole_rows(spark, tm
     samples = f"{current_edition(spark, output, 'qa_summary')}/qa_summary/samples"
     assert_same_rows(spark.read.schema(expected.schema).json(samples), expected)
     assert "kpi" in kept and "value_num" not in kept
+
+
+def test_numbers_are_shuffled_once_to_find_their_conflicts(spark, tmp_path):
+    fixed = [f"'' AS {column}" for column in ("doc", "year", "table_name", "unit", "scope_boundary")]
+    kpi, value = "string(id div 2) AS kpi", "CASE id WHEN 1 THEN 5D WHEN 3 THEN -0D ELSE 0D END AS value_num"
+    ids = spark.range(2000).where("id < 4 OR id % 2 = 0")
+    dataset = stored(ids.selectExpr(*fixed, kpi, value, "string(id) AS source_page"))
+    with shuffles(spark, tmp_path) as moved:
+        found = tuples(conflicting_values(dataset))
+    assert found == [("", "", "", "0", "", "", 2, 2, 0.0, 5.0, ["0", "1"])]
+    assert moved.records <= dataset.count()
