@@ -8,15 +8,20 @@ from gridharvest.functions.labels import LOCATION_BASED, MARKET_BASED, label_bas
 from gridharvest.functions.numbers import first_numeral, is_no_value, is_number_like, looks_numeric, numeral_value
 from gridharvest.functions.text import clean_text, matches_whole
 from gridharvest.operators.scaling import attach
-from gridharvest.sources.tables import CELL
+from gridharvest.sources.tables import CELL, GRID, PATCH
 
 # One mark before exactly three digits: a thousand in one country, a fraction in the next.
 AMBIGUOUS_NUMERAL = "[-+]?[1-9][0-9]{0,2}[.,][0-9]{3}"
 
 
 def clean_cells(raw_cells: DataFrame, *carried: str) -> DataFrame:
-    """Each cell once, with its `text` cleaned and any further columns named in `carried`."""
-    distinct = raw_cells.selectExpr(*CELL, *carried, "text").distinct()
+    """Each cell once, with its `text` cleaned and any further columns named in `carried`.
+
+    Repeats are dropped patch by patch, so a grid's long key is shuffled once for many cells.
+    """
+    patches = raw_cells.groupBy(*GRID, *carried, *named(patch=PATCH))
+    packed = patches.agg(*named(cells="collect_set(struct(row_idx, col_idx, text))"))
+    distinct = packed.selectExpr(*GRID, *carried, "inline(cells)")
     return distinct.selectExpr(*CELL, *carried, once(text=clean_text("text")))
 
 

@@ -7,6 +7,7 @@ from gridharvest.learning.families import table_families
 from gridharvest.learning.text_labels import guess_labels
 from gridharvest.operators import scaling
 from gridharvest.operators.cascade import in_document_order
+from gridharvest.operators.cells import clean_cells
 from gridharvest.operators.changes import block_digests, net_changes
 from gridharvest.operators.grids import lay_out
 from gridharvest.operators.lost_figures import lost_figures
@@ -18,6 +19,7 @@ from gridharvest.plans.inputs import landed_tables
 from gridharvest.plans.run import Run
 from gridharvest.session import overridden
 from gridharvest.sinks.editions import current_edition
+from gridharvest.sources.tables import CELL
 from gridharvest.streaming.indexed_log import IndexedLog
 from gridharvest.streaming.live_table import LiveTable
 from gridharvest.workspace import stored
@@ -200,3 +202,11 @@ def test_numbers_are_shuffled_once_to_find_their_conflicts(spark, tmp_path):
         found = tuples(conflicting_values(dataset))
     assert found == [("", "", "", "0", "", "", 2, 2, 0.0, 5.0, ["0", "1"])]
     assert moved.records <= dataset.count()
+
+
+def test_cells_are_shuffled_in_patches_to_drop_their_repeats(spark, tmp_path):
+    cells = grid([[None, "", "Wells¹", *["1"] * 67]] * 70, first_row=-3)
+    with shuffles(spark, tmp_path) as moved:
+        cleaned = tuples(clean_cells(frame(spark, "raw_cells", cells + cells[::7])))
+    assert_same_rows(cleaned, [(*map(cell.get, CELL), (cell["text"] or "").rstrip("¹")) for cell in cells])
+    assert 6 <= moved.records < len(cells) / 100
