@@ -15,6 +15,7 @@ from gridharvest.operators.quality import conflicting_values, duplicate_kpis, sa
 from gridharvest.operators.table_matching import carried_pages, matching_tables
 from gridharvest.operators.topics import Topics
 from gridharvest.plans import extraction
+from gridharvest.plans.cells import parse_cell_values
 from gridharvest.plans.inputs import landed_tables
 from gridharvest.plans.run import Run
 from gridharvest.session import overridden
@@ -210,3 +211,11 @@ def test_cells_are_shuffled_in_patches_to_drop_their_repeats(spark, tmp_path):
         cleaned = tuples(clean_cells(frame(spark, "raw_cells", cells + cells[::7])))
     assert_same_rows(cleaned, [(*map(cell.get, CELL), (cell["text"] or "").rstrip("¹")) for cell in cells])
     assert 6 <= moved.records < len(cells) / 100
+
+
+def test_cells_are_parsed_without_being_shuffled_one_by_one(spark, tmp_path):
+    cells = grid([["1.234,5 t", "", "†"]] * 1000)
+    with shuffles(spark, tmp_path) as moved:
+        parsed = tuples(parse_cell_values(spark, write_tables(tmp_path, raw_cells=cells * 2)), "value_num", "unit")
+    assert parsed == [(1234.5, "t")] * 1000
+    assert moved.records < 100
