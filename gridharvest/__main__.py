@@ -67,7 +67,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     attempts = landed(spark, args.input, "engine_attempts") if args.attempts else None
     extraction.extract_kpi_dataset(
-        spark, args.input, args.output, args.manifest, args.year, attempts, args.write_back, args.reuse
+        spark, args.input, args.output, args.manifest, args.year, attempts, args.write_back, args.reuse, args.gzip
     )
     edition = current_edition(spark, args.output)
     show_summary(spark, edition)
@@ -140,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--year", **year)
     extract.add_argument("--attempts", action="store_true", help="read engine_attempts too, and report parser errors")
     extract.add_argument("--reuse", action="store_true", help="lay out only blocks changed since the last such run")
+    extract.add_argument("--gzip", action=argparse.BooleanOptionalAction, help="compress CSV and summary, or don't")
 
     load = command("load", _load, "bring a stored dataset up to date with what has landed", **folders)
     load.add_argument("--landed-before", type=datetime.fromisoformat, default=datetime.max, help="a time in UTC")
