@@ -8,7 +8,7 @@ from gridharvest.operators.manifest import BLOCK_PLACE
 from gridharvest.operators.page_ranges import named_pages
 from gridharvest.operators.text_tables import one_column_tables
 from gridharvest.sources.tables import BLOCK, LATTICE, PAGE, STREAM, TEXT
-from gridharvest.workspace import Buckets
+from gridharvest.workspace import Buckets, checkpointed
 
 TABLE_PLACE = [*BLOCK_PLACE, "table_no"]
 # What the choice needs to know of a table, and what the extraction does.
@@ -83,17 +83,19 @@ def choose_tables(
     return chosen.join(offered.hint("merge"), BAND).selectExpr(*blocks.columns, "table_no", "engine", *content)
 
 
-def in_document_order(tables: DataFrame) -> DataFrame:
+def in_document_order(tables: DataFrame, keep: bool = False) -> DataFrame:
     """The chosen tables by manifest row, block, table and band.
 
-    A sort gives each task equally many records, so long bands are first cut short.
+    A sort gives each task equally many records, so long bands are first cut short. With `keep`, the sorted tables are
+    checkpointed while they are still packed.
     """
     cut = tables.selectExpr("*", f"explode(sequence(0, size(rows) - 1, {SORTED_BAND_ROWS})) AS skipped").selectExpr(
         "* EXCEPT (rows_before, rows, skipped)",
         "rows_before + skipped AS rows_before",
         f"slice(rows, skipped + 1, {SORTED_BAND_ROWS}) AS rows",
     )
-    return _unpacked(_packed(cut).orderBy(*TABLE_PLACE, "rows_before"))
+    ordered = _packed(cut).orderBy(*TABLE_PLACE, "rows_before")
+    return _unpacked(checkpointed(ordered) if keep else ordered)
 
 
 def by_year_and_topic(tables: DataFrame) -> DataFrame:

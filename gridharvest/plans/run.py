@@ -121,7 +121,7 @@ class Run:
 
     def keep_tables(self, in_order: bool = False) -> DataFrame:
         """Choose the tables once and for all, for a job that makes several outputs of them."""
-        self.tables = checkpointed(cascade.in_document_order(self.tables) if in_order else self.tables)
+        self.tables = cascade.in_document_order(self.tables, keep=True) if in_order else checkpointed(self.tables)
         return self.tables
 
     def events(self, attempts: DataFrame | None = None) -> DataFrame:
