@@ -4,6 +4,7 @@ This is an exact set-similarity join with prefix filtering (Chaudhuri, Ganti and
 all labels in one order, rarest first, two sets that are similar enough must share one of their first
 few labels. Only those are joined, so a label like "Total" doesn't pair every table with every other.
 Label sets stay one record per label throughout; no task needs a whole set. They name their grid by a number.
+Labels that recur from one year to the next get a number too, and all others count only towards their set's size.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,8 @@ MIN_SIMILARITY = 0.6
 # Labels are ordered by steps of frequency and then by this many hash values, so a grid of any size has few ranks.
 TIE_BREAKS = 64
 
-_LABEL_IN_YEAR_PAIR = ["issuer_id", "first_year", "label"]
+_LABEL = ["issuer_id", "label"]
+_LABEL_IN_YEAR_PAIR = ["label_no", "first_year"]
 
 
 def matching_tables(grids: DataFrame, report_files: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -95,7 +97,8 @@ def _with_models(labels: DataFrame) -> DataFrame:
 
 
 def _similar_grids(labels: DataFrame, min_similarity: float) -> DataFrame:
-    prefixes = stored(_rarest_labels(labels, min_similarity))
+    recurring = stored(_recurring_labels(labels))
+    prefixes = stored(_rarest_labels(recurring, labels.groupBy("grid").agg(*named(size="count(*)")), min_similarity))
     later = prefixes.where("is_next").selectExpr(*_LABEL_IN_YEAR_PAIR, "grid AS next_grid", "size AS next_size")
     candidates = (
         prefixes.where("NOT is_next")
@@ -105,35 +108,42 @@ def _similar_grids(labels: DataFrame, min_similarity: float) -> DataFrame:
         .distinct()
     )
     return (
-        candidates.join(labels.select("grid", "label"), "grid")
-        .join(labels.selectExpr("grid AS next_grid", "label"), ["next_grid", "label"])
+        candidates.join(recurring.where("NOT is_next").select("grid", "label_no"), "grid")
+        .join(recurring.where("is_next").selectExpr("grid AS next_grid", "label_no"), ["next_grid", "label_no"])
         .groupBy("grid", "next_grid", "sizes")
         .agg(*named(similarity="count(*) / (sizes - count(*))"))
         .where(f"similarity >= {min_similarity}")
     )
 
 
-def _rarest_labels(labels: DataFrame, min_similarity: float) -> DataFrame:
-    """Each grid's prefix, once as the earlier and once as the later side of a pair of years."""
-
-    def in_both_roles(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", "stack(2, false, report_year, true, report_year - 1) AS (is_next, first_year)")
+def _recurring_labels(labels: DataFrame) -> DataFrame:
+    """The number and `rank` of each label that a grid may share with the year after or, if `is_next`, the year before.
 
-    pairings = (
-        in_both_roles(labels)
-        .groupBy(*_LABEL_IN_YEAR_PAIR)
-        .agg(*named(n_pairs="double(count_if(is_next)) * count_if(NOT is_next)"))
-        .where("n_pairs > 0")
+    A label's years are the bits of one number. Years 64 apart share a bit, which only lets a needless label pass.
+    """
+    rank = f"int(8 * log2(n_grids)) * {TIE_BREAKS} + pmod(hash(label), {TIE_BREAKS})"
+    numbered = stored(
+        labels.groupBy(*_LABEL)
+        .agg(*named(n_grids="count(*)", years="bit_or(shiftleft(1L, report_year))"))
+        .where("(years & (shiftleft(years, 1) | shiftrightunsigned(years, 63))) != 0")
+        .selectExpr(*_LABEL, "years", f"{rank} AS rank", "monotonically_increasing_id() AS label_no")
+    )
+    return (
+        labels.join(numbered, _LABEL)
+        .selectExpr("*", "stack(2, false, report_year, true, report_year - 1) AS (is_next, first_year)")
+        .where("(years & shiftleft(1L, report_year + IF(is_next, -1, 1))) != 0")
+        .select(*_LABEL_IN_YEAR_PAIR, "is_next", "grid", "rank")
     )
-    rank = f"int(4 * log2(n_pairs)) * {TIE_BREAKS} + pmod(hash(label), {TIE_BREAKS})"
-    paired = attach(in_both_roles(labels), pairings, _LABEL_IN_YEAR_PAIR)
-    ranked = stored(paired.selectExpr("*", f"{rank} AS rank"))
+
+
+def _rarest_labels(ranked: DataFrame, sizes: DataFrame, min_similarity: float) -> DataFrame:
+    """Each grid's prefix, once as the earlier and once as the later side of a pair of years."""
     # A match shares at least this many labels, so dropping fewer of the commonest leaves a shared one.
     needed = f"ceil({min_similarity} * size)"
     kept_ranks = (
         ranked.groupBy("grid", "is_next", "rank")
         .count()
-        .join(labels.groupBy("grid").agg(*named(size="count(*)")), "grid")
+        .join(sizes, "grid")
         .selectExpr("*", f"sum(count) {over('grid', 'is_next', order='rank DESC')} AS as_common")
         .where(f"as_common >= {needed}")
     )

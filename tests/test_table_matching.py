@@ -3,9 +3,11 @@
 import random
 
 from gridharvest.operators import table_matching
+from gridharvest.operators.grids import lay_out
 from gridharvest.plans.equivalent_sql import equivalent_sql
 from gridharvest.plans.grids import carry_manifest_forward
-from tests.support import assert_same_rows, grid, open_duckdb, write_tables
+from gridharvest.workspace import stored
+from tests.support import assert_same_rows, frame, grid, open_duckdb, shuffles, tuples, write_tables
 
 FORMS = [
     ["Power", "Heat", "Steam", "Fuel", "Total"],
@@ -36,3 +38,18 @@ def test_a_register_of_like_tables_is_matched_through_one_of_each_form(spark, tm
     assert_same_rows(carry_manifest_forward(spark, folder), expected)
     assert len(expected) > 100 and len({row[3] for row in expected}) > 1
     assert n_compared == [3 + 3 + 2 + 3]
+
+
+def test_labels_are_matched_by_number_and_only_between_consecutive_years(spark, tmp_path):
+    # Made-up labels that don't compress. The last year lies 64 after the one that would match.
+    chance, years = random.Random(1), (1983, 1984, 2049)
+    labels = [["x" + chance.randbytes(1000).hex() for _ in range(10)] for _ in range(60)]
+    files = [(f"{issuer}-{year}", issuer, str(year), "report") for year in years for issuer in range(60)]
+    tables = [[["Site", "x", "y"], *([label, "1", "2"] for label in own)] for own in labels]
+    grids = lay_out(frame(spark, "raw_cells", [cell for doc, n, *_ in files for cell in grid(tables[n], doc)]))
+    grids = stored(grids)
+    with shuffles(spark, tmp_path) as moved:
+        matches = table_matching.matching_tables(grids, frame(spark, "report_files", files))
+        found = tuples(matches, "doc", "next_doc", "similarity")
+    assert_same_rows(found, [(f"{issuer}-1983", f"{issuer}-1984", 1.0) for issuer in range(60)])
+    assert moved.bytes < 3 * len(files) * 10 * 2000
