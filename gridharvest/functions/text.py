@@ -68,6 +68,13 @@ def join_distinct(pieces: str, separator: str) -> str:
     return f"array_join(array_distinct(array_remove({pieces}, '')), {quoted(separator)})"
 
 
+def join_distinct_columns(columns: list[str], separator: str) -> str:
+    """`join_distinct` of a few columns, without building an array and a hash set for every row."""
+    earlier = (", ".join(["''", *columns[:place]]) for place in range(len(columns)))
+    pieces = (f"IF({column} IN ({seen}), NULL, {column})" for column, seen in zip(columns, earlier))
+    return f"concat_ws({quoted(separator)}, {', '.join(pieces)})"
+
+
 def distinct_words(text: str, pattern: str = r"\p{L}{2,}") -> str:
     """The distinct matches of `pattern` in the lower-cased text."""
     return f"array_distinct(regexp_extract_all(lower({or_empty(text)}), {quoted(pattern)}, 0))"

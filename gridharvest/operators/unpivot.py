@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from gridharvest.functions.expressions import let, once
 from gridharvest.functions.labels import accounting_method, label_base, label_unit
-from gridharvest.functions.text import clean_text, join_distinct
+from gridharvest.functions.text import clean_text, join_distinct_columns
 from gridharvest.operators.cells import with_parsed_value
 from gridharvest.operators.grids import body_rows, with_body
 
@@ -50,14 +50,15 @@ def unpivot(grids: DataFrame, *carried: str) -> DataFrame:
     described = with_parsed_value(cells).selectExpr(
         "*",
         f"IF(note IS NULL, headings[col_no].scope, coalesce({noted_scope}, {base})) AS scope_boundary",
-        f"array(kpi_unit, headings[col_no].unit, {clean_text('value_unit')}) AS units",
+        "headings[col_no].unit AS column_unit",
+        f"{clean_text('value_unit')} AS cell_unit",
     )
     return described.selectExpr(
         *carried,
         "row_no",
         "col_no",
         "kpi",
-        f"{join_distinct('units', '; ')} AS unit",
+        f"{join_distinct_columns(['kpi_unit', 'column_unit', 'cell_unit'], '; ')} AS unit",
         "value_num",
         "IF(value_num IS NULL, text, NULL) AS value_text",
         "scope_boundary",

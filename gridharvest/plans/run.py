@@ -149,7 +149,8 @@ class Run:
 
     @_step
     def _mentions(self) -> DataFrame:
-        pages = self.landed("page_text", self._unlisted.selectExpr("overview AS doc").dropna())
+        searched = self._unlisted.selectExpr("overview AS doc").dropna()
+        pages = narrowed(self.landed("page_text", searched), searched, ["doc"])
         return overviews.overview_mentions(self._unlisted, pages, self.topics)
 
     @_step
