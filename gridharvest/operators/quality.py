@@ -31,15 +31,19 @@ def row_counts(dataset: DataFrame) -> DataFrame:
 
 
 def document_totals(dataset: DataFrame) -> DataFrame:
-    """Each document's number of rows, numbers, tables and distinct indicator names."""
-    return dataset.groupBy("doc").agg(
-        *named(
-            n_rows="count(*)",
-            numeric_rows="count(value_num)",
-            n_tables=f"count(DISTINCT {', '.join(TABLE_PLACE)})",
-            n_kpis="count(DISTINCT kpi)",
-        )
+    """Each document's number of rows, numbers, tables and distinct indicator names.
+
+    Tables and names are counted apart, because two distinct counts in one aggregation triple every row.
+    """
+    tables = dataset.groupBy("doc", *TABLE_PLACE).agg(*named(n_rows="count(*)", numeric_rows="count(value_num)"))
+    names = dataset.select("doc", "kpi").distinct()
+    totals = named(
+        n_rows="sum(n_rows)",
+        numeric_rows="sum(numeric_rows)",
+        n_tables=f"count({', '.join(TABLE_PLACE)})",
+        n_kpis="count(kpi)",
     )
+    return tables.unionByName(names, allowMissingColumns=True).groupBy("doc").agg(*totals)
 
 
 def duplicate_kpis(dataset: DataFrame, crowded_rows: int = CROWDED_NAME_ROWS) -> DataFrame:

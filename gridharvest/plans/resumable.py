@@ -15,6 +15,7 @@ from gridharvest.operators.quality import document_totals
 from gridharvest.operators.scaling import even_ranges, narrowed
 from gridharvest.plans.inputs import landed
 from gridharvest.plans.run import Run
+from gridharvest.session import overridden
 from gridharvest.sinks.keyed_table import write_part
 from gridharvest.sources.files import finished_parts
 from gridharvest.sources.tables import BLOCK, SCHEMAS
@@ -24,6 +25,8 @@ INSTALLMENTS = 8
 
 # Installments are ranges of this, so that cells and pages find theirs without a join.
 _DEALING_ORDER = "hash(doc)"
+# A task writes to this many installments at once, and sorts its rows only if it meets more.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def extract_in_installments(
@@ -41,11 +44,12 @@ def extract_in_installments(
 
     for name, keys in {"raw_cells": BLOCK, "page_text": ["doc"]}.items():
         if not finished_parts(spark, output, name):
-            _deal(narrowed(landed(spark, folder, name), work, keys), shares, output, name, "installment")
+            needed = narrowed(landed(spark, folder, name).drop("landed_at"), work, keys)
+            _deal(needed, shares, output, name, "installment")
 
     def share_of(name: str, number: int) -> DataFrame:
         dealt = spark.read.schema(f"{SCHEMAS[name]}, installment int").parquet(f"{output}/{name}-0")
-        return dealt.where(f"installment = {number}")
+        return dealt.where(f"installment = {number}").drop("landed_at")
 
     pending = sorted(shares.keys() - finished_parts(spark, output, "installment"))[:stop_after]
     for number in pending:
@@ -72,7 +76,8 @@ def resume_stopped_extraction(spark: SparkSession, folder: str, output: str | No
 def _deal(rows: DataFrame, shares: dict[int, str], output: str, name: str, *partition_columns: str) -> None:
     cases = " ".join(f"WHEN {condition} THEN {number}" for number, condition in shares.items())
     dealt = rows.selectExpr("*", f"CASE {cases} END AS installment").where("installment IS NOT NULL")
-    write_part(dealt, output, name, 0, *partition_columns)
+    with overridden(rows.sparkSession, _OPEN_FILES):
+        write_part(dealt, output, name, 0, *partition_columns)
 
 
 def _shares(work: DataFrame) -> dict[int, str]:
