@@ -83,13 +83,14 @@ class KeyedTable:
         return parts
 
     def _latest(self, parts: list[str]) -> DataFrame:
-        """Each key's records from its last version. The oldest part, usually the largest, is read once."""
-        records = self._scan(parts)
+        """Each key's records from its last version. The oldest part is read once, and the newest needs no join."""
+        newest = self._scan(parts[-1:])
         if len(parts) == 1:
-            return records
+            return newest
+        older = self._scan(parts[:-1])
         touched = self._scan(parts[1:]).groupBy(*self._key).agg(F.max("_version").alias("_latest"))
-        current = attach(records, touched, self._key, "left").where("_latest IS NULL OR _latest = _version")
-        return current.selectExpr(*records.columns)
+        current = attach(older, touched, self._key, "left").where("_latest IS NULL OR _latest = _version")
+        return current.selectExpr(*newest.columns).union(newest)
 
     def _scan(self, parts: list[str]) -> DataFrame:
         paths = [f"{self._folder}/{part}" for part in parts]

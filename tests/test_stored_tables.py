@@ -9,7 +9,7 @@ from gridharvest.plans.history import import_published_kpis, merge_publications,
 from gridharvest.plans.manifest import lint_manifest
 from gridharvest.sinks.keyed_table import KeyedTable
 from gridharvest.sources.tables import read_table
-from tests.support import LANDED_AT, assert_same_rows, frame, grid, tuples, write_tables
+from tests.support import LANDED_AT, assert_same_rows, frame, grid, shuffles, tuples, write_tables
 
 
 def test_a_change_replaces_or_empties_its_keys_and_no_others(spark, tmp_path):
@@ -85,3 +85,12 @@ def test_each_manifest_row_is_either_sound_or_in_quarantine(spark, landed, duck,
     positions = duck.execute("SELECT manifest_pos FROM manifest ORDER BY ALL").fetchall()
     assert sorted((row["manifest_pos"],) for row in sound + set_aside) == positions
     assert (tmp_path / "unrelated.txt").exists()
+
+
+def test_the_rows_of_the_newest_change_are_read_without_a_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["k"])
+    table.replace(spark.range(10).selectExpr("id AS k", "-1L AS v"))
+    table.replace(spark.range(5000).selectExpr("id % 5 AS k", "id AS v"))
+    with shuffles(spark, tmp_path) as moved:
+        assert_same_rows(table.read(), [(v % 5, v) for v in range(5000)] + [(k, -1) for k in range(5, 10)])
+    assert moved.records < 100
