@@ -9,19 +9,25 @@ from gridharvest.functions.numbers import first_numeral, is_no_value, is_number_
 from gridharvest.functions.text import clean_text, matches_whole
 from gridharvest.operators.scaling import attach
 from gridharvest.sources.tables import CELL, GRID, PATCH
+from gridharvest.workspace import stored
 
 # One mark before exactly three digits: a thousand in one country, a fraction in the next.
 AMBIGUOUS_NUMERAL = "[-+]?[1-9][0-9]{0,2}[.,][0-9]{3}"
+# Patches with repeated cells are marked in a bit set of this many 64-bit words, however many cells there are.
+MARK_WORDS = 1 << 18
+# The search for repeats tells this many of a patch's columns apart; each costs time for every cell.
+PLACE_COLUMNS = 16
 
 
 def clean_cells(raw_cells: DataFrame, *carried: str) -> DataFrame:
     """Each cell once, with its `text` cleaned and any further columns named in `carried`.
 
-    Repeats are dropped patch by patch, so a grid's long key is shuffled once for many cells.
+    Only patches that may hold repeats are shuffled, each with its grid's long key once for many cells.
     """
-    patches = raw_cells.groupBy(*GRID, *carried, *named(patch=PATCH))
+    single, doubtful = _split_by_repeats(raw_cells.select(*CELL, *carried, "text"))
+    patches = doubtful.groupBy(*GRID, *carried, *named(patch=PATCH))
     packed = patches.agg(*named(cells="collect_set(struct(row_idx, col_idx, text))"))
-    distinct = packed.selectExpr(*GRID, *carried, "inline(cells)")
+    distinct = packed.selectExpr(*GRID, *carried, "inline(cells)").unionByName(single)
     return distinct.selectExpr(*CELL, *carried, once(text=clean_text("text")))
 
 
@@ -127,3 +133,19 @@ def frequent_units(raw_cells: DataFrame, unit_factors: DataFrame, min_share: flo
     )
     known = unit_factors.select("unit", F.lit(True).alias("is_known"))
     return frequent.join(known, "unit", "left").fillna({"is_known": False})
+
+
+def _split_by_repeats(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells of patches that surely hold no repeat, and all others. No cell is shuffled to tell them apart.
+
+    A patch holds a repeat if it has more cells than taken places. Collisions of hashes or places merely add doubt.
+    """
+    patch = f"xxhash64({', '.join(GRID)}, {PATCH})"
+    word, bit = f"pmod(patch, {MARK_WORDS})", "shiftleft(1L, int(shiftrightunsigned(patch, 58)))"
+    places = cells.selectExpr(f"{patch} AS patch", f"pmod(col_idx, {PLACE_COLUMNS}) AS col", "row_idx")
+    taken = " + ".join(f"bit_count(bit_or(IF(col = {n}, shiftleft(1L, row_idx), 0L)))" for n in range(PLACE_COLUMNS))
+    counts = places.groupBy("patch").agg(*named(n_cells="count(*)", n_places=taken))
+    repeating = counts.where("n_cells IS DISTINCT FROM n_places")
+    marks = F.broadcast(stored(repeating.groupBy(*named(word=word)).agg(*named(bits=f"bit_or({bit})"))))
+    located, is_marked = cells.selectExpr("*", f"{patch} AS patch"), F.expr(f"word = {word} AND (bits & {bit}) != 0")
+    return tuple(located.join(marks, is_marked, how).drop("patch") for how in ("left_anti", "left_semi"))

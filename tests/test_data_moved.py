@@ -219,3 +219,13 @@ def test_cells_are_parsed_without_being_shuffled_one_by_one(spark, tmp_path):
         parsed = tuples(parse_cell_values(spark, write_tables(tmp_path, raw_cells=cells * 2)), "value_num", "unit")
     assert parsed == [(1234.5, "t")] * 1000
     assert moved.records < 100
+
+
+def test_only_the_patches_with_repeats_are_shuffled_to_parse_cells(spark, tmp_path):
+    grids = [grid([[noise(50 * n + row), "1,5 t"] for row in range(50)], f"{n}.pdf") for n in range(100)]
+    cells = [cell for one in grids for cell in one]
+    folder = write_tables(tmp_path, raw_cells=cells + grids[7] + cells[-1:])
+    with shuffles(spark, tmp_path) as moved:
+        parsed = tuples(parse_cell_values(spark, folder), *CELL)
+    assert_same_rows(parsed, [tuple(map(cell.get, CELL)) for cell in cells])
+    assert moved.bytes < sum(len(cell["text"]) for cell in cells) / 10
